@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import as_column, matches
-from tillbook.periods import MONTH_NAMES, Period
-
-BILL_DATE_FORMAT = "d/M/yyyy"
+from tillbook.periods import Period
 
 _FIELD_PATTERNS = {
     "d": "[0-9]{1,2}",
@@ -21,31 +22,29 @@ _FIRST_YEAR_OF_LAST_CENTURY = "69"
 _CLOCK_PATTERN = "(?:0?[1-9]|1[0-2]):[0-5][0-9][AaPp][Mm]"
 
 
-def parse_date(text: Column | str, date_format: str = BILL_DATE_FORMAT) -> Column:
-    """A real date in exactly this format, else null.
+def parse_date(text: Column | str, date_format: str) -> Column:
+    """A real date in exactly this format, else null. Two-digit years from 69 are in the 1900s.
 
     The format has a day (``d``), a month (``M`` or ``MMM``) and a year (``yy`` or ``yyyy``),
-    separated by ``/`` or ``-``. Two-digit years from 69 are in the 1900s. The fields are put in
-    ISO order and cast, which is faster than a pattern parser and ignores the session's settings.
+    separated by ``/`` or ``-``.
     """
     separator = "/" if "/" in date_format else "-"
     names = date_format.split(separator)
     if not set(names) <= set(_FIELD_PATTERNS) or sorted(n[0] for n in names) != ["M", "d", "y"]:
         raise ValueError(f"unsupported date format {date_format!r}")
-    first = F.substring_index(text, separator, 1)
-    second = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
-    fields = dict(zip(names, (first, second, F.substring_index(text, separator, -1))))
+    day = F.try_to_date(text, date_format)
+    if "yy" in names:
+        year = F.split_part(text, F.lit(separator), F.lit(names.index("yy") + 1))
+        day = F.add_months(day, (year >= _FIRST_YEAR_OF_LAST_CENTURY).cast("int") * -1200)
+    return F.when(matches(text, separator.join(_FIELD_PATTERNS[name] for name in names)), day)
 
-    if "MMM" in fields:
-        months = F.lit([name.upper() for name in MONTH_NAMES])
-        fields["M"] = F.array_position(months, F.upper(fields["MMM"])).cast("string")
-    if "yy" in fields:
-        century = F.when(fields["yy"] >= _FIRST_YEAR_OF_LAST_CENTURY, "19").otherwise("20")
-        fields["yyyy"] = F.concat(century, fields["yy"])
 
-    well_formed = matches(text, separator.join(_FIELD_PATTERNS[name] for name in names))
-    iso = F.concat_ws("-", fields["yyyy"], fields["M"], fields["d"])
-    return F.when(well_formed, iso.try_cast("date"))
+def parse_till_date(text: Column | str) -> Column:
+    """The same as ``parse_date(text, "d/M/yyyy")``, but faster, for use on every bill line."""
+    day, year = (F.substring_index(text, "/", end) for end in (1, -1))
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    well_formed = matches(text, "/".join(_FIELD_PATTERNS[name] for name in ("d", "M", "yyyy")))
+    return F.when(well_formed, F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def parse_stamp(text: Column | str) -> Column:
@@ -83,5 +82,14 @@ def fiscal_year(day: Column | str, first_month: int = 4) -> Column:
     return F.year(day) - (F.month(day) < first_month).cast("int")
 
 
+def date_literal(day: date) -> Column:
+    """Passed as text, since a mistyped year before 1000 does not survive as a Python object."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def within(day: Column | str, period: Period) -> Column:
-    return as_column(day).between(period.start, period.end)
+    return as_column(day).between(date_literal(period.start), date_literal(period.end))
+
+
+def among(day: Column | str, days: Iterable[date]) -> Column:
+    return as_column(day).isin(*map(date_literal, days))

@@ -30,7 +30,7 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 0) -> Dat
         )
     )
     customers = materialize(customers, "customers")
-    latest = customers.agg(F.max("last_date")).first()[0]
+    latest = customers.agg(F.max("last_date").cast("string")).first()[0]
     customers = customers.withColumn("recency_days", F.datediff(F.lit(latest), "last_date"))
     if latest is None:
         return customers.select("customercode", *TRAITS, F.lit(0).alias("segment"))

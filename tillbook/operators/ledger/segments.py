@@ -6,17 +6,18 @@ All layouts go through one plan: a row looks up its layout's cell positions in a
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv import cell_at
 from tillbook.functions.dates import parse_date
 from tillbook.functions.text import (
     any_of,
+    blank_to_null,
     first_folder,
+    is_filled,
     parse_number,
     strip_byte_order_marks,
     sum_blank_as_zero,
@@ -63,66 +64,75 @@ def party_kind() -> Column:
     return F.when(F.col("doc_kind").isin(*PURCHASE_KINDS), "vendor").otherwise("customer")
 
 
-def _cell(position: Column | int) -> Column:
-    return cell_at("cells", position)
+def invoice_number(text: Column | str) -> Column:
+    """An invoice number as the accounting service knows it, which is without underscores."""
+    return F.replace(text, F.lit("_"), F.lit("-"))
+
+
+def _cell(position: Column | str | int) -> Column:
+    return F.get("cells", position)
 
 
 def _kind_by_content() -> Column:
-    marker = F.col("spec.marker")
     return (
-        F.when(_cell(NAME_CELL).isNull() & (F.concat_ws("", "cells") == ""), BLANK)
-        .when(marker.isNull() | _cell(marker).isNotNull(), HEADER)
-        .when(_cell(NAME_CELL) == FOOTER_NAME, FOOTER)
+        F.when(~is_filled("entry_name") & (F.concat_ws("", "cells") == ""), BLANK)
+        .when(F.col("spec.marker").isNull() | (_cell("spec.marker") != ""), HEADER)
+        .when(F.col("entry_name") == FOOTER_NAME, FOOTER)
         .otherwise(LINE)
     )
 
 
-def _header_fields(layouts: Sequence[Layout]) -> Column:
-    spec, written = F.col("spec"), _cell(DATE_CELL)
-    date_text = F.when(spec["byte_order_marks"], strip_byte_order_marks(written)).otherwise(written)
+def _header_fields(layouts: Sequence[Layout], adjustments: Iterable[str]) -> Column:
     dates = [
-        F.when(spec["date_format"] == date_format, parse_date(date_text, date_format))
+        F.when(F.col("spec.date_format") == date_format, parse_date("date_text", date_format))
         for date_format in sorted({layout.date_format for layout in layouts})
     ]
-    number = _cell(spec["number"])
-    most_adjustments = max(len(layout.adjustments) for layout in layouts)
-    adjustments = [_cell(F.get(spec["adjustments"], n)) for n in range(most_adjustments)]
+    is_invoice = F.col("spec.kind") == INVOICE
     return F.struct(
         F.coalesce(*dates).alias("doc_date"),
-        F.when(spec["kind"] == INVOICE, invoice_number(number)).otherwise(number).alias("number"),
+        F.when(is_invoice, invoice_number("number")).otherwise(F.col("number")).alias("number"),
         sum_blank_as_zero(adjustments).alias("adjustment"),
-        _cell(spec["supplier"]).alias("supplier"),
-        _cell(spec["reference"]).alias("reference"),
+        blank_to_null(_cell("spec.supplier")).alias("supplier"),
+        blank_to_null(_cell("spec.reference")).alias("reference"),
     )
 
 
-def invoice_number(text: Column | str) -> Column:
-    """An invoice number as the accounting service knows it, which is without underscores."""
-    return F.replace(text, F.lit("_"), F.lit("-"))
-
-
 def _read_fields(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
-    """Pick out the cells that matter, so that the wide rows need not be shuffled."""
+    """Parse the cells that matter, so that the wide rows need not be shuffled.
+
+    Cells become columns before they are parsed. A parser names its input several times, and
+    repeating the cell lookup in each place would make the generated code too large to be compiled.
+    """
     specs = F.from_json(F.lit(json.dumps({one.name: asdict(one) for one in layouts})), _LAYOUT_MAP)
     listed = any_of(F.col("source_file").startswith(f"{one.name}/") for one in layouts)
-    spec = F.col("spec")
-    rate_cell = F.when(is_header(), spec["service_rate"]).otherwise(spec["rate"])
+    unmarked_date = F.when(F.col("spec.byte_order_marks"), strip_byte_order_marks(_cell(DATE_CELL)))
+    rate_cell = F.when(is_header(), F.col("spec.service_rate")).otherwise(F.col("spec.rate"))
+    adjustments = {
+        f"adjustment_{n}": _cell(F.get("spec.adjustments", n))
+        for n in range(max(len(layout.adjustments) for layout in layouts))
+    }
+    texts = {
+        "date_text": unmarked_date.otherwise(_cell(DATE_CELL)),
+        "number": blank_to_null(_cell("spec.number")),
+        "rate_text": _cell(rate_cell),
+    }
     return (
         rows.where(listed)
-        .withColumn("layout", first_folder("source_file"))
+        .withColumns({"layout": first_folder("source_file"), "entry_name": _cell(NAME_CELL)})
         .withColumn("spec", specs[F.col("layout")])
         .withColumn("row_kind", _kind_by_content())
+        .withColumns(texts | adjustments)
         .select(
             *POSITION,
             "layout",
             "row_kind",
-            spec["kind"].alias("doc_kind"),
-            spec["caption"].alias("has_caption"),
-            spec["service_rate"].isNotNull().alias("is_service"),
-            spec["tax_type_by_party"].alias("tax_type_by_party"),
-            _cell(NAME_CELL).alias("entry_name"),
-            parse_number(_cell(rate_cell)).alias("rate"),
-            F.when(is_header(), _header_fields(layouts)).alias("header"),
+            F.col("spec.kind").alias("doc_kind"),
+            F.col("spec.caption").alias("has_caption"),
+            F.col("spec.service_rate").isNotNull().alias("is_service"),
+            "spec.tax_type_by_party",
+            blank_to_null("entry_name").alias("entry_name"),
+            parse_number("rate_text").alias("rate"),
+            F.when(is_header(), _header_fields(layouts, adjustments)).alias("header"),
         )
     )
 

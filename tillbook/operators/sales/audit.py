@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import clock_hour, fiscal_year, month_of, parse_date
+from tillbook.functions.dates import clock_hour, fiscal_year, month_of, parse_till_date
 from tillbook.functions.measures import or_zero, to_cents, to_money, total, total_money
 from tillbook.functions.retail import is_known_customer
 from tillbook.functions.text import parse_digits
@@ -42,7 +42,7 @@ def reconcile_bills(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
         & F.col("billnumber").isNotNull()
     )
     detail = (
-        keep_parsed(numbered, billdate=parse_date("billdate"))
+        keep_parsed(numbered, billdate=parse_till_date("billdate"))
         .groupBy(*BILL)
         .agg(F.count("*").alias("n_lines"), total_money("amount").alias("line_amount"))
     )
@@ -73,8 +73,9 @@ def bill_number_gaps(raw_headers: DataFrame) -> DataFrame:
     counted = raw_headers.where(
         F.col("storecode").isNotNull() & F.col("billseries").isin(SALE, RETURN)
     )
+    dated = keep_parsed(counted, billdate=parse_till_date("billdate"))
     numbers = (
-        keep_parsed(counted, billdate=parse_date("billdate"), number=parse_digits("billnumber"))
+        keep_parsed(dated, number=parse_digits("billnumber"))
         .withColumn("fiscal_year", fiscal_year("billdate"))
         .select(*series, "number")
         .distinct()

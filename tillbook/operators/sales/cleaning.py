@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import clock_hour, month_of, parse_date, within
+from tillbook.functions.dates import clock_hour, month_of, parse_till_date, within
 from tillbook.functions.retail import is_known_customer, store_number
 from tillbook.functions.text import any_of, is_filled
 from tillbook.operators.relational import first_per_key, keep_parsed
@@ -33,7 +33,7 @@ def _with_bill_date(raw: DataFrame, period: Period | None) -> DataFrame:
     if period and len(period.months) <= _MOST_MONTHS_TO_SCREEN:
         endings = (f"{month.month}/{month.year:04d}" for month in period.months)
         raw = raw.where(any_of(F.col("billdate").endswith(ending) for ending in endings))
-    dated = keep_parsed(raw, billdate=parse_date("billdate"))
+    dated = keep_parsed(raw, billdate=parse_till_date("billdate"))
     return dated.where(within("billdate", period)) if period else dated
 
 
@@ -72,7 +72,7 @@ def line_verdict(stores: StoreRules = StoreRules()) -> Column:
         .when(store.isin(*stores.excluded), "excluded_store")
         .when(store_number(store, stores).isNull(), "bad_store")
         .when(series.isNull() | ~series.isin(SALE, RETURN), "other_series")
-        .when(parse_date("billdate").isNull(), "bad_date")
+        .when(parse_till_date("billdate").isNull(), "bad_date")
         .otherwise(KEPT)
     )
 

@@ -266,6 +266,11 @@ def scorecard(
     )
 
 
+def without_mix(card: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
+    """The :func:`user_sales` that a scorecard holds."""
+    return card.drop("nonminmaxsale", "mvsale", "mvqty", *(band.name for band in rules.bands))
+
+
 def scorecard_schema(rules: ScorecardRules = RULES) -> StructType:
     """The columns of :func:`scorecard`, for reading a published one."""
     columns = {"billdate": DATE, "alternatestorecode": LONG, "storecode": LONG, "username": TEXT}

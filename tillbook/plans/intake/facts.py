@@ -66,12 +66,15 @@ def publish_month_partition(
     )
 
 
-def merge_product_totals(lines: DataFrame, output_dir: str) -> DataFrame:
+def merge_product_totals(raw_lines: DataFrame, output_dir: str) -> DataFrame:
     """Add whole exports to the stored daily product totals, unless they were added before."""
-    totals = StoredTable.like(
-        trends.daily_product_totals(lines), f"{output_dir}/product_totals", month_of("billdate")
-    )
-    totals.load(lines, "source_file", trends.daily_product_totals, trends.add_product_totals)
+
+    def summarize(exports: DataFrame) -> DataFrame:
+        return trends.daily_product_totals(cleaning.clean_lines(exports))
+
+    path = f"{output_dir}/product_totals"
+    totals = StoredTable.like(summarize(raw_lines), path, month_of("billdate"))
+    totals.load(raw_lines, "source_file", summarize, trends.add_product_totals)
     return totals.read()
 
 
@@ -79,8 +82,8 @@ def daily_totals_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Bring the stored daily product totals up to date with all exports, a batch at a time."""
-    lines, output = Tables(spark, data_dir).lines(), output_root(spark, output_dir)
+    exports, output = Tables(spark, data_dir)["sales_detail"], output_root(spark, output_dir)
     batch = delivery_number("source_file", batches)
     for number in range(batches):
-        totals = merge_product_totals(lines.where(batch == number), output)
+        totals = merge_product_totals(exports.where(batch == number), output)
     return totals

@@ -105,18 +105,18 @@ def scan_zipped_dumps(
     """The rows of every readable dump. Damaged archives and malformed lines are quarantined."""
     root = landing_dir or restore_landing(Tables(spark, data_dir), landing.DUMPS)
     unzipped = unzip(landing.identify_dumps(scan_bytes(spark, root, landing.DUMPS)))
-    csv = parse_headed(unzipped.lines, DUMP_COLUMNS, landing.SALES_PREAMBLE)
+    stamps = landing.identify_dumps(unzipped.archives).select(
+        F.col("file_path").alias("source_file"), "dump_kind", "dump_date"
+    )
+    stamped = lookup(unzipped.lines, stamps, ["source_file"])
+    csv = parse_headed(stamped, DUMP_COLUMNS, landing.SALES_PREAMBLE)
     output = output_root(spark, output_dir)
     run_together(
         spark,
         lambda: quarantine(unzipped.archives.dropna(subset="defect"), output, "dumps"),
         lambda: quarantine(csv.malformed, output, "dump_lines"),
     )
-    stamps = landing.identify_dumps(unzipped.archives).select(
-        F.col("file_path").alias("source_file"), "dump_kind", "dump_date"
-    )
-    stamped = lookup(csv.rows, stamps, ["source_file"])
-    return stamped.select(*POSITION, "dump_kind", "dump_date", *DUMP_COLUMNS.names)
+    return csv.rows
 
 
 def scan_dated_drop(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

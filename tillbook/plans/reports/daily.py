@@ -102,11 +102,10 @@ class Day:
         self._set_aside(unzipped.archives.dropna(subset="defect"), "dumps")
         dumps = unzipped.archives.join(arrivals["file_path", "arrived_at"], "file_path", "left")
         chosen = choose_dumps(landing.identify_dumps(dumps))
-        chosen = materialize(chosen["file_path", "dump_kind"], "chosen-dumps")
-        chosen = chosen.withColumnRenamed("file_path", "source_file")
-        lines = lookup(unzipped.lines, chosen, ["source_file"], "left_semi")
+        kinds = chosen.select(F.col("file_path").alias("source_file"), "dump_kind")
+        lines = lookup(unzipped.lines, kinds, ["source_file"], "inner")
         rows = self._parse(lines, DUMP_COLUMNS, landing.SALES_PREAMBLE, "dump_lines")
-        return materialize(lookup(rows, chosen, ["source_file"]), "dump-rows")
+        return materialize(rows, "dump-rows")
 
     def _read_history(self) -> DataFrame:
         files = landing.history_of(history_months(self.run_date))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import storage
-from tillbook.functions.dates import month_of
+from tillbook.functions.dates import among, month_of
 from tillbook.operators.sales import scorecard as measures
 from tillbook.operators.sales.cleaning import sale_lines
 from tillbook.operators.sales.scorecard import COUNTER_DAY, RULES
@@ -30,19 +30,18 @@ def scorecard(
 ) -> DataFrame:
     """The period's salesperson scorecard. Also writes user sales, the extract and the returns."""
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
-    settings = {"period": period, "rules": rules, "output_dir": output}
 
     def write_scorecard() -> DataFrame:
-        sales = user_sales(spark, data_dir, **settings)
-        mix = measures.bill_size_mix(
-            tables.lines(period), tables["stock_policy"], tables["multivitamin_products"], rules
-        )
-        return write_report(measures.side_by_side(sales, mix), output, "scorecard")
+        lines, headers = tables.lines(period), tables.headers(period)
+        report = measures.scorecard(lines, headers, tables.product_masters(), rules)
+        written = write_report(report, output, "scorecard")
+        write_report(measures.without_mix(written, rules), output, "user_sales")
+        return written
 
     return run_together(
         spark,
         write_scorecard,
-        lambda: offer_otc_extract(spark, data_dir, **settings),
+        lambda: offer_otc_extract(spark, data_dir, period=period, rules=rules, output_dir=output),
         lambda: returns_summary(spark, data_dir, output_dir=output),
     )[0]
 
@@ -78,7 +77,8 @@ def offer_otc_extract(
     """Write every sale line with its offer and over-the-counter values."""
     tables = Tables(spark, data_dir)
     report = measures.offer_otc_extract(tables.lines(period), tables["product_labels"], rules)
-    return write_report(report, output_root(spark, output_dir), "offer_otc_extract")
+    write_report(report, output_root(spark, output_dir), "offer_otc_extract")
+    return report
 
 
 def returns_summary(
@@ -173,7 +173,7 @@ def publish_scorecards(
     pending = [month for month, marker in markers.items() if not storage.exists(spark, marker)]
     for group in batched(pending, months_per_pass):
         period = Period(group[0], month_end(group[-1]))
-        lines = tables.lines(period).where(F.col("month").isin(*group))
+        lines = tables.lines(period).where(among("month", group))
         report = measures.scorecard(lines, tables.headers(period), tables.product_masters())
         publish_months(report, output_dir, "scorecard", F.col("billdate"))
         for month in group:

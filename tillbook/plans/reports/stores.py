@@ -63,8 +63,10 @@ def hourly_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
     dropped = dropped_lines(tables["sales_detail"], need_time=True)
     undatable = dropped.where(F.col("reason").isin("bad_date", "bad_time"))
-    return run_together(
-        spark,
-        lambda: write_report(hourly.hourly_sales(tables.lines()), output, "hourly_sales"),
-        lambda: quarantine(undatable, output, "hourly_sales"),
-    )[0]
+
+    def write_hours() -> DataFrame:
+        report = hourly.hourly_sales(tables.lines())
+        write_report(report, output, "hourly_sales")
+        return report
+
+    return run_together(spark, write_hours, lambda: quarantine(undatable, output, "untimed"))[0]

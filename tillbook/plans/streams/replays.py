@@ -16,9 +16,13 @@ from tillbook.workspace import scratch_path
 
 DELIVERIES = 3
 
+# No live table reads these bulky columns of the bill lines, so they are not copied to the inbox.
+_UNUSED = ("customername", "productname", "batch", "department", "promotionname", "tax")
+_UNUSED += ("productcode", "costofsale", "basevalue")
+
 
 def _exports(spark: SparkSession, data_dir: str, table: str, deliveries: int) -> Replay:
-    return Replay(Tables(spark, data_dir)[table], "source_file", deliveries)
+    return Replay(Tables(spark, data_dir)[table].drop(*_UNUSED), "source_file", deliveries)
 
 
 def stream_hourly_sales(

@@ -35,9 +35,10 @@ class StoredTable:
     def like(cls, rows: DataFrame, path: str, part: Column) -> StoredTable:
         """Open or create the table for rows such as these, which may be a stream."""
         storage.make_folder(rows.sparkSession, f"{path}/rows")
+        part = part.cast("string")
         return cls(rows.sparkSession, path, rows.withColumn(PART, part).schema, part)
 
-    def read(self, parts: Iterable | None = None) -> DataFrame:
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the given parts."""
         rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
         return (rows if parts is None else rows.where(F.col(PART).isin(*parts))).drop(PART)
@@ -47,7 +48,7 @@ class StoredTable:
         writer = rows.withColumn(PART, self.part).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.path}/rows", mode="overwrite", partitionBy=PART)
 
-    def merge(self, batch_id: int, updates: DataFrame, combine: Step) -> list:
+    def merge(self, batch_id: int, updates: DataFrame, combine: Step) -> list[str]:
         """Upsert a numbered batch and return the parts it touches. Known numbers change nothing.
 
         ``combine`` reduces stored rows and updates, stacked, to the rows that replace them.

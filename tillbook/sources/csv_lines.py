@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions.csv import cell_at, split_cells
-from tillbook.functions.text import parse_number
+from tillbook.functions.text import ascii_lower, blank_to_null, parse_number
 from tillbook.operators.relational import keep_parsed, lookup
 from tillbook.schemas import POSITION, TEXT
 
@@ -30,18 +30,19 @@ def lines_after(lines: DataFrame, skip: int) -> DataFrame:
     return lines.where((F.col("row_pos") > skip) & (F.col("line_text") != ""))
 
 
-def _typed(cell: Column, field: StructField) -> Column:
-    value = cell if field.dataType == TEXT else parse_number(cell).cast(field.dataType)
-    return value.alias(field.name)
+def _typed(field: StructField) -> Column:
+    parse = blank_to_null if field.dataType == TEXT else parse_number
+    return parse(field.name).cast(field.dataType).alias(field.name)
 
 
 def parse_headed(lines: DataFrame, columns: StructType, preamble: int = 0) -> HeadedCsv:
     """Read the declared text and number columns by each file's own header.
 
     Header names match whatever their case and spaces. Unknown columns are ignored; absent ones,
-    empty cells and junk numbers are null. Fractions in integer columns are cut off.
+    empty cells and junk numbers are null. Fractions in integer columns are cut off. Any further
+    columns of ``lines`` are passed through.
     """
-    titles = split_cells(F.lower(F.replace("line_text", F.lit(" "))))
+    titles = split_cells(ascii_lower(F.replace("line_text", F.lit(" "))))
     places = F.transform(
         F.lit(columns.names), lambda name: (F.array_position("titles", name) - 1).cast("int")
     )
@@ -53,12 +54,10 @@ def parse_headed(lines: DataFrame, columns: StructType, preamble: int = 0) -> He
     body = lookup(lines_after(lines, preamble + 1), headers, ["source_file"], "inner")
     body = keep_parsed(body, cells=split_cells("line_text"))
     fits = F.size("cells") == F.col("header_cells")
-    values = [
-        _typed(cell_at("cells", F.col("places")[number]), field)
-        for number, field in enumerate(columns)
-    ]
+    texts = [F.get("cells", F.get("places", n)).alias(name) for n, name in enumerate(columns.names)]
+    about = lines.drop("line_text").columns
     return HeadedCsv(
-        rows=body.where(fits).select(*POSITION, *values),
+        rows=body.where(fits).select(*about, *texts).select(*about, *map(_typed, columns)),
         malformed=body.where(~fits).select(
             *POSITION, "line_text", F.size("cells").alias("cells"), "header_cells"
         ),

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import at_clock_time
+from tillbook.functions.dates import among, at_clock_time
 from tillbook.functions.measures import total, total_money
 from tillbook.operators.sales import hourly, repeat
 from tillbook.operators.sales.cleaning import BILL, clean_lines, sale_lines, valid_headers
@@ -113,10 +113,10 @@ def live_repeat_customers(
 
     def apply(batch: DataFrame, number: int) -> None:
         touched = spending.merge(number, repeat.customer_months(batch), repeat.customer_months)
-        affected = months_around(touched, after=reach)
+        affected = months_around(map(date.fromisoformat, touched), after=reach)
         needed = spending.read(months_around(affected, before=reach))
         months = repeat.monthly_repeat_customers(needed, rules)
-        report.replace_parts(months.where(month.isin(*affected)))
+        report.replace_parts(months.where(among(month, affected)))
 
     return LiveTable(rows, folder, apply, report.read)
 

@@ -34,7 +34,7 @@ def configure(spark):
             spark.conf.set(name, value)
 
     yield change
-    for name, value in before.items():
+    for name, value in reversed(before.items()):
         if value is None:
             spark.conf.unset(name)
         else:

@@ -97,3 +97,13 @@ def assert_same_rows(rows: DataFrame | Iterable[tuple], expected: Iterable[tuple
 
 def files_under(folder: Path, pattern: str = "part-*") -> set[Path]:
     return set(folder.rglob(pattern))
+
+
+def edit_distance(one: str, other: str) -> int:
+    above = list(range(len(other) + 1))
+    for row, letter in enumerate(one, 1):
+        costs = [row]
+        for column, target in enumerate(other):
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != target)))
+        above = costs
+    return above[-1]

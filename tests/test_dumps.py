@@ -1,0 +1,168 @@
+"""The jobs on zipped dumps, against reading the same files with ``zipfile`` and ``csv``."""
+
+from __future__ import annotations
+
+import csv
+import io
+import re
+import zipfile
+import zlib
+from collections import defaultdict
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from typing import NamedTuple
+
+import pytest
+
+from tests.helpers import assert_same_rows, database, stated
+from tillbook.plans.intake import landed
+from tillbook.plans.reports.daily import daily_report_run
+from tillbook.plans.statements import statement
+from tillbook.plans.streams.replays import refresh_on_drop
+from tillbook.schemas import DUMP_COLUMNS, LONG, POLICY_COLUMNS, TABLES, TEXT
+
+RUN_DATE = date(2023, 6, 1)
+
+
+class Dump(NamedTuple):
+    stamp: date
+    arrived_at: datetime
+    path: str
+    site: str
+    kind: str
+    month: date
+    rows: list[dict] | None
+
+
+def typed(cell: str | None, kind):
+    if kind == TEXT:
+        return cell or None
+    if not re.fullmatch(r"-?[0-9]{1,14}(\.[0-9]{1,2})?", cell or ""):
+        return None
+    return int(Decimal(cell)) if kind == LONG else Decimal(cell)
+
+
+def read_dump(path: str, content: bytes) -> list[dict] | None:
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        (member,) = archive.namelist()
+        lines = re.split("\r?\n", archive.read(member).decode("utf-8-sig"))
+    except (zipfile.BadZipFile, zlib.error, ValueError, EOFError):
+        return None
+    header, *records = csv.reader(lines[5:])
+    titles = [title.replace(" ", "").lower() for title in header]
+    return [
+        {"source_file": path, "row_pos": position}
+        | {f.name: typed(dict(zip(titles, cells)).get(f.name), f.dataType) for f in DUMP_COLUMNS}
+        for position, cells in enumerate(records, 7)
+        if len(cells) == len(titles)
+    ]
+
+
+@pytest.fixture(scope="module", params=["sample_data", "odd_data", "no_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def dumps(data):
+    """All dumps, oldest first."""
+    found = []
+    for path, arrived_at, content in database(data).execute("FROM landing_files").fetchall():
+        name = re.fullmatch(r"([^/]+)/dump/sales(detail|abstract)monthly_(\d{8})[^/]*\.zip", path)
+        try:
+            stamp = date.fromisoformat(name[3] if name else "")
+        except ValueError:
+            continue
+        month = (stamp - timedelta(days=1)).replace(day=1)
+        found.append(Dump(stamp, arrived_at, path, name[1], name[2], month, read_dump(path, content)))
+    return sorted(found)
+
+
+@pytest.fixture(scope="module")
+def details(dumps):
+    return [dump for dump in dumps if dump.kind == "detail" and dump.rows is not None]
+
+
+def over_rows(data: str, name: str, query: str, **tables: list[dict]) -> list[tuple]:
+    return database(data, **tables).execute(f"WITH result AS ({statement(name)}) {query}").fetchall()
+
+
+def test_all_readable_dumps_are_read(spark, data, dumps):
+    expected = [
+        (dump.path, row["row_pos"], dump.kind, dump.stamp, *map(row.get, DUMP_COLUMNS.names))
+        for dump in dumps
+        for row in dump.rows or ()
+    ]
+    assert_same_rows(landed.scan_zipped_dumps(spark, data), expected)
+
+
+def test_each_site_gets_a_status_for_the_day(spark, data, dumps):
+    paths = database(data).execute("SELECT file_path FROM landing_files").fetchall()
+    expected = []
+    for site in {path.split("/")[0] for (path,) in paths}:
+        for kind in ("detail", "abstract"):
+            sent = [d for d in dumps if (d.site, d.kind, d.stamp) == (site, kind, RUN_DATE)]
+            readable = [dump.path for dump in sent if dump.rows is not None]
+            status = "ok" if readable else "unreadable" if sent else "missing"
+            expected.append((site, kind, len(sent), readable[-1] if readable else None, status))
+    assert_same_rows(landed.scan_dated_drop(spark, data), expected)
+
+
+def test_each_snapshot_is_compared_with_the_one_before(spark, data, details):
+    totals = """
+        SELECT (storecode, billdate, billseries, billnumber), (count(*), coalesce(sum(amount), 0))
+        FROM result
+        WHERE COLUMNS(['storecode', 'billdate', 'billseries', 'billnumber']) IS NOT NULL
+        GROUP BY 1
+    """
+    previous, expected = defaultdict(dict), []
+    for dump in details:
+        old = previous[dump.site, dump.month]
+        new = dict(over_rows(data, "typed_lines", totals, sales_detail=dump.rows))
+        for bill in old.keys() | new.keys():
+            before, after = old.get(bill, (None, None)), new.get(bill, (None, None))
+            change = "added" if bill not in old else "removed" if bill not in new else "changed"
+            if before != after:
+                expected.append((dump.path, *bill, change, *before, *after))
+        previous[dump.site, dump.month] = new
+    assert_same_rows(landed.snapshot_changes(spark, data), expected)
+
+
+def test_the_live_report_ends_on_each_months_newest_dump(spark, data, details):
+    newest = {(dump.site, dump.month): dump for dump in details}
+    expected = [
+        (dump.site, dump.month, *hour[:3], dump.stamp, *hour[3:])
+        for dump in newest.values()
+        for hour in over_rows(data, "busy_hours", "FROM result", sales_detail=dump.rows)
+    ]
+    assert_same_rows(refresh_on_drop(spark, data), expected)
+
+
+def test_the_daily_run_publishes_each_report_as_stated(spark, data, dumps):
+    chosen = {(d.site, d.kind): d for d in dumps if d.stamp == RUN_DATE and d.rows is not None}
+    tables = {
+        f"sales_{kind}": [row for dump in chosen.values() if dump.kind == kind for row in dump.rows]
+        for kind in ("detail", "abstract")
+    }
+    tables["stock_policy"] = [
+        dict(zip(POLICY_COLUMNS.names, row[2:])) for row in stated(data, "scan_master_csv")
+    ]
+    closed = "FROM result WHERE regexp_matches(source_file, '_(Feb|Mar|Apr)_2023_')"
+    history = [
+        dict(zip(TABLES["sales_detail"].names, row))
+        for row in stated(data, "scan_report_csv", closed)
+    ]
+
+    def outcome(report, where="true", **changed):
+        query = f"SELECT count(*), coalesce(sum(amount), 0) FROM result WHERE {where}"
+        return report, 2023, 5, *over_rows(data, report, query, **tables | changed)[0]
+
+    in_may = "strftime(billdate, '%Y-%m') = '2023-05'"
+    expected = [
+        *(outcome(name, in_may) for name in ("scorecard", "user_sales", "offer_otc_extract")),
+        outcome("returns_summary"),
+        outcome("hourly_sales"),
+        outcome("repeat_customers", sales_detail=tables["sales_detail"] + history),
+    ]
+    assert_same_rows(daily_report_run(spark, data), expected)

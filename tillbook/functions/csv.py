@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import as_column, blank_to_null
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
+_QUOTED_START = rf'\A"({_QUOTED_TEXT})"?'
 _COMMA_AND_CELL = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
 
 
 def _unquote(cell: Column) -> Column:
-    inside = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    inside = F.replace(F.regexp_extract(cell, _QUOTED_START, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(cell, _QUOTED_START, "")
+    return F.when(cell.startswith('"'), F.concat(inside, after)).otherwise(cell)
 
 
 def split_cells(line: Column | str) -> Column:

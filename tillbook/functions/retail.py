@@ -104,4 +104,4 @@ def hour_bucket_order(hour: Column | str) -> Column:
 
 
 def hour_bucket_label(order: Column | str) -> Column:
-    return F.element_at(F.lit(list(HOUR_BUCKETS)), as_column(order))
+    return F.get(F.lit(list(HOUR_BUCKETS)), as_column(order) - 1)

@@ -40,7 +40,8 @@ def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     point = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, scales)]
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
 
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005).fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005, solver="row").fit(points)
     spend = [centre[TRAITS.index("amount")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int") - 1

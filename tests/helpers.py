@@ -69,9 +69,10 @@ def database(data_dir: str, **replaced: list[dict]) -> duckdb.DuckDBPyConnection
     return connection
 
 
-def stated(data_dir: str, name: str, query: str = "SELECT * FROM result") -> list[tuple]:
+def stated(data_dir: str, name: str, query: str = "FROM result", **replaced) -> list[tuple]:
     """The rows of ``query``, in which ``result`` stands for the named SQL statement."""
-    return database(data_dir).execute(f"WITH result AS ({statement(name)}) {query}").fetchall()
+    tables = database(data_dir, **replaced)
+    return tables.execute(f"WITH result AS ({statement(name)}) {query}").fetchall()
 
 
 def values(df: DataFrame, *columns: str) -> list[tuple]:
@@ -104,6 +105,7 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, 1):
         costs = [row]
         for column, target in enumerate(other):
-            costs.append(min(costs[-1] + 1, above[column + 1] + 1, above[column] + (letter != target)))
+            replaced = above[column] + (letter != target)
+            costs.append(min(costs[-1] + 1, above[column + 1] + 1, replaced))
         above = costs
     return above[-1]

@@ -20,6 +20,9 @@ MONTHS = [date(2022, 12, 1), *(date(2023, month, 1) for month in range(1, 7))]
 PRODUCTS = [3905, 9944, 9947, 15828, 18542, 4535, *range(1, 15)]
 ODD_TEXT = [None, "", " ", 'say "when", twice', "two\nlines", "car\rriage", "back\\slash", "ज़ो😀"]
 JUNK_DATES = [None, "", "31/02/2023", "2023-05-04", "4/5/23", "1/5/0000", " 1/5/2023", "1/5/2023\n"]
+JUNK_STORES = [None, "", "MKWS", "ho", " 2", "2 ", "+2", "9" * 19]
+ODD_QUANTITIES = [None, Decimal("0.5"), Decimal("-2.5")]
+PROMOTIONS = [None, "SCHEME A", "scheme", "Disc 2 Perc SCHEME", "Disc 2 Perc"]
 JUNK_NUMBERS = ["", " 5", "1,200.00", "1.234", "1e3", "+4", "5.", "५"]
 LABELS = ["Generic Medicine", "Generic OTC", "Branded OTC", "Branded Medicine", "Private Label"]
 LABELS += ["Private Labels", "Branded Direct Medicine"]
@@ -43,7 +46,7 @@ def _bill(dice: Dice, month: date) -> tuple[list[dict], list[dict]]:
     store, counter = dice.choice([("2", 20), ("2", 21), ("003", 30), ("HO", 10), ("1", 11)])
     customer = dice.pick(range(1, 25), [None, 1, 0, -7], 0.2)
     shared = {
-        "alternatestorecode": dice.pick([store], [None, "", "MKWS", "ho", " 2", "2 ", "+2", "9" * 19]),
+        "alternatestorecode": dice.pick([store], JUNK_STORES),
         "storecode": dice.pick([counter], [None], 0.03),
         "billseries": dice.pick(["SC"] * 5 + ["SR"], [None, "sc", "ST"]),
         "billnumber": dice.pick(map(str, range(1, 30)), [None, "", "007", "A-1", "9" * 18]),
@@ -70,8 +73,8 @@ def _bill(dice: Dice, month: date) -> tuple[list[dict], list[dict]]:
             "productname": dice.pick([f"Product {product}"], ODD_TEXT),
             "batch": "B1",
             "department": dice.pick(["TABLETS", "LIQUIDS"], [None, "", "(none)"]),
-            "promotionname": dice.choice([None, "SCHEME A", "scheme", "Disc 2 Perc SCHEME", "Disc 2 Perc"]),
-            "quantity": dice.pick(map(Decimal, range(1, 9)), [None, Decimal("0.5"), Decimal("-2.5")]),
+            "promotionname": dice.choice(PROMOTIONS),
+            "quantity": dice.pick(map(Decimal, range(1, 9)), ODD_QUANTITIES),
             **{name: dice.money() for name in ("amount", "tax", "costofsale", "basevalue")},
         }
         lines += [line] * dice.pick([1], [2])
@@ -109,7 +112,10 @@ def _sales(dice: Dice) -> dict[str, list[dict]]:
         lines, headers = _bill(dice, month)
         detail.setdefault(f"{export}_Detail.csv", []).extend(lines)
         abstract.setdefault(f"{export}_Abstract.csv", []).extend(headers)
-    return {"sales_detail": _positioned(dice, detail), "sales_abstract": _positioned(dice, abstract)}
+    return {
+        "sales_detail": _positioned(dice, detail),
+        "sales_abstract": _positioned(dice, abstract),
+    }
 
 
 def _policy_row(dice: Dice) -> dict:
@@ -174,7 +180,8 @@ def _ledger_cells(dice: Dice, layout: Layout) -> list[str | None]:
             "d/M/yy": f"{day.day}/{day:%m/%y}",
             "M/d/yy": f"{day.month}/{day:%d/%y}",
         }[layout.date_format]
-        cells[0] = dice.pick([spelt], ["", "30-Feb-23", "1-Foo-23", "1/1/2023", f"\ufeff\ufeff{spelt}"])
+        odd_dates = ["", "30-Feb-23", "1-Foo-23", "1/1/2023", f"\ufeff\ufeff{spelt}"]
+        cells[0] = dice.pick([spelt], odd_dates)
         parties = CUSTOMERS if layout.kind in ("invoice", "credit_note") else VENDORS
         cells[1] = dice.pick(parties, ["", "Grand Total", " CHEN SANTÉ", "Eko Trader", "Nobody"])
         for place in filter(None, (layout.supplier, layout.reference, layout.number)):

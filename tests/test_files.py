@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, files_under, values
 from tests.odd_tables import zipped
+from tillbook.plans.inputs import Tables
 from tillbook.plans.intake import landed
+from tillbook.plans.intake.imports import import_table
 from tillbook.sinks.files import restore_files
 from tillbook.sinks.reports import publish_month, read_report, write_report
 from tillbook.sources.archives import unzip
 from tillbook.sources.files import FileSet, scan_lines
+from tillbook.sources.tables import read_table
 
 
 def put(root, path, content: bytes):
@@ -83,6 +86,48 @@ def test_a_long_export_is_written_in_ordered_parts(spark, configure, no_data, tm
     consolidate(["a rerun replaces the output"])
 
 
+@pytest.mark.parametrize(
+    "table, files, columns, expected",
+    [
+        (
+            "product_labels",
+            {"labels.csv": "MIS Label,ProductCode\nGeneric OTC,7.0\nno code\n"},
+            ["row_pos", "productcode", "mislabel"],
+            [(2, 7, "Generic OTC")],
+        ),
+        (
+            "batch_stock",
+            {"june/stock.csv": "\n" * 5 + "Class,Stock,ItemCost\nShelf,3,1.25"},
+            ["productclass", "stock", "itemcost"],
+            [("Shelf", 3, 1.25)],
+        ),
+        (
+            "voucher_sheets",
+            {"a.csv": "\n" * 3 + "Date,,,Vch No.,Debit\n2023-04-01,,,7,5\n2-Apr-23,,,,"},
+            ["vch_date", "vch_no", "debit"],
+            [(date(2023, 4, 1), "7", 5), (date(2023, 4, 2), None, None)],
+        ),
+        (
+            "ledger_rows",
+            {"sales_a/june.csv": '\n1-Jun-23,"Bela, Retail",'},
+            ["source_file", "row_pos", "cells"],
+            [("sales_a/june.csv", 2, ["1-Jun-23", "Bela, Retail", ""])],
+        ),
+        (
+            "book_masters",
+            {"item/1.csv": "11,Soap", "item/2.csv": "12,Soap\n?", "tax_type/1.csv": "Bo,other"},
+            ["entry_no", "master_kind", "entry_name", "entry_value"],
+            [(1, "item", "Soap", "11"), (2, "item", "Soap", "12"), (3, "tax_type", "Bo", "other")],
+        ),
+    ],
+)
+def test_csv_exports_become_input_tables(spark, tmp_path, table, files, columns, expected):
+    for path, text in files.items():
+        put(tmp_path / "csv", path, text.encode())
+    import_table(Tables(spark, str(tmp_path)), table, f"{tmp_path}/csv", date(2023, 6, 1))
+    assert values(read_table(spark, str(tmp_path), table, verify=True), *columns) == expected
+
+
 def test_any_text_survives_a_report(spark, tmp_path):
     letters = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t"]
     texts = [None, *("".join(p) for n in range(4) for p in itertools.product(letters, repeat=n))]

@@ -28,7 +28,8 @@ def check(spark):
 
 
 def test_digits_are_nothing_but_digits(check):
-    junk = [None, "", " 7", "7 ", "7\n", "7\x7f", "+7", "-7", "7.0", "7e1", "1 2", "7L", "٧", "9" * 19]
+    junk = [None, "", " 7", "7 ", "7\n", "7\x7f", "+7", "-7", "7.0", "7e1"]
+    junk += ["1 2", "7L", "٧", "9" * 19]
     check(text.parse_digits, {"007": 7, "0": 0, "9" * 18: 10**18 - 1} | dict.fromkeys(junk))
 
 
@@ -51,11 +52,13 @@ def test_store_numbers(check):
     check(lambda code: retail.store_number(code, own_rules), {"WEB": 900, "7": None, "HO": None})
 
 
-@pytest.mark.parametrize("parse", [dates.parse_till_date, lambda c: dates.parse_date(c, "d/M/yyyy")])
+@pytest.mark.parametrize(
+    "parse", [dates.parse_till_date, lambda c: dates.parse_date(c, "d/M/yyyy")]
+)
 def test_till_dates(check, parse):
     junk = ["29/02/2023", "0/1/2023", "1/13/2023", "1/1/0000", "1/1/23", "1/1/2023 ", "2023-01-01"]
-    valid = {"1/5/2023": date(2023, 5, 1), "29/02/2024": date(2024, 2, 29), "2/1/0001": date(1, 1, 2)}
-    check(parse, valid | dict.fromkeys(junk))
+    valid = {"1/5/2023": date(2023, 5, 1), "29/02/2024": date(2024, 2, 29)}
+    check(parse, valid | {"2/1/0001": date(1, 1, 2)} | dict.fromkeys(junk))
 
 
 def test_two_digit_years_turn_at_69(check):

@@ -1,4 +1,4 @@
-"""The jobs on zipped dumps, against reading the same files with ``zipfile`` and ``csv``."""
+"""The jobs on landed files, against reading the same files with ``zipfile`` and ``csv``."""
 
 from __future__ import annotations
 
@@ -17,7 +17,6 @@ import pytest
 from tests.helpers import assert_same_rows, database, stated
 from tillbook.plans.intake import landed
 from tillbook.plans.reports.daily import daily_report_run
-from tillbook.plans.statements import statement
 from tillbook.plans.streams.replays import refresh_on_drop
 from tillbook.schemas import DUMP_COLUMNS, LONG, POLICY_COLUMNS, TABLES, TEXT
 
@@ -75,7 +74,8 @@ def dumps(data):
         except ValueError:
             continue
         month = (stamp - timedelta(days=1)).replace(day=1)
-        found.append(Dump(stamp, arrived_at, path, name[1], name[2], month, read_dump(path, content)))
+        rows = read_dump(path, content)
+        found.append(Dump(stamp, arrived_at, path, name[1], name[2], month, rows))
     return sorted(found)
 
 
@@ -84,10 +84,6 @@ def details(dumps):
     return [dump for dump in dumps if dump.kind == "detail" and dump.rows is not None]
 
 
-def over_rows(data: str, name: str, query: str, **tables: list[dict]) -> list[tuple]:
-    return database(data, **tables).execute(f"WITH result AS ({statement(name)}) {query}").fetchall()
-
-
 def test_all_readable_dumps_are_read(spark, data, dumps):
     expected = [
         (dump.path, row["row_pos"], dump.kind, dump.stamp, *map(row.get, DUMP_COLUMNS.names))
@@ -119,7 +115,7 @@ def test_each_snapshot_is_compared_with_the_one_before(spark, data, details):
     previous, expected = defaultdict(dict), []
     for dump in details:
         old = previous[dump.site, dump.month]
-        new = dict(over_rows(data, "typed_lines", totals, sales_detail=dump.rows))
+        new = dict(stated(data, "typed_lines", totals, sales_detail=dump.rows))
         for bill in old.keys() | new.keys():
             before, after = old.get(bill, (None, None)), new.get(bill, (None, None))
             change = "added" if bill not in old else "removed" if bill not in new else "changed"
@@ -134,11 +130,27 @@ def test_the_live_report_ends_on_each_months_newest_dump(spark, data, details):
     expected = [
         (dump.site, dump.month, *hour[:3], dump.stamp, *hour[3:])
         for dump in newest.values()
-        for hour in over_rows(data, "busy_hours", "FROM result", sales_detail=dump.rows)
+        for hour in stated(data, "busy_hours", "FROM result", sales_detail=dump.rows)
     ]
     assert_same_rows(refresh_on_drop(spark, data), expected)
 
 
+def test_landed_ledgers_convert_like_stored_ones(spark, data):
+    as_rows = r"""
+        SELECT if(contains(source_file, '/ledgers/'), 'purchase_a/', 'credit_a/') || source_file,
+            row_pos, cells
+        FROM result
+        WHERE line_text <> '' AND (
+            contains(source_file, '/ledgers/')
+            OR (contains(source_file, '/exports/') AND row_pos > 8)
+        )
+    """
+    names = TABLES["ledger_rows"].names
+    rows = [dict(zip(names, row)) for row in stated(data, "landed_lines", as_rows)]
+    expected = stated(data, "ledger_documents_json", "FROM result", ledger_rows=rows)
+    assert_same_rows(landed.landed_documents(spark, data), expected)
+
+
 def test_the_daily_run_publishes_each_report_as_stated(spark, data, dumps):
     chosen = {(d.site, d.kind): d for d in dumps if d.stamp == RUN_DATE and d.rows is not None}
     tables = {
@@ -156,7 +168,7 @@ def test_the_daily_run_publishes_each_report_as_stated(spark, data, dumps):
 
     def outcome(report, where="true", **changed):
         query = f"SELECT count(*), coalesce(sum(amount), 0) FROM result WHERE {where}"
-        return report, 2023, 5, *over_rows(data, report, query, **tables | changed)[0]
+        return report, 2023, 5, *stated(data, report, query, **tables | changed)[0]
 
     in_may = "strftime(billdate, '%Y-%m') = '2023-05'"
     expected = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 
 import pytest
@@ -118,15 +119,15 @@ def test_strict_mode_stops_at_any_reject(spark, odd_data, no_data):
 
 def test_the_wide_register_is_as_wide_as_its_longest_voucher(spark, tmp_path):
     sheet = [("0", "Opening"), (None, "Stray"), ("1", "a"), ("2", "b"), (None, None), ("1", "c")]
-    sheet += [("", "d")]
+    sheet += [("", 'd, "e"\nf')]
     rows = [{"vch_no": number, "particulars": text} for number, text in sheet]
     data = write_tables(tmp_path / "data", voucher_sheets=rows)
     controls.voucher_wide(spark, data, output_dir=str(tmp_path))
 
-    parts = [path.read_text().splitlines() for path in files_under(tmp_path / "voucher_wide")]
+    parts = [io.StringIO(path.read_text()) for path in files_under(tmp_path / "voucher_wide")]
     wide = {row["vch_no"]: row for part in parts for row in csv.DictReader(part)}
     spread = {number: [row[f"particulars_{n}"] for n in range(3)] for number, row in wide.items()}
-    assert spread == {"1": ["a", "c", "d"], "2": ["b", "", ""]}
+    assert spread == {"1": ["a", "c", 'd, "e"\nf'], "2": ["b", "", ""]}
     assert len(wide["1"]) == 2 + 5 * 3
 
 

@@ -14,7 +14,7 @@ from tillbook.operators import relational, running
 from tillbook.operators.graphs import connected_components, weighted_pagerank
 from tillbook.operators.spelling import near_matches
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 0}
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,8 @@ def test_running_by_order_counts_the_rows_ahead(spark, readings):
 
 
 def test_first_and_last_rows_keep_their_own_nulls(spark):
-    rows = spark.createDataFrame([("k", 2, "b"), ("k", 1, None), ("k", 3, "a")], ["key", "n", "text"])
+    copies = [("k", 2, "b"), ("k", 1, None), ("k", 3, "a")]
+    rows = spark.createDataFrame(copies, ["key", "n", "text"])
     assert values(relational.first_per_key(rows, ["key"], ["n"])) == [("k", 1, None)]
     assert values(relational.last_per_key(rows, ["key"], ["n"])) == [("k", 3, "a")]
 

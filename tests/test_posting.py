@@ -77,7 +77,8 @@ def test_the_pause_holds_across_tasks_and_waves(documents, service, tmp_path):
 
 def test_the_job_lists_the_failed_numbers(spark, odd_data, tmp_path):
     post_documents(spark, odd_data, output_dir=str(tmp_path))
-    listed = read_report(spark, f"{tmp_path}/failed_numbers", record(doc_kind=TEXT, doc_number=TEXT))
+    columns = record(doc_kind=TEXT, doc_number=TEXT)
+    listed = read_report(spark, f"{tmp_path}/failed_numbers", columns)
     failed = "SELECT DISTINCT doc_kind, doc_number FROM result WHERE NOT ok"
     assert_same_rows(listed, stated(odd_data, "post_documents", failed))
 

@@ -25,8 +25,8 @@ def stop(*_):
 
 
 def exports(spark, *names):
-    days = {"april": ["1/4/2023", "1/3/2023"], "may": ["1/5/2023", "1/4/2023"], "june": ["1/6/2023"]}
-    rows = [line(source_file=name, billdate=day) for name in names for day in days[name]]
+    months = {"april": [4, 3], "may": [5, 4], "june": [6]}
+    rows = [line(source_file=n, billdate=f"1/{month}/2023") for n in names for month in months[n]]
     return frame(spark, "sales_detail", rows)
 
 
@@ -79,7 +79,8 @@ def test_a_failing_daily_report_stops_no_other_and_a_rerun_completes(spark, odd_
     def run(reports):
         return daily.daily_report_run(spark, odd_data, output_dir=str(tmp_path), reports=reports)
 
-    reports = {name: daily.ALL_REPORTS[name] for name in ("returns_summary", "repeat_acute_chronic")}
+    wanted = ("returns_summary", "repeat_acute_chronic")
+    reports = {name: daily.ALL_REPORTS[name] for name in wanted}
     with pytest.raises(daily.ReportsFailed, match="repeat_acute_chronic"):
         run(reports | {"repeat_acute_chronic": stop})
     failed, done = values(spark.read.csv(f"{tmp_path}/outcomes", header=True), "n_rows", "error")

@@ -98,7 +98,8 @@ def test_the_chronic_cohort_spans_stores_but_not_months(lines, headers, masters)
 
 
 def test_the_first_valid_header_decides_and_never_multiplies(lines, headers):
-    marks = headers(line(newcustomertype="OLD", amount=0), line(), line(), line(newcustomertype="OLD"))
+    old = line(newcustomertype="OLD")
+    marks = headers(old | {"storename": ""}, line(), line(), old)
     report = scorecard.new_customer_sales(lines(line(), line(billnumber="2")), marks)
     assert values(report, "amount", "newcustbill", "newcustsale") == [(20, 1, 10)]
 

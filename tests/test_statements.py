@@ -27,7 +27,8 @@ def results(request, spark):
         df = JOBS[name](spark, data_dir)
         return df.dtypes, df.collect()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = request.session.items
+    cases = [item.callspec.params for item in selected if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["data"]): pool.submit(

@@ -10,10 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_same_rows, files_under, line, stated, values
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    files_under,
+    line,
+    stated,
+    values,
+    write_tables,
+)
 from tests.odd_tables import zipped
 from tillbook.operators.ledger.documents import document_summaries
 from tillbook.plans.inputs import Tables
+from tillbook.plans.streams.replays import stream_bill_headers
 from tillbook.sources.tables import stream_table
 from tillbook.streaming import dumps, ledger, sales
 
@@ -92,8 +101,8 @@ def test_a_late_line_corrects_the_following_three_months(feed, folder):
     live.catch_up()
     send(line(billdate="1/1/2023"), line(billdate="1/1/2023", customercode=6))
     catch_up_with_a_stop(live)
-    months = values(live.read(), "month", "customers", "repeat_customers")
-    assert [(month.month, *counts) for month, *counts in months] == [(1, 2, 0), (4, 1, 1), (5, 1, 0)]
+    months = live.read().selectExpr("month(month)", "customers", "repeat_customers")
+    assert values(months) == [(1, 2, 0), (4, 1, 1), (5, 1, 0)]
 
 
 def test_a_late_line_unites_sessions_across_midnight(feed, folder):
@@ -125,6 +134,15 @@ def test_an_attempt_logged_again_in_a_later_batch_counts_once(feed, folder):
     assert values(live.read()) == [("bill", datetime(2023, 5, 1, 9), 4, 1, 1, 1, 1)]
 
 
+def test_a_job_streams_its_history_once_and_then_only_its_inbox(spark, tmp_path):
+    data = write_tables(tmp_path / "data", sales_abstract=[line(source_file=n) for n in "abcd"])
+    stream_bill_headers(spark, data, output_dir=str(tmp_path))
+    inbox = tmp_path / "live/bill_headers/inbox/sales_abstract"
+    pq.write_table(arrow_table("sales_abstract", [line(billnumber="2")]), inbox / "today.parquet")
+    headers = stream_bill_headers(spark, data, output_dir=str(tmp_path))
+    assert values(headers, "billnumber", "copies") == [("1", 4), ("2", 1)]
+
+
 def test_a_ledger_file_delivered_again_adds_nothing(spark, feed, folder, odd_data):
     tables = Tables(spark, odd_data)
     rows = [row.asDict() for row in tables["ledger_rows"].collect()]

@@ -9,7 +9,10 @@ from datetime import date
 
 from tillbook.catalog import JOBS
 from tillbook.periods import Period
+from tillbook.plans.inputs import Tables
+from tillbook.plans.intake.imports import import_table
 from tillbook.session import build_session
+from tillbook.sources.exports import EXPORTED_TABLES
 
 
 def month(text: str) -> date:
@@ -28,7 +31,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "landing_dir": {"help": "the folder tree that sites send their files to"},
     "output_dir": {"help": "where the job writes", "required": True},
-    "run_date": {"help": "the day of the run, which reports on the month of the day before", **_DAY},
+    "run_date": {"help": "the day of the run; it reports on the previous day's month", **_DAY},
     "as_of": {"help": "the day from which days are counted", **_DAY},
     "month": {"type": month, "metavar": "YYYY-MM"},
     "period": {"type": period, "metavar": "YYYY-MM-DD..YYYY-MM-DD"},
@@ -55,13 +58,25 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter in _OPTIONS:
                 flag = f"--{parameter.replace('_', '-')}"
                 command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[parameter])
+    _add_import(commands.add_parser("import", help="Store CSV exports as an input table."))
     return parser
 
 
+def _add_import(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="the folder of the input tables")
+    command.add_argument("table", choices=EXPORTED_TABLES)
+    command.add_argument("csv_dir", help="the folder of that table's CSV files")
+    command.add_argument("--exported-on", help="needed for book_masters", **_DAY)
+    command.add_argument("--preamble", **_OPTIONS["preamble"])
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, save = JOBS[options.pop("job")], options.pop("save")
-    result = job(build_session(), **options)
+    job, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save", None)
+    if job == "import":
+        result = import_table(Tables(build_session(), data_dir), **options)
+    else:
+        result = JOBS[job](build_session(), data_dir, **options)
     if save:
         result.write.parquet(save)
     else:

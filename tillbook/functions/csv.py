@@ -30,6 +30,14 @@ def cell_at(cells: Column | str, position: Column | int) -> Column:
     return blank_to_null(F.get(cells, position))
 
 
-def spread(values: Column | str, prefix: str, width: int) -> list[Column]:
-    """An array as ``width`` columns numbered from 0, padded with nulls."""
-    return [F.get(values, position).alias(f"{prefix}{position}") for position in range(width)]
+def as_cell(value: Column | str) -> Column:
+    """A value as CSV text: nothing for null, and quoted if it is empty or would break the line."""
+    text = as_column(value).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(F.coalesce(text, F.lit("")))
+
+
+def as_cells(values: Column | str, width: int) -> Column:
+    """An array as the CSV text of ``width`` cells, padded with empty ones."""
+    padding = F.repeat(F.lit(","), width - F.greatest(F.size(values), F.lit(1)))
+    return F.concat(F.array_join(F.transform(values, as_cell), ","), padding)

@@ -72,6 +72,13 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def start_of(day: Column | str, span: str) -> Column:
+    """The first date of the ``day``, ``week`` or ``month`` that a date or timestamp is in."""
+    if span not in ("day", "week", "month"):
+        raise ValueError(f"a span is a day, a week or a month, not {span!r}")
+    return F.to_date(day) if span == "day" else F.trunc(day, span)
+
+
 def month_index(day: Column | str) -> Column:
     """Months counted from a fixed origin, so that neighbouring months differ by one."""
     return F.year(day) * 12 + F.month(day)

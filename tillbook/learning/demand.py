@@ -25,7 +25,7 @@ def period_needed(month: date) -> Period:
 
 
 def _examples(series: DataFrame, target: int) -> DataFrame:
-    """The pairs that sold before the month at place ``target`` of ``units``, and that month's units.
+    """The pairs that sold shortly before month number ``target``, with that month's units.
 
     Most pairs sell too rarely to speak for themselves. So beside its own pace, each gets the pace
     that its product would have if the store sold the chain's mix.

@@ -23,7 +23,7 @@ _VOCABULARY = 1 << 15
 
 
 def _describe_products(lines: DataFrame) -> DataFrame:
-    """Each sold product as ``terms``: words of its usual name, its department and its cost share."""
+    """Each sold product as ``terms``: its usual name's words, its department and cost share."""
     costed = (F.col("basevalue") > 0) & (F.col("costofsale") >= 0)
     spellings = (
         sale_lines(lines)

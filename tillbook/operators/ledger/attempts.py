@@ -7,7 +7,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import or_zero, total
+from tillbook.functions.measures import or_zero, total, total_money
 from tillbook.operators.relational import lookup
 
 NUMBER = ["doc_kind", "doc_number"]
@@ -60,6 +60,29 @@ def with_earlier_attempts(documents: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_postings(documents: DataFrame, log: DataFrame) -> DataFrame:
+    """Per number, the documents fit to post against the postings that the service accepted."""
+    held = documents.dropna(subset="doc_number").groupBy(*NUMBER)
+    held = held.agg(F.count("*").alias("n_documents"), total_money("total").alias("total"))
+    booked = log.dropna(subset="doc_number").where(is_accepted()).groupBy(*NUMBER)
+    booked = booked.agg(F.count_distinct("attempt_id").alias("n_postings"))
+    n_documents, n_postings = or_zero("n_documents"), or_zero("n_postings")
+    outcome = (
+        F.when(n_documents == 0, "not_in_ledgers")
+        .when(n_postings == 0, "not_posted")
+        .when(n_postings > n_documents, "posted_too_often")
+        .when(n_postings < n_documents, "partly_posted")
+        .otherwise("agreed")
+    )
+    return held.join(booked, NUMBER, "full").select(
+        *NUMBER,
+        n_documents.alias("n_documents"),
+        n_postings.alias("n_postings"),
+        "total",
+        outcome.alias("outcome"),
+    )
+
+
 def hourly_outcomes(attempts: DataFrame) -> DataFrame:
     """Distinct attempts counted by outcome, per document kind and clock hour."""
     status, at = F.col("http_status"), F.col("attempted_at")

@@ -93,7 +93,7 @@ def rejected_rows(checked: DataFrame, raw_rows: DataFrame) -> DataFrame:
     """All rows of the rejects with their original cells, so that they can be put right."""
     owned = checked.select(*POSITION, F.coalesce("header_pos", "row_pos").alias("owner_pos"))
     rows = lookup(owned, _rejected_documents(checked), ["source_file", "owner_pos"], "inner")
-    return lookup(raw_rows, rows, POSITION, "inner")
+    return lookup(raw_rows, rows, POSITION, "inner").distinct()
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.workspace import materialize
 
+# The limit where automatic broadcasts are switched off. A limit of 0 forbids these ones too.
+DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
+
 
 def keep_parsed(df: DataFrame, **parsed: Column) -> DataFrame:
     """Set columns to the result of a costly parse, and drop the rows where it gives null.
@@ -39,9 +42,10 @@ def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the data behind ``df`` is within the session's broadcast limit."""
+    """Whether the stored data behind ``df`` is within the session's broadcast limit."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= (limit if limit >= 0 else DEFAULT_BROADCAST_BYTES)
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -104,6 +108,11 @@ def as_of_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], day:
     return lookup(events, answers, [*keys, day])
 
 
+def batch_number(key: str, batches: int) -> Column:
+    """Deals rows out evenly over numbered batches, keeping those with equal keys together."""
+    return F.pmod(F.xxhash64(key), F.lit(batches))
+
+
 def ordered_head(df: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
     """The first rows in ``order``, numbered by ``row_no``. Each task keeps only that many."""
     row_no = F.row_number().over(Window.orderBy(*order))

@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.relational import lookup
+from tillbook.workspace import materialize
+
 MAX_DISTANCE = 2
 PIECES = 12
 
@@ -34,8 +37,11 @@ def near_matches(wanted: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     matches = known.select(*keys, "match").repartition(tasks)
     probes = _signatures(texts, keys, "text", F.col("first_grew"), F.col("second_grew"))
     index = _signatures(matches, keys, "match", F.lit(0), F.lit(0))
-    # Spark's size estimate ignores how many signatures a text has, so it must not broadcast by it.
-    candidates = probes.hint("merge").join(index, ["signature", *keys]).drop("signature").distinct()
+    # Spark's size estimate ignores how many signatures a text has. So the probes are measured, and
+    # the index is barred from being broadcast.
+    probes = materialize(probes, "probes")
+    shared = lookup(index.hint("merge"), probes, ["signature", *keys], "inner")
+    candidates = shared.select(*keys, "text", "match").distinct()
     distance = F.levenshtein("text", "match", MAX_DISTANCE)
     return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
 

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of
+from tillbook.functions.dates import start_of
 from tillbook.functions.retail import salesperson
+from tillbook.operators.relational import batch_number
 from tillbook.operators.sales import cleaning, trends
 from tillbook.periods import Period, report_month
 from tillbook.plans.inputs import FACT_TABLE, RUN_DATE, Tables
@@ -16,7 +17,6 @@ from tillbook.schemas import POSITION
 from tillbook.sinks.reports import publish_month, publish_months, quarantine, read_report
 from tillbook.sinks.stored_table import StoredTable
 from tillbook.sources.tables import read_table, table_path
-from tillbook.streaming.replay import delivery_number
 from tillbook.workspace import output_root, run_together
 
 
@@ -66,14 +66,17 @@ def publish_month_partition(
     )
 
 
-def merge_product_totals(raw_lines: DataFrame, output_dir: str) -> DataFrame:
-    """Add whole exports to the stored daily product totals, unless they were added before."""
+def merge_product_totals(raw_lines: DataFrame, output_dir: str, span: str = "month") -> DataFrame:
+    """Add whole exports to the stored daily product totals, unless they were added before.
+
+    Only the days, weeks or months (``span``) in which the new exports have lines are rewritten.
+    """
 
     def summarize(exports: DataFrame) -> DataFrame:
         return trends.daily_product_totals(cleaning.clean_lines(exports))
 
     path = f"{output_dir}/product_totals"
-    totals = StoredTable.like(summarize(raw_lines), path, month_of("billdate"))
+    totals = StoredTable.like(summarize(raw_lines), path, start_of("billdate", span))
     totals.load(raw_lines, "source_file", summarize, trends.add_product_totals)
     return totals.read()
 
@@ -83,7 +86,7 @@ def daily_totals_merge(
 ) -> DataFrame:
     """Bring the stored daily product totals up to date with all exports, a batch at a time."""
     exports, output = Tables(spark, data_dir)["sales_detail"], output_root(spark, output_dir)
-    batch = delivery_number("source_file", batches)
+    batch = batch_number("source_file", batches)
     for number in range(batches):
         totals = merge_product_totals(exports.where(batch == number), output)
     return totals

@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import any_of
+from tillbook.operators.ledger.documents import document_summaries
+from tillbook.operators.ledger.layouts import Accounts
+from tillbook.operators.ledger.segments import segment
+from tillbook.operators.ledger.validation import check_rows
 from tillbook.operators.relational import lookup
 from tillbook.operators.sales import dumps
 from tillbook.plans.inputs import RUN_DATE, Tables
-from tillbook.schemas import DETAIL_COLUMNS, DUMP_COLUMNS, POLICY_COLUMNS, POSITION
+from tillbook.schemas import DETAIL_COLUMNS, DUMP_COLUMNS, POLICY_COLUMNS
+from tillbook.sinks.documents import append_documents
 from tillbook.sinks.files import restore_files, write_exports
 from tillbook.sinks.reports import quarantine
 from tillbook.sources import landing
 from tillbook.sources.archives import unzip
 from tillbook.sources.csv_lines import cell_columns, lines_after, parse_headed, parse_positional
 from tillbook.sources.files import FileSet, scan_bytes, scan_lines
-from tillbook.workspace import output_root, run_together, scratch_path
+from tillbook.workspace import materialize, output_root, run_together, scratch_path
 
 
 def restore_landing(tables: Tables, *file_sets: FileSet) -> str:
@@ -95,6 +100,35 @@ def consolidate_exports(
     )
 
 
+def landed_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
+    accounts: Accounts = Accounts(),
+) -> DataFrame:
+    """Convert the sites' purchase ledgers and credit registers straight from their CSV files.
+
+    Appends documents and rejects as the other conversions do, and returns one row per document.
+    Its ``source_file`` is the file's path with the name of its layout in front.
+    """
+    tables = Tables(spark, data_dir)
+    root = landing_dir or restore_landing(tables, landing.LEDGERS, landing.EXPORTS)
+
+    def ledger_rows(files: FileSet, layout: str, preamble: int = 0) -> DataFrame:
+        rows = parse_positional(scan_lines(spark, root, files), preamble)
+        return rows.withColumn("source_file", F.concat(F.lit(f"{layout}/"), "source_file"))
+
+    purchases = ledger_rows(landing.LEDGERS, landing.LEDGER_LAYOUT)
+    credits = ledger_rows(landing.EXPORTS, landing.EXPORT_LAYOUT, landing.EXPORT_PREAMBLE)
+    rows = materialize(purchases.union(credits), "ledger-rows")
+    checked = check_rows(segment(rows), tables["book_masters"], accounts)
+    output = output_root(spark, output_dir)
+    documents = append_documents(materialize(checked, "checked-rows"), rows, output, accounts)
+    return document_summaries(documents)
+
+
 def scan_zipped_dumps(
     spark: SparkSession,
     data_dir: str,

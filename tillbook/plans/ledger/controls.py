@@ -9,7 +9,7 @@ from tillbook.operators.ledger.layouts import DEBIT_NOTES, PURCHASES
 from tillbook.operators.ledger.segments import number_lines, segment
 from tillbook.plans.inputs import Tables
 from tillbook.plans.ledger.conversion import checked_rows
-from tillbook.sinks.reports import quarantine, write_report
+from tillbook.sinks.reports import quarantine, write_wide_report
 from tillbook.workspace import materialize, output_root
 
 
@@ -75,5 +75,5 @@ def voucher_wide(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     """Write the registers with one wide row per voucher; return those rows with lists for cells."""
     rows = registers.voucher_rows(Tables(spark, data_dir)["voucher_sheets"])
     lists = materialize(registers.voucher_lists(rows), "vouchers")
-    write_report(registers.voucher_columns(lists), output_root(spark, output_dir), "voucher_wide")
+    write_wide_report(lists.drop("n_rows"), output_root(spark, output_dir), "voucher_wide")
     return lists

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ledger import masters
 from tillbook.operators.ledger.segments import segment
+from tillbook.operators.relational import batch_number
 from tillbook.plans.inputs import Tables
 from tillbook.sinks.stored_table import StoredTable
-from tillbook.streaming.replay import delivery_number
 from tillbook.workspace import output_root
 
 
@@ -43,7 +43,7 @@ def master_upsert(
 ) -> DataFrame:
     """Bring the stored name-to-id table up to date with all master exports, a batch at a time."""
     entries, output = Tables(spark, data_dir)["book_masters"], output_root(spark, output_dir)
-    batch = delivery_number("exported_on", batches)
+    batch = batch_number("exported_on", batches)
     for number in range(batches):
         names = merge_master_exports(entries.where(batch == number), output)
     return names

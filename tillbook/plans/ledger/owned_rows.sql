@@ -32,7 +32,7 @@ SELECT
     starts_with(layout, 'service') AS is_service,
     row_kind = 'line' OR (row_kind = 'header' AND is_service) AS is_priced,
     nullif(cells[2], '') AS entry_name,
-    CASE WHEN doc_kind IN ('invoice', 'credit_note') THEN 'customer' ELSE 'vendor' END AS party_kind,
+    if(doc_kind IN ('invoice', 'credit_note'), 'customer', 'vendor') AS party_kind,
     CASE
         WHEN regexp_full_match(rate_text, '-?[0-9]{1,14}(\.[0-9]{1,2})?')
             THEN rate_text::DECIMAL(18, 2)

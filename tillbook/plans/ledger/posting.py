@@ -7,10 +7,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators.ledger.attempts import NUMBER, never_accepted, with_earlier_attempts
+from tillbook.operators.ledger import attempts
+from tillbook.operators.ledger.attempts import NUMBER
 from tillbook.operators.ledger.documents import document_bodies
 from tillbook.operators.ledger.layouts import Accounts
-from tillbook.operators.ledger.validation import DOCUMENT
+from tillbook.operators.ledger.validation import DOCUMENT, document_totals
 from tillbook.plans.inputs import Tables
 from tillbook.plans.ledger.conversion import ACCOUNTS, checked_rows
 from tillbook.sinks.posting import Pace, post
@@ -58,7 +59,7 @@ def resume_posting(
     nothing but the stored outcomes, exactly as a run after an interruption does.
     """
     tables, journal = Tables(spark, data_dir), f"{output_root(spark, output_dir)}/{JOURNAL}"
-    documents = with_earlier_attempts(_bodies(tables, accounts), tables["posting_log"])
+    documents = attempts.with_earlier_attempts(_bodies(tables, accounts), tables["posting_log"])
     documents = materialize(documents, "documents")
     due = documents.where(~F.col("accepted"))
     post(due, sender, journal, replace(pace, min_waves=2), max_waves=1)
@@ -78,6 +79,13 @@ def posting_failures(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """The numbers that were tried but never accepted. Writes them as the next replay list."""
-    failures = materialize(never_accepted(Tables(spark, data_dir)["posting_log"]), "failures")
+    log = Tables(spark, data_dir)["posting_log"]
+    failures = materialize(attempts.never_accepted(log), "failures")
     write_report(failures.select(*NUMBER), output_root(spark, output_dir), "replay_list")
     return failures
+
+
+def posting_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the books hold each document number as often as the ledgers do."""
+    tables = Tables(spark, data_dir)
+    return attempts.reconcile_postings(document_totals(checked_rows(tables)), tables["posting_log"])

@@ -8,7 +8,9 @@ WITH used AS (
     FROM owned_rows
     WHERE row_kind = 'header' AND layout IN ('credit_a', 'credit_c')
     UNION ALL
-    SELECT 'item', entry_name, source_file FROM owned_rows WHERE row_kind = 'line' AND NOT is_service
+    SELECT 'item', entry_name, source_file
+    FROM owned_rows
+    WHERE row_kind = 'line' AND NOT is_service
 )
 SELECT master_kind, entry_name, count(*) AS n_rows, count(DISTINCT source_file) AS n_files
 FROM used

@@ -1,6 +1,7 @@
 -- uses: repeat_lines, first_classes
 WITH bought AS (
-    SELECT DISTINCT alternatestorecode, customercode, month, coalesce(acutechronic, 'Acute') AS class
+    SELECT DISTINCT
+        alternatestorecode, customercode, month, coalesce(acutechronic, 'Acute') AS class
     FROM clean_lines
     LEFT JOIN first_classes USING (productcode)
     WHERE billseries = 'SC' AND salesmanname IS NOT NULL

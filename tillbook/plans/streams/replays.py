@@ -1,7 +1,8 @@
-"""Each job streams whole input tables through a live table and returns what that then holds.
+"""Each job brings one live table under ``output_dir`` up to date and returns what it holds.
 
-The history arrives out of order in several ``deliveries``, and the stream is restarted from its
-saved progress for each. Deliveries hold whole monthly exports, so the tables are divided by month.
+The first run streams in the whole input tables, in several ``deliveries``. Later runs take in the
+Parquet files that have been put in the table's inbox since. The tills export a month at a time, so
+these tables are divided by month.
 """
 
 from __future__ import annotations
@@ -10,89 +11,129 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.ledger.documents import document_summaries
 from tillbook.plans.inputs import Tables
+from tillbook.schemas import POSITION
 from tillbook.streaming import dumps, ledger, sales
-from tillbook.streaming.replay import Replay, play
-from tillbook.workspace import scratch_path
+from tillbook.streaming.replay import Replay
+from tillbook.workspace import output_root
 
 DELIVERIES = 3
+SPAN = "month"
 
-# No live table reads these bulky columns of the bill lines, so they are not copied to the inbox.
-_UNUSED = ("customername", "productname", "batch", "department", "promotionname", "tax")
-_UNUSED += ("productcode", "costofsale", "basevalue")
 
+def _replay(spark: SparkSession, output_dir: str | None, name: str, deliveries: int) -> Replay:
+    return Replay(spark, f"{output_root(spark, output_dir)}/live/{name}", deliveries)
 
-def _exports(spark: SparkSession, data_dir: str, table: str, deliveries: int) -> Replay:
-    return Replay(Tables(spark, data_dir)[table].drop(*_UNUSED), "source_file", deliveries)
+
+def _lines(replay: Replay, data_dir: str) -> DataFrame:
+    """No live table reads what was sold, so only who sold when and for how much is delivered."""
+    bill = ["alternatestorecode", "storecode", "billdate", "billtime", "billseries", "billnumber"]
+    history = Tables(replay.spark, data_dir)["sales_detail"]
+    needed = history.select(*POSITION, *bill, "salesmanname", "customercode", "amount")
+    return replay.stream("sales_detail", needed, together="source_file")
+
+
+def _whole(replay: Replay, data_dir: str, table: str, together: str = "source_file") -> DataFrame:
+    return replay.stream(table, Tables(replay.spark, data_dir)[table], together)
 
 
 def stream_hourly_sales(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Hourly bills and takings per store, kept current as bill lines arrive."""
-    lines = _exports(spark, data_dir, "sales_detail", deliveries)
-    return play(sales.live_hourly_sales(lines.stream, scratch_path(spark, "live"), "month"), lines)
+    replay = _replay(spark, output_dir, "hourly_sales", deliveries)
+    return replay.play(sales.live_hourly_sales(_lines(replay, data_dir), replay.folder, SPAN))
 
 
 def stream_bill_headers(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """One header per bill, upserted as headers arrive."""
-    headers = _exports(spark, data_dir, "sales_abstract", deliveries)
-    live = sales.live_bill_headers(headers.stream, scratch_path(spark, "live"), "month")
-    return play(live, headers)
+    replay = _replay(spark, output_dir, "bill_headers", deliveries)
+    headers = _whole(replay, data_dir, "sales_abstract")
+    return replay.play(sales.live_bill_headers(headers, replay.folder, SPAN))
 
 
 def stream_new_customer_bills(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """New customers' bills, matched from the streams of bill lines and of bill headers."""
-    lines = _exports(spark, data_dir, "sales_detail", deliveries)
-    headers = _exports(spark, data_dir, "sales_abstract", deliveries)
-    folder = scratch_path(spark, "live")
-    live = sales.live_new_customer_bills(lines.stream, headers.stream, folder, "month")
-    return play(live, lines, headers)
+    replay = _replay(spark, output_dir, "new_customer_bills", deliveries)
+    lines, headers = _lines(replay, data_dir), _whole(replay, data_dir, "sales_abstract")
+    return replay.play(sales.live_new_customer_bills(lines, headers, replay.folder, SPAN))
 
 
 def stream_repeat_customers(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Each store's monthly repeat customers, kept current as bill lines arrive."""
-    lines = _exports(spark, data_dir, "sales_detail", deliveries)
-    return play(sales.live_repeat_customers(lines.stream, scratch_path(spark, "live")), lines)
+    replay = _replay(spark, output_dir, "repeat_customers", deliveries)
+    return replay.play(sales.live_repeat_customers(_lines(replay, data_dir), replay.folder))
 
 
 def stream_counter_sessions(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Each salesperson's unbroken spells of billing, from the stream of bill lines."""
-    lines = _exports(spark, data_dir, "sales_detail", deliveries)
-    live = sales.live_counter_sessions(lines.stream, scratch_path(spark, "live"), "month")
-    return play(live, lines)
+    replay = _replay(spark, output_dir, "counter_sessions", deliveries)
+    return replay.play(sales.live_counter_sessions(_lines(replay, data_dir), replay.folder, SPAN))
 
 
 def stream_ledger_documents(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """One row per accepted document, converted as its ledger file lands."""
-    rows = _exports(spark, data_dir, "ledger_rows", deliveries)
-    masters = Tables(spark, data_dir)["book_masters"]
-    live = ledger.live_documents(rows.stream, masters, scratch_path(spark, "live"))
-    return document_summaries(play(live, rows))
+    replay = _replay(spark, output_dir, "ledger_documents", deliveries)
+    rows, masters = _whole(replay, data_dir, "ledger_rows"), Tables(spark, data_dir)["book_masters"]
+    return document_summaries(replay.play(ledger.live_documents(rows, masters, replay.folder)))
 
 
 def stream_posting_health(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Successes, throttling and failures per hour, kept current as attempts are logged."""
-    log = Replay(Tables(spark, data_dir)["posting_log"], "attempted_at", deliveries)
-    return play(ledger.live_posting_health(log.stream, scratch_path(spark, "live"), "month"), log)
+    replay = _replay(spark, output_dir, "posting_health", deliveries)
+    log = _whole(replay, data_dir, "posting_log", together="attempted_at")
+    return replay.play(ledger.live_posting_health(log, replay.folder, SPAN))
 
 
 def refresh_on_drop(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
     """Each site's hourly report per month, refreshed whenever a newer dump arrives."""
-    files = Replay(Tables(spark, data_dir)["landing_files"], "file_path", deliveries)
-    report = play(dumps.live_dump_report(files.stream, scratch_path(spark, "live")), files)
+    replay = _replay(spark, output_dir, "dump_hours", deliveries)
+    files = _whole(replay, data_dir, "landing_files", together="file_path")
+    report = replay.play(dumps.live_dump_report(files, replay.folder))
     key = ["site", "report_month", "alternatestorecode", "billdate", "cat"]
     return report.select(*key, "dump_date", "billnumber", "amount")

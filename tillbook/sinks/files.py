@@ -59,7 +59,8 @@ def write_exports(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
     filed = lines.withColumns(
         {"site": first_folder("source_file"), "source_stem": file_stem("source_file")}
     )
-    ordered = filed.repartitionByRange(*folders, "row_pos").sortWithinPartitions(*folders, "row_pos")
+    order = [*folders, "row_pos"]
+    ordered = filed.repartitionByRange(*order).sortWithinPartitions(*order)
     path = f"{output_dir}/{name}"
     ordered.select(*folders, "line_text").write.mode("overwrite").partitionBy(folders).text(path)
 

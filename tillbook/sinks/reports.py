@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tillbook import storage
+from tillbook.functions.csv import as_cell, as_cells
 
 MONTH_FOLDERS = ["report_year", "report_month"]
 
@@ -39,6 +40,24 @@ def write_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
     return read_report(report.sparkSession, path, report.schema)
 
 
+def write_wide_report(report: DataFrame, output_dir: str, name: str) -> None:
+    """Replace a report, spreading each array column over as many columns as the longest needs.
+
+    The lines are assembled as text. One very long array would otherwise make a plan with more
+    columns than Spark can handle.
+    """
+    arrays = [field.name for field in report.schema if isinstance(field.dataType, ArrayType)]
+    plain = report.drop(*arrays).columns
+    width = report.agg(F.max(F.greatest(F.lit(1), *map(F.size, arrays)))).first()[0] or 1
+    titles = [*plain, *(f"{array}_{place}" for array in arrays for place in range(width))]
+    line = F.concat_ws(",", *map(as_cell, plain), *(as_cells(array, width) for array in arrays))
+    # Each task writes one file, and the low 33 bits of this id count the task's rows.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
+    text = F.concat_ws("\n", F.when(opens_file, ",".join(titles)), line)
+    writer = report.select(text).write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(f"{output_dir}/{name}")
+
+
 def month_folder(output_dir: str, name: str, month: date) -> str:
     return f"{output_dir}/{name}/report_year={month.year}/report_month={month.month}"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +39,12 @@ class StoredTable:
         part = part.cast("string")
         return cls(rows.sparkSession, path, rows.withColumn(PART, part).schema, part)
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+    def read(self, parts: Iterable[str | date] | None = None) -> DataFrame:
         """The whole table, or only the given parts."""
         rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
-        return (rows if parts is None else rows.where(F.col(PART).isin(*parts))).drop(PART)
+        if parts is not None:
+            rows = rows.where(F.col(PART).isin(*map(str, parts)))
+        return rows.drop(PART)
 
     def replace_parts(self, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` fall in, and leave the others as they are."""

@@ -6,6 +6,7 @@ has the columns ``source_file``, ``row_pos`` and ``line_text``, with one record
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from tillbook.operators.relational import keep_parsed, lookup
 from tillbook.schemas import POSITION, TEXT
 
 
-class HeadedCsv(NamedTuple):
-    """The usable rows, and the lines that have more or fewer cells than their file's header."""
+class ParsedCsv(NamedTuple):
+    """The usable rows, and the lines that were set aside for having too many or too few cells."""
 
     rows: DataFrame
     malformed: DataFrame
@@ -35,20 +36,23 @@ def _typed(field: StructField) -> Column:
     return parse(field.name).cast(field.dataType).alias(field.name)
 
 
-def parse_headed(lines: DataFrame, columns: StructType, preamble: int = 0) -> HeadedCsv:
+def parse_headed(
+    lines: DataFrame,
+    columns: StructType,
+    preamble: int = 0,
+    titles: Mapping[str, str] | None = None,
+) -> ParsedCsv:
     """Read the declared text and number columns by each file's own header.
 
-    Header names match whatever their case and spaces. Unknown columns are ignored; absent ones,
-    empty cells and junk numbers are null. Fractions in integer columns are cut off. Any further
-    columns of ``lines`` are passed through.
+    A column is found by its name, or by its entry in ``titles``, whatever the header's case and
+    spaces. Unknown columns are ignored; absent ones, empty cells and junk numbers are null.
+    Fractions in integer columns are cut off. Further columns of ``lines`` are passed through.
     """
-    titles = split_cells(ascii_lower(F.replace("line_text", F.lit(" "))))
-    places = F.transform(
-        F.lit(columns.names), lambda name: (F.array_position("titles", name) - 1).cast("int")
-    )
+    wanted = F.lit([(titles or {}).get(name, name) for name in columns.names])
+    places = F.transform(wanted, lambda title: (F.array_position("titles", title) - 1).cast("int"))
     headers = (
         lines.where(F.col("row_pos") == preamble + 1)
-        .withColumn("titles", titles)
+        .withColumn("titles", split_cells(ascii_lower(F.replace("line_text", F.lit(" ")))))
         .select("source_file", F.size("titles").alias("header_cells"), places.alias("places"))
     )
     body = lookup(lines_after(lines, preamble + 1), headers, ["source_file"], "inner")
@@ -56,7 +60,7 @@ def parse_headed(lines: DataFrame, columns: StructType, preamble: int = 0) -> He
     fits = F.size("cells") == F.col("header_cells")
     texts = [F.get("cells", F.get("places", n)).alias(name) for n, name in enumerate(columns.names)]
     about = lines.drop("line_text").columns
-    return HeadedCsv(
+    return ParsedCsv(
         rows=body.where(fits).select(*about, *texts).select(*about, *map(_typed, columns)),
         malformed=body.where(~fits).select(
             *POSITION, "line_text", F.size("cells").alias("cells"), "header_cells"

@@ -28,6 +28,10 @@ DETAIL, ABSTRACT = "detail", "abstract"
 SALES_PREAMBLE = 5
 EXPORT_PREAMBLE = 8
 
+# The ledger layouts of the sites' ledgers, and of their exports below the title lines.
+LEDGER_LAYOUT = "purchase_a"
+EXPORT_LAYOUT = "credit_a"
+
 DUMPS = FileSet("*/dump", "sales{detail,abstract}monthly_*.zip")
 HISTORY = FileSet("*/history", f"WS_{{{','.join(MONTH_NAMES)}}}_{'[0-9]' * 4}_Detail.csv")
 POLICIES = FileSet("*/masters", "allminmax.csv", nested=True)

@@ -27,6 +27,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(files.globStatus(location) or ())
 
 
+def names_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The last part of each path that matches a glob pattern, sorted."""
+    files, location = _resolve(spark, pattern)
+    return sorted(found.getPath().getName() for found in files.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _resolve(spark, path)
     files.mkdirs(location)

@@ -53,8 +53,8 @@ def live_dump_report(files: DataFrame, folder: str, report: Report = hourly_repo
     def apply(batch: DataFrame, number: int) -> None:
         arrived = batch.select(*_DUMP, archive_defect("file_bytes").alias("defect"))
         arrived = materialize(arrived, "arrived-dumps")
-        stored = table.read().where("names_dump")
-        chosen = materialize(_newer(arrived.where(F.col("defect").isNull()), stored), "chosen-dumps")
+        readable = arrived.where(F.col("defect").isNull())
+        chosen = materialize(_newer(readable, table.read().where("names_dump")), "chosen-dumps")
         archives = lookup(batch, chosen, _DUMP, "left_semi").dropDuplicates(["file_path"])
         csv = parse_headed(unzip(archives).lines, DETAIL_COLUMNS, SALES_PREAMBLE)
         run_together(

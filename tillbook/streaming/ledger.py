@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillbook.functions.dates import start_of
 from tillbook.operators.ledger.attempts import add_hourly_outcomes, hourly_outcomes
 from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
 from tillbook.operators.ledger.segments import segment
 from tillbook.operators.ledger.validation import check_rows
 from tillbook.sinks.documents import append_documents, read_documents
 from tillbook.sinks.stored_table import StoredTable, first_deliveries
-from tillbook.streaming.live import LiveTable, date_part
+from tillbook.streaming.live import LiveTable
 from tillbook.workspace import materialize
 
 
@@ -27,9 +28,9 @@ def live_documents(
 
     def apply(batch: DataFrame, number: int) -> None:
         fresh = first_deliveries(batch, "source_file", f"{folder}/files", number)
-        rows = materialize(fresh.distinct(), "ledger-rows")
-        checked = materialize(check_rows(segment(rows, layouts), masters, accounts), "checked-rows")
-        append_documents(checked, rows, folder, accounts, batch=number)
+        # A file may also be in this very batch twice.
+        checked = check_rows(segment(fresh, layouts), masters, accounts).distinct()
+        append_documents(materialize(checked, "checked-rows"), batch, folder, accounts, number)
 
     spark = ledger_rows.sparkSession
     return LiveTable(ledger_rows, folder, apply, read=lambda: read_documents(spark, folder))
@@ -41,7 +42,7 @@ def live_posting_health(log: DataFrame, folder: str, span: str = "day") -> LiveT
     Only attempt ids go into the stream's state; the counts live in the stored table.
     """
     attempts = log.drop("doc_number", "response_body").dropDuplicates(["attempt_id"])
-    part = date_part("hour_start", span)
+    part = start_of("hour_start", span)
     hours = StoredTable.like(hourly_outcomes(attempts), f"{folder}/table", part)
 
     def apply(batch: DataFrame, number: int) -> None:

@@ -1,43 +1,50 @@
-"""Feeds stored history through a live table, to build it for the first time or to rebuild it."""
+"""Gives a new live table its history, by feeding stored tables through the same inbox."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import storage
+from tillbook.operators.relational import batch_number
+from tillbook.sources.tables import stream_table
 from tillbook.streaming.live import LiveTable
-from tillbook.workspace import scratch_path
-
-
-def delivery_number(together: str, deliveries: int):
-    """Deals rows out over deliveries, in no useful order but keeping equal ``together`` values."""
-    return F.pmod(F.xxhash64(together), F.lit(deliveries))
 
 
 class Replay:
-    """A stored table that arrives in an inbox in several deliveries, and is read as ``stream``."""
-
-    def __init__(self, table: DataFrame, together: str, deliveries: int) -> None:
-        self._spark = table.sparkSession
-        self._folder = scratch_path(self._spark, "replay")
-        self.deliveries = deliveries
-        dealt = table.withColumn("delivery", delivery_number(together, deliveries))
-        dealt.write.parquet(f"{self._folder}/waiting", partitionBy="delivery")
-        storage.make_folder(self._spark, f"{self._folder}/inbox")
-        reader = self._spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{self._folder}/inbox")
-
-    def deliver(self, number: int) -> None:
-        waiting = f"{self._folder}/waiting/delivery={number}"
-        if storage.exists(self._spark, waiting):
-            storage.move(self._spark, waiting, f"{self._folder}/inbox/{number}")
-
-
-def play(live: LiveTable, *replays: Replay) -> DataFrame:
-    """Make each delivery, restart the stream from its saved progress, and return the result."""
-    for number in range(max(replay.deliveries for replay in replays)):
-        for replay in replays:
-            replay.deliver(number)
-        live.catch_up()
-    return live.read()
+    """Inboxes under ``folder`` into which history arrives, out of order, in several deliveries.
+
+    History is delivered once. If the folder has been used before, only the deliveries that are
+    left and the files that have since been put in ``<folder>/inbox/<table>`` are taken in.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, deliveries: int) -> None:
+        self.spark, self.folder, self.deliveries = spark, folder, deliveries
+        self._tables: list[str] = []
+
+    def stream(self, table: str, history: DataFrame, together: str) -> DataFrame:
+        """The stream of a table's inbox. Rows of history with equal ``together`` arrive at once."""
+        dealt = f"{self.folder}/waiting/_{table}_dealt"
+        if not storage.exists(self.spark, dealt):
+            numbered = history.withColumn("delivery", batch_number(together, self.deliveries))
+            numbered.write.parquet(f"{self.folder}/waiting/{table}", "overwrite", "delivery")
+            storage.make_folder(self.spark, f"{self.folder}/inbox/{table}")
+            storage.touch(self.spark, dealt)
+        self._tables.append(table)
+        return stream_table(self.spark, f"{self.folder}/inbox/{table}", table)
+
+    def play(self, live: LiveTable) -> DataFrame:
+        """Restart the live table from its saved progress for each delivery; return its contents."""
+        waiting = {
+            table: storage.names_matching(self.spark, f"{self.folder}/waiting/{table}/delivery=*")
+            for table in self._tables
+        }
+        for turn in range(max(1, *map(len, waiting.values()))):
+            for table, deliveries in waiting.items():
+                if turn < len(deliveries):
+                    self._deliver(f"{table}/{deliveries[turn]}")
+            live.catch_up()
+        return live.read()
+
+    def _deliver(self, delivery: str) -> None:
+        arrived = f"{self.folder}/inbox/{delivery.replace('delivery=', 'history-')}"
+        storage.move(self.spark, f"{self.folder}/waiting/{delivery}", arrived)

@@ -1,4 +1,8 @@
-"""Live sales tables. Each takes streams of raw rows; order and batching never change the result."""
+"""Live sales tables. Each takes streams of raw rows; order and batching never change the result.
+
+``span`` is the ``day``, ``week`` or ``month`` by which the stored table is divided. Choose what one
+batch typically covers: a day for a live feed, a month for monthly exports.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import among, at_clock_time
+from tillbook.functions.dates import among, at_clock_time, start_of
 from tillbook.functions.measures import total, total_money
 from tillbook.operators.sales import hourly, repeat
 from tillbook.operators.sales.cleaning import BILL, clean_lines, sale_lines, valid_headers
@@ -16,12 +20,10 @@ from tillbook.periods import months_around
 from tillbook.rules import NEW_CUSTOMER, RepeatRules
 from tillbook.schemas import POSITION
 from tillbook.sinks.stored_table import Step, StoredTable
-from tillbook.streaming.live import LiveTable, date_part
+from tillbook.streaming.live import LiveTable
 
 
-def _merging(
-    rows: DataFrame, folder: str, part: Column, combine: Step, finish: Step
-) -> LiveTable:
+def _merging(rows: DataFrame, folder: str, part: Column, combine: Step, finish: Step) -> LiveTable:
     """Keep ``combine`` of all rows so far in a stored table, and read it through ``finish``."""
     table = StoredTable.like(combine(rows), f"{folder}/table", part)
     return LiveTable(
@@ -44,7 +46,7 @@ def live_bill_headers(raw_headers: DataFrame, folder: str, span: str = "day") ->
     def finish(bills: DataFrame) -> DataFrame:
         return bills.select(*BILL, "first.*", "copies").drop(*POSITION)
 
-    return _merging(rows, folder, date_part("billdate", span), combine, finish)
+    return _merging(rows, folder, start_of("billdate", span), combine, finish)
 
 
 def live_new_customer_bills(
@@ -74,11 +76,11 @@ def live_new_customer_bills(
         return bills.where(F.col("header.is_new") & (F.col("n_lines") > 0)).drop("header")
 
     rows = lines.unionByName(headers, allowMissingColumns=True)
-    return _merging(rows, folder, date_part("billdate", span), combine, finish)
+    return _merging(rows, folder, start_of("billdate", span), combine, finish)
 
 
 def live_hourly_sales(raw_lines: DataFrame, folder: str, span: str = "day") -> LiveTable:
-    """Bills and takings of each busy hour. Bill numbers are remembered so that none counts twice."""
+    """Bills and takings of each busy hour. Bill numbers are kept, so none counts twice."""
 
     def combine(lines: DataFrame) -> DataFrame:
         numbers = lines.groupBy(*hourly.STORE_HOUR, "billnumber")
@@ -87,7 +89,7 @@ def live_hourly_sales(raw_lines: DataFrame, folder: str, span: str = "day") -> L
     def summarize(numbers: DataFrame) -> DataFrame:
         return hourly.busy_hours(numbers).drop("cat_order")
 
-    rows, part = hourly.timed_lines(clean_lines(raw_lines)), date_part("billdate", span)
+    rows, part = hourly.timed_lines(clean_lines(raw_lines)), start_of("billdate", span)
     rows = rows.select(*hourly.STORE_HOUR, "billnumber", "amount")
     bills = StoredTable.like(combine(rows), f"{folder}/bills", part)
     report = StoredTable.like(summarize(bills.read()), f"{folder}/report", part)
@@ -149,7 +151,8 @@ def live_counter_sessions(
     """
     person = ["storecode", "salesmanname"]
     timed = hourly.timed_lines(clean_lines(raw_lines)).where(F.col("salesmanname").isNotNull())
-    rows = timed.select(*person, at_clock_time("billdate", "billtime").alias("started_at"), "amount")
+    billed_at = at_clock_time("billdate", "billtime")
+    rows = timed.select(*person, billed_at.alias("started_at"), "amount")
 
     def minutes(lines: DataFrame) -> DataFrame:
         return lines.groupBy(*person, "started_at").agg(
@@ -162,7 +165,7 @@ def live_counter_sessions(
         by_day = spells.withColumn("day", F.to_date("started_at"))
         return unite_spells(by_day, [*person, "day"], max_gap).drop("day")
 
-    table = StoredTable.like(minutes(rows), f"{folder}/table", date_part("started_at", span))
+    table = StoredTable.like(minutes(rows), f"{folder}/table", start_of("started_at", span))
     return LiveTable(
         rows,
         folder,

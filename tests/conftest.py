@@ -8,12 +8,16 @@ from tests.helpers import write_tables
 from tests.odd_tables import odd_tables
 from tillbook.session import build_session
 
+# Thousands of tiny jobs never repay the optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     """The session is in a zone with clock changes, which must not show in any result."""
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_START_JVM,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.ui.retainedExecutions": "10",

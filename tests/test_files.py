@@ -6,7 +6,6 @@ import itertools
 from datetime import date
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, files_under, values
@@ -17,7 +16,7 @@ from tillbook.plans.intake.imports import import_table
 from tillbook.sinks.files import restore_files
 from tillbook.sinks.reports import publish_month, read_report, write_report
 from tillbook.sources.archives import unzip
-from tillbook.sources.files import FileSet, scan_lines
+from tillbook.sources.files import FileSet, scan_bytes, scan_lines
 from tillbook.sources.tables import read_table
 
 
@@ -153,8 +152,10 @@ def test_publishing_replaces_one_month_and_only_on_success(spark, tmp_path):
     assert published() == [(0, 2023, 4)]
 
 
-def test_an_archived_path_cannot_lead_out_of_the_folder(spark, tmp_path):
-    files = spark.createDataFrame([("site/../../outside", b"x")], ["file_path", "file_bytes"])
-    with pytest.raises(PythonException, match="outside"):
-        restore_files(files, f"{tmp_path}/landing")
-    assert not (tmp_path / "outside").exists()
+def test_any_archived_path_is_restored_inside_the_folder_and_read_back(spark, tmp_path):
+    paths = ["s/../../outside", "_s/_hidden.csv", "s/.hidden", "s/at 10:30.csv", "s/[1]{a}*%20+"]
+    files = [(path, path.encode()) for path in paths]
+    restore_files(spark.createDataFrame(files, ["file_path", "file_bytes"]), f"{tmp_path}/landing")
+    assert [child.name for child in tmp_path.iterdir()] == ["landing"]
+    restored = scan_bytes(spark, f"{tmp_path}/landing", FileSet("*", nested=True))
+    assert_same_rows(restored.drop("arrived_at"), files)

@@ -65,7 +65,7 @@ def margin_rollup(lines: DataFrame) -> DataFrame:
         .groupBy(*levels, "storecode", "billdate", "billnumber")
         .agg(*(total(to_cents(name)).alias(name) for name in values))
     )
-    bill = Window.partitionBy("storecode", "billdate", "billnumber").orderBy("alternatestorecode")
+    bill = Window.partitionBy("storecode", "billdate", "billnumber").orderBy(*levels)
     numbered, previous = F.col("billnumber").isNotNull(), F.col("previous_store")
     opens_store = ~previous.eqNullSafe(F.col("alternatestorecode"))
     finest = (

@@ -31,9 +31,9 @@ from tillbook.workspace import materialize, output_root, run_together, scratch_p
 
 
 def restore_landing(tables: Tables, *file_sets: FileSet) -> str:
-    """Lay out the archived folders that hold these file sets in scratch space; return the root."""
+    """Lay out the archived files of these sets in scratch space; return the root."""
     root = scratch_path(tables.spark, "landing")
-    wanted = (F.col("file_path").like(f"{one.folders}/*".replace("*", "%")) for one in file_sets)
+    wanted = (files.may_hold(F.col("file_path")) for files in file_sets)
     restore_files(tables["landing_files"].where(any_of(wanted)), root)
     return root
 

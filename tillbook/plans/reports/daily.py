@@ -200,7 +200,8 @@ def daily_report_run(
     """
     tables, arrivals = Tables(spark, data_dir), None
     if landing_dir is None:
-        landing_dir = restore_landing(tables, landing.DUMPS, landing.HISTORY, landing.POLICIES)
+        dumps = landing.dumps_of(run_date)
+        landing_dir = restore_landing(tables, dumps, landing.HISTORY, landing.POLICIES)
         arrivals = tables["landing_files"]
     day = Day(run_date, landing_dir, output_root(spark, output_dir), tables, arrivals)
     return publish_day(day, reports)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import sys
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbook import storage
 from tillbook.functions.text import file_stem, first_folder, unescape_path
-from tillbook.sources.files import FileSet, scan_lines
+from tillbook.sources.files import STAND_INS, FileSet, scan_lines
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +28,11 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
 
 
+def _safe_path(path: str) -> str:
+    """A path that Spark can read, and that cannot lead out of its root through ``..``."""
+    return re.sub(r"(?<![^/])[._]|:", lambda found: STAND_INS[found[0]], path)
+
+
 def restore_files(files: DataFrame, root: str) -> None:
     """Write rows of ``file_path`` and ``file_bytes`` out as a folder tree on shared storage.
 
@@ -38,10 +44,9 @@ def restore_files(files: DataFrame, root: str) -> None:
         target, top = _open_root(root)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                if ".." in path.split("/"):
-                    raise ValueError(f"{path!r} would be written outside {root}")
-                target.create_dir(posixpath.dirname(f"{top}/{path}"))
-                with target.open_output_stream(f"{top}/{path}", compression=None) as output:
+                place = f"{top}/{_safe_path(path)}"
+                target.create_dir(posixpath.dirname(place))
+                with target.open_output_stream(place, compression=None) as output:
                     output.write(content.as_buffer())
             yield batch.select(["file_path"])
 

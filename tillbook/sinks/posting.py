@@ -48,7 +48,7 @@ class Pace:
 
     pause: float = 0
     connections: int | None = None
-    wave_size: int = 1_000_000
+    wave_size: int = 100_000
     wave_seconds: float = 600
     min_waves: int = 1
 

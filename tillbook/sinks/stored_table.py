@@ -17,6 +17,10 @@ Step = Callable[[DataFrame], DataFrame]
 
 PART = "part"
 
+# Every task writes a file in each part that it has rows for. Beyond this many parts, rows are
+# first regrouped by part, to keep the files from being many and small.
+_FEW_PARTS = 16
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -60,7 +64,9 @@ class StoredTable:
         try:
             parts = [row[0] for row in updates.select(self.part).distinct().collect()]
             if not self._is("staged", batch_id):
-                merged = combine(self.read(parts).unionByName(updates))
+                merged = combine(self.read(parts).unionByName(updates)).withColumn(PART, self.part)
+                if len(parts) > _FEW_PARTS:
+                    merged = merged.hint("rebalance", PART)
                 merged.write.parquet(f"{self.path}/staging", mode="overwrite")
                 self._mark("staged", batch_id)
             self._apply(batch_id)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions.csv import cell_at, split_cells
-from tillbook.functions.text import ascii_lower, blank_to_null, parse_number
+from tillbook.functions.text import ascii_lower, parse_number
 from tillbook.operators.relational import keep_parsed, lookup
 from tillbook.schemas import POSITION, TEXT
 
@@ -31,9 +31,9 @@ def lines_after(lines: DataFrame, skip: int) -> DataFrame:
     return lines.where((F.col("row_pos") > skip) & (F.col("line_text") != ""))
 
 
-def _typed(field: StructField) -> Column:
-    parse = blank_to_null if field.dataType == TEXT else parse_number
-    return parse(field.name).cast(field.dataType).alias(field.name)
+def _typed(cell: Column, field: StructField) -> Column:
+    value = cell if field.dataType == TEXT else parse_number(cell).cast(field.dataType)
+    return value.alias(field.name)
 
 
 def parse_headed(
@@ -58,10 +58,11 @@ def parse_headed(
     body = lookup(lines_after(lines, preamble + 1), headers, ["source_file"], "inner")
     body = keep_parsed(body, cells=split_cells("line_text"))
     fits = F.size("cells") == F.col("header_cells")
-    texts = [F.get("cells", F.get("places", n)).alias(name) for n, name in enumerate(columns.names)]
+    in_order = F.transform("places", lambda place: cell_at("cells", place))
+    values = [_typed(F.get("in_order", number), field) for number, field in enumerate(columns)]
     about = lines.drop("line_text").columns
     return ParsedCsv(
-        rows=body.where(fits).select(*about, *texts).select(*about, *map(_typed, columns)),
+        rows=body.where(fits).withColumn("in_order", in_order).select(*about, *values),
         malformed=body.where(~fits).select(
             *POSITION, "line_text", F.size("cells").alias("cells"), "header_cells"
         ),

@@ -16,6 +16,10 @@ from tillbook.workspace import materialize
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 
+# Spark hides names that start with a dot or an underscore, and cannot open one with a colon.
+# Restored files have these private-use characters in their place, and scans turn them back.
+STAND_INS = {".": "\uf02e", "_": "\uf05f", ":": "\uf03a"}
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -29,6 +33,10 @@ class FileSet:
     names: str = "*"
     nested: bool = False
 
+    def may_hold(self, path: Column) -> Column:
+        """A quick test that every path of the set passes, though a few others do too."""
+        return path.like(re.sub(r"\*|\{.*?\}|\[.*?\]", "%", f"{self.folders}/*{self.names}"))
+
 
 def _load(
     spark: SparkSession, reader: DataFrameReader, root: str, files: FileSet
@@ -45,6 +53,7 @@ def _load(
 
 def _relative(located: DataFrame, root_pattern: str, files: FileSet, name: str) -> DataFrame:
     path = unescape_path(F.regexp_replace("location", root_pattern, ""))
+    path = F.translate(path, "".join(STAND_INS.values()), "".join(STAND_INS))
     named = located.withColumn(name, path)
     depth = files.folders.count("/") + 2
     return named if files.nested else named.where(F.size(F.split(name, "/")) == depth)

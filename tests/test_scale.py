@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook import workspace
+from tillbook import storage, workspace
 from tillbook.operators.ledger.layouts import PURCHASES
 from tillbook.operators.ledger.segments import segment
 from tillbook.operators.relational import lookup
@@ -84,6 +84,16 @@ def test_scratch_space_is_under_the_sessions_shared_folder(spark, configure, tmp
     assert all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    def store():
+        return workspace.materialize(spark.range(3), "numbers").inputFiles()[0]
+
+    before = store()
+    with workspace.short_lived_scratch(spark):
+        inside = [store(), *workspace.run_together(spark, store)]
+    assert [storage.exists(spark, path) for path in (before, *inside)] == [True, False, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

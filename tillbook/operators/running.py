@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero
-from tillbook.functions.text import as_column
+from tillbook.functions.text import all_of, as_column
 from tillbook.workspace import materialize
 
 BLOCK = "_block"
@@ -102,6 +102,9 @@ def _accumulate(
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carries = {f"_carried_{name}": column for name, column in columns.items()}
 
+    # The join implies this filter for the summaries. Giving it to the rows too keeps the two
+    # branches alike, so that they share any shuffle that comes before.
+    blocked = blocked.where(all_of(F.col(name).isNotNull() for name in (*keys, BLOCK)))
     summaries = blocked.groupBy(*keys, BLOCK).agg(
         *(column.aggregate(column.value).alias(carry) for carry, column in carries.items())
     )

@@ -34,6 +34,9 @@ COUNTER_DAY = ["billdate", "alternatestorecode", "storecode", "username"]
 STORE_DAY = ["billdate", "alternatestorecode", "username"]
 BILL_PRODUCT = ["billnumber", "productcode", "productname"]
 
+# What the cohort measures need to know about a line: who bought which kind of product, and when.
+_PURCHASE = ["customercode", "is_generic", "acutechronic", "month"]
+
 RULES = ScorecardRules()
 
 
@@ -112,43 +115,32 @@ def minmax_sales(lines: DataFrame, policy: DataFrame) -> DataFrame:
     )
 
 
-def _new_lines(scored: DataFrame, headers: DataFrame) -> DataFrame:
-    return lookup(scored, new_customer_bills(headers), BILL, "left_semi")
-
-
-def _new_bill_measures() -> list[Column]:
-    return [F.count_distinct("billnumber").alias("newcustbill"), _sale("newcustsale")]
+def _blank_unless_new(scored: DataFrame, headers: DataFrame, *columns: str) -> DataFrame:
+    """Add ``is_new`` and blank these columns on other lines, which then collapse when grouped."""
+    flagged = flag_members(scored, new_customer_bills(headers), BILL, "is_new")
+    return flagged.withColumns({name: F.when(F.col("is_new"), F.col(name)) for name in columns})
 
 
 def new_customer_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each salesperson's daily sales, with the bills, customers and sales marked as new.
-
-    Bill and customer are blanked on the other lines, so those collapse before the shuffle.
-    """
-    is_new = F.col("is_new")
-    flagged = flag_members(_scored(lines, RULES), new_customer_bills(headers), BILL, "is_new")
-    only_if_new = [F.when(is_new, F.col(c)).alias(c) for c in ("billnumber", "customercode")]
-    bills = flagged.groupBy(*COUNTER_DAY, is_new, *only_if_new).agg(F.sum("cents").alias("cents"))
+    """Each salesperson's daily sales, with the bills, customers and sales marked as new."""
+    bills = (
+        _blank_unless_new(_scored(lines, RULES), headers, "billnumber", "customercode")
+        .groupBy(*COUNTER_DAY, "is_new", "billnumber", "customercode")
+        .agg(F.sum("cents").alias("cents"))
+    )
     return bills.groupBy(*COUNTER_DAY).agg(
         _sale("amount"),
         F.count_distinct("billnumber").alias("newcustbill"),
         F.count_distinct("customercode").alias("newcustomers"),
-        _sale("newcustsale", is_new),
+        _sale("newcustsale", F.col("is_new")),
     )
 
 
-def _classified_new_lines(
-    scored: DataFrame,
-    headers: DataFrame,
-    labels: DataFrame,
-    chronic: DataFrame,
-    rules: ScorecardRules,
+def _classified(
+    scored: DataFrame, labels: DataFrame, chronic: DataFrame, rules: ScorecardRules
 ) -> DataFrame:
-    """New customers' lines with their product's class. Stored: they are few and are read thrice."""
-    generic = with_label_flags(_new_lines(scored, headers), labels, {"is_generic": rules.generic})
-    needed = ["month", "billnumber", "customercode", "cents", "is_generic", "acutechronic"]
-    classified = with_product_class(generic, chronic).select(*COUNTER_DAY, *needed)
-    return materialize(classified, "new-customer-lines")
+    generic = with_label_flags(scored, labels, {"is_generic": rules.generic})
+    return with_product_class(generic, chronic)
 
 
 def _cohort_splits() -> list[tuple[str, str, str, Column]]:
@@ -187,9 +179,13 @@ def chronic_cohort_sales(
     rules: ScorecardRules = RULES,
 ) -> DataFrame:
     """Each salesperson's new generic, chronic, acute and chronic-generic customers per day."""
-    scored = _scored(lines, rules)
-    new_lines = _classified_new_lines(scored, headers, labels, chronic, rules)
-    return _add_measures(scored.select(*COUNTER_DAY).distinct(), _cohort_measures(new_lines))
+    classified = _classified(_scored(lines, rules), labels, chronic, rules)
+    spending = (
+        _blank_unless_new(classified, headers, *_PURCHASE, "cents")
+        .groupBy(*COUNTER_DAY, *_PURCHASE)
+        .agg(F.sum("cents").alias("cents"))
+    )
+    return _cohort_measures(materialize(spending, "new-customer-spending"))
 
 
 def user_sales(
@@ -215,8 +211,13 @@ def user_sales(
             *_category_measures(rules),
         )
     )
-    new_lines = _classified_new_lines(scored, headers, labels, chronic, rules)
-    new_bills = new_lines.groupBy(*COUNTER_DAY).agg(*_new_bill_measures())
+    # New customers' lines are few and are read three times, so they are stored.
+    marked = lookup(scored, new_customer_bills(headers), BILL, "left_semi")
+    needed = [*COUNTER_DAY, *_PURCHASE, "billnumber", "cents"]
+    new_lines = materialize(_classified(marked, labels, chronic, rules)[needed], "new-lines")
+    new_bills = new_lines.groupBy(*COUNTER_DAY).agg(
+        F.count_distinct("billnumber").alias("newcustbill"), _sale("newcustsale")
+    )
     report = _add_measures(totals, new_bills, _cohort_measures(new_lines))
     leading = [*COUNTER_DAY, "amount", "billnumber", "quantity", "newcustbill", "newcustsale"]
     return report.select(*leading, *(name for name in report.columns if name not in leading))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.sales import hourly, repeat
-from tillbook.operators.sales.cleaning import dropped_lines, from_monthly_exports
+from tillbook.operators.sales.cleaning import BILL, dropped_lines, from_monthly_exports
 from tillbook.periods import history_months, report_month
 from tillbook.plans.inputs import RUN_DATE, Tables
 from tillbook.rules import RepeatRules
+from tillbook.schemas import POSITION
 from tillbook.sinks.reports import quarantine, write_report
 from tillbook.workspace import output_root, run_together
 
@@ -62,11 +63,13 @@ def hourly_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     """Write bills and takings per store, day and hour. Bad dates and times are quarantined."""
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
     dropped = dropped_lines(tables["sales_detail"], need_time=True)
-    undatable = dropped.where(F.col("reason").isin("bad_date", "bad_time"))
+    untimed = dropped.where(F.col("reason").isin("bad_date", "bad_time")).select(
+        *POSITION, "alternatestorecode", *BILL, "billtime", "amount", "reason"
+    )
 
     def write_hours() -> DataFrame:
         report = hourly.hourly_sales(tables.lines())
         write_report(report, output, "hourly_sales")
         return report
 
-    return run_together(spark, write_hours, lambda: quarantine(undatable, output, "untimed"))[0]
+    return run_together(spark, write_hours, lambda: quarantine(untimed, output, "untimed"))[0]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -52,11 +56,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def make_session_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that goes away when the application ends. An existing one is refused."""
-    files, location = _resolve(spark, f"{parent}/{name}")
-    if files.exists(location):
-        raise FileExistsError(location.toString())
+def _new_folder(spark: SparkSession, parent: str):
+    files, location = _resolve(spark, f"{parent}/tillbook-{uuid.uuid4().hex}")
     files.mkdirs(location)
+    return files, files.makeQualified(location)
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new folder inside ``parent`` that is removed when the application ends."""
+    files, location = _new_folder(spark, parent)
     files.deleteOnExit(location)
-    return files.makeQualified(location).toString()
+    return location.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder inside ``parent`` that is removed when the ``with`` block ends."""
+    files, location = _new_folder(spark, parent)
+    try:
+        yield location.toString()
+    finally:
+        files.delete(location, True)

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.workspace import short_lived_scratch
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -23,10 +25,14 @@ class LiveTable:
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, for example with ``processingTime="5 minutes"``."""
-        writer = self.stream.writeStream.foreachBatch(self.apply)
+        writer = self.stream.writeStream.foreachBatch(self._take_in)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Take in everything that has arrived so far, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def _take_in(self, batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            self.apply(batch, number)

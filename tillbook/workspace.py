@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,7 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -32,14 +35,30 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing uses yet. It lasts as long as the application."""
+def _scratch_folder(spark: SparkSession) -> str:
+    if folder := _short_lived_folder.get():
+        return folder
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
-        name = f"tillbook-{uuid.uuid4().hex}"
-        _application_folders[key] = storage.make_session_folder(spark, root, name)
-    return f"{_application_folders[key]}/{label}-{uuid.uuid4().hex[:12]}"
+        _application_folders[key] = storage.application_folder(spark, root)
+    return _application_folders[key]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path under the shared folder that nothing uses yet. It lasts as long as the application."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch paths made inside last only until the block ends, so streams do not pile them up."""
+    with storage.temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
 
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
@@ -63,5 +82,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that the tail of one idles no executors."""
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        started = [pool.submit(in_session(action)) for action in actions]
+        started = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in started]

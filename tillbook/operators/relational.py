@@ -108,6 +108,11 @@ def as_of_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], day:
     return lookup(events, answers, [*keys, day])
 
 
+def spread_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out over all cores, ahead of a step whose work their size does not show."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def batch_number(key: str, batches: int) -> Column:
     """Deals rows out evenly over numbered batches, keeping those with equal keys together."""
     return F.pmod(F.xxhash64(key), F.lit(batches))

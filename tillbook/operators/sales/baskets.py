@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero, total
 from tillbook.operators.graphs import weighted_pagerank
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import lookup, spread_out
 from tillbook.operators.sales.cleaning import BILL, sale_lines
 from tillbook.workspace import materialize
 
@@ -57,8 +57,7 @@ def _first_branches(baskets: DataFrame) -> DataFrame:
         F.array().cast("array<long>").alias("members"), F.col("products").alias("tail"), "copies"
     )
     is_long = F.size("tail") > LONG_BASKET
-    tasks = baskets.sparkSession.sparkContext.defaultParallelism
-    return _grow(roots.where(~is_long)).union(_grow(roots.where(is_long)).repartition(tasks))
+    return _grow(roots.where(~is_long)).union(spread_out(_grow(roots.where(is_long))))
 
 
 def _count_extensions(branches: DataFrame, size: int) -> DataFrame:

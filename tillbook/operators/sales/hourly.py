@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import total_money
 from tillbook.functions.retail import HOUR_BUCKETS, hour_bucket_label, hour_bucket_order
+from tillbook.operators.relational import spread_out
 from tillbook.workspace import materialize
 
 STORE_HOUR = ["alternatestorecode", "billdate", "cat_order"]
@@ -37,8 +38,7 @@ def hourly_sales(lines: DataFrame) -> DataFrame:
     """
     busy = materialize(busy_hours(timed_lines(lines)).drop("cat"), "busy-hours")
     trading_days = busy.agg(F.collect_set("billdate")).scalar()
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
-    stores = busy.select("alternatestorecode").distinct().repartition(tasks)
+    stores = spread_out(busy.select("alternatestorecode").distinct())
     grid = (
         stores.withColumn("days", trading_days)
         .select("alternatestorecode", F.explode("days").alias("billdate"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import keep_parsed, lookup, spread_out
 from tillbook.workspace import materialize
 
 MAX_DISTANCE = 2
@@ -25,16 +25,10 @@ def near_matches(wanted: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
 
     The distance counts insertions, deletions and substitutions of code points.
     """
-    tasks = wanted.sparkSession.sparkContext.defaultParallelism
     growth = F.explode(F.lit([-1, 0, 1]))
-    texts = (
-        wanted.select(*keys, "text")
-        .distinct()
-        .repartition(tasks)
-        .withColumn("first_grew", growth)
-        .withColumn("second_grew", growth)
-    )
-    matches = known.select(*keys, "match").repartition(tasks)
+    texts = spread_out(wanted.select(*keys, "text").distinct())
+    texts = texts.withColumn("first_grew", growth).withColumn("second_grew", growth)
+    matches = spread_out(known.select(*keys, "match"))
     probes = _signatures(texts, keys, "text", F.col("first_grew"), F.col("second_grew"))
     index = _signatures(matches, keys, "match", F.lit(0), F.lit(0))
     # Spark's size estimate ignores how many signatures a text has. So the probes are measured, and
@@ -43,7 +37,7 @@ def near_matches(wanted: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     shared = lookup(index.hint("merge"), probes, ["signature", *keys], "inner")
     candidates = shared.select(*keys, "text", "match").distinct()
     distance = F.levenshtein("text", "match", MAX_DISTANCE)
-    return candidates.withColumn("distance", distance).where(F.col("distance") >= 0)
+    return keep_parsed(candidates, distance=distance).where(F.col("distance") >= 0)
 
 
 def _signatures(

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import strip_carriage_return
+from tillbook.operators.relational import spread_out
 from tillbook.workspace import materialize
 
 # Executors get this module's functions with the task, so they need not have the package installed.
@@ -98,7 +99,7 @@ def unzip(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Unzipped:
     blocks = archives.select("file_path", "file_bytes").mapInArrow(
         inflate, "file_path string, defect string, first_pos long, text string"
     )
-    blocks = materialize(blocks, "unzipped")
+    blocks = materialize(spread_out(blocks, "file_path", "first_pos"), "unzipped")
     cut = blocks.select("file_path", "first_pos", F.posexplode(F.split("text", "\n")))
     return Unzipped(
         lines=cut.select(

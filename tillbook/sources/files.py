@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook import storage
 from tillbook.functions.measures import or_zero
 from tillbook.functions.text import strip_carriage_return, unescape_path
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import keep_parsed, lookup
 from tillbook.workspace import materialize
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
@@ -52,11 +52,11 @@ def _load(
 
 
 def _relative(located: DataFrame, root_pattern: str, files: FileSet, name: str) -> DataFrame:
+    """Add the path below the root as ``name``, and drop files that lie too deep for the set."""
     path = unescape_path(F.regexp_replace("location", root_pattern, ""))
     path = F.translate(path, "".join(STAND_INS.values()), "".join(STAND_INS))
-    named = located.withColumn(name, path)
-    depth = files.folders.count("/") + 2
-    return named if files.nested else named.where(F.size(F.split(name, "/")) == depth)
+    in_set = F.lit(files.nested) | (F.size(F.split(path, "/")) == files.folders.count("/") + 2)
+    return keep_parsed(located, **{name: F.when(in_set, path)})
 
 
 def scan_bytes(spark: SparkSession, root: str, files: FileSet) -> DataFrame:

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import write_tables
+from tests.helpers import Result, write_tables
 from tests.odd_tables import odd_tables
 from tillbook.session import build_session
 
@@ -63,3 +64,33 @@ def odd_data(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def no_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data(request, tables) -> str:
+    """The data folder of a test that is marked with ``runs``."""
+    return request.getfixturevalue(tables)
+
+
+@pytest.fixture(scope="module")
+def started_jobs(request, spark):
+    """The jobs of the module's selected tests, run a few at a time as each leaves cores idle."""
+
+    def run(job, data_dir):
+        df = job(spark, data_dir)
+        return Result(df.dtypes, df.collect())
+
+    cases = dict.fromkeys(
+        (item.callspec.params["job"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    )
+    pool = ThreadPoolExecutor(4)
+    yield {(job, on): pool.submit(run, job, request.getfixturevalue(on)) for job, on in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_jobs, job, tables) -> Result:
+    """What the job of a test that is marked with ``runs`` returned."""
+    return started_jobs[job, tables].result()

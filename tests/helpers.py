@@ -5,18 +5,33 @@ from __future__ import annotations
 from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillbook.plans.statements import statement
 from tillbook.schemas import TABLES
 
 
+class Result(NamedTuple):
+    dtypes: list[tuple[str, str]]
+    rows: list[Row]
+
+    def to_pandas(self) -> pd.DataFrame:
+        return pd.DataFrame(self.rows, columns=[name for name, _ in self.dtypes])
+
+
+def runs(*jobs, on=("sample_data", "odd_data", "no_data")):
+    """Repeat a test for these jobs and data folders, giving it ``result`` and ``data``."""
+    return pytest.mark.parametrize("job, tables", [(job, tables) for job in jobs for tables in on])
+
+
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows as an input table. Missing values are null, and positions count up unless given."""
     placed = [{"source_file": "export.csv", "row_pos": n} | row for n, row in enumerate(rows, 1)]

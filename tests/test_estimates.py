@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import assert_same_rows, line, stated, values, write_tables
+from tests.helpers import assert_same_rows, line, runs, stated, values, write_tables
 from tests.odd_tables import odd_tables
 from tillbook.plans.insights import dashboards, models
 
@@ -18,27 +18,25 @@ MODELS = [
     models.customer_segments,
     models.product_recommendations,
 ]
+ANY_DATA = ("large_data", "odd_data", "no_data")
+ENOUGH_DATA = ("sample_data", "large_data")
 
 
-@pytest.fixture(params=["large_data", "odd_data", "no_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
-def test_customer_estimates_are_within_five_percent(spark, data):
+@runs(dashboards.approx_distinct_customers, on=ANY_DATA)
+def test_customer_estimates_are_within_five_percent(result, data):
     counts = """
         SELECT (alternatestorecode, month), count(DISTINCT customercode)
         FROM result WHERE customercode <> 1 GROUP BY CUBE (alternatestorecode, month)
     """
     exact = dict(stated(data, "sale_lines", counts))
-    estimates = dashboards.approx_distinct_customers(spark, data).collect()
-    assert len(estimates) == len(exact)
-    for scope, store, month, customers in estimates:
+    assert len(result.rows) == len(exact)
+    for scope, store, month, customers in result.rows:
         assert customers == pytest.approx(exact[store, month], rel=0.05, abs=3)
         assert ("store" in scope, "month" in scope) == (store is not None, month is not None)
 
 
-def test_bill_quantiles_are_within_one_percent_in_rank(spark, data):
+@runs(dashboards.approx_bill_quantiles, on=ANY_DATA)
+def test_bill_quantiles_are_within_one_percent_in_rank(result, data):
     bills = """
         SELECT alternatestorecode, month, sum(amount) FROM result WHERE billnumber IS NOT NULL
         GROUP BY alternatestorecode, month, storecode, billdate, billnumber
@@ -46,21 +44,21 @@ def test_bill_quantiles_are_within_one_percent_in_rank(spark, data):
     totals = defaultdict(list)
     for store, month, total in stated(data, "sale_lines", bills):
         totals[store, month].append(total)
-    estimates = dashboards.approx_bill_quantiles(spark, data).collect()
-    assert len(estimates) == 5 * len(totals)
-    for store, month, percentile, count, estimate in estimates:
+    assert len(result.rows) == 5 * len(totals)
+    for store, month, percentile, count, estimate in result.rows:
         own = totals[store, month]
         assert count == len(own) and estimate in own
         assert 100 * sum(total <= estimate for total in own) >= (percentile - 1) * count
         assert 100 * sum(total < estimate for total in own) <= (percentile + 1) * count
 
 
-def test_no_top_product_is_missed_and_no_rare_one_reported(spark, data):
+@runs(dashboards.approx_top_products, on=ANY_DATA)
+def test_no_top_product_is_missed_and_no_rare_one_reported(result, data):
     counts = """
         SELECT month, productcode, count(*), sum(count(*)) OVER (PARTITION BY month)
         FROM result WHERE productcode IS NOT NULL GROUP BY month, productcode
     """
-    reported = {row[:2]: row for row in dashboards.approx_top_products(spark, data).collect()}
+    reported = {row[:2]: row for row in result.rows}
     for month, product, count, month_lines in stated(data, "sale_lines", counts):
         if row := reported.pop((month, product), None):
             assert row.month_lines == month_lines and count >= 0.004 * month_lines
@@ -75,40 +73,39 @@ def area_under_curve(scores, outcomes) -> float:
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (len(scores) - hits))
 
 
-@pytest.mark.parametrize("data", ["sample_data", "large_data"], indirect=True)
-def test_propensity_ranks_better_than_recency_and_is_calibrated(spark, data):
-    scored = models.repeat_propensity(spark, data)
+@runs(models.repeat_propensity, on=ENOUGH_DATA)
+def test_propensity_ranks_better_than_recency_and_is_calibrated(result, data):
     customers = """
         SELECT alternatestorecode, customercode,
             max(billdate) FILTER (month BETWEEN '2023-02-01' AND '2023-04-01') AS last_date,
             bool_or(month = '2023-05-01')
         FROM result WHERE customercode <> 1 GROUP BY ALL HAVING last_date IS NOT NULL
     """
-    assert_same_rows(scored.drop("score"), stated(data, "sale_lines", customers))
-    rows = scored.toPandas()
+    assert_same_rows([row[:-1] for row in result.rows], stated(data, "sale_lines", customers))
+    rows = result.to_pandas()
     by_recency = area_under_curve(rows.last_date, rows.came_back)
     assert area_under_curve(rows.score, rows.came_back) > by_recency
     assert rows.score.mean() == pytest.approx(rows.came_back.mean(), abs=0.1)
 
 
-@pytest.mark.parametrize("data", ["sample_data", "large_data"], indirect=True)
-def test_the_forecast_beats_repeating_last_month(spark, data):
-    forecast = models.demand_forecast(spark, data)
+@runs(models.demand_forecast, on=ENOUGH_DATA)
+def test_the_forecast_beats_repeating_last_month(result, data):
     pairs = """
         SELECT alternatestorecode, productcode,
             sum(if(month = '2023-04-01', quantity, 0)), sum(if(month = '2023-05-01', quantity, 0))
         FROM result WHERE billseries = 'SC' AND productcode IS NOT NULL AND quantity > 0
         GROUP BY ALL HAVING bool_or(month BETWEEN '2023-02-01' AND '2023-04-01')
     """
-    assert_same_rows(forecast.drop("forecast_qty"), stated(data, "clean_lines", pairs))
-    rows = forecast.toPandas()
+    assert_same_rows([row[:-1] for row in result.rows], stated(data, "clean_lines", pairs))
+    rows = result.to_pandas()
     assert rows.forecast_qty.between(0, np.inf, inclusive="left").all()
     errors = [((guess - rows.may_qty) ** 2).mean() for guess in (rows.forecast_qty, rows.april_qty)]
     assert errors[0] < 0.8 * errors[1]
 
 
-def test_labels_of_held_out_products_are_mostly_right(spark, sample_data):
-    rows = models.product_label_prediction(spark, sample_data).toPandas()
+@runs(models.product_label_prediction, on=ENOUGH_DATA)
+def test_labels_of_held_out_products_are_mostly_right(result):
+    rows = result.to_pandas()
     train, test = (rows[rows.data_split == split] for split in ("train", "test"))
     assert (test.productcode % 5 == 0).all() and (train.productcode % 5 != 0).all()
     assert rows.predicted_label.isin(train.mislabel).all()
@@ -116,16 +113,15 @@ def test_labels_of_held_out_products_are_mostly_right(spark, sample_data):
     assert (test.mislabel == test.predicted_label).mean() > by_guessing + 0.3
 
 
-@pytest.mark.parametrize("data", ["sample_data", "large_data"], indirect=True)
-def test_segments_are_tight_and_ordered_by_spend(spark, data):
-    segmented = models.customer_segments(spark, data)
+@runs(models.customer_segments, on=ENOUGH_DATA)
+def test_segments_are_tight_and_ordered_by_spend(result, data):
     traits = """
         SELECT customercode, max(max(billdate)) OVER () - max(billdate),
             count(DISTINCT billdate), sum(amount)
         FROM result WHERE customercode <> 1 GROUP BY customercode
     """
-    assert_same_rows(segmented.drop("segment"), stated(data, "sale_lines", traits))
-    rows = segmented.toPandas()
+    assert_same_rows([row[:-1] for row in result.rows], stated(data, "sale_lines", traits))
+    rows = result.to_pandas()
     points = np.log1p(rows[["recency_days", "visit_days", "amount"]].to_numpy(float))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     centres = np.array([points[rows.segment == segment].mean(axis=0) for segment in range(5)])
@@ -143,11 +139,12 @@ def bought(data_dir: str, when: str) -> dict[int, set[int]]:
     return {customer: set(codes) for customer, codes in stated(data_dir, "sale_lines", products)}
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(spark, data):
+@runs(models.product_recommendations, on=ANY_DATA)
+def test_recommendations_are_new_to_the_customer_and_beat_best_sellers(result, data):
     history, later = bought(data, "< '2023-05-01'"), bought(data, ">= '2023-05-01'")
     buyers = Counter(code for codes in history.values() for code in codes)
     picks = defaultdict(list)
-    for customer, rank, product in values(models.product_recommendations(spark, data)):
+    for customer, rank, product in sorted(result.rows):
         picks[customer].append(product)
         assert rank == len(set(picks[customer]))
         assert product in buyers and product not in history[customer]

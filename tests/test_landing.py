@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import pytest
 
-from tests.helpers import assert_same_rows, database, stated
+from tests.helpers import assert_same_rows, database, runs, stated
 from tillbook.plans.intake import landed
 from tillbook.plans.reports.daily import daily_report_run
 from tillbook.plans.streams.replays import refresh_on_drop
@@ -58,12 +58,7 @@ def read_dump(path: str, content: bytes) -> list[dict] | None:
     ]
 
 
-@pytest.fixture(scope="module", params=["sample_data", "odd_data", "no_data"])
-def data(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(scope="module")
+@pytest.fixture
 def dumps(data):
     """All dumps, oldest first."""
     found = []
@@ -79,21 +74,23 @@ def dumps(data):
     return sorted(found)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def details(dumps):
     return [dump for dump in dumps if dump.kind == "detail" and dump.rows is not None]
 
 
-def test_all_readable_dumps_are_read(spark, data, dumps):
+@runs(landed.scan_zipped_dumps)
+def test_all_readable_dumps_are_read(result, dumps):
     expected = [
         (dump.path, row["row_pos"], dump.kind, dump.stamp, *map(row.get, DUMP_COLUMNS.names))
         for dump in dumps
         for row in dump.rows or ()
     ]
-    assert_same_rows(landed.scan_zipped_dumps(spark, data), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_each_site_gets_a_status_for_the_day(spark, data, dumps):
+@runs(landed.scan_dated_drop)
+def test_each_site_gets_a_status_for_the_day(result, data, dumps):
     paths = database(data).execute("SELECT file_path FROM landing_files").fetchall()
     expected = []
     for site in {path.split("/")[0] for (path,) in paths}:
@@ -102,10 +99,11 @@ def test_each_site_gets_a_status_for_the_day(spark, data, dumps):
             readable = [dump.path for dump in sent if dump.rows is not None]
             status = "ok" if readable else "unreadable" if sent else "missing"
             expected.append((site, kind, len(sent), readable[-1] if readable else None, status))
-    assert_same_rows(landed.scan_dated_drop(spark, data), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_each_snapshot_is_compared_with_the_one_before(spark, data, details):
+@runs(landed.snapshot_changes)
+def test_each_snapshot_is_compared_with_the_one_before(result, data, details):
     totals = """
         SELECT (storecode, billdate, billseries, billnumber), (count(*), coalesce(sum(amount), 0))
         FROM result
@@ -122,20 +120,22 @@ def test_each_snapshot_is_compared_with_the_one_before(spark, data, details):
             if before != after:
                 expected.append((dump.path, *bill, change, *before, *after))
         previous[dump.site, dump.month] = new
-    assert_same_rows(landed.snapshot_changes(spark, data), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_the_live_report_ends_on_each_months_newest_dump(spark, data, details):
+@runs(refresh_on_drop)
+def test_the_live_report_ends_on_each_months_newest_dump(result, data, details):
     newest = {(dump.site, dump.month): dump for dump in details}
     expected = [
         (dump.site, dump.month, *hour[:3], dump.stamp, *hour[3:])
         for dump in newest.values()
         for hour in stated(data, "busy_hours", "FROM result", sales_detail=dump.rows)
     ]
-    assert_same_rows(refresh_on_drop(spark, data), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_landed_ledgers_convert_like_stored_ones(spark, data):
+@runs(landed.landed_documents)
+def test_landed_ledgers_convert_like_stored_ones(result, data):
     as_rows = r"""
         SELECT if(contains(source_file, '/ledgers/'), 'purchase_a/', 'credit_a/') || source_file,
             row_pos, cells
@@ -148,10 +148,11 @@ def test_landed_ledgers_convert_like_stored_ones(spark, data):
     names = TABLES["ledger_rows"].names
     rows = [dict(zip(names, row)) for row in stated(data, "landed_lines", as_rows)]
     expected = stated(data, "ledger_documents_json", "FROM result", ledger_rows=rows)
-    assert_same_rows(landed.landed_documents(spark, data), expected)
+    assert_same_rows(result.rows, expected)
 
 
-def test_the_daily_run_publishes_each_report_as_stated(spark, data, dumps):
+@runs(daily_report_run)
+def test_the_daily_run_publishes_each_report_as_stated(result, data, dumps):
     chosen = {(d.site, d.kind): d for d in dumps if d.stamp == RUN_DATE and d.rows is not None}
     tables = {
         f"sales_{kind}": [row for dump in chosen.values() if dump.kind == kind for row in dump.rows]
@@ -177,4 +178,4 @@ def test_the_daily_run_publishes_each_report_as_stated(spark, data, dumps):
         outcome("hourly_sales"),
         outcome("repeat_customers", sales_detail=tables["sales_detail"] + history),
     ]
-    assert_same_rows(daily_report_run(spark, data), expected)
+    assert_same_rows(result.rows, expected)

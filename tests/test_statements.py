@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
-from tests.helpers import assert_same_rows, database
+from tests.helpers import assert_same_rows, database, runs
 from tillbook.catalog import JOBS
 from tillbook.plans.statements import has_statement, statement
 
@@ -19,31 +15,9 @@ def spark_type(sql_type: str) -> str:
     return SPARK_TYPES.get(sql_type, sql_type)
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected cases, run a few at a time: on small tables one job leaves most cores idle."""
-
-    def run(name, data_dir):
-        df = JOBS[name](spark, data_dir)
-        return df.dtypes, df.collect()
-
-    selected = request.session.items
-    cases = [item.callspec.params for item in selected if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("data", ["sample_data", "odd_data", "no_data"])
-@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-def test_job_matches_its_statement(request, results, name, data):
-    columns, rows = results[name, data].result()
-    expected = database(request.getfixturevalue(data)).execute(statement(name))
-    assert columns == [(c[0], spark_type(str(c[1]).lower())) for c in expected.description]
-    assert_same_rows(rows, expected.fetchall())
-    assert rows or data == "no_data"
+@runs(*(job for name, job in JOBS.items() if has_statement(name)))
+def test_job_matches_its_statement(job, result, data, no_data):
+    expected = database(data).execute(statement(job.__name__))
+    assert result.dtypes == [(c[0], spark_type(str(c[1]).lower())) for c in expected.description]
+    assert_same_rows(result.rows, expected.fetchall())
+    assert result.rows or data == no_data

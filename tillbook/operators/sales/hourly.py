@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import total_money
 from tillbook.functions.retail import HOUR_BUCKETS, hour_bucket_label, hour_bucket_order
-from tillbook.operators.relational import spread_out
+from tillbook.operators.relational import keep_parsed, spread_out
 from tillbook.workspace import materialize
 
 STORE_HOUR = ["alternatestorecode", "billdate", "cat_order"]
@@ -17,7 +17,7 @@ STORE_HOUR = ["alternatestorecode", "billdate", "cat_order"]
 
 def timed_lines(lines: DataFrame) -> DataFrame:
     """The lines with a valid time, and the place of their hour bucket as ``cat_order``."""
-    timed = lines.where(F.col("billhour").isNotNull())
+    timed = keep_parsed(lines, billhour=F.col("billhour"))
     return timed.withColumn("cat_order", hour_bucket_order("billhour"))
 
 

@@ -62,7 +62,7 @@ def parse_headed(
     values = [_typed(F.get("in_order", number), field) for number, field in enumerate(columns)]
     about = lines.drop("line_text").columns
     return ParsedCsv(
-        rows=body.where(fits).withColumn("in_order", in_order).select(*about, *values),
+        rows=keep_parsed(body.where(fits), in_order=in_order).select(*about, *values),
         malformed=body.where(~fits).select(
             *POSITION, "line_text", F.size("cells").alias("cells"), "header_cells"
         ),

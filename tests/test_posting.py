@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import itertools
+import json
 import time
 import urllib.error
 import urllib.request
@@ -61,6 +62,15 @@ def test_a_restart_sends_only_what_has_no_outcome(documents, service, tmp_path):
     assert len(sent()) == len(set(sent())) == 30
 
 
+def test_a_retry_sends_only_the_failures_and_keeps_the_latest_outcome(documents, service, tmp_path):
+    (send, sent), journal = service, str(tmp_path / "journal")
+    post(documents("201", "503", "503"), send, journal)
+    outcomes = post(documents("400", "201", "429"), send, journal, retry_failed=True)
+    latest = [(0, 1, 201), (1, 2, 201), (2, 2, 429)]
+    assert values(outcomes, "header_pos", "attempt", "http_status") == latest
+    assert len(sent()) == 5
+
+
 def test_a_document_keeps_its_key_when_it_is_sent_again(documents, service, tmp_path):
     send, sent = service
     for journal in ("first", "second"):
@@ -83,6 +93,16 @@ def test_the_job_lists_the_failed_numbers(spark, odd_data, tmp_path):
     assert_same_rows(listed, stated(odd_data, "post_documents", failed))
 
 
+def test_a_rehearsal_does_not_count_as_posting(spark, odd_data, tmp_path):
+    def strict_service(request):
+        fields = json.loads(request.body)
+        return 202 if "date" in fields and "source_file" not in fields else 400, ""
+
+    rehearsed = post_documents(spark, odd_data, output_dir=str(tmp_path)).count()
+    posted = post_documents(spark, odd_data, output_dir=str(tmp_path), sender=strict_service)
+    assert values(posted, "http_status") == [(202,)] * rehearsed
+
+
 def test_the_http_sender_reports_a_refusal_as_a_reply(monkeypatch):
     requests = []
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +60,9 @@ LINE_FIELDS = {
 _PARTY_FIELDS = ("customer_id", "vendor_id")
 NUMBER_FIELDS = ("invoice_number", "bill_number", "creditnote_number", "vendor_credit_number")
 
+# How a posted document differs from a stored one: the service needs no word on where it came from.
+AS_POSTED = {"source_file": None, "header_pos": None, "doc_kind": None, "doc_date": "date"}
+
 # Every field that is not listed here is text. Ids are, because they are too long for a double.
 _FIELD_TYPES = {
     "header_pos": LONG,
@@ -122,16 +127,22 @@ def _line_items(kind: str, accounts: Accounts) -> Column:
     return F.transform("lines", item)
 
 
-def document_bodies(checked: DataFrame, accounts: Accounts = Accounts()) -> DataFrame:
+def document_bodies(
+    checked: DataFrame,
+    accounts: Accounts = Accounts(),
+    renamed: Mapping[str, str | None] | None = None,
+) -> DataFrame:
     """One row per accepted document, whose JSON ``body`` has its kind's fields and ordered lines.
 
     The service takes a document in one piece, so this is the one place where its lines are
-    gathered. Orphans and the rows of rejected documents are removed before that.
+    gathered. Orphans and the rows of rejected documents are removed before that. ``renamed`` gives
+    header fields other names, or leaves out those that it maps to ``None``.
     """
     values = _header_values(accounts)
     bodies = []
     for kind, own_fields in HEADER_FIELDS.items():
-        fields = [values[name].alias(name) for name in (*_COMMON_FIELDS, *own_fields)]
+        names = {name: (renamed or {}).get(name, name) for name in (*_COMMON_FIELDS, *own_fields)}
+        fields = [values[name].alias(shown) for name, shown in names.items() if shown]
         document = F.struct(*fields, _line_items(kind, accounts).alias("line_items"))
         as_json = F.to_json(document, {"ignoreNullFields": "false"})
         bodies.append(F.when(values["doc_kind"] == kind, as_json))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ledger import attempts
 from tillbook.operators.ledger.attempts import NUMBER
-from tillbook.operators.ledger.documents import document_bodies
+from tillbook.operators.ledger.documents import AS_POSTED, document_bodies
 from tillbook.operators.ledger.layouts import Accounts
 from tillbook.operators.ledger.validation import DOCUMENT, document_totals
 from tillbook.plans.inputs import Tables
@@ -19,12 +19,15 @@ from tillbook.sinks.reports import write_report
 from tillbook.sinks.senders import Sender, rehearse
 from tillbook.workspace import materialize, output_root
 
-JOURNAL = "posting_outcomes"
+
+def _journal(output: str, sender: Sender) -> str:
+    """Rehearsals have their own journal, or a real run would take their outcomes for postings."""
+    return f"{output}/{'rehearsal' if sender is rehearse else 'posting'}_outcomes"
 
 
 def _bodies(tables: Tables, accounts: Accounts) -> DataFrame:
     checked = materialize(checked_rows(tables, accounts=accounts), "checked-rows")
-    return document_bodies(checked, accounts)
+    return document_bodies(checked, accounts, AS_POSTED)
 
 
 def post_documents(
@@ -35,11 +38,12 @@ def post_documents(
     pace: Pace = Pace(),
     accounts: Accounts = ACCOUNTS,
     output_dir: str | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Send every accepted document, store each reply and write the list of failed numbers."""
     output = output_root(spark, output_dir)
     documents = _bodies(Tables(spark, data_dir), accounts)
-    outcomes = post(documents, sender, f"{output}/{JOURNAL}", pace)
+    outcomes = post(documents, sender, _journal(output, sender), pace, retry_failed=retry_failed)
     write_report(outcomes.where(~F.col("ok")).select(*NUMBER).distinct(), output, "failed_numbers")
     return outcomes.select(*DOCUMENT, *NUMBER, "http_status", "ok")
 
@@ -58,7 +62,7 @@ def resume_posting(
     The work is done in two sittings. The first stops after one wave, and the second starts from
     nothing but the stored outcomes, exactly as a run after an interruption does.
     """
-    tables, journal = Tables(spark, data_dir), f"{output_root(spark, output_dir)}/{JOURNAL}"
+    tables, journal = Tables(spark, data_dir), _journal(output_root(spark, output_dir), sender)
     documents = attempts.with_earlier_attempts(_bodies(tables, accounts), tables["posting_log"])
     documents = materialize(documents, "documents")
     due = documents.where(~F.col("accepted"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -20,6 +21,7 @@ from tillbook.operators.sales.dumps import choose_dumps
 from tillbook.periods import Period, history_months, report_month
 from tillbook.plans.inputs import RUN_DATE, Tables
 from tillbook.plans.intake.landed import restore_landing
+from tillbook.rules import RepeatRules, ScorecardRules
 from tillbook.schemas import DETAIL_COLUMNS, DUMP_COLUMNS, LONG, MONEY, POLICY_COLUMNS, TEXT, record
 from tillbook.sinks.reports import publish_month, quarantine
 from tillbook.sources import landing
@@ -50,6 +52,7 @@ def _once(make: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     return get
 
 
+@dataclass
 class Day:
     """The inputs of one run. Each is read when first needed, so it fails only its own reports.
 
@@ -57,17 +60,17 @@ class Day:
     time says when it arrived, which is not to be trusted if the folder is a copy.
     """
 
-    def __init__(
-        self,
-        run_date: date,
-        input_dir: str,
-        output_dir: str,
-        products: Tables,
-        arrivals: DataFrame | None = None,
-    ) -> None:
-        self.spark, self.run_date, self.products = products.spark, run_date, products
-        self.input_dir, self.output_dir, self.arrivals = input_dir, output_dir, arrivals
-        self.month = report_month(run_date)
+    run_date: date
+    input_dir: str
+    output_dir: str
+    products: Tables
+    arrivals: DataFrame | None = None
+    rules: ScorecardRules = scorecard.RULES
+    repeat_rules: RepeatRules = repeat.RULES
+
+    def __post_init__(self) -> None:
+        self.spark = self.products.spark
+        self.month = report_month(self.run_date)
         self.period = Period.months_until(self.month)
         self.dump_rows = _once(self._read_dumps)
         self.history = _once(self._read_history)
@@ -108,7 +111,7 @@ class Day:
         return materialize(rows, "dump-rows")
 
     def _read_history(self) -> DataFrame:
-        files = landing.history_of(history_months(self.run_date))
+        files = landing.history_of(history_months(self.run_date, self.repeat_rules.lookback_months))
         lines = scan_lines(self.spark, self.input_dir, files)
         return self._parse(lines, DETAIL_COLUMNS, landing.SALES_PREAMBLE, "history_lines")
 
@@ -119,26 +122,29 @@ class Day:
             valid_headers(abstract, self.period),
             self.products["product_labels"],
             self.products["chronic_products"],
+            self.rules,
         )
         return materialize(sales, "user-sales")
 
 
 def _scorecard(day: Day) -> DataFrame:
     policy, multivitamins = day.policy(), day.products["multivitamin_products"]
-    mix = scorecard.bill_size_mix(day.month_lines(), policy, multivitamins)
+    mix = scorecard.bill_size_mix(day.month_lines(), policy, multivitamins, day.rules)
     return scorecard.side_by_side(day.user_sales(), mix)
 
 
 def _extract(day: Day) -> DataFrame:
-    return scorecard.offer_otc_extract(day.month_lines(), day.products["product_labels"])
+    return scorecard.offer_otc_extract(day.month_lines(), day.products["product_labels"], day.rules)
 
 
 def _repeat_customers(day: Day) -> DataFrame:
-    return repeat.repeat_customers(day.lines_with_history(), day.products["product_labels"])
+    labels = day.products["product_labels"]
+    return repeat.repeat_customers(day.lines_with_history(), labels, day.repeat_rules)
 
 
 def _repeat_acute_chronic(day: Day) -> DataFrame:
-    return repeat.repeat_acute_chronic(day.lines_with_history(), day.products["chronic_products"])
+    chronic = day.products["chronic_products"]
+    return repeat.repeat_acute_chronic(day.lines_with_history(), chronic, day.repeat_rules)
 
 
 Reports = Mapping[str, Callable[[Day], DataFrame]]
@@ -196,7 +202,8 @@ def daily_report_run(
     """Publish all sales reports from the day's dumps; return each one's row count and amount.
 
     ``data_dir`` holds the product lists. Without a ``landing_dir``, the sites' files are restored
-    from its ``landing_files`` table.
+    from its ``landing_files`` table. For other rules, pass your own :class:`Day` to
+    :func:`publish_day`.
     """
     tables, arrivals = Tables(spark, data_dir), None
     if landing_dir is None:

@@ -97,21 +97,35 @@ def new_customer_sales(
     return measures.new_customer_sales(tables.lines(period), tables.headers(period))
 
 
-def offer_sales(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
+def offer_sales(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    rules: ScorecardRules = RULES,
+) -> DataFrame:
     """Each salesperson's daily sales and packs of promoted products."""
-    return measures.offer_sales(Tables(spark, data_dir).lines(period))
+    return measures.offer_sales(Tables(spark, data_dir).lines(period), rules)
 
 
 def category_sales(
-    spark: SparkSession, data_dir: str, *, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    rules: ScorecardRules = RULES,
 ) -> DataFrame:
     """Each salesperson's daily generic, branded and over-the-counter sales."""
     tables = Tables(spark, data_dir)
-    return measures.category_sales(tables.lines(period), tables["product_labels"])
+    return measures.category_sales(tables.lines(period), tables["product_labels"], rules)
 
 
 def chronic_cohort_sales(
-    spark: SparkSession, data_dir: str, *, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    rules: ScorecardRules = RULES,
 ) -> DataFrame:
     """Each salesperson's new customers per day, by whether they buy generic or chronic products."""
     tables = Tables(spark, data_dir)
@@ -120,6 +134,7 @@ def chronic_cohort_sales(
         tables.headers(period),
         tables["product_labels"],
         tables["chronic_products"],
+        rules,
     )
 
 
@@ -130,18 +145,28 @@ def minmax_sales(spark: SparkSession, data_dir: str, *, period: Period | None =
 
 
 def multivitamin_sales(
-    spark: SparkSession, data_dir: str, *, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    rules: ScorecardRules = RULES,
 ) -> DataFrame:
     """Each salesperson's daily sales of the listed multivitamins."""
     tables = Tables(spark, data_dir)
-    return measures.multivitamin_sales(tables.lines(period), tables["multivitamin_products"])
+    return measures.multivitamin_sales(tables.lines(period), tables["multivitamin_products"], rules)
 
 
-def bill_size_mix(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
+def bill_size_mix(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    rules: ScorecardRules = RULES,
+) -> DataFrame:
     """Each salesperson's daily bills by size band."""
     tables = Tables(spark, data_dir)
     return measures.bill_size_mix(
-        tables.lines(period), tables["stock_policy"], tables["multivitamin_products"]
+        tables.lines(period), tables["stock_policy"], tables["multivitamin_products"], rules
     )
 
 
@@ -153,15 +178,23 @@ def bill_product_costs(
 
 
 def bill_product_offers(
-    spark: SparkSession, data_dir: str, *, period: Period | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period | None = None,
+    rules: ScorecardRules = RULES,
 ) -> DataFrame:
     """Offer and new-customer values per bill and product."""
     tables = Tables(spark, data_dir)
-    return measures.bill_product_offers(tables.lines(period), tables.headers(period))
+    return measures.bill_product_offers(tables.lines(period), tables.headers(period), rules)
 
 
 def publish_scorecards(
-    tables: Tables, months: list[date], output_dir: str, months_per_pass: int = 12
+    tables: Tables,
+    months: list[date],
+    output_dir: str,
+    rules: ScorecardRules = RULES,
+    months_per_pass: int = 12,
 ) -> None:
     """Publish the scorecard of each of the months that is not recorded as finished.
 
@@ -174,14 +207,18 @@ def publish_scorecards(
     for group in batched(pending, months_per_pass):
         period = Period(group[0], month_end(group[-1]))
         lines = tables.lines(period).where(among("month", group))
-        report = measures.scorecard(lines, tables.headers(period), tables.product_masters())
+        report = measures.scorecard(lines, tables.headers(period), tables.product_masters(), rules)
         publish_months(report, output_dir, "scorecard", F.col("billdate"))
         for month in group:
             storage.touch(spark, markers[month])
 
 
 def scorecard_backfill(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: ScorecardRules = RULES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish the scorecard of every month; return control totals per month and store.
 
@@ -190,13 +227,14 @@ def scorecard_backfill(
     """
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
     months = sale_lines(tables.lines()).agg(F.sort_array(F.collect_set("month"))).first()[0]
-    publish_scorecards(tables, months[-1:], output)
-    publish_scorecards(tables, months, output)
+    publish_scorecards(tables, months[-1:], output, rules)
+    publish_scorecards(tables, months, output, rules)
 
-    published = read_report(spark, f"{output}/scorecard", measures.scorecard_schema())
+    schema = measures.scorecard_schema(rules)
+    published = read_report(spark, f"{output}/scorecard", schema)
     sums = [
         F.sum(field.name).cast(field.dataType).alias(field.name)
-        for field in measures.scorecard_schema()
+        for field in schema
         if field.name not in COUNTER_DAY
     ]
     stores = published.groupBy(month_of("billdate").alias("month"), "alternatestorecode")

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import storage
+from tillbook.functions.measures import or_zero
 from tillbook.operators.ledger.attempts import is_accepted
 from tillbook.operators.ledger.validation import DOCUMENT
+from tillbook.operators.relational import last_per_key
 from tillbook.sinks.senders import Request, Sender
 from tillbook.workspace import materialize
 
@@ -30,7 +32,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _IDENTITY = [*DOCUMENT, "doc_kind", "doc_number"]
 _OUTCOME_SCHEMA = (
     "source_file string, header_pos long, doc_kind string, doc_number string, "
-    "request_key string, http_status int, response_body string"
+    "request_key string, attempt int, http_status int, response_body string"
 )
 
 
@@ -58,9 +60,10 @@ class Pace:
 
 
 def read_outcomes(spark: SparkSession, journal: str) -> DataFrame:
-    """The stored outcome of every document sent so far. Reading them sends nothing."""
+    """The latest stored outcome of every document sent so far. Reading them sends nothing."""
     storage.make_folder(spark, journal)
-    return spark.read.schema(_OUTCOME_SCHEMA).parquet(journal).withColumn("ok", is_accepted())
+    attempts = spark.read.schema(_OUTCOME_SCHEMA).parquet(journal)
+    return last_per_key(attempts, DOCUMENT, ["attempt"]).withColumn("ok", is_accepted())
 
 
 def post(
@@ -69,16 +72,23 @@ def post(
     journal: str,
     pace: Pace = Pace(),
     max_waves: int | None = None,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """Send each of ``document_bodies`` that has no outcome in ``journal``; return all outcomes.
 
     A refusal or an error from the sender is that document's outcome and stops nothing.
-    ``max_waves`` ends the run early, leaving the rest for the next one.
+    ``max_waves`` ends the run early, leaving the rest for the next one. ``retry_failed`` also
+    sends the documents whose latest outcome is a failure.
     """
     spark = documents.sparkSession
     key = F.sha2(F.to_json(F.struct(*_IDENTITY)), 256)
-    unsent = documents.join(read_outcomes(spark, journal), DOCUMENT, "left_anti")
-    outbox = materialize(unsent.select(*_IDENTITY, key.alias("request_key"), "body"), "outbox")
+    earlier = read_outcomes(spark, journal).select(*DOCUMENT, "attempt", "ok")
+    outbox = (
+        documents.join(earlier, DOCUMENT, "left")
+        .where(F.col("ok").isNull() | (F.lit(retry_failed) & ~F.col("ok")))
+        .withColumns({"request_key": key, "attempt": or_zero("attempt") + 1})
+    )
+    outbox = materialize(outbox.select(*_IDENTITY, "request_key", "attempt", "body"), "outbox")
     waves = pace.waves(outbox.count())
     outbox = outbox.withColumn("wave", F.pmod(F.xxhash64("request_key"), F.lit(max(waves, 1))))
     if waves > 2:

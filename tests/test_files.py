@@ -14,7 +14,7 @@ from tillbook.plans.inputs import Tables
 from tillbook.plans.intake import landed
 from tillbook.plans.intake.imports import import_table
 from tillbook.sinks.files import restore_files
-from tillbook.sinks.reports import publish_month, read_report, write_report
+from tillbook.sinks.reports import publish_month, read_published, write_report
 from tillbook.sources.archives import unzip
 from tillbook.sources.files import FileSet, scan_bytes, scan_lines
 from tillbook.sources.tables import read_table
@@ -63,6 +63,11 @@ def test_damaged_archives_and_malformed_lines_are_quarantined(spark, no_data, tm
     assert values(damaged, "file_path") == [("s/dump/salesdetailmonthly_20230602.zip",)]
 
 
+def test_a_mistyped_landing_folder_is_not_taken_for_an_empty_one(spark, no_data, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        landed.scan_report_csv(spark, no_data, landing_dir=f"{tmp_path}/lnading")
+
+
 def test_ledger_width_and_skip(spark, no_data, tmp_path):
     put(tmp_path, "s/ledgers/june.csv", b'title\n\n007,"a,b",extra\n,\n')
     cells = landed.scan_ledger_csv(spark, no_data, landing_dir=str(tmp_path), width=2, skip=1)
@@ -140,11 +145,12 @@ def test_publishing_replaces_one_month_and_only_on_success(spark, tmp_path):
         return publish_month(report, str(tmp_path), "ids", date(2023, month, 1))
 
     def published():
-        return values(read_report(spark, f"{tmp_path}/ids", spark.range(0).schema))
+        return values(read_published(spark, str(tmp_path), "ids", spark.range(0).schema))
 
     publish(spark.range(1), 4)
     publish(spark.range(5, 8), 5)
     publish(spark.range(9, 10), 5)
+    write_report(spark.range(99), str(tmp_path), "ids")
     with pytest.raises(Exception, match="broken report"):
         publish(spark.range(3).withColumn("id", F.raise_error("broken report").cast("long")), 5)
     assert published() == [(0, 2023, 4), (9, 2023, 5)]

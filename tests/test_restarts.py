@@ -58,11 +58,11 @@ def test_a_stop_during_a_merge_loses_and_doubles_nothing(spark, tmp_path, monkey
 
 def test_a_backfill_leaves_finished_months_alone(spark, odd_data, tmp_path):
     salespeople.publish_scorecards(Tables(spark, odd_data), [date(2023, 2, 1)], str(tmp_path))
-    february = files_under(tmp_path / "scorecard")
+    february = files_under(tmp_path / "monthly/scorecard")
     assert {path.parent.name for path in february} == {"report_month=2"}
     totals = salespeople.scorecard_backfill(spark, odd_data, output_dir=str(tmp_path))
     assert_same_rows(totals, stated(odd_data, "scorecard_backfill"))
-    assert february < files_under(tmp_path / "scorecard")
+    assert february < files_under(tmp_path / "monthly/scorecard")
 
 
 def test_a_scorecard_rerun_overwrites_its_four_outputs(spark, odd_data, tmp_path):
@@ -83,7 +83,8 @@ def test_a_failing_daily_report_stops_no_other_and_a_rerun_completes(spark, odd_
     reports = {name: daily.ALL_REPORTS[name] for name in wanted}
     with pytest.raises(daily.ReportsFailed, match="repeat_acute_chronic"):
         run(reports | {"repeat_acute_chronic": stop})
-    failed, done = values(spark.read.csv(f"{tmp_path}/outcomes", header=True), "n_rows", "error")
+    outcomes = spark.read.csv(f"{tmp_path}/monthly/outcomes", header=True)
+    failed, done = values(outcomes, "n_rows", "error")
     assert failed == (None, "Stopped: ") and done[1] is None
 
     counts = dict(values(run(reports), "report", "n_rows"))

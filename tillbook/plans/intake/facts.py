@@ -14,7 +14,7 @@ from tillbook.operators.sales import cleaning, trends
 from tillbook.periods import Period, report_month
 from tillbook.plans.inputs import FACT_TABLE, RUN_DATE, Tables
 from tillbook.schemas import POSITION
-from tillbook.sinks.reports import publish_month, publish_months, quarantine, read_report
+from tillbook.sinks.reports import publish_month, publish_months, quarantine, read_published
 from tillbook.sinks.stored_table import StoredTable
 from tillbook.sources.tables import read_table, table_path
 from tillbook.workspace import output_root, run_together
@@ -56,12 +56,12 @@ def publish_month_partition(
     """
     tables, output, name = Tables(spark, data_dir), output_root(spark, output_dir), "store_totals"
     as_closed = trends.daily_store_totals(cleaning.on_time(tables.lines()))
-    schema = publish_months(as_closed, output, name, F.col("billdate")).schema
+    publish_months(as_closed, output, name, F.col("billdate"))
 
     month = report_month(run_date)
     current = trends.daily_store_totals(tables.lines(Period.months_until(month)))
     publish_month(current, output, name, month)
-    return read_report(spark, f"{output}/{name}", schema).select(
+    return read_published(spark, output, name, current.schema).select(
         "billdate", "alternatestorecode", "report_year", "report_month", "n_lines", "amount"
     )
 

@@ -16,7 +16,7 @@ from tillbook.operators.sales.scorecard import COUNTER_DAY, RULES
 from tillbook.periods import Period, month_end
 from tillbook.plans.inputs import REPORT_PERIOD, Tables
 from tillbook.rules import ScorecardRules
-from tillbook.sinks.reports import publish_months, read_report, write_report
+from tillbook.sinks.reports import publish_months, published_path, read_published, write_report
 from tillbook.workspace import output_root, run_together
 
 
@@ -201,8 +201,8 @@ def publish_scorecards(
     Several months share one pass over the data. Each appears whole or not at all, and is recorded
     once it has appeared, so a stop costs at most the pass that was under way.
     """
-    spark = tables.spark
-    markers = {month: f"{output_dir}/scorecard/_finished/{month}" for month in sorted(months)}
+    spark, path = tables.spark, published_path(output_dir, "scorecard")
+    markers = {month: f"{path}/_finished/{month}" for month in sorted(months)}
     pending = [month for month, marker in markers.items() if not storage.exists(spark, marker)]
     for group in batched(pending, months_per_pass):
         period = Period(group[0], month_end(group[-1]))
@@ -231,7 +231,7 @@ def scorecard_backfill(
     publish_scorecards(tables, months, output, rules)
 
     schema = measures.scorecard_schema(rules)
-    published = read_report(spark, f"{output}/scorecard", schema)
+    published = read_published(spark, output, "scorecard", schema)
     sums = [
         F.sum(field.name).cast(field.dataType).alias(field.name)
         for field in schema

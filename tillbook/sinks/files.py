@@ -39,6 +39,7 @@ def restore_files(files: DataFrame, root: str) -> None:
     Each task writes its own files, and writing one again gives the same bytes, so retries are safe.
     """
     root = storage.qualified(files.sparkSession, root)
+    storage.make_folder(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, top = _open_root(root)

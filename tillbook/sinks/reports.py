@@ -6,10 +6,11 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillbook import storage
 from tillbook.functions.csv import as_cell, as_cells
+from tillbook.schemas import record
 
 MONTH_FOLDERS = ["report_year", "report_month"]
 
@@ -58,25 +59,32 @@ def write_wide_report(report: DataFrame, output_dir: str, name: str) -> None:
     writer.text(f"{output_dir}/{name}")
 
 
-def month_folder(output_dir: str, name: str, month: date) -> str:
-    return f"{output_dir}/{name}/report_year={month.year}/report_month={month.month}"
+def published_path(output_dir: str, name: str) -> str:
+    """Where a report's months are kept, out of reach of a whole report of the same name."""
+    return f"{output_dir}/monthly/{name}"
 
 
-def publish_months(report: DataFrame, output_dir: str, name: str, day: Column) -> DataFrame:
-    """Publish each row under the year and month of ``day``; return all months published so far.
+def publish_months(report: DataFrame, output_dir: str, name: str, day: Column) -> None:
+    """Publish each row under the year and month of ``day``.
 
     Only months that have rows are replaced. Spark writes them to a hidden folder and moves each
     into place when all tasks are done, so a failed run leaves the earlier report as it was.
     """
     filed = report.withColumns({"report_year": F.year(day), "report_month": F.month(day)})
-    path = f"{output_dir}/{name}"
-    _writer(filed).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_FOLDERS).csv(path)
-    return read_report(report.sparkSession, path, filed.schema)
+    writer = _writer(filed).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_FOLDERS)
+    writer.csv(published_path(output_dir, name))
+
+
+def read_published(spark: SparkSession, output_dir: str, name: str, own: StructType) -> DataFrame:
+    """All published months of a report: its ``own`` columns, then the year and the month."""
+    folders = record(**dict.fromkeys(MONTH_FOLDERS, IntegerType()))
+    return read_report(spark, published_path(output_dir, name), StructType([*own, *folders]))
 
 
 def publish_month(report: DataFrame, output_dir: str, name: str, month: date) -> DataFrame:
     """Replace one month with the whole report, even an empty one; return that month read back."""
-    spark, folder = report.sparkSession, month_folder(output_dir, name, month)
+    spark, path = report.sparkSession, published_path(output_dir, name)
+    folder = f"{path}/report_year={month.year}/report_month={month.month}"
     # The marker goes when the folder is replaced. If it is still there, the report had no rows.
     storage.touch(spark, f"{folder}/_superseded")
     publish_months(report, output_dir, name, F.lit(month))

@@ -43,6 +43,8 @@ def _load(
 ) -> tuple[DataFrame, str]:
     """The files' contents with their ``location``, and a pattern for the root's part of that."""
     root = storage.qualified(spark, root)
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(root)
     depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")
     root_pattern = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/"
     folders = f"{root}/{files.folders}"

@@ -9,10 +9,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, edit_distance, values
+from tests.helpers import assert_same_rows, edit_distance, stated, values
 from tillbook.operators import relational, running
 from tillbook.operators.graphs import connected_components, weighted_pagerank
 from tillbook.operators.spelling import near_matches
+from tillbook.operators.till_dates import keep_dated
+from tillbook.plans.inputs import Tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": 0}
 
@@ -68,6 +70,14 @@ def test_members_listed_twice_or_as_null_change_nothing(spark):
     assert values(flagged) == [(None, False), (1, True), (2, False)]
 
 
+@pytest.mark.parametrize("lookup_from_bytes", [0, 1 << 40])
+def test_dates_are_the_same_whether_looked_up_or_parsed(spark, odd_data, lookup_from_bytes):
+    texts = Tables(spark, odd_data)["sales_detail"].select("source_file", "row_pos", "billdate")
+    valid = "SELECT source_file, row_pos, billdate FROM result WHERE billdate IS NOT NULL"
+    dated = keep_dated(texts, "billdate", lookup_from_bytes)
+    assert_same_rows(dated, stated(odd_data, "typed_lines", valid))
+
+
 def test_as_of_join_takes_the_latest_version_that_is_not_later(spark):
     def on(key, day, *rest):
         return key, date(2023, 5, day), *rest

@@ -22,7 +22,7 @@ from tests.helpers import (
 from tests.odd_tables import zipped
 from tillbook.operators.ledger.documents import document_summaries
 from tillbook.plans.inputs import Tables
-from tillbook.plans.streams.replays import stream_bill_headers
+from tillbook.plans.streams.replays import refresh_on_drop, stream_bill_headers
 from tillbook.sources.tables import stream_table
 from tillbook.streaming import dumps, ledger, sales
 
@@ -156,18 +156,31 @@ def test_a_ledger_file_delivered_again_adds_nothing(spark, feed, folder, odd_dat
     assert_same_rows(document_summaries(live.read()), stated(odd_data, "ledger_documents_json"))
 
 
-def test_only_a_newer_readable_dump_replaces_the_report(spark, feed, folder, tmp_path):
-    def dump(site, day, *amounts, cut_off=False):
-        header = "AlternateStoreCode,StoreCode,BillSeries,BillDate,BillTime,Amount\n"
-        rows = "".join(f"7,70,SC,1/5/2023,9:00AM,{amount}\n" for amount in amounts)
-        content = zipped(dump=("\n" * 5 + header + rows).encode())
-        return {
-            "file_path": f"{site}/dump/salesdetailmonthly_202305{day:02d}.zip",
-            "arrived_at": datetime(2023, 6, 1),
-            # The damage is made up for the test.
-            "file_bytes": content[:50] if cut_off else content,
-        }
+def dump(site, day, *amounts, cut_off=False):
+    header = "AlternateStoreCode,StoreCode,BillSeries,BillDate,BillTime,Amount\n"
+    rows = "".join(f"7,70,SC,1/5/2023,9:00AM,{amount}\n" for amount in amounts)
+    content = zipped(dump=("\n" * 5 + header + rows).encode())
+    return {
+        "file_path": f"{site}/dump/salesdetailmonthly_202305{day:02d}.zip",
+        "arrived_at": datetime(2023, 6, 1),
+        # The damage is made up for the test.
+        "file_bytes": content[:50] if cut_off else content,
+    }
+
+
+def test_a_landing_folder_can_be_watched_in_place(spark, no_data, tmp_path):
+    def land_and_refresh(file):
+        path = tmp_path / "landing" / file["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_bytes"])
+        folders = {"landing_dir": f"{tmp_path}/landing", "output_dir": str(tmp_path)}
+        return values(refresh_on_drop(spark, no_data, **folders), "site", "amount")
 
+    assert land_and_refresh(dump("a b", 2, 1)) == [("a b", 1)]
+    assert land_and_refresh(dump("a b", 3, 1, 4)) == [("a b", 5)]
+
+
+def test_only_a_newer_readable_dump_replaces_the_report(spark, feed, folder, tmp_path):
     stream, send = feed("landing_files")
     live = dumps.live_dump_report(stream, folder)
     send(dump("a", 2, 1), dump("b", 2, 2))

@@ -53,11 +53,16 @@ def parse_stamp(text: Column | str) -> Column:
     return F.when(matches(text, "(?!0000)[0-9]{8}"), iso.try_cast("date"))
 
 
+def is_clock_time(text: Column | str) -> Column:
+    """Whether the text is a twelve-hour time such as ``9:05PM``. False, not null, for a null."""
+    return as_column(text).isNotNull() & matches(text, _CLOCK_PATTERN)
+
+
 def clock_hour(text: Column | str) -> Column:
-    """The hour, 0 to 23, of a twelve-hour time such as ``9:05PM``; null if it is not one."""
+    """The hour, 0 to 23, of a twelve-hour time; null if it is not one."""
     hour = F.substring_index(text, ":", 1).try_cast("int") % 12
     afternoon = F.substring(text, -2, 1).isin("P", "p")
-    return F.when(matches(text, _CLOCK_PATTERN), hour + F.when(afternoon, 12).otherwise(0))
+    return F.when(is_clock_time(text), hour + F.when(afternoon, 12).otherwise(0))
 
 
 def at_clock_time(day: Column | str, text: Column | str) -> Column:

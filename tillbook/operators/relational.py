@@ -41,11 +41,15 @@ def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick)
     return winners.select(*keys, "_winner.*").select(*df.columns)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind ``df``. It runs no job."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the stored data behind ``df`` is within the session's broadcast limit."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= (limit if limit >= 0 else DEFAULT_BROADCAST_BYTES)
+    return estimated_bytes(df) <= (limit if limit >= 0 else DEFAULT_BROADCAST_BYTES)
 
 
 def sized(table: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import clock_hour, fiscal_year, month_of, parse_till_date
+from tillbook.functions.dates import fiscal_year, is_clock_time, month_of
 from tillbook.functions.measures import or_zero, to_cents, to_money, total, total_money
 from tillbook.functions.retail import is_known_customer
 from tillbook.functions.text import parse_digits
@@ -15,8 +15,9 @@ from tillbook.operators.sales.cleaning import (
     BILL,
     first_headers,
     known_customer_sales,
-    line_verdict,
+    line_fault,
 )
+from tillbook.operators.till_dates import keep_dated
 from tillbook.rules import NEW_CUSTOMER, RETURN, SALE, StoreRules
 from tillbook.schemas import MONEY, POSITION
 from tillbook.workspace import materialize
@@ -26,10 +27,11 @@ def quality_report(raw_lines: DataFrame, stores: StoreRules = StoreRules()) -> D
     """For each export and verdict: its rows, their amount, bad times and exact repeats."""
     copies = F.col("count")
     distinct_rows = raw_lines.groupBy(*raw_lines.drop("row_pos").columns).count()
-    return distinct_rows.groupBy("source_file", line_verdict(stores).alias("verdict")).agg(
+    verdict = F.coalesce(line_fault(stores), F.lit("kept"))
+    return distinct_rows.groupBy("source_file", verdict.alias("verdict")).agg(
         total(copies).alias("n_rows"),
         to_money(total(to_cents("amount") * copies)).alias("amount"),
-        total(copies, clock_hour("billtime").isNull()).alias("n_bad_times"),
+        total(copies, ~is_clock_time("billtime")).alias("n_bad_times"),
         total(copies - 1).alias("n_repeats"),
     )
 
@@ -42,7 +44,7 @@ def reconcile_bills(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
         & F.col("billnumber").isNotNull()
     )
     detail = (
-        keep_parsed(numbered, billdate=parse_till_date("billdate"))
+        keep_dated(numbered, "billdate")
         .groupBy(*BILL)
         .agg(F.count("*").alias("n_lines"), total_money("amount").alias("line_amount"))
     )
@@ -73,9 +75,8 @@ def bill_number_gaps(raw_headers: DataFrame) -> DataFrame:
     counted = raw_headers.where(
         F.col("storecode").isNotNull() & F.col("billseries").isin(SALE, RETURN)
     )
-    dated = keep_parsed(counted, billdate=parse_till_date("billdate"))
     numbers = (
-        keep_parsed(dated, number=parse_digits("billnumber"))
+        keep_parsed(keep_dated(counted, "billdate"), number=parse_digits("billnumber"))
         .withColumn("fiscal_year", fiscal_year("billdate"))
         .select(*series, "number")
         .distinct()

@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import clock_hour, month_of, parse_till_date, within
+from tillbook.functions.dates import clock_hour, is_clock_time, month_of, parse_till_date, within
 from tillbook.functions.retail import is_known_customer, store_number
 from tillbook.functions.text import any_of, is_filled
 from tillbook.operators.relational import first_per_key, keep_parsed
+from tillbook.operators.till_dates import keep_dated
 from tillbook.periods import Period, detail_export_name
 from tillbook.rules import NEW_CUSTOMER, RETURN, SALE, StoreRules
 from tillbook.schemas import POSITION
@@ -19,8 +20,6 @@ from tillbook.schemas import POSITION
 # Numbers restart and differ by counter, so a bill needs all three to be identified.
 BILL = ["storecode", "billdate", "billnumber"]
 
-KEPT = "kept"
-
 _MOST_MONTHS_TO_SCREEN = 24
 
 
@@ -33,7 +32,7 @@ def _with_bill_date(raw: DataFrame, period: Period | None) -> DataFrame:
     if period and len(period.months) <= _MOST_MONTHS_TO_SCREEN:
         endings = (f"{month.month}/{month.year:04d}" for month in period.months)
         raw = raw.where(any_of(F.col("billdate").endswith(ending) for ending in endings))
-    dated = keep_parsed(raw, billdate=parse_till_date("billdate"))
+    dated = keep_dated(raw, "billdate")
     return dated.where(within("billdate", period)) if period else dated
 
 
@@ -63,8 +62,8 @@ def clean_lines(
     return typed_lines(raw.where(F.col("storecode").isNotNull()), period, stores)
 
 
-def line_verdict(stores: StoreRules = StoreRules()) -> Column:
-    """The first reason for which :func:`clean_lines` drops a raw line, or ``kept``."""
+def line_fault(stores: StoreRules = StoreRules()) -> Column:
+    """The first reason for which :func:`clean_lines` drops a raw line; null if it is kept."""
     store = F.col("alternatestorecode")
     series = F.col("billseries")
     return (
@@ -73,7 +72,6 @@ def line_verdict(stores: StoreRules = StoreRules()) -> Column:
         .when(store_number(store, stores).isNull(), "bad_store")
         .when(series.isNull() | ~series.isin(SALE, RETURN), "other_series")
         .when(parse_till_date("billdate").isNull(), "bad_date")
-        .otherwise(KEPT)
     )
 
 
@@ -81,10 +79,8 @@ def dropped_lines(
     raw: DataFrame, stores: StoreRules = StoreRules(), need_time: bool = False
 ) -> DataFrame:
     """The raw lines that cleaning drops, with a ``reason``; optionally also those with no time."""
-    verdict = line_verdict(stores)
-    lacks_time = F.lit(need_time) & clock_hour("billtime").isNull()
-    reason = F.coalesce(F.nullif(verdict, F.lit(KEPT)), F.when(lacks_time, "bad_time"))
-    return keep_parsed(raw, reason=reason)
+    untimed = F.when(F.lit(need_time) & ~is_clock_time("billtime"), "bad_time")
+    return keep_parsed(raw, reason=F.coalesce(line_fault(stores), untimed))
 
 
 def in_period(lines: DataFrame, period: Period | None) -> DataFrame:

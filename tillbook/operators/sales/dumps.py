@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_till_date
 from tillbook.functions.measures import or_zero, to_cents, to_money
 from tillbook.functions.text import first_folder
-from tillbook.operators.relational import keep_parsed, lookup
+from tillbook.operators.relational import lookup
+from tillbook.operators.till_dates import keep_dated
 from tillbook.sources.archives import archive_defect
 from tillbook.sources.landing import ABSTRACT, DETAIL, identify_dumps
 
@@ -54,7 +54,7 @@ def snapshot_changes(dumps: DataFrame, rows: DataFrame) -> DataFrame:
     bill = ["storecode", "billdate", "billseries", "billnumber"]
     following = F.lead("file_path").over(Window.partitionBy(*SITE_MONTH).orderBy(*NEWER))
     successors = dumps.select(F.col("file_path").alias("source_file"), following.alias("next_file"))
-    billed = keep_parsed(rows.dropna(subset=bill), billdate=parse_till_date("billdate"))
+    billed = keep_dated(rows.dropna(subset=bill), "billdate")
     sides = lookup(billed, successors, ["source_file"], "inner").select(
         *bill,
         or_zero(to_cents("amount")).alias("cents"),

@@ -103,7 +103,10 @@ def margin_rollup(lines: DataFrame) -> DataFrame:
 def salesperson_ranking(
     lines: DataFrame, labels: DataFrame, generic: LabelRule = GENERIC
 ) -> DataFrame:
-    """Each salesperson's monthly sales and generic share, ranked in the store and in the chain."""
+    """Each salesperson's monthly sales and generic share, ranked in the store and in the chain.
+
+    A store's staff fits one window. The chain's grows with the stores, so it is ranked in blocks.
+    """
     named = sale_lines(lines).where(F.col("salesmanname").isNotNull())
     people = (
         with_label_flags(named, labels, {"is_generic": generic})

@@ -10,11 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import parse_till_date
 from tillbook.functions.measures import or_zero, to_cents, to_money, total, total_money
 from tillbook.functions.retail import store_number
 from tillbook.operators.relational import first_per_key, keep_parsed, outer_join_all
 from tillbook.operators.sales.cleaning import in_period, sale_lines
+from tillbook.operators.till_dates import keep_dated
 from tillbook.periods import Period
 from tillbook.rules import StoreRules
 
@@ -83,7 +83,7 @@ def expiry_risk(batches: DataFrame, lines: DataFrame, pace: Period, as_of: date)
     """
     in_stock = _shelved(batches).where(F.col("stock") > 0)
     lots = (
-        keep_parsed(in_stock, expirydate=parse_till_date("expirydate"))
+        keep_dated(in_stock, "expirydate")
         .groupBy(*SHELF, "expirydate")
         .agg(total("stock").alias("stock"))
     )

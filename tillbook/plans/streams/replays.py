@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.ledger.documents import document_summaries
 from tillbook.plans.inputs import Tables
 from tillbook.schemas import POSITION
+from tillbook.sources.files import stream_bytes
+from tillbook.sources.landing import DUMPS
 from tillbook.streaming import dumps, ledger, sales
 from tillbook.streaming.replay import Replay
 from tillbook.workspace import output_root
@@ -128,12 +130,19 @@ def refresh_on_drop(
     spark: SparkSession,
     data_dir: str,
     *,
+    landing_dir: str | None = None,
     output_dir: str | None = None,
     deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """Each site's hourly report per month, refreshed whenever a newer dump arrives."""
+    """Each site's hourly report per month, refreshed whenever a newer dump arrives.
+
+    With a ``landing_dir``, that folder tree is the inbox. Use the same one in every run.
+    """
     replay = _replay(spark, output_dir, "dump_hours", deliveries)
-    files = _whole(replay, data_dir, "landing_files", together="file_path")
+    if landing_dir:
+        files = stream_bytes(spark, landing_dir, DUMPS)
+    else:
+        files = _whole(replay, data_dir, "landing_files", together="file_path")
     report = replay.play(dumps.live_dump_report(files, replay.folder))
     key = ["site", "report_month", "alternatestorecode", "billdate", "cat"]
     return report.select(*key, "dump_date", "billnumber", "amount")

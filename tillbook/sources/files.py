@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillbook import storage
 from tillbook.functions.measures import or_zero
@@ -15,6 +16,7 @@ from tillbook.operators.relational import keep_parsed, lookup
 from tillbook.workspace import materialize
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # Spark hides names that start with a dot or an underscore, and cannot open one with a colon.
 # Restored files have these private-use characters in their place, and scans turn them back.
@@ -38,39 +40,56 @@ class FileSet:
         return path.like(re.sub(r"\*|\{.*?\}|\[.*?\]", "%", f"{self.folders}/*{self.names}"))
 
 
-def _load(
-    spark: SparkSession, reader: DataFrameReader, root: str, files: FileSet
-) -> tuple[DataFrame, str]:
-    """The files' contents with their ``location``, and a pattern for the root's part of that."""
+def _existing(spark: SparkSession, root: str) -> str:
     root = storage.qualified(spark, root)
     if not storage.exists(spark, root):
         raise FileNotFoundError(root)
-    depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")
-    root_pattern = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/"
+    return root
+
+
+def _located(
+    reader: DataFrameReader | DataStreamReader, folders: str | list[str], files: FileSet
+) -> DataFrame:
+    contents = reader.options(recursiveFileLookup=True, pathGlobFilter=files.names).load(folders)
+    return contents.withColumn("location", F.col("_metadata.file_path"))
+
+
+def _load(spark: SparkSession, reader: DataFrameReader, root: str, files: FileSet) -> DataFrame:
+    """The files' contents with their ``location``. It is no error if no folder matches."""
     folders = f"{root}/{files.folders}"
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter=files.names)
-    contents = reader.load([folders] if storage.count_matches(spark, folders) else [])
-    return contents.withColumn("location", F.col("_metadata.file_path")), root_pattern
+    return _located(reader, [folders] if storage.count_matches(spark, folders) else [], files)
 
 
-def _relative(located: DataFrame, root_pattern: str, files: FileSet, name: str) -> DataFrame:
+def _relative(located: DataFrame, root: str, files: FileSet, name: str) -> DataFrame:
     """Add the path below the root as ``name``, and drop files that lie too deep for the set."""
-    path = unescape_path(F.regexp_replace("location", root_pattern, ""))
-    path = F.translate(path, "".join(STAND_INS.values()), "".join(STAND_INS))
+    depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")
+    below_root = F.regexp_replace("location", rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/", "")
+    path = F.translate(unescape_path(below_root), "".join(STAND_INS.values()), "".join(STAND_INS))
     in_set = F.lit(files.nested) | (F.size(F.split(path, "/")) == files.folders.count("/") + 2)
     return keep_parsed(located, **{name: F.when(in_set, path)})
 
 
-def scan_bytes(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
-    """One row per file: ``file_path`` below the root, ``arrived_at`` and ``file_bytes``."""
-    contents, root_pattern = _load(spark, spark.read.format("binaryFile"), root, files)
-    return _relative(contents, root_pattern, files, "file_path").select(
+def _whole_files(located: DataFrame, root: str, files: FileSet) -> DataFrame:
+    return _relative(located, root, files, "file_path").select(
         "file_path",
         F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
+def scan_bytes(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
+    """One row per file: ``file_path`` below the root, ``arrived_at`` and ``file_bytes``."""
+    root = _existing(spark, root)
+    return _whole_files(_load(spark, spark.read.format("binaryFile"), root, files), root, files)
+
+
+def stream_bytes(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
+    """The rows of :func:`scan_bytes` as files appear. Each is read once, so must appear whole."""
+    root = _existing(spark, root)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    return _whole_files(_located(reader, f"{root}/{files.folders}", files), root, files)
+
+
 def scan_lines(
     spark: SparkSession, root: str, files: FileSet, folders_as_files: bool = False
 ) -> DataFrame:
@@ -83,9 +102,9 @@ def scan_lines(
 
     With ``folders_as_files``, the numbered part files of a folder are read as one file.
     """
+    root = _existing(spark, root)
     reader = spark.read.format("text").option("lineSep", "\n")
-    contents, root_pattern = _load(spark, reader, root, files)
-    lines = contents.select(
+    lines = _load(spark, reader, root, files).select(
         "location",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
@@ -96,7 +115,7 @@ def scan_lines(
     counts = lines.groupBy("location", "split").agg(
         F.count("*").alias("n_lines"), F.min("serial").alias("first_serial")
     )
-    splits = _relative(counts, root_pattern, files, "source_file")
+    splits = _relative(counts, root, files, "source_file")
     if folders_as_files:
         splits = splits.withColumn("source_file", _folder_of("source_file"))
     earlier = (

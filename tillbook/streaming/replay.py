@@ -38,7 +38,7 @@ class Replay:
             table: storage.names_matching(self.spark, f"{self.folder}/waiting/{table}/delivery=*")
             for table in self._tables
         }
-        for turn in range(max(1, *map(len, waiting.values()))):
+        for turn in range(max([1, *map(len, waiting.values())])):
             for table, deliveries in waiting.items():
                 if turn < len(deliveries):
                     self._deliver(f"{table}/{deliveries[turn]}")

@@ -133,7 +133,7 @@ def test_csv_exports_become_input_tables(spark, tmp_path, table, files, columns,
 
 
 def test_any_text_survives_a_report(spark, tmp_path):
-    letters = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t"]
+    letters = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "\0"]
     texts = [None, *("".join(p) for n in range(4) for p in itertools.product(letters, repeat=n))]
     rows = [(text, number, text) for number, text in enumerate(texts)]
     report = spark.createDataFrame(rows, "first string, number long, last string")

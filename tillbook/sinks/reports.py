@@ -14,7 +14,7 @@ from tillbook.schemas import record
 
 MONTH_FOLDERS = ["report_year", "report_month"]
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 # Spark reads both an empty cell and a quoted empty string as null, unless null is given another
 # spelling. No report holds this one, so on reading, only the unquoted empty cells become null.

@@ -42,6 +42,7 @@ def read_exports(
 
     Ledgers must be in subfolders named for their layouts, and the books' name lists in subfolders
     named for their kinds. Those lists do not say when they were exported, hence ``exported_on``.
+    Product lists and the stocking policy go by line order, so each should be a single file.
     """
     if table == "book_masters" and exported_on is None:
         raise ValueError("the name lists need the date on which they were exported")

@@ -10,7 +10,7 @@ from tillbook.functions.measures import or_zero, to_cents, to_money, total, tota
 from tillbook.functions.retail import is_known_customer
 from tillbook.functions.text import parse_digits
 from tillbook.operators.relational import as_of_join, keep_parsed, last_per_key, lookup
-from tillbook.operators.running import running_by_position, running_max
+from tillbook.operators.running import running_by_order, running_max
 from tillbook.operators.sales.cleaning import (
     BILL,
     first_headers,
@@ -69,7 +69,8 @@ def reconcile_bills(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
 def bill_number_gaps(raw_headers: DataFrame) -> DataFrame:
     """Runs of numbers that are missing inside a counter's series, which restarts each fiscal year.
 
-    A gap is one row however long it is, so a mistyped huge number costs nothing.
+    A gap is one row however long it is, so a mistyped huge number costs nothing. A series is cut
+    into even blocks however its numbers are scattered.
     """
     series = ["storecode", "billseries", "fiscal_year"]
     counted = raw_headers.where(
@@ -81,8 +82,8 @@ def bill_number_gaps(raw_headers: DataFrame) -> DataFrame:
         .select(*series, "number")
         .distinct()
     )
-    neighbours = running_by_position(
-        numbers, series, "number", {"previous": running_max("number")}, include_current=False
+    neighbours = running_by_order(
+        numbers, series, ["number"], {"previous": running_max("number")}, include_current=False
     )
     number, previous = F.col("number"), F.col("previous")
     return neighbours.where(number - previous > 1).select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import total
+from tillbook.learning.linear import linear_term
 from tillbook.operators.relational import lookup
 from tillbook.operators.sales.cleaning import in_period
 from tillbook.operators.stock.movement import STORE_PRODUCT, units_sold
@@ -42,7 +43,7 @@ def _examples(series: DataFrame, target: int) -> DataFrame:
     stores = pairs.groupBy("alternatestorecode").agg(F.sum("pace").alias("store_pace"))
     typical = F.col("product_pace") * F.col("store_pace") / pairs.agg(F.sum("pace")).scalar()
     described = lookup(lookup(pairs, products, ["productcode"]), stores, ["alternatestorecode"])
-    return described.withColumn("features", array_to_vector(F.array("pace", "last_qty", typical)))
+    return described.withColumn("inputs", F.array("pace", "last_qty", typical))
 
 
 def demand_forecast(lines: DataFrame, month: date) -> DataFrame:
@@ -60,9 +61,9 @@ def demand_forecast(lines: DataFrame, month: date) -> DataFrame:
 
     least, most = training.agg(F.min("actual_qty"), F.max("actual_qty")).first()
     if least == most:
-        predicted = current.withColumn("prediction", F.col("pace"))
+        forecast = F.col("pace")
     else:
         regression = LinearRegression(labelCol="actual_qty", regParam=0.1, solver="normal")
-        predicted = regression.fit(training).transform(current)
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast_qty")
-    return predicted.select(*STORE_PRODUCT, "last_qty", "actual_qty", forecast)
+        model = regression.fit(training.withColumn("features", array_to_vector(F.col("inputs"))))
+        forecast = F.greatest(linear_term(model, "inputs"), F.lit(0.0))
+    return current.select(*STORE_PRODUCT, "last_qty", "actual_qty", forecast.alias("forecast_qty"))

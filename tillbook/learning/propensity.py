@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import to_cents, total
+from tillbook.learning.linear import linear_term
 from tillbook.operators.sales.cleaning import in_period, known_customer_sales
 from tillbook.operators.sales.repeat import STORE_CUSTOMER
 from tillbook.periods import Period, month_start
@@ -29,7 +30,7 @@ def _examples(visits: DataFrame, month: date) -> DataFrame:
     recent = (day >= month_start(month, -HISTORY_MONTHS)) & (day < opening)
     last_date = F.max(F.when(recent, day))
     days_away = F.datediff(opening, last_date)
-    features = F.array(
+    inputs = F.array(
         days_away / 30,
         F.log1p(days_away),
         F.datediff(last_date, F.min(F.when(recent, day))) / 30,
@@ -40,11 +41,9 @@ def _examples(visits: DataFrame, month: date) -> DataFrame:
     customers = visits.groupBy(*STORE_CUSTOMER).agg(
         last_date.alias("last_date"),
         F.max(F.col("month") == month).alias("came_back"),
-        features.alias("features"),
-    )
-    return customers.dropna(subset="last_date").withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("came_back").cast("int")}
+        inputs.alias("inputs"),
     )
+    return customers.dropna(subset="last_date")
 
 
 def repeat_propensity(lines: DataFrame, month: date) -> DataFrame:
@@ -60,13 +59,14 @@ def repeat_propensity(lines: DataFrame, month: date) -> DataFrame:
     )
     visits = materialize(visits, "visits")
     training = materialize(_examples(visits, month_start(month, -1)), "examples")
-    current = _examples(visits, month)
 
     examples, returned = training.agg(F.count("*"), F.count_if("came_back")).first()
     if 0 < returned < examples:
-        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
-        probability = vector_to_array(F.col("probability"))[1]
-        scored = model.transform(current).withColumn("score", probability)
+        labelled = training.withColumns(
+            {"features": array_to_vector(F.col("inputs")), "label": F.col("came_back").cast("int")}
+        )
+        model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
+        score = 1 / (1 + F.exp(-linear_term(model, "inputs")))
     else:
-        scored = current.withColumn("score", F.lit((returned + 1) / (examples + 2)))
-    return scored.select(*STORE_CUSTOMER, "last_date", "came_back", "score")
+        score = F.lit((returned + 1) / (examples + 2))
+    return _examples(visits, month).withColumn("score", score).drop("inputs")

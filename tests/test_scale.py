@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.odd_tables import zipped
 from tillbook import storage, workspace
 from tillbook.operators.ledger.layouts import PURCHASES
 from tillbook.operators.ledger.segments import segment
@@ -17,6 +18,10 @@ from tillbook.plans.inputs import REPORT_PERIOD, Tables
 from tillbook.plans.intake.facts import clean_sales_lines
 from tillbook.plans.ledger.controls import party_balances
 from tillbook.plans.reports.salespeople import offer_sales
+from tillbook.schemas import POLICY_COLUMNS
+from tillbook.sources.archives import unzip
+from tillbook.sources.csv_lines import parse_headed
+from tillbook.sources.files import FileSet, scan_lines
 
 
 @pytest.fixture(autouse=True)
@@ -51,6 +56,33 @@ def test_ledger_rows_are_shuffled_by_block_and_without_their_cells(spark, odd_da
     assert by_block and "cells#" not in text[: by_block.start()]
 
 
+def test_paths_are_decoded_per_file_and_lines_are_split_once(spark, tmp_path):
+    (tmp_path / "policy.csv").write_text("StoreCode,MinStock\n1,2\n")
+    lines = scan_lines(spark, str(tmp_path.parent), FileSet(tmp_path.name))
+    rows = parse_headed(lines, POLICY_COLUMNS).rows.where("storecode > 0 AND minstock > 0")
+    filters = re.findall(r" Filter .*", plan(rows))
+    assert filters and not any(re.search("decode|split\\(|lambda", one) for one in filters)
+
+
+def test_a_large_archive_is_parsed_by_many_tasks(spark):
+    content = zipped(dump=b"a line\n" * 10_000)
+    archive = spark.createDataFrame([("a.zip", content)], ["file_path", "file_bytes"]).coalesce(1)
+    tasks = unzip(archive, block_bytes=100).lines.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= spark.sparkContext.defaultParallelism // 2
+
+
+def test_no_task_gets_much_of_one_long_ledger(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(20_000).select(
+        F.lit("purchase_a/all.csv").alias("source_file"),
+        F.col("id").alias("row_pos"),
+        F.lit(["1-Jun-23", "Eko", "", "B1", "1"]).alias("cells"),
+    )
+    owned = segment(rows, block_rows=100).select(F.spark_partition_id().alias("task"), "header_pos")
+    loads = [count for _, count in owned.groupBy("task").agg(F.count("header_pos")).collect()]
+    assert sum(loads) == 20_000 and max(loads) < 5_000
+
+
 def test_document_totals_gather_no_lines(spark, odd_data):
     assert "collect_list" not in plan(party_balances(spark, odd_data))
 

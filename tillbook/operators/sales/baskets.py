@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero, total
 from tillbook.operators.graphs import weighted_pagerank
-from tillbook.operators.relational import lookup, spread_out
+from tillbook.operators.relational import keep_parsed, lookup, spread_out
 from tillbook.operators.sales.cleaning import BILL, sale_lines
 from tillbook.workspace import materialize
 
@@ -118,7 +118,7 @@ def frequent_sets(
         allowed = levels[-1].groupBy(F.array(*prefix).alias("members"))
         allowed = allowed.agg(F.collect_list(last).alias("allowed"))
         promising = lookup(branches.where(F.size("tail") > 1), allowed, ["members"], "inner")
-        branches = _grow(promising.withColumn("tail", _only("tail", "allowed")))
+        branches = _grow(keep_parsed(promising, tail=_only("tail", "allowed")))
         frequent = _count_extensions(branches, size).where(F.col("baskets") >= enough)
         levels.append(materialize(frequent, "frequent-sets"))
 

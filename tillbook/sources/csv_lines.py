@@ -50,10 +50,9 @@ def parse_headed(
     """
     wanted = F.lit([(titles or {}).get(name, name) for name in columns.names])
     places = F.transform(wanted, lambda title: (F.array_position("titles", title) - 1).cast("int"))
-    headers = (
-        lines.where(F.col("row_pos") == preamble + 1)
-        .withColumn("titles", split_cells(ascii_lower(F.replace("line_text", F.lit(" ")))))
-        .select("source_file", F.size("titles").alias("header_cells"), places.alias("places"))
+    normalized = split_cells(ascii_lower(F.replace("line_text", F.lit(" "))))
+    headers = keep_parsed(lines.where(F.col("row_pos") == preamble + 1), titles=normalized).select(
+        "source_file", F.size("titles").alias("header_cells"), places.alias("places")
     )
     body = lookup(lines_after(lines, preamble + 1), headers, ["source_file"], "inner")
     body = keep_parsed(body, cells=split_cells("line_text"))

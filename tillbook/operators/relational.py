@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tillbook.workspace import materialize
 
-# The limit where automatic broadcasts are switched off. A limit of 0 forbids these ones too.
-DEFAULT_BROADCAST_BYTES = 10 * 1024 * 1024
-
 
 def keep_parsed(df: DataFrame, **parsed: Column) -> DataFrame:
     """Set columns to the result of a costly parse, and drop the rows where it gives null.
@@ -47,9 +44,9 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the stored data behind ``df`` is within the session's broadcast limit."""
+    """Whether the stored data behind ``df`` is within the session's broadcast limit, if any."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= (limit if limit >= 0 else DEFAULT_BROADCAST_BYTES)
+    return estimated_bytes(df) <= limit
 
 
 def sized(table: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from tillbook.sources.files import STAND_INS, FileSet, scan_lines
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
+def open_root(root: str) -> tuple[fs.FileSystem, str]:
+    """A task's way to a qualified path. PyArrow takes credentials from the task's environment."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
@@ -42,7 +43,7 @@ def restore_files(files: DataFrame, root: str) -> None:
     storage.make_folder(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, top = _open_root(root)
+        target, top = open_root(root)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
                 place = f"{top}/{_safe_path(path)}"

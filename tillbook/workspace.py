@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -18,6 +18,7 @@ from tillbook import storage
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -47,7 +48,11 @@ def _scratch_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing uses yet. It lasts as long as the application."""
-    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return _unused_path(_scratch_folder(spark), label)
+
+
+def _unused_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
@@ -66,16 +71,50 @@ def output_root(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "output")
 
 
-def materialize(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    df: DataFrame,
+    label: str,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Compute ``df`` now and return it as read back from shared storage.
 
     Unlike a cache, the copy survives lost executors and cuts lineage. Later steps also see its
-    true size, read only the columns they need, and split it evenly over tasks.
+    true size, read only the columns they need, and split it evenly over tasks. ``options`` go to
+    the Parquet writer.
+    """
+    return _store(df, scratch_path(df.sparkSession, label), partition_by, options)
+
+
+def _store(
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    df.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def working_space(spark: SparkSession, label: str) -> Iterator[Callable[..., DataFrame]]:
+    """For a job of many steps. Gives a function that stores a result to outlast the block.
+
+    Whatever else is materialized inside goes when the block ends, and each step's shuffle files go
+    as soon as the step is stored, instead of whenever Spark next collects garbage.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = _scratch_folder(spark)
+
+    def keep(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        return _store(df, _unused_path(folder, label), options=options)
+
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        with short_lived_scratch(spark):
+            yield keep
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -1,9 +1,10 @@
-"""DataFrame helpers that spare the texts a shuffle."""
+"""DataFrame helpers that several operators share."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 # Parquet options for tables whose single cells hold megabytes, to keep pages and row groups small.
 LARGE_CELLS = {
@@ -35,5 +36,11 @@ def _bit(hashed: Column, shift: int) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
+def cogroup(one: DataFrame, other: DataFrame, key: str) -> PandasCogroupedOps:
+    """Pair the groups of two frames that may stem from the same table."""
+    one, other = (df.toDF(*df.columns).groupBy(F.col(key)) for df in (one, other))
+    return one.cogroup(other)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

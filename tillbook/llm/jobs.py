@@ -9,8 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm import bpe, phrase_index, sharding, token_files, toxicity, urls
+from tillbook.llm import (
+    bpe,
+    katz,
+    phrase_index,
+    repeats,
+    sharding,
+    token_files,
+    toxicity,
+    urls,
+    word_ids,
+)
+from tillbook.llm.near_duplicates import Similarity, near_duplicates
 from tillbook.llm.pieces import read_tokenizer
+from tillbook.llm.similar_vectors import similar_vectors
 from tillbook.sources.tables import table_path
 from tillbook.workspace import output_root
 
@@ -99,6 +111,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where a link is 80 per cent of four-word shingles in common."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates(docs, Similarity(shingle_words=4))
+
+
 def document_shards(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 64
 ) -> DataFrame:
@@ -110,6 +128,38 @@ def document_shards(
     return stored.select("doc_id", "slot", "shard", size.alias("n_bytes"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every passage of 200 bytes that occurs twice is removed."""
+    report = repeats.repeat_report(read_corpus_table(spark, data_dir, "documents"))
+    return report.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each document's log10 probability under a model learnt from six sevenths of the corpus."""
+    corpus = word_ids.encode(read_corpus_table(spark, data_dir, "documents"), ~_in_fold(2, 7))
+    model = katz.train(corpus, order)
+    return katz.score(corpus, model).select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each embedding and its number of links, at a cosine of 0.95 or more."""
+    return similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

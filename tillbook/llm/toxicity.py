@@ -5,8 +5,8 @@ document, which is a word with the breaks on both sides, is compressed with each
 flagged if the toxic dictionary makes it shorter by a margin of some bytes. A compressor matches
 parts of words too, so it also flags forms that it never saw.
 
-The margin, and how dense the flags must be in a document or in one passage of it, are calibrated on
-all labelled documents.
+A document is judged by its worst passages. The margin, and how many flags make a passage toxic, are
+calibrated on all labelled documents.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import Memo, lists, mix, reduce_lists
+from tillbook.llm.arrays import Memo, mix, reduce_lists
 from tillbook.llm.frames import screen
 from tillbook.llm.texts import (
     NON_ALPHANUMERIC,
@@ -32,7 +32,7 @@ from tillbook.llm.texts import (
 )
 
 MARGINS = (2, 3, 4, 5)
-PASSAGE_WINDOWS = 200
+PASSAGE_WINDOWS = (200, 1000)
 
 _EXCERPT_BYTES = 16 << 10
 _DICTIONARY_WINDOWS = 4000
@@ -52,8 +52,7 @@ class Dictionaries:
     ordinary: bytes
 
     def evidence(self, text: Column | str, margins: Sequence[int]) -> Column:
-        """For each margin, the logarithms of the flags in all and in the worst passage, and of
-        the text's length."""
+        """For each margin, logarithms of the length and of the flags in the worst passages."""
         contents = self.toxic, self.ordinary
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -63,9 +62,8 @@ class Dictionaries:
                 for part in text_slices(texts):
                     words = split_words(texts[part], NON_ALPHANUMERIC)
                     saved = savings(words.vocabulary).to_numpy()[words.codes]
-                    found = np.hstack([_features(saved >= m, words.lengths) for m in margins])
-                    by_margin = lists(found.ravel(), np.full(len(found) * len(margins), 3))
-                    yield lists(by_margin, np.full(len(found), len(margins)))
+                    found = [_features(saved >= margin, words.lengths) for margin in margins]
+                    yield pa.array(np.stack(found, axis=1).tolist())
 
         return F.arrow_udf(measure, "array<array<double>>")(text_bytes(text))
 
@@ -135,12 +133,14 @@ def _compressor(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
 
 
 def _features(flagged: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    flags = reduce_lists(np.add, flagged, lengths)
-    places = np.flatnonzero(flagged)
-    passage_ends = np.minimum(places + PASSAGE_WINDOWS, np.repeat(np.cumsum(lengths), flags))
-    in_passage = np.searchsorted(places, passage_ends) - np.arange(len(places))
-    worst = reduce_lists(np.maximum, in_passage, flags)
-    return np.log1p(np.column_stack([flags, worst, lengths / PASSAGE_WINDOWS]))
+    """Length counts only up to the longest passage, so clean text cannot drown a toxic one."""
+    flags, places = reduce_lists(np.add, flagged, lengths), np.flatnonzero(flagged)
+    text_ends = np.repeat(np.cumsum(lengths), flags)
+    features = [np.minimum(lengths, max(PASSAGE_WINDOWS)) / min(PASSAGE_WINDOWS)]
+    for windows in PASSAGE_WINDOWS:
+        beyond = np.searchsorted(places, np.minimum(places + windows, text_ends))
+        features.append(reduce_lists(np.maximum, beyond - np.arange(len(places)), flags))
+    return np.log1p(np.column_stack(features))
 
 
 def _sample(texts: DataFrame, marks: DataFrame, documents: int, size: int) -> pa.Table:

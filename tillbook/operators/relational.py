@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.workspace import materialize
 
+_FILTER_WORDS = 1 << 20
+
 
 def keep_parsed(df: DataFrame, **parsed: Column) -> DataFrame:
     """Set columns to the result of a costly parse, and drop the rows where it gives null.
@@ -32,9 +35,9 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return _one_per_key(df, keys, order, F.max)
 
 
-def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _one_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], best) -> DataFrame:
     rest = [name for name in df.columns if name not in (*keys, *order)]
-    winners = df.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("_winner"))
+    winners = df.groupBy(*keys).agg(best(F.struct(*order, *rest)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*df.columns)
 
 
@@ -43,10 +46,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the stored data behind ``df`` is within the session's broadcast limit, if any."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= _broadcast_limit(df)
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -67,6 +73,32 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return facts.join(sized(table), list(keys), how)
 
 
+def screen(facts: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
+    """Drop most facts whose key is not listed, without a shuffle. An exact join must follow.
+
+    It broadcasts a Bloom filter of at most 2**20 rows however long the list is, or does nothing if
+    broadcasts are switched off. The keys must have the same types on both sides.
+    """
+    if _broadcast_limit(facts) <= 0:
+        return facts
+    hashed = F.xxhash64(*keys)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.pmod(hashed, F.lit(_FILTER_WORDS)), bit(32).bitwiseOR(bit(48))
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    present = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return facts.join(F.broadcast(words), present, "left_semi")
+
+
+def pick(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner :func:`lookup` that matches few of many wide facts; it spares the rest a shuffle."""
+    table = sized(table)
+    return (facts if fits_broadcast(table) else screen(facts, table, *keys)).join(table, list(keys))
+
+
 def flag_members(facts: DataFrame, members: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a boolean saying whether a row's key is listed. Null keys never are."""
     listed = members.select(*keys).dropna().distinct().withColumn(flag, F.lit(True))
@@ -114,11 +146,28 @@ def spread_out(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
+def is_first_of_task() -> Column:
+    """The low 33 bits of this id count a task's rows."""
+    return F.monotonically_increasing_id() % (1 << 33) == 0
+
+
 def batch_number(key: str, batches: int) -> Column:
     """Deals rows out evenly over numbered batches, keeping those with equal keys together."""
     return F.pmod(F.xxhash64(key), F.lit(batches))
 
 
+def key_ranges(df: DataFrame, key: str, count: int) -> list[Column]:
+    """Tests that cut a non-null key, such as a file's name, into up to ``count`` rising ranges.
+
+    Unlike a test on a hash, they reach the scan, which skips the row groups of the other ranges.
+    """
+    number = F.ntile(count).over(Window.orderBy(key))
+    numbered = df.select(key).distinct().withColumn("range", number)
+    starts = sorted(numbered.groupBy("range").agg(F.min(key).cast("string")).collect())[1:]
+    reached = [F.col(key) >= F.lit(start).cast(df.schema[key].dataType) for _, start in starts]
+    return [here & ~beyond for here, beyond in pairwise([F.lit(True), *reached, F.lit(False)])]
+
+
 def ordered_head(df: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
     """The first rows in ``order``, numbered by ``row_no``. Each task keeps only that many."""
     row_no = F.row_number().over(Window.orderBy(*order))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -37,6 +38,27 @@ def names_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getName() for found in files.globStatus(location) or ())
 
 
+class FileInfo(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
+def walk(spark: SparkSession, root: str) -> Iterator[FileInfo]:
+    """Every file at any depth, by its path below ``root``; hidden and empty ones too."""
+    files, location = _resolve(spark, root)
+    folders = [("", location)]
+    while folders:
+        prefix, folder = folders.pop()
+        for entry in files.listStatus(folder):
+            place = entry.getPath()
+            path = prefix + place.getName()
+            if entry.isDirectory():
+                folders.append((f"{path}/", place))
+            else:
+                yield FileInfo(path, entry.getLen(), entry.getModificationTime())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _resolve(spark, path)
     files.mkdirs(location)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from itertools import cycle
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -96,6 +97,17 @@ def _store(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def rounds(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """Like :func:`materialize`, for results that each need only the one before. Two are kept."""
+    paths = cycle([scratch_path(spark, label), scratch_path(spark, label)])
+
+    def store(df: DataFrame) -> DataFrame:
+        df.write.parquet(path := next(paths), mode="overwrite")
+        return spark.read.schema(df.schema).parquet(path)
+
+    return store
+
+
 @contextmanager
 def working_space(spark: SparkSession, label: str) -> Iterator[Callable[..., DataFrame]]:
     """For a job of many steps. Gives a function that stores a result to outlast the block.

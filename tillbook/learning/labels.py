@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +19,12 @@ HOLD_OUT_EVERY = 5
 
 # The share of cost in a product's price is cut into this many steps, at several resolutions.
 _COST_SHARE_STEPS = (3, 5, 8, 13, 20)
-_VOCABULARY = 1 << 15
+# Every term counts, hashed to one of this many weights per label.
+_HASHED_FEATURES = 1 << 14
 
 
 def _describe_products(lines: DataFrame) -> DataFrame:
-    """Each sold product as ``terms``: its usual name's words, its department and cost share."""
+    """Each sold product as ``terms``: all its names' words, its departments and cost share."""
     costed = (F.col("basevalue") > 0) & (F.col("costofsale") >= 0)
     spellings = (
         sale_lines(lines)
@@ -35,17 +36,23 @@ def _describe_products(lines: DataFrame) -> DataFrame:
             total(to_cents("basevalue"), costed).alias("price"),
         )
     )
-    products = spellings.groupBy("productcode").agg(
-        F.max(F.struct("n_lines", "productname", "department")).alias("usual"),
-        ratio(F.sum("cost"), F.sum("price")).alias("cost_share"),
+    words = F.split(F.lower(F.coalesce("productname", F.lit(""))), r"[^\p{L}\p{M}]+")
+    department = F.concat_ws("=", F.lit("department"), "department")
+    terms = F.posexplode(F.array_prepend(F.array_remove(words, ""), department))
+    once = F.col("pos") == 0
+    products = (
+        spellings.select("*", terms)
+        .groupBy("productcode")
+        .agg(
+            F.collect_set("col").alias("terms"),
+            ratio(total("cost", once), total("price", once)).alias("cost_share"),
+        )
     )
-    words = F.split(F.lower(F.coalesce("usual.productname", F.lit(""))), r"[^\p{L}\p{M}]+")
-    facts = [F.concat_ws("=", F.lit("department"), "usual.department")] + [
+    shares = [
         F.concat_ws("=", F.lit(f"cost/{steps}"), F.floor(F.col("cost_share") * steps))
         for steps in _COST_SHARE_STEPS
     ]
-    terms = F.array_union(F.array_remove(words, ""), F.array(*facts))
-    return products.select("productcode", terms.alias("terms"))
+    return products.select("productcode", F.concat("terms", F.array(*shares)).alias("terms"))
 
 
 def predict_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:
@@ -73,8 +80,7 @@ def predict_labels(lines: DataFrame, labels: DataFrame) -> DataFrame:
         only_label = F.lit(known[0] if known else None).cast("string")
         predicted = products.withColumn("predicted_label", only_label)
     else:
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY)
-        vectors = counter.fit(training)
+        vectors = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
         regression = LogisticRegression(regParam=0.001, standardization=False, maxIter=30)
         model = regression.fit(indexer.transform(vectors.transform(training)))
         names = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=known)

@@ -16,15 +16,16 @@ from tillbook.workspace import materialize
 _SHRINKAGE = 20
 
 
-def _companions(history: DataFrame, products: DataFrame, neighbours: int) -> DataFrame:
-    """The model: each product's nearest neighbours, weighted by how often they come with it."""
+def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
+    """The model: all products linked with each one, weighted by how often they come with it.
+
+    The weight is squared, so that one close companion outweighs many chance ones.
+    """
     pairs = shared_pairs(distinct_baskets(history), min_baskets=2).toDF("one", "other", "baskets")
     edges = both_directions(pairs).withColumnRenamed("node", "productcode")
-    nearest = Window.partitionBy("productcode").orderBy(F.desc("baskets"), "neighbour")
-    weight = F.col("baskets") / (F.col("buyers") + _SHRINKAGE)
+    weight = (F.col("baskets") / (F.col("buyers") + _SHRINKAGE)) ** 2
     return (
-        lookup(edges.withColumn("place", F.row_number().over(nearest)), products, ["productcode"])
-        .where(F.col("place") <= neighbours)
+        lookup(edges, products, ["productcode"])
         .groupBy("productcode")
         .agg(F.collect_list(F.struct("neighbour", weight.alias("weight"))).alias("companions"))
     )
@@ -37,7 +38,7 @@ def _best_sellers(owned: DataFrame, products: DataFrame, picks: int) -> DataFram
     return lookup(customers.withColumn("popularity", places), products, ["popularity"], "inner")
 
 
-def recommend(lines: DataFrame, picks: int = 5, neighbours: int = 10) -> DataFrame:
+def recommend(lines: DataFrame, picks: int = 5) -> DataFrame:
     """For each known customer, the best ``picks`` products that they have not bought yet.
 
     An item-to-item neighbour model scores the companions of what the customer bought. Best sellers
@@ -55,14 +56,19 @@ def recommend(lines: DataFrame, picks: int = 5, neighbours: int = 10) -> DataFra
     )
     products = materialize(products, "popularity")
 
-    companions = lookup(owned, _companions(history, products, neighbours), ["productcode"], "inner")
+    linked = lookup(owned, _companions(history, products), ["productcode"])
+    fillers = _best_sellers(owned, products, picks).drop("count", "buyers")
+    # A customer's rows are brought together while still few, and unfolded and added up in place.
+    gathered = linked.withColumn("owned", F.lit(True)).unionByName(fillers, True)
+    itself = F.struct(F.col("productcode").alias("neighbour"), F.lit(None).alias("weight"))
+    unfolded = F.inline(F.array_append(F.coalesce("companions", F.array()), itself))
     evidence = (
-        companions.select("customercode", F.inline("companions").alias("productcode", "weight"))
-        .unionByName(_best_sellers(owned, products, picks).drop("count", "buyers"), True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), True)
+        gathered.repartition("customercode")
+        .select("customercode", "owned", "popularity", unfolded.alias("productcode", "weight"))
+        .withColumns({n: F.when(F.isnull("weight"), F.col(n)) for n in ("owned", "popularity")})
     )
     candidates = evidence.groupBy("customercode", "productcode").agg(
-        F.round(F.sum("weight"), 9).alias("score"),
+        F.sum("weight").cast("float").alias("score"),
         F.min("popularity").alias("popularity"),
         F.count("owned").alias("owned"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, edit_distance, stated, values
 from tillbook.operators import relational, running
 from tillbook.operators.graphs import connected_components, weighted_pagerank
-from tillbook.operators.spelling import near_matches
+from tillbook.operators.sales.baskets import bundle_pairs, shared_pairs
+from tillbook.operators.spelling import candidates, near_matches
 from tillbook.operators.till_dates import keep_dated
 from tillbook.plans.inputs import Tables
 
@@ -70,11 +72,10 @@ def test_members_listed_twice_or_as_null_change_nothing(spark):
     assert values(flagged) == [(None, False), (1, True), (2, False)]
 
 
-@pytest.mark.parametrize("lookup_from_bytes", [0, 1 << 40])
-def test_dates_are_the_same_whether_looked_up_or_parsed(spark, odd_data, lookup_from_bytes):
+def test_only_real_dates_are_kept(spark, odd_data):
     texts = Tables(spark, odd_data)["sales_detail"].select("source_file", "row_pos", "billdate")
     valid = "SELECT source_file, row_pos, billdate FROM result WHERE billdate IS NOT NULL"
-    dated = keep_dated(texts, "billdate", lookup_from_bytes)
+    dated = keep_dated(texts, "billdate")
     assert_same_rows(dated, stated(odd_data, "typed_lines", valid))
 
 
@@ -129,3 +130,33 @@ def test_no_near_match_is_missed_at_any_length(spark):
     )
     close = ((a, b) for a in wanted for b in known if abs(len(a) - len(b)) <= 2)
     assert_same_rows(found, [(1, a, b, d) for a, b in close if (d := edit_distance(a, b)) <= 2])
+
+
+def test_names_with_a_shared_stem_are_not_all_compared(spark):
+    dice, stem = random.Random(0), "sunrise medical and general stores, ring road no "
+    wanted, known = ([f"{code:06d}" for code in dice.sample(range(10**6), 400)] for _ in range(2))
+    wanted += [code[1:] for code in known[:5]] + [f"{code}x" for code in known[:5]]
+    sides = [
+        spark.createDataFrame([(1, stem + code) for code in codes], ["key", name])
+        for codes, name in ((wanted, "text"), (known, "match"))
+    ]
+    pairs = itertools.product(wanted, known)
+    near = [(1, stem + a, stem + b, d) for a, b in pairs if (d := edit_distance(a, b)) <= 2]
+    assert_same_rows(near_matches(*sides, ["key"]), near)
+    assert candidates(*sides, ["key"]).distinct().count() < 12 * len(near) < 400 * 400 / 40
+
+
+def test_disjoint_bulk_orders_unfold_no_pairs(spark):
+    orders = [(list(range(first, first + 3000)), 1) for first in (0, 3000, 6000)]
+    _, pairs = bundle_pairs(spark.createDataFrame(orders, ["products", "copies"]))
+    assert values(pairs.selectExpr("p0 = p1", "baskets")) == [(True, 1)] * 3
+
+
+def test_shared_pairs_equal_brute_force_with_overlapping_bulk_orders(spark):
+    dice, sizes = random.Random(0), [2, 5, 9] * 40 + [90] * 4
+    baskets = Counter(tuple(sorted(dice.sample(range(300), size))) for size in sizes)
+    baskets[tuple(range(280, 350))] = 2
+    counts = Counter(pair for one in baskets.elements() for pair in itertools.combinations(one, 2))
+    rows = [(list(products), copies) for products, copies in baskets.items()]
+    found = shared_pairs(spark.createDataFrame(rows, ["products", "copies"]), min_baskets=2)
+    assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count >= 2])

@@ -77,22 +77,59 @@ def _only(products: str, allowed: str) -> Column:
     return F.filter(products, lambda product: F.array_contains(allowed, product))
 
 
+def _contents(baskets: DataFrame) -> DataFrame:
+    numbered = baskets.withColumn("basket", F.xxhash64("products"))
+    return numbered.select("basket", "copies", F.explode("products").alias("productcode"))
+
+
+def _regrouped(contents: DataFrame, name: str) -> DataFrame:
+    """The baskets again, made up of the column ``name``."""
+    members = F.sort_array(F.collect_set(name)).alias("products")
+    baskets = contents.groupBy("basket", "copies").agg(members)
+    return materialize(baskets.groupBy("products").agg(total("copies").alias("copies")), "baskets")
+
+
+def bundle_pairs(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each product's ``bundle``, and the baskets that hold each pair of bundles ``p0 <= p1``.
+
+    Products that lie in exactly the same baskets form one bundle, and are unfolded as one.
+    """
+    contents = _contents(baskets)
+    bundles = contents.groupBy("productcode").agg(
+        F.bit_xor("basket").alias("bundle"), total("copies").alias("baskets")
+    )
+    bundles = materialize(bundles, "bundles")
+    bundled = _regrouped(lookup(contents, bundles, ["productcode"]), "bundle")
+    within = bundles.select("bundle", "baskets").distinct().select("bundle", "bundle", "baskets")
+    pairs = _count_extensions(_first_branches(bundled), 2).union(within)
+    return bundles.drop("baskets"), materialize(pairs, "bundle-pairs")
+
+
 def shared_pairs(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs ``p0 < p1`` that at least ``min_baskets`` baskets hold, with their exact count.
 
-    A basket with fewer copies than that cannot make a pair qualify by itself. So the longest such
-    basket, typically a bulk order, is never unfolded: it only adds to the pairs found elsewhere.
+    Long baskets, typically bulk orders, are counted by :func:`bundle_pairs`. Only bundles that
+    qualify are spelt out as pairs of products; the others just add to the short baskets' pairs.
     """
-    rare = baskets.where(F.col("copies") < min_baskets)
-    bulk = rare.agg(F.max(F.struct(F.size("products"), "products", "copies")).alias("basket"))
-    bulk = materialize(bulk.select("basket.products", "basket.copies"), "bulk-order")
-    others = lookup(baskets, bulk, ["products"], "left_anti")
-    pairs = _count_extensions(_first_branches(others), 2)
-    for place in _places(2):
-        held = bulk.select(F.explode("products").alias(place), F.col("copies").alias(f"in_{place}"))
-        pairs = lookup(pairs, held, [place])
-    in_bulk = F.least(or_zero("in_p0"), or_zero("in_p1"))
-    counted = pairs.select("p0", "p1", (F.col("baskets") + in_bulk).alias("baskets"))
+    is_long = F.size("products") > LONG_BASKET
+    bundles, bulk = bundle_pairs(baskets.where(is_long))
+    bulk = bulk.toDF("b0", "b1", "in_bulk")
+    first, second = bundles.toDF("p0", "b0"), bundles.toDF("p1", "b1")
+
+    def in_order(low: str, high: str) -> dict[str, Column]:
+        return {low: F.least(low, high), high: F.greatest(low, high)}
+
+    qualifying = spread_out(bulk.where(F.col("in_bulk") >= min_baskets).join(first, "b0"))
+    spelt_out = qualifying.join(second, "b1").where("b0 != b1 OR p0 < p1")
+    pairs = (
+        _count_extensions(_first_branches(baskets.where(~is_long)), 2)
+        .union(spelt_out.withColumns(in_order("p0", "p1")).select("p0", "p1", F.lit(0)))
+        .groupBy("p0", "p1")
+        .agg(total("baskets").alias("baskets"))
+    )
+    bundled = lookup(lookup(pairs, first, ["p0"]), second, ["p1"]).fillna(0, ["b0", "b1"])
+    counted = lookup(bundled.withColumns(in_order("b0", "b1")), bulk, ["b0", "b1"])
+    counted = counted.select("p0", "p1", (F.col("baskets") + or_zero("in_bulk")).alias("baskets"))
     return counted.where(F.col("baskets") >= min_baskets)
 
 
@@ -105,12 +142,8 @@ def frequent_sets(
     enough = max(min_baskets, math.ceil(Fraction(str(min_share)) * n_baskets))
     singles = materialize(_support(baskets).where(F.col("support") >= enough), "frequent-products")
 
-    trimmed = (
-        baskets.withColumn("frequent", singles.agg(F.collect_list("productcode")).scalar())
-        .groupBy(_only("products", "frequent").alias("products"))
-        .agg(total("copies").alias("copies"))
-    )
-    trimmed = materialize(trimmed, "trimmed-baskets")
+    frequent_contents = lookup(_contents(baskets), singles, ["productcode"], "left_semi")
+    trimmed = _regrouped(frequent_contents, "productcode")
     levels = [materialize(shared_pairs(trimmed, enough), "frequent-sets")]
     branches = _first_branches(trimmed)
     for size in range(3, max_size + 1):

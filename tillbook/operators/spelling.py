@@ -4,16 +4,20 @@ A known text is cut into pieces. Two edits touch at most two of them, so a near
 others unchanged. Each choice of two pieces to leave out gives a signature, and only texts that
 share a signature are compared. A signature covers most of the text, so common endings such as
 "Chemists" make no large buckets, and their number does not grow with the text's length.
+
+Texts that differ only within two pieces, such as a long stem with a short code, do crowd one
+signature. There the left-out characters are signed too, with every choice of up to two deleted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import keep_parsed, lookup, spread_out
+from tillbook.operators.relational import keep_parsed, lookup, sized, spread_out
 from tillbook.workspace import materialize
 
 MAX_DISTANCE = 2
@@ -25,6 +29,13 @@ def near_matches(wanted: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
 
     The distance counts insertions, deletions and substitutions of code points.
     """
+    distance = F.levenshtein("text", "match", MAX_DISTANCE)
+    compared = keep_parsed(candidates(wanted, known, keys), distance=distance)
+    return compared.where(F.col("distance") >= 0).distinct()
+
+
+def candidates(wanted: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The pairs that share a signature, once for each."""
     growth = F.explode(F.lit([-1, 0, 1]))
     texts = spread_out(wanted.select(*keys, "text").distinct())
     texts = texts.withColumn("first_grew", growth).withColumn("second_grew", growth)
@@ -34,10 +45,33 @@ def near_matches(wanted: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     # Spark's size estimate ignores how many signatures a text has. So the probes are measured, and
     # the index is barred from being broadcast.
     probes = materialize(probes, "probes")
-    shared = lookup(index.hint("merge"), probes, ["signature", *keys], "inner")
-    candidates = shared.select(*keys, "text", "match").distinct()
-    distance = F.levenshtein("text", "match", MAX_DISTANCE)
-    return keep_parsed(candidates, distance=distance).where(F.col("distance") >= 0)
+    crowded = materialize(_crowded(probes), "crowded-signatures")
+    if not crowded.isEmpty():
+        probes, index = materialize(_refined(probes, crowded), "probes"), _refined(index, crowded)
+    probes, index = probes.drop("left_out"), index.drop("left_out").hint("merge")
+    return lookup(index, probes, ["signature", *keys], "inner").select(*keys, "text", "match")
+
+
+def _crowded(probes: DataFrame) -> DataFrame:
+    """The signatures that so many texts ask for that comparing costs more than signing again."""
+    variants = F.max(F.length("left_out")) ** 2 / 2
+    asked = probes.groupBy("signature").agg((F.count("*") > 8 + variants / 4).alias("crowded"))
+    return asked.where("crowded")
+
+
+def _refined(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Texts within two edits of each other become equal when up to two characters go from each."""
+    rest, size = F.col("left_out"), F.when(F.col("crowded"), F.length("left_out")).otherwise(0)
+    early, late = F.col("early"), F.col("late")
+    between = F.substring(rest, early + 1, late - early - 1)
+    variant = F.concat(F.left(rest, early - 1), between, F.substring(rest, late + 1, size))
+    return (
+        rows.join(sized(crowded), "signature", "left")
+        .withColumn("late", F.explode(F.sequence(F.lit(0), size)))
+        .withColumn("early", F.explode(F.sequence(F.lit(0), F.greatest(late - 1, F.lit(0)))))
+        .withColumn("signature", F.xxhash64("signature", variant))
+        .select(*rows.drop("left_out").columns)
+    )
 
 
 def _signatures(
@@ -47,21 +81,23 @@ def _signatures(
     length = F.length(text) - first_grew - second_grew
     first, second = F.col("first"), F.col("second")
 
-    def pieces(start: Column, stop: Column, shift: Column) -> Column:
-        begin, end = ((piece * length.cast("long") / PIECES).cast("int") for piece in (start, stop))
-        return F.substring(text, begin + shift + 1, end - begin)
-
-    signature = F.xxhash64(
-        length,
-        first,
-        second,
-        pieces(F.lit(0), first, F.lit(0)),
-        pieces(first + 1, second, first_grew),
-        pieces(second + 1, F.lit(PIECES), first_grew + second_grew),
-    )
+    def start(piece: Column) -> Column:
+        return (piece * length.cast("long") / PIECES).cast("int")
+
+    cuts = [
+        F.lit(0),
+        start(first),
+        start(first + 1) + first_grew,
+        start(second) + first_grew,
+        start(second + 1) + first_grew + second_grew,
+        F.length(text),
+    ]
+    stretches = [F.substring(text, begin + 1, end - begin) for begin, end in pairwise(cuts)]
+    signature = F.xxhash64(length, first, second, *stretches[0::2]).alias("signature")
     return (
         rows.where(length >= 0)
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.lit(PIECES - 2))))
         .withColumn("second", F.explode(F.sequence(first + 1, F.lit(PIECES - 1))))
-        .select(*keys, text, signature.alias("signature"))
+        .where((cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
+        .select(*keys, text, signature, F.concat(*stretches[1::2]).alias("left_out"))
     )

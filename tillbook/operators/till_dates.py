@@ -2,36 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from tillbook.functions.dates import parse_till_date
+from tillbook.operators.relational import keep_parsed
 
-from tillbook.functions.dates import date_literal, parse_till_date
-from tillbook.operators.relational import estimated_bytes, keep_parsed
 
-# The days whose usual spellings are looked up: a fixed table of at most 36,600 short rows.
-_FIRST_DAY, _DAYS = date(2000, 1, 1), 50 * 366
-_SPELLINGS = ("dd/MM/yyyy", "d/M/yyyy")
-
-# Below this input size, building that table takes longer than it saves.
-LOOKUP_FROM_BYTES = 64 * 1024 * 1024
-
-
-def _calendar(spark: SparkSession, name: str) -> DataFrame:
-    day = F.date_add(date_literal(_FIRST_DAY), F.col("id").cast("int"))
-    texts = F.array_distinct(F.array(*(F.date_format(day, spelling) for spelling in _SPELLINGS)))
-    return spark.range(0, _DAYS, 1, 1).select(day.alias("_day"), F.explode(texts).alias(name))
-
-
-def keep_dated(rows: DataFrame, name: str, lookup_from_bytes: int = LOOKUP_FROM_BYTES) -> DataFrame:
-    """Turn a day/month/year column into dates, and drop the rows where it is not a real one.
-
-    A large table spells the same few days over and over. Looking those up in a broadcast calendar
-    and parsing only the rest gives the same result, and takes about a quarter off a plain report.
-    """
-    parsed = parse_till_date(name)
-    if rows.isStreaming or estimated_bytes(rows) < lookup_from_bytes:
-        return keep_parsed(rows, **{name: parsed})
-    looked_up = rows.join(F.broadcast(_calendar(rows.sparkSession, name)), name, "left")
-    return keep_parsed(looked_up, **{name: F.coalesce("_day", parsed)}).select(*rows.columns)
+def keep_dated(rows: DataFrame, name: str) -> DataFrame:
+    """Turn a day/month/year column into dates, and drop the rows where it is not a real one."""
+    return keep_parsed(rows, **{name: parse_till_date(name)})

@@ -27,14 +27,14 @@ def current_entries(masters: DataFrame) -> DataFrame:
     return last_per_key(named, NAME, ["entry_no"]).where(is_filled("entry_value")).drop("entry_no")
 
 
-def values_by_name(masters: DataFrame) -> DataFrame:
+def values_by_name(masters: DataFrame, *also_by: str) -> DataFrame:
     """One row per name with its current value in each list, so that one join serves all lookups."""
     entry = F.struct("entry_no", blank_to_null("entry_value").alias("value"))
     latest = [
         F.max(F.when(F.col("master_kind") == kind, entry))["value"].alias(kind)
         for kind in (*KINDS_WITH_IDS, TAX_TYPE)
     ]
-    return masters.where(is_filled("entry_name")).groupBy("entry_name").agg(*latest)
+    return masters.where(is_filled("entry_name")).groupBy("entry_name", *also_by).agg(*latest)
 
 
 def name_versions(masters: DataFrame) -> DataFrame:
@@ -58,16 +58,20 @@ def merge_name_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_names(segments: DataFrame, masters: DataFrame) -> DataFrame:
-    """The names that documents use but lookups cannot find, with their rows and files."""
+def used_names(segments: DataFrame, *columns: str) -> DataFrame:
+    """Each lookup that a row needs, as ``master_kind`` and ``entry_name``."""
     used_as = F.array(
         F.when(is_header(), party_kind()),
         F.when(is_header() & F.col("tax_type_by_party"), TAX_TYPE),
         F.when((F.col("row_kind") == LINE) & ~F.col("is_service"), "item"),
     )
+    return segments.select(F.explode(used_as).alias("master_kind"), "entry_name", *columns).dropna()
+
+
+def unmatched_names(segments: DataFrame, masters: DataFrame) -> DataFrame:
+    """The names that documents use but lookups cannot find, with their rows and files."""
     return (
-        segments.select(F.explode(used_as).alias("master_kind"), "entry_name", "source_file")
-        .dropna()
+        used_names(segments, "source_file")
         .groupBy(*NAME)
         .agg(F.count("*").alias("n_rows"), F.count_distinct("source_file").alias("n_files"))
         .join(current_entries(masters), NAME, "left_anti")

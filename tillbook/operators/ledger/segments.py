@@ -69,6 +69,10 @@ def invoice_number(text: Column | str) -> Column:
     return F.replace(text, F.lit("_"), F.lit("-"))
 
 
+def of_layouts(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    return rows.where(any_of(F.col("source_file").startswith(f"{one.name}/") for one in layouts))
+
+
 def _cell(position: Column | str | int) -> Column:
     return F.get("cells", position)
 
@@ -104,7 +108,6 @@ def _read_fields(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     repeating the cell lookup in each place would make the generated code too large to be compiled.
     """
     specs = F.from_json(F.lit(json.dumps({one.name: asdict(one) for one in layouts})), _LAYOUT_MAP)
-    listed = any_of(F.col("source_file").startswith(f"{one.name}/") for one in layouts)
     unmarked_date = F.when(F.col("spec.byte_order_marks"), strip_byte_order_marks(_cell(DATE_CELL)))
     rate_cell = F.when(is_header(), F.col("spec.service_rate")).otherwise(F.col("spec.rate"))
     adjustments = {
@@ -117,7 +120,7 @@ def _read_fields(rows: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
         "rate_text": _cell(rate_cell),
     }
     return (
-        rows.where(listed)
+        of_layouts(rows, layouts)
         .withColumns({"layout": first_folder("source_file"), "entry_name": _cell(NAME_CELL)})
         .withColumn("spec", specs[F.col("layout")])
         .withColumn("row_kind", _kind_by_content())

@@ -13,7 +13,7 @@ from tillbook.functions.measures import to_cents, to_money, total
 from tillbook.operators.ledger.layouts import PURCHASE_KINDS, Accounts
 from tillbook.operators.ledger.masters import values_by_name
 from tillbook.operators.ledger.segments import HEADER, LINE, ORPHAN, is_header, is_priced
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import lookup, pick
 from tillbook.schemas import POSITION
 
 DOCUMENT = ["source_file", "header_pos"]
@@ -38,9 +38,14 @@ def check_rows(
     ``header`` is null except on headers, and ``line`` except on rows that are a document's line.
     """
     rows = segments.where(F.col("row_kind").isin(HEADER, LINE, ORPHAN))
+    return check_named_rows(lookup(rows, values_by_name(masters), ["entry_name"]), accounts)
+
+
+def check_named_rows(named: DataFrame, accounts: Accounts) -> DataFrame:
+    """:func:`check_rows` for rows that already have the columns of ``values_by_name``."""
     is_purchase = F.col("doc_kind").isin(*PURCHASE_KINDS)
     slab = F.split_part("entry_name", F.lit("_"), F.lit(2))
-    resolved = lookup(rows, values_by_name(masters), ["entry_name"]).withColumns(
+    resolved = named.withColumns(
         {
             "party_id": F.when(is_purchase, F.col("vendor")).otherwise(F.col("customer")),
             "tax_type": F.when(F.col("tax_type_by_party"), F.col("tax_type")).otherwise(
@@ -89,11 +94,20 @@ def rejects(checked: DataFrame) -> DataFrame:
     return _rejected_documents(checked).withColumnRenamed("owner_pos", "row_pos")
 
 
+def headers_with_reasons(checked: DataFrame) -> DataFrame:
+    """Every document's kind and number, and its ``reason`` if it is rejected."""
+    headers = checked.where(F.col("header").isNotNull()).select(
+        *DOCUMENT, "header.doc_kind", F.col("header.number").alias("doc_number")
+    )
+    reasons = _rejected_documents(checked).withColumnRenamed("owner_pos", "header_pos")
+    return lookup(headers, reasons.drop("layout"), DOCUMENT)
+
+
 def rejected_rows(checked: DataFrame, raw_rows: DataFrame) -> DataFrame:
     """All rows of the rejects with their original cells, so that they can be put right."""
     owned = checked.select(*POSITION, F.coalesce("header_pos", "row_pos").alias("owner_pos"))
     rows = lookup(owned, _rejected_documents(checked), ["source_file", "owner_pos"], "inner")
-    return lookup(raw_rows, rows, POSITION, "inner").distinct()
+    return pick(raw_rows, rows, POSITION).distinct()
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
@@ -104,10 +118,11 @@ def accepted_rows(checked: DataFrame) -> DataFrame:
 
 
 def keep_listed(checked: DataFrame, numbers: DataFrame) -> DataFrame:
-    """All rows of the documents whose number is in the single column of ``numbers``."""
-    headers = checked.select(*DOCUMENT, "header.number").dropna()
-    listed = lookup(headers, numbers.toDF("number").distinct(), ["number"], "left_semi")
-    return lookup(checked, listed.drop("number"), DOCUMENT, "left_semi")
+    """All rows of the listed documents. ``numbers`` has their number, or their kind and number."""
+    keys = ["doc_kind", "number"][-len(numbers.columns) :]
+    headers = checked.select(*DOCUMENT, *(F.col("header")[key].alias(key) for key in keys)).dropna()
+    listed = lookup(headers, numbers.toDF(*keys).distinct(), keys, "left_semi")
+    return lookup(checked, listed.drop(*keys), DOCUMENT, "left_semi")
 
 
 def document_totals(checked: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillbook.operators.ledger import layouts as known
 from tillbook.operators.ledger.attempts import never_accepted
 from tillbook.operators.ledger.documents import document_lines, document_summaries
 from tillbook.operators.ledger.layouts import Accounts, Layout
-from tillbook.operators.ledger.segments import segment
+from tillbook.operators.ledger.segments import of_layouts, segment
 from tillbook.operators.ledger.validation import check_rows, keep_listed
 from tillbook.plans.inputs import Tables
 from tillbook.sinks.documents import append_documents
@@ -43,7 +43,7 @@ def convert(
     if numbers is not None:
         checked = materialize(keep_listed(checked, numbers), "listed-rows")
     output = output_root(tables.spark, output_dir)
-    return append_documents(checked, tables["ledger_rows"], output, accounts)
+    return append_documents(checked, of_layouts(tables["ledger_rows"], layouts), output, accounts)
 
 
 def ledger_documents_json(

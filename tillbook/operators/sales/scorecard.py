@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,7 +30,7 @@ from tillbook.operators.sales.products import (
 )
 from tillbook.rules import ACUTE, CHRONIC, RETURN, ScorecardRules
 from tillbook.schemas import DATE, LONG, MONEY, PACKS, POSITION, TEXT, record
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, run_together
 
 # A salesperson's day at one counter, and at all counters of a reporting store.
 COUNTER_DAY = ["billdate", "alternatestorecode", "storecode", "username"]
@@ -56,26 +59,64 @@ def _sale(name: str, where: Column | None = None) -> Column:
     return to_money(total("cents", where)).alias(name)
 
 
-def _packs(name: str, where: Column | None = None) -> Column:
-    return to_packs(total("parts", where)).alias(name)
+class _Measure(NamedTuple):
+    """A sum of ``cents`` or of pack ``parts``, which stays an integer until it is reported."""
+
+    name: str
+    unit: str
+    where: Column | None = None
+
+    def subtotal(self) -> Column:
+        return total(self.unit, self.where).alias(self.name)
+
+    def of_lines(self) -> Column:
+        return self._reported(total(self.unit, self.where))
+
+    def of_subtotals(self) -> Column:
+        return self._reported(total(self.name))
+
+    def _reported(self, units: Column) -> Column:
+        return (to_money if self.unit == "cents" else to_packs)(units).alias(self.name)
+
+
+def _offer_measures(rules: ScorecardRules) -> list[_Measure]:
+    return [
+        _Measure("offersale", "cents", on_scheme(rules.offers)),
+        _Measure("offerqty", "parts", on_any_offer(rules.offers)),
+    ]
+
+
+def _sale_and_packs(prefix: str, flag: str) -> list[_Measure]:
+    units = {"sale": "cents", "qty": "parts"}
+    return [_Measure(prefix + ending, unit, F.col(flag)) for ending, unit in units.items()]
+
+
+def _category_measures(rules: ScorecardRules) -> list[_Measure]:
+    return [one for name in rules.categories for one in _sale_and_packs(name, f"is_{name}")]
 
 
-def _offer_measures(rules: ScorecardRules) -> list[Column]:
-    offers = rules.offers
-    return [_sale("offersale", on_scheme(offers)), _packs("offerqty", on_any_offer(offers))]
+def _user_measures(rules: ScorecardRules) -> list[_Measure]:
+    return [*_offer_measures(rules), *_category_measures(rules)]
 
 
-def _with_categories(scored: DataFrame, labels: DataFrame, rules: ScorecardRules) -> DataFrame:
+def _mix_measures() -> list[_Measure]:
+    off_policy = _Measure("nonminmaxsale", "cents", ~F.col("on_policy"))
+    return [off_policy, *_sale_and_packs("mv", "is_multivitamin")]
+
+
+def _labelled(lines: DataFrame, labels: DataFrame, rules: ScorecardRules) -> DataFrame:
     flags = {f"is_{name}": rule for name, rule in rules.categories.items()}
-    return with_label_flags(scored, labels, flags)
+    flags |= {"is_generic": rules.generic, "over_the_counter": rules.over_the_counter}
+    return with_label_flags(_scored(lines, rules), labels, flags)
 
 
-def _category_measures(rules: ScorecardRules) -> list[Column]:
-    measures = []
-    for name in rules.categories:
-        member = F.col(f"is_{name}")
-        measures += [_sale(f"{name}sale", member), _packs(f"{name}qty", member)]
-    return measures
+def _bills(flagged: DataFrame, measures: list[_Measure]) -> DataFrame:
+    sums = [_Measure("cents", "cents"), _Measure("quantity", "quantity"), *measures]
+    return flagged.groupBy(*COUNTER_DAY, "billnumber").agg(*(one.subtotal() for one in sums))
+
+
+def _per_day(flagged: DataFrame, measures: list[_Measure]) -> DataFrame:
+    return flagged.groupBy(*COUNTER_DAY).agg(*(one.of_lines() for one in measures))
 
 
 def _add_measures(days: DataFrame, *others: DataFrame) -> DataFrame:
@@ -87,29 +128,29 @@ def _add_measures(days: DataFrame, *others: DataFrame) -> DataFrame:
 
 def offer_sales(lines: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
     """Each salesperson's daily quantity in packs, and the sales and packs that were on offer."""
-    return _scored(lines, rules).groupBy(*COUNTER_DAY).agg(_packs("qty"), *_offer_measures(rules))
+    return _per_day(_scored(lines, rules), [_Measure("qty", "parts"), *_offer_measures(rules)])
 
 
 def category_sales(lines: DataFrame, labels: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
     """Each salesperson's daily sales and packs in every label category."""
-    labelled = _with_categories(_scored(lines, rules), labels, rules)
-    return labelled.groupBy(*COUNTER_DAY).agg(*_category_measures(rules))
+    return _per_day(_labelled(lines, labels, rules), _category_measures(rules))
 
 
 def multivitamin_sales(
     lines: DataFrame, multivitamins: DataFrame, rules: ScorecardRules = RULES
 ) -> DataFrame:
     """Each salesperson's daily sales and packs of the listed multivitamins."""
-    listed = F.col("is_multivitamin")
     flagged = with_multivitamin_flag(_scored(lines, rules), multivitamins)
-    return flagged.groupBy(*COUNTER_DAY).agg(_sale("mvsale", listed), _packs("mvqty", listed))
+    return _per_day(flagged, _sale_and_packs("mv", "is_multivitamin"))
 
 
 def minmax_sales(lines: DataFrame, policy: DataFrame) -> DataFrame:
     """Each counter's monthly sales, split by whether the product is on its stocking policy."""
     on_policy = F.col("on_policy")
+    # The policy grows with the chain, so lines are summed by product before they meet it.
+    products = _scored(lines, RULES).groupBy("month", "storecode", "productcode")
     return (
-        with_policy_flag(_scored(lines, RULES), policy)
+        with_policy_flag(products.agg(F.sum("cents").alias("cents")), policy)
         .groupBy("month", "storecode")
         .agg(_sale("amount"), _sale("minmaxsale", on_policy), _sale("nonminmaxsale", ~on_policy))
     )
@@ -136,13 +177,6 @@ def new_customer_sales(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _classified(
-    scored: DataFrame, labels: DataFrame, chronic: DataFrame, rules: ScorecardRules
-) -> DataFrame:
-    generic = with_label_flags(scored, labels, {"is_generic": rules.generic})
-    return with_product_class(generic, chronic)
-
-
 def _cohort_splits() -> list[tuple[str, str, str, Column]]:
     """For each split: its count column, its sales column, which spending counts, and whose."""
     in_cohort = F.col("in_cohort")
@@ -179,7 +213,7 @@ def chronic_cohort_sales(
     rules: ScorecardRules = RULES,
 ) -> DataFrame:
     """Each salesperson's new generic, chronic, acute and chronic-generic customers per day."""
-    classified = _classified(_scored(lines, rules), labels, chronic, rules)
+    classified = with_product_class(_labelled(lines, labels, rules), chronic)
     spending = (
         _blank_unless_new(classified, headers, *_PURCHASE, "cents")
         .groupBy(*COUNTER_DAY, *_PURCHASE)
@@ -199,22 +233,24 @@ def user_sales(
 
     No measure reaches across calendar months, so any set of whole months can be done in one pass.
     """
-    scored = _scored(lines, rules)
-    totals = (
-        _with_categories(scored, labels, rules)
-        .groupBy(*COUNTER_DAY)
-        .agg(
-            _sale("amount"),
-            F.count_distinct("billnumber").alias("billnumber"),
-            total("quantity").alias("quantity"),
-            *_offer_measures(rules),
-            *_category_measures(rules),
-        )
+    classified = with_product_class(_labelled(lines, labels, rules), chronic)
+    bills = _bills(classified, _user_measures(rules))
+    return _user_sales(bills, _new_lines(classified, headers), rules)
+
+
+def _new_lines(classified: DataFrame, headers: DataFrame) -> DataFrame:
+    """New customers' lines are few and are read three times, so they are stored."""
+    needed = classified.select(*COUNTER_DAY, *_PURCHASE, "billnumber", "cents")
+    return materialize(lookup(needed, new_customer_bills(headers), BILL, "left_semi"), "new-lines")
+
+
+def _user_sales(bills: DataFrame, new_lines: DataFrame, rules: ScorecardRules) -> DataFrame:
+    totals = bills.groupBy(*COUNTER_DAY).agg(
+        _sale("amount"),
+        F.count("billnumber").alias("billnumber"),
+        total("quantity").alias("quantity"),
+        *(one.of_subtotals() for one in _user_measures(rules)),
     )
-    # New customers' lines are few and are read three times, so they are stored.
-    marked = lookup(scored, new_customer_bills(headers), BILL, "left_semi")
-    needed = [*COUNTER_DAY, *_PURCHASE, "billnumber", "cents"]
-    new_lines = materialize(_classified(marked, labels, chronic, rules)[needed], "new-lines")
     new_bills = new_lines.groupBy(*COUNTER_DAY).agg(
         F.count_distinct("billnumber").alias("newcustbill"), _sale("newcustsale")
     )
@@ -232,22 +268,17 @@ def bill_size_mix(
     store both used counts once in a band.
     """
     flagged = with_policy_flag(with_multivitamin_flag(_scored(lines, rules), multivitamins), policy)
-    listed = F.col("is_multivitamin")
-    bills = flagged.groupBy(*COUNTER_DAY, "billnumber").agg(
-        total("cents").alias("cents"),
-        total("cents", ~F.col("on_policy")).alias("nonminmaxsale"),
-        total("cents", listed).alias("mvsale"),
-        total("parts", listed).alias("mvqty"),
-    )
+    return _size_mix(_bills(flagged, _mix_measures()), rules)
+
+
+def _size_mix(bills: DataFrame, rules: ScorecardRules) -> DataFrame:
     numbers = bills.groupBy(*STORE_DAY, "billnumber").agg(
-        *(F.sum(name).alias(name) for name in ("nonminmaxsale", "mvsale", "mvqty")),
+        *(F.sum(one.name).alias(one.name) for one in _mix_measures()),
         *(F.max(in_band("cents", band)).alias(band.name) for band in rules.bands),
     )
     numbered = F.col("billnumber").isNotNull()
     return numbers.groupBy(*STORE_DAY).agg(
-        to_money(F.sum("nonminmaxsale")).alias("nonminmaxsale"),
-        to_money(F.sum("mvsale")).alias("mvsale"),
-        to_packs(F.sum("mvqty")).alias("mvqty"),
+        *(one.of_subtotals() for one in _mix_measures()),
         *(F.count_if(numbered & F.col(band.name)).alias(band.name) for band in rules.bands),
     )
 
@@ -257,14 +288,34 @@ def side_by_side(sales: DataFrame, mix: DataFrame) -> DataFrame:
     return sales.join(mix, STORE_DAY, "left").select(*sales.columns, *mix.drop(*STORE_DAY).columns)
 
 
+def enriched_lines(
+    lines: DataFrame, masters: ProductMasters, rules: ScorecardRules = RULES
+) -> DataFrame:
+    """The sale lines with all that the product lists say of them, cleaned once and stored."""
+    classified = with_product_class(_labelled(lines, masters.labels, rules), masters.chronic)
+    flagged = with_multivitamin_flag(classified, masters.multivitamins)
+    unused = "billtime", "billhour", "billseries", "salesmanname", "customername", "batch"
+    return materialize(flagged.drop(*unused, "department", "tax"), "enriched-lines")
+
+
+def scorecard_of(
+    enriched: DataFrame, headers: DataFrame, policy: DataFrame, rules: ScorecardRules = RULES
+) -> DataFrame:
+    """The :func:`scorecard` of :func:`enriched_lines`. Both halves come from one table of bills."""
+    bills = _bills(with_policy_flag(enriched, policy), [*_user_measures(rules), *_mix_measures()])
+    bills, new_lines = run_together(
+        enriched.sparkSession,
+        partial(materialize, bills, "bills"),
+        partial(_new_lines, enriched, headers),
+    )
+    return side_by_side(_user_sales(bills, new_lines, rules), _size_mix(bills, rules))
+
+
 def scorecard(
     lines: DataFrame, headers: DataFrame, masters: ProductMasters, rules: ScorecardRules = RULES
 ) -> DataFrame:
     """All measures of each salesperson's day at a counter."""
-    return side_by_side(
-        user_sales(lines, headers, masters.labels, masters.chronic, rules),
-        bill_size_mix(lines, masters.policy, masters.multivitamins, rules),
-    )
+    return scorecard_of(enriched_lines(lines, masters, rules), headers, masters.policy, rules)
 
 
 def without_mix(card: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
@@ -289,9 +340,13 @@ def offer_otc_extract(
     lines: DataFrame, labels: DataFrame, rules: ScorecardRules = RULES
 ) -> DataFrame:
     """Every sale line, with its amount and packs repeated where it is on offer or an OTC sale."""
-    flagged = with_label_flags(_scored(lines, rules), labels, {"is_otc": rules.over_the_counter})
+    return extract_of(_labelled(lines, labels, rules), rules)
+
+
+def extract_of(enriched: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
+    """The :func:`offer_otc_extract` of :func:`enriched_lines`."""
     amount, packs = F.col("amount"), to_packs("parts")
-    return flagged.select(
+    return enriched.select(
         *POSITION,
         *STORE_DAY,
         *BILL_PRODUCT,
@@ -299,8 +354,8 @@ def offer_otc_extract(
         "amount",
         F.when(on_any_offer(rules.offers), packs).alias("offerqty"),
         F.when(on_scheme(rules.offers), amount).alias("offersale"),
-        F.when(F.col("is_otc"), amount).alias("otcsale"),
-        F.when(F.col("is_otc"), packs).alias("otcqty"),
+        F.when(F.col("over_the_counter"), amount).alias("otcsale"),
+        F.when(F.col("over_the_counter"), packs).alias("otcqty"),
         "costofsale",
         "basevalue",
     )
@@ -332,10 +387,11 @@ def bill_product_offers(
     lines: DataFrame, headers: DataFrame, rules: ScorecardRules = RULES
 ) -> DataFrame:
     """Offer and new-customer values of each fully described product on each bill."""
+    measures = [_Measure("amount", "cents"), _Measure("qty", "parts"), *_offer_measures(rules)]
     products = (
         _scored(lines.dropna(subset=BILL_PRODUCT), rules)
         .groupBy(*COUNTER_DAY, *BILL_PRODUCT)
-        .agg(_sale("amount"), _packs("qty"), *_offer_measures(rules))
+        .agg(*(one.of_lines() for one in measures))
     )
     is_new = F.col("is_new")
     return flag_members(products, new_customer_bills(headers), BILL, "is_new").select(

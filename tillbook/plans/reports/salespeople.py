@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from tillbook.periods import Period, month_end
 from tillbook.plans.inputs import REPORT_PERIOD, Tables
 from tillbook.rules import ScorecardRules
 from tillbook.sinks.reports import publish_months, published_path, read_published, write_report
-from tillbook.workspace import output_root, run_together
+from tillbook.workspace import materialize, output_root, run_together
 
 
 def scorecard(
@@ -31,19 +32,26 @@ def scorecard(
     """The period's salesperson scorecard. Also writes user sales, the extract and the returns."""
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
 
-    def write_scorecard() -> DataFrame:
-        lines, headers = tables.lines(period), tables.headers(period)
-        report = measures.scorecard(lines, headers, tables.product_masters(), rules)
-        written = write_report(report, output, "scorecard")
-        write_report(measures.without_mix(written, rules), output, "user_sales")
-        return written
-
-    return run_together(
-        spark,
-        write_scorecard,
-        lambda: offer_otc_extract(spark, data_dir, period=period, rules=rules, output_dir=output),
-        lambda: returns_summary(spark, data_dir, output_dir=output),
-    )[0]
+    def write_scorecard(enriched: DataFrame) -> DataFrame:
+        headers, policy = tables.headers(period), tables["stock_policy"]
+        card = materialize(measures.scorecard_of(enriched, headers, policy, rules), "scorecard")
+        run_together(
+            spark,
+            lambda: write_report(card, output, "scorecard"),
+            lambda: write_report(measures.without_mix(card, rules), output, "user_sales"),
+        )
+        return card
+
+    def write_sales_reports() -> DataFrame:
+        enriched = measures.enriched_lines(tables.lines(period), tables.product_masters(), rules)
+        return run_together(
+            spark,
+            lambda: write_scorecard(enriched),
+            lambda: write_report(measures.extract_of(enriched, rules), output, "offer_otc_extract"),
+        )[0]
+
+    write_returns = partial(returns_summary, spark, data_dir, output_dir=output)
+    return run_together(spark, write_sales_reports, write_returns)[0]
 
 
 def user_sales(

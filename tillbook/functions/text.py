@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillbook.schemas import MONEY
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -75,7 +77,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def strip_byte_order_marks(text: Column | str) -> Column:
-    return F.ltrim(text, F.lit("\ufeff"))
+    return F.ltrim(text, F.lit(BYTE_ORDER_MARK))
 
 
 def first_folder(path: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import clock_hour, is_clock_time, month_of, parse_till_date, within
-from tillbook.functions.retail import is_known_customer, store_number
+from tillbook.functions.retail import is_known_customer, salesperson, store_number
 from tillbook.functions.text import any_of, is_filled
 from tillbook.operators.relational import first_per_key, keep_parsed
 from tillbook.operators.till_dates import keep_dated
@@ -62,6 +62,14 @@ def clean_lines(
     return typed_lines(raw.where(F.col("storecode").isNotNull()), period, stores)
 
 
+def as_reported(lines: DataFrame, *first: str) -> DataFrame:
+    """Clean lines as they are shown: where and when first, and a placeholder for no salesperson."""
+    where, when = ["alternatestorecode", "storecode"], ["billdate", "month", "billhour"]
+    leading = [*first, *POSITION, *where, *when]
+    shown = lines.withColumn("salesmanname", salesperson())
+    return shown.select(*leading, *lines.drop(*leading, "billtime").columns)
+
+
 def line_fault(stores: StoreRules = StoreRules()) -> Column:
     """The first reason for which :func:`clean_lines` drops a raw line; null if it is kept."""
     store = F.col("alternatestorecode")

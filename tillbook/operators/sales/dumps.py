@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero, to_cents, to_money
 from tillbook.functions.text import first_folder
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import last_per_key, lookup
 from tillbook.operators.till_dates import keep_dated
 from tillbook.sources.archives import archive_defect
 from tillbook.sources.landing import ABSTRACT, DETAIL, identify_dumps
@@ -29,11 +30,22 @@ def choose_dumps(dumps: DataFrame) -> DataFrame:
     )
 
 
-def drop_status(files: DataFrame, day: date) -> DataFrame:
-    """For every site that has sent anything: the day's dump of each kind, or why there is none."""
+def superseding(offered: DataFrame, stored: DataFrame, rank: Sequence[str]) -> DataFrame:
+    """The best file offered for each site and month, where it outranks the ``stored`` one."""
+    return last_per_key(outranking(offered, stored, rank), SITE_MONTH, rank)
+
+
+def outranking(offered: DataFrame, stored: DataFrame, rank: Sequence[str]) -> DataFrame:
+    current = stored.select(*SITE_MONTH, F.struct(*rank).alias("current"))
+    wins = F.col("current").isNull() | (F.struct(*rank) > F.col("current"))
+    return offered.join(current, SITE_MONTH, "left").where(wins).drop("current")
+
+
+def drop_status(files: DataFrame, paths: DataFrame, day: date) -> DataFrame:
+    """For every site among ``paths``: the day's dump of each kind, or why there is none."""
     todays = identify_dumps(files).where(F.col("dump_date") == day)
     chosen = choose_dumps(todays.withColumn("defect", archive_defect("file_bytes")))
-    sites = files.select(first_folder("file_path").alias("site")).dropna().distinct()
+    sites = paths.select(first_folder("file_path").alias("site")).dropna().distinct()
     expected = sites.withColumn("dump_kind", F.explode(F.lit([DETAIL, ABSTRACT])))
     status = (
         F.when(F.col("file_path").isNotNull(), "ok")

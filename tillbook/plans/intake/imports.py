@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillbook import storage
+from tillbook.operators.relational import lookup
 from tillbook.plans.inputs import Tables
+from tillbook.schemas import TABLES
 from tillbook.sinks.reports import quarantine
 from tillbook.sources.exports import read_exports
 from tillbook.sources.tables import table_path
@@ -19,11 +24,21 @@ def import_table(
     exported_on: date | None = None,
     preamble: int | None = None,
 ) -> DataFrame:
-    """Store a folder of CSV exports as an input table, which must not exist yet.
+    """Add a folder of CSV exports to an input table, or start the table with them.
 
-    Malformed lines are kept in the data folder's quarantine.
+    Tables of exported files gain the files that they lack, and the name lists gain an export whose
+    date they lack, numbered after their last entry. So importing again changes nothing. The other
+    tables are snapshots, and must not exist yet. Malformed lines are added to the data folder's
+    quarantine.
     """
-    csv = read_exports(tables.spark, csv_dir, table, exported_on, preamble)
-    csv.rows.write.parquet(table_path(tables.data_dir, table))
-    quarantine(csv.malformed, tables.data_dir, f"{table}_lines")
+    spark, path = tables.spark, table_path(tables.data_dir, table)
+    rows, malformed = read_exports(spark, csv_dir, table, exported_on, preamble)
+    unit = next((name for name in ("source_file", "exported_on") if name in rows.columns), None)
+    if unit and storage.exists(spark, path):
+        rows = lookup(rows, tables[table].select(unit).distinct(), [unit], "left_anti")
+        if "entry_no" in rows.columns:
+            last = tables[table].agg(F.max("entry_no")).first()[0] or 0
+            rows = rows.withColumn("entry_no", F.col("entry_no") + last)
+    quarantine(malformed, tables.data_dir, f"{table}_lines/batch={uuid.uuid4().hex}")
+    rows.select(*TABLES[table].names).write.parquet(path, mode="append" if unit else "error")
     return tables[table]

@@ -26,7 +26,7 @@ from tillbook.sinks.reports import quarantine
 from tillbook.sources import landing
 from tillbook.sources.archives import unzip
 from tillbook.sources.csv_lines import cell_columns, lines_after, parse_headed, parse_positional
-from tillbook.sources.files import FileSet, scan_bytes, scan_lines
+from tillbook.sources.files import FileSet, list_files, scan_bytes, scan_lines
 from tillbook.workspace import materialize, output_root, run_together, scratch_path
 
 
@@ -38,6 +38,18 @@ def restore_landing(tables: Tables, *file_sets: FileSet) -> str:
     return root
 
 
+def landed_files(tables: Tables, root: str | None) -> DataFrame:
+    """The ``file_path``, ``arrived_at`` and ``n_bytes`` of all files in the tree or its archive."""
+    if root:
+        return list_files(tables.spark, root)
+    size = F.length("file_bytes").cast("long").alias("n_bytes")
+    return tables["landing_files"].select("file_path", "arrived_at", size)
+
+
+def _whole_files(tables: Tables, root: str | None, files: FileSet) -> DataFrame:
+    return scan_bytes(tables.spark, root, files) if root else tables["landing_files"]
+
+
 def _lines(spark: SparkSession, data_dir: str, root: str | None, files: FileSet) -> DataFrame:
     return scan_lines(spark, root or restore_landing(Tables(spark, data_dir), files), files)
 
@@ -153,14 +165,21 @@ def scan_zipped_dumps(
     return csv.rows
 
 
-def scan_dated_drop(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+def scan_dated_drop(
+    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, landing_dir: str | None = None
+) -> DataFrame:
     """Each site's detail and abstract dump for the day, or whether it is missing or unreadable."""
-    return dumps.drop_status(Tables(spark, data_dir)["landing_files"], run_date)
+    tables = Tables(spark, data_dir)
+    files = _whole_files(tables, landing_dir, landing.dumps_of(run_date))
+    return dumps.drop_status(files, landed_files(tables, landing_dir), run_date)
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(
+    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
+) -> DataFrame:
     """The bills that were added, changed or removed from each detail dump to the next."""
-    archives = landing.identify_dumps(Tables(spark, data_dir)["landing_files"])
+    files = _whole_files(Tables(spark, data_dir), landing_dir, landing.DUMPS)
+    archives = landing.identify_dumps(files)
     details = archives.where(F.col("dump_kind") == landing.DETAIL)
     unzipped = unzip(details)
     readable = details.drop("file_bytes").join(

@@ -25,7 +25,7 @@ from tillbook.rules import RepeatRules, ScorecardRules
 from tillbook.schemas import DETAIL_COLUMNS, DUMP_COLUMNS, LONG, MONEY, POLICY_COLUMNS, TEXT, record
 from tillbook.sinks.reports import publish_month, quarantine
 from tillbook.sources import landing
-from tillbook.sources.archives import unzip
+from tillbook.sources.archives import archive_defect, unzip
 from tillbook.sources.csv_lines import parse_headed
 from tillbook.sources.files import scan_bytes, scan_lines
 from tillbook.workspace import materialize, output_root, run_together
@@ -94,21 +94,27 @@ class Day:
         quarantine(rows, self.output_dir, f"{name}/run_date={self.run_date}")
 
     def _parse(self, lines: DataFrame, columns: StructType, preamble: int, name: str) -> DataFrame:
-        csv = parse_headed(lines, columns, preamble)
+        csv = parse_headed(lines, columns, preamble, store=True)
         self._set_aside(csv.malformed, name)
         return csv.rows
 
     def _read_dumps(self) -> DataFrame:
+        """Check the day's candidates, then read and store only those that are chosen."""
         files = scan_bytes(self.spark, self.input_dir, landing.dumps_of(self.run_date))
-        arrivals = files if self.arrivals is None else self.arrivals
-        unzipped = unzip(files)
-        self._set_aside(unzipped.archives.dropna(subset="defect"), "dumps")
-        dumps = unzipped.archives.join(arrivals["file_path", "arrived_at"], "file_path", "left")
-        chosen = choose_dumps(landing.identify_dumps(dumps))
-        kinds = chosen.select(F.col("file_path").alias("source_file"), "dump_kind")
-        lines = lookup(unzipped.lines, kinds, ["source_file"], "inner")
-        rows = self._parse(lines, DUMP_COLUMNS, landing.SALES_PREAMBLE, "dump_lines")
-        return materialize(rows, "dump-rows")
+        checked = files.withColumn("defect", archive_defect("file_bytes")).drop("file_bytes")
+        checked = materialize(checked, "checked-dumps")
+        arrivals = (checked if self.arrivals is None else self.arrivals)["file_path", "arrived_at"]
+        dumps = checked.drop("arrived_at").join(arrivals, "file_path", "left")
+        chosen = choose_dumps(landing.identify_dumps(dumps)).select("file_path", "dump_kind")
+
+        def read_chosen() -> DataFrame:
+            kinds = materialize(chosen, "chosen-dumps")
+            lines = unzip(lookup(files, kinds, ["file_path"], "left_semi")).lines
+            lines = lookup(lines, kinds.toDF("source_file", "dump_kind"), ["source_file"])
+            return self._parse(lines, DUMP_COLUMNS, landing.SALES_PREAMBLE, "dump_lines")
+
+        damaged = checked.dropna(subset="defect").drop("arrived_at")
+        return run_together(self.spark, read_chosen, partial(self._set_aside, damaged, "dumps"))[0]
 
     def _read_history(self) -> DataFrame:
         files = landing.history_of(history_months(self.run_date, self.repeat_rules.lookback_months))
@@ -207,8 +213,8 @@ def daily_report_run(
     """
     tables, arrivals = Tables(spark, data_dir), None
     if landing_dir is None:
-        dumps = landing.dumps_of(run_date)
-        landing_dir = restore_landing(tables, dumps, landing.HISTORY, landing.POLICIES)
+        history = landing.history_of(history_months(run_date, repeat.RULES.lookback_months))
+        landing_dir = restore_landing(tables, landing.dumps_of(run_date), history, landing.POLICIES)
         arrivals = tables["landing_files"]
     day = Day(run_date, landing_dir, output_root(spark, output_dir), tables, arrivals)
     return publish_day(day, reports)

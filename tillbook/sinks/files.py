@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook import storage
-from tillbook.functions.text import file_stem, first_folder, unescape_path
+from tillbook.functions.text import BYTE_ORDER_MARK, file_stem, first_folder, unescape_path
+from tillbook.operators.relational import is_first_of_task, lookup
 from tillbook.sources.files import STAND_INS, FileSet, scan_lines
 
 # Executors get this module's functions with the task, so they need not have the package installed.
@@ -60,19 +61,24 @@ def write_exports(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Replace ``<output_dir>/<name>`` with one folder of lines per site and file stem.
 
     A long file becomes several numbered parts, written by different tasks, that read in order.
-    Returns the lines as read back, numbered from 1 within each folder.
+    Lines end in CRLF, so one that ends in a carriage return of its own keeps it. Returns the lines
+    as read back, numbered from 1 within each folder.
     """
     folders = ["site", "source_stem"]
-    filed = lines.withColumns(
+    firsts = lines.groupBy("source_file").agg(F.min("row_pos").alias("first_pos"))
+    filed = lookup(lines, firsts, ["source_file"]).withColumns(
         {"site": first_folder("source_file"), "source_stem": file_stem("source_file")}
     )
     order = [*folders, "row_pos"]
     ordered = filed.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Readers drop a mark that opens a part, so a line's own mark needs another before it there.
+    opens_part = is_first_of_task() | (F.col("row_pos") == F.col("first_pos"))
+    mark = F.when(opens_part & F.col("line_text").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
     path = f"{output_dir}/{name}"
-    ordered.select(*folders, "line_text").write.mode("overwrite").partitionBy(folders).text(path)
+    writer = ordered.select(*folders, F.concat_ws("", mark, "line_text")).write.mode("overwrite")
+    writer.option("maxRecordsPerFile", 0).partitionBy(folders).text(path, lineSep="\r\n")
 
-    parts = FileSet("site=*/source_stem=*", "part-*")
-    written = scan_lines(lines.sparkSession, path, parts, folders_as_files=True)
+    written = scan_lines(lines.sparkSession, path, FileSet("site=*/source_stem=*", "part-*"))
     names = {
         folder: unescape_path(F.regexp_extract("source_file", f"{folder}=([^/]*)", 1))
         for folder in folders

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillbook import storage
 from tillbook.functions.csv import as_cell, as_cells
+from tillbook.operators.relational import is_first_of_task
 from tillbook.schemas import record
 
 MONTH_FOLDERS = ["report_year", "report_month"]
@@ -52,9 +53,8 @@ def write_wide_report(report: DataFrame, output_dir: str, name: str) -> None:
     width = report.agg(F.max(F.greatest(F.lit(1), *map(F.size, arrays)))).first()[0] or 1
     titles = [*plain, *(f"{array}_{place}" for array in arrays for place in range(width))]
     line = F.concat_ws(",", *map(as_cell, plain), *(as_cells(array, width) for array in arrays))
-    # Each task writes one file, and the low 33 bits of this id count the task's rows.
-    opens_file = F.monotonically_increasing_id() % (1 << 33) == 0
-    text = F.concat_ws("\n", F.when(opens_file, ",".join(titles)), line)
+    # Each task writes one file.
+    text = F.concat_ws("\n", F.when(is_first_of_task(), ",".join(titles)), line)
     writer = report.select(text).write.mode("overwrite").option("maxRecordsPerFile", 0)
     writer.text(f"{output_dir}/{name}")
 
@@ -64,6 +64,18 @@ def published_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/monthly/{name}"
 
 
+def published_months(spark: SparkSession, output_dir: str, name: str) -> list[date]:
+    def numbers(prefix: str) -> list[int]:
+        folders = storage.names_matching(spark, f"{published_path(output_dir, name)}/{prefix}=*")
+        return [int(folder.partition("=")[2]) for folder in folders]
+
+    return [
+        date(year, month, 1)
+        for year in numbers("report_year")
+        for month in numbers(f"report_year={year}/report_month")
+    ]
+
+
 def publish_months(report: DataFrame, output_dir: str, name: str, day: Column) -> None:
     """Publish each row under the year and month of ``day``.
 

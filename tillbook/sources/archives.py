@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import strip_carriage_return
-from tillbook.operators.relational import spread_out
+from tillbook.operators.relational import lookup, spread_out
 from tillbook.workspace import materialize
 
 # Executors get this module's functions with the task, so they need not have the package installed.
@@ -46,31 +46,37 @@ def _open_csv(content: bytes):
     return archive.open(members[0])
 
 
-def _defect(content: bytes) -> str | None:
-    """Read to the end, where the checksum is tested. Damage shows as many kinds of exception."""
+def _inflate(content: bytes, block_bytes: int) -> Iterator[tuple[bytes, str | None]]:
+    """Blocks of whole lines, then an empty one with the archive's defect, if it has any.
+
+    The checksum is tested only at the end, and damage shows as many kinds of exception.
+    """
     try:
         with _open_csv(content) as member:
-            while member.read(BLOCK_BYTES):
-                pass
+            while block := member.read(block_bytes) + member.readline():
+                yield block, None
     except MemoryError:
         raise
     except Exception as error:
-        return f"{type(error).__name__}: {error}"
-    return None
+        yield b"", f"{type(error).__name__}: {error}"
+    else:
+        yield b"", None
+
+
+def _defect(content: bytes) -> str | None:
+    return next(defect for block, defect in _inflate(content, BLOCK_BYTES) if not block)
 
 
 def _blocks(path: str, content: bytes, block_bytes: int) -> Iterator[dict]:
-    """One row for the archive itself and, if it is readable, one for each block of its lines."""
-    defect = _defect(content)
-    yield {"file_path": path, "defect": defect}
-    if defect:
-        return
-    with _open_csv(content) as member:
-        position = 1
-        while block := member.read(block_bytes) + member.readline():
-            text = block.decode("utf-8-sig" if position == 1 else "utf-8", errors="replace")
-            yield {"file_path": path, "first_pos": position, "text": text.removesuffix("\n")}
-            position += block.count(b"\n")
+    """One row for each block of an archive's lines, then one for the archive itself."""
+    position = 1
+    for block, defect in _inflate(content, block_bytes):
+        if not block:
+            yield {"file_path": path, "defect": defect}
+            return
+        text = block.decode("utf-8-sig" if position == 1 else "utf-8", errors="replace")
+        yield {"file_path": path, "first_pos": position, "text": text.removesuffix("\n")}
+        position += block.count(b"\n")
 
 
 def archive_defect(content: Column | str) -> Column:
@@ -100,7 +106,9 @@ def unzip(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Unzipped:
         inflate, "file_path string, defect string, first_pos long, text string"
     )
     blocks = materialize(spread_out(blocks, "file_path", "first_pos"), "unzipped")
-    cut = blocks.select("file_path", "first_pos", F.posexplode(F.split("text", "\n")))
+    damaged = blocks.where(F.col("defect").isNotNull()).select("file_path")
+    intact = lookup(blocks, damaged, ["file_path"], "left_anti")
+    cut = intact.select("file_path", "first_pos", F.posexplode(F.split("text", "\n")))
     return Unzipped(
         lines=cut.select(
             F.col("file_path").alias("source_file"),

@@ -17,6 +17,7 @@ from tillbook.functions.csv import cell_at, split_cells
 from tillbook.functions.text import ascii_lower, parse_number
 from tillbook.operators.relational import keep_parsed, lookup
 from tillbook.schemas import POSITION, TEXT
+from tillbook.workspace import materialize
 
 
 class ParsedCsv(NamedTuple):
@@ -41,12 +42,15 @@ def parse_headed(
     columns: StructType,
     preamble: int = 0,
     titles: Mapping[str, str] | None = None,
+    store: bool = False,
 ) -> ParsedCsv:
     """Read the declared text and number columns by each file's own header.
 
     A column is found by its name, or by its entry in ``titles``, whatever the header's case and
     spaces. Unknown columns are ignored; absent ones, empty cells and junk numbers are null.
     Fractions in integer columns are cut off. Further columns of ``lines`` are passed through.
+
+    With ``store``, each line is parsed once and both results are read from shared storage.
     """
     wanted = F.lit([(titles or {}).get(name, name) for name in columns.names])
     places = F.transform(wanted, lambda title: (F.array_position("titles", title) - 1).cast("int"))
@@ -60,11 +64,26 @@ def parse_headed(
     in_order = F.transform("places", lambda place: cell_at("cells", place))
     values = [_typed(F.get("in_order", number), field) for number, field in enumerate(columns)]
     about = lines.drop("line_text").columns
+    flaw = F.when(~fits, F.struct("line_text", F.size("cells").alias("cells"), "header_cells"))
+    parsed = keep_parsed(body, in_order=F.when(fits, in_order).otherwise(F.array()))
+    parsed = parsed.select(*about, *values, flaw.alias("flaw"))
+    if store:
+        parsed = materialize(parsed, "parsed-lines")
     return ParsedCsv(
-        rows=keep_parsed(body.where(fits), in_order=in_order).select(*about, *values),
-        malformed=body.where(~fits).select(
-            *POSITION, "line_text", F.size("cells").alias("cells"), "header_cells"
-        ),
+        rows=parsed.where(F.col("flaw").isNull()).drop("flaw"),
+        malformed=parsed.where(F.col("flaw").isNotNull()).select(*POSITION, "flaw.*"),
+    )
+
+
+def count_lines(lines: DataFrame, preamble: int = 0) -> DataFrame:
+    """For each headed file, the ``n_rows`` and ``n_malformed`` that :func:`parse_headed` gives."""
+    width = F.size(split_cells("line_text"))
+    headers = lines.where(F.col("row_pos") == preamble + 1)
+    headers = headers.select("source_file", width.alias("own"))
+    body = lookup(lines_after(lines, preamble + 1), headers, ["source_file"], "inner")
+    fits = body.select("source_file", (width == F.col("own")).alias("fits")).groupBy("source_file")
+    return fits.agg(
+        F.count_if("fits").alias("n_rows"), F.count_if(~F.col("fits")).alias("n_malformed")
     )
 
 

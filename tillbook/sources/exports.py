@@ -43,10 +43,11 @@ def read_exports(
     Ledgers must be in subfolders named for their layouts, and the books' name lists in subfolders
     named for their kinds. Those lists do not say when they were exported, hence ``exported_on``.
     Product lists and the stocking policy go by line order, so each should be a single file.
+    A folder that ``consolidate_exports`` wrote counts as one CSV file.
     """
     if table == "book_masters" and exported_on is None:
         raise ValueError("the name lists need the date on which they were exported")
-    lines = scan_lines(spark, folder, FileSet(".", "*.csv", nested=True))
+    lines = scan_lines(spark, folder, FileSet(".", "{*.csv,part-*.txt}", nested=True))
     preamble = PREAMBLES.get(table, 0) if preamble is None else preamble
     if table == "ledger_rows":
         return ParsedCsv(parse_positional(lines, preamble), malformed=lines.limit(0))

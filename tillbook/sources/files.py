@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillbook import storage
 from tillbook.functions.measures import or_zero
-from tillbook.functions.text import strip_carriage_return, unescape_path
+from tillbook.functions.text import any_of, strip_carriage_return, unescape_path
 from tillbook.operators.relational import keep_parsed, lookup
+from tillbook.sources.tables import BATCH_BYTES
 from tillbook.workspace import materialize
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
@@ -28,16 +30,25 @@ class FileSet:
     """The files matching the glob ``names`` in the folders matching ``folders``, under some root.
 
     ``nested`` takes in subfolders too. As always in Spark, names that start with a dot or an
-    underscore are hidden, and empty files are passed over.
+    underscore are hidden, and empty files are passed over. See :func:`narrowed` for ``locations``.
     """
 
     folders: str
     names: str = "*"
     nested: bool = False
+    locations: tuple[str, ...] | None = None
 
     def may_hold(self, path: Column) -> Column:
         """A quick test that every path of the set passes, though a few others do too."""
-        return path.like(re.sub(r"\*|\{.*?\}|\[.*?\]", "%", f"{self.folders}/*{self.names}"))
+        patterns = _without_braces(f"{self.folders}/*{self.names}")
+        return any_of(path.like(re.sub(r"\*|\[.*?\]", "%", pattern)) for pattern in patterns)
+
+
+def _without_braces(glob: str) -> list[str]:
+    """One pattern for each way to choose among a glob's alternatives."""
+    pieces = re.split(r"\{(.*?)\}", glob)
+    choices = (piece.split(",") if n % 2 else [piece] for n, piece in enumerate(pieces))
+    return list(map("".join, product(*choices)))
 
 
 def _existing(spark: SparkSession, root: str) -> str:
@@ -51,7 +62,10 @@ def _located(
     reader: DataFrameReader | DataStreamReader, folders: str | list[str], files: FileSet
 ) -> DataFrame:
     contents = reader.options(recursiveFileLookup=True, pathGlobFilter=files.names).load(folders)
-    return contents.withColumn("location", F.col("_metadata.file_path"))
+    location = F.col("_metadata.file_path")
+    if files.locations is not None:
+        contents = contents.where(location.isin(*files.locations))
+    return contents.withColumn("location", location)
 
 
 def _load(spark: SparkSession, reader: DataFrameReader, root: str, files: FileSet) -> DataFrame:
@@ -83,16 +97,34 @@ def scan_bytes(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
     return _whole_files(_load(spark, spark.read.format("binaryFile"), root, files), root, files)
 
 
-def stream_bytes(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
+def narrowed(spark: SparkSession, root: str, files: FileSet, chosen: DataFrame) -> FileSet:
+    """Those files of a set whose ``file_path`` is in ``chosen``. Scans do not open the others."""
+    root = _existing(spark, root)
+    located = _load(spark, spark.read.format("binaryFile"), root, files)
+    listed = _relative(located, root, files, "file_path")
+    found = listed.join(chosen, "file_path", "left_semi").select("location").collect()
+    return replace(files, locations=tuple(location for (location,) in found))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ``file_path``, ``arrived_at`` and ``n_bytes`` of every file, even if hidden or empty."""
+    found = list(storage.walk(spark, _existing(spark, root)))
+    listed = spark.createDataFrame(found, "file_path string, n_bytes long, modified long")
+    arrived_at = F.timestamp_millis("modified").cast("timestamp_ntz")
+    return listed.select("file_path", arrived_at.alias("arrived_at"), "n_bytes")
+
+
+def stream_bytes(
+    spark: SparkSession, root: str, files: FileSet, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The rows of :func:`scan_bytes` as files appear. Each is read once, so must appear whole."""
     root = _existing(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return _whole_files(_located(reader, f"{root}/{files.folders}", files), root, files)
 
 
-def scan_lines(
-    spark: SparkSession, root: str, files: FileSet, folders_as_files: bool = False
-) -> DataFrame:
+def scan_lines(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
     """One row per physical line: ``source_file`` below the root, ``row_pos`` and ``line_text``.
 
     Large files are read in splits by many tasks. Each task counts its own lines, and a line's
@@ -100,7 +132,7 @@ def scan_lines(
     between, so that counting and numbering see the same splits whatever happens to executors.
     A file's leading byte-order mark and the line ends are removed.
 
-    With ``folders_as_files``, the numbered part files of a folder are read as one file.
+    The numbered text parts that Spark wrote into a folder are read as one file of its name.
     """
     root = _existing(spark, root)
     reader = spark.read.format("text").option("lineSep", "\n")
@@ -115,9 +147,8 @@ def scan_lines(
     counts = lines.groupBy("location", "split").agg(
         F.count("*").alias("n_lines"), F.min("serial").alias("first_serial")
     )
-    splits = _relative(counts, root, files, "source_file")
-    if folders_as_files:
-        splits = splits.withColumn("source_file", _folder_of("source_file"))
+    whole_file = F.regexp_replace("source_file", r"/part-[0-9]+-[^/]*\.txt\z", "")
+    splits = _relative(counts, root, files, "source_file").withColumn("source_file", whole_file)
     earlier = (
         Window.partitionBy("source_file")
         .orderBy(F.length("location"), "location", "split")
@@ -128,7 +159,3 @@ def scan_lines(
     return lookup(lines, shifts, ["location", "split"], "inner").select(
         "source_file", (F.col("serial") + F.col("shift")).alias("row_pos"), "line_text"
     )
-
-
-def _folder_of(path: str) -> Column:
-    return F.regexp_replace(path, r"/[^/]*\z", "")

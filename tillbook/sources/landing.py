@@ -17,12 +17,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_of, parse_stamp
-from tillbook.functions.text import first_folder
+from tillbook.functions.dates import month_of, parse_date, parse_stamp
+from tillbook.functions.text import first_folder, matches
 from tillbook.periods import MONTH_NAMES, detail_export_name
 from tillbook.sources.files import FileSet
 
-DETAIL, ABSTRACT = "detail", "abstract"
+DETAIL, ABSTRACT, CLOSED_MONTH, STRAY = "detail", "abstract", "history", "stray"
 
 # Title lines above the header: in dumps and history files, and in register exports.
 SALES_PREAMBLE = 5
@@ -39,6 +39,12 @@ LEDGERS = FileSet("*/ledgers", "*.csv")
 EXPORTS = FileSet("*/exports", "*.csv")
 
 _DUMP_PATH = r"\A[^/]+/dump/sales(detail|abstract)monthly_([0-9]{8})[^/]*\.zip\z"
+_OTHER_PATHS = {
+    CLOSED_MONTH: rf"history/WS_({'|'.join(MONTH_NAMES)})_([0-9]{{4}})_Detail\.csv",
+    "policy": r"masters/(?:[^/]*/)*allminmax\.csv",
+    "ledger": r"ledgers/[^/]*\.csv",
+    "export": r"exports/[^/]*\.csv",
+}
 
 
 def dumps_of(day: date) -> FileSet:
@@ -49,6 +55,20 @@ def history_of(months: Iterable[date]) -> FileSet:
     return FileSet(HISTORY.folders, f"{{{','.join(map(detail_export_name, months))}}}")
 
 
+def identify_files(files: DataFrame) -> DataFrame:
+    """Every file with its ``site``, ``file_kind`` and any ``dump_date`` and ``report_month``."""
+    path = F.col("file_path")
+    stamp = parse_stamp(F.regexp_extract(path, _DUMP_PATH, 2))
+    kind = F.when(stamp.isNotNull(), F.regexp_extract(path, _DUMP_PATH, 1))
+    for name, pattern in _OTHER_PATHS.items():
+        kind = kind.when(matches(path, f"[^/]+/{pattern}"), name)
+    name, year = (F.regexp_extract(path, _OTHER_PATHS[CLOSED_MONTH], group) for group in (1, 2))
+    closed = F.when(kind == CLOSED_MONTH, F.concat_ws("-", F.lit(1), name, year))
+    month = F.coalesce(month_of(F.date_sub(stamp, 1)), parse_date(closed, "d-MMM-yyyy"))
+    about = {"file_kind": kind.otherwise(STRAY), "dump_date": stamp, "report_month": month}
+    return files.withColumns({"site": first_folder(path), **about})
+
+
 def identify_dumps(files: DataFrame) -> DataFrame:
     """The files that are dumps by their ``file_path``, with site, kind, stamp and month covered."""
     dumps = files.withColumns(

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.schemas import TABLES, check_schema
 
+# A stream takes in a backlog in batches of about this size.
+BATCH_BYTES = 64 << 30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -23,6 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, inbox: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Stream the Parquet files of a table as they appear at any depth under ``inbox``."""
-    return spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.schema(TABLES[name]).parquet(inbox)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +103,7 @@ def test_a_late_line_corrects_the_following_three_months(feed, folder):
     catch_up_with_a_stop(live)
     months = live.read().selectExpr("month(month)", "customers", "repeat_customers")
     assert values(months) == [(1, 2, 0), (4, 1, 1), (5, 1, 0)]
+    assert values(live.read([date(2023, 4, 1)]), "repeat_customers") == [(1,)]
 
 
 def test_a_late_line_unites_sessions_across_midnight(feed, folder):
@@ -134,6 +135,20 @@ def test_an_attempt_logged_again_in_a_later_batch_counts_once(feed, folder):
     assert values(live.read()) == [("bill", datetime(2023, 5, 1, 9), 4, 1, 1, 1, 1)]
 
 
+def test_a_backlog_is_taken_in_over_several_batches_without_executor_state(spark, folder, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for day in range(1, 5):
+        logged = [{"attempt_id": n, "attempted_at": datetime(2023, 5, n)} for n in (1, day)]
+        pq.write_table(arrow_table("posting_log", logged), tmp_path / f"inbox/{day}.parquet")
+    stream = stream_table(spark, f"{tmp_path}/inbox", "posting_log", batch_bytes=1)
+    live = ledger.live_posting_health(stream, folder)
+    live.catch_up()
+    assert len(list((tmp_path / "live/table/deltas").iterdir())) == 4
+    assert not (tmp_path / "live/progress/state").exists()
+    assert values(live.read(), "attempts") == [(1,)] * 4
+    assert values(live.read([date(2023, 5, 2)]), "hour_start") == [(datetime(2023, 5, 2),)]
+
+
 def test_a_job_streams_its_history_once_and_then_only_its_inbox(spark, tmp_path):
     data = write_tables(tmp_path / "data", sales_abstract=[line(source_file=n) for n in "abcd"])
     stream_bill_headers(spark, data, output_dir=str(tmp_path))

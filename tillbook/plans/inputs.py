@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import date
 
@@ -23,6 +24,10 @@ REPORT_PERIOD = Period.months_until(REPORT_MONTH)
 FACT_TABLE = "sales_lines"
 
 
+class StaleFactTable(RuntimeError):
+    """The stored clean lines were made from other exports than the data folder holds now."""
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables of one data folder. Index by name for a table as it is stored."""
@@ -34,11 +39,22 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
     def lines(self, period: Period | None = None) -> DataFrame:
-        """Clean bill lines: from the fact table if the folder has one, else cleaned on the fly."""
+        """Clean bill lines: from the fact table if the folder has one, else cleaned on the fly.
+
+        A fact table that does not match the exports beside it is refused.
+        """
         facts = table_path(self.data_dir, FACT_TABLE)
-        if storage.exists(self.spark, f"{facts}/_SUCCESS"):
-            return in_period(self.spark.read.parquet(facts), period)
-        return clean_lines(self["sales_detail"], period)
+        if not storage.exists(self.spark, f"{facts}/_SUCCESS"):
+            return clean_lines(self["sales_detail"], period)
+        has_exports = storage.exists(self.spark, table_path(self.data_dir, "sales_detail"))
+        if has_exports and not storage.exists(self.spark, f"{facts}/{self.exports_marker()}"):
+            raise StaleFactTable(f"sales_detail has changed; renew {facts} by clean_sales_lines")
+        return in_period(self.spark.read.parquet(facts), period)
+
+    def exports_marker(self) -> str:
+        """A file name that stands for the names, sizes and ages of the raw lines' files."""
+        files = sorted(storage.walk(self.spark, table_path(self.data_dir, "sales_detail")))
+        return f"_made_from_{hashlib.sha256(repr(files).encode()).hexdigest()}"
 
     def headers(self, period: Period | None = None) -> DataFrame:
         return valid_headers(self["sales_abstract"], period)

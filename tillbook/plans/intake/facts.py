@@ -7,15 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import start_of
-from tillbook.functions.retail import salesperson
-from tillbook.operators.relational import batch_number
+from tillbook import storage
+from tillbook.functions.dates import among, start_of
+from tillbook.operators.relational import key_ranges
 from tillbook.operators.sales import cleaning, trends
 from tillbook.periods import Period, report_month
 from tillbook.plans.inputs import FACT_TABLE, RUN_DATE, Tables
-from tillbook.schemas import POSITION
-from tillbook.sinks.reports import publish_month, publish_months, quarantine, read_published
-from tillbook.sinks.stored_table import StoredTable
+from tillbook.sinks.reports import (
+    publish_month,
+    publish_months,
+    published_months,
+    quarantine,
+    read_published,
+)
+from tillbook.sinks.stored_table import MergedTable
 from tillbook.sources.tables import read_table, table_path
 from tillbook.workspace import output_root, run_together
 
@@ -31,15 +36,14 @@ def clean_sales_lines(
     raw = read_table(spark, data_dir, "sales_detail", verify=True)
     lines = cleaning.clean_lines(raw)
     output = output_root(spark, output_dir)
-    path = table_path(output, FACT_TABLE)
+    path, marker = table_path(output, FACT_TABLE), Tables(spark, data_dir).exports_marker()
     run_together(
         spark,
         lambda: lines.write.parquet(path, mode="overwrite", partitionBy="month"),
         lambda: quarantine(cleaning.dropped_lines(raw), output, "sales_detail"),
     )
-    stored = spark.read.schema(lines.schema).parquet(path).withColumn("salesmanname", salesperson())
-    leading = [*POSITION, "alternatestorecode", "storecode", "billdate", "month", "billhour"]
-    return stored.select(*leading, *stored.drop(*leading, "billtime").columns)
+    storage.touch(spark, f"{path}/{marker}")
+    return cleaning.as_reported(spark.read.schema(lines.schema).parquet(path))
 
 
 def clean_bill_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +56,12 @@ def publish_month_partition(
 ) -> DataFrame:
     """Publish daily store totals as each month closed, then redo the run's month with late lines.
 
-    Other months keep the figures that were reported at the time. Returns all that is published.
+    A month that is already published keeps its figures, unless it is the run's own. Returns all
+    that is published.
     """
     tables, output, name = Tables(spark, data_dir), output_root(spark, output_dir), "store_totals"
-    as_closed = trends.daily_store_totals(cleaning.on_time(tables.lines()))
+    unpublished = tables.lines().where(~among("month", published_months(spark, output, name)))
+    as_closed = trends.daily_store_totals(cleaning.on_time(unpublished))
     publish_months(as_closed, output, name, F.col("billdate"))
 
     month = report_month(run_date)
@@ -66,18 +72,18 @@ def publish_month_partition(
     )
 
 
-def merge_product_totals(raw_lines: DataFrame, output_dir: str, span: str = "month") -> DataFrame:
+def merge_product_totals(raw_lines: DataFrame, output_dir: str, span: str = "day") -> DataFrame:
     """Add whole exports to the stored daily product totals, unless they were added before.
 
-    Only the days, weeks or months (``span``) in which the new exports have lines are rewritten.
+    The table is divided by ``span``: day, week or month.
     """
 
     def summarize(exports: DataFrame) -> DataFrame:
         return trends.daily_product_totals(cleaning.clean_lines(exports))
 
-    path = f"{output_dir}/product_totals"
-    totals = StoredTable.like(summarize(raw_lines), path, start_of("billdate", span))
-    totals.load(raw_lines, "source_file", summarize, trends.add_product_totals)
+    path, part = f"{output_dir}/product_totals", start_of("billdate", span)
+    totals = MergedTable.like(summarize(raw_lines), path, part, trends.add_product_totals)
+    totals.load(raw_lines, "source_file", summarize)
     return totals.read()
 
 
@@ -86,7 +92,6 @@ def daily_totals_merge(
 ) -> DataFrame:
     """Bring the stored daily product totals up to date with all exports, a batch at a time."""
     exports, output = Tables(spark, data_dir)["sales_detail"], output_root(spark, output_dir)
-    batch = batch_number("source_file", batches)
-    for number in range(batches):
-        totals = merge_product_totals(exports.where(batch == number), output)
+    for in_batch in key_ranges(exports, "source_file", batches):
+        totals = merge_product_totals(exports.where(in_batch), output)
     return totals

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ledger import masters
 from tillbook.operators.ledger.segments import segment
-from tillbook.operators.relational import batch_number
+from tillbook.operators.relational import key_ranges
 from tillbook.plans.inputs import Tables
-from tillbook.sinks.stored_table import StoredTable
+from tillbook.sinks.stored_table import MergedTable
 from tillbook.workspace import output_root
 
+# The lookup table is divided into this many parts by a hash of the name.
+_NAME_BUCKETS = 256
+
 
 def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The party and item names that ledgers use but the masters lack."""
@@ -32,9 +35,10 @@ def master_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_master_exports(entries: DataFrame, output_dir: str) -> DataFrame:
     """Upsert whole days' exports into the stored lookup table, unless they were applied before."""
-    by_list = F.concat("master_kind", F.lit("-list"))
-    names = StoredTable.like(masters.name_versions(entries), f"{output_dir}/master_names", by_list)
-    names.load(entries, "exported_on", masters.name_versions, masters.merge_name_versions)
+    path, bucket = f"{output_dir}/master_names", F.pmod(F.xxhash64("entry_name"), _NAME_BUCKETS)
+    versions = masters.name_versions(entries)
+    names = MergedTable.like(versions, path, bucket, masters.merge_name_versions)
+    names.load(entries, "exported_on", masters.name_versions)
     return names.read()
 
 
@@ -43,7 +47,6 @@ def master_upsert(
 ) -> DataFrame:
     """Bring the stored name-to-id table up to date with all master exports, a batch at a time."""
     entries, output = Tables(spark, data_dir)["book_masters"], output_root(spark, output_dir)
-    batch = batch_number("exported_on", batches)
-    for number in range(batches):
-        names = merge_master_exports(entries.where(batch == number), output)
+    for in_batch in key_ranges(entries, "exported_on", batches):
+        names = merge_master_exports(entries.where(in_batch), output)
     return names

@@ -1,8 +1,7 @@
 """Each job brings one live table under ``output_dir`` up to date and returns what it holds.
 
 The first run streams in the whole input tables, in several ``deliveries``. Later runs take in the
-Parquet files that have been put in the table's inbox since. The tills export a month at a time, so
-these tables are divided by month.
+Parquet files that have been put in the table's inbox since.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from tillbook.streaming.replay import Replay
 from tillbook.workspace import output_root
 
 DELIVERIES = 3
-SPAN = "month"
 
 
 def _replay(spark: SparkSession, output_dir: str | None, name: str, deliveries: int) -> Replay:
@@ -47,7 +45,7 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Hourly bills and takings per store, kept current as bill lines arrive."""
     replay = _replay(spark, output_dir, "hourly_sales", deliveries)
-    return replay.play(sales.live_hourly_sales(_lines(replay, data_dir), replay.folder, SPAN))
+    return replay.play(sales.live_hourly_sales(_lines(replay, data_dir), replay.folder))
 
 
 def stream_bill_headers(
@@ -60,7 +58,7 @@ def stream_bill_headers(
     """One header per bill, upserted as headers arrive."""
     replay = _replay(spark, output_dir, "bill_headers", deliveries)
     headers = _whole(replay, data_dir, "sales_abstract")
-    return replay.play(sales.live_bill_headers(headers, replay.folder, SPAN))
+    return replay.play(sales.live_bill_headers(headers, replay.folder))
 
 
 def stream_new_customer_bills(
@@ -73,7 +71,7 @@ def stream_new_customer_bills(
     """New customers' bills, matched from the streams of bill lines and of bill headers."""
     replay = _replay(spark, output_dir, "new_customer_bills", deliveries)
     lines, headers = _lines(replay, data_dir), _whole(replay, data_dir, "sales_abstract")
-    return replay.play(sales.live_new_customer_bills(lines, headers, replay.folder, SPAN))
+    return replay.play(sales.live_new_customer_bills(lines, headers, replay.folder))
 
 
 def stream_repeat_customers(
@@ -97,7 +95,7 @@ def stream_counter_sessions(
 ) -> DataFrame:
     """Each salesperson's unbroken spells of billing, from the stream of bill lines."""
     replay = _replay(spark, output_dir, "counter_sessions", deliveries)
-    return replay.play(sales.live_counter_sessions(_lines(replay, data_dir), replay.folder, SPAN))
+    return replay.play(sales.live_counter_sessions(_lines(replay, data_dir), replay.folder))
 
 
 def stream_ledger_documents(
@@ -123,7 +121,7 @@ def stream_posting_health(
     """Successes, throttling and failures per hour, kept current as attempts are logged."""
     replay = _replay(spark, output_dir, "posting_health", deliveries)
     log = _whole(replay, data_dir, "posting_log", together="attempted_at")
-    return replay.play(ledger.live_posting_health(log, replay.folder, SPAN))
+    return replay.play(ledger.live_posting_health(log, replay.folder))
 
 
 def refresh_on_drop(

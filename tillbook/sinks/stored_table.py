@@ -1,4 +1,4 @@
-"""A partitioned Parquet folder that batches are merged into exactly once."""
+"""Partitioned Parquet folders that batches change exactly once. Each takes one writer at a time."""
 
 from __future__ import annotations
 
@@ -14,22 +14,19 @@ from tillbook import storage
 from tillbook.operators.relational import lookup
 
 Step = Callable[[DataFrame], DataFrame]
+Parts = Iterable[str | date] | None
 
 PART = "part"
+MOST_DELTAS = 16
 
-# Every task writes a file in each part that it has rows for. Beyond this many parts, rows are
-# first regrouped by part, to keep the files from being many and small.
-_FEW_PARTS = 16
+
+def _only(rows: DataFrame, parts: Parts) -> DataFrame:
+    return rows if parts is None else rows.where(F.col(PART).isin(*map(str, parts)))
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Rows under ``<path>/rows``, divided by ``part``, a non-null function of the row's key.
-
-    A merge rewrites only the parts that the batch touches. It first writes their new contents
-    aside and records that, and only then replaces them. So after a stop at any point, merging the
-    same batch again neither loses nor doubles it. There must be one writer at a time.
-    """
+    """Rows under ``<path>/rows``, divided by ``part``, a non-null function of the row's key."""
 
     spark: SparkSession
     path: str
@@ -43,62 +40,105 @@ class StoredTable:
         part = part.cast("string")
         return cls(rows.sparkSession, path, rows.withColumn(PART, part).schema, part)
 
-    def read(self, parts: Iterable[str | date] | None = None) -> DataFrame:
-        """The whole table, or only the given parts."""
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/rows")
-        if parts is not None:
-            rows = rows.where(F.col(PART).isin(*map(str, parts)))
-        return rows.drop(PART)
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
+    def read(self, parts: Parts = None, without: Iterable[str] = ()) -> DataFrame:
+        """The whole table or only the given parts, less those listed in ``without``."""
+        rows = _only(self.spark.read.schema(self.schema).parquet(f"{self.path}/rows"), parts)
+        return rows.where(~F.col(PART).isin(*without)).drop(PART)
 
     def replace_parts(self, rows: DataFrame) -> None:
         """Replace the parts that ``rows`` fall in, and leave the others as they are."""
         writer = rows.withColumn(PART, self.part).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.path}/rows", mode="overwrite", partitionBy=PART)
 
-    def merge(self, batch_id: int, updates: DataFrame, combine: Step) -> list[str]:
-        """Upsert a numbered batch and return the parts it touches. Known numbers change nothing.
 
-        ``combine`` reduces stored rows and updates, stacked, to the rows that replace them.
-        """
-        updates = updates.persist()
-        try:
-            parts = [row[0] for row in updates.select(self.part).distinct().collect()]
-            if not self._is("staged", batch_id):
-                merged = combine(self.read(parts).unionByName(updates)).withColumn(PART, self.part)
-                if len(parts) > _FEW_PARTS:
-                    merged = merged.hint("rebalance", PART)
-                merged.write.parquet(f"{self.path}/staging", mode="overwrite")
-                self._mark("staged", batch_id)
-            self._apply(batch_id)
-        finally:
-            updates.unpersist()
-        return parts
-
-    def load(self, rows: DataFrame, unit: str, summarize: Step, combine: Step) -> None:
-        """Merge the summary of those ``rows`` whose ``unit``, such as a file, was not loaded yet.
+@dataclass(frozen=True)
+class MergedTable:
+    """A table that batches are upserted into at the cost of their own rows.
 
-        A unit must be offered whole. Its name is written down before the merge but counts only
-        once that batch is staged, so the two cannot disagree after a stop.
-        """
-        batch_id = storage.count_matches(self.spark, self._marker("staged", "*"))
-        if batch_id:
-            self._apply(batch_id - 1)
-        fresh = first_deliveries(rows, unit, f"{self.path}/loaded", batch_id)
-        self.merge(batch_id, summarize(fresh), combine)
+    ``combine`` reduces rows with equal keys, from any batches in any order, to one. A batch is only
+    appended, as a delta, and reading combines the deltas with the parts that they touch. After
+    ``MOST_DELTAS`` batches, those parts are rewritten and the deltas' folders are used again.
+
+    Each step is recorded in a journal once it is complete, so after a stop at any point, merging
+    the same batch again neither loses nor doubles it.
+    """
 
-    def _apply(self, batch_id: int) -> None:
-        if not self._is("applied", batch_id):
-            self.replace_parts(self.spark.read.schema(self.schema).parquet(f"{self.path}/staging"))
-            self._mark("applied", batch_id)
+    base: StoredTable
+    combine: Step
 
-    def _marker(self, state: str, batch_id: int | str) -> str:
-        return f"{self.path}/journal/{state}-{batch_id}"
+    @classmethod
+    def like(cls, rows: DataFrame, path: str, part: Column, combine: Step) -> MergedTable:
+        return cls(StoredTable.like(rows, path, part), combine)
 
-    def _is(self, state: str, batch_id: int) -> bool:
-        return storage.exists(self.spark, self._marker(state, batch_id))
+    def read(self, parts: Parts = None) -> DataFrame:
+        """The whole table, or only the given parts."""
+        parts = None if parts is None else list(parts)
+        self._finish_compaction()
+        merged, touched = self._merged_parts(parts)
+        return self.base.read(parts, without=touched).unionByName(merged)
+
+    def merge(self, batch_id: int, updates: DataFrame) -> None:
+        """Upsert a numbered batch. A number that was merged before changes nothing."""
+        if self._is(f"merged-{batch_id}"):
+            return
+        self._finish_compaction()
+        if self._deltas() >= MOST_DELTAS:
+            self.compact()
+        delta = updates.withColumn(PART, self.base.part).sortWithinPartitions(PART)
+        delta.write.parquet(self._folder(f"deltas/{self._deltas()}"), mode="overwrite")
+        self._mark(f"merged-{batch_id}")
+
+    def load(self, rows: DataFrame, unit: str, summarize: Step) -> None:
+        """Merge the summary of those ``rows`` whose ``unit``, such as a file, was not loaded yet.
 
-    def _mark(self, state: str, batch_id: int) -> None:
-        storage.touch(self.spark, self._marker(state, batch_id))
+        A unit must be offered whole. Its name is written down before the merge but counts only
+        once that batch is merged, so the two cannot disagree after a stop.
+        """
+        batch_id = self._batches()
+        fresh = first_deliveries(rows, unit, self._folder("loaded"), batch_id)
+        self.merge(batch_id, summarize(fresh))
+
+    def compact(self) -> None:
+        """Fold the deltas into their parts. The result is staged first, so this can be resumed."""
+        if not self._is(f"staged-{self._batches()}"):
+            merged = self._merged_parts(None)[0].withColumn(PART, self.base.part)
+            merged.hint("rebalance", PART).write.parquet(self._folder("staging"), mode="overwrite")
+            self._mark(f"staged-{self._batches()}")
+        self._finish_compaction()
+
+    def _finish_compaction(self) -> None:
+        batches = self._batches()
+        if self._is(f"staged-{batches}") and not self._is(f"compacted-{batches}"):
+            self.base.replace_parts(self._stored("staging"))
+            self._mark(f"compacted-{batches}")
+
+    def _merged_parts(self, parts: Parts) -> tuple[DataFrame, list[str]]:
+        """The current rows of the parts that have deltas, and the stored parts they replace."""
+        deltas = _only(self._stored(*(f"deltas/{n}" for n in range(self._deltas()))), parts)
+        touched = self.base.parts_of(deltas) if self._deltas() < self._batches() else []
+        return self.combine(self.base.read(touched).unionByName(deltas.drop(PART))), touched
+
+    def _batches(self) -> int:
+        return storage.count_matches(self.base.spark, self._folder("journal/merged-*"))
+
+    def _deltas(self) -> int:
+        done = storage.names_matching(self.base.spark, self._folder("journal/compacted-*"))
+        return self._batches() - max((int(name.partition("-")[2]) for name in done), default=0)
+
+    def _folder(self, name: str) -> str:
+        return f"{self.base.path}/{name}"
+
+    def _stored(self, *folders: str) -> DataFrame:
+        return self.base.spark.read.schema(self.base.schema).parquet(*map(self._folder, folders))
+
+    def _is(self, step: str) -> bool:
+        return storage.exists(self.base.spark, self._folder(f"journal/{step}"))
+
+    def _mark(self, step: str) -> None:
+        storage.touch(self.base.spark, self._folder(f"journal/{step}"))
 
 
 def first_deliveries(rows: DataFrame, unit: str, folder: str, batch_id: int) -> DataFrame:

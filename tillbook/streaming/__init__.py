@@ -1,6 +1,6 @@
 """Tables and reports that are kept current as input arrives.
 
 Exports can be months late and must still count, so no watermark may drop them. What has been seen
-is therefore kept in stored tables divided by date, of which a batch rewrites only the parts it
-touches, and not in executor state that would grow for ever.
+is therefore kept in stored tables divided by date, to which a batch only adds its own rows, and not
+in executor state that would grow for ever.
 """

@@ -7,9 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.relational import last_per_key, lookup
+from tillbook.operators.relational import lookup
 from tillbook.operators.sales.cleaning import clean_lines
-from tillbook.operators.sales.dumps import NEWER, SITE_MONTH
+from tillbook.operators.sales.dumps import NEWER, SITE_MONTH, superseding
 from tillbook.operators.sales.hourly import busy_hours, timed_lines
 from tillbook.schemas import DETAIL_COLUMNS, TABLES
 from tillbook.sinks.reports import quarantine
@@ -54,9 +54,10 @@ def live_dump_report(files: DataFrame, folder: str, report: Report = hourly_repo
         arrived = batch.select(*_DUMP, archive_defect("file_bytes").alias("defect"))
         arrived = materialize(arrived, "arrived-dumps")
         readable = arrived.where(F.col("defect").isNull())
-        chosen = materialize(_newer(readable, table.read().where("names_dump")), "chosen-dumps")
+        current = table.read(table.parts_of(readable)).where("names_dump")
+        chosen = materialize(superseding(readable.select(*_DUMP), current, NEWER), "chosen-dumps")
         archives = lookup(batch, chosen, _DUMP, "left_semi").dropDuplicates(["file_path"])
-        csv = parse_headed(unzip(archives).lines, DETAIL_COLUMNS, SALES_PREAMBLE)
+        csv = parse_headed(unzip(archives).lines, DETAIL_COLUMNS, SALES_PREAMBLE, store=True)
         run_together(
             spark,
             lambda: quarantine(arrived.dropna(subset="defect"), folder, f"dumps/batch={number}"),
@@ -68,11 +69,3 @@ def live_dump_report(files: DataFrame, folder: str, report: Report = hourly_repo
         return table.read().where(F.col("names_dump").isNull()).drop("names_dump")
 
     return LiveTable(dumps, folder, apply, read)
-
-
-def _newer(readable: DataFrame, stored: DataFrame) -> DataFrame:
-    """The newest readable dump of each site and month, where it beats the stored one."""
-    newest = last_per_key(readable.select(*_DUMP), SITE_MONTH, NEWER)
-    current = stored.select(*SITE_MONTH, F.struct(*NEWER).alias("current"))
-    wins = F.col("current").isNull() | (F.struct(*NEWER) > F.col("current"))
-    return newest.join(current, SITE_MONTH, "left").where(wins).drop("current")

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import start_of
-from tillbook.operators.ledger.attempts import add_hourly_outcomes, hourly_outcomes
+from tillbook.operators.ledger.attempts import hourly_outcomes
 from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
 from tillbook.operators.ledger.segments import segment
 from tillbook.operators.ledger.validation import check_rows
 from tillbook.sinks.documents import append_documents, read_documents
-from tillbook.sinks.stored_table import StoredTable, first_deliveries
-from tillbook.streaming.live import LiveTable
+from tillbook.sinks.stored_table import first_deliveries
+from tillbook.streaming.live import LiveTable, merging
 from tillbook.workspace import materialize
 
 
@@ -39,13 +39,8 @@ def live_documents(
 def live_posting_health(log: DataFrame, folder: str, span: str = "day") -> LiveTable:
     """Posting attempts by outcome, per document kind and hour. One logged twice counts once.
 
-    Only attempt ids go into the stream's state; the counts live in the stored table.
+    Copies share their time, so they meet in the same span of the stored table of attempts.
     """
-    attempts = log.drop("doc_number", "response_body").dropDuplicates(["attempt_id"])
-    part = start_of("hour_start", span)
-    hours = StoredTable.like(hourly_outcomes(attempts), f"{folder}/table", part)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        hours.merge(number, hourly_outcomes(batch), add_hourly_outcomes)
-
-    return LiveTable(attempts, folder, apply, hours.read)
+    attempts = log.select("attempt_id", "doc_kind", "attempted_at", "http_status")
+    part = start_of("attempted_at", span)
+    return merging(attempts, folder, part, lambda rows: rows.distinct(), hourly_outcomes)

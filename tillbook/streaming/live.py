@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.sinks.stored_table import MergedTable, Step
 from tillbook.workspace import short_lived_scratch
 
 
@@ -21,7 +22,7 @@ class LiveTable:
     stream: DataFrame
     folder: str
     apply: Callable[[DataFrame, int], object]
-    read: Callable[[], DataFrame]
+    read: Callable[..., DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
         """Run in the background, for example with ``processingTime="5 minutes"``."""
@@ -36,3 +37,17 @@ class LiveTable:
     def _take_in(self, batch: DataFrame, number: int) -> None:
         with short_lived_scratch(batch.sparkSession):
             self.apply(batch, number)
+
+
+def merging(rows: DataFrame, folder: str, part: Column, combine: Step, finish: Step) -> LiveTable:
+    """Keep ``combine`` of all rows so far in a stored table, and read it through ``finish``.
+
+    ``read`` takes the parts to report on, such as a few days, and then opens no others.
+    """
+    table = MergedTable.like(combine(rows), f"{folder}/table", part, combine)
+    return LiveTable(
+        rows,
+        folder,
+        apply=lambda batch, number: table.merge(number, combine(batch)),
+        read=lambda parts=None: finish(table.read(parts)),
+    )

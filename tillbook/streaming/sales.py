@@ -1,15 +1,17 @@
 """Live sales tables. Each takes streams of raw rows; order and batching never change the result.
 
-``span`` is the ``day``, ``week`` or ``month`` by which the stored table is divided. Choose what one
-batch typically covers: a day for a live feed, a month for monthly exports.
+``span`` is the ``day``, ``week`` or ``month`` by which the stored table is divided. Only the spans
+that late rows fall in are ever rewritten.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import among, at_clock_time, start_of
@@ -19,19 +21,8 @@ from tillbook.operators.sales.cleaning import BILL, clean_lines, sale_lines, val
 from tillbook.periods import months_around
 from tillbook.rules import NEW_CUSTOMER, RepeatRules
 from tillbook.schemas import POSITION
-from tillbook.sinks.stored_table import Step, StoredTable
-from tillbook.streaming.live import LiveTable
-
-
-def _merging(rows: DataFrame, folder: str, part: Column, combine: Step, finish: Step) -> LiveTable:
-    """Keep ``combine`` of all rows so far in a stored table, and read it through ``finish``."""
-    table = StoredTable.like(combine(rows), f"{folder}/table", part)
-    return LiveTable(
-        rows,
-        folder,
-        apply=lambda batch, number: table.merge(number, combine(batch), combine),
-        read=lambda: finish(table.read()),
-    )
+from tillbook.sinks.stored_table import MergedTable
+from tillbook.streaming.live import LiveTable, merging
 
 
 def live_bill_headers(raw_headers: DataFrame, folder: str, span: str = "day") -> LiveTable:
@@ -46,7 +37,7 @@ def live_bill_headers(raw_headers: DataFrame, folder: str, span: str = "day") ->
     def finish(bills: DataFrame) -> DataFrame:
         return bills.select(*BILL, "first.*", "copies").drop(*POSITION)
 
-    return _merging(rows, folder, start_of("billdate", span), combine, finish)
+    return merging(rows, folder, start_of("billdate", span), combine, finish)
 
 
 def live_new_customer_bills(
@@ -76,7 +67,7 @@ def live_new_customer_bills(
         return bills.where(F.col("header.is_new") & (F.col("n_lines") > 0)).drop("header")
 
     rows = lines.unionByName(headers, allowMissingColumns=True)
-    return _merging(rows, folder, start_of("billdate", span), combine, finish)
+    return merging(rows, folder, start_of("billdate", span), combine, finish)
 
 
 def live_hourly_sales(raw_lines: DataFrame, folder: str, span: str = "day") -> LiveTable:
@@ -91,14 +82,7 @@ def live_hourly_sales(raw_lines: DataFrame, folder: str, span: str = "day") -> L
 
     rows, part = hourly.timed_lines(clean_lines(raw_lines)), start_of("billdate", span)
     rows = rows.select(*hourly.STORE_HOUR, "billnumber", "amount")
-    bills = StoredTable.like(combine(rows), f"{folder}/bills", part)
-    report = StoredTable.like(summarize(bills.read()), f"{folder}/report", part)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        touched = bills.merge(number, combine(batch), combine)
-        report.replace_parts(summarize(bills.read(touched)))
-
-    return LiveTable(rows, folder, apply, report.read)
+    return merging(rows, folder, part, combine, summarize)
 
 
 def live_repeat_customers(
@@ -107,20 +91,16 @@ def live_repeat_customers(
     """Each store's monthly repeat customers. A late line also corrects the months after its own."""
     rows = repeat.visit_lines(clean_lines(raw_lines))
     rows = rows.select(*repeat.STORE_CUSTOMER, "month", "cents")
-    month, reach = F.col("month"), rules.lookback_months
-    spending = StoredTable.like(repeat.customer_months(rows), f"{folder}/spending", month)
-    report = StoredTable.like(
-        repeat.monthly_repeat_customers(spending.read([]), rules), f"{folder}/report", month
-    )
+    report = partial(repeat.monthly_repeat_customers, rules=rules)
+    live = merging(rows, folder, F.col("month"), repeat.customer_months, report)
 
-    def apply(batch: DataFrame, number: int) -> None:
-        touched = spending.merge(number, repeat.customer_months(batch), repeat.customer_months)
-        affected = months_around(map(date.fromisoformat, touched), after=reach)
-        needed = spending.read(months_around(affected, before=reach))
-        months = repeat.monthly_repeat_customers(needed, rules)
-        report.replace_parts(months.where(among(month, affected)))
+    def read(months: Sequence[date] | None = None) -> DataFrame:
+        if months is None:
+            return live.read()
+        needed = months_around(months, before=rules.lookback_months)
+        return live.read(needed).where(among("month", months))
 
-    return LiveTable(rows, folder, apply, report.read)
+    return replace(live, read=read)
 
 
 def unite_spells(spells: DataFrame, keys: Sequence[str], max_gap: timedelta) -> DataFrame:
@@ -165,10 +145,11 @@ def live_counter_sessions(
         by_day = spells.withColumn("day", F.to_date("started_at"))
         return unite_spells(by_day, [*person, "day"], max_gap).drop("day")
 
-    table = StoredTable.like(minutes(rows), f"{folder}/table", start_of("started_at", span))
+    part = start_of("started_at", span)
+    table = MergedTable.like(minutes(rows), f"{folder}/table", part, combine)
     return LiveTable(
         rows,
         folder,
-        apply=lambda batch, number: table.merge(number, minutes(batch), combine),
+        apply=lambda batch, number: table.merge(number, minutes(batch)),
         read=lambda: unite_spells(table.read(), person, max_gap),
     )

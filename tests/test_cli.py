@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import functools
+import json
+
 import pytest
 
 from tests.helpers import assert_same_rows, stated
 from tillbook import cli
 from tillbook.catalog import JOBS
+from tillbook.sinks.posting import Pace
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, monkeypatch, odd_data, tmp_path):
@@ -21,6 +25,53 @@ def test_a_job_that_writes_must_be_told_where(capsys):
     assert "--output-dir" in capsys.readouterr().err
 
 
+def parameters_of(monkeypatch, job, *arguments):
+    """What the command line would pass to a job."""
+    passed = {}
+
+    @functools.wraps(JOBS[job])
+    def record(spark, data_dir, **options):
+        passed.update(options)
+        raise SystemExit
+
+    monkeypatch.setattr(cli, "build_session", lambda: None)
+    monkeypatch.setitem(JOBS, job, record)
+    with pytest.raises(SystemExit):
+        cli.main([job, "data", "--output-dir", "out", *arguments])
+    return passed
+
+
+def test_posting_takes_its_service_pace_and_layouts(monkeypatch, tmp_path):
+    # The address, the token and the ids are made up for this test.
+    files = {
+        "credentials": {"Authorization": "Bearer made-up"},
+        "accounts": {"tax_ids": {"5": "five"}},
+        "layouts": {"name": "own", "kind": "bill", "marker": 2, "number": 2, "rate": 3},
+    }
+    arguments = ["--address", "bill=https://books.invalid/?org=1", "--pause", "6", "--retries", "2"]
+    for name, content in files.items():
+        (tmp_path / name).write_text(json.dumps(content))
+        arguments += [f"--{name}", str(tmp_path / name)]
+    monkeypatch.setattr(cli, "http_sender", lambda *given: given)
+    arguments += ["sales_a", "--numbers", "B1"]
+    passed = parameters_of(monkeypatch, "post_replay_list", *arguments)
+    assert passed["sender"] == ({"bill": "https://books.invalid/?org=1"}, files["credentials"])
+    assert (passed["pace"], passed["numbers"]) == (Pace(pause=6, retries=2), ["B1"])
+    assert [layout.name for layout in passed["layouts"]] == ["own", "sales_a"]
+    assert passed["accounts"].tax_ids == {5: "five"}
+
+
+def test_a_rehearsal_says_that_it_is_one(spark, monkeypatch, no_data, tmp_path, caplog):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["post_documents", no_data, "--output-dir", str(tmp_path)])
+    assert "rehearsal" in caplog.text
+
+
+def test_the_daily_reports_can_be_chosen(monkeypatch):
+    passed = parameters_of(monkeypatch, "daily_report_run", "--reports", "repeat_acute_chronic")
+    assert list(passed["reports"]) == ["repeat_acute_chronic"]
+
+
 def test_the_help_lists_every_job():
     help_text = cli.build_parser().format_help()
     assert all(name in help_text for name in JOBS)

@@ -12,8 +12,9 @@ import uuid
 
 import pytest
 
-from tests.helpers import assert_same_rows, stated, values
-from tillbook.plans.ledger.posting import post_documents
+from tests.helpers import assert_same_rows, stated, values, write_tables
+from tillbook.operators.ledger.layouts import PURCHASES
+from tillbook.plans.ledger.posting import post_documents, post_replay_list, resume_posting
 from tillbook.schemas import TEXT, record
 from tillbook.sinks.posting import Pace, post
 from tillbook.sinks.reports import read_report
@@ -63,14 +64,76 @@ def test_a_restart_sends_only_what_has_no_outcome(documents, service, tmp_path):
 
 
 def test_a_retry_sends_only_the_failures_and_keeps_the_latest_outcome(documents, service, tmp_path):
-    (send, sent), journal = service, str(tmp_path / "journal")
-    post(documents("201", "503", "503"), send, journal)
-    outcomes = post(documents("400", "201", "429"), send, journal, retry_failed=True)
-    latest = [(0, 1, 201), (1, 2, 201), (2, 2, 429)]
+    (send, sent), journal, due = service, str(tmp_path / "journal"), documents("201", "503", "500")
+    post(due, send, journal)
+    outcomes = post(due, lambda request: (send(request)[0] - 301, ""), journal, retry_failed=True)
+    latest = [(0, 1, 201), (1, 2, 202), (2, 2, 199)]
     assert values(outcomes, "header_pos", "attempt", "http_status") == latest
     assert len(sent()) == 5
 
 
+def test_only_passing_failures_are_repeated_at_once(documents, service, tmp_path):
+    send, sent = service
+    due = documents("201", "400", "429", "503", "crash")
+    outcomes = post(due, send, str(tmp_path / "journal"), Pace(retries=2))
+    keys = values(outcomes, "header_pos", "request_key")
+    assert [sent().count(key) for _, key in keys] == [1, 1, 3, 3, 3]
+
+
+def purchase_ledger(folder, *numbers, rate="5"):
+    rows = [
+        {"source_file": "purchase_a/june.csv", "cells": cells}
+        for number in numbers
+        for cells in (["1-Jun-23", "Eko", "", number, "1"], ["", "Soap_5", *[""] * 6, rate])
+    ]
+    names = [("vendor", "Eko"), ("item", "Soap_5")]
+    masters = [
+        {"entry_no": n, "master_kind": kind, "entry_name": name, "entry_value": str(n)}
+        for n, (kind, name) in enumerate(names)
+    ]
+    return write_tables(folder, ledger_rows=rows, book_masters=masters)
+
+
+@pytest.fixture
+def books(tmp_path):
+    """A sender that accepts every bill, and the numbers that it has been sent."""
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def send(request):
+        (calls / f"{json.loads(request.body)['bill_number']}.{uuid.uuid4().hex}").touch()
+        return 201, ""
+
+    return send, lambda: sorted(call.stem for call in calls.iterdir())
+
+
+@pytest.mark.parametrize("job", [post_documents, resume_posting])
+def test_a_new_export_of_a_ledger_neither_loses_nor_doubles_a_bill(spark, books, tmp_path, job):
+    send, sent = books
+    for name, numbers in (("first", ["B1", "B3"]), ("second", ["B1", "B2", "B3", "B1"])):
+        data = purchase_ledger(tmp_path / name, *numbers)
+        outcomes = job(spark, data, sender=send, output_dir=str(tmp_path))
+        assert sent() == sorted(numbers)
+    expected = [(1, "B1", 201), (3, "B2", 201), (5, "B3", 201), (7, "B1", 201)]
+    assert values(outcomes, "header_pos", "doc_number", "http_status") == expected
+
+
+def test_a_replay_sends_only_what_is_listed_and_leaves_the_next_list(spark, books, tmp_path):
+    def replay(data, **options):
+        report = post_replay_list(spark, data, sender=send, output_dir=str(tmp_path), **options)
+        return values(report, "doc_number", "n_accepted", "accepted_total", "n_rejected", "outcome")
+
+    send, sent = books
+    first = purchase_ledger(tmp_path / "first", "B1", "B2", "B2")
+    expected = [("B2", 2, 10, 0, "posted"), ("B3", 0, 0, 0, "not_found")]
+    assert replay(first, layouts=PURCHASES, numbers=["B2", "B3"]) == expected
+    second = purchase_ledger(tmp_path / "second", "B3", rate="junk")
+    assert replay(second, numbers=f"{tmp_path}/replay_list") == [("B3", 0, 0, 1, "failed")]
+    assert sent() == ["B2", "B2"]
+    assert replay(first, whole=True) == [("B1", 1, 5, 0, "posted"), expected[0]]
+    assert sent() == ["B1", "B2", "B2"]
+
+
 def test_a_document_keeps_its_key_when_it_is_sent_again(documents, service, tmp_path):
     send, sent = service
     for journal in ("first", "second"):

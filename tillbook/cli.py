@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from tillbook.catalog import JOBS
+from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
 from tillbook.periods import Period
 from tillbook.plans.inputs import Tables
 from tillbook.plans.intake.imports import import_table
+from tillbook.plans.reports.daily import ALL_REPORTS
 from tillbook.session import build_session
+from tillbook.sinks.posting import Pace
+from tillbook.sinks.senders import http_sender
 from tillbook.sources.exports import EXPORTED_TABLES
 
 
@@ -24,10 +30,35 @@ def period(text: str) -> Period:
     return Period(date.fromisoformat(start), date.fromisoformat(end))
 
 
+def layout(text: str) -> Layout:
+    """A known layout by its name, or another from a JSON file of its fields."""
+    known = {one.name: one for one in LAYOUTS}
+    return known.get(text) or Layout(**json_file(text))
+
+
+def accounts(path: str) -> Accounts:
+    fields = json_file(path)
+    if "tax_ids" in fields:
+        fields["tax_ids"] = {int(slab): tax_id for slab, tax_id in fields["tax_ids"].items()}
+    return Accounts(**fields)
+
+
+def address(text: str) -> tuple[str, str]:
+    kind, url = text.split("=", 1)
+    return kind, url
+
+
+def json_file(path: str) -> dict:
+    try:
+        return json.loads(Path(path).read_text(encoding="utf-8"))
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # A job gets an option for each of its parameters that is listed here. The others, such as rules,
-# layouts and senders, are Python objects; call the job from Python to pass those.
+# are Python objects; call the job from Python to pass those.
 _OPTIONS = {
     "landing_dir": {"help": "the folder tree that sites send their files to"},
     "output_dir": {"help": "where the job writes", "required": True},
@@ -35,7 +66,12 @@ _OPTIONS = {
     "as_of": {"help": "the day from which days are counted", **_DAY},
     "month": {"type": month, "metavar": "YYYY-MM"},
     "period": {"type": period, "metavar": "YYYY-MM-DD..YYYY-MM-DD"},
-    "numbers": {"nargs": "+", "help": "the document numbers to convert"},
+    "numbers": {"nargs": "+", "help": "the document numbers to take"},
+    "layouts": {"nargs": "+", "type": layout, "help": "names of layouts, or JSON files of others"},
+    "accounts": {"type": accounts, "metavar": "JSON_FILE", "help": "the ids of your books"},
+    "reports": {"nargs": "+", "choices": ALL_REPORTS, "help": "by default all but the last"},
+    "whole": {"action": "store_true", "help": "post the layouts in full, without a list"},
+    "retry_failed": {"action": "store_true", "help": "also send what failed in earlier runs"},
     "strict": {"action": "store_true", "help": "fail if anything is rejected"},
     "preamble": {"type": int, "help": "title lines at the top of each file"},
     "skip": {"type": int, "help": "lines to skip at the top of each file"},
@@ -54,14 +90,40 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet")
-        for parameter in inspect.signature(job).parameters:
+        parameters = inspect.signature(job).parameters
+        if "sender" in parameters:
+            _add_posting(command)
+        for parameter in parameters:
             if parameter in _OPTIONS:
                 flag = f"--{parameter.replace('_', '-')}"
                 command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[parameter])
-    _add_import(commands.add_parser("import", help="Store CSV exports as an input table."))
+    _add_import(commands.add_parser("import", help="Add CSV exports to an input table."))
     return parser
 
 
+def _add_posting(command: argparse.ArgumentParser) -> None:
+    about = "Without --address the job only rehearses."
+    group = command.add_argument_group("posting", about, argument_default=argparse.SUPPRESS)
+    add = group.add_argument
+    add("--address", nargs="+", type=address, metavar="KIND=URL", help="where each kind is sent")
+    add("--credentials", type=json_file, metavar="JSON_FILE", help="headers for every request")
+    add("--pause", type=float, help="seconds between requests")
+    add("--retries", type=int, help="repeats of a request that is throttled or gets no answer")
+    add("--replay-list", dest="numbers", metavar="FOLDER", help="a list from an earlier run")
+
+
+def _as_parameters(options: dict) -> dict:
+    """Put together the parameters that are given as several options, or by name."""
+    headers = options.pop("credentials", {})
+    if "address" in options:
+        options["sender"] = http_sender(dict(options.pop("address")), headers)
+    if pace := {name: options.pop(name) for name in ("pause", "retries") if name in options}:
+        options["pace"] = Pace(**pace)
+    if "reports" in options:
+        options["reports"] = {name: ALL_REPORTS[name] for name in options["reports"]}
+    return options
+
+
 def _add_import(command: argparse.ArgumentParser) -> None:
     command.add_argument("data_dir", help="the folder of the input tables")
     command.add_argument("table", choices=EXPORTED_TABLES)
@@ -76,7 +138,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if job == "import":
         result = import_table(Tables(build_session(), data_dir), **options)
     else:
-        result = JOBS[job](build_session(), data_dir, **options)
+        result = JOBS[job](build_session(), data_dir, **_as_parameters(options))
     if save:
         result.write.parquet(save)
     else:

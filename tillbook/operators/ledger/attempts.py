@@ -7,7 +7,7 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.measures import or_zero, total, total_money
+from tillbook.functions.measures import or_zero, total_money
 from tillbook.operators.relational import lookup
 
 NUMBER = ["doc_kind", "doc_number"]
@@ -83,6 +83,20 @@ def reconcile_postings(documents: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def replay_outcomes(listed: DataFrame, sent: DataFrame, rejected: DataFrame) -> DataFrame:
+    """What became of each listed number, given its ``sent`` and its ``rejected`` documents."""
+    posted = sent.groupBy(*NUMBER).agg(
+        F.count("*").alias("n_sent"),
+        F.count_if("ok").alias("n_accepted"),
+        total_money("total", F.col("ok")).alias("accepted_total"),
+    )
+    refused = rejected.groupBy(*NUMBER).agg(F.count("*").alias("n_rejected"))
+    counted = listed.join(posted, NUMBER, "left").join(refused, NUMBER, "left").fillna(0)
+    found = F.col("n_sent") + F.col("n_rejected")
+    outcome = F.when(found == 0, "not_found").when(F.col("n_accepted") == found, "posted")
+    return counted.withColumn("outcome", outcome.otherwise("failed"))
+
+
 def hourly_outcomes(attempts: DataFrame) -> DataFrame:
     """Distinct attempts counted by outcome, per document kind and clock hour."""
     status, at = F.col("http_status"), F.col("attempted_at")
@@ -99,10 +113,3 @@ def hourly_outcomes(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy("doc_kind", hour.alias("hour_start")).agg(
         *(F.count_if(test).alias(name) for name, test in outcomes.items())
     )
-
-
-def add_hourly_outcomes(outcomes: DataFrame) -> DataFrame:
-    """Merge :func:`hourly_outcomes` of different attempts."""
-    key = ["doc_kind", "hour_start"]
-    counts = [total(name).alias(name) for name in outcomes.drop(*key).columns]
-    return outcomes.groupBy(*key).agg(*counts)

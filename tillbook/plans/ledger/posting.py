@@ -2,47 +2,92 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from dataclasses import replace
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import storage
 from tillbook.operators.ledger import attempts
 from tillbook.operators.ledger.attempts import NUMBER
 from tillbook.operators.ledger.documents import AS_POSTED, document_bodies
-from tillbook.operators.ledger.layouts import Accounts
-from tillbook.operators.ledger.validation import DOCUMENT, document_totals
+from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
+from tillbook.operators.ledger.validation import (
+    DOCUMENT,
+    document_totals,
+    headers_with_reasons,
+    keep_listed,
+)
 from tillbook.plans.inputs import Tables
 from tillbook.plans.ledger.conversion import ACCOUNTS, checked_rows
+from tillbook.schemas import TEXT, record
 from tillbook.sinks.posting import Pace, post
-from tillbook.sinks.reports import write_report
+from tillbook.sinks.reports import read_report, write_report
 from tillbook.sinks.senders import Sender, rehearse
 from tillbook.workspace import materialize, output_root
 
+log = logging.getLogger(__name__)
+
+# Rows of ``doc_kind`` and ``doc_number``, the folder of a written list of them, or bare numbers.
+Numbers = DataFrame | str | Sequence[str]
+
 
 def _journal(output: str, sender: Sender) -> str:
     """Rehearsals have their own journal, or a real run would take their outcomes for postings."""
-    return f"{output}/{'rehearsal' if sender is rehearse else 'posting'}_outcomes"
+    if sender is not rehearse:
+        return f"{output}/posting_outcomes"
+    log.warning("This is a rehearsal: nothing is sent, and the answers are made up.")
+    return f"{output}/rehearsal_outcomes"
+
+
+def _listed(spark: SparkSession, numbers: Numbers, layouts: Sequence[Layout]) -> DataFrame:
+    """The listed kinds and numbers. A bare number stands for every kind that the layouts have."""
+    columns = record(doc_kind=TEXT, doc_number=TEXT)
+    if isinstance(numbers, str):
+        if not storage.exists(spark, numbers):
+            raise FileNotFoundError(numbers)
+        numbers = read_report(spark, numbers, columns)
+    elif not isinstance(numbers, DataFrame):
+        kinds = {layout.kind for layout in layouts}
+        numbers = spark.createDataFrame(list(product(kinds, numbers)), columns)
+    return materialize(numbers.select(*NUMBER).dropna().distinct(), "listed-numbers")
+
+
+def _checked(
+    tables: Tables, layouts: Sequence[Layout], accounts: Accounts, listed: DataFrame | None
+) -> DataFrame:
+    checked = materialize(checked_rows(tables, layouts, accounts), "checked-rows")
+    return checked if listed is None else materialize(keep_listed(checked, listed), "listed-rows")
 
 
-def _bodies(tables: Tables, accounts: Accounts) -> DataFrame:
-    checked = materialize(checked_rows(tables, accounts=accounts), "checked-rows")
-    return document_bodies(checked, accounts, AS_POSTED)
+def _bodies(
+    tables: Tables, layouts: Sequence[Layout], accounts: Accounts, numbers: Numbers | None
+) -> DataFrame:
+    listed = None if numbers is None else _listed(tables.spark, numbers, layouts)
+    return document_bodies(_checked(tables, layouts, accounts, listed), accounts, AS_POSTED)
 
 
 def post_documents(
     spark: SparkSession,
     data_dir: str,
     *,
+    layouts: Sequence[Layout] = LAYOUTS,
+    numbers: Numbers | None = None,
     sender: Sender = rehearse,
     pace: Pace = Pace(),
     accounts: Accounts = ACCOUNTS,
     output_dir: str | None = None,
     retry_failed: bool = False,
 ) -> DataFrame:
-    """Send every accepted document, store each reply and write the list of failed numbers."""
+    """Send every accepted document, store each reply and write the list of failed numbers.
+
+    ``layouts`` and ``numbers`` narrow the run to some ledgers or documents.
+    """
     output = output_root(spark, output_dir)
-    documents = _bodies(Tables(spark, data_dir), accounts)
+    documents = _bodies(Tables(spark, data_dir), layouts, accounts, numbers)
     outcomes = post(documents, sender, _journal(output, sender), pace, retry_failed=retry_failed)
     write_report(outcomes.where(~F.col("ok")).select(*NUMBER).distinct(), output, "failed_numbers")
     return outcomes.select(*DOCUMENT, *NUMBER, "http_status", "ok")
@@ -52,6 +97,8 @@ def resume_posting(
     spark: SparkSession,
     data_dir: str,
     *,
+    layouts: Sequence[Layout] = LAYOUTS,
+    numbers: Numbers | None = None,
     sender: Sender = rehearse,
     pace: Pace = Pace(),
     accounts: Accounts = ACCOUNTS,
@@ -63,8 +110,8 @@ def resume_posting(
     nothing but the stored outcomes, exactly as a run after an interruption does.
     """
     tables, journal = Tables(spark, data_dir), _journal(output_root(spark, output_dir), sender)
-    documents = attempts.with_earlier_attempts(_bodies(tables, accounts), tables["posting_log"])
-    documents = materialize(documents, "documents")
+    bodies = _bodies(tables, layouts, accounts, numbers)
+    documents = materialize(attempts.with_earlier_attempts(bodies, tables["posting_log"]), "bodies")
     due = documents.where(~F.col("accepted"))
     post(due, sender, journal, replace(pace, min_waves=2), max_waves=1)
     outcomes = post(due, sender, journal, pace).select(*DOCUMENT, "http_status")
@@ -79,12 +126,49 @@ def resume_posting(
     )
 
 
+def post_replay_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layouts: Sequence[Layout] = LAYOUTS,
+    numbers: Numbers | None = None,
+    whole: bool = False,
+    sender: Sender = rehearse,
+    pace: Pace = Pace(),
+    accounts: Accounts = ACCOUNTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Send the documents on a replay list, account for each number, and write the next list.
+
+    The list is ``numbers``, or else what the posting log shows as never accepted. With ``whole``
+    there is none, and the layouts are posted in full. What was accepted before is not sent again.
+    """
+    tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
+    if numbers is None:
+        numbers = attempts.never_accepted(tables["posting_log"])
+    listed = None if whole else _listed(spark, numbers, layouts)
+    checked = _checked(tables, layouts, accounts, listed)
+    documents = document_bodies(checked, accounts, AS_POSTED)
+    outcomes = post(documents, sender, _journal(output, sender), pace, retry_failed=True)
+
+    headers = headers_with_reasons(checked)
+    report = attempts.replay_outcomes(
+        _listed(spark, headers, layouts) if whole else listed,
+        sent=outcomes.join(document_totals(checked).select(*DOCUMENT, "total"), DOCUMENT),
+        rejected=headers.dropna(subset="reason"),
+    )
+    report = materialize(report, "replay-outcomes")
+    name = "rehearsal_replay_list" if sender is rehearse else "replay_list"
+    write_report(report.where(F.col("outcome") != "posted").select(*NUMBER), output, name)
+    return report
+
+
 def posting_failures(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """The numbers that were tried but never accepted. Writes them as the next replay list."""
-    log = Tables(spark, data_dir)["posting_log"]
-    failures = materialize(attempts.never_accepted(log), "failures")
+    failures = attempts.never_accepted(Tables(spark, data_dir)["posting_log"])
+    failures = materialize(failures, "failures")
     write_report(failures.select(*NUMBER), output_root(spark, output_dir), "replay_list")
     return failures
 

@@ -3,6 +3,9 @@
 Documents go out in waves, and each wave's outcomes are stored before the next begins. A run that
 is started again sends only what has no stored outcome. A task that is lost in the middle of a wave
 sends its documents again, under the same request keys.
+
+A document is known by its file and its content, not by its row, so a ledger may be corrected and
+exported again. A document whose own content changed counts as a new one.
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ import sys
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
+from http import HTTPStatus
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook import storage
@@ -46,6 +50,8 @@ class Pace:
         connections: The most requests in flight when there is no pause; by default one per core.
         wave_size: About how many documents a wave has when there is no pause.
         min_waves: Store outcomes at least this often, however few documents there are.
+        retries: How often to repeat a request at once, if it gets no reply, is throttled or meets
+            an error of the service.
     """
 
     pause: float = 0
@@ -53,6 +59,7 @@ class Pace:
     wave_size: int = 100_000
     wave_seconds: float = 600
     min_waves: int = 1
+    retries: int = 0
 
     def waves(self, documents: int) -> int:
         size = max(self.wave_seconds / self.pause, 1) if self.pause else self.wave_size
@@ -63,7 +70,16 @@ def read_outcomes(spark: SparkSession, journal: str) -> DataFrame:
     """The latest stored outcome of every document sent so far. Reading them sends nothing."""
     storage.make_folder(spark, journal)
     attempts = spark.read.schema(_OUTCOME_SCHEMA).parquet(journal)
-    return last_per_key(attempts, DOCUMENT, ["attempt"]).withColumn("ok", is_accepted())
+    return last_per_key(attempts, ["request_key"], ["attempt"]).withColumn("ok", is_accepted())
+
+
+def _with_request_keys(documents: DataFrame) -> DataFrame:
+    """Equal documents of one file are told apart by how many such come before them."""
+    alike = ["source_file", "doc_kind", "content"]
+    occurrence = F.row_number().over(Window.partitionBy(*alike).orderBy("header_pos"))
+    key = F.sha2(F.to_json(F.struct(*alike, occurrence.alias("occurrence"))), 256)
+    hashed = documents.withColumn("content", F.sha2("body", 256))
+    return hashed.select(*_IDENTITY, key.alias("request_key"), "body")
 
 
 def post(
@@ -74,19 +90,19 @@ def post(
     max_waves: int | None = None,
     retry_failed: bool = False,
 ) -> DataFrame:
-    """Send each of ``document_bodies`` that has no outcome in ``journal``; return all outcomes.
+    """Send each of ``document_bodies`` that has no outcome in ``journal``; return their outcomes.
 
     A refusal or an error from the sender is that document's outcome and stops nothing.
     ``max_waves`` ends the run early, leaving the rest for the next one. ``retry_failed`` also
     sends the documents whose latest outcome is a failure.
     """
     spark = documents.sparkSession
-    key = F.sha2(F.to_json(F.struct(*_IDENTITY)), 256)
-    earlier = read_outcomes(spark, journal).select(*DOCUMENT, "attempt", "ok")
+    keyed = materialize(_with_request_keys(documents), "keyed-documents")
+    earlier = read_outcomes(spark, journal).select("request_key", "attempt", "ok")
     outbox = (
-        documents.join(earlier, DOCUMENT, "left")
+        keyed.join(earlier, "request_key", "left")
         .where(F.col("ok").isNull() | (F.lit(retry_failed) & ~F.col("ok")))
-        .withColumns({"request_key": key, "attempt": or_zero("attempt") + 1})
+        .withColumn("attempt", or_zero("attempt") + 1)
     )
     outbox = materialize(outbox.select(*_IDENTITY, "request_key", "attempt", "body"), "outbox")
     waves = pace.waves(outbox.count())
@@ -97,24 +113,31 @@ def post(
     connections = 1 if pace.pause else pace.connections or spark.sparkContext.defaultParallelism
     for wave in range(waves)[:max_waves]:
         due = outbox.where(F.col("wave") == wave).repartition(connections, "request_key")
-        _send_all(due.drop("wave"), sender, pace.pause).write.parquet(journal, mode="append")
-    return read_outcomes(spark, journal)
+        _send_all(due.drop("wave"), sender, pace).write.parquet(journal, mode="append")
+    return keyed.drop("body").join(read_outcomes(spark, journal).drop(*_IDENTITY), "request_key")
 
 
-def _send_all(due: DataFrame, sender: Sender, pause: float) -> DataFrame:
+def _send_all(due: DataFrame, sender: Sender, pace: Pace) -> DataFrame:
     def attempt(request: Request) -> tuple[int | None, str]:
-        if pause:
-            time.sleep(pause)
+        if pace.pause:
+            time.sleep(pace.pause)
         try:
             status, reply = sender(request)
             return int(status), str(reply)
         except Exception as error:
             return None, f"{type(error).__name__}: {error}"
 
+    def deliver(request: Request) -> tuple[int | None, str]:
+        for _ in range(pace.retries + 1):
+            status, reply = attempt(request)
+            if status is not None and status != HTTPStatus.TOO_MANY_REQUESTS and status < 500:
+                break
+        return status, reply
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fields = (batch[name].to_pylist() for name in ("request_key", "doc_kind", "body"))
-            replies = [attempt(Request(*request)) for request in zip(*fields)]
+            replies = [deliver(Request(*request)) for request in zip(*fields)]
             statuses = pa.array([status for status, _ in replies], pa.int32())
             texts = pa.array([text for _, text in replies], pa.string())
             sent = batch.drop_columns("body")

@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, files_under, values
 from tests.odd_tables import zipped
 from tillbook.plans.inputs import Tables
 from tillbook.plans.intake import landed
+from tillbook.plans.intake.folders import landing_folder_audit
 from tillbook.plans.intake.imports import import_table
 from tillbook.sinks.files import restore_files
 from tillbook.sinks.reports import publish_month, read_published, write_report
@@ -90,6 +91,51 @@ def test_a_long_export_is_written_in_ordered_parts(spark, configure, no_data, tm
     consolidate(["a rerun replaces the output"])
 
 
+def test_rare_lines_come_back_unchanged_and_can_be_imported(spark, configure, no_data, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    lines = [f"\ufeffline {n}" + "\r" * (n % 3) for n in range(40)]
+    for name in "abc":
+        put(tmp_path, f"in/s/exports/{name}.csv", "\r\n".join(["title", *lines, ""]).encode())
+    result = landed.consolidate_exports(
+        spark, no_data, landing_dir=f"{tmp_path}/in", output_dir=str(tmp_path), preamble=1
+    )
+    expected = sorted([*enumerate(lines, 1)] * 3)
+    assert values(result, "row_pos", "line_text") == expected
+    imported = import_table(Tables(spark, str(tmp_path)), "ledger_rows", f"{tmp_path}/exports")
+    assert values(imported.selectExpr("row_pos", "cells[0]")) == expected
+
+
+def test_a_real_drop_folder_is_checked_in_place(spark, no_data, tmp_path):
+    header = b"\n" * 5 + b"StoreCode,BillDate,BillSeries,BillNumber\n"
+    newest = zipped(d=header + b"1,2/5/2023,SC,7\n?")
+    put(tmp_path, "a/dump/salesdetailmonthly_20230601.zip", newest)
+    put(tmp_path, "a/dump/salesdetailmonthly_20230530.zip", zipped(d=header))
+    put(tmp_path, "a/dump/salesdetailmonthly_20230531.zip", b"")
+    put(tmp_path, "b/_notes.txt", b"hello")
+    folder = {"landing_dir": str(tmp_path)}
+    assert values(landing_folder_audit(spark, no_data, **folder).drop("file_path", "n_bytes")) == [
+        ("a", "detail", "current", 1, 1),
+        ("a", "detail", "superseded", 0, 0),
+        ("a", "detail", "unreadable", None, None),
+        ("b", "stray", "ignored", None, None),
+    ]
+    statuses = values(landed.scan_dated_drop(spark, no_data, **folder), "site", "drop_status")
+    assert statuses == [("a", "missing"), ("a", "ok"), ("b", "missing"), ("b", "missing")]
+    changes = landed.snapshot_changes(spark, no_data, **folder)
+    assert values(changes, "billnumber", "change_kind") == [("7", "added")]
+
+
+def test_later_exports_are_added_once(spark, tmp_path):
+    tables = Tables(spark, str(tmp_path))
+    for month in (5, 6, 6):
+        put(tmp_path, f"ledgers/sales_a/{month}.csv", b"a line")
+        put(tmp_path, "names/item/all.csv", b"%d,Soap" % month)
+        rows = import_table(tables, "ledger_rows", f"{tmp_path}/ledgers")
+        names = import_table(tables, "book_masters", f"{tmp_path}/names", date(2023, month, 1))
+    assert values(rows, "source_file") == [("sales_a/5.csv",), ("sales_a/6.csv",)]
+    assert values(names, "entry_no", "entry_value") == [(1, "5"), (2, "6")]
+
+
 @pytest.mark.parametrize(
     "table, files, columns, expected",
     [

@@ -8,6 +8,7 @@ import re
 import zipfile
 import zlib
 from collections import defaultdict
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from typing import NamedTuple
 import pytest
 
 from tests.helpers import assert_same_rows, database, runs, stated
-from tillbook.plans.intake import landed
+from tillbook.plans.intake import folders, landed
 from tillbook.plans.reports.daily import daily_report_run
 from tillbook.plans.streams.replays import refresh_on_drop
 from tillbook.schemas import DUMP_COLUMNS, LONG, POLICY_COLUMNS, TABLES, TEXT
@@ -134,6 +135,45 @@ def test_the_live_report_ends_on_each_months_newest_dump(result, data, details):
     assert_same_rows(result.rows, expected)
 
 
+@runs(folders.landing_folder_audit)
+def test_every_file_is_accounted_for(result, data, dumps):
+    readable = [dump for dump in dumps if dump.rows is not None]
+    newest = {(dump.site, dump.kind, dump.month): dump.path for dump in readable}.values()
+    expected = {dump.path: (dump.kind, "unreadable", None) for dump in dumps}
+    for dump in readable:
+        status = "current" if dump.path in newest else "superseded"
+        expected[dump.path] = dump.kind, status, len(dump.rows)
+    readers = {
+        "history": "scan_report_csv",
+        "policy": "scan_master_csv",
+        "ledger": "scan_ledger_csv",
+        "export": "consolidate_exports",
+    }
+    for kind, reader in readers.items():
+        counts = stated(data, reader, "SELECT source_file, count(*) FROM result GROUP BY 1")
+        expected |= {path: (kind, "current", count) for path, count in counts}
+
+    sizes = database(data).execute("SELECT file_path, octet_length(file_bytes) FROM landing_files")
+    assert_same_rows([(row.file_path, row.n_bytes) for row in result.rows], sizes.fetchall())
+    for path, _, _, kind, status, n_rows, _ in result.rows:
+        otherwise = (kind, "current", 0) if kind in readers else ("stray", "ignored", None)
+        assert (kind, status, n_rows) == expected.get(path, otherwise)
+
+
+@runs(folders.monthly_sales_import)
+def test_each_month_holds_the_clean_lines_of_its_best_file(result, data, details):
+    chosen = {(dump.site, dump.month): dump.path for dump in details}
+    for (path,) in database(data).execute("SELECT file_path FROM landing_files").fetchall():
+        if name := re.fullmatch(r"([^/]+)/history/WS_([A-Z][a-z]{2}_\d{4})_Detail\.csv", path):
+            with suppress(ValueError):
+                chosen[name[1], datetime.strptime(name[2], "%b_%Y").date()] = path
+    months = {path: month for month, path in chosen.items()}
+    rows = [dict(zip(TABLES["sales_detail"].names, row)) for row in stated(data, "scan_report_csv")]
+    rows += [row for dump in details for row in dump.rows]
+    lines = stated(data, "clean_sales_lines", sales_detail=rows)
+    assert_same_rows(result.rows, [(*months[row[0]], *row) for row in lines if row[0] in months])
+
+
 @runs(landed.landed_documents)
 def test_landed_ledgers_convert_like_stored_ones(result, data):
     as_rows = r"""

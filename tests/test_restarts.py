@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pytest
@@ -9,11 +10,18 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, files_under, frame, line, stated, values, write_tables
 from tillbook import storage
-from tillbook.plans.inputs import Tables
-from tillbook.plans.intake.facts import clean_sales_lines, merge_product_totals
+from tillbook.plans.inputs import StaleFactTable, Tables
+from tillbook.plans.intake.facts import (
+    clean_sales_lines,
+    merge_product_totals,
+    publish_month_partition,
+)
+from tillbook.plans.ledger.names import merge_master_exports
+from tillbook.plans.ledger.release import release_held_documents
 from tillbook.plans.reports import daily, salespeople, stores
 from tillbook.schemas import SchemaMismatch
-from tillbook.sinks.stored_table import StoredTable
+from tillbook.sinks import stored_table
+from tillbook.sinks.documents import read_documents
 
 
 class Stopped(Exception):
@@ -34,28 +42,100 @@ def lines_per_month(totals):
     return {day.month: count for day, count in values(totals, "billdate", "n_lines")}
 
 
-def test_an_export_counts_once_and_rewrites_only_its_months(spark, tmp_path):
+def test_an_export_counts_once_and_a_merge_rewrites_nothing(spark, tmp_path):
     merge_product_totals(exports(spark, "april"), str(tmp_path))
-    march = tmp_path / "product_totals/rows/part=2023-03-01"
-    before = files_under(march)
+    before = files_under(tmp_path)
     totals = merge_product_totals(exports(spark, "april", "may"), str(tmp_path))
     assert lines_per_month(totals) == {3: 1, 4: 2, 5: 1}
-    assert before and files_under(march) == before
+    assert before < files_under(tmp_path)
 
 
-@pytest.mark.parametrize("moment", ["staged", "replacing", "applied"])
+def test_compaction_rewrites_only_the_days_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_DELTAS", 1)
+    for name in ("april", "may"):
+        merge_product_totals(exports(spark, name), str(tmp_path))
+    before = files_under(tmp_path / "product_totals/rows")
+    totals = merge_product_totals(exports(spark, "june"), str(tmp_path))
+    assert lines_per_month(totals) == {3: 1, 4: 2, 5: 1, 6: 1}
+    assert {path.parent.name for path in before & files_under(tmp_path)} == {"part=2023-03-01"}
+
+
+def stop_before_marking(patch, moment):
+    touch = storage.touch
+    patch.setattr(storage, "touch", lambda s, p: stop() if f"/{moment}" in p else touch(s, p))
+
+
+@pytest.mark.parametrize("moment", ["staged", "replacing", "compacted", "merged"])
 def test_a_stop_during_a_merge_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, moment):
+    monkeypatch.setattr(stored_table, "MOST_DELTAS", 1)
     merge_product_totals(exports(spark, "april"), str(tmp_path))
-    touch = storage.touch
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         if moment == "replacing":
-            patch.setattr(StoredTable, "replace_parts", stop)
-        patch.setattr(storage, "touch", lambda s, p: stop() if f"/{moment}-" in p else touch(s, p))
+            patch.setattr(stored_table.StoredTable, "replace_parts", stop)
+        stop_before_marking(patch, moment)
         merge_product_totals(exports(spark, "may"), str(tmp_path))
     totals = merge_product_totals(exports(spark, "may", "june"), str(tmp_path))
     assert lines_per_month(totals) == {3: 1, 4: 2, 5: 1, 6: 1}
 
 
+def entry(number, day, kind, name, value):
+    listed = {"master_kind": kind, "entry_name": name, "entry_value": value}
+    return listed | {"entry_no": number, "exported_on": date(2023, 6, day)}
+
+
+def test_name_lists_survive_a_stop_and_any_order(spark, tmp_path, monkeypatch):
+    def merge(*entries):
+        return merge_master_exports(frame(spark, "book_masters", entries), str(tmp_path))
+
+    old, new = entry(1, 1, "item", "Soap", "11"), entry(2, 2, "item", "Soap", None)
+    merge(new)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_marking(patch, "merged")
+        merge(old)
+    assert values(merge(old, new)) == [("item", "Soap", 2, None, 2, date(2023, 6, 1))]
+
+
+def test_a_document_is_released_once_with_the_ids_of_its_reload(spark, tmp_path, monkeypatch):
+    bills = zip(["1-Jun-23"] * 3 + ["junk"], ["Soap_5", "Oil_5", "Tea_5", "Oil_5"])
+    rows = [
+        {"source_file": "purchase_a/june.csv", "cells": cells}
+        for n, (day, item) in enumerate(bills)
+        for cells in ([day, "Eko", "", f"B{n}", "1"], ["", item, *[""] * 6, "5"])
+    ]
+    masters = [
+        entry(1, 1, "vendor", "Eko", "first"),
+        entry(2, 2, "item", "Soap_5", "soap"),
+        entry(3, 3, "vendor", "Eko", ""),
+        entry(4, 4, "item", "Oil_5", "oil"),
+        entry(5, 5, "vendor", "Eko", "second"),
+        entry(6, 6, "item", "Oil_5", "new oil"),
+    ]
+    data = write_tables(tmp_path / "data", ledger_rows=rows, book_masters=masters)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_marking(patch, "finished/1")
+        release_held_documents(spark, data, output_dir=str(tmp_path))
+    documents = release_held_documents(spark, data, output_dir=str(tmp_path), batches=1)
+    assert values(documents, "doc_number", "released_on", "party_id", "total", "reason") == [
+        ("B0", date(2023, 6, 2), "first", 5, None),
+        ("B1", date(2023, 6, 5), "second", 5, None),
+        ("B2", None, None, None, "unknown_item"),
+        ("B3", None, None, None, "bad_date"),
+    ]
+    written = read_documents(spark, f"{tmp_path}/holds").select("bill_number", "line_items.item_id")
+    assert values(written) == [("B0", ["soap"]), ("B1", ["oil"])]
+
+
+def test_a_later_run_leaves_a_corrected_month_alone(spark, tmp_path):
+    lines = [line(source_file=f"WS_{month}_2023_Detail.csv") for month in ("May", "Jun")]
+    data = write_tables(tmp_path / "data", sales_detail=lines)
+    publish_month_partition(spark, data, output_dir=str(tmp_path))
+    may = files_under(tmp_path / "monthly")
+    july = date(2023, 7, 1)
+    totals = publish_month_partition(spark, data, run_date=july, output_dir=str(tmp_path))
+    assert values(totals, "report_month", "n_lines") == [(5, 2)]
+    assert may <= files_under(tmp_path / "monthly")
+
+
 def test_a_backfill_leaves_finished_months_alone(spark, odd_data, tmp_path):
     salespeople.publish_scorecards(Tables(spark, odd_data), [date(2023, 2, 1)], str(tmp_path))
     february = files_under(tmp_path / "monthly/scorecard")
@@ -92,15 +172,17 @@ def test_a_failing_daily_report_stops_no_other_and_a_rerun_completes(spark, odd_
     assert counts["repeat_acute_chronic"] > 0
 
 
-def test_reports_read_the_fact_table_once_it_is_stored(spark, odd_data, tmp_path):
-    labels = [row.asDict() for row in Tables(spark, odd_data)["product_labels"].collect()]
-    without_exports = write_tables(tmp_path, product_labels=labels)
-    kept = clean_sales_lines(spark, odd_data, output_dir=without_exports)
-    dropped = spark.read.parquet(f"{tmp_path}/quarantine/sales_detail")
+def test_reports_read_the_fact_table_while_it_matches_the_exports(spark, odd_data, tmp_path):
+    data = str(shutil.copytree(odd_data, tmp_path / "data"))
+    kept = clean_sales_lines(spark, data, output_dir=data)
+    dropped = spark.read.parquet(f"{data}/quarantine/sales_detail")
     assert kept.count() + dropped.count() == Tables(spark, odd_data)["sales_detail"].count()
+    assert all("sales_lines" in path for path in Tables(spark, data).lines().inputFiles())
+    assert_same_rows(stores.repeat_customers(spark, data), stated(odd_data, "repeat_customers"))
 
-    report = stores.repeat_customers(spark, without_exports)
-    assert_same_rows(report, stated(odd_data, "repeat_customers"))
+    write_tables(tmp_path / "data", sales_detail=[line()])
+    with pytest.raises(StaleFactTable):
+        stores.repeat_customers(spark, data)
 
 
 def test_cleaning_refuses_an_export_with_another_schema(spark, tmp_path):

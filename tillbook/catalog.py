@@ -9,8 +9,8 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from tillbook.plans.insights import dashboards, models
-from tillbook.plans.intake import audits, facts, landed
-from tillbook.plans.ledger import controls, conversion, names, posting
+from tillbook.plans.intake import audits, facts, folders, landed
+from tillbook.plans.ledger import controls, conversion, names, posting, release
 from tillbook.plans.reports import daily, salespeople, stores
 from tillbook.plans.stock import inventory
 from tillbook.plans.streams import replays
@@ -32,11 +32,11 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
 
 
 AREAS = {
-    "intake": _jobs_of(landed, facts, audits),
+    "intake": _jobs_of(landed, folders, facts, audits),
     "reports": _jobs_of(daily, salespeople, stores),
     "stock": _jobs_of(inventory),
     "insights": _jobs_of(dashboards, models),
-    "ledger": _jobs_of(conversion, controls, names, posting),
+    "ledger": _jobs_of(conversion, controls, names, posting, release),
     "streams": _jobs_of(replays),
 }
 JOBS = {name: job for jobs in AREAS.values() for name, job in jobs.items()}

@@ -13,6 +13,11 @@ from tillbook.session import build_session
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     """The session is in a zone with clock changes, which must not show in any result."""

@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.helpers import values
 from tests.odd_tables import zipped
 from tillbook import storage, workspace
 from tillbook.operators.ledger.layouts import PURCHASES
 from tillbook.operators.ledger.segments import segment
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import lookup, pick
 from tillbook.plans.inputs import REPORT_PERIOD, Tables
 from tillbook.plans.intake.facts import clean_sales_lines
+from tillbook.plans.intake.landed import restore_landing
 from tillbook.plans.ledger.controls import party_balances
-from tillbook.plans.reports.salespeople import offer_sales
+from tillbook.plans.ledger.conversion import purchase_bills
+from tillbook.plans.reports.salespeople import minmax_sales, offer_sales, scorecard
 from tillbook.schemas import POLICY_COLUMNS
+from tillbook.sources import landing
 from tillbook.sources.archives import unzip
 from tillbook.sources.csv_lines import parse_headed
 from tillbook.sources.files import FileSet, scan_lines
@@ -108,6 +113,65 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_else_splits_hot_keys(sp
     assert "skew=true" in plan(joined) and "Broadcast" not in plan(joined)
 
 
+def test_broadcasts_can_be_switched_off(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    for join in (lookup, pick):
+        assert "Broadcast" not in plan(join(spark.range(9), spark.range(3), ["id"]))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of everything that is written from now on."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer, df):
+        plans.append(plan(df))
+        start(writer, df)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+def scans(plans: list[str], table: str) -> list[str]:
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", "\n".join(plans))
+
+
+def test_a_conversion_reads_only_its_layouts_and_shuffles_only_likely_rejects_cells(
+    spark, configure, sample_data, written_plans
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    purchase_bills(spark, sample_data)
+    found = scans(written_plans, "ledger_rows")
+    assert found and all("StringStartsWith(source_file,purchase_a/)" in scan for scan in found)
+    (rejects,) = [text for text in written_plans if "bit_or" in text]
+    above_scan = rejects[: rejects.index("ledger_rows.parquet")]
+    assert "LeftSemi" in above_scan[above_scan.rindex("Exchange hashpartitioning") :]
+
+
+def test_the_scorecard_reads_the_exports_twice(spark, odd_data, written_plans):
+    result = plan(scorecard(spark, odd_data))
+    assert len(scans([*written_plans, result], "sales_detail")) == 2
+
+
+def test_lines_are_summed_before_they_meet_the_policy(spark, configure, odd_data):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    text = plan(minmax_sales(spark, odd_data))
+    assert "partial_sum" in text[text.index("Join") : text.index("sales_detail.parquet")]
+
+
+def test_only_the_months_asked_for_are_restored(spark, sample_data):
+    april = landing.history_of([date(2023, 4, 1)])
+    restored = list(storage.walk(spark, restore_landing(Tables(spark, sample_data), april)))
+    assert restored and all(file.path.endswith("WS_Apr_2023_Detail.csv") for file in restored)
+
+
+def test_a_working_space_keeps_only_its_result(spark):
+    with workspace.working_space(spark, "result") as keep:
+        step = workspace.materialize(spark.range(3), "step")
+        result = keep(step.groupBy().count())
+    assert values(result) == [(3,)] and not storage.exists(spark, step.inputFiles()[0])
+
+
 def test_scratch_space_is_under_the_sessions_shared_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     configure({workspace.SHARED_FOLDER_SETTING: str(tmp_path)})

@@ -19,7 +19,8 @@ ODD_TEXTS = [
     "",
     " \t\n",
     "x",
-    "Déjà vu, DÉJÀ VU.\u00a0Ｗide\u2003space \u0085 İstanbul ΟΔΟΣ e\u0301 \U0001f469\u200d\U0001f52c",
+    "Déjà vu, DÉJÀ VU.\u00a0Ｗide\u2003space \u0085",
+    "İstanbul ΟΔΟΣ e\u0301 \U0001f469\u200d\U0001f52c",
     "it's they're  we'll\n\n'd 12,345.6 ... a.b,c \x00\x1c <|endoftext|> <|startoftext|>x",
     "日本語の文章には空白がありません。",
 ]

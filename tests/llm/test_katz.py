@@ -52,7 +52,8 @@ class PlainKatz:
         words, grams = self.followers[()], self.ngrams(text)
         counts = [words[gram[-1]] for gram in grams]
         base = sum(math.log10((count + 1) / (words.total() + len(words) + 1)) for count in counts)
-        score = sum(n * math.log10(self.probability(g[:-1], g[-1])) for g, n in Counter(grams).items())
+        chances = {gram: self.probability(gram[:-1], gram[-1]) for gram in set(grams)}
+        score = math.fsum(math.log10(chances[gram]) for gram in grams)
         return len(grams), sum(map(bool, counts)), base, score
 
 

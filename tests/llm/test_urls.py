@@ -40,9 +40,9 @@ def test_the_longest_site_rule_decides(spark, tmp_path):
 
 
 def test_the_index_finds_what_trying_every_rule_finds(spark):
-    patterns = ["||a.b^", "||b/x", "/x/*/y|", "ad", "^k=1^", "x.y", "||ab.c/x*d/", "(x)", "/ad/", "y|"]
+    patterns = "||a.b^ ||b/x /x/*/y| ad ^k=1^ x.y ||ab.c/x*d/ (x) /ad/ y|".split()
     listed = [(p, ("allow", "block")[n % 2], n % 3) for n, p in enumerate(patterns)]
-    paths = ["", "/x", "/xy/y", "/x/ad/y", "/load?k=1", "/x.y?k=12", "/xzy", "/(x)", "/" + "q/" * 5000]
+    paths = ["", "/q" * 5000, *"/x /xy/y /x/ad/y /load?k=1 /x.y?k=12 /xzy /(x)".split()]
     addresses = [host + path for host, path in itertools.product(["a.b", "w.a.b", "ab.c"], paths)]
 
     def fits(pattern, address):

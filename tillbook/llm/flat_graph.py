@@ -102,7 +102,8 @@ def range_search(
 
 def _both_ways(graph: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point with all that it shares an edge with, end to end, and where each list starts."""
-    sources, targets, own = np.nonzero(graph != NONE)[0], graph[graph != NONE], np.arange(len(graph))
+    sources, targets = np.nonzero(graph != NONE)[0], graph[graph != NONE]
+    own = np.arange(len(graph))
     ends = np.concatenate([sources, targets, own])
     order = sort_order(ends)
     return np.concatenate([targets, sources, own])[order], ends[order].searchsorted(own)
@@ -170,7 +171,8 @@ def _prune(points: np.ndarray, nodes: np.ndarray, offered: np.ndarray, degree: i
         detour = _DETOUR**2 * (1 - vectors @ vectors.transpose(0, 2, 1))
         for slot in range(degree):
             nearest = distance.argmin(axis=1)
-            kept[some, slot] = np.where(distance[rows, nearest] < np.inf, listed[rows, nearest], NONE)
+            any_left = distance[rows, nearest] < np.inf
+            kept[some, slot] = np.where(any_left, listed[rows, nearest], NONE)
             distance[detour[rows, nearest] < distance] = np.inf
             distance[rows, nearest] = np.inf
     return kept

@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import superminhash
 from tillbook.llm.arrays import lists
-from tillbook.llm.frames import screen
 from tillbook.llm.texts import chunks, corpus_bytes
 from tillbook.llm.union_find import components, with_component
-from tillbook.operators.relational import lookup, sized
+from tillbook.operators.relational import lookup, screen, sized
 from tillbook.workspace import materialize, working_space
 
 _CHUNK_BYTES = 1 << 20
@@ -65,7 +64,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
         stars = members.select(F.col("lowest").alias("one"), F.col("doc_id").alias("other"))
         stars = stars.where(F.col("one") != F.col("other"))
-        groups = components(materialize(copies.union(_verify(stars, involved, similarity)), "links"))
+        links = copies.union(_verify(stars, involved, similarity))
+        groups = components(materialize(links, "links"))
 
         unsettled = materialize(_unsettled(members, groups), "unsettled")
         if not unsettled.isEmpty():
@@ -105,14 +105,17 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest binary, buckets array<long>")
+    columns = "doc_id long, n_shingles long, digest binary, buckets array<long>"
+    return texts.mapInArrow(sign, columns)
 
 
 def _split_off_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lowest document of each distinct set, and the links from the others to it."""
     linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
     sets = linkable.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.first("buckets").alias("buckets")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("rows"),
+        F.first("buckets").alias("buckets"),
     )
     sets = materialize(sets, "sets")
     repeated = sets.where(F.col("rows") > 1).select("digest", F.col("doc_id").alias("one"))
@@ -137,7 +140,7 @@ def _texts_of(texts: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``one`` and ``other`` that are similar enough, judged on the words themselves."""
+    """The pairs of ``one`` and ``other`` that are similar enough, judged on their very words."""
     size, percent = similarity.shingle_words, similarity.percent
 
     def shingles(text: bytes) -> set[tuple[bytes, ...]]:

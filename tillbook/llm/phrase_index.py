@@ -39,9 +39,7 @@ WINDOW_WORDS = 10
 QUERY_BLOCK_BYTES = 4 << 20
 
 # Beside its words' rows, a segment has one row without a word, which lists its documents.
-_INDEX = (
-    "segment long, word binary, positions binary, doc_ids array<long>, lengths array<long>"
-)
+_INDEX = "segment long, word binary, positions binary, doc_ids array<long>, lengths array<long>"
 _MATCHES = "segment long, place long, doc_id long, item_id string, start long, stop long"
 _PHRASES_AT_ONCE = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 20
@@ -156,7 +154,8 @@ def _covered(matches: Column) -> Column:
 
 def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:
     block, size = [], 0
-    for item_id, text in items.select(F.col("item_id").cast("string"), text_bytes()).toLocalIterator():
+    rows = items.select(F.col("item_id").cast("string"), text_bytes())
+    for item_id, text in rows.toLocalIterator():
         if block and size + len(text) > limit:
             yield block
             block, size = [], 0
@@ -252,7 +251,7 @@ def _search_block(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
 def _candidates(
     phrases: _Phrases, postings: _Postings, slop: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Phrases with the starts from which each word stands at its offset, or up to ``slop`` later."""
+    """Phrases with the starts from which each word is at its offset, or up to ``slop`` later."""
     for some in slices(np.ones_like(phrases.length), _PHRASES_AT_ONCE):
         numbers = np.arange(some.start, some.stop)
         # A short phrase repeats its last word, so that all have equally many.

@@ -248,7 +248,7 @@ def _merge_runs(runs: DataFrame, plan: SortPlan) -> DataFrame:
         spans["start"], spans["stop"] = anchors - farthest, anchors - nearest + plan.window
         settled = np.frombuffer(b"".join(parts["settled"].to_pylist()), _SPAN)
         spans = np.concatenate([spans[nearest >= 0], settled])
-        fields = pa.StructArray.from_arrays([spans[name].copy() for name in _SPAN.names], _SPAN.names)
+        fields = pa.StructArray.from_arrays([spans[n].copy() for n in _SPAN.names], _SPAN.names)
         return pa.table({"spans": lists(fields, np.array([len(spans)]))})
 
     schema = "spans array<struct<doc long, digest long, start int, stop int>>"

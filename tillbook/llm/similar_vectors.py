@@ -126,7 +126,8 @@ def _audited_search(
         centres = _fit_centres(nodes, length, count, threshold, settings)
         members = _members(nodes, centres, threshold, settings)
         linked = members.join(materialize(_neighbours(members, settings), "graph"), "node", "left")
-        found = materialize(_search(linked, threshold, settings).union(_core_links(members)), "found")
+        found = _search(linked, threshold, settings).union(_core_links(members))
+        found = materialize(found, "found")
         if (recall := _recall(found, truth)) >= settings.least_recall:
             return found, recall
         settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
@@ -142,7 +143,8 @@ def _fit_centres(
     wanted = ceil(count * settings.overlap / settings.shard_nodes)
     if wanted <= settings.overlap:
         return points[:1]
-    centres = flat_graph.cluster(points, points[: min(wanted, ceil(len(points) / _SAMPLES_PER_CENTRE))])
+    most = ceil(len(points) / _SAMPLES_PER_CENTRE)
+    centres = flat_graph.cluster(points, points[: min(wanted, most)])
     apart = np.ones(len(centres), bool)
     for number, centre in enumerate(centres):
         if apart[number]:
@@ -170,7 +172,8 @@ def _members(
                 yield pa.StructArray.from_arrays([listed, core], ["shards", "core"])
 
     place = F.arrow_udf(nearest_shards, "shards array<long>, core long")("vector")
-    placed = materialize(nodes.withColumn("place", place), "placed").select(*nodes.columns, "place.*")
+    placed = nodes.withColumn("place", place).select(*nodes.columns, "place.*")
+    placed = materialize(placed, "placed")
     members = placed.withColumn("shard", F.explode(F.array_remove("shards", NONE)))
 
     # Both tables that are broadcast here have at most one row for each centre.
@@ -184,7 +187,8 @@ def _members(
     )
     part = F.when(in_core, -1 - F.pmod("digest.high", "core_parts"))
     part = part.otherwise(F.pmod("digest.high", "parts"))
-    return materialize(members.join(F.broadcast(sizes), "shard").withColumn("part", part), "members")
+    members = members.join(F.broadcast(sizes), "shard").withColumn("part", part)
+    return materialize(members, "members")
 
 
 def _spread_groups(df: DataFrame, *keys: str):
@@ -290,7 +294,9 @@ def _summarise(rows: pa.Table, linked: np.ndarray) -> pa.Table:
 
 def _core_links(members: DataFrame) -> DataFrame:
     cores = members.where(F.col("part") < 0)
-    totals = cores.groupBy("shard").agg(F.sum("copies").alias("all"), F.min("lowest").alias("other"))
+    totals = cores.groupBy("shard").agg(
+        F.sum("copies").alias("all"), F.min("lowest").alias("other")
+    )
     others = F.col("all") - F.col("copies")
     return cores.join(F.broadcast(totals), "shard").select("node", others, "lowest", "other")
 

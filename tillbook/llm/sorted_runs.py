@@ -12,7 +12,7 @@ import numpy as np
 
 T = TypeVar("T")
 
-# A string, the length of the prefix that it shares with the one before it, and whatever rides along.
+# A string, the length of the prefix that it shares with the one before it, and what rides along.
 Entry = tuple[bytes, int, T]
 
 _EXHAUSTED = (b"", -1, None)

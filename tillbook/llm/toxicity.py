@@ -16,13 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import Memo, mix, reduce_lists
-from tillbook.llm.frames import screen
 from tillbook.llm.texts import (
     NON_ALPHANUMERIC,
     corpus_bytes,
@@ -30,6 +28,7 @@ from tillbook.llm.texts import (
     text_bytes,
     text_slices,
 )
+from tillbook.operators.relational import screen
 
 MARGINS = (2, 3, 4, 5)
 PASSAGE_WINDOWS = (200, 1000)

@@ -17,8 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.frames import screen
-from tillbook.operators.relational import sized
+from tillbook.operators.relational import screen, sized
 from tillbook.workspace import materialize
 
 RULE_COLUMNS = "pattern string, verdict string, priority int"

@@ -100,7 +100,6 @@ class Memo:
             self._keys, self._values = self._keys[:half], self._values[:half]
         known = len(self._keys)
         coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        self._keys = coded.dictionary
-        added = self._function(self._keys[known:].to_numpy(zero_copy_only=False).tolist())
-        self._values = pa.concat_arrays([self._values, added])
+        added = self._function(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
+        self._keys, self._values = coded.dictionary, pa.concat_arrays([self._values, added])
         return self._values.take(coded.indices[known:])

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+T = TypeVar("T")
+
 # Parquet options for tables whose single cells hold megabytes, to keep pages and row groups small.
 LARGE_CELLS = {
     "compression": "zstd",
@@ -44,3 +49,15 @@ def cogroup(one: DataFrame, other: DataFrame, key: str) -> PandasCogroupedOps:
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def per_worker(make: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that gives one object per Python worker, so its caches outlive a task."""
+    holder = SparkSession.active().sparkContext.broadcast([])
+
+    def get() -> T:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return get

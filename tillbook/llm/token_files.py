@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from tillbook import storage
 from tillbook.llm.arrays import lists, slices
 from tillbook.llm.bitpacking import TokenReader, TokenWriter, bits_for
-from tillbook.llm.frames import shuffle_partitions
+from tillbook.llm.frames import per_worker, shuffle_partitions
 from tillbook.llm.pieces import PieceEncoder, load_tokenizer
 from tillbook.llm.texts import chunks, corpus_bytes
 from tillbook.sinks.files import open_root
@@ -47,17 +47,17 @@ def write_token_files(
     root = storage.qualified(docs.sparkSession, path)
     storage.make_folder(docs.sparkSession, f"{root}/tokens")
     bits = bits_for(max(*load_tokenizer(tokenizer_json).get_vocab().values(), end_id) + 1)
+    encoder = per_worker(partial(_library_encoder, tokenizer_json))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, encoder = chunks(batches), None
+        pending = chunks(batches)
         for number, first in enumerate(pending):
-            encoder = encoder or _library_encoder(tokenizer_json)
             files, folder = open_root(root)
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.bin"
             with files.open_output_stream(f"{folder}/tokens/{name}") as output:
                 writer = TokenWriter(output, bits)
                 for chunk in chain([first], pending):
-                    encoded = encoder(chunk["text"])
+                    encoded = encoder()(chunk["text"])
                     offsets = encoded.offsets.to_numpy()
                     ids = np.insert(encoded.values.to_numpy(), offsets[1:], end_id)
                     writer.add(chunk["doc_id"], ids, np.diff(offsets) + 1)

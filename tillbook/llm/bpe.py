@@ -30,6 +30,7 @@ _GAP = -1
 _NO_MERGE = (1 << 31) - 1
 _POSITION_BITS = 32
 _SYMBOLS_AT_ONCE = 1 << 17
+_FEWEST_TOGETHER = 12
 _IDS_AT_ONCE = 1 << 20
 
 _UNSUPPORTED_MODEL_OPTIONS = (
@@ -102,12 +103,34 @@ def _list_lengths(rows: pa.ListArray) -> np.ndarray:
     return pc.list_value_length(rows).fill_null(0).to_numpy()
 
 
+class RankTree:
+    """A segment tree over leaves that hold a pair's rank above its position.
+
+    The least leaf, which the root holds, is thus the leftmost pair of the lowest rank.
+    """
+
+    def __init__(self, ranks: list[int]):
+        self._width = len(ranks)
+        leaves = [rank << _POSITION_BITS | position for position, rank in enumerate(ranks)]
+        self._nodes = nodes = [0] * len(leaves) + leaves
+        for node in reversed(range(1, len(leaves))):
+            nodes[node] = min(nodes[2 * node], nodes[2 * node + 1])
+
+    def lowest(self) -> tuple[int, int]:
+        return divmod(self._nodes[1], 1 << _POSITION_BITS)
+
+    def update(self, position: int, rank: int) -> None:
+        nodes, node, least = self._nodes, self._width + position, rank << _POSITION_BITS | position
+        while node and nodes[node] != least:
+            nodes[node] = least
+            node, least = node >> 1, min(least, nodes[node ^ 1])
+
+
 class RankTrees:
-    """One segment tree per word, over leaves that hold a pair's rank above its position.
+    """A :class:`RankTree` for each of many words.
 
-    The least leaf is thus the leftmost pair of the lowest rank. Words are padded to ``width``, a
-    power of two, and lie end to end. Each level is half as long as the one below it, and the top
-    one holds the words' roots.
+    Words are padded to ``width``, a power of two, and lie end to end. Each level is half as long as
+    the one below it, and the top one holds the words' roots.
     """
 
     def __init__(self, ranks: np.ndarray, width: int):
@@ -195,10 +218,14 @@ class Encoder:
                 target = ranges(np.arange(len(words)) * width, lengths[words])
                 padded = np.full(len(words) * width, _GAP)
                 padded[target] = symbols[source]
-                symbols[source] = self._merge_padded(padded, width)[target]
+                if len(words) >= _FEWEST_TOGETHER:
+                    merged = self._merge_together(padded, width)
+                else:
+                    merged = np.ravel([*map(self._merge_alone, padded.reshape(-1, width).tolist())])
+                symbols[source] = merged[target]
         return symbols
 
-    def _merge_padded(self, symbols: np.ndarray, width: int) -> np.ndarray:
+    def _merge_together(self, symbols: np.ndarray, width: int) -> np.ndarray:
         """Every word ends in a gap, which merges with nothing, so words never touch."""
         positions = np.arange(len(symbols))
         before, after = np.roll(positions, 1), np.roll(positions, -1)
@@ -218,6 +245,25 @@ class Encoder:
             words, rank, left = trees.lowest(words)
         return symbols
 
+    def _merge_alone(self, symbols: list[int]) -> list[int]:
+        """The same steps for one padded word, where array calls would cost more than they save."""
+        width, rank_of = len(symbols), self._ranks.entries.get
+        before, after = [width - 1, *range(width - 1)], [*range(1, width), 0]
+
+        def rank_at(left: int) -> int:
+            return rank_of(symbols[left] << 32 | symbols[after[left]], _NO_MERGE)
+
+        tree = RankTree(list(map(rank_at, range(width))))
+        while (lowest := tree.lowest())[0] != _NO_MERGE:
+            rank, left = lowest
+            right = after[left]
+            symbols[left], symbols[right] = int(self._merged[rank]), _GAP
+            after[left] = after[right]
+            before[after[right]] = left
+            for changed in (before[left], right, left):
+                tree.update(changed, rank_at(changed))
+        return symbols
+
 
 class Decoder:
     """Gives the text of each list of ids. Without a decoder in the file, blanks part the tokens."""
@@ -250,6 +296,7 @@ class _Lookup:
     """A dictionary of integers that is asked for many keys at once."""
 
     def __init__(self, entries: dict[int, int], missing: int):
+        self.entries = entries
         self._keys = pd.Index(list(entries), dtype=np.int64)
         self._values = np.array([*entries.values(), missing], np.int64)
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,23 +36,27 @@ class PlainKatz:
         ratio = ((count + 1) * n[count + 1] / n[count] / count - common) / (1 - common)
         return count * ratio if 0 < ratio < 1 else count
 
-    def probability(self, context, word):
+    @cache
+    def total_and_weight(self, context):
         followers = self.followers[context]
-        if context and not followers:
-            return self.probability(context[1:], word)
         freed = sum(count - self.discounted(context, count) for count in followers.values())
         total = followers.total() + (freed == 0)
-        if word in followers:
-            return self.discounted(context, followers[word]) / total
         if not context:
-            return (freed or 1) / total / self.unknown_words
+            return total, (freed or 1) / total / self.unknown_words
         taken = sum(self.probability(context[1:], other) for other in followers)
-        return (freed or 1) / total * self.probability(context[1:], word) / (1 - taken)
+        return total, (freed or 1) / total / (1 - taken)
+
+    def probability(self, context, word):
+        total, weight = self.total_and_weight(context)
+        if count := self.followers[context][word]:
+            return self.discounted(context, count) / total
+        return weight * self.probability(context[1:], word) if context else weight
 
     def row(self, text):
         words, grams = self.followers[()], self.ngrams(text)
         counts = [words[gram[-1]] for gram in grams]
-        base = sum(math.log10((count + 1) / (words.total() + len(words) + 1)) for count in counts)
+        smoothed_total = words.total() + len(words) + 1
+        base = sum(math.log10((count + 1) / smoothed_total) for count in counts)
         chances = {gram: self.probability(gram[:-1], gram[-1]) for gram in set(grams)}
         score = math.fsum(math.log10(chances[gram]) for gram in grams)
         return len(grams), sum(map(bool, counts)), base, score

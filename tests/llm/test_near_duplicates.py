@@ -4,11 +4,13 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import documents, lowest_reachable, odd_rows, prose
 from tillbook.llm import near_duplicates as dedup
+from tillbook.llm import prefix_join
 from tillbook.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicates
 from tillbook.llm.superminhash import signatures
 from tillbook.llm.texts import corpus_bytes
@@ -43,6 +45,20 @@ def family(seed: int, members: int) -> list[str]:
     return chance.sample(texts, members)
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs of documents, and then of blocks, a run compares."""
+    counts, verify, block_pairs = [], dedup._verify, prefix_join.block_pairs
+
+    def counted(pairs):
+        counts.append(pairs.distinct().count())
+        return pairs
+
+    monkeypatch.setattr(dedup, "_verify", lambda pairs, *rest: verify(counted(pairs), *rest))
+    monkeypatch.setattr(prefix_join, "block_pairs", lambda *given: counted(block_pairs(*given)))
+    return counts
+
+
 def test_groups_equal_brute_force(spark):
     exact = prose(7, 13).split()
     texts = [*family(1, 120), *family(2, 5), " ".join(exact), " ".join(exact[:11]), "A b", "a\tB "]
@@ -54,21 +70,27 @@ def test_groups_equal_brute_force(spark):
     assert_same_rows(near_duplicates(documents(spark, rows), Similarity(shingle_words=4)), expected)
 
 
-def test_the_prefix_filter_loses_no_pair_between_components(spark):
-    rows = list(enumerate(family(3, 80)))
-    docs = corpus_bytes(documents(spark, rows)).withColumn("component_id", F.col("doc_id") % 7)
-    across = {(one, other) for one, other in true_links(rows, 5) if one % 7 != other % 7}
-    assert set() < across <= set(values(dedup._prefix_candidates(docs, Similarity())))
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_the_prefix_join_loses_no_link_between_components(spark, monkeypatch, crowd):
+    monkeypatch.setattr(prefix_join, "_CROWD", crowd)
+    monkeypatch.setattr(prefix_join, "_BLOCK_SHINGLES", 1500)
+    monkeypatch.setattr(prefix_join, "_COLUMNS_AT_ONCE", 50)
+    rows = list(enumerate([*family(3, 80), *(edited(prose(4, 100), n, 2) for n in range(80))]))
+    docs = corpus_bytes(documents(spark, rows)).withColumn("component_id", F.col("doc_id") % 150)
+    known = [(doc_id, doc_id % 150) for doc_id, _ in rows]
+    found = values(prefix_join.links_between_components(docs, 5, 80))
+    expected = lowest_reachable(dict(rows), [*known, *true_links(rows, 5)])
+    assert found and lowest_reachable(dict(rows), [*known, *found]) == expected
 
 
-def test_near_copies_and_boilerplate_cost_few_comparisons(spark, monkeypatch):
-    compared, verify = [], dedup._verify
+def test_a_crowd_that_matches_only_its_last_member_is_compared_in_blocks(spark, compared):
+    original = prose(5, 250)
+    rows = list(enumerate([*(edited(original, n, 4) for n in range(1500)), original]))
+    assert near_duplicates(documents(spark, rows)).where("kept").count() == 1
+    assert compared[0] <= 32 * len(rows) and compared[1] < 2 * len(rows)
 
-    def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
-        return verify(pairs, *rest)
 
-    monkeypatch.setattr(dedup, "_verify", counting)
+def test_near_copies_and_boilerplate_cost_few_comparisons(spark, compared):
     texts = [edited(prose(1, 200), n, 1) for n in range(400)]
     texts += [f"{prose(2, 100)} {prose(n + 10, 16)}" for n in range(400)]
     assert near_duplicates(documents(spark, enumerate(texts))).where("kept").count() == 401

@@ -5,8 +5,8 @@
 2. The signature's bands put documents in buckets. Each is compared, on the full sets, with just the
    lowest of its bucket, so a group of near copies costs comparisons in proportion to its size.
 3. Where that leaves the other members of a bucket in different components, they may still match
-   one another. An exact prefix filter picks the few pairs among them that can, and those are
-   compared too. No bucket is capped, and none is unfolded into all its pairs.
+   one another. :mod:`tillbook.llm.prefix_join` settles that exactly. No bucket is capped, and none
+   is unfolded into all its pairs.
 4. Union-find turns the links into components.
 """
 
@@ -18,11 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import superminhash
 from tillbook.llm.arrays import lists
+from tillbook.llm.prefix_join import links_between_components, several_components
 from tillbook.llm.texts import chunks, corpus_bytes
 from tillbook.llm.union_find import components, with_component
 from tillbook.operators.relational import lookup, screen, sized
@@ -69,8 +70,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
         unsettled = materialize(_unsettled(members, groups), "unsettled")
         if not unsettled.isEmpty():
-            pairs = _prefix_candidates(involved.join(unsettled, "doc_id"), similarity)
-            further = materialize(_verify(pairs, involved, similarity), "links")
+            further = links_between_components(
+                involved.join(unsettled, "doc_id"), similarity.shingle_words, similarity.percent
+            )
+            further = materialize(further, "links")
             if not further.isEmpty():
                 groups = components(further.union(groups))
 
@@ -171,68 +174,5 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Documents that share a bucket with one of another component, not yet compared with them."""
     others = members.where((F.col("members") > 2) & (F.col("doc_id") != F.col("lowest")))
     others = with_component(others.select("bucket", "doc_id"), groups, "doc_id")
-    mixed = others.groupBy("bucket").agg(_several_components().alias("mixed")).where("mixed")
+    mixed = others.groupBy("bucket").agg(several_components().alias("mixed")).where("mixed")
     return lookup(others, mixed, ["bucket"], "left_semi").drop("bucket").distinct()
-
-
-def _several_components() -> Column:
-    return F.min("component_id") != F.max("component_id")
-
-
-def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each document that can be the rarest one it shares with a match.
-
-    Only shingles that occur in several components count. ``rest`` is how many of these a document
-    has from this one to its commonest, and so bounds what it shares with such a match.
-    """
-
-    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            sets = lists(*superminhash.shingle_sets(chunk["text"], similarity.shingle_words))
-            shingles = sets.view(pa.list_(pa.int64()))
-            yield chunk.select(["doc_id", "component_id"]).append_column("shingles", shingles)
-
-    held = docs.mapInArrow(unfold, "doc_id long, component_id long, shingles array<long>")
-    held = materialize(held.withColumn("size", F.size("shingles").cast("long")), "shingles")
-    held = held.select("doc_id", "component_id", "size", F.explode("shingles").alias("shingle"))
-    contested = held.groupBy("shingle").agg(
-        F.count("*").alias("holders"), _several_components().alias("mixed")
-    )
-    shared = lookup(held, contested.where("mixed").drop("mixed"), ["shingle"], "inner")
-    commonest_first = Window.partitionBy("doc_id", "size").orderBy(F.desc("holders"), "shingle")
-    ranked = shared.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
-    return ranked.where(100 * F.col("rest") >= similarity.percent * F.col("size"))
-
-
-def _prefix_candidates(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every pair of documents from different components that can be similar enough.
-
-    See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
-    """
-
-    def suffices(overlap: Column, both_sizes: Column) -> Column:
-        return (100 + similarity.percent) * overlap >= similarity.percent * both_sizes
-
-    prefixes = materialize(_prefixes(docs, similarity), "prefixes")
-    shares = prefixes.groupBy("shingle", "component_id").count()
-    largest = shares.groupBy("shingle").agg(F.max(F.struct("count", "component_id")).alias("most"))
-    largest = largest.select("shingle", "most.component_id")
-    # One of a pair lies outside the component that holds the shingle most often, and the smaller of
-    # a pair would suffice for its own twin. So neither near copies nor documents that merely share
-    # boilerplate meet in these joins.
-    outsiders = lookup(prefixes, largest, ["shingle", "component_id"], "left_anti")
-    can_be_smaller = suffices(F.col("rest"), 2 * F.col("size"))
-    match = (
-        (F.col("a.shingle") == F.col("b.shingle"))
-        & (F.col("a.component_id") != F.col("b.component_id"))
-        & suffices(F.least("a.rest", "b.rest"), F.col("a.size") + F.col("b.size"))
-    )
-
-    def pairs(one: DataFrame, other: DataFrame) -> DataFrame:
-        ids = "a.doc_id", "b.doc_id"
-        met = one.alias("a").join(other.alias("b"), match)
-        return met.select(F.least(*ids).alias("one"), F.greatest(*ids).alias("other"))
-
-    return pairs(outsiders.where(can_be_smaller), prefixes).union(
-        pairs(outsiders.where(~can_be_smaller), prefixes.where(can_be_smaller))
-    )

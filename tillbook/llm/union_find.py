@@ -14,6 +14,7 @@ from tillbook.operators.relational import estimated_bytes
 
 _STORED_BYTES_PER_TASK = 8 << 20
 _LINKS_AT_ONCE = 1 << 20
+_ROWS_AT_ONCE = 128
 
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,6 +31,17 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return ids[joined], ids[parent[joined]]
 
 
+def stars_of_matrix(
+    linked: np.ndarray, row_ids: np.ndarray, column_ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`spanning_stars` of a boolean matrix, which is read a few rows at a time."""
+    stars = row_ids[:0], column_ids[:0]
+    for start in range(0, len(linked), _ROWS_AT_ONCE):
+        rows, columns = np.nonzero(linked[start : start + _ROWS_AT_ONCE])
+        stars = spanning_stars(*map(np.append, stars, (row_ids[start + rows], column_ids[columns])))
+    return stars
+
+
 def components(links: DataFrame) -> DataFrame:
     """Each ``node`` that is not the lowest of its component, with that ``lowest`` node.
 

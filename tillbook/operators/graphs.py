@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.relational import fits_broadcast, lookup
-from tillbook.workspace import materialize, rounds
+from tillbook.workspace import alternating_store, materialize
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -46,7 +46,7 @@ def weighted_pagerank(links: DataFrame, iterations: int, damping: float = 0.85)
     few_nodes = fits_broadcast(nodes)
     score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("node", F.lit(even_share).alias("score"))
-    store = rounds(links.sparkSession, "scores")
+    store = alternating_store(links.sparkSession, "scores")
     for done in range(1, iterations + 1):
         sent = flows.join(F.broadcast(scores) if few_nodes else scores, "node")
         scores = sent.groupBy(F.col("neighbour").alias("node")).agg(score.alias("score"))
@@ -64,7 +64,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ordered = links.where(F.col("one") != F.col("other")).select(
         F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
     )
-    store = rounds(links.sparkSession, "edges")
+    store = alternating_store(links.sparkSession, "edges")
     edges = store(ordered.distinct())
     while not _only_stars(edges):
         edges = store(_large_star(edges).distinct())

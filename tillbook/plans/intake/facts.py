@@ -13,6 +13,7 @@ from tillbook.operators.relational import key_ranges
 from tillbook.operators.sales import cleaning, trends
 from tillbook.periods import Period, report_month
 from tillbook.plans.inputs import FACT_TABLE, RUN_DATE, Tables
+from tillbook.rules import StoreRules
 from tillbook.sinks.reports import (
     publish_month,
     publish_months,
@@ -26,7 +27,11 @@ from tillbook.workspace import output_root, run_together
 
 
 def clean_sales_lines(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stores: StoreRules = StoreRules(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the valid bill lines as the fact table, by month, and quarantine the rest.
 
@@ -34,13 +39,13 @@ def clean_sales_lines(
     Exports are monthly, so a task's lines fall in few months and are written without a shuffle.
     """
     raw = read_table(spark, data_dir, "sales_detail", verify=True)
-    lines = cleaning.clean_lines(raw)
+    lines = cleaning.clean_lines(raw, stores=stores)
     output = output_root(spark, output_dir)
     path, marker = table_path(output, FACT_TABLE), Tables(spark, data_dir).exports_marker()
     run_together(
         spark,
         lambda: lines.write.parquet(path, mode="overwrite", partitionBy="month"),
-        lambda: quarantine(cleaning.dropped_lines(raw), output, "sales_detail"),
+        lambda: quarantine(cleaning.dropped_lines(raw, stores), output, "sales_detail"),
     )
     storage.touch(spark, f"{path}/{marker}")
     return cleaning.as_reported(spark.read.schema(lines.schema).parquet(path))

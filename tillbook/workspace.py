@@ -97,7 +97,7 @@ def _store(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def rounds(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+def alternating_store(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
     """Like :func:`materialize`, for results that each need only the one before. Two are kept."""
     paths = cycle([scratch_path(spark, label), scratch_path(spark, label)])
 

@@ -15,7 +15,7 @@ from tillbook.llm.phrase_index import drop_contaminated
 from tillbook.llm.pieces import read_tokenizer
 from tillbook.llm.repeats import remove_repeats
 from tillbook.llm.toxicity import drop_toxic
-from tillbook.workspace import rounds, working_space
+from tillbook.workspace import alternating_store, working_space
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read_corpus_table(spark, sf_dir, "documents")
     *filters, (last_name, last_stage) = STAGES
     with working_space(spark, last_name) as keep:
-        store = rounds(spark, "documents")
+        store = alternating_store(spark, "documents")
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +42,20 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def sort_order(keys: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of non-negative integers; much faster while the index fits beside them."""
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(keys, kind="stable")
-    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+    """A stable ``argsort`` of non-negative integers.
+
+    NumPy's own is fast only for 16 bits. Wider keys are sorted as plain values that carry their
+    index in the low bits, or half by half if they leave no room for it.
+    """
+    bits, key_bits = max(len(keys) - 1, 0).bit_length(), int(keys.max(initial=0)).bit_length()
+    if key_bits <= 16:
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    if key_bits + bits > 64:
+        by_low_half = sort_order(keys & 0xFFFFFFFF)
+        return by_low_half[sort_order(keys[by_low_half] >> 32)]
+    tagged = keys.astype(np.uint64) << bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    return tagged.view(np.int64) & ((1 << bits) - 1)
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -70,6 +79,14 @@ def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return lists(values, np.array([len(values)]))
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    return (pa.table(batch.slice(row, 1)) for batch in batches for row in range(len(batch)))
+
+
 def strings(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The stretches of ``data`` between neighbouring offsets, without copying them."""
     buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]

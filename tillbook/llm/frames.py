@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -20,26 +20,6 @@ LARGE_CELLS = {
     "parquet.enable.dictionary": "false",
 }
 
-_FILTER_WORDS = 1 << 20
-
-
-def screen(df: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """Drop most rows whose ``key`` is not listed, without a shuffle. An exact join must follow.
-
-    It broadcasts a Bloom filter of at most 2**20 rows, however long the list is.
-    """
-    hashed = F.xxhash64(key)
-    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
-    bits = _bit(hashed, 32).bitwiseOR(_bit(hashed, 48))
-    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    present = (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits)
-    return df.join(F.broadcast(words), present, "left_semi")
-
-
-def _bit(hashed: Column, shift: int) -> Column:
-    place = F.shiftright(hashed, shift).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
 
 def cogroup(one: DataFrame, other: DataFrame, key: str) -> PandasCogroupedOps:
     """Pair the groups of two frames that may stem from the same table."""
@@ -52,7 +32,7 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def per_worker(make: Callable[[], T]) -> Callable[[], T]:
-    """A function for tasks that gives one object per Python worker, so its caches outlive a task."""
+    """A function for tasks that gives one object per Python worker, to keep its caches warm."""
     holder = SparkSession.active().sparkContext.broadcast([])
 
     def get() -> T:

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import ngram_tables, varints
-from tillbook.llm.arrays import offsets_of, ranges, reduce_lists
+from tillbook.llm.arrays import offsets_of, ranges, reduce_lists, single_rows
 from tillbook.llm.frames import LARGE_CELLS, cogroup
 from tillbook.llm.ngram_tables import deal, dealt_parts, distinct_rows
-from tillbook.llm.word_ids import END, START, EncodedCorpus
-from tillbook.workspace import working_space
+from tillbook.llm.word_ids import END, START, EncodedCorpus, Vocabulary
+from tillbook.workspace import materialize, working_space
 
 SHARD_TOKENS = 1 << 19
 
@@ -76,9 +76,9 @@ class Discounts:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``tables`` has one row for each shard of each table; ``discounts`` has one entry per order."""
+    """``tables`` has one row for each shard of each table, ``discounts`` one entry per order."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     tables: DataFrame
     shards: int
     discounts: tuple[Discounts, ...]
@@ -132,7 +132,8 @@ def score(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
             }
         )
 
-    return _consult(model, corpus.blocks, partial(_ngrams, width=order), add_up, _SCORES)
+    with working_space(corpus.blocks.sparkSession, "scores") as keep:
+        return keep(_consult(model, corpus.blocks, partial(_ngrams, width=order), add_up, _SCORES))
 
 
 def _with_reserve(total, freed):
@@ -140,10 +141,6 @@ def _with_reserve(total, freed):
     return total + (freed == 0), freed + (freed == 0)
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-
-
 def _ngrams(block: pa.Table, width: int) -> np.ndarray:
     """For each token of a block, the n-gram that it ends."""
     lengths = block["lengths"][0].values.to_numpy()
@@ -163,7 +160,7 @@ def _count(blocks: DataFrame, width: int, shards: int) -> DataFrame:
     """The table of counts. Each shard's ``tally`` holds its share of :class:`Discounts`."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
+        for block in single_rows(batches):
             training = block["training"][0].values.to_numpy(zero_copy_only=False)
             in_training = np.repeat(training, block["lengths"][0].values.to_numpy() + 1)
             grams, place = distinct_rows(_ngrams(block, width).compress(in_training, axis=0))
@@ -220,7 +217,7 @@ def _weigh_contexts(counts: DataFrame, discounts: Discounts, shorter: KatzModel)
 
 
 def _sums(contexts: np.ndarray, values: Sequence[np.ndarray]) -> np.ndarray:
-    """A matrix of the distinct contexts, their summed count, and the bits of their summed masses."""
+    """A matrix of the distinct contexts, with their summed count and the bits of summed masses."""
     contexts, place = distinct_rows(contexts)
     total, *masses = (np.bincount(place, value) for value in values)
     return np.column_stack([contexts, total.astype(np.int64), *(m.view(np.int64) for m in masses)])
@@ -240,12 +237,12 @@ def _consult(
     shards, discounts = model.shards, model.discounts
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
+        for block in single_rows(batches):
             for keys, is_context in _questions(grams_of(block)):
                 parts = dealt_parts(keys, keys.shape[1], shards)
                 labels = block["block"][0], pa.scalar(keys.shape[1], pa.int32()), is_context
                 columns = [*(pa.repeat(label, len(parts)) for label in labels), *parts.columns]
-                yield pa.record_batch(columns, ["block", "width", "is_context", *parts.schema.names])
+                yield pa.record_batch(columns, ["block", "width", "is_context", "shard", "packed"])
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         answers = [questions.slice(0, 0)]
@@ -269,6 +266,7 @@ def _consult(
     messages = f"block long, {_TABLES}"
     questions = blocks.mapInArrow(ask, messages)
     answers = cogroup(questions, model.tables, "shard").applyInArrow(answer, messages)
+    answers = materialize(answers, "answers", options=LARGE_CELLS)
     return cogroup(blocks, answers, "block").applyInArrow(evaluate, schema)
 
 

@@ -14,14 +14,19 @@ from tillbook.llm.arrays import mix, run_starts, sort_order
 
 def distinct_rows(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in order, and the place of each given one among them."""
-    keys = np.zeros(len(grams), np.int64)
-    for number, words in enumerate(grams.T):
+    firsts, places = _ranks(_keys(grams))
+    return grams.take(firsts, axis=0), places
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """One integer for each n-gram, which compare as the n-grams do."""
+    keys = grams[:, 0]
+    for words in grams.T[1:]:
         radix = int(words.max(initial=0)) + 1
-        if number and int(keys.max(initial=0)) * radix >> 62:
+        if int(keys.max(initial=0)) * radix >> 62:
             keys = _ranks(keys)[1]
         keys = keys * radix + words
-    firsts, places = _ranks(keys)
-    return grams.take(firsts, axis=0), places
+    return keys
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,15 +42,9 @@ def look_up(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     order = grams.shape[1]
     if not len(table):
         return np.zeros((len(grams), table.shape[1] - order), np.int64)
-    place, found = np.zeros(len(grams), np.int64), np.ones(len(grams), bool)
-    first_alike = np.zeros(len(table), np.int64)
-    for stored, asked in zip(table.T, grams.T):
-        radix = max(stored.max(), asked.max(initial=0)) + 1
-        keys, wanted = first_alike * radix + stored, place * radix + asked
-        place = np.minimum(keys.searchsorted(wanted), len(table) - 1)
-        found &= keys[place] == wanted
-        first_alike = np.maximum.accumulate(np.arange(len(table)) * run_starts(keys))
-    return table[:, order:].take(place, axis=0) * found[:, None]
+    stored, wanted = np.split(_keys(np.concatenate([table[:, :order], grams])), [len(table)])
+    place = np.minimum(stored.searchsorted(wanted), len(table) - 1)
+    return table[:, order:].take(place, axis=0) * (stored[place] == wanted)[:, None]
 
 
 def deal(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

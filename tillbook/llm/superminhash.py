@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
 from tillbook.llm.arrays import mix, offsets_of, owners, reduce_lists, run_starts
-from tillbook.llm.texts import WHITE_SPACE, split_words
+from tillbook.llm.texts import WHITE_SPACE, hash_words, split_words
 
 MOST_SLOTS = 256
 UNCLAIMED = np.iinfo(np.uint64).max
@@ -29,9 +28,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     A text of fewer than ``size`` words has them as its only shingle.
     """
     vocabulary, codes, lengths = split_words(texts, WHITE_SPACE)
-    hashed = map(xxhash.xxh3_64_intdigest, vocabulary.to_numpy(zero_copy_only=False))
-    words = np.fromiter(hashed, np.uint64, len(vocabulary))[codes]
-    words = np.insert(words, np.repeat(np.cumsum(lengths), size - 1), 0)
+    words = np.insert(hash_words(vocabulary)[codes], np.repeat(np.cumsum(lengths), size - 1), 0)
 
     rolled = words.copy()
     for offset in range(1, size):

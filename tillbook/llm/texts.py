@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,3 +78,8 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     coded = strings(letters, offsets_of(stops - starts)).dictionary_encode()
     lengths = np.diff(np.searchsorted(starts, offsets))
     return Words(coded.dictionary, coded.indices.to_numpy(), lengths)
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    return np.fromiter(hashes, np.uint64, len(words))

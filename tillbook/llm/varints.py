@@ -10,8 +10,8 @@ from tillbook.llm.arrays import flat_bytes, offsets_of, strings
 _MORE = 0x80
 
 
-def pack(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
-    """One byte string for each list. A number's most significant group comes first."""
+def pack(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.BinaryArray:
+    """One byte string for each list, or for all values. The most significant bits come first."""
     sizes = np.ones(len(values), np.uint8)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         sizes += values >= 1 << bits
@@ -22,7 +22,7 @@ def pack(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     while len(longer := np.flatnonzero(values >= _MORE)):
         values, places = values[longer] >> 7, places[longer] - 1
         data[places] = values.astype(np.uint8) | _MORE
-    return strings(data, offsets[offsets_of(lengths)])
+    return strings(data, offsets[[0, -1] if lengths is None else offsets_of(lengths)])
 
 
 def unpack(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

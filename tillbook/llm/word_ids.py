@@ -1,4 +1,9 @@
-"""A corpus as blocks of word ids, which take far less room in a shuffle than words or hashes."""
+"""A corpus as blocks of word ids, which take far less room in a shuffle than words or hashes.
+
+A block first numbers its own distinct words with *codes*. It then asks the vocabulary's shards for
+their ids, once per word, so not even the commonest word is a hot key. Words hold no white space, so
+a list of them travels as one string, parted by blanks.
+"""
 
 from __future__ import annotations
 
@@ -7,13 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import varints
-from tillbook.llm.arrays import lists
-from tillbook.llm.frames import LARGE_CELLS, cogroup, shuffle_partitions
-from tillbook.llm.texts import WHITE_SPACE, corpus_bytes, numbered_chunks, split_words
+from tillbook.llm.arrays import lists, one_list, single_rows
+from tillbook.llm.frames import LARGE_CELLS, cogroup
+from tillbook.llm.ngram_tables import deal
+from tillbook.llm.texts import WHITE_SPACE, corpus_bytes, hash_words, numbered_chunks, split_words
 from tillbook.workspace import materialize, working_space
 
 # The ids that no word has.
@@ -26,18 +33,29 @@ _BLOCKS = (
 )
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """``table`` has the ``words`` of each ``shard``, commonest first.
+
+    The shards take turns at giving out ids, so common words get low ones without a global sort.
+    """
+
+    table: DataFrame
+    shards: int
+
+
 @dataclass(frozen=True)
 class EncodedCorpus:
-    """``vocabulary`` gives each ``word`` its ``id``. A row of ``blocks`` holds some documents."""
+    """Each row of ``blocks`` holds the word ids of some whole documents."""
 
-    vocabulary: DataFrame
+    vocabulary: Vocabulary
     blocks: DataFrame
 
 
 def encode(
     docs: DataFrame,
     training: Column | bool = True,
-    vocabulary: DataFrame | None = None,
+    vocabulary: Vocabulary | None = None,
     block_bytes: int = BLOCK_BYTES,
 ) -> EncodedCorpus:
     """Encode every row, and remember whether ``training`` holds for it.
@@ -46,19 +64,30 @@ def encode(
     a ``vocabulary`` is given, it is made of all words of the training rows. Others are ``UNKNOWN``.
     """
     marked = corpus_bytes(docs, F.coalesce(F.lit(training), F.lit(False)).alias("training"))
-    schema = f"{_BLOCKS}, words array<binary>, counts array<long>"
     with working_space(docs.sparkSession, "word-ids") as keep:
-        blocks = materialize(marked.mapInArrow(_cutter(block_bytes), schema), "cut", None, LARGE_CELLS)
+        blocks = materialize(_cut(marked, block_bytes), "blocks", options=LARGE_CELLS)
+        shards = vocabulary.shards if vocabulary else max(blocks.count(), 1)
+        parts = _deal_words(blocks, shards)
         if vocabulary is None:
-            vocabulary = keep(_number_words(blocks))
-        # A block lists each of its words once, so not even the commonest word is a hot key.
-        words = blocks.select("block", F.posexplode("words")).toDF("block", "code", "word")
-        known = words.join(vocabulary, "word").drop("word")
-        both = cogroup(blocks.drop("words", "counts"), known, "block")
+            by_shard = parts.drop("codes").groupBy("shard")
+            ranked = by_shard.applyInArrow(_rank, "shard long, words binary")
+            vocabulary = Vocabulary(keep(ranked, LARGE_CELLS), shards)
+        both = cogroup(blocks.drop("words", "counts"), _look_up(parts, vocabulary), "block")
         return EncodedCorpus(vocabulary, keep(both.applyInArrow(_recode, _BLOCKS), LARGE_CELLS))
 
 
-def _cutter(block_bytes: int):
+def _joined(words: pa.Array, lengths: np.ndarray | None = None) -> pa.Array:
+    return pc.binary_join(one_list(words) if lengths is None else lists(words, lengths), b" ")
+
+
+def _parted(joined: pa.ChunkedArray) -> pa.Array:
+    words = pc.split_pattern(joined.combine_chunks(), b" ").flatten()
+    return words.filter(pc.not_equal(words, b"")).cast(pa.binary())
+
+
+def _cut(marked: DataFrame, block_bytes: int) -> DataFrame:
+    """Blocks whose ``ids`` are still codes, with their ``words`` and those words' ``counts``."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, chunk in numbered_chunks(batches, block_bytes):
             words, codes, lengths = split_words(chunk["text"], WHITE_SPACE)
@@ -66,39 +95,62 @@ def _cutter(block_bytes: int):
             yield pa.record_batch(
                 {
                     "block": [block],
-                    "doc_ids": _one_list(chunk["doc_id"]),
-                    "training": _one_list(chunk["training"]),
-                    "lengths": _one_list(lengths),
-                    "ids": varints.pack(codes, np.array([len(codes)])),
-                    "words": _one_list(words),
-                    "counts": _one_list(np.bincount(codes[in_training], minlength=len(words))),
+                    "doc_ids": one_list(chunk["doc_id"]),
+                    "training": one_list(chunk["training"]),
+                    "lengths": one_list(lengths),
+                    "ids": varints.pack(codes),
+                    "words": _joined(words),
+                    "counts": varints.pack(np.bincount(codes[in_training], minlength=len(words))),
+                }
+            )
+
+    return marked.mapInArrow(cut, f"{_BLOCKS}, words binary, counts binary")
+
+
+def _deal_words(blocks: DataFrame, shards: int) -> DataFrame:
+    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in single_rows(batches):
+            words = _parted(block["words"])
+            codes, targets, lengths = deal(hash_words(words)[:, None], shards)
+            yield pa.record_batch(
+                {
+                    "shard": targets,
+                    "block": pa.repeat(block["block"][0], len(targets)),
+                    "words": _joined(words.take(codes), lengths),
+                    "codes": varints.pack(varints.to_gaps(codes, lengths), lengths),
+                    "counts": varints.pack(varints.unpack(block["counts"])[0][codes], lengths),
                 }
             )
 
-    return cut
+    columns = "shard long, block long, words binary, codes binary, counts binary"
+    return blocks.select("block", "words", "counts").mapInArrow(deal_out, columns)
+
+
+def _rank(parts: pa.Table) -> pa.Table:
+    words = _parted(parts["words"]).dictionary_encode()
+    counts = np.bincount(words.indices, varints.unpack(parts["counts"])[0])
+    seen = pa.table({"word": words.dictionary, "count": counts}).filter(counts > 0)
+    ranked = seen.sort_by([("count", "descending"), ("word", "ascending")])["word"]
+    return pa.table({"shard": parts["shard"][:1], "words": _joined(ranked.combine_chunks())})
 
 
-def _one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
-    return lists(values, np.array([len(values)]))
+def _look_up(parts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    shards = vocabulary.shards
 
+    def answer(key: tuple[pa.Scalar], asked: pa.Table, stored: pa.Table) -> pa.Table:
+        ranks = pc.index_in(_parted(asked["words"]), _parted(stored["words"]))
+        ranks = ranks.fill_null(-1).to_numpy().astype(np.int64)
+        ids = np.where(ranks < 0, UNKNOWN, END + 1 + ranks * shards + key[0].as_py())
+        packed = varints.pack(ids, varints.unpack(asked["codes"])[1])
+        return asked.select(["block", "codes"]).append_column("ids", packed)
 
-def _number_words(blocks: DataFrame) -> DataFrame:
-    """Commoner words get lower ids. Interleaved lanes of ids spare a sort in a single task."""
-    lanes = shuffle_partitions(blocks)
-    counted = (
-        blocks.select(F.inline(F.arrays_zip("words", "counts")))
-        .where(F.col("counts") > 0)
-        .groupBy(F.col("words").alias("word"))
-        .agg(F.sum("counts").alias("count"))
-        .withColumn("lane", F.pmod(F.xxhash64("word"), F.lit(lanes)))
-    )
-    rank = F.row_number().over(Window.partitionBy("lane").orderBy(F.desc("count"), "word"))
-    word_id = END + 1 + (rank.cast("long") - 1) * lanes + F.col("lane")
-    return counted.select("word", word_id.alias("id"))
+    both = cogroup(parts.drop("counts"), vocabulary.table, "shard")
+    return both.applyInArrow(answer, "block long, codes binary, ids binary")
 
 
-def _recode(block: pa.Table, known: pa.Table) -> pa.Table:
-    codes, lengths = varints.unpack(block["ids"])
-    ids = np.full(codes.max(initial=0) + 1, UNKNOWN)
-    ids[known["code"].to_numpy()] = known["id"].to_numpy()
-    return block.drop_columns("ids").append_column("ids", varints.pack(ids[codes], lengths))
+def _recode(block: pa.Table, answers: pa.Table) -> pa.Table:
+    codes = varints.from_gaps(*varints.unpack(answers["codes"]))
+    ids = np.empty_like(codes)
+    ids[codes] = varints.unpack(answers["ids"])[0]
+    recoded = varints.pack(ids[varints.unpack(block["ids"])[0]])
+    return block.drop_columns("ids").append_column("ids", recoded)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows, prose
-from tillbook.llm import repeats, sorted_runs
+from tillbook.llm import repeats, sorted_runs, suffix_runs
 from tillbook.llm.repeats import Balance, remove_repeats, repeat_report
+from tillbook.llm.suffixes import SortPlan
 
 
 def brute_force(rows, window: int) -> list[tuple]:
@@ -79,27 +80,27 @@ def test_repeats_equal_brute_force(spark):
     assert_same_rows(repeat_report(documents(spark, rows)), brute_force(rows, 200))
 
 
-@pytest.mark.parametrize("window", [1, 13, 70])
-def test_many_runs_buckets_and_crowded_keys_change_nothing(spark, monkeypatch, window):
-    monkeypatch.setattr(repeats, "_RUN_SUFFIXES", 50)
+@pytest.mark.parametrize("window, fan_out", [(1, 99), (13, 5), (70, 3), (70, 999)])
+def test_many_runs_buckets_and_crowded_keys_change_nothing(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(suffix_runs, "RUN_SUFFIXES", 50)
     monkeypatch.setattr(repeats, "_MOST_RANGES", 4)
     chance = random.Random(window)
     source = "".join(chance.choices("ab", k=300))
     cuts = [sorted(chance.sample(range(300), 2)) for _ in range(60)]
     noise = ["".join(chance.choices("abc", k=40)) for _ in cuts]
     rows = list(enumerate(f"{n[:20]}{source[a:b]}{n[20:]}" for n, (a, b) in zip(noise, cuts)))
-    found = repeat_report(documents(spark, rows), window, Balance(20, sample_fraction=1.0))
+    found = repeat_report(documents(spark, rows), window, Balance(20, 1.0, fan_out))
     assert_same_rows(found, brute_force(rows, window))
 
 
 def test_a_passage_in_every_document_overloads_no_bucket(spark, monkeypatch):
-    loads, merge = [], repeats._merge_runs
+    loads, merge = [], repeats._repeated_spans
 
     def measuring(runs, plan):
         loads.extend(row[1] for row in runs.groupBy("bucket").sum("suffixes").collect())
         return merge(runs, plan)
 
-    monkeypatch.setattr(repeats, "_merge_runs", measuring)
+    monkeypatch.setattr(repeats, "_repeated_spans", measuring)
     rows = [(n, f"{prose(n, 8)} {prose(0, 32)} {prose(n + 5000, 8)}") for n in range(1, 1500)]
     found = repeat_report(documents(spark, rows), balance=Balance(300, sample_fraction=1.0))
     assert_same_rows(found, brute_force(rows, 200))
@@ -118,3 +119,8 @@ def test_removal_keeps_whole_characters_and_all_columns(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert repeat_report(documents(spark, [])).count() == 0
+
+
+def test_the_runs_are_shuffled_once(spark):
+    merged = repeats._repeated_spans(spark.createDataFrame([], suffix_runs.PARTS), SortPlan(200))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

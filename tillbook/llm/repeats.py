@@ -9,47 +9,44 @@ exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import count, islice, pairwise
-from math import ceil
+from functools import partial
+from itertools import batched
+from math import ceil, log
 
-import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm import sorted_runs
-from tillbook.llm.arrays import lists, offsets_of, run_starts
-from tillbook.llm.suffixes import SortPlan, Suffix, anchored, repeated_windows
+from tillbook.llm import suffix_runs
+from tillbook.llm.suffix_runs import PARTS, RUN_SUFFIXES, Run
+from tillbook.llm.suffixes import SortPlan, anchored
 from tillbook.llm.texts import chunks, end_to_end, text_bytes
 from tillbook.workspace import materialize, working_space
 
 WINDOW_BYTES = 200
 
 _RUN_BYTES = 8 << 20
-_RUN_SUFFIXES = 1 << 17
 _EXCERPT_BYTES = 32 << 10
 _SAMPLES_PER_RANGE = 24
 # Splitters and crowded keys go to every task, so their numbers have limits.
 _MOST_RANGES = 1 << 13
 _MOST_CROWDED_KEYS = 1 << 16
 
-# A text is known by its id and its hash. Rows that agree in both have the same repeats.
-_PLACE = [("doc", "<i8"), ("digest", "<i8"), ("start", "<i4")]
-_SPAN = np.dtype([*_PLACE, ("stop", "<i4")])
-_SUFFIX = np.dtype([*_PLACE, ("lead", "<u2"), ("length", "<u2"), ("shared", "<u2")])
-_RUNS = "bucket long, suffixes long, run binary, settled binary"
-
 
 @dataclass(frozen=True)
 class Balance:
-    """How many suffixes a bucket should get, and the share of the text sampled to achieve that."""
+    """How many suffixes a bucket should get, and the share of the text sampled to achieve that.
+
+    A run is cut into at most ``fan_out`` parts. With more buckets than that, parts are first merged
+    on the way and cut again, so that they stay long enough to be worth coding.
+    """
 
     bucket_suffixes: int = 60_000
     sample_fraction: float = 1 / 64
+    fan_out: int = 1 << 14
 
 
 def repeat_report(
@@ -104,9 +101,8 @@ def _with_spans(docs: DataFrame, window: int, balance: Balance) -> tuple[DataFra
     texts = docs.select(doc.alias("doc"), digest.alias("digest"), text.alias("text"))
     with working_space(docs.sparkSession, "repeats") as keep:
         plan = _plan(texts, window, balance)
-        # In a fixed order, a task that is run again forms the very same runs.
-        runs = _sorted_runs(texts.sortWithinPartitions("digest", "doc"), plan)
-        found = keep(_spans_by_text(_merge_runs(runs, plan)))
+        parts = _sorted_parts(texts, plan, balance.fan_out)
+        found = keep(_spans_by_text(_repeated_spans(parts, plan)))
     joined = docs.join(found, (doc == found["doc"]) & (digest == found["digest"]), "left")
     return joined, F.coalesce(found["spans"], F.array())
 
@@ -149,110 +145,50 @@ def _keys(texts: DataFrame, plan: SortPlan) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             data, offsets = end_to_end(chunk["text"])
-            found = anchored(data, offsets, plan)
-            while some := list(islice(found, _RUN_SUFFIXES)):
+            for some in batched(anchored(data, offsets, plan), RUN_SUFFIXES):
                 contexts = [xxhash.xxh3_64_digest(data[start:stop]) for _, start, _, stop in some]
                 yield pa.record_batch({"key": [key for key, *_ in some], "context": contexts})
 
     return texts.mapInArrow(run, "key binary, context binary")
 
 
-def _sorted_runs(texts: DataFrame, plan: SortPlan) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _widths(plan: SortPlan, fan_out: int) -> list[int]:
+    """For each exchange, how many buckets one part of a run stands for. The last is one."""
+    buckets = (len(plan.splitters) + 1) * plan.lanes
+    exchanges = max(ceil(log(buckets, fan_out)), 1)
+    return [ceil(buckets ** (1 / exchanges)) ** left for left in reversed(range(exchanges))]
+
+
+def _sorted_parts(texts: DataFrame, plan: SortPlan, fan_out: int) -> DataFrame:
+    """The parts of sorted runs, addressed to their own buckets."""
+    widest, *narrower = _widths(plan, fan_out)
+
+    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _RUN_BYTES):
-            data, offsets = end_to_end(chunk["text"])
-            starts: dict[Suffix, int] = {}
-            settled = np.zeros(len(data), bool)
-            for key, start, anchor, stop in anchored(data, offsets, plan):
-                suffix = plan.bucket(key), data[anchor:stop], data[start:anchor]
-                # A copy settles both occurrences here, so a run holds a common passage only once.
-                if (first := starts.setdefault(suffix, start)) != start:
-                    settled[start:stop] = settled[first : first + stop - start] = True
-                elif len(starts) == _RUN_SUFFIXES:
-                    yield _encode_run(starts, settled, chunk, offsets)
-                    starts, settled[:] = {}, False
-            if starts:
-                yield _encode_run(starts, settled, chunk, offsets)
-
-    return texts.mapInArrow(run, _RUNS)
-
-
-def _encode_run(
-    starts: dict[Suffix, int], settled: np.ndarray, chunk: pa.RecordBatch, offsets: np.ndarray
-) -> pa.RecordBatch:
-    """One row for each bucket. The spans that are settled already ride along in even shares."""
-
-    def placed(positions: np.ndarray, layout: np.dtype) -> np.ndarray:
-        rows, text = np.zeros(len(positions), layout), offsets.searchsorted(positions, "right") - 1
-        rows["doc"], rows["digest"] = chunk["doc"].take(text), chunk["digest"].take(text)
-        rows["start"] = positions - offsets[text]
-        return rows
-
-    ordered = sorted(starts)
-    buckets, suffixes, leads = ([suffix[part] for suffix in ordered] for part in range(3))
-    cuts = np.flatnonzero(run_starts(np.array(buckets)))
-    rows = placed(np.array([starts[suffix] for suffix in ordered]), _SUFFIX)
-    rows["lead"], rows["length"] = list(map(len, leads)), list(map(len, suffixes))
-    rows["shared"] = sorted_runs.shared_prefixes(suffixes)
-    rows["shared"][cuts] = 0
-
-    compress = zstandard.ZstdCompressor(level=1).compress
-
-    def encode(part: slice) -> bytes:
-        coded = sorted_runs.front_code(suffixes[part], rows["shared"][part].tolist())
-        return compress(rows[part].tobytes()) + compress(b"".join([*leads[part], coded]))
-
-    edges = np.flatnonzero(np.diff(settled, prepend=False))
-    spans = placed(edges[0::2], _SPAN)
-    spans["stop"] = spans["start"] + edges[1::2] - edges[0::2]
-    bounds = [*cuts.tolist(), len(ordered)]
-    return pa.record_batch(
-        {
-            "bucket": [buckets[cut] for cut in bounds[:-1]],
-            "suffixes": np.diff(bounds),
-            "run": [encode(slice(*ends)) for ends in pairwise(bounds)],
-            "settled": [share.tobytes() for share in np.array_split(spans, len(cuts))],
-        }
-    )
+            yield from (suffix_runs.cut(run, widest) for run in suffix_runs.form_runs(chunk, plan))
 
+    def pass_on(width: int, run: Run) -> pa.Table:
+        return pa.table(suffix_runs.cut(suffix_runs.settle_copies(run), width))
 
-def _decode_run(run: bytes, first_number: int) -> tuple[np.ndarray, bytes, Iterator]:
-    """A run's rows, its leads end to end, and its suffixes with their numbers."""
-    stream = zstandard.ZstdDecompressor().decompressobj()
-    rows = np.frombuffer(stream.decompress(run), _SUFFIX)
-    content, lead_bytes = zstandard.decompress(stream.unused_data), int(rows["lead"].sum())
-    shared, lengths = rows["shared"].tolist(), rows["length"].tolist()
-    entries = sorted_runs.front_decode(content[lead_bytes:], shared, lengths, count(first_number))
-    return rows, content[:lead_bytes], entries
+    # In a fixed order, a task that is run again forms the very same runs.
+    parts = texts.sortWithinPartitions("digest", "doc").mapInArrow(form, PARTS)
+    for width in narrower:
+        parts = _merge_buckets(parts, partial(pass_on, width), PARTS)
+    return parts
 
 
-def _merge_runs(runs: DataFrame, plan: SortPlan) -> DataFrame:
-    """One row for each bucket, with the repeated ``spans`` that it finds; they may overlap."""
+def _merge_buckets(parts: DataFrame, finish: Callable[[Run], pa.Table], schema: str) -> DataFrame:
+    def merge(own: pa.Table) -> pa.Table:
+        return finish(suffix_runs.merge(own))
 
-    def merge_bucket(parts: pa.Table) -> pa.Table:
-        numbers = offsets_of(parts["suffixes"].to_numpy()).tolist()
-        rows, leads, entries = zip(*map(_decode_run, parts["run"].to_pylist(), numbers))
-        rows, leads = np.concatenate(rows), b"".join(leads)
-        shared, order = np.array([entry[1:] for entry in sorted_runs.merge(entries)]).T
+    return parts.groupBy("bucket").applyInArrow(merge, schema)
 
-        same_key = shared >= plan.key_sizes[0]
-        has_company = same_key | np.roll(same_key, -1)
-        shared, order = shared[has_company], order[has_company]
-        ends = offsets_of(rows["lead"]).tolist()
-        their_leads = [leads[ends[number] : ends[number + 1]] for number in order.tolist()]
-        nearest, farthest = repeated_windows(shared, their_leads, plan.window)
 
-        rows, spans = rows[order], np.zeros(len(order), _SPAN)
-        anchors = rows["start"] + rows["lead"]
-        spans["doc"], spans["digest"] = rows["doc"], rows["digest"]
-        spans["start"], spans["stop"] = anchors - farthest, anchors - nearest + plan.window
-        settled = np.frombuffer(b"".join(parts["settled"].to_pylist()), _SPAN)
-        spans = np.concatenate([spans[nearest >= 0], settled])
-        fields = pa.StructArray.from_arrays([spans[n].copy() for n in _SPAN.names], _SPAN.names)
-        return pa.table({"spans": lists(fields, np.array([len(spans)]))})
+def _repeated_spans(parts: DataFrame, plan: SortPlan) -> DataFrame:
+    def find(run: Run) -> pa.Table:
+        return pa.Table.from_struct_array(suffix_runs.repeated_spans(run, plan))
 
-    schema = "spans array<struct<doc long, digest long, start int, stop int>>"
-    return runs.groupBy("bucket").applyInArrow(merge_bucket, schema)
+    return _merge_buckets(parts, find, "doc long, digest long, start int, stop int")
 
 
 def _spans_by_text(found: DataFrame) -> DataFrame:
@@ -261,8 +197,7 @@ def _spans_by_text(found: DataFrame) -> DataFrame:
     reach = F.max("stop").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(reach, F.lit(-1)), F.col("start"))
     return (
-        found.select(F.inline("spans"))
-        .withColumn("opening", opening)
+        found.withColumn("opening", opening)
         .withColumn("start", F.max("opening").over(in_text))
         .groupBy("doc", "digest", "start")
         .agg(F.max("stop").alias("stop"))

@@ -30,9 +30,6 @@ _SPLIT_WAYS = 6
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_BITS = 20
 
-# The bucket that a suffix goes to, the suffix, and its lead.
-Suffix = tuple[int, bytes, bytes]
-
 
 @dataclass(frozen=True)
 class SortPlan:

@@ -6,6 +6,7 @@ import pytest
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import lowest_reachable, with_clashes
 from tillbook.llm import flat_graph
+from tillbook.llm.centres import Centres
 from tillbook.llm.similar_vectors import GraphSettings, similar_vectors
 
 
@@ -40,9 +41,10 @@ def test_an_empty_table_has_no_groups(spark):
     assert similar_vectors(embeddings(spark, [])).count() == 0
 
 
-def test_a_mass_of_near_copies_is_counted_in_full_across_parts(spark):
+@pytest.mark.parametrize("fit_values", [1 << 20, 800], ids=["plain centres", "with offsets"])
+def test_a_mass_of_near_copies_is_counted_in_full_across_parts(spark, fit_values):
     points = clumps(1, [450, 30] + [2] * 100 + [1] * 300, noise=0.13)
-    settings = GraphSettings(shard_nodes=200, part_nodes=120)
+    settings = GraphSettings(shard_nodes=200, part_nodes=120, fit_values=fit_values)
     found = similar_vectors(embeddings(spark, enumerate(points.tolist())), settings=settings)
     assert_same_rows(found.drop("audited_recall"), brute_force(points))
 
@@ -56,6 +58,17 @@ def test_a_low_audited_recall_widens_the_search(spark):
     assert found[0][-1] == pytest.approx(links.sum() / expected.sum(), abs=0.03)
 
 
+def test_a_small_sample_gives_many_even_shards_that_keep_neighbours_together():
+    points = clumps(4, [1] * 30_000, noise=0)
+    centres = Centres.fit(points[:240], 30, 30, threshold=0.95)
+    moved = points + 0.2 * np.roll(points, 1, axis=0)
+    moved /= np.linalg.norm(moved, axis=1, keepdims=True)
+    mine, theirs = (centres.nearest(some, 3)[0] for some in (points, moved))
+    sizes = np.bincount(mine[:, 0])
+    assert np.count_nonzero(sizes) > 800 and sizes.max() < 120
+    assert (mine[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).mean() > 0.95
+
+
 def test_a_search_from_the_medoids_finds_far_more_than_its_beam():
     points = clumps(3, [300] + [3] * 200, noise=0.15).astype("f4")
     stored, queries = points[100:], points[:100]

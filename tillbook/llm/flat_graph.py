@@ -9,6 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 from tillbook.llm.arrays import run_starts, sort_order
+from tillbook.llm.centres import cluster
 
 NONE = -1
 
@@ -19,19 +20,6 @@ _PAIRS_AT_ONCE = 1 << 14
 _DETOUR = 1.2
 
 
-def cluster(points: np.ndarray, centres: np.ndarray, rounds: int = 4) -> np.ndarray:
-    """Improve centres by rounds of spherical k-means. Those that attract no point go."""
-    for _ in range(rounds):
-        blocks = np.array_split(points, len(points) // _POINTS_AT_ONCE + 1)
-        nearest = np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks])
-        sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, points)
-        lengths = np.linalg.norm(sums, axis=1)
-        if lengths.any():
-            centres = sums[lengths > 0] / lengths[lengths > 0, None]
-    return centres
-
-
 def medoids(points: np.ndarray) -> np.ndarray:
     """The central points of a few clusters, seeded far apart so that one clump cannot take all."""
     seeds = points[:1]

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from math import acos, ceil
+from math import acos, ceil, isqrt
 
 import numpy as np
 import pandas as pd
@@ -28,14 +28,18 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import flat_graph
 from tillbook.llm.arrays import lists
+from tillbook.llm.centres import Centres
 from tillbook.llm.flat_graph import NONE
 from tillbook.llm.frames import shuffle_partitions
-from tillbook.llm.union_find import components, spanning_stars, with_component
+from tillbook.llm.union_find import components, stars_of_matrix, with_component
+from tillbook.operators.relational import flag_members, lookup
 from tillbook.workspace import materialize, working_space
 
 _ATTEMPTS = 3
 _QUERIES_AT_ONCE = 256
 _SAMPLES_PER_CENTRE = 8
+# Up to this many shards, the centres need no offsets.
+_PLAIN_CENTRES = 1024
 # The search follows points a little outside the range, which bridge gaps within it.
 _SLACK = 0.01
 
@@ -136,39 +140,31 @@ def _audited_search(
 
 def _fit_centres(
     nodes: DataFrame, length: int, count: int, threshold: float, settings: GraphSettings
-) -> np.ndarray:
-    """No two centres would link, since a group of near copies must not be torn between many."""
-    sample = _sample(nodes, count, max(settings.fit_values // length, 1)).select("vector").toArrow()
-    points = np.vstack([_unit_vectors(b["vector"]).astype("f4") for b in sample.to_batches(4096)])
+) -> Centres:
     wanted = ceil(count * settings.overlap / settings.shard_nodes)
-    if wanted <= settings.overlap:
-        return points[:1]
-    most = ceil(len(points) / _SAMPLES_PER_CENTRE)
-    centres = flat_graph.cluster(points, points[: min(wanted, most)])
-    apart = np.ones(len(centres), bool)
-    for number, centre in enumerate(centres):
-        if apart[number]:
-            apart[number + 1 :] &= centres[number + 1 :] @ centre < threshold
-    return centres[apart]
+    wanted = wanted if wanted > settings.overlap else 1
+    most = max(settings.fit_values // length // _SAMPLES_PER_CENTRE, 1)
+    coarse = min(wanted, max(_PLAIN_CENTRES, isqrt(wanted)), most)
+    sample = _sample(nodes, count, coarse * _SAMPLES_PER_CENTRE).select("vector").toArrow()
+    points = _unit_vectors(sample["vector"]).astype("f4")
+    return Centres.fit(points, coarse, min(ceil(wanted / coarse), most), threshold)
 
 
 def _members(
-    nodes: DataFrame, centres: np.ndarray, threshold: float, settings: GraphSettings
+    nodes: DataFrame, centres: Centres, threshold: float, settings: GraphSettings
 ) -> DataFrame:
     """A row for each node in each of its shards, with its ``part``; a core's parts are negative."""
-    angle, overlap = acos(threshold), min(settings.overlap, len(centres))
+    angle = acos(threshold)
 
     def nearest_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        directions = centres / np.linalg.norm(centres.astype(float), axis=1, keepdims=True)
         for batch in batches:
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                cosines = _unit_vectors(batch[start : start + _QUERIES_AT_ONCE]) @ directions.T
-                shards = np.argpartition(-cosines, range(overlap), axis=1)[:, :overlap]
-                angles = np.arccos(np.take_along_axis(cosines, shards, 1).clip(-1, 1))
+                points = _unit_vectors(batch[start : start + _QUERIES_AT_ONCE])
+                shards, angles = centres.nearest(points, settings.overlap)
                 core = np.where(angles[:, 0] < angle / 2 - 1e-6, shards[:, 0], NONE)
                 # A centre that much farther away cannot be the nearest of any linked node.
                 shards[angles > angles[:, :1] + 2 * angle] = NONE
-                listed = lists(shards.ravel(), np.full(len(shards), overlap))
+                listed = lists(shards.ravel(), np.full(*shards.shape))
                 yield pa.StructArray.from_arrays([listed, core], ["shards", "core"])
 
     place = F.arrow_udf(nearest_shards, "shards array<long>, core long")("vector")
@@ -176,10 +172,9 @@ def _members(
     placed = materialize(placed, "placed")
     members = placed.withColumn("shard", F.explode(F.array_remove("shards", NONE)))
 
-    # Both tables that are broadcast here have at most one row for each centre.
-    masses = placed.groupBy("core").agg(F.count("*").alias("mass"))
-    in_mass = F.when(F.col("mass") > settings.part_nodes, F.col("core")).otherwise(NONE)
-    members = members.join(F.broadcast(masses), "core").withColumn("core", in_mass).drop("mass")
+    masses = placed.groupBy("core").count().where(F.col("count") > settings.part_nodes)
+    members = flag_members(members, masses, ["core"], "in_mass")
+    members = members.withColumn("core", F.when(F.col("in_mass"), F.col("core")).otherwise(NONE))
     in_core = F.col("core") == F.col("shard")
     sizes = members.groupBy("shard").agg(
         F.ceil(F.count_if(~in_core) / settings.part_nodes).alias("parts"),
@@ -187,7 +182,7 @@ def _members(
     )
     part = F.when(in_core, -1 - F.pmod("digest.high", "core_parts"))
     part = part.otherwise(F.pmod("digest.high", "parts"))
-    members = members.join(F.broadcast(sizes), "shard").withColumn("part", part)
+    members = lookup(members, sizes, ["shard"]).withColumn("part", part)
     return materialize(members, "members")
 
 
@@ -280,16 +275,11 @@ def _linked_pairs(
 def _summarise(rows: pa.Table, linked: np.ndarray) -> pa.Table:
     """For each linked node, the rows that it links with and a link to the first of its group."""
     copies, lowest = rows["copies"].to_numpy(), rows["lowest"].to_numpy()
-    nodes = np.flatnonzero(linked.any(axis=1))
-    counts, stars = np.zeros(len(rows), np.int64), (nodes[:0], nodes[:0])
-    for some in np.array_split(nodes, len(nodes) // _QUERIES_AT_ONCE + 1):
-        counts[some] = linked[some] @ copies
-        row, other = np.nonzero(linked[some])
-        stars = spanning_stars(np.append(stars[0], some[row]), np.append(stars[1], other))
-    first = np.arange(len(rows))
-    first[stars[0]] = stars[1]
+    counts, first = np.einsum("ij,j->i", linked, copies), np.arange(len(rows))
+    joined, roots = stars_of_matrix(linked, first, first)
+    first[joined] = roots
     summary = {"node": rows["node"], "n_links": counts, "one": lowest, "other": lowest[first]}
-    return pa.table(summary).take(nodes)
+    return pa.table(summary).filter(counts > 0)
 
 
 def _core_links(members: DataFrame) -> DataFrame:
@@ -298,7 +288,7 @@ def _core_links(members: DataFrame) -> DataFrame:
         F.sum("copies").alias("all"), F.min("lowest").alias("other")
     )
     others = F.col("all") - F.col("copies")
-    return cores.join(F.broadcast(totals), "shard").select("node", others, "lowest", "other")
+    return lookup(cores, totals, ["shard"]).select("node", others, "lowest", "other")
 
 
 def _true_links(nodes: DataFrame, count: int, threshold: float, size: int) -> DataFrame:

@@ -18,6 +18,7 @@ from tests.llm.test_katz import PlainKatz
 from tests.llm.test_near_duplicates import shingles, true_links
 from tests.llm.test_phrase_index import hit_positions, words
 from tests.llm.test_tokens import library_ids, library_text
+from tillbook.llm import __main__ as command_line
 from tillbook.llm import jobs
 
 
@@ -132,3 +133,9 @@ def test_texts_are_encoded_and_decoded_as_the_library_does(result, docs):
         return doc_id, len(ids), digest(" ".join(map(str, ids))), digest(decoded)
 
     assert_same_rows(result.rows, itertools.starmap(expected, docs))
+
+
+def test_the_command_line_saves_a_report(spark, corpus, monkeypatch, tmp_path):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["url_verdicts", corpus, f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").count() == len(table(corpus, "pages", "url"))

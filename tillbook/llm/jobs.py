@@ -172,3 +172,17 @@ def bpe_round_trip(
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+REPORTS = (
+    toxicity_scores,
+    url_verdicts,
+    packed_tokens,
+    benchmark_overlap,
+    near_duplicate_groups,
+    document_shards,
+    repeated_passages,
+    language_model_scores,
+    embedding_groups,
+    bpe_round_trip,
+)

@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return documents again.
+tables. All but the last return documents again, with all their columns whatever their names. Texts
+of any length count whole, rows without an id are kept unless their text rules them out, and an
+empty table stays empty.
 """
 
 from __future__ import annotations

@@ -73,7 +73,11 @@ def decode(ids: Column | str, tokenizer_json: str) -> Column:
 
 
 def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """For every row, its ``doc_id``, its ``ids`` and their ``decoded`` text, in one pass."""
+    """For every row, its ``doc_id``, its ``ids`` and their ``decoded`` text, in one pass.
+
+    A null or empty text has no ids, and a long one is never cut. Repeated rows and null ids keep
+    their rows. Further columns are ignored, and an empty table gives no rows.
+    """
     _check_supported(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -114,7 +114,8 @@ def score(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
 
     Returns ``doc_id``, whether it was marked as ``trained`` on, ``n_tokens``, ``n_known`` (tokens
     that training saw), ``score`` (the text's log10 probability) and ``base_score``, the same under
-    add-one smoothed word counts. A null or empty text is its end token alone.
+    add-one smoothed word counts. A null or empty text is its end token alone, and a long one counts
+    whole. Repeated rows and null ids count like any other; an empty corpus gives no rows.
     """
     words, order = model.discounts[0], len(model.discounts)
 

@@ -55,6 +55,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     Words are parted by ASCII white space, with A to Z in lower case. A component is named after its
     lowest id, which is the one kept. A text without words links with nothing, and neither does a
     row without an id, whose component is null. Rows that share an id share their component.
+    Texts of any length count whole, further columns are ignored, and an empty table gives no rows.
     """
     texts = corpus_bytes(docs)
     with working_space(docs.sparkSession, "near-duplicates") as keep:

@@ -102,7 +102,8 @@ def contamination(
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (its words inside any occurrence), the sorted
     distinct ``item_ids`` as text, and the ``matches``. An item without an id hits words, but is not
-    listed. Rows with a null or repeated ``doc_id`` are judged each on its own.
+    listed. Rows with a null or repeated ``doc_id`` are judged each on its own, and texts of any
+    length whole. Further columns are ignored. No documents give no rows, and no items no hits.
     """
     spark = docs.sparkSession
     with working_space(spark, "contamination") as keep:

@@ -56,7 +56,8 @@ def repeat_report(
 
     A byte is repeated if it lies in ``window`` bytes that also start anywhere else, in the same
     text or another. Every occurrence counts, the first too, and so do repeated rows and rows
-    without an id. Spans are maximal, from ``start`` up to ``stop``. A null text is empty.
+    without an id. Spans are maximal, from ``start`` up to ``stop``. A null text is empty, and a long
+    one counts whole. Further columns are ignored, and an empty table gives no rows.
     """
     joined, spans = _with_spans(docs, window, balance)
     text = text_bytes(docs["text"])

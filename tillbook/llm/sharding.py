@@ -57,7 +57,7 @@ def assign_shards(
     """Every row with its ``slot`` and ``shard``, which replace any columns of those names.
 
     It takes one hash and one probe per row, and no shuffle. Rows with equal keys share a shard,
-    and so do those with a null key.
+    and so do those with a null key. Nothing else about a row matters, and an empty table stays so.
     """
     owners = pa.table({"slot": range(slots), "shard": lookup_table(shards, slots)})
     table = docs.sparkSession.createDataFrame(owners)

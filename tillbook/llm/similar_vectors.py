@@ -70,7 +70,8 @@ def similar_vectors(
     (the lowest id reachable), whether it is ``kept`` as that lowest, and the ``audited_recall``.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or
-    has no id; nor do vectors of different lengths link. Rows that share an id share a component.
+    has no id; nor do vectors of different lengths link. Repeated rows link with each other, and
+    rows that share an id share a component. Further columns are ignored; no rows give no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     rows = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector"))

@@ -40,9 +40,11 @@ def write_token_files(
 ) -> None:
     """Encode every row's text, append ``end_id``, and write the ids in the order of ``doc_id``.
 
-    A null or empty text is its end id alone. Rows without an id come first, and rows that share
-    one are all written, in a fixed order. A file is closed once it has ``file_ids`` ids. ``path``
-    must not hold a manifest yet.
+    A null or empty text is its end id alone, and a long one is never cut. Rows without an id come
+    first, and rows that share one are all written, in a fixed order. Further columns are ignored,
+    and an empty table gives an empty manifest.
+
+    A file is closed once it has ``file_ids`` ids. ``path`` must not hold a manifest yet.
     """
     root = storage.qualified(docs.sparkSession, path)
     storage.make_folder(docs.sparkSession, f"{root}/tokens")

@@ -101,7 +101,11 @@ def train(
 
 
 def classify(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row, its ``doc_id``, ``score`` and ``predicted``: 1 from a score of one half."""
+    """For every row, its ``doc_id``, ``score`` and ``predicted``: 1 from a score of one half.
+
+    Texts of any length are scored whole, and a null text as an empty one. Repeated rows and null
+    ids are scored like any other. Further columns are ignored; an empty table gives no rows.
+    """
     scored = docs.select("doc_id", model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -62,6 +62,7 @@ def encode(
 
     Words are parted by ASCII white space, with A to Z in lower case; a null text has none. Unless
     a ``vocabulary`` is given, it is made of all words of the training rows. Others are ``UNKNOWN``.
+    Further columns matter only to ``training``, where null counts as false.
     """
     marked = corpus_bytes(docs, F.coalesce(F.lit(training), F.lit(False)).alias("training"))
     with working_space(docs.sparkSession, "word-ids") as keep:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero, to_cents, to_money
@@ -22,14 +22,23 @@ SITE_MONTH = ["site", "report_month"]
 NEWER = ["dump_date", "arrived_at", "file_path"]
 
 
+def _last_readable() -> Column:
+    return F.max(F.when(F.col("defect").isNull(), F.struct("arrived_at", "file_path")))
+
+
 def choose_dumps(dumps: DataFrame) -> DataFrame:
     """Per site and kind: how many ``dumps`` there are, and the last to arrive with no defect."""
-    readable = F.when(F.col("defect").isNull(), F.struct("arrived_at", "file_path"))
     return dumps.groupBy("site", "dump_kind").agg(
-        F.count("*").alias("candidates"), F.max(readable)["file_path"].alias("file_path")
+        F.count("*").alias("candidates"), _last_readable()["file_path"].alias("file_path")
     )
 
 
+def flag_chosen(dumps: DataFrame) -> DataFrame:
+    """Mark as ``chosen`` the dumps that :func:`choose_dumps` names."""
+    last = _last_readable().over(Window.partitionBy("site", "dump_kind"))
+    return dumps.withColumn("chosen", last["file_path"] == F.col("file_path"))
+
+
 def superseding(offered: DataFrame, stored: DataFrame, rank: Sequence[str]) -> DataFrame:
     """The best file offered for each site and month, where it outranks the ``stored`` one."""
     return last_per_key(outranking(offered, stored, rank), SITE_MONTH, rank)

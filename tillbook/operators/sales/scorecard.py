@@ -119,13 +119,6 @@ def _per_day(flagged: DataFrame, measures: list[_Measure]) -> DataFrame:
     return flagged.groupBy(*COUNTER_DAY).agg(*(one.of_lines() for one in measures))
 
 
-def _add_measures(days: DataFrame, *others: DataFrame) -> DataFrame:
-    """Add measures that only some salespeople's days have; the other days get zeros."""
-    for other in others:
-        days = days.join(other, COUNTER_DAY, "left")
-    return days.fillna(0, [name for name in days.columns if name not in COUNTER_DAY])
-
-
 def offer_sales(lines: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
     """Each salesperson's daily quantity in packs, and the sales and packs that were on offer."""
     return _per_day(_scored(lines, rules), [_Measure("qty", "parts"), *_offer_measures(rules)])
@@ -234,29 +227,38 @@ def user_sales(
     No measure reaches across calendar months, so any set of whole months can be done in one pass.
     """
     classified = with_product_class(_labelled(lines, labels, rules), chronic)
-    bills = _bills(classified, _user_measures(rules))
-    return _user_sales(bills, _new_lines(classified, headers), rules)
-
-
-def _new_lines(classified: DataFrame, headers: DataFrame) -> DataFrame:
-    """New customers' lines are few and are read three times, so they are stored."""
-    needed = classified.select(*COUNTER_DAY, *_PURCHASE, "billnumber", "cents")
-    return materialize(lookup(needed, new_customer_bills(headers), BILL, "left_semi"), "new-lines")
+    totals, new_customers = run_together(
+        lines.sparkSession,
+        lambda: materialize(_totals(_bills(classified, _user_measures(rules)), rules), "totals"),
+        lambda: _new_customer_measures(classified, headers),
+    )
+    return _with_new_customers(totals, new_customers, rules)
 
 
-def _user_sales(bills: DataFrame, new_lines: DataFrame, rules: ScorecardRules) -> DataFrame:
-    totals = bills.groupBy(*COUNTER_DAY).agg(
+def _totals(bills: DataFrame, rules: ScorecardRules) -> DataFrame:
+    return bills.groupBy(*COUNTER_DAY).agg(
         _sale("amount"),
         F.count("billnumber").alias("billnumber"),
         total("quantity").alias("quantity"),
         *(one.of_subtotals() for one in _user_measures(rules)),
     )
+
+
+def _new_customer_measures(classified: DataFrame, headers: DataFrame) -> DataFrame:
+    """New customers' lines are few and are read three times, so they are stored."""
+    needed = classified.select(*COUNTER_DAY, *_PURCHASE, "billnumber", "cents")
+    marked = lookup(needed, new_customer_bills(headers), BILL, "left_semi")
+    new_lines = materialize(marked, "new-lines")
     new_bills = new_lines.groupBy(*COUNTER_DAY).agg(
         F.count_distinct("billnumber").alias("newcustbill"), _sale("newcustsale")
     )
-    report = _add_measures(totals, new_bills, _cohort_measures(new_lines))
-    leading = [*COUNTER_DAY, "amount", "billnumber", "quantity", "newcustbill", "newcustsale"]
-    return report.select(*leading, *(name for name in report.columns if name not in leading))
+    return new_bills.join(_cohort_measures(new_lines), COUNTER_DAY)
+
+
+def _with_new_customers(days: DataFrame, new: DataFrame, rules: ScorecardRules) -> DataFrame:
+    """Days without a new customer get zeros. The columns come in the scorecard's order."""
+    report = days.join(new, COUNTER_DAY, "left").fillna(0)
+    return report.select(sorted(report.columns, key=scorecard_schema(rules).names.index))
 
 
 def bill_size_mix(
@@ -302,13 +304,14 @@ def scorecard_of(
     enriched: DataFrame, headers: DataFrame, policy: DataFrame, rules: ScorecardRules = RULES
 ) -> DataFrame:
     """The :func:`scorecard` of :func:`enriched_lines`. Both halves come from one table of bills."""
-    bills = _bills(with_policy_flag(enriched, policy), [*_user_measures(rules), *_mix_measures()])
-    bills, new_lines = run_together(
-        enriched.sparkSession,
-        partial(materialize, bills, "bills"),
-        partial(_new_lines, enriched, headers),
-    )
-    return side_by_side(_user_sales(bills, new_lines, rules), _size_mix(bills, rules))
+
+    def from_bills() -> DataFrame:
+        measures = [*_user_measures(rules), *_mix_measures()]
+        bills = materialize(_bills(with_policy_flag(enriched, policy), measures), "bills")
+        return _totals(bills, rules).join(_size_mix(bills, rules), STORE_DAY)
+
+    new_customers = partial(_new_customer_measures, enriched, headers)
+    return _with_new_customers(*run_together(policy.sparkSession, from_bills, new_customers), rules)
 
 
 def scorecard(

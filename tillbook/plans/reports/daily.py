@@ -17,7 +17,7 @@ from tillbook.functions.measures import total_money
 from tillbook.operators.relational import lookup
 from tillbook.operators.sales import hourly, repeat, scorecard
 from tillbook.operators.sales.cleaning import clean_lines, in_period, valid_headers
-from tillbook.operators.sales.dumps import choose_dumps
+from tillbook.operators.sales.dumps import flag_chosen
 from tillbook.periods import Period, history_months, report_month
 from tillbook.plans.inputs import RUN_DATE, Tables
 from tillbook.plans.intake.landed import restore_landing
@@ -73,16 +73,11 @@ class Day:
         self.month = report_month(self.run_date)
         self.period = Period.months_until(self.month)
         self.dump_rows = _once(self._read_dumps)
+        self.lines = _once(self._clean_lines)
+        self.month_lines = _once(lambda: in_period(self.lines(), self.period))
         self.history = _once(self._read_history)
         self.user_sales = _once(self._user_sales)
 
-    def lines(self) -> DataFrame:
-        rows = self.dump_rows().where(F.col("dump_kind") == landing.DETAIL)
-        return clean_lines(rows.select("source_file", "row_pos", *DETAIL_COLUMNS.names))
-
-    def month_lines(self) -> DataFrame:
-        return in_period(self.lines(), self.period)
-
     def lines_with_history(self) -> DataFrame:
         return clean_lines(self.history()).unionByName(self.lines())
 
@@ -102,27 +97,30 @@ class Day:
         """Check the day's candidates, then read and store only those that are chosen."""
         files = scan_bytes(self.spark, self.input_dir, landing.dumps_of(self.run_date))
         checked = files.withColumn("defect", archive_defect("file_bytes")).drop("file_bytes")
-        checked = materialize(checked, "checked-dumps")
-        arrivals = (checked if self.arrivals is None else self.arrivals)["file_path", "arrived_at"]
-        dumps = checked.drop("arrived_at").join(arrivals, "file_path", "left")
-        chosen = choose_dumps(landing.identify_dumps(dumps)).select("file_path", "dump_kind")
+        if self.arrivals is not None:
+            logged = self.arrivals.select("file_path", "arrived_at")
+            checked = checked.drop("arrived_at").join(logged, "file_path", "left")
+        checked = materialize(flag_chosen(landing.identify_dumps(checked)), "checked-dumps")
 
         def read_chosen() -> DataFrame:
-            kinds = materialize(chosen, "chosen-dumps")
-            lines = unzip(lookup(files, kinds, ["file_path"], "left_semi")).lines
-            lines = lookup(lines, kinds.toDF("source_file", "dump_kind"), ["source_file"])
+            chosen = checked.where("chosen").select("file_path")
+            lines = unzip(lookup(files, chosen, ["file_path"], "left_semi")).lines
             return self._parse(lines, DUMP_COLUMNS, landing.SALES_PREAMBLE, "dump_lines")
 
-        damaged = checked.dropna(subset="defect").drop("arrived_at")
+        damaged = checked.select("file_path", "defect").dropna()
         return run_together(self.spark, read_chosen, partial(self._set_aside, damaged, "dumps"))[0]
 
+    def _clean_lines(self) -> DataFrame:
+        rows = self.dump_rows().where(landing.is_from_dump(landing.DETAIL))
+        return clean_lines(rows.select("source_file", "row_pos", *DETAIL_COLUMNS.names))
+
     def _read_history(self) -> DataFrame:
         files = landing.history_of(history_months(self.run_date, self.repeat_rules.lookback_months))
         lines = scan_lines(self.spark, self.input_dir, files)
         return self._parse(lines, DETAIL_COLUMNS, landing.SALES_PREAMBLE, "history_lines")
 
     def _user_sales(self) -> DataFrame:
-        abstract = self.dump_rows().where(F.col("dump_kind") == landing.ABSTRACT)
+        abstract = self.dump_rows().where(landing.is_from_dump(landing.ABSTRACT))
         sales = scorecard.user_sales(
             self.month_lines(),
             valid_headers(abstract, self.period),
@@ -136,6 +134,7 @@ class Day:
 def _scorecard(day: Day) -> DataFrame:
     policy, multivitamins = day.policy(), day.products["multivitamin_products"]
     mix = scorecard.bill_size_mix(day.month_lines(), policy, multivitamins, day.rules)
+    mix = materialize(mix, "size-mix")
     return scorecard.side_by_side(day.user_sales(), mix)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of, parse_date, parse_stamp
@@ -55,6 +55,11 @@ def history_of(months: Iterable[date]) -> FileSet:
     return FileSet(HISTORY.folders, f"{{{','.join(map(detail_export_name, months))}}}")
 
 
+def is_from_dump(kind: str) -> Column:
+    """Whether the ``source_file`` of a row, which is some dump, is one of this kind."""
+    return F.col("source_file").contains(f"/dump/sales{kind}monthly_")
+
+
 def identify_files(files: DataFrame) -> DataFrame:
     """Every file with its ``site``, ``file_kind`` and any ``dump_date`` and ``report_month``."""
     path = F.col("file_path")

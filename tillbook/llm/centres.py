@@ -42,13 +42,14 @@ class Centres:
 
     @classmethod
     def fit(cls, points: np.ndarray, count: int, offset_count: int, threshold: float) -> Centres:
-        """No two coarse centres would link, since a mass of near copies must not be torn apart."""
-        coarse = _unit(cluster(points, points[:count]).astype(float))
+        """Centres that would link are made one, so as not to tear a mass of near copies apart."""
+        coarse = cluster(points, points[:count])
         apart = np.ones(len(coarse), bool)
         for number, centre in enumerate(coarse):
             if apart[number]:
                 apart[number + 1 :] &= coarse[number + 1 :] @ centre < threshold
-        coarse, offsets = coarse[apart], np.zeros((1, points.shape[1]))
+        coarse = _unit(cluster(points, coarse[apart]).astype(float))
+        offsets = np.zeros((1, points.shape[1]))
 
         own = coarse[_nearest(points, coarse)]
         along = (points * own).sum(axis=1, keepdims=True)

@@ -91,12 +91,12 @@ def similar_vectors(
         totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         counted = materialize(nodes.drop("vector").join(totals, "node"), "counted")
         own = F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).alias("n_links")
-        placed = rows.join(counted, "digest", "left").select("vec_id", own, "lowest")
-        placed = materialize(placed, "placed")
+        per_row = rows.join(counted, "digest", "left").select("vec_id", own, "lowest")
+        per_row = materialize(per_row, "counted-rows")
 
-        copies = placed.select(F.col("vec_id").alias("one"), F.col("lowest").alias("other"))
+        copies = per_row.select(F.col("vec_id").alias("one"), F.col("lowest").alias("other"))
         links = copies.unionByName(found, allowMissingColumns=True).where("one != other")
-        grouped = with_component(placed.drop("lowest"), components(links), "vec_id")
+        grouped = with_component(per_row.drop("lowest"), components(links), "vec_id")
         kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
         return keep(grouped.withColumns({"kept": kept, "audited_recall": F.lit(recall)}))
 
@@ -116,11 +116,10 @@ def _unit_vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _sample(nodes: DataFrame, count: int, size: int) -> DataFrame:
-    """At most ``size`` of the ``count`` nodes, chosen by their content."""
+def _sample(nodes: DataFrame, count: int, size: int, by: str) -> DataFrame:
+    """At most ``size`` of the ``count`` nodes, chosen ``by`` one half of their digest."""
     share = min((size + 100) / count, 1.0)
-    drawn = nodes.where(F.col("digest.low") / 2.0**64 + 0.5 <= share)
-    return drawn.orderBy("digest.low").limit(size)
+    return nodes.where(F.col(by) / 2.0**64 + 0.5 <= share).orderBy(by).limit(size)
 
 
 def _audited_search(
@@ -146,8 +145,8 @@ def _fit_centres(
     wanted = wanted if wanted > settings.overlap else 1
     most = max(settings.fit_values // length // _SAMPLES_PER_CENTRE, 1)
     coarse = min(wanted, max(_PLAIN_CENTRES, isqrt(wanted)), most)
-    sample = _sample(nodes, count, coarse * _SAMPLES_PER_CENTRE).select("vector").toArrow()
-    points = _unit_vectors(sample["vector"]).astype("f4")
+    sample = _sample(nodes, count, coarse * _SAMPLES_PER_CENTRE, "digest.low").select("vector")
+    points = _unit_vectors(sample.toArrow()["vector"]).astype("f4")
     return Centres.fit(points, coarse, min(ceil(wanted / coarse), most), threshold)
 
 
@@ -294,7 +293,7 @@ def _core_links(members: DataFrame) -> DataFrame:
 
 def _true_links(nodes: DataFrame, count: int, threshold: float, size: int) -> DataFrame:
     """For a sample of nodes, the number of rows that each links with, by brute force."""
-    sample = _sample(nodes, count, size).select("node", "vector").toArrow()
+    sample = _sample(nodes, count, size, "digest.high").select("node", "vector").toArrow()
     ids, queries = sample["node"].to_numpy(), _unit_vectors(sample["vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows
-from tillbook.llm import katz, word_ids
+from tillbook.llm import jobs, katz, word_ids
 
 
 class PlainKatz:
@@ -69,7 +69,7 @@ def chatter(seed: int) -> str:
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_scores_equal_the_definition(spark, order):
-    rows = odd_rows([*map(chatter, range(60)), "w1 w2 " * 30_000, "always together " * 9])
+    rows = odd_rows([*map(chatter, range(120)), "w1 w2 " * 30_000, "always together " * 9])
     is_trained = {doc_id: doc_id is not None and doc_id % 4 != 0 for doc_id, _ in rows}
     plain = PlainKatz([text for doc_id, text in rows if is_trained[doc_id]], order)
     assert any(plain.discounted(("w",) * (order - 1), count) < count for count in range(1, 6))
@@ -86,9 +86,10 @@ def test_every_distribution_of_the_definition_adds_up_to_one():
         assert known + plain.unknown_words * plain.probability(context, b"?") == pytest.approx(1)
 
 
-def test_a_model_scores_another_corpus(spark):
+def test_a_saved_model_scores_another_corpus(spark, tmp_path):
     texts, others = list(map(chatter, range(60))), ["w1 w1 w2", "never seen words"]
-    model = katz.train(word_ids.encode(documents(spark, enumerate(texts))))
+    katz.save(katz.train(word_ids.encode(documents(spark, enumerate(texts)))), str(tmp_path))
+    model = katz.load(spark, str(tmp_path))
     corpus = word_ids.encode(documents(spark, enumerate(others)), False, model.vocabulary)
     found, plain = values(katz.score(corpus, model)), PlainKatz(texts, len(model.discounts))
     assert_same_rows(found, [(n, False, *plain.row(text)) for n, text in enumerate(others)])
@@ -99,3 +100,9 @@ def test_a_model_scores_another_corpus(spark):
 def test_without_training_every_token_is_certain(spark, rows):
     corpus = word_ids.encode(documents(spark, rows), training=False)
     assert values(katz.score(corpus, katz.train(corpus))) == [(1, False, 3, 0, 0, 0)] * len(rows)
+
+
+def test_most_held_out_documents_are_likelier_than_under_word_counts_alone(spark, large_data):
+    held_out = jobs.language_model_scores(spark, large_data).where("held_out")
+    better = held_out.agg(F.avg((F.col("score") > F.col("base_score")).cast("int"))).first()[0]
+    assert better > 0.9

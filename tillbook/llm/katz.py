@@ -13,13 +13,13 @@ and then runs the recursion for each of its tokens.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import ngram_tables, varints
@@ -36,6 +36,10 @@ _MOST_DISCOUNTED = 5
 
 _PARTS = "shard long, packed binary"
 _TABLES = f"width int, is_context boolean, {_PARTS}"
+_ABOUT = (
+    "word_shards long, shards long, "
+    "orders array<struct<seen_times array<long>, ngrams long, total long>>"
+)
 _SCORES = (
     "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -137,6 +141,24 @@ def score(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
         return keep(_consult(model, corpus.blocks, partial(_ngrams, width=order), add_up, _SCORES))
 
 
+def save(model: KatzModel, path: str) -> None:
+    """Store a model under a new ``path``. Otherwise it lasts only as long as the application."""
+    for name, table in (("ngrams", model.tables), ("vocabulary", model.vocabulary.table)):
+        table.write.options(**LARGE_CELLS).parquet(f"{path}/{name}")
+    about = model.vocabulary.shards, model.shards, list(map(astuple, model.discounts))
+    model.tables.sparkSession.createDataFrame([about], _ABOUT).write.json(f"{path}/about")
+
+
+def load(spark: SparkSession, path: str) -> KatzModel:
+    word_shards, shards, orders = spark.read.schema(_ABOUT).json(f"{path}/about").first()
+    return KatzModel(
+        Vocabulary(spark.read.parquet(f"{path}/vocabulary"), word_shards),
+        spark.read.parquet(f"{path}/ngrams"),
+        shards,
+        tuple(Discounts(tuple(seen_times), *sums) for seen_times, *sums in orders),
+    )
+
+
 def _with_reserve(total, freed):
     """Where discounting frees nothing, one more observation is set aside for what is unseen."""
     return total + (freed == 0), freed + (freed == 0)

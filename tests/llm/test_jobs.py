@@ -1,4 +1,4 @@
-"""Each report on the sample corpus, against the brute-force versions of the operators' tests."""
+"""Each report on the sample corpus, against its SQL statement or a brute-force version."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import itertools
 import os
 import zlib
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -16,10 +17,11 @@ from tests.llm import test_repeats, test_similar_vectors
 from tests.llm.corpus import lowest_reachable
 from tests.llm.test_katz import PlainKatz
 from tests.llm.test_near_duplicates import shingles, true_links
-from tests.llm.test_phrase_index import hit_positions, words
 from tests.llm.test_tokens import library_ids, library_text
+from tests.test_statements import spark_type
 from tillbook.llm import __main__ as command_line
 from tillbook.llm import jobs
+from tillbook.llm.statements import statement
 
 
 def on_corpus(job):
@@ -68,20 +70,15 @@ def test_token_files_read_back_as_the_library_encodes(result, docs):
     assert_same_rows(result.rows, zip(dict(docs), starts, map(len, ids), map(zlib.crc32, ids)))
 
 
-@on_corpus(jobs.benchmark_overlap)
-def test_benchmark_passages_are_found(result, corpus, docs):
-    assert columns(result).endswith("n_hit, n_items, items_sha256 string, contaminated boolean")
-    items = table(corpus, "benchmark", "item_id", "text")
-
-    def expected(doc_id, text):
-        own = set(words(text))
-        likely = [(n, item) for n, item in items if sum(map(own.__contains__, words(item))) >= 10]
-        hits = {str(n): hit for n, item in likely if (hit := hit_positions(text, item, 10, 0))}
-        listed = len(hits), digest(",".join(sorted(hits))), bool(hits)
-        return doc_id, len(words(text)), len(set().union(*hits.values())), *listed
-
-    assert_same_rows(result.rows, itertools.starmap(expected, docs))
-    assert any(row.contaminated for row in result.rows)
+@runs(jobs.url_verdicts, jobs.benchmark_overlap, on=["corpus"])
+def test_a_report_matches_its_statement(job, result, corpus):
+    database = duckdb.connect()
+    for name in ("pages", "documents", "benchmark"):
+        database.execute(f"CREATE VIEW {name} AS FROM '{corpus}/{name}.parquet'")
+    expected = database.execute(statement(job.__name__))
+    assert result.dtypes == [(c[0], spark_type(str(c[1]).lower())) for c in expected.description]
+    assert_same_rows(result.rows, expected.fetchall())
+    assert len({row[-1] for row in result.rows}) == 2
 
 
 @on_corpus(jobs.near_duplicate_groups)

@@ -7,6 +7,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+MEMO_BYTES = 16 << 20
+
+_KEYS_AT_ONCE = 1 << 15
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts when they lie end to end, followed by where the last one ends."""
@@ -104,7 +108,7 @@ def flat_bytes(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Memo:
     """Applies a costly function of byte strings only to those that it has not seen yet."""
 
-    def __init__(self, function: Callable[[list[bytes]], pa.Array], capacity: int = 32 << 20):
+    def __init__(self, function: Callable[[list[bytes]], pa.Array], capacity: int = MEMO_BYTES):
         self._function = function
         self._capacity = capacity
         self._keys = pa.array([], pa.binary())
@@ -117,6 +121,8 @@ class Memo:
             self._keys, self._values = self._keys[:half], self._values[:half]
         known = len(self._keys)
         coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        added = self._function(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
-        self._keys, self._values = coded.dictionary, pa.concat_arrays([self._values, added])
+        starts = range(known, len(coded.dictionary), _KEYS_AT_ONCE)
+        new = (coded.dictionary.slice(start, _KEYS_AT_ONCE) for start in starts)
+        added = [self._function(some.to_numpy(zero_copy_only=False).tolist()) for some in new]
+        self._keys, self._values = coded.dictionary, pa.concat_arrays([self._values, *added])
         return self._values.take(coded.indices[known:])

@@ -163,7 +163,8 @@ class Encoder:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        library = load_tokenizer(tokenizer_json)
+        no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        library = load_tokenizer(json.dumps(spec | no_model))
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special, key=len, reverse=True)

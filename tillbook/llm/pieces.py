@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import Memo, flat_bytes, strings
+from tillbook.llm.arrays import MEMO_BYTES, Memo, flat_bytes, strings
 
 # The steps of a tokenizer file under which no token reaches across the cuts made here.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -76,15 +76,20 @@ def _steps(part: dict | None, sequence: str) -> list[dict]:
 
 
 class PieceEncoder:
-    """Gives each text's ids, asking ``encode`` only about the pieces that are new to this task.
+    """Gives each text's ids, asking ``encode`` only about the pieces that are new to it.
 
     Under a tokenizer that is not known to split into words, each text is one piece. Bytes that
     are not UTF-8 count as the replacement character.
     """
 
-    def __init__(self, tokenizer_json: str, encode: Callable[[list[str]], pa.ListArray]):
+    def __init__(
+        self,
+        tokenizer_json: str,
+        encode: Callable[[list[str]], pa.ListArray],
+        capacity: int = MEMO_BYTES,
+    ):
         self._cuts = splits_into_words(tokenizer_json)
-        self._ids = Memo(lambda new: encode([piece.decode(errors="replace") for piece in new]))
+        self._ids = Memo(lambda new: encode([p.decode(errors="replace") for p in new]), capacity)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import as_column
@@ -18,13 +18,24 @@ from tillbook.llm.arrays import flat_bytes, offsets_of, slices, strings
 
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Each text counts for this much more than its length, so that a chunk's rows are bounded too.
+_BYTES_PER_ROW = 64
+
 # Two sets of bytes that part words: ASCII white space, and all ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
 NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 
 def text_bytes(text: Column | str = "text") -> Column:
-    """A text as UTF-8. Null counts as empty."""
+    """A text as UTF-8, to be handed to Python. Null counts as empty.
+
+    Unless the session has its own limit, this also bounds its Arrow batches. Each batch is held
+    several times outside the executor's heap, and Spark's default is sixteen chunks.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))
 
 
@@ -34,13 +45,21 @@ def corpus_bytes(docs: DataFrame, *others: Column) -> DataFrame:
 
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold at most ``limit`` bytes, or else a single text."""
-    return slices(pc.binary_length(texts).to_numpy(), limit)
+    yield from slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
+    # A worker outlives its tasks, and would keep the most memory that any of them needed.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"], limit):
-            yield batch[part]
+    """The rows regrouped by :func:`text_slices`, however they were batched."""
+    unfilled = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfilled, batch])
+        *full, last = text_slices(rows["text"], limit)
+        yield from (rows[part] for part in full)
+        unfilled = [rows[last]]
+    yield from unfilled
 
 
 def numbered_chunks(

@@ -31,6 +31,7 @@ from tillbook.sinks.files import open_root
 FILE_IDS = 1 << 28
 
 _MANIFEST = "file string, n_tokens long"
+_REMEMBERED_BYTES = 32 << 20
 _PIECES_AT_ONCE = 4096
 _IDS_AT_ONCE = 1 << 20
 
@@ -119,7 +120,8 @@ def _documents(reader: TokenReader, file_start: int) -> Iterator[pa.RecordBatch]
 
 
 def _library_encoder(tokenizer_json: str) -> PieceEncoder:
-    return PieceEncoder(tokenizer_json, partial(_encode_pieces, load_tokenizer(tokenizer_json)))
+    encode = partial(_encode_pieces, load_tokenizer(tokenizer_json))
+    return PieceEncoder(tokenizer_json, encode, _REMEMBERED_BYTES)
 
 
 def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> pa.ListArray:

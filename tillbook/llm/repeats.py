@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import suffix_runs
+from tillbook.llm.frames import shuffle_partitions
 from tillbook.llm.suffix_runs import PARTS, RUN_SUFFIXES, Run
 from tillbook.llm.suffixes import SortPlan, anchored
 from tillbook.llm.texts import chunks, end_to_end, text_bytes
@@ -56,8 +57,8 @@ def repeat_report(
 
     A byte is repeated if it lies in ``window`` bytes that also start anywhere else, in the same
     text or another. Every occurrence counts, the first too, and so do repeated rows and rows
-    without an id. Spans are maximal, from ``start`` up to ``stop``. A null text is empty, and a long
-    one counts whole. Further columns are ignored, and an empty table gives no rows.
+    without an id. Spans are maximal, from ``start`` up to ``stop``. A null text is empty, and a
+    long one counts whole. Further columns are ignored, and an empty table gives no rows.
     """
     joined, spans = _with_spans(docs, window, balance)
     text = text_bytes(docs["text"])
@@ -182,7 +183,9 @@ def _merge_buckets(parts: DataFrame, finish: Callable[[Run], pa.Table], schema:
     def merge(own: pa.Table) -> pa.Table:
         return finish(suffix_runs.merge(own))
 
-    return parts.groupBy("bucket").applyInArrow(merge, schema)
+    # Buckets are even, so dealing them out in turn loads the tasks better than a hash would.
+    dealt = parts.repartitionById(shuffle_partitions(parts), "bucket")
+    return dealt.groupBy("bucket").applyInArrow(merge, schema)
 
 
 def _repeated_spans(parts: DataFrame, plan: SortPlan) -> DataFrame:

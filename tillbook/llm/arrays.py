@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 MEMO_BYTES = 16 << 20
 
@@ -119,10 +120,24 @@ class Memo:
             # Frequent strings turn up early, so the older half is the one worth keeping.
             half = len(self._keys) // 2
             self._keys, self._values = self._keys[:half], self._values[:half]
-        known = len(self._keys)
-        coded = pa.concat_arrays([self._keys, keys]).dictionary_encode()
-        starts = range(known, len(coded.dictionary), _KEYS_AT_ONCE)
-        new = (coded.dictionary.slice(start, _KEYS_AT_ONCE) for start in starts)
-        added = [self._function(some.to_numpy(zero_copy_only=False).tolist()) for some in new]
-        self._keys, self._values = coded.dictionary, pa.concat_arrays([self._values, *added])
-        return self._values.take(coded.indices[known:])
+        coded = keys.dictionary_encode()
+        # Probing the few distinct keys is far cheaper than building a table of all known ones.
+        places = pc.index_in(self._keys, coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._keys) + np.arange(len(new))
+        self._learn(new)
+        return self._values.take(rows).take(coded.indices)
+
+    def _learn(self, keys: pa.BinaryArray) -> None:
+        parts = (keys.slice(start, _KEYS_AT_ONCE) for start in range(0, len(keys), _KEYS_AT_ONCE))
+        added = [self._function(part.to_numpy(zero_copy_only=False).tolist()) for part in parts]
+        self._values = pa.concat_arrays([self._values, *added])
+        self._keys = pa.concat_arrays([self._keys, keys])
+
+
+def release_spare_memory() -> None:
+    """A process would otherwise keep the most memory that any of its steps has needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

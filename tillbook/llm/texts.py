@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import as_column
-from tillbook.llm.arrays import flat_bytes, offsets_of, slices, strings
+from tillbook.llm.arrays import flat_bytes, offsets_of, release_spare_memory, slices, strings
 
 CHUNK_BYTES = 4 << 20
 
@@ -30,12 +30,12 @@ NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 def text_bytes(text: Column | str = "text") -> Column:
     """A text as UTF-8, to be handed to Python. Null counts as empty.
 
-    Unless the session has its own limit, this also bounds its Arrow batches. Each batch is held
-    several times outside the executor's heap, and Spark's default is sixteen chunks.
+    Unless the session has its own limit, this also makes its Arrow batches fit in a chunk. Each
+    batch is held several times outside the executor's heap, and Spark's default is sixteen chunks.
     """
     settings = SparkSession.active().conf
     if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
     return F.coalesce(as_column(text).cast("binary"), F.lit(b""))
 
 
@@ -46,9 +46,7 @@ def corpus_bytes(docs: DataFrame, *others: Column) -> DataFrame:
 def text_slices(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold at most ``limit`` bytes, or else a single text."""
     yield from slices(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, limit)
-    # A worker outlives its tasks, and would keep the most memory that any of them needed.
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    release_spare_memory()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import Memo, mix, reduce_lists
+from tillbook.llm.arrays import Memo, mix, reduce_lists, release_spare_memory
+from tillbook.llm.frames import per_worker
 from tillbook.llm.texts import (
     NON_ALPHANUMERIC,
     corpus_bytes,
@@ -52,15 +54,13 @@ class Dictionaries:
 
     def evidence(self, text: Column | str, margins: Sequence[int]) -> Column:
         """For each margin, logarithms of the length and of the flags in the worst passages."""
-        contents = self.toxic, self.ordinary
+        savings = per_worker(partial(_savings, self.toxic, self.ordinary))
 
         def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            as_toxic, as_ordinary = map(_compressor, contents)
-            savings = Memo(lambda words: pa.array(as_ordinary(words) - as_toxic(words)))
             for texts in batches:
                 for part in text_slices(texts):
                     words = split_words(texts[part], NON_ALPHANUMERIC)
-                    saved = savings(words.vocabulary).to_numpy()[words.codes]
+                    saved = savings()(words.vocabulary).to_numpy()[words.codes]
                     found = [_features(saved >= margin, words.lengths) for margin in margins]
                     yield pa.array(np.stack(found, axis=1).tolist())
 
@@ -97,6 +97,7 @@ def train(
     marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = corpus_bytes(docs)
     dictionaries = _fit_dictionaries(_sample(texts, marks, sample_documents, sample_bytes))
+    release_spare_memory()
     return _calibrate(dictionaries, texts, marks)
 
 
@@ -135,6 +136,12 @@ def _compressor(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
     return lambda words: np.array([len(compress(padded % word)) for word in words], np.int64)
 
 
+def _savings(toxic: bytes, ordinary: bytes) -> Memo:
+    """For each word, by how many bytes the toxic dictionary beats the ordinary one."""
+    as_toxic, as_ordinary = _compressor(toxic), _compressor(ordinary)
+    return Memo(lambda words: pa.array(as_ordinary(words) - as_toxic(words)))
+
+
 def _features(flagged: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Length counts only up to the longest passage, so clean text cannot drown a toxic one."""
     flags, places = reduce_lists(np.add, flagged, lengths), np.flatnonzero(flagged)
@@ -229,8 +236,9 @@ def _calibrate(dictionaries: Dictionaries, texts: DataFrame, marks: DataFrame) -
     """
     evidence = dictionaries.evidence("text", MARGINS).alias("evidence")
     measured = screen(texts, marks, "doc_id").select("doc_id", evidence).join(marks, "doc_id")
+    # A plain explode would add a filter on the evidence, which Spark would then compute twice.
     histogram = (
-        measured.select("toxic", F.posexplode("evidence").alias("choice", "features"))
+        measured.select("toxic", F.posexplode_outer("evidence").alias("choice", "features"))
         .withColumn("features", F.transform("features", lambda value: F.round(value * 8) / 8))
         .groupBy("choice", "toxic", "features")
         .count()

@@ -61,11 +61,21 @@ class Centres:
         return cls(coarse, offsets)
 
     def nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of up to ``count`` centres near each point, in order, and their angles."""
+        """The numbers of up to ``count`` centres near each point, in order, and their angles.
+
+        With offsets there is one more, and the runner-up among the coarse centres always has one:
+        else all might belong to the nearest, and neighbours across its border would be lost.
+        """
         rough, near = _greatest(points @ self.coarse.T, count)
         products = rough[:, :, None] + (points @ self.offsets.T)[:, None, :]
         squares = 1 + 2 * self.coarse[near] @ self.offsets.T + (self.offsets**2).sum(axis=1)
-        cosines, best = _greatest((products / np.sqrt(squares)).reshape(len(points), -1), count)
+        cosines = products / np.sqrt(squares)
+        assured = cosines == cosines.max(axis=2, keepdims=True)
+        assured[:, 2:] = False
+        _, best = _greatest((cosines + 2 * assured).reshape(len(points), -1), count + 1)
+        chosen = np.take_along_axis(cosines.reshape(len(points), -1), best, axis=1)
+        cosines, order = _greatest(chosen, count + 1)
+        best = np.take_along_axis(best, order, axis=1)
         choice, offset = np.divmod(best, len(self.offsets))
         numbers = np.take_along_axis(near, choice, axis=1) * len(self.offsets) + offset
         return numbers, np.arccos(cosines.clip(-1, 1))

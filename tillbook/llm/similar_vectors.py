@@ -42,6 +42,8 @@ _SAMPLES_PER_CENTRE = 8
 _PLAIN_CENTRES = 1024
 # The search follows points a little outside the range, which bridge gaps within it.
 _SLACK = 0.01
+# A node from another part cannot start at itself and is not searched for in return, so looks wider.
+_VISITOR_BEAMS = 3
 
 _FOUND = "node long, n_links long, one long, other long"
 
@@ -259,8 +261,9 @@ def _linked_pairs(
     for start in range(0, len(asking), _QUERIES_AT_ONCE):
         batch = asking[start : start + _QUERIES_AT_ONCE]
         entries = np.column_stack([np.tile(medoids, (len(batch), 1)), itself[batch]])
+        beam = settings.beam * (_VISITOR_BEAMS if itself[batch[0]] == NONE else 1)
         query, point = flat_graph.range_search(
-            points[hosts], graph, points[batch], entries, settings.beam, threshold - _SLACK
+            points[hosts], graph, points[batch], entries, beam, threshold - _SLACK
         )
         one, other = batch[query], hosts[point]
         elsewhere = (one == other) | (core[one] != NONE) & (core[one] == core[other])

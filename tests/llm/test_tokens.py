@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tillbook.llm import bpe
 from tillbook.llm.bitpacking import TokenReader, TokenWriter, bits_for, pack, unpack
 from tillbook.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
-from tillbook.llm.pieces import PieceEncoder, load_tokenizer, read_tokenizer, splits_into_words
+from tillbook.llm.pieces import load_tokenizer, read_tokenizer, splits_into_words
 from tillbook.llm.token_files import read_manifest, read_token_files, write_token_files
 
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -29,7 +29,7 @@ FRAGMENTS = [*" \n\t.,'aAsé1\u00a0\u2003\u0085\u0301\x1cΣ", "ll", "the", "<|en
 @cache
 def coders(name: str):
     spec = read_tokenizer(name)
-    return load_tokenizer(spec), PieceEncoder(spec, bpe.Encoder(spec)), bpe.Decoder(spec)
+    return load_tokenizer(spec), bpe.text_encoder(spec), bpe.Decoder(spec)
 
 
 def library_ids(name: str, text: str | None) -> list[int]:
@@ -59,7 +59,7 @@ def test_the_root_is_the_leftmost_pair_of_the_lowest_rank():
 
 @both_tokenizers
 def test_every_row_makes_the_round_trip(spark, name):
-    rows, spec = odd_rows([prose(1, 20_000), "ab" * 4000, "=" * 5001]), read_tokenizer(name)
+    rows, spec = odd_rows([prose(1, 20_000), "ab" * 40_000, "=" * 50_001]), read_tokenizer(name)
     expected = [(n, ids := library_ids(name, text), library_text(name, ids)) for n, text in rows]
     docs = documents(spark, rows)
     assert_same_rows(bpe.round_trip(docs, spec), expected)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import lists, offsets_of, ranges, reduce_lists, slices
+from tillbook.llm.frames import per_worker
 from tillbook.llm.pieces import PieceEncoder, load_tokenizer
 from tillbook.llm.texts import chunks, corpus_bytes, text_bytes, text_slices
 
@@ -49,12 +51,12 @@ def encode(text: Column | str, tokenizer_json: str) -> Column:
     A special token that is spelt out in the text gets its own id.
     """
     _check_supported(tokenizer_json)
+    encoder = per_worker(partial(text_encoder, tokenizer_json))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(tokenizer_json, Encoder(tokenizer_json))
         for texts in batches:
             for part in text_slices(texts):
-                yield encoder(texts[part])
+                yield encoder()(texts[part])
 
     return F.arrow_udf(run, "array<int>")(text_bytes(text))
 
@@ -62,12 +64,12 @@ def encode(text: Column | str, tokenizer_json: str) -> Column:
 def decode(ids: Column | str, tokenizer_json: str) -> Column:
     """The text of ids, special tokens included. Null and unknown ids are passed over."""
     _check_supported(tokenizer_json)
+    decoder = per_worker(partial(Decoder, tokenizer_json))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(tokenizer_json)
         for rows in batches:
             for part in slices(_list_lengths(rows), _IDS_AT_ONCE):
-                yield decoder(rows[part])
+                yield decoder()(rows[part])
 
     return F.arrow_udf(run, "string")(ids)
 
@@ -79,17 +81,21 @@ def round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     their rows. Further columns are ignored, and an empty table gives no rows.
     """
     _check_supported(tokenizer_json)
+    coders = per_worker(lambda: (text_encoder(tokenizer_json), Decoder(tokenizer_json)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json, Encoder(tokenizer_json))
-        decoder = Decoder(tokenizer_json)
         for chunk in chunks(batches):
+            encoder, decoder = coders()
             ids = encoder(chunk["text"])
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "decoded": decoder(ids)})
 
     return corpus_bytes(docs).mapInArrow(run, "doc_id long, ids array<int>, decoded string")
 
 
+def text_encoder(tokenizer_json: str) -> PieceEncoder:
+    return PieceEncoder(tokenizer_json, Encoder(tokenizer_json))
+
+
 def _check_supported(tokenizer_json: str) -> None:
     spec = json.loads(tokenizer_json)
     model, decoder, added = spec["model"], spec["decoder"], spec["added_tokens"]

@@ -49,7 +49,13 @@ def with_multivitamin_flag(lines: DataFrame, multivitamins: DataFrame) -> DataFr
     return flag_members(lines, multivitamins, ["productcode"], "is_multivitamin")
 
 
-def with_policy_flag(lines: DataFrame, policy: DataFrame) -> DataFrame:
-    """Add ``on_policy``: whether the line's counter must keep some of the product in stock."""
-    stocked = policy.where(F.col("minstock") > 0)
-    return flag_members(lines, stocked, ["storecode", "productcode"], "on_policy")
+def stocked_products(policy: DataFrame) -> DataFrame:
+    """The products that each counter must keep some of in stock."""
+    stocked = policy.where(F.col("minstock") > 0).select("storecode", "productcode")
+    return stocked.dropna().distinct().withColumn("on_policy", F.lit(True))
+
+
+def with_policy_flag(lines: DataFrame, stocked: DataFrame) -> DataFrame:
+    """Add ``on_policy``: whether the line is of one of its counter's :func:`stocked_products`."""
+    flagged = lookup(lines, stocked, ["storecode", "productcode"])
+    return flagged.withColumn("on_policy", F.col("on_policy").isNotNull())

@@ -23,6 +23,7 @@ from tillbook.operators.relational import flag_members, lookup
 from tillbook.operators.sales.cleaning import BILL, new_customer_bills, sale_lines
 from tillbook.operators.sales.products import (
     ProductMasters,
+    stocked_products,
     with_label_flags,
     with_multivitamin_flag,
     with_policy_flag,
@@ -143,7 +144,7 @@ def minmax_sales(lines: DataFrame, policy: DataFrame) -> DataFrame:
     # The policy grows with the chain, so lines are summed by product before they meet it.
     products = _scored(lines, RULES).groupBy("month", "storecode", "productcode")
     return (
-        with_policy_flag(products.agg(F.sum("cents").alias("cents")), policy)
+        with_policy_flag(products.agg(F.sum("cents").alias("cents")), stocked_products(policy))
         .groupBy("month", "storecode")
         .agg(_sale("amount"), _sale("minmaxsale", on_policy), _sale("nonminmaxsale", ~on_policy))
     )
@@ -230,7 +231,7 @@ def user_sales(
     totals, new_customers = run_together(
         lines.sparkSession,
         lambda: materialize(_totals(_bills(classified, _user_measures(rules)), rules), "totals"),
-        lambda: _new_customer_measures(classified, headers),
+        lambda: _new_customer_measures(classified, new_customer_bills(headers)),
     )
     return _with_new_customers(totals, new_customers, rules)
 
@@ -244,15 +245,14 @@ def _totals(bills: DataFrame, rules: ScorecardRules) -> DataFrame:
     )
 
 
-def _new_customer_measures(classified: DataFrame, headers: DataFrame) -> DataFrame:
+def _new_customer_measures(classified: DataFrame, new_bills: DataFrame) -> DataFrame:
     """New customers' lines are few and are read three times, so they are stored."""
     needed = classified.select(*COUNTER_DAY, *_PURCHASE, "billnumber", "cents")
-    marked = lookup(needed, new_customer_bills(headers), BILL, "left_semi")
-    new_lines = materialize(marked, "new-lines")
-    new_bills = new_lines.groupBy(*COUNTER_DAY).agg(
+    new_lines = materialize(lookup(needed, new_bills, BILL, "left_semi"), "new-lines")
+    totals = new_lines.groupBy(*COUNTER_DAY).agg(
         F.count_distinct("billnumber").alias("newcustbill"), _sale("newcustsale")
     )
-    return new_bills.join(_cohort_measures(new_lines), COUNTER_DAY)
+    return totals.join(_cohort_measures(new_lines), COUNTER_DAY)
 
 
 def _with_new_customers(days: DataFrame, new: DataFrame, rules: ScorecardRules) -> DataFrame:
@@ -269,7 +269,8 @@ def bill_size_mix(
     Bills are totalled per counter but counted by number, so a number that two counters of one
     store both used counts once in a band.
     """
-    flagged = with_policy_flag(with_multivitamin_flag(_scored(lines, rules), multivitamins), policy)
+    flagged = with_multivitamin_flag(_scored(lines, rules), multivitamins)
+    flagged = with_policy_flag(flagged, stocked_products(policy))
     return _size_mix(_bills(flagged, _mix_measures()), rules)
 
 
@@ -290,35 +291,50 @@ def side_by_side(sales: DataFrame, mix: DataFrame) -> DataFrame:
     return sales.join(mix, STORE_DAY, "left").select(*sales.columns, *mix.drop(*STORE_DAY).columns)
 
 
-def enriched_lines(
-    lines: DataFrame, masters: ProductMasters, rules: ScorecardRules = RULES
-) -> DataFrame:
-    """The sale lines with all that the product lists say of them, cleaned once and stored."""
-    classified = with_product_class(_labelled(lines, masters.labels, rules), masters.chronic)
-    flagged = with_multivitamin_flag(classified, masters.multivitamins)
-    unused = "billtime", "billhour", "billseries", "salesmanname", "customername", "batch"
-    return materialize(flagged.drop(*unused, "department", "tax"), "enriched-lines")
+class Prepared(NamedTuple):
+    """The scorecard's inputs, cleaned once and stored. ``lines`` has the product attributes."""
 
+    lines: DataFrame
+    new_bills: DataFrame
+    stocked: DataFrame
 
-def scorecard_of(
-    enriched: DataFrame, headers: DataFrame, policy: DataFrame, rules: ScorecardRules = RULES
-) -> DataFrame:
-    """The :func:`scorecard` of :func:`enriched_lines`. Both halves come from one table of bills."""
+
+def prepare(
+    lines: DataFrame, headers: DataFrame, masters: ProductMasters, rules: ScorecardRules = RULES
+) -> Prepared:
+    def enrich() -> DataFrame:
+        classified = with_product_class(_labelled(lines, masters.labels, rules), masters.chronic)
+        flagged = with_multivitamin_flag(classified, masters.multivitamins)
+        unused = "billtime", "billhour", "billseries", "salesmanname", "customername", "batch"
+        return materialize(flagged.drop(*unused, "department", "tax"), "enriched-lines")
+
+    stored = run_together(
+        lines.sparkSession,
+        enrich,
+        lambda: materialize(new_customer_bills(headers), "new-bills"),
+        lambda: materialize(stocked_products(masters.policy), "stocked-products"),
+    )
+    return Prepared(*stored)
+
+
+def scorecard_of(inputs: Prepared, rules: ScorecardRules = RULES) -> DataFrame:
+    """The :func:`scorecard` of prepared inputs. Both of its halves come from one table of bills."""
 
     def from_bills() -> DataFrame:
-        measures = [*_user_measures(rules), *_mix_measures()]
-        bills = materialize(_bills(with_policy_flag(enriched, policy), measures), "bills")
+        flagged = with_policy_flag(inputs.lines, inputs.stocked)
+        bills = materialize(_bills(flagged, [*_user_measures(rules), *_mix_measures()]), "bills")
         return _totals(bills, rules).join(_size_mix(bills, rules), STORE_DAY)
 
-    new_customers = partial(_new_customer_measures, enriched, headers)
-    return _with_new_customers(*run_together(policy.sparkSession, from_bills, new_customers), rules)
+    new_customers = partial(_new_customer_measures, inputs.lines, inputs.new_bills)
+    days, new = run_together(inputs.lines.sparkSession, from_bills, new_customers)
+    return _with_new_customers(days, new, rules)
 
 
 def scorecard(
     lines: DataFrame, headers: DataFrame, masters: ProductMasters, rules: ScorecardRules = RULES
 ) -> DataFrame:
     """All measures of each salesperson's day at a counter."""
-    return scorecard_of(enriched_lines(lines, masters, rules), headers, masters.policy, rules)
+    return scorecard_of(prepare(lines, headers, masters, rules), rules)
 
 
 def without_mix(card: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
@@ -347,7 +363,7 @@ def offer_otc_extract(
 
 
 def extract_of(enriched: DataFrame, rules: ScorecardRules = RULES) -> DataFrame:
-    """The :func:`offer_otc_extract` of :func:`enriched_lines`."""
+    """The :func:`offer_otc_extract` of the lines that :func:`prepare` gives."""
     amount, packs = F.col("amount"), to_packs("parts")
     return enriched.select(
         *POSITION,

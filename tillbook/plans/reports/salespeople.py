@@ -32,9 +32,8 @@ def scorecard(
     """The period's salesperson scorecard. Also writes user sales, the extract and the returns."""
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
 
-    def write_scorecard(enriched: DataFrame) -> DataFrame:
-        headers, policy = tables.headers(period), tables["stock_policy"]
-        card = materialize(measures.scorecard_of(enriched, headers, policy, rules), "scorecard")
+    def write_scorecard(inputs: measures.Prepared) -> DataFrame:
+        card = materialize(measures.scorecard_of(inputs, rules), "scorecard")
         run_together(
             spark,
             lambda: write_report(card, output, "scorecard"),
@@ -43,12 +42,13 @@ def scorecard(
         return card
 
     def write_sales_reports() -> DataFrame:
-        enriched = measures.enriched_lines(tables.lines(period), tables.product_masters(), rules)
-        return run_together(
-            spark,
-            lambda: write_scorecard(enriched),
-            lambda: write_report(measures.extract_of(enriched, rules), output, "offer_otc_extract"),
-        )[0]
+        lines, headers = tables.lines(period), tables.headers(period)
+        inputs = measures.prepare(lines, headers, tables.product_masters(), rules)
+
+        def write_extract() -> None:
+            write_report(measures.extract_of(inputs.lines, rules), output, "offer_otc_extract")
+
+        return run_together(spark, partial(write_scorecard, inputs), write_extract)[0]
 
     write_returns = partial(returns_summary, spark, data_dir, output_dir=output)
     return run_together(spark, write_sales_reports, write_returns)[0]

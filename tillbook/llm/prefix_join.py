@@ -24,8 +24,10 @@ from tillbook.workspace import materialize
 
 # Documents are packed together once this many hold one shingle of their prefixes.
 _CROWD = 16
-# A block has about this many shingles, where each document counts for some more than it has.
+# A block has up to about this many shingles, where each document counts for some more than it has.
+# A crowd too small for several such blocks is still cut in several, to keep more tasks at work.
 _BLOCK_SHINGLES = 1 << 19
+_SEVERAL = 8
 _SHINGLES_PER_DOCUMENT = 256
 _COLUMNS_AT_ONCE = 2048
 
@@ -42,9 +44,12 @@ def links_between_components(docs: DataFrame, shingle_words: int, percent: int)
     sets = materialize(_shingle_sets(docs, shingle_words), "shingle-sets")
     prefixes = materialize(_prefixes(sets, percent), "prefixes")
     prefixes = materialize(_flag_majority(prefixes), "prefixes")
-    homes = materialize(_blocks(prefixes), "blocks")
-    members = F.collect_list(F.struct("doc_id", "shingles"))
-    blocks = sets.join(homes, "row").groupBy("block").agg(members)
+    homes = materialize(_blocks(prefixes), "homes")
+    pairs = materialize(block_pairs(prefixes.join(homes, "row"), percent), "block-pairs")
+    paired = pairs.select(F.explode(F.array("one", "other")).alias("block"))
+    needed = sets.join(homes.join(paired, "block", "left_semi"), "row")
+    blocks = needed.groupBy("block").agg(F.collect_list(F.struct("doc_id", "shingles")))
+    blocks = materialize(blocks, "blocks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,8 +58,7 @@ def links_between_components(docs: DataFrame, shingle_words: int, percent: int)
             yield pa.record_batch(list(links), ["one", "other"])
 
     return (
-        block_pairs(prefixes.join(homes, "row"), percent)
-        .join(blocks.toDF("other", "theirs"), "other")
+        pairs.join(blocks.toDF("other", "theirs"), "other")
         .join(blocks.toDF("one", "mine"), "one")
         .mapInArrow(compare, "one long, other long")
     )
@@ -101,7 +105,8 @@ def _blocks(prefixes: DataFrame) -> DataFrame:
     rarest = F.max(crowded)
     home = F.when(rarest.isNotNull(), F.xxhash64(rarest["shingle"], rarest["in_majority"]))
     docs = prefixes.groupBy("row", "size").agg(F.coalesce(home, "row").alias("home"))
-    parts = F.ceil(F.sum(F.col("size") + _SHINGLES_PER_DOCUMENT) / _BLOCK_SHINGLES)
+    load = F.sum(F.col("size") + _SHINGLES_PER_DOCUMENT) / _BLOCK_SHINGLES
+    parts = F.ceil(F.greatest(load, F.least(load, F.lit(1)) * _SEVERAL))
     placed = lookup(docs, docs.groupBy("home").agg(parts.alias("parts")), ["home"])
     block = F.xxhash64("home", F.pmod(F.xxhash64("row"), "parts"))
     return placed.select("row", block.alias("block"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import threading
+import time
 from datetime import date
 from types import SimpleNamespace
 
@@ -172,6 +174,20 @@ def test_a_working_space_keeps_only_its_result(spark):
     assert values(result) == [(3,)] and not storage.exists(spark, step.inputFiles()[0])
 
 
+def test_overlapping_working_spaces_leave_the_session_as_it_was(spark):
+    setting, both_inside = workspace._FREE_SHUFFLES_SETTING, threading.Barrier(2)
+
+    def work(delay):
+        time.sleep(delay)
+        with workspace.working_space(spark, "result"):
+            both_inside.wait()
+            time.sleep(delay)
+            return spark.conf.get(setting)
+
+    assert workspace.run_together(spark, lambda: work(0), lambda: work(0.3)) == ["true", "true"]
+    assert spark.conf.get(setting) == "false"
+
+
 def test_scratch_space_is_under_the_sessions_shared_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     configure({workspace.SHARED_FOLDER_SETTING: str(tmp_path)})

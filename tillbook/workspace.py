@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -23,6 +25,8 @@ _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enable
 
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_earlier_settings: dict[SparkSession, list[str]] = defaultdict(list)
+_settings_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -120,13 +124,21 @@ def working_space(spark: SparkSession, label: str) -> Iterator[Callable[..., Dat
     def keep(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
         return _store(df, _unused_path(folder, label), options=options)
 
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    with _freeing_shuffles(spark), short_lived_scratch(spark):
+        yield keep
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs may overlap in any order, so the last one to leave restores the session's setting."""
+    with _settings_lock:
+        _earlier_settings[spark].append(spark.conf.get(_FREE_SHUFFLES_SETTING))
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
     try:
-        with short_lived_scratch(spark):
-            yield keep
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, _earlier_settings[spark].pop())
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

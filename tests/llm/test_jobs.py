@@ -15,8 +15,10 @@ import pytest
 from tests.helpers import assert_same_rows, runs
 from tests.llm import test_repeats, test_similar_vectors
 from tests.llm.corpus import lowest_reachable
+from tests.llm.test_collocations import plain_collocations
 from tests.llm.test_katz import PlainKatz
 from tests.llm.test_near_duplicates import shingles, true_links
+from tests.llm.test_periodic import plain_report
 from tests.llm.test_tokens import library_ids, library_text
 from tests.test_statements import spark_type
 from tillbook.llm import __main__ as command_line
@@ -55,11 +57,12 @@ def columns(result) -> str:
     return ", ".join(map(" ".join, result.dtypes)).replace(" bigint", "")
 
 
-@on_corpus(jobs.toxicity_scores)
-def test_every_document_is_scored(result, docs):
+@runs(jobs.toxicity_scores, jobs.quality_scores, on=["corpus"])
+def test_every_document_is_scored(job, result, docs):
+    bar = 0.5 if job is jobs.toxicity_scores else 0.3
     assert columns(result) == "doc_id, held_out boolean, score double, predicted int"
     assert sorted(row[:2] for row in result.rows) == [(n, fold(n, 5) == 0) for n, _ in docs]
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result.rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= bar) for row in result.rows)
 
 
 @on_corpus(jobs.packed_tokens)
@@ -132,6 +135,21 @@ def test_texts_are_encoded_and_decoded_as_the_library_does(result, docs):
     assert_same_rows(result.rows, itertools.starmap(expected, docs))
 
 
+@on_corpus(jobs.top_collocations)
+def test_the_tightest_phrases_are_ranked(result, corpus):
+    assert columns(result).startswith("lang string, rank, phrase string, a, l, r, n, score")
+    expected = plain_collocations(table(corpus, "documents", "lang", "text"))
+    assert expected
+    assert_same_rows([row[:8] for row in result.rows], expected)
+
+
+@on_corpus(jobs.periodic_runs)
+def test_periodic_runs_are_reported(result, docs):
+    assert columns(result).startswith("doc_id, n_runs, start, length, period, exponent_milli, runs")
+    assert_same_rows(result.rows, [plain_report(n, text.encode().split()) for n, text in docs])
+    assert any(row.n_runs for row in result.rows)
+
+
 def test_the_command_line_saves_a_report(spark, corpus, monkeypatch, tmp_path):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     command_line.main(["url_verdicts", corpus, f"{tmp_path}/report"])

@@ -63,6 +63,13 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     return tagged.view(np.int64) & ((1 << bits) - 1)
 
 
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """Non-negative integers renumbered from 0 without gaps, in their order."""
+    order, ranks = sort_order(keys), np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(run_starts(keys[order])) - 1
+    return ranks
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``. A larger item stands alone."""
     offsets = offsets_of(sizes)

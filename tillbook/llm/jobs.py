@@ -1,4 +1,4 @@
-"""The corpus operators applied to a folder of tables, each as a report with one row per input row.
+"""The corpus operators applied to a folder of tables, most as a report with one row per input row.
 
 The tables are ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings``. Reports carry
 digests in place of texts and ids, so that two runs can be compared cheaply.
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tillbook.llm import (
     bpe,
     katz,
+    periodic,
     phrase_index,
+    quality,
     repeats,
     sharding,
     token_files,
@@ -20,6 +22,7 @@ from tillbook.llm import (
     urls,
     word_ids,
 )
+from tillbook.llm.collocations import collocations
 from tillbook.llm.near_duplicates import Similarity, near_duplicates
 from tillbook.llm.pieces import read_tokenizer
 from tillbook.llm.similar_vectors import similar_vectors
@@ -174,6 +177,44 @@ def bpe_round_trip(
     )
 
 
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases, of those that occur 100 times or more."""
+    return collocations(read_corpus_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether its label was held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    scored = quality.classify(docs, quality.train(docs, labels))
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's most repetitive run, with digests of all its runs and of its text without."""
+    strongest = periodic.strongest_run("runs").alias("run")
+    listed = F.transform(
+        "runs", lambda run: F.format_string("%s,%s,%s\n", *(run[name] for name in periodic.RUN))
+    )
+    return (
+        periodic.find_runs(docs)
+        .select("*", strongest)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            "run.*",
+            F.expr("1000 * run.length div run.period").alias("exponent_milli"),
+            F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where documents say the same words three times or more in a row, over at least 24 words."""
+    return periodic_run_report(read_corpus_table(spark, data_dir, "documents"))
+
+
 REPORTS = (
     toxicity_scores,
     url_verdicts,
@@ -185,4 +226,7 @@ REPORTS = (
     language_model_scores,
     embedding_groups,
     bpe_round_trip,
+    top_collocations,
+    quality_scores,
+    periodic_runs,
 )

@@ -85,13 +85,13 @@ class Words(NamedTuple):
     lengths: np.ndarray
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
-    """The runs of bytes between separators, with A to Z in lower case."""
+def split_words(texts: pa.Array, separators: bytes, keep_case: bool = False) -> Words:
+    """The runs of bytes between separators, with A to Z in lower case unless ``keep_case``."""
     data, offsets = end_to_end(texts)
     in_word = np.frombuffer(data.translate(bytes(b not in separators for b in range(256))), bool)
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
     starts, stops = edges[0::2], edges[1::2]
-    letters = data.translate(bytes(range(256)).lower(), separators)
+    letters = data.translate(None if keep_case else bytes(range(256)).lower(), separators)
     coded = strings(letters, offsets_of(stops - starts)).dictionary_encode()
     lengths = np.diff(np.searchsorted(starts, offsets))
     return Words(coded.dictionary, coded.indices.to_numpy(), lengths)

@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import assert_same_rows, stated
 from tillbook import cli
 from tillbook.catalog import JOBS
-from tillbook.sinks.posting import Pace
+from tillbook.sinks.pacing import Pace
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, monkeypatch, odd_data, tmp_path):

@@ -11,12 +11,16 @@ import urllib.request
 import uuid
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql.types import StructType
 
 from tests.helpers import assert_same_rows, stated, values, write_tables
+from tillbook.operators.ledger.identity import IDENTITY
 from tillbook.operators.ledger.layouts import PURCHASES
 from tillbook.plans.ledger.posting import post_documents, post_replay_list, resume_posting
 from tillbook.schemas import TEXT, record
-from tillbook.sinks.posting import Pace, post
+from tillbook.sinks.pacing import Pace
+from tillbook.sinks.posting import post
 from tillbook.sinks.reports import read_report
 from tillbook.sinks.senders import Request, http_sender
 
@@ -24,9 +28,11 @@ from tillbook.sinks.senders import Request, http_sender
 @pytest.fixture
 def documents(spark):
     def build(*bodies):
-        rows = [("june.csv", n, "bill", "B_1", body) for n, body in enumerate(bodies)]
-        columns = ["source_file", "header_pos", "doc_kind", "doc_number", "body"]
-        return spark.createDataFrame(rows, columns)
+        rows = [
+            ("june.csv", n, "bill", "Eko", "B_1", None, body, body, f"key-{n}", body)
+            for n, body in enumerate(bodies)
+        ]
+        return spark.createDataFrame(rows, StructType([*IDENTITY, *record(body=TEXT)]))
 
     return build
 
@@ -72,10 +78,10 @@ def test_a_retry_sends_only_the_failures_and_keeps_the_latest_outcome(documents,
     assert len(sent()) == 5
 
 
-def test_only_passing_failures_are_repeated_at_once(documents, service, tmp_path):
+def test_only_passing_failures_are_repeated(documents, service, tmp_path):
     send, sent = service
     due = documents("201", "400", "429", "503", "crash")
-    outcomes = post(due, send, str(tmp_path / "journal"), Pace(retries=2))
+    outcomes = post(due, send, str(tmp_path / "journal"), Pace(retries=2, backoff=0.01))
     keys = values(outcomes, "header_pos", "request_key")
     assert [sent().count(key) for _, key in keys] == [1, 1, 3, 3, 3]
 
@@ -148,10 +154,31 @@ def test_the_pause_holds_across_tasks_and_waves(documents, service, tmp_path):
     assert min(later - earlier for earlier, later in itertools.pairwise(times)) >= 0.2
 
 
+def test_several_tasks_keep_one_rate_and_back_off_when_throttled(documents, tmp_path):
+    log = tmp_path / "requests"
+
+    def slow_service(request):
+        with log.open("a") as lines:
+            print(time.time(), TaskContext.get().partitionId(), request.body, file=lines)
+        time.sleep(0.15)
+        return int(request.body), ""
+
+    pace = Pace(rate=20, connections=4, retries=3, backoff=0.4)
+    post(documents("429", *["201"] * 40), slow_service, str(tmp_path / "journal"), pace)
+    requests = sorted(tuple(map(float, line.split())) for line in log.read_text().splitlines())
+    times = [at for at, _, _ in requests]
+    assert len(requests) == 44 and len({task for _, task, _ in requests}) == 4
+    assert all(later - earlier >= 0.5 for earlier, later in zip(times, times[10:]))
+    assert min(later - earlier for earlier, later in itertools.pairwise(times)) < 0.15
+    throttled = itertools.pairwise(at for at, _, status in requests if status == 429)
+    waits = [later - earlier for earlier, later in throttled]
+    assert waits == sorted(waits) and all(wait > 0.4 * 2**n for n, wait in enumerate(waits))
+
+
 def test_the_job_lists_the_failed_numbers(spark, odd_data, tmp_path):
     post_documents(spark, odd_data, output_dir=str(tmp_path))
     columns = record(doc_kind=TEXT, doc_number=TEXT)
-    listed = read_report(spark, f"{tmp_path}/failed_numbers", columns)
+    listed = read_report(spark, f"{tmp_path}/rehearsal_failed_numbers", columns)
     failed = "SELECT DISTINCT doc_kind, doc_number FROM result WHERE NOT ok"
     assert_same_rows(listed, stated(odd_data, "post_documents", failed))
 
@@ -166,17 +193,18 @@ def test_a_rehearsal_does_not_count_as_posting(spark, odd_data, tmp_path):
     assert values(posted, "http_status") == [(202,)] * rehearsed
 
 
-def test_the_http_sender_reports_a_refusal_as_a_reply(monkeypatch):
+@pytest.mark.parametrize("headers, wait", [({}, []), ({"Retry-After": "7"}, [7])])
+def test_the_http_sender_reports_a_refusal_as_a_reply(monkeypatch, headers, wait):
     requests = []
 
     def refuse(request, timeout):
         requests.append(request)
-        raise urllib.error.HTTPError(request.full_url, 429, "", {}, io.BytesIO(b"slow down"))
+        raise urllib.error.HTTPError(request.full_url, 429, "", headers, io.BytesIO(b"slow down"))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     # The address and the token are made up for this test.
     send = http_sender({"bill": "https://books.invalid/bills"}, {"Authorization": "Bearer made-up"})
-    assert send(Request("key-1", "bill", '{"name": "é"}')) == (429, "slow down")
+    assert send(Request("key-1", "bill", '{"name": "é"}')) == (429, "slow down", *wait)
     (request,) = requests
     assert (request.get_method(), request.data) == ("POST", '{"name": "é"}'.encode())
     assert dict(request.header_items()) == {

@@ -16,7 +16,7 @@ from tillbook.plans.inputs import Tables
 from tillbook.plans.intake.imports import import_table
 from tillbook.plans.reports.daily import ALL_REPORTS
 from tillbook.session import build_session
-from tillbook.sinks.posting import Pace
+from tillbook.sinks.pacing import Pace
 from tillbook.sinks.senders import http_sender
 from tillbook.sources.exports import EXPORTED_TABLES
 
@@ -80,6 +80,14 @@ _OPTIONS = {
     "batches": {"type": int, "help": "batches to load the input in"},
     "deliveries": {"type": int, "help": "deliveries to stream the input in"},
 }
+_PACE_OPTIONS = {
+    "pause": {"type": float, "help": "seconds between any two requests"},
+    "rate": {"type": float, "help": "the most requests per second"},
+    "burst": {"type": int, "help": "requests that may go out together after a lull"},
+    "connections": {"type": int, "help": "the most requests in flight"},
+    "retries": {"type": int, "help": "repeats of a request that is throttled or gets no answer"},
+    "backoff": {"type": float, "help": "seconds before the first repeat; then they double"},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -107,8 +115,8 @@ def _add_posting(command: argparse.ArgumentParser) -> None:
     add = group.add_argument
     add("--address", nargs="+", type=address, metavar="KIND=URL", help="where each kind is sent")
     add("--credentials", type=json_file, metavar="JSON_FILE", help="headers for every request")
-    add("--pause", type=float, help="seconds between requests")
-    add("--retries", type=int, help="repeats of a request that is throttled or gets no answer")
+    for name, option in _PACE_OPTIONS.items():
+        add(f"--{name}", **option)
     add("--replay-list", dest="numbers", metavar="FOLDER", help="a list from an earlier run")
 
 
@@ -117,7 +125,7 @@ def _as_parameters(options: dict) -> dict:
     headers = options.pop("credentials", {})
     if "address" in options:
         options["sender"] = http_sender(dict(options.pop("address")), headers)
-    if pace := {name: options.pop(name) for name in ("pause", "retries") if name in options}:
+    if pace := {name: options.pop(name) for name in _PACE_OPTIONS if name in options}:
         options["pace"] = Pace(**pace)
     if "reports" in options:
         options["reports"] = {name: ALL_REPORTS[name] for name in options["reports"]}

@@ -127,16 +127,23 @@ def _line_items(kind: str, accounts: Accounts) -> Column:
     return F.transform("lines", item)
 
 
-def document_bodies(
-    checked: DataFrame,
-    accounts: Accounts = Accounts(),
-    renamed: Mapping[str, str | None] | None = None,
-) -> DataFrame:
-    """One row per accepted document, whose JSON ``body`` has its kind's fields and ordered lines.
+def gather_documents(checked: DataFrame) -> DataFrame:
+    """One row per accepted document, with its ``header`` and its ordered ``lines``.
 
-    The service takes a document in one piece, so this is the one place where its lines are
-    gathered. Orphans and the rows of rejected documents are removed before that. ``renamed`` gives
-    header fields other names, or leaves out those that it maps to ``None``.
+    The service takes a document in one piece, so its lines must meet in one task. Orphans and the
+    rows of rejected documents are removed before that.
+    """
+    return (
+        accepted_rows(checked)
+        .groupBy("header_pos", "source_file")
+        .agg(F.max("header").alias("header"), F.sort_array(F.collect_list("line")).alias("lines"))
+    )
+
+
+def json_body(accounts: Accounts, renamed: Mapping[str, str | None] | None = None) -> Column:
+    """A gathered document as JSON, with its kind's fields.
+
+    ``renamed`` gives header fields other names, or leaves out those that it maps to ``None``.
     """
     values = _header_values(accounts)
     bodies = []
@@ -146,17 +153,17 @@ def document_bodies(
         document = F.struct(*fields, _line_items(kind, accounts).alias("line_items"))
         as_json = F.to_json(document, {"ignoreNullFields": "false"})
         bodies.append(F.when(values["doc_kind"] == kind, as_json))
-    return (
-        accepted_rows(checked)
-        .groupBy("header_pos", "source_file")
-        .agg(F.max("header").alias("header"), F.sort_array(F.collect_list("line")).alias("lines"))
-        .select(
-            *DOCUMENT,
-            "header.doc_kind",
-            F.col("header.number").alias("doc_number"),
-            F.coalesce(*bodies).alias("body"),
-        )
-    )
+    return F.coalesce(*bodies).alias("body")
+
+
+def document_bodies(
+    checked: DataFrame,
+    accounts: Accounts = Accounts(),
+    renamed: Mapping[str, str | None] | None = None,
+) -> DataFrame:
+    """One row per accepted document: its place, kind and number, and its :func:`json_body`."""
+    about = "header.doc_kind", F.col("header.number").alias("doc_number")
+    return gather_documents(checked).select(*DOCUMENT, *about, json_body(accounts, renamed))
 
 
 def document_lines(documents: DataFrame, kind: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,25 @@ from tillbook import storage
 from tillbook.operators.ledger import attempts
 from tillbook.operators.ledger.attempts import NUMBER
 from tillbook.operators.ledger.documents import AS_POSTED, document_bodies
+from tillbook.operators.ledger.identity import difference, identify
 from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
+from tillbook.operators.ledger.segments import of_layouts, segment
 from tillbook.operators.ledger.validation import (
     DOCUMENT,
-    document_totals,
+    check_rows,
     headers_with_reasons,
     keep_listed,
 )
+from tillbook.operators.relational import key_ranges
 from tillbook.plans.inputs import Tables
-from tillbook.plans.ledger.conversion import ACCOUNTS, checked_rows
+from tillbook.plans.ledger.conversion import ACCOUNTS
 from tillbook.schemas import TEXT, record
-from tillbook.sinks.posting import Pace, post
+from tillbook.sinks.journal import record_amendments
+from tillbook.sinks.pacing import Pace
+from tillbook.sinks.posting import AMENDED, post, sync
 from tillbook.sinks.reports import read_report, write_report
 from tillbook.sinks.senders import Sender, rehearse
-from tillbook.workspace import materialize, output_root
+from tillbook.workspace import materialize, output_root, run_together, working_space
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +49,15 @@ def _journal(output: str, sender: Sender) -> str:
     return f"{output}/rehearsal_outcomes"
 
 
+def _named_for(sender: Sender, name: str) -> str:
+    """A rehearsal's lists never replace or add to those of real runs."""
+    return f"rehearsal_{name}" if sender is rehearse else name
+
+
+def _record_amendments(edited: DataFrame, output: str, sender: Sender) -> None:
+    record_amendments(edited, f"{output}/{_named_for(sender, 'amendments')}")
+
+
 def _listed(spark: SparkSession, numbers: Numbers, layouts: Sequence[Layout]) -> DataFrame:
     """The listed kinds and numbers. A bare number stands for every kind that the layouts have."""
     columns = record(doc_kind=TEXT, doc_number=TEXT)
@@ -56,18 +71,30 @@ def _listed(spark: SparkSession, numbers: Numbers, layouts: Sequence[Layout]) ->
     return materialize(numbers.select(*NUMBER).dropna().distinct(), "listed-numbers")
 
 
-def _checked(
-    tables: Tables, layouts: Sequence[Layout], accounts: Accounts, listed: DataFrame | None
-) -> DataFrame:
-    checked = materialize(checked_rows(tables, layouts, accounts), "checked-rows")
-    return checked if listed is None else materialize(keep_listed(checked, listed), "listed-rows")
+def _prepare(
+    rows: DataFrame,
+    masters: DataFrame,
+    layouts: Sequence[Layout],
+    accounts: Accounts,
+    listed: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that are fit to post, with identity and body, and the checked rows of all."""
+    segments = materialize(segment(rows, layouts), "segments")
+
+    def check() -> DataFrame:
+        checked = materialize(check_rows(segments, masters, accounts), "checked-rows")
+        return checked if listed is None else materialize(keep_listed(checked, listed), "listed")
 
+    checked, identities = run_together(rows.sparkSession, check, lambda: identify(segments))
+    bodies = document_bodies(checked, accounts, AS_POSTED).select(*DOCUMENT, "body")
+    return identities.join(bodies, DOCUMENT), checked
 
-def _bodies(
+
+def _documents(
     tables: Tables, layouts: Sequence[Layout], accounts: Accounts, numbers: Numbers | None
 ) -> DataFrame:
     listed = None if numbers is None else _listed(tables.spark, numbers, layouts)
-    return document_bodies(_checked(tables, layouts, accounts, listed), accounts, AS_POSTED)
+    return _prepare(tables["ledger_rows"], tables["book_masters"], layouts, accounts, listed)[0]
 
 
 def post_documents(
@@ -84,15 +111,51 @@ def post_documents(
 ) -> DataFrame:
     """Send every accepted document, store each reply and write the list of failed numbers.
 
-    ``layouts`` and ``numbers`` narrow the run to some ledgers or documents.
+    ``layouts`` and ``numbers`` narrow the run to some ledgers or documents. A document that was
+    edited in its file after the service accepted it is not sent again, but added to ``amendments``.
     """
     output = output_root(spark, output_dir)
-    documents = _bodies(Tables(spark, data_dir), layouts, accounts, numbers)
+    documents = _documents(Tables(spark, data_dir), layouts, accounts, numbers)
     outcomes = post(documents, sender, _journal(output, sender), pace, retry_failed=retry_failed)
-    write_report(outcomes.where(~F.col("ok")).select(*NUMBER).distinct(), output, "failed_numbers")
+    failed = outcomes.where(~F.col("ok")).select(*NUMBER).distinct()
+    write_report(failed, output, _named_for(sender, "failed_numbers"))
+    _record_amendments(outcomes.dropna(subset="edit_of"), output, sender)
     return outcomes.select(*DOCUMENT, *NUMBER, "http_status", "ok")
 
 
+def ledger_sync(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    layouts: Sequence[Layout] = LAYOUTS,
+    sender: Sender = rehearse,
+    pace: Pace = Pace(retries=3),
+    accounts: Accounts = ACCOUNTS,
+    output_dir: str | None = None,
+    retry_failed: bool = False,
+    batches: int = 2,
+) -> DataFrame:
+    """Create each voucher in the books once, however often it is exported, and report its edits.
+
+    A voucher is a kind, a party and a number. Its first document that the service accepts creates
+    it, and any later one with another date, adjustment or lines is added to ``amendments``. The
+    files are taken in ``batches``, in the order of their names, each as a run of its own.
+    """
+    tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
+    rows, journal = of_layouts(tables["ledger_rows"], layouts), _journal(output, sender)
+
+    def run(exports: DataFrame) -> DataFrame:
+        with working_space(spark, "synced") as keep:
+            documents, _ = _prepare(exports, tables["book_masters"], layouts, accounts)
+            judged = materialize(sync(documents, sender, journal, pace, retry_failed), "judged")
+            _record_amendments(judged.where(F.col("action") == AMENDED), output, sender)
+            outcome = "action", "http_status", "created_file", "created_pos", difference()
+            return keep(judged.select(*DOCUMENT, *NUMBER, "total", *outcome))
+
+    runs = [run(rows.where(in_batch)) for in_batch in key_ranges(rows, "source_file", batches)]
+    return reduce(DataFrame.union, runs)
+
+
 def resume_posting(
     spark: SparkSession,
     data_dir: str,
@@ -109,15 +172,16 @@ def resume_posting(
     The work is done in two sittings. The first stops after one wave, and the second starts from
     nothing but the stored outcomes, exactly as a run after an interruption does.
     """
-    tables, journal = Tables(spark, data_dir), _journal(output_root(spark, output_dir), sender)
-    bodies = _bodies(tables, layouts, accounts, numbers)
+    tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
+    bodies, journal = _documents(tables, layouts, accounts, numbers), _journal(output, sender)
     documents = materialize(attempts.with_earlier_attempts(bodies, tables["posting_log"]), "bodies")
     due = documents.where(~F.col("accepted"))
     post(due, sender, journal, replace(pace, min_waves=2), max_waves=1)
-    outcomes = post(due, sender, journal, pace).select(*DOCUMENT, "http_status")
+    outcomes = post(due, sender, journal, pace)
+    _record_amendments(outcomes.dropna(subset="edit_of"), output, sender)
 
     skipped = F.col("accepted")
-    return documents.join(outcomes, DOCUMENT, "left").select(
+    return documents.join(outcomes.select(*DOCUMENT, "http_status"), DOCUMENT, "left").select(
         *DOCUMENT,
         *NUMBER,
         "earlier_attempts",
@@ -147,19 +211,20 @@ def post_replay_list(
     if numbers is None:
         numbers = attempts.never_accepted(tables["posting_log"])
     listed = None if whole else _listed(spark, numbers, layouts)
-    checked = _checked(tables, layouts, accounts, listed)
-    documents = document_bodies(checked, accounts, AS_POSTED)
+    rows, masters = tables["ledger_rows"], tables["book_masters"]
+    documents, checked = _prepare(rows, masters, layouts, accounts, listed)
     outcomes = post(documents, sender, _journal(output, sender), pace, retry_failed=True)
+    _record_amendments(outcomes.dropna(subset="edit_of"), output, sender)
 
     headers = headers_with_reasons(checked)
     report = attempts.replay_outcomes(
         _listed(spark, headers, layouts) if whole else listed,
-        sent=outcomes.join(document_totals(checked).select(*DOCUMENT, "total"), DOCUMENT),
+        sent=outcomes.withColumn("total", F.coalesce("created_total", "total")),
         rejected=headers.dropna(subset="reason"),
     )
     report = materialize(report, "replay-outcomes")
-    name = "rehearsal_replay_list" if sender is rehearse else "replay_list"
-    write_report(report.where(F.col("outcome") != "posted").select(*NUMBER), output, name)
+    unposted = report.where(F.col("outcome") != "posted").select(*NUMBER)
+    write_report(unposted, output, _named_for(sender, "replay_list"))
     return report
 
 

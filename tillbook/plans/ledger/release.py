@@ -1,44 +1,59 @@
 """Holding documents until their names are set up.
 
 The folder has the ``names`` loaded so far, the ``released`` documents' records and their JSON Lines
-in ``documents``, each in one subfolder per run, and the list of those still ``held``. A run counts
-once it is marked as finished. One that was stopped is done again under the same number.
+in ``documents``, each in one subfolder per run. It also has the list of those still ``held``, and
+under ``waiting`` their rows, so that they outlast the exports they came in. A run counts once it is
+marked as finished. One that was stopped is done again under the same number.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import storage
 from tillbook.operators.ledger import holds
-from tillbook.operators.ledger.documents import document_bodies
+from tillbook.operators.ledger.attempts import NUMBER
+from tillbook.operators.ledger.documents import gather_documents, json_body
+from tillbook.operators.ledger.identity import IDENTITY, KEY, as_created, edits, identify
 from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
 from tillbook.operators.ledger.segments import segment
-from tillbook.operators.ledger.validation import (
-    DOCUMENT,
-    check_rows,
-    document_totals,
-    headers_with_reasons,
-)
+from tillbook.operators.ledger.validation import DOCUMENT, check_rows, rejects
 from tillbook.operators.relational import key_ranges, lookup
 from tillbook.plans.inputs import Tables
 from tillbook.plans.ledger.conversion import ACCOUNTS
-from tillbook.schemas import DATE, LONG, MONEY, TABLES, TEXT, record
+from tillbook.schemas import DATE, TABLES, TEXT, record
+from tillbook.sinks.journal import record_amendments
 from tillbook.sinks.stored_table import first_deliveries
-from tillbook.workspace import materialize, output_root, run_together, short_lived_scratch
+from tillbook.workspace import materialize, output_root, run_together, working_space
 
-_RELEASED = record(
-    source_file=TEXT,
-    header_pos=LONG,
-    doc_kind=TEXT,
-    doc_number=TEXT,
-    released_on=DATE,
-    party_id=TEXT,
-    total=MONEY,
-)
+_RELEASED = StructType([*IDENTITY, *record(released_on=DATE, party_id=TEXT)])
+
+
+@dataclass(frozen=True)
+class _Run:
+    spark: SparkSession
+    folder: str
+    number: int
+
+    def own(self, name: str) -> str:
+        return f"{self.folder}/{name}/batch={self.number}"
+
+    def stored(self, name: str, schema: StructType, with_own: bool = False) -> DataFrame:
+        paths = (f"{self.folder}/{name}/batch={n}" for n in range(self.number + with_own))
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def left_waiting(self, name: str, schema: StructType) -> DataFrame:
+        """What the run before handed on. Two places take turns, so a stopped run spoils nothing."""
+        paths = [f"{self.folder}/waiting/{(self.number - 1) % 2}/{name}"] if self.number else []
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def hand_on(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.folder}/waiting/{self.number % 2}/{name}", mode="overwrite")
 
 
 def reload_names(
@@ -46,40 +61,98 @@ def reload_names(
 ) -> DataFrame:
     """Add whole days' ``entries`` to the name lists, and release the documents they make valid.
 
-    Days that were loaded before are passed over. Returns every document, released or held.
+    Days that were loaded before are passed over. Documents are known by their text, so one that is
+    exported again is neither held nor released twice. A held one is replaced by a corrected export
+    with its file and number, whereas an edit of a released one only goes to ``amendments``.
+    Returns every document of all runs, released or held.
     """
     spark = segments.sparkSession
-    run = storage.count_matches(spark, f"{folder}/finished/*")
-
-    def stored(name: str, schema: StructType, runs: int) -> DataFrame:
-        paths = (f"{folder}/{name}/batch={number}" for number in range(runs))
-        return spark.read.schema(schema).parquet(*paths)
-
-    def own(name: str) -> str:
-        return f"{folder}/{name}/batch={run}"
-
-    def still_held(runs: int) -> DataFrame:
-        released = stored("released", _RELEASED, runs).select(*DOCUMENT)
-        return lookup(segments.dropna(subset="header_pos"), released, DOCUMENT, "left_anti")
-
-    with short_lived_scratch(spark):
-        fresh = first_deliveries(entries, "exported_on", f"{folder}/reloads", run)
-        fresh.write.parquet(own("names"), mode="overwrite")
-        masters, waiting = stored("names", TABLES["book_masters"], run + 1), still_held(run)
-        dates = materialize(holds.release_dates(waiting, masters), "release-dates")
-        checked = materialize(holds.check_at_release(waiting, dates, masters, accounts), "checked")
-        records = document_totals(checked).join(dates, DOCUMENT).select(*_RELEASED.names)
-        bodies = document_bodies(checked, accounts).select("body")
-        run_together(
-            spark,
-            lambda: records.write.parquet(own("released"), mode="overwrite"),
-            lambda: bodies.write.mode("overwrite").text(own("documents")),
-        )
-        held = headers_with_reasons(check_rows(still_held(run + 1), masters, accounts))
-        held.write.parquet(f"{folder}/held", mode="overwrite")
-    storage.touch(spark, f"{folder}/finished/{run}")
-    held = spark.read.schema(held.schema).parquet(f"{folder}/held")
-    return stored("released", _RELEASED, run + 1).unionByName(held, allowMissingColumns=True)
+    run = _Run(spark, folder, storage.count_matches(spark, f"{folder}/finished/*"))
+    with working_space(spark, "holds") as keep:
+        fresh = first_deliveries(entries, "exported_on", f"{folder}/reloads", run.number)
+        fresh.write.parquet(run.own("names"), mode="overwrite")
+        masters = run.stored("names", TABLES["book_masters"], with_own=True)
+
+        offered = materialize(identify(segments), "offered")
+        edited = _note_edits(run, offered)
+        documents, rows = _waiting(run, offered.join(edited, KEY, "left_anti"), segments)
+        _release(run, documents, rows, masters, accounts)
+        released = run.stored("released", _RELEASED, with_own=True)
+        held = _hold(run, documents.join(released, KEY, "left_anti"), rows, masters, accounts)
+
+        now = F.coalesce("edit_of", KEY).alias(KEY), F.struct(*DOCUMENT).alias("now")
+        placed = released.join(offered.join(edited, KEY, "left").select(*now), KEY, "left")
+        placed = placed.withColumns({name: F.coalesce(f"now.{name}", name) for name in DOCUMENT})
+        shown = placed.select(*DOCUMENT, *NUMBER, "released_on", "party_id", "total")
+        everything = keep(shown.unionByName(held, allowMissingColumns=True))
+    storage.touch(spark, f"{folder}/finished/{run.number}")
+    return everything
+
+
+def _note_edits(run: _Run, offered: DataFrame) -> DataFrame:
+    """Find the edits of released documents, and record them as amendments."""
+    released = run.stored("released", _RELEASED)
+    not_held = offered.join(run.left_waiting("documents", IDENTITY), KEY, "left_anti")
+    edited = materialize(edits(not_held, released), "edits")
+    originals = as_created(released, F.col(KEY).alias("edit_of"))
+    amended = offered.join(edited, KEY).join(originals, "edit_of")
+    record_amendments(amended, f"{run.folder}/amendments")
+    return edited
+
+
+def _waiting(run: _Run, offered: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that are not released yet, and their rows.
+
+    Documents of different exports may have the same place, so until a document is released, its
+    rows carry its key instead of their file's name.
+    """
+    arriving = offered.join(run.stored("released", _RELEASED), KEY, "left_anti")
+    held = run.left_waiting("documents", IDENTITY)
+    replaced = edits(arriving, held, NUMBER).select("edit_of").union(offered.select(KEY))
+    carried = held.join(replaced.toDF(KEY), KEY, "left_anti").withColumn("carried", F.lit(True))
+    documents = materialize(carried.unionByName(arriving, allowMissingColumns=True), "waiting")
+
+    arrived = documents.where(F.isnull("carried")).select(*DOCUMENT, KEY)
+    new_rows = lookup(segments, arrived, DOCUMENT, "inner").withColumn("source_file", F.col(KEY))
+    old_rows = _rows_of(documents.where("carried"), run.left_waiting("rows", segments.schema))
+    rows = materialize(old_rows.unionByName(new_rows.drop(KEY)), "waiting-rows")
+    return documents.select(*IDENTITY.names), rows
+
+
+def _rows_of(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    return lookup(rows, documents.select(KEY).toDF("source_file"), ["source_file"], "left_semi")
+
+
+def _release(
+    run: _Run, documents: DataFrame, rows: DataFrame, masters: DataFrame, accounts: Accounts
+) -> None:
+    dates = materialize(holds.release_dates(rows, masters), "release-dates")
+    checked = materialize(holds.check_at_release(rows, dates, masters, accounts), "checked")
+    valid = gather_documents(checked).join(dates, DOCUMENT).drop("header_pos")
+    valid = documents.join(valid.withColumnRenamed("source_file", KEY), KEY)
+    fields = *IDENTITY.names, "released_on", "header.party_id", json_body(accounts)
+    valid = materialize(valid.select(*fields), "valid")
+    run_together(
+        run.spark,
+        lambda: valid.drop("body").write.parquet(run.own("released"), mode="overwrite"),
+        lambda: valid.select("body").write.mode("overwrite").text(run.own("documents")),
+    )
+
+
+def _hold(
+    run: _Run, documents: DataFrame, rows: DataFrame, masters: DataFrame, accounts: Accounts
+) -> DataFrame:
+    """Hand these documents on to the next run, and list why each is held."""
+    rows = materialize(_rows_of(documents, rows), "held-rows")
+    reasons = rejects(check_rows(rows, masters, accounts)).withColumnRenamed("source_file", KEY)
+    held = documents.join(reasons, KEY, "left").select(*DOCUMENT, *NUMBER, "reason")
+    run_together(
+        run.spark,
+        lambda: run.hand_on("documents", documents),
+        lambda: run.hand_on("rows", rows),
+        lambda: held.write.parquet(f"{run.folder}/held", mode="overwrite"),
+    )
+    return run.spark.read.schema(held.schema).parquet(f"{run.folder}/held")
 
 
 def release_held_documents(

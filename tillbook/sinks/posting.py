@@ -1,146 +1,114 @@
-"""Sends documents to the accounting service and keeps a journal of the outcomes.
+"""Decides which documents the accounting service still lacks, and sends those.
 
-Documents go out in waves, and each wave's outcomes are stored before the next begins. A run that
-is started again sends only what has no stored outcome. A task that is lost in the middle of a wave
-sends its documents again, under the same request keys.
-
-A document is known by its file and its content, not by its row, so a ledger may be corrected and
-exported again. A document whose own content changed counts as a new one.
+Documents are rows of ``identity.identify`` with a ``body``. They are known by their ledger text, so
+a ledger may be exported again, moved or renamed, and the name lists reloaded, without anything
+being sent twice. A refusal or an error from the sender is that document's outcome and stops
+nothing. A run that is started again goes on from the outcomes in its journal.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-import time
-from collections.abc import Iterator
-from dataclasses import dataclass
-from http import HTTPStatus
-
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook import storage
 from tillbook.functions.measures import or_zero
-from tillbook.operators.ledger.attempts import is_accepted
+from tillbook.operators.ledger.identity import KEY, VOUCHER, as_created, digest_of, edits
 from tillbook.operators.ledger.validation import DOCUMENT
-from tillbook.operators.relational import last_per_key
-from tillbook.sinks.senders import Request, Sender
+from tillbook.operators.relational import first_per_key, lookup
+from tillbook.sinks.journal import Journal
+from tillbook.sinks.pacing import Pace
+from tillbook.sinks.senders import Sender
 from tillbook.workspace import materialize
 
-# Executors get this module's functions with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_IDENTITY = [*DOCUMENT, "doc_kind", "doc_number"]
-_OUTCOME_SCHEMA = (
-    "source_file string, header_pos long, doc_kind string, doc_number string, "
-    "request_key string, attempt int, http_status int, response_body string"
-)
+CREATED, REFUSED, UNCHANGED, AMENDED = "created", "refused", "unchanged", "amended"
 
+_TURNS_GROWTH = 16
 
-@dataclass(frozen=True)
-class Pace:
-    """How hard a run may press the service.
-
-    Attributes:
-        pause: Seconds between any two requests of the whole job. Requests are then made one at a
-            time, in waves that each take about ``wave_seconds``.
-        connections: The most requests in flight when there is no pause; by default one per core.
-        wave_size: About how many documents a wave has when there is no pause.
-        min_waves: Store outcomes at least this often, however few documents there are.
-        retries: How often to repeat a request at once, if it gets no reply, is throttled or meets
-            an error of the service.
-    """
-
-    pause: float = 0
-    connections: int | None = None
-    wave_size: int = 100_000
-    wave_seconds: float = 600
-    min_waves: int = 1
-    retries: int = 0
 
-    def waves(self, documents: int) -> int:
-        size = max(self.wave_seconds / self.pause, 1) if self.pause else self.wave_size
-        return min(max(math.ceil(documents / size), self.min_waves), documents)
+def _due(documents: DataFrame, retry_failed: bool) -> DataFrame:
+    unsent = F.col("ok").isNull() | (F.lit(retry_failed) & ~F.col("ok"))
+    return documents.where(unsent).withColumn("attempt", or_zero("attempt") + 1)
 
 
-def read_outcomes(spark: SparkSession, journal: str) -> DataFrame:
-    """The latest stored outcome of every document sent so far. Reading them sends nothing."""
-    storage.make_folder(spark, journal)
-    attempts = spark.read.schema(_OUTCOME_SCHEMA).parquet(journal)
-    return last_per_key(attempts, ["request_key"], ["attempt"]).withColumn("ok", is_accepted())
+def post(
+    documents: DataFrame,
+    sender: Sender,
+    journal_dir: str,
+    pace: Pace = Pace(),
+    max_waves: int | None = None,
+    retry_failed: bool = False,
+) -> DataFrame:
+    """Send each document that has no outcome yet, even if its number repeats; return all outcomes.
 
+    An edit of an accepted document is not sent. It gets that document's outcome, and its place,
+    total and content as by ``as_created``. ``max_waves`` ends the run early, leaving the rest for
+    the next one. ``retry_failed`` also sends the documents whose latest outcome is a failure.
+    """
+    journal = Journal(documents.sparkSession, journal_dir)
+    documents, accepted = materialize(documents, "documents"), journal.accepted()
+    originals = as_created(accepted, F.col(KEY).alias("edit_of"))
+    edited = materialize(edits(documents, accepted).join(originals, "edit_of"), "edits")
+    own = documents.join(edited, KEY, "left_anti").join(journal.outcomes(), KEY, "left")
+    journal.send(_due(own, retry_failed), sender, pace, max_waves=max_waves)
 
-def _with_request_keys(documents: DataFrame) -> DataFrame:
-    """Equal documents of one file are told apart by how many such come before them."""
-    alike = ["source_file", "doc_kind", "content"]
-    occurrence = F.row_number().over(Window.partitionBy(*alike).orderBy("header_pos"))
-    key = F.sha2(F.to_json(F.struct(*alike, occurrence.alias("occurrence"))), 256)
-    hashed = documents.withColumn("content", F.sha2("body", 256))
-    return hashed.select(*_IDENTITY, key.alias("request_key"), "body")
+    keyed = documents.drop("body").join(edited, KEY, "left")
+    keyed = keyed.withColumn("request_key", F.coalesce("edit_of", KEY))
+    return keyed.join(journal.outcomes().withColumnRenamed(KEY, "request_key"), "request_key")
 
 
-def post(
+def sync(
     documents: DataFrame,
     sender: Sender,
-    journal: str,
+    journal_dir: str,
     pace: Pace = Pace(),
-    max_waves: int | None = None,
     retry_failed: bool = False,
 ) -> DataFrame:
-    """Send each of ``document_bodies`` that has no outcome in ``journal``; return their outcomes.
+    """Create each voucher once; return every document with its ``action``.
 
-    A refusal or an error from the sender is that document's outcome and stops nothing.
-    ``max_waves`` ends the run early, leaving the rest for the next one. ``retry_failed`` also
-    sends the documents whose latest outcome is a failure.
+    A voucher's documents are sent in the order of their places, and are ``REFUSED`` until one is
+    ``CREATED``. All others, of this run or any later one, are not sent. They are ``UNCHANGED`` or
+    ``AMENDED`` by their content, and have the created one's columns as by ``as_created``. A
+    document without a number is a voucher of its own.
     """
-    spark = documents.sparkSession
-    keyed = materialize(_with_request_keys(documents), "keyed-documents")
-    earlier = read_outcomes(spark, journal).select("request_key", "attempt", "ok")
-    outbox = (
-        keyed.join(earlier, "request_key", "left")
-        .where(F.col("ok").isNull() | (F.lit(retry_failed) & ~F.col("ok")))
-        .withColumn("attempt", or_zero("attempt") + 1)
+    journal = Journal(documents.sparkSession, journal_dir)
+    documents = materialize(_with_voucher(documents), "documents")
+    due = _due(_standing(documents, journal).where(F.isnull("created_pos")), retry_failed)
+    # The first few documents nearly always settle a voucher, so one that was exported countless
+    # times never brings them all to one task.
+    turn = F.row_number().over(Window.partitionBy("voucher").orderBy(*DOCUMENT))
+    turns = _TURNS_GROWTH
+    while not (due := materialize(due, "due")).isEmpty():
+        first = due.withColumn("turn", turn).where(F.col("turn") <= turns)
+        journal.send(first, sender, pace, one_of="voucher")
+        unsettled = lookup(due, _created(journal).select("voucher"), ["voucher"], "left_anti")
+        due, turns = unsettled.join(first, DOCUMENT, "left_anti"), turns * _TURNS_GROWTH
+
+    is_refused = F.col("ok").eqNullSafe(False)
+    is_first = F.expr("source_file = created_file AND header_pos = created_pos")
+    action = (
+        F.when(is_refused, REFUSED)
+        .when(F.col("ok") & is_first, CREATED)
+        .when(F.col("content") == F.col("created_content"), UNCHANGED)
+        .otherwise(AMENDED)
     )
-    outbox = materialize(outbox.select(*_IDENTITY, "request_key", "attempt", "body"), "outbox")
-    waves = pace.waves(outbox.count())
-    outbox = outbox.withColumn("wave", F.pmod(F.xxhash64("request_key"), F.lit(max(waves, 1))))
-    if waves > 2:
-        outbox = materialize(outbox.hint("rebalance", "wave"), "outbox", partition_by="wave")
-
-    connections = 1 if pace.pause else pace.connections or spark.sparkContext.defaultParallelism
-    for wave in range(waves)[:max_waves]:
-        due = outbox.where(F.col("wave") == wave).repartition(connections, "request_key")
-        _send_all(due.drop("wave"), sender, pace).write.parquet(journal, mode="append")
-    return keyed.drop("body").join(read_outcomes(spark, journal).drop(*_IDENTITY), "request_key")
-
-
-def _send_all(due: DataFrame, sender: Sender, pace: Pace) -> DataFrame:
-    def attempt(request: Request) -> tuple[int | None, str]:
-        if pace.pause:
-            time.sleep(pace.pause)
-        try:
-            status, reply = sender(request)
-            return int(status), str(reply)
-        except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
-
-    def deliver(request: Request) -> tuple[int | None, str]:
-        for _ in range(pace.retries + 1):
-            status, reply = attempt(request)
-            if status is not None and status != HTTPStatus.TOO_MANY_REQUESTS and status < 500:
-                break
-        return status, reply
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fields = (batch[name].to_pylist() for name in ("request_key", "doc_kind", "body"))
-            replies = [deliver(Request(*request)) for request in zip(*fields)]
-            statuses = pa.array([status for status, _ in replies], pa.int32())
-            texts = pa.array([text for _, text in replies], pa.string())
-            sent = batch.drop_columns("body")
-            yield sent.append_column("http_status", statuses).append_column("response_body", texts)
-
-    return due.mapInArrow(send, _OUTCOME_SCHEMA)
+    judged = _standing(documents.drop("body"), journal).withColumn("action", action)
+    shown = {name: ~is_refused for name in judged.columns if name.startswith("created_")}
+    shown["http_status"] = F.col("action").isin(CREATED, REFUSED)
+    return judged.withColumns({name: F.when(test, F.col(name)) for name, test in shown.items()})
+
+
+def _with_voucher(documents: DataFrame) -> DataFrame:
+    numbered = F.when(F.col("doc_number").isNotNull(), digest_of(*VOUCHER))
+    return documents.withColumn("voucher", F.coalesce(numbered, KEY))
+
+
+def _created(journal: Journal) -> DataFrame:
+    originals = as_created(_with_voucher(journal.accepted()), "voucher")
+    return first_per_key(originals, ["voucher"], ["created_file", "created_pos"])
+
+
+def _standing(documents: DataFrame, journal: Journal) -> DataFrame:
+    """Each document with its own outcome, if it was sent, and its voucher's created document."""
+    itself = [*DOCUMENT, "digest"]
+    tried = documents.join(journal.outcomes(itself), itself, "left")
+    return lookup(tried, _created(journal), ["voucher"])

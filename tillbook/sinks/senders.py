@@ -1,7 +1,7 @@
 """Ways to hand a document to the accounting service.
 
-A sender is any picklable callable from a :class:`Request` to a status and a reply text. It runs on
-the executors.
+A sender is any picklable callable from a :class:`Request` to a status and a reply text. As a third
+value it may give the seconds that the service asks it to wait. It runs on the executors.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ class Request(NamedTuple):
     body: str
 
 
-Sender = Callable[[Request], tuple[int, str]]
+Reply = tuple[int, str] | tuple[int, str, float]
+Sender = Callable[[Request], Reply]
 
 
 def http_sender(
@@ -38,7 +39,7 @@ def http_sender(
 ) -> Sender:
     """POST each document to the address for its kind. Credentials go in ``headers``."""
 
-    def send(request: Request) -> tuple[int, str]:
+    def send(request: Request) -> Reply:
         post = urllib.request.Request(addresses[request.doc_kind], request.body.encode())
         own_headers = {"Content-Type": "application/json", "Idempotency-Key": request.key}
         for name, value in {**own_headers, **headers}.items():
@@ -48,12 +49,14 @@ def http_sender(
         except urllib.error.HTTPError as refusal:
             reply = refusal
         with reply:
-            return reply.status, reply.read().decode(errors="replace")
+            answer = reply.status, reply.read().decode(errors="replace")
+        wait = reply.headers.get("Retry-After", "")
+        return (*answer, int(wait)) if wait.isdecimal() else answer
 
     return send
 
 
-def rehearse(request: Request) -> tuple[int, str]:
+def rehearse(request: Request) -> Reply:
     """A dry run: answer as the service's basic checks would, without sending anything."""
     document = json.loads(request.body, parse_float=Decimal)
     if all(document.get(field) is None for field in NUMBER_FIELDS):

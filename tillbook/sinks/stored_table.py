@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -154,3 +154,15 @@ def first_deliveries(rows: DataFrame, unit: str, folder: str, batch_id: int) ->
     own_folder = f"{folder}/batch={batch_id}"
     fresh.write.parquet(own_folder, mode="overwrite")
     return lookup(rows, spark.read.schema(offered.schema).parquet(own_folder), [unit], "left_semi")
+
+
+def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What :func:`append_new` has stored under ``path``, if anything."""
+    storage.make_folder(spark, path)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
+def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Add the rows whose non-null keys ``path`` lacks. Doing so again, or after a stop, is safe."""
+    stored = read_appended(rows.sparkSession, path, rows.select(*keys).schema)
+    rows.join(stored, list(keys), "left_anti").select(rows.columns).write.parquet(path, "append")

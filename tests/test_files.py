@@ -13,11 +13,13 @@ from tests.odd_tables import zipped
 from tillbook.plans.inputs import Tables
 from tillbook.plans.intake import landed
 from tillbook.plans.intake.folders import landing_folder_audit
-from tillbook.plans.intake.imports import import_table
+from tillbook.plans.intake.imports import import_back_office, import_table
+from tillbook.schemas import TABLES
 from tillbook.sinks.files import restore_files
 from tillbook.sinks.reports import publish_month, read_published, write_report
 from tillbook.sources.archives import unzip
-from tillbook.sources.files import FileSet, scan_bytes, scan_lines
+from tillbook.sources.files import FileSet, scan_text
+from tillbook.sources.listing import list_files, read_text
 from tillbook.sources.tables import read_table
 
 
@@ -38,7 +40,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, configure, tmp
         for name in ("unix", "windows")
         for position, line in enumerate(lines, 1)
     ]
-    assert values(scan_lines(spark, str(tmp_path), FileSet("*", "*.csv"))) == expected
+    assert values(scan_text(spark, str(tmp_path), FileSet("*", "*.csv")).lines) == expected
 
 
 @pytest.mark.parametrize("block_bytes", [1, 50, 1 << 20])
@@ -46,7 +48,7 @@ def test_line_numbers_do_not_depend_on_how_archives_are_inflated(spark, block_by
     lines = ["" if n % 4 < 2 else "ज़" * n for n in range(60)]
     content = zipped(dump="".join(f"{line}\r\n" for line in lines).encode("utf-8-sig"))
     archives = spark.createDataFrame([("a.zip", content)], ["file_path", "file_bytes"])
-    found = unzip(archives, block_bytes).lines
+    found = unzip(archives, block_bytes).text.lines
     assert values(found, "row_pos", "line_text") == list(enumerate(lines, 1))
 
 
@@ -178,6 +180,26 @@ def test_csv_exports_become_input_tables(spark, tmp_path, table, files, columns,
     assert values(read_table(spark, str(tmp_path), table, verify=True), *columns) == expected
 
 
+def test_back_office_files_count_once_and_a_corrected_one_replaces_its_rows(spark, tmp_path):
+    put(tmp_path, "in/names/item/all.csv", b'007,"Soap\n5"\nno name\n')
+    put(tmp_path, "in/stock/1.csv", b"title\nStock,Class\n3,Shelf\n3,Shelf\n")
+    for day, debit in ((1, b"5"), (2, b"6")):
+        put(tmp_path, "in/register/a.csv", b"Debit,Vch No.,\n%b,7,note\n1,2,3,4" % debit)
+        imported = import_back_office(
+            spark, str(tmp_path), f"{tmp_path}/in", date(2023, 6, day), 0, stock_preamble=1
+        )
+    assert values(imported, "file_kind", "origin", "row_no", "entry_value", "debit", "stock") == [
+        ("names", "item", 1, "007", None, None),
+        ("register", "a.csv", 1, None, 6, None),
+        *[("stock", None, None, None, None, 3)] * 2,
+    ]
+    sheets = Tables(spark, str(tmp_path))["voucher_sheets"]
+    assert sheets.columns == TABLES["voucher_sheets"].names and sheets.first().unnamed_2 == "note"
+    for table, file in (("book_masters", "item/all.csv"), ("voucher_sheets", "a.csv")):
+        set_aside = spark.read.parquet(f"{tmp_path}/quarantine/{table}_lines")
+        assert values(set_aside, "source_file", "row_pos") == [(file, 3)]
+
+
 def test_any_text_survives_a_report(spark, tmp_path):
     letters = ["a", " ", ",", '"', "\\", "\n", "\r", "#", "\t", "\0"]
     texts = [None, *("".join(p) for n in range(4) for p in itertools.product(letters, repeat=n))]
@@ -206,8 +228,9 @@ def test_publishing_replaces_one_month_and_only_on_success(spark, tmp_path):
 
 def test_any_archived_path_is_restored_inside_the_folder_and_read_back(spark, tmp_path):
     paths = ["s/../../outside", "_s/_hidden.csv", "s/.hidden", "s/at 10:30.csv", "s/[1]{a}*%20+"]
-    files = [(path, path.encode()) for path in paths]
-    restore_files(spark.createDataFrame(files, ["file_path", "file_bytes"]), f"{tmp_path}/landing")
+    files, root = [(path, path.encode()) for path in paths], f"{tmp_path}/landing"
+    restored = restore_files(spark.createDataFrame(files, ["file_path", "file_bytes"]), root)
     assert [child.name for child in tmp_path.iterdir()] == ["landing"]
-    restored = scan_bytes(spark, f"{tmp_path}/landing", FileSet("*", nested=True))
-    assert_same_rows(restored.drop("arrived_at"), files)
+    scanned = scan_text(spark, root, FileSet("*", nested=True))
+    for text in (scanned, read_text(restored), read_text(list_files(spark, root))):
+        assert_same_rows(text.lines, [(path, 1, path) for path in paths])

@@ -160,8 +160,9 @@ def test_every_file_is_accounted_for(result, data, dumps):
         assert (kind, status, n_rows) == expected.get(path, otherwise)
 
 
-@runs(folders.monthly_sales_import)
-def test_each_month_holds_the_clean_lines_of_its_best_file(result, data, details):
+@pytest.fixture
+def best_files(data, details):
+    """The site and month of each file that counts, and the raw lines of those files."""
     chosen = {(dump.site, dump.month): dump.path for dump in details}
     for (path,) in database(data).execute("SELECT file_path FROM landing_files").fetchall():
         if name := re.fullmatch(r"([^/]+)/history/WS_([A-Z][a-z]{2}_\d{4})_Detail\.csv", path):
@@ -170,8 +171,33 @@ def test_each_month_holds_the_clean_lines_of_its_best_file(result, data, details
     months = {path: month for month, path in chosen.items()}
     rows = [dict(zip(TABLES["sales_detail"].names, row)) for row in stated(data, "scan_report_csv")]
     rows += [row for dump in details for row in dump.rows]
+    return months, [row for row in rows if row["source_file"] in months]
+
+
+@runs(folders.monthly_sales_import)
+def test_each_month_holds_the_clean_lines_of_its_best_file(result, data, best_files):
+    months, rows = best_files
     lines = stated(data, "clean_sales_lines", sales_detail=rows)
-    assert_same_rows(result.rows, [(*months[row[0]], *row) for row in lines if row[0] in months])
+    assert_same_rows(result.rows, [(*months[row[0]], *row) for row in lines])
+
+
+@runs(folders.customer_month_history)
+def test_each_customers_months_come_from_the_best_files(result, data, best_files):
+    visited = """
+        SELECT alternatestorecode, customercode, list(DISTINCT month ORDER BY month)
+        FROM result
+        WHERE billseries = 'SC' AND salesmanname IS NOT NULL AND customercode IS NOT NULL
+        GROUP BY ALL
+    """
+
+    def is_repeat(later: date, months: list[date]) -> bool:
+        return any(1 <= 12 * (later.year - m.year) + later.month - m.month <= 3 for m in months)
+
+    expected = [
+        (*who, months, [m for m in months if is_repeat(m, months)], is_repeat(RUN_DATE, months))
+        for *who, months in stated(data, "clean_lines", visited, sales_detail=best_files[1])
+    ]
+    assert_same_rows(result.rows, expected)
 
 
 @runs(landed.landed_documents)

@@ -57,7 +57,8 @@ def test_compaction_rewrites_only_the_days_that_changed(spark, tmp_path, monkeyp
     before = files_under(tmp_path / "product_totals/rows")
     totals = merge_product_totals(exports(spark, "june"), str(tmp_path))
     assert lines_per_month(totals) == {3: 1, 4: 2, 5: 1, 6: 1}
-    assert {path.parent.name for path in before & files_under(tmp_path)} == {"part=2023-03-01"}
+    written = files_under(tmp_path / "product_totals/rows") - before
+    assert {path.parents[1].name for path in written} == {"part=2023-04-01", "part=2023-05-01"}
 
 
 def stop_before_marking(patch, moment):
@@ -139,7 +140,7 @@ def test_a_later_run_leaves_a_corrected_month_alone(spark, tmp_path):
 def test_a_backfill_leaves_finished_months_alone(spark, odd_data, tmp_path):
     salespeople.publish_scorecards(Tables(spark, odd_data), [date(2023, 2, 1)], str(tmp_path))
     february = files_under(tmp_path / "monthly/scorecard")
-    assert {path.parent.name for path in february} == {"report_month=2"}
+    assert {path.parents[1].name for path in february} == {"report_month=2"}
     totals = salespeople.scorecard_backfill(spark, odd_data, output_dir=str(tmp_path))
     assert_same_rows(totals, stated(odd_data, "scorecard_backfill"))
     assert february < files_under(tmp_path / "monthly/scorecard")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 import threading
 import time
 from datetime import date
@@ -12,23 +13,28 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import values
+from tests.helpers import assert_same_rows, stated, values
 from tests.odd_tables import zipped
 from tillbook import storage, workspace
 from tillbook.operators.ledger.layouts import PURCHASES
 from tillbook.operators.ledger.segments import segment
 from tillbook.operators.relational import lookup, pick
 from tillbook.plans.inputs import REPORT_PERIOD, Tables
-from tillbook.plans.intake.facts import clean_sales_lines
+from tillbook.plans.intake.facts import bucket_bills, clean_sales_lines
 from tillbook.plans.intake.landed import restore_landing
 from tillbook.plans.ledger.controls import party_balances
 from tillbook.plans.ledger.conversion import purchase_bills
-from tillbook.plans.reports.salespeople import minmax_sales, offer_sales, scorecard
+from tillbook.plans.reports.salespeople import (
+    minmax_sales,
+    new_customer_sales,
+    offer_sales,
+    scorecard,
+)
 from tillbook.schemas import POLICY_COLUMNS
 from tillbook.sources import landing
 from tillbook.sources.archives import unzip
 from tillbook.sources.csv_lines import parse_headed
-from tillbook.sources.files import FileSet, scan_lines
+from tillbook.sources.files import FileSet, scan_text
 
 
 @pytest.fixture(autouse=True)
@@ -65,8 +71,8 @@ def test_ledger_rows_are_shuffled_by_block_and_without_their_cells(spark, odd_da
 
 def test_paths_are_decoded_per_file_and_lines_are_split_once(spark, tmp_path):
     (tmp_path / "policy.csv").write_text("StoreCode,MinStock\n1,2\n")
-    lines = scan_lines(spark, str(tmp_path.parent), FileSet(tmp_path.name))
-    rows = parse_headed(lines, POLICY_COLUMNS).rows.where("storecode > 0 AND minstock > 0")
+    records = scan_text(spark, str(tmp_path.parent), FileSet(tmp_path.name)).records()
+    rows = parse_headed(records, POLICY_COLUMNS).rows.where("storecode > 0 AND minstock > 0")
     filters = re.findall(r" Filter .*", plan(rows))
     assert filters and not any(re.search("decode|split\\(|lambda", one) for one in filters)
 
@@ -74,7 +80,8 @@ def test_paths_are_decoded_per_file_and_lines_are_split_once(spark, tmp_path):
 def test_a_large_archive_is_parsed_by_many_tasks(spark):
     content = zipped(dump=b"a line\n" * 10_000)
     archive = spark.createDataFrame([("a.zip", content)], ["file_path", "file_bytes"]).coalesce(1)
-    tasks = unzip(archive, block_bytes=100).lines.select(F.spark_partition_id()).distinct().count()
+    lines = unzip(archive, block_bytes=100).text.lines
+    tasks = lines.select(F.spark_partition_id()).distinct().count()
     assert tasks >= spark.sparkContext.defaultParallelism // 2
 
 
@@ -155,6 +162,28 @@ def test_the_scorecard_reads_the_exports_twice(spark, odd_data, written_plans):
     assert len(scans([*written_plans, result], "sales_detail")) == 2
 
 
+def below_bill_join(text: str) -> str:
+    return text[re.search(r"Join \[storecode#\d+L, billdate#\d+, billnumber#", text).start() :]
+
+
+def test_bucketed_lines_meet_their_headers_without_an_exchange(
+    spark, configure, odd_data, tmp_path, written_plans
+):
+    data = str(shutil.copytree(odd_data, tmp_path / "it's data"))
+    bucket_bills(spark, data, buckets=3, output_dir=data)
+    in_may = "FROM result WHERE strftime(billdate, '%Y-%m') = '2023-05'"
+    assert_same_rows(scorecard(spark, data), stated(odd_data, "scorecard", in_may))
+    (new_lines,) = [text for text in written_plans if "bill_headers.parquet" in text]
+    below = below_bill_join(new_lines)
+    assert "sales_lines.parquet" in below and "hashpartitioning(storecode" not in below
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    report = new_customer_sales(spark, data)
+    assert "Exchange" not in below_bill_join(plan(report))
+    assert "Exchange" in below_bill_join(plan(new_customer_sales(spark, odd_data)))
+    assert_same_rows(report, stated(odd_data, "new_customer_sales"))
+
+
 def test_lines_are_summed_before_they_meet_the_policy(spark, configure, odd_data):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     text = plan(minmax_sales(spark, odd_data))
@@ -163,7 +192,7 @@ def test_lines_are_summed_before_they_meet_the_policy(spark, configure, odd_data
 
 def test_only_the_months_asked_for_are_restored(spark, sample_data):
     april = landing.history_of([date(2023, 4, 1)])
-    restored = list(storage.walk(spark, restore_landing(Tables(spark, sample_data), april)))
+    restored = list(storage.walk(spark, restore_landing(Tables(spark, sample_data), april)[0]))
     assert restored and all(file.path.endswith("WS_Apr_2023_Detail.csv") for file in restored)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillbook.plans.insights import dashboards, models
 from tillbook.plans.intake import audits, facts, folders, landed
 from tillbook.plans.ledger import controls, conversion, names, posting, release
-from tillbook.plans.reports import daily, salespeople, stores
+from tillbook.plans.reports import daily, salespeople, stores, versioned
 from tillbook.plans.stock import inventory
 from tillbook.plans.streams import replays
 
@@ -33,7 +33,7 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Job]:
 
 AREAS = {
     "intake": _jobs_of(landed, folders, facts, audits),
-    "reports": _jobs_of(daily, salespeople, stores),
+    "reports": _jobs_of(daily, salespeople, stores, versioned),
     "stock": _jobs_of(inventory),
     "insights": _jobs_of(dashboards, models),
     "ledger": _jobs_of(conversion, controls, names, posting, release),

@@ -13,7 +13,7 @@ from tillbook.catalog import JOBS
 from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
 from tillbook.periods import Period
 from tillbook.plans.inputs import Tables
-from tillbook.plans.intake.imports import import_table
+from tillbook.plans.intake.imports import import_back_office, import_table, read_csv_folder
 from tillbook.plans.reports.daily import ALL_REPORTS
 from tillbook.session import build_session
 from tillbook.sinks.pacing import Pace
@@ -77,6 +77,8 @@ _OPTIONS = {
     "skip": {"type": int, "help": "lines to skip at the top of each file"},
     "width": {"type": int, "help": "cells to keep of each line"},
     "rows": {"type": int, "help": "rows to show"},
+    "factor": {"type": int, "help": "how many times off the usual a price must be"},
+    "buckets": {"type": int, "help": "hash buckets to store each month in"},
     "batches": {"type": int, "help": "batches to load the input in"},
     "deliveries": {"type": int, "help": "deliveries to stream the input in"},
 }
@@ -106,6 +108,8 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = f"--{parameter.replace('_', '-')}"
                 command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS[parameter])
     _add_import(commands.add_parser("import", help="Add CSV exports to an input table."))
+    _add_back_office(commands.add_parser("back_office", help="Import names, registers and stock."))
+    _add_records(commands.add_parser("records", help="Read any CSV files as numbered records."))
     return parser
 
 
@@ -140,13 +144,31 @@ def _add_import(command: argparse.ArgumentParser) -> None:
     command.add_argument("--preamble", **_OPTIONS["preamble"])
 
 
+def _add_back_office(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="the folder of the input tables")
+    command.add_argument("csv_dir", help="the folder that holds names, register and stock")
+    command.add_argument("--exported-on", required=True, help="the date of the name lists", **_DAY)
+    for flag in ("--register-preamble", "--stock-preamble"):
+        command.add_argument(flag, default=argparse.SUPPRESS, **_OPTIONS["preamble"])
+
+
+def _add_records(command: argparse.ArgumentParser) -> None:
+    command.add_argument("csv_dir", help="the folder of the CSV files")
+    command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet")
+    command.add_argument("--output-dir", **_OPTIONS["output_dir"])
+    command.add_argument("--width", **_OPTIONS["width"])
+    command.add_argument("--preamble", default=0, **_OPTIONS["preamble"])
+    command.add_argument("--header", nargs="+", metavar="TITLE", help="take these headed columns")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save", None)
+    job, save = options.pop("job"), options.pop("save", None)
     if job == "import":
-        result = import_table(Tables(build_session(), data_dir), **options)
+        result = import_table(Tables(build_session(), options.pop("data_dir")), **options)
     else:
-        result = JOBS[job](build_session(), data_dir, **_as_parameters(options))
+        run = (JOBS | {"back_office": import_back_office, "records": read_csv_folder})[job]
+        result = run(build_session(), **_as_parameters(options))
     if save:
         result.write.parquet(save)
     else:

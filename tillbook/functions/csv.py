@@ -10,6 +10,7 @@ from tillbook.functions.text import as_column, blank_to_null
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _QUOTED_START = rf'\A"({_QUOTED_TEXT})"?'
 _COMMA_AND_CELL = f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'
+_OPEN_AT_END = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 
 def _unquote(cell: Column) -> Column:
@@ -25,6 +26,11 @@ def split_cells(line: Column | str) -> Column:
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 
+def ends_in_quotes(line: Column | str) -> Column:
+    """Whether a line that starts a record leaves a quoted cell open."""
+    return as_column(line).contains('"') & as_column(line).rlike(_OPEN_AT_END)
+
+
 def cell_at(cells: Column | str, position: Column | int) -> Column:
     """The cell at a position from 0; null if it is empty or past the end, or the position is."""
     return blank_to_null(F.get(cells, position))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_of
 from tillbook.functions.measures import total_money
-from tillbook.functions.text import blank_to_null
+from tillbook.functions.text import blank_to_null, is_filled
 from tillbook.operators.relational import lookup
 from tillbook.operators.running import BLOCK_ROWS, fill_down
 from tillbook.schemas import MONEY, POSITION
@@ -15,11 +16,14 @@ VOUCHER = ["source_file", "vch_no"]
 LISTED = ["particulars", "vch_type", "debit", "credit", "vch_date"]
 
 
+def _entries(sheets: DataFrame) -> DataFrame:
+    opening_balances = sheets.groupBy("source_file").agg(F.min("row_pos").alias("row_pos"))
+    return lookup(sheets, opening_balances, POSITION, "left_anti")
+
+
 def voucher_rows(sheets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each row with its voucher's number, without opening balances and rows above any number."""
-    opening_balances = sheets.groupBy("source_file").agg(F.min("row_pos").alias("row_pos"))
-    entries = lookup(sheets, opening_balances, POSITION, "left_anti")
-    entries = entries.withColumn("vch_no", blank_to_null("vch_no"))
+    entries = _entries(sheets).withColumn("vch_no", blank_to_null("vch_no"))
     filled = fill_down(entries, ["source_file"], "row_pos", "vch_no", block_rows)
     return filled.where(F.col("vch_no").isNotNull())
 
@@ -41,3 +45,29 @@ def voucher_lists(rows: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("row_pos", *LISTED)))
     vouchers = rows.groupBy(*VOUCHER).agg(F.count("*").alias("n_rows"), ordered.alias("rows"))
     return vouchers.select(*VOUCHER, "n_rows", *(f"rows.{name}" for name in LISTED))
+
+
+def trial_balance(sheets: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Each account's monthly debits and credits, between its balances before and after.
+
+    A row counts in the month of its voucher's first row. Vouchers without a date come last.
+    """
+    head = F.when(is_filled("vch_no"), F.struct(month_of("vch_date").alias("month")))
+    entries = _entries(sheets).withColumn("head", head)
+    owned = fill_down(entries, ["source_file"], "row_pos", "head", block_rows)
+    movements = (
+        owned.where(F.col("head").isNotNull() & F.coalesce("debit", "credit").isNotNull())
+        .groupBy(blank_to_null("particulars").alias("account"), "head.month")
+        .agg(F.count("*").alias("n_rows"), *(total_money(n).alias(n) for n in ("debit", "credit")))
+    )
+    change = F.col("debit") - F.col("credit")
+    closing = F.sum(change).over(Window.partitionBy("account").orderBy(F.asc_nulls_last("month")))
+    return movements.select(
+        "account",
+        "month",
+        "n_rows",
+        (closing - change).cast(MONEY).alias("opening"),
+        "debit",
+        "credit",
+        closing.cast(MONEY).alias("closing"),
+    )

@@ -68,9 +68,25 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def mark_bucketed(table: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Note on the key columns that the table is stored in so many buckets by them."""
+    for key in keys:
+        table = table.withMetadata(key, {"bucketed_by": sorted(keys), "buckets": buckets})
+    return table
+
+
+def share_buckets(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether both take these keys, unchanged, from tables that are bucketed alike by them."""
+    first, *rest = (df.schema[key].metadata for df in (other, one) for key in keys)
+    return first.get("bucketed_by") == sorted(keys) and all(mark == first for mark in rest)
+
+
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to a table that has at most one row per key, by the strategy of :func:`sized`."""
-    return facts.join(sized(table), list(keys), how)
+    """Join facts to a table that has at most one row per key, by the strategy of :func:`sized`.
+
+    Sides that share their buckets are joined as they lie, with neither broadcast nor shuffle.
+    """
+    return facts.join(table if share_buckets(facts, table, keys) else sized(table), list(keys), how)
 
 
 def screen(facts: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:

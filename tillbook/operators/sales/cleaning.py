@@ -8,12 +8,19 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import clock_hour, is_clock_time, month_of, parse_till_date, within
+from tillbook.functions.dates import (
+    clock_hour,
+    is_clock_time,
+    month_of,
+    parse_date,
+    parse_till_date,
+    within,
+)
 from tillbook.functions.retail import is_known_customer, salesperson, store_number
 from tillbook.functions.text import any_of, is_filled
-from tillbook.operators.relational import first_per_key, keep_parsed
+from tillbook.operators.relational import first_per_key, keep_parsed, lookup
 from tillbook.operators.till_dates import keep_dated
-from tillbook.periods import Period, detail_export_name
+from tillbook.periods import MONTH_NAMES, Period, detail_export_name
 from tillbook.rules import NEW_CUSTOMER, RETURN, SALE, StoreRules
 from tillbook.schemas import POSITION
 
@@ -105,6 +112,13 @@ def from_monthly_exports(rows: DataFrame, months: Iterable[date]) -> DataFrame:
     return rows.where(any_of(F.col("source_file").endswith(detail_export_name(m)) for m in months))
 
 
+def export_month() -> Column:
+    """The month that a row's detail export is named for; null for any other file."""
+    named = rf"WS_((?:{'|'.join(MONTH_NAMES)})_[0-9]{{4}})_Detail\.csv\z"
+    month = F.translate(F.regexp_extract("source_file", named, 1), "_", "-")
+    return parse_date(F.concat(F.lit("1-"), month), "d-MMM-yyyy")
+
+
 def on_time(lines: DataFrame) -> DataFrame:
     """The lines that came in the export of their own month rather than in a later one."""
     own_export = F.date_format("month", "'WS_'MMM'_'yyyy'_Detail.csv'")
@@ -138,6 +152,15 @@ def first_headers(headers: DataFrame) -> DataFrame:
     return first_per_key(headers, BILL, POSITION)
 
 
+def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line of a sale bill with the mark and the amount on its first header, if it has one."""
+    on_header = *BILL, "newcustomertype", F.col("amount").alias("bill_amount")
+    sold = lines.where(F.col("billseries") == SALE)
+    return lookup(sold, first_headers(headers).select(*on_header), BILL).select(
+        *POSITION, *BILL, "customercode", "amount", "newcustomertype", "bill_amount"
+    )
+
+
 def new_customer_bills(headers: DataFrame) -> DataFrame:
     """The keys of the bills whose first header is marked as a new customer's."""
     marked = F.col("newcustomertype") == NEW_CUSTOMER

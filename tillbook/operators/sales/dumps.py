@@ -1,6 +1,6 @@
 """Choosing among, and comparing, the month-to-date snapshots that sites send every day.
 
-``files`` has one row per landed file: ``file_path``, ``arrived_at`` and ``file_bytes``.
+``files`` has one row per landed file: ``file_path``, ``arrived_at``, and its bytes or location.
 """
 
 from __future__ import annotations
@@ -8,53 +8,40 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero, to_cents, to_money
 from tillbook.functions.text import first_folder
-from tillbook.operators.relational import last_per_key, lookup
+from tillbook.operators.relational import lookup
 from tillbook.operators.till_dates import keep_dated
-from tillbook.sources.archives import archive_defect
+from tillbook.sources.archives import with_defects
 from tillbook.sources.landing import ABSTRACT, DETAIL, identify_dumps
 
 SITE_MONTH = ["site", "report_month"]
 NEWER = ["dump_date", "arrived_at", "file_path"]
 
 
-def _last_readable() -> Column:
-    return F.max(F.when(F.col("defect").isNull(), F.struct("arrived_at", "file_path")))
-
-
 def choose_dumps(dumps: DataFrame) -> DataFrame:
     """Per site and kind: how many ``dumps`` there are, and the last to arrive with no defect."""
+    last_readable = F.max(F.when(F.col("defect").isNull(), F.struct("arrived_at", "file_path")))
     return dumps.groupBy("site", "dump_kind").agg(
-        F.count("*").alias("candidates"), _last_readable()["file_path"].alias("file_path")
+        F.count("*").alias("candidates"), last_readable["file_path"].alias("file_path")
     )
 
 
-def flag_chosen(dumps: DataFrame) -> DataFrame:
-    """Mark as ``chosen`` the dumps that :func:`choose_dumps` names."""
-    last = _last_readable().over(Window.partitionBy("site", "dump_kind"))
-    return dumps.withColumn("chosen", last["file_path"] == F.col("file_path"))
-
-
-def superseding(offered: DataFrame, stored: DataFrame, rank: Sequence[str]) -> DataFrame:
-    """The best file offered for each site and month, where it outranks the ``stored`` one."""
-    return last_per_key(outranking(offered, stored, rank), SITE_MONTH, rank)
-
-
-def outranking(offered: DataFrame, stored: DataFrame, rank: Sequence[str]) -> DataFrame:
+def flag_outranking(offered: DataFrame, stored: DataFrame, rank: Sequence[str]) -> DataFrame:
+    """Add whether each file ``outranks`` the ``stored`` one of its site and month, if any."""
     current = stored.select(*SITE_MONTH, F.struct(*rank).alias("current"))
     wins = F.col("current").isNull() | (F.struct(*rank) > F.col("current"))
-    return offered.join(current, SITE_MONTH, "left").where(wins).drop("current")
+    return offered.join(current, SITE_MONTH, "left").withColumn("outranks", wins).drop("current")
 
 
-def drop_status(files: DataFrame, paths: DataFrame, day: date) -> DataFrame:
-    """For every site among ``paths``: the day's dump of each kind, or why there is none."""
+def drop_status(files: DataFrame, day: date) -> DataFrame:
+    """For every site that has ``files``: the day's dump of each kind, or why there is none."""
     todays = identify_dumps(files).where(F.col("dump_date") == day)
-    chosen = choose_dumps(todays.withColumn("defect", archive_defect("file_bytes")))
-    sites = paths.select(first_folder("file_path").alias("site")).dropna().distinct()
+    chosen = choose_dumps(with_defects(todays))
+    sites = files.select(first_folder("file_path").alias("site")).dropna().distinct()
     expected = sites.withColumn("dump_kind", F.explode(F.lit([DETAIL, ABSTRACT])))
     status = (
         F.when(F.col("file_path").isNotNull(), "ok")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import month_index
+from tillbook.functions.dates import date_literal, month_index
 from tillbook.functions.measures import to_cents, to_money, total
 from tillbook.operators.relational import lookup
+from tillbook.operators.sales.months import masked_months, merge_masks, month_masks
 from tillbook.operators.sales.products import with_label_flags, with_product_class
 from tillbook.rules import SALE, RepeatRules
 from tillbook.workspace import materialize
@@ -28,14 +30,18 @@ def visit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def flag_lookback(rows: DataFrame, keys: Sequence[str], months: int, flag: str) -> DataFrame:
+def flag_lookback(
+    rows: DataFrame, keys: Sequence[str], months: int, flag: str, within: DataFrame | None = None
+) -> DataFrame:
     """Add a boolean: does the row's key also occur in the previous ``months`` calendar months?
 
-    Each key's months are gathered into a set, which the calendar bounds, and joined back. A window
-    would instead put all of a busy store's walk-in visits in one task.
+    It is looked for among the rows themselves, or ``within`` other rows of keys and months. Each
+    key's months are gathered into a set, which the calendar bounds, and joined back. A window would
+    instead put all of a busy store's walk-in visits in one task.
     """
     now = month_index("month")
-    seen = rows.groupBy(*keys).agg(F.collect_set(now).alias("_months"))
+    seen = (rows if within is None else within).groupBy(*keys)
+    seen = seen.agg(F.collect_set(now).alias("_months"))
     recent = F.sequence(now - months, now - 1)
     return (
         lookup(rows, seen.where(F.size("_months") > 1), keys)
@@ -57,20 +63,50 @@ def _reportable(flagged: DataFrame, visits: DataFrame, rules: RepeatRules) -> Da
     return lookup(flagged, complete, ["month"], "left_semi")
 
 
-def repeat_customers(lines: DataFrame, labels: DataFrame, rules: RepeatRules = RULES) -> DataFrame:
+def visit_masks(lines: DataFrame) -> DataFrame:
+    """For each file, the months in which each customer bought at each store, as bit masks."""
+    return month_masks(visit_lines(lines), ["source_file", *STORE_CUSTOMER])
+
+
+def month_history(masks: DataFrame, month: date, rules: RepeatRules = RULES) -> DataFrame:
+    """Each store's customers with their ``months`` and those among them that were repeats.
+
+    ``repeat_now`` says whether a visit in ``month`` would be one.
+    """
+
+    def is_repeat(later: Column) -> Column:
+        earliest = F.add_months(later, -rules.lookback_months)
+        return F.exists("months", lambda earlier: (earlier >= earliest) & (earlier < later))
+
+    visited = masked_months(merge_masks(masks, STORE_CUSTOMER), STORE_CUSTOMER)
+    return (
+        visited.groupBy(*STORE_CUSTOMER)
+        .agg(F.sort_array(F.collect_list("month")).alias("months"))
+        .withColumn("repeat_months", F.filter("months", is_repeat))
+        .withColumn("repeat_now", is_repeat(date_literal(month.replace(day=1))))
+    )
+
+
+def repeat_customers(
+    lines: DataFrame, labels: DataFrame, rules: RepeatRules = RULES, masks: DataFrame | None = None
+) -> DataFrame:
     """Each salesperson's daily sales, and the visits, sales and generic sales of repeat customers.
 
-    A visit is one customer with one salesperson on one day, however many bills it took.
+    A visit is one customer with one salesperson on one day, however many bills it took. With the
+    stored ``masks`` of earlier visits, ``lines`` need hold only the months to be reported.
     """
     labelled = with_label_flags(visit_lines(lines), labels, {"is_generic": rules.generic})
     visits = labelled.groupBy(*REPORT_KEY, "customercode").agg(
         total("cents").alias("cents"), total("cents", F.col("is_generic")).alias("generic")
     )
     visits = materialize(visits, "visits")
-    flagged = flag_lookback(visits, STORE_CUSTOMER, rules.lookback_months, "is_repeat")
+    seen = visits.select(*STORE_CUSTOMER, "month")
+    if masks is not None:
+        seen = seen.union(masked_months(masks, STORE_CUSTOMER))
+    flagged = flag_lookback(visits, STORE_CUSTOMER, rules.lookback_months, "is_repeat", seen)
     is_repeat = F.col("is_repeat")
     return (
-        _reportable(flagged, visits, rules)
+        _reportable(flagged, seen, rules)
         .groupBy(*REPORT_KEY)
         .agg(
             to_money(total("cents")).alias("amount"),

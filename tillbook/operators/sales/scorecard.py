@@ -19,7 +19,7 @@ from tillbook.functions.retail import (
     salesperson,
     to_packs,
 )
-from tillbook.operators.relational import flag_members, lookup
+from tillbook.operators.relational import flag_members, lookup, share_buckets
 from tillbook.operators.sales.cleaning import BILL, new_customer_bills, sale_lines
 from tillbook.operators.sales.products import (
     ProductMasters,
@@ -302,16 +302,22 @@ class Prepared(NamedTuple):
 def prepare(
     lines: DataFrame, headers: DataFrame, masters: ProductMasters, rules: ScorecardRules = RULES
 ) -> Prepared:
+    """Lines and headers that lie in matching buckets stay there, to be joined without a shuffle."""
+    in_place = share_buckets(lines, headers, BILL)
+
+    def store(rows: DataFrame, label: str) -> DataFrame:
+        return rows if in_place else materialize(rows, label)
+
     def enrich() -> DataFrame:
         classified = with_product_class(_labelled(lines, masters.labels, rules), masters.chronic)
         flagged = with_multivitamin_flag(classified, masters.multivitamins)
         unused = "billtime", "billhour", "billseries", "salesmanname", "customername", "batch"
-        return materialize(flagged.drop(*unused, "department", "tax"), "enriched-lines")
+        return store(flagged.drop(*unused, "department", "tax"), "enriched-lines")
 
     stored = run_together(
         lines.sparkSession,
         enrich,
-        lambda: materialize(new_customer_bills(headers), "new-bills"),
+        lambda: store(new_customer_bills(headers), "new-bills"),
         lambda: materialize(stocked_products(masters.policy), "stocked-products"),
     )
     return Prepared(*stored)

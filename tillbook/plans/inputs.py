@@ -13,6 +13,7 @@ from tillbook.operators.sales.cleaning import clean_lines, in_period, valid_head
 from tillbook.operators.sales.products import ProductMasters
 from tillbook.operators.stock.levels import shop_batches
 from tillbook.periods import Period, report_month
+from tillbook.sources.buckets import read_stored
 from tillbook.sources.tables import read_table, table_path
 
 # What dated jobs assume unless told otherwise: the day of the run and of the stock count.
@@ -21,11 +22,13 @@ STOCK_DATE = date(2023, 6, 10)
 REPORT_MONTH = report_month(RUN_DATE)
 REPORT_PERIOD = Period.months_until(REPORT_MONTH)
 
-FACT_TABLE = "sales_lines"
+# The clean tables that a data folder may hold, and the exports that each is made from.
+FACT_TABLE, HEADER_TABLE = "sales_lines", "bill_headers"
+_EXPORTS = {FACT_TABLE: "sales_detail", HEADER_TABLE: "sales_abstract"}
 
 
 class StaleFactTable(RuntimeError):
-    """The stored clean lines were made from other exports than the data folder holds now."""
+    """A stored clean table was made from other exports than the data folder holds now."""
 
 
 @dataclass(frozen=True)
@@ -39,25 +42,31 @@ class Tables:
         return read_table(self.spark, self.data_dir, name)
 
     def lines(self, period: Period | None = None) -> DataFrame:
-        """Clean bill lines: from the fact table if the folder has one, else cleaned on the fly.
-
-        A fact table that does not match the exports beside it is refused.
-        """
-        facts = table_path(self.data_dir, FACT_TABLE)
-        if not storage.exists(self.spark, f"{facts}/_SUCCESS"):
+        """Clean bill lines: from the fact table if the folder has one, else cleaned on the fly."""
+        if (stored := self._clean_table(FACT_TABLE)) is None:
             return clean_lines(self["sales_detail"], period)
-        has_exports = storage.exists(self.spark, table_path(self.data_dir, "sales_detail"))
-        if has_exports and not storage.exists(self.spark, f"{facts}/{self.exports_marker()}"):
-            raise StaleFactTable(f"sales_detail has changed; renew {facts} by clean_sales_lines")
-        return in_period(self.spark.read.parquet(facts), period)
-
-    def exports_marker(self) -> str:
-        """A file name that stands for the names, sizes and ages of the raw lines' files."""
-        files = sorted(storage.walk(self.spark, table_path(self.data_dir, "sales_detail")))
-        return f"_made_from_{hashlib.sha256(repr(files).encode()).hexdigest()}"
+        return in_period(stored, period)
 
     def headers(self, period: Period | None = None) -> DataFrame:
-        return valid_headers(self["sales_abstract"], period)
+        """Valid bill headers, likewise."""
+        if (stored := self._clean_table(HEADER_TABLE)) is None:
+            return valid_headers(self["sales_abstract"], period)
+        return in_period(stored, period).drop("month")
+
+    def _clean_table(self, name: str) -> DataFrame | None:
+        """One that does not match the exports beside it is refused."""
+        path = table_path(self.data_dir, name)
+        if not storage.exists(self.spark, f"{path}/_SUCCESS"):
+            return None
+        has_exports = storage.exists(self.spark, table_path(self.data_dir, _EXPORTS[name]))
+        if has_exports and not storage.exists(self.spark, f"{path}/{self.exports_marker(name)}"):
+            raise StaleFactTable(f"{_EXPORTS[name]} has changed; make {path} again")
+        return read_stored(self.spark, path)
+
+    def exports_marker(self, name: str = FACT_TABLE) -> str:
+        """A file name that stands for the names, sizes and ages of a clean table's source files."""
+        files = sorted(storage.walk(self.spark, table_path(self.data_dir, _EXPORTS[name])))
+        return f"_made_from_{hashlib.sha256(repr(files).encode()).hexdigest()}"
 
     def batches(self) -> DataFrame:
         return shop_batches(self["batch_stock"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.sales import audit
+from tillbook.operators.sales import audit, prices
 from tillbook.plans.inputs import Tables
 
 
@@ -32,3 +32,8 @@ def new_customer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each returned line with the sale that it most likely reverses."""
     return audit.trace_returns(Tables(spark, data_dir).lines())
+
+
+def price_outliers(spark: SparkSession, data_dir: str, *, factor: int = 3) -> DataFrame:
+    """The sale lines whose unit price is far from their product's usual price in that month."""
+    return prices.price_outliers(Tables(spark, data_dir)["sales_detail"], factor)

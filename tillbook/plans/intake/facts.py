@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import storage
-from tillbook.functions.dates import among, start_of
+from tillbook.functions.dates import among, month_of, start_of
 from tillbook.operators.relational import key_ranges
 from tillbook.operators.sales import cleaning, trends
 from tillbook.periods import Period, report_month
-from tillbook.plans.inputs import FACT_TABLE, RUN_DATE, Tables
+from tillbook.plans.inputs import FACT_TABLE, HEADER_TABLE, RUN_DATE, Tables
 from tillbook.rules import StoreRules
 from tillbook.sinks.reports import (
     publish_month,
@@ -22,6 +22,7 @@ from tillbook.sinks.reports import (
     read_published,
 )
 from tillbook.sinks.stored_table import MergedTable
+from tillbook.sources.buckets import read_stored, write_bucketed
 from tillbook.sources.tables import read_table, table_path
 from tillbook.workspace import output_root, run_together
 
@@ -56,6 +57,34 @@ def clean_bill_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.first_headers(Tables(spark, data_dir).headers())
 
 
+def bucket_bills(
+    spark: SparkSession, data_dir: str, *, buckets: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Store clean lines and headers in matching buckets by bill; return sale lines with headers.
+
+    Give the data folder itself as ``output_dir``, and from then on reports join the two without a
+    shuffle. A report on one month reads each bucket in one task, so choose about one bucket for
+    each 500 MB of a month's lines. By default there are as many as shuffle partitions.
+    """
+    tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = cleaning.clean_lines(read_table(spark, data_dir, "sales_detail", verify=True))
+    headers = cleaning.valid_headers(read_table(spark, data_dir, "sales_abstract", verify=True))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        path, marker = table_path(output, name), tables.exports_marker(name)
+        write_bucketed(rows, path, "month", cleaning.BILL, buckets)
+        storage.touch(spark, f"{path}/{marker}")
+        return read_stored(spark, path)
+
+    stored = run_together(
+        spark,
+        lambda: store(FACT_TABLE, lines),
+        lambda: store(HEADER_TABLE, headers.withColumn("month", month_of("billdate"))),
+    )
+    return cleaning.with_headers(*stored)
+
+
 def publish_month_partition(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,30 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook import storage
 from tillbook.functions.measures import or_zero
-from tillbook.operators.relational import key_ranges, last_per_key, lookup
-from tillbook.operators.sales import cleaning
-from tillbook.operators.sales.dumps import NEWER, SITE_MONTH, outranking
-from tillbook.plans.inputs import Tables
-from tillbook.plans.intake.landed import landed_files, restore_landing
-from tillbook.schemas import DETAIL_COLUMNS, TABLES
-from tillbook.sinks.reports import quarantine
-from tillbook.sinks.stored_table import StoredTable
+from tillbook.operators.relational import key_ranges
+from tillbook.operators.sales import cleaning, repeat
+from tillbook.operators.sales.dumps import NEWER, SITE_MONTH
+from tillbook.plans.inputs import RUN_DATE, Tables
+from tillbook.plans.intake.landed import landed_files, listing_of, restore_landing
+from tillbook.plans.intake.site_months import SiteMonths
+from tillbook.rules import RepeatRules
 from tillbook.sources import landing
-from tillbook.sources.archives import archive_defect, unzip
-from tillbook.sources.csv_lines import count_lines, lines_after, parse_headed
-from tillbook.sources.files import narrowed, scan_bytes, scan_lines
-from tillbook.sources.landing import ABSTRACT, CLOSED_MONTH, DETAIL, STRAY
-from tillbook.workspace import materialize, output_root, run_together, short_lived_scratch
-
-# A closed month's history file outranks every dump of that month.
-_RANK = ["is_closed", *NEWER]
+from tillbook.sources.archives import unzip
+from tillbook.sources.csv_lines import complete, count_records, lines_after
+from tillbook.sources.files import scan_text
+from tillbook.sources.landing import ABSTRACT, DETAIL, EXPORT_PREAMBLE, SALES_PREAMBLE, STRAY
+from tillbook.workspace import output_root, run_together
 
 
 def landing_folder_audit(
@@ -34,16 +30,17 @@ def landing_folder_audit(
     """What each landed file is, whether it is usable and current, and its good and bad lines."""
     tables = Tables(spark, data_dir)
     text_files = landing.HISTORY, landing.POLICIES, landing.LEDGERS, landing.EXPORTS
-    root = landing_dir or restore_landing(tables, landing.DUMPS, *text_files)
+    root = landing_dir or restore_landing(tables, *text_files)[0]
+    listed = landed_files(tables, landing_dir)
     dumps, history, policies, ledgers, exports = run_together(
         spark,
-        lambda: unzip(scan_bytes(spark, root, landing.DUMPS)),
-        *(partial(scan_lines, spark, root, files) for files in text_files),
+        lambda: unzip(landing.identify_dumps(listed)),
+        *(partial(scan_text, spark, root, files) for files in text_files),
     )
-    headerless = lines_after(ledgers, 0).union(lines_after(exports, landing.EXPORT_PREAMBLE))
+    headerless = complete(ledgers.records()).union(lines_after(exports.lines, EXPORT_PREAMBLE))
     counts = [
-        count_lines(dumps.lines.union(history), landing.SALES_PREAMBLE),
-        count_lines(policies),
+        count_records(dumps.text.union(history).records(SALES_PREAMBLE), SALES_PREAMBLE),
+        count_records(policies.records()),
         headerless.groupBy("source_file").agg(F.count("*"), F.lit(0)),
     ]
     counts = reduce(DataFrame.union, counts).withColumnRenamed("source_file", "file_path")
@@ -57,8 +54,9 @@ def landing_folder_audit(
         .when(F.struct(*NEWER) < newest, "superseded")
         .otherwise("current")
     )
-    intact = dumps.archives.where(F.col("defect").isNull()).withColumn("intact", F.lit(True))
-    files = landing.identify_files(landed_files(tables, landing_dir))
+    intact = dumps.archives.where(F.col("defect").isNull())
+    intact = intact.select("file_path", F.lit(True).alias("intact"))
+    files = landing.identify_files(listed)
     judged = files.join(intact, "file_path", "left").withColumn("file_status", status)
     was_read = F.col("file_status").isin("current", "superseded")
     return judged.join(counts, "file_path", "left").select(
@@ -71,64 +69,11 @@ def landing_folder_audit(
     )
 
 
-def import_sales_files(offered: DataFrame, landing_dir: str, table_dir: str) -> DataFrame:
-    """Bring the stored clean lines up to date with landed files; return the whole table.
-
-    ``offered`` lists them as ``file_path`` and ``arrived_at``. A site's month is replaced only by a
-    better file, and no other file is opened. Each stored month has one extra row that names its
-    ``origin``, so lines and record are replaced together, and a stopped run can simply be repeated.
-    """
-    spark = offered.sparkSession
-    files = landing.identify_files(offered).where(F.col("file_kind").isin(DETAIL, CLOSED_MONTH))
-    files = files.withColumn("is_closed", F.col("file_kind") == CLOSED_MONTH)
-    files = files.dropna(subset="report_month").select(*SITE_MONTH, *_RANK)
-    no_lines = spark.createDataFrame([], TABLES["sales_detail"])
-    part = F.concat_ws("_", "report_month", "site")
-    table = StoredTable.like(_month_rows(no_lines, files.limit(0)), table_dir, part)
-
-    with short_lived_scratch(spark):
-        current = table.read(table.parts_of(files)).dropna(subset="origin")
-        better = outranking(files, current.select(*SITE_MONTH, "origin.*"), _RANK)
-        _replace_months(table, materialize(better, "better-files"), landing_dir)
-    lines = table.read().where(F.col("origin").isNull()).drop("origin")
-    return cleaning.as_reported(lines, *SITE_MONTH).withColumnRenamed("report_month", "file_month")
-
-
-def _month_rows(raw_lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    months = chosen.select(F.col("file_path").alias("source_file"), *SITE_MONTH)
-    lines = lookup(cleaning.clean_lines(raw_lines), months, ["source_file"], "inner")
-    return lines.unionByName(chosen.select(*SITE_MONTH, F.struct(*_RANK).alias("origin")), True)
-
-
-def _replace_months(table: StoredTable, better: DataFrame, root: str) -> None:
-    spark = table.spark
-
-    def archives(listed: DataFrame) -> DataFrame:
-        return scan_bytes(spark, root, narrowed(spark, root, landing.DUMPS, listed))
-
-    checked = archives(better).select("file_path", archive_defect("file_bytes").alias("defect"))
-    # A scan passes over empty files, so those come without a finding.
-    unread = F.when(~F.col("is_closed") & F.col("opened").isNull(), "the file is empty")
-    judged = better.join(checked.withColumn("opened", F.lit(True)), "file_path", "left")
-    judged = materialize(judged.withColumn("defect", F.coalesce("defect", unread)), "judged-files")
-    usable = judged.where(F.col("defect").isNull()).select(*better.columns)
-    chosen = materialize(last_per_key(usable, SITE_MONTH, _RANK), "chosen-files")
-
-    dumped, closed = run_together(
-        spark,
-        lambda: unzip(archives(chosen)).lines,
-        lambda: scan_lines(spark, root, narrowed(spark, root, landing.HISTORY, chosen)),
-    )
-    csv = parse_headed(dumped.union(closed), DETAIL_COLUMNS, landing.SALES_PREAMBLE, store=True)
-    run = f"run={storage.count_matches(spark, f'{table.path}/quarantine/dumps/run=*')}"
-    damaged = judged.dropna(subset="defect").select("file_path", "defect")
-    run_together(
-        spark,
-        lambda: quarantine(damaged, table.path, f"dumps/{run}"),
-        lambda: quarantine(csv.malformed, table.path, f"lines/{run}"),
-        lambda: quarantine(cleaning.dropped_lines(csv.rows), table.path, f"rows/{run}"),
-    )
-    table.replace_parts(_month_rows(csv.rows, chosen).hint("rebalance", *SITE_MONTH))
+def _take_in(table: SiteMonths, data_dir: str, landing_dir: str | None, batches: int) -> DataFrame:
+    files = listing_of(Tables(table.spark, data_dir), landing_dir, landing.DUMPS, landing.HISTORY)
+    for in_batch in key_ranges(files, "arrived_at", batches):
+        table.take_in(files.where(in_batch))
+    return table.read()
 
 
 def monthly_sales_import(
@@ -143,9 +88,31 @@ def monthly_sales_import(
 
     The files are taken in ``batches``, in the order in which they arrived.
     """
-    tables, table_dir = Tables(spark, data_dir), f"{output_root(spark, output_dir)}/site_sales"
-    root = landing_dir or restore_landing(tables, landing.DUMPS, landing.HISTORY)
-    files = landed_files(tables, landing_dir)
-    for in_batch in key_ranges(files, "arrived_at", batches):
-        lines = import_sales_files(files.where(in_batch), root, table_dir)
-    return lines
+    path = f"{output_root(spark, output_dir)}/site_sales"
+    table = SiteMonths(spark, path, lambda lines: lines, by_site=True, keep_dropped=True)
+    lines = cleaning.as_reported(_take_in(table, data_dir, landing_dir, batches), *SITE_MONTH)
+    return lines.withColumnRenamed("report_month", "file_month")
+
+
+def visit_record(spark: SparkSession, output_dir: str) -> SiteMonths:
+    """The stored month masks of all stores' customers. Reading them needs no sales file."""
+    return SiteMonths(spark, f"{output_dir}/customer_months", repeat.visit_masks)
+
+
+def customer_month_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: date = RUN_DATE,
+    landing_dir: str | None = None,
+    output_dir: str | None = None,
+    rules: RepeatRules = repeat.RULES,
+    batches: int = 2,
+) -> DataFrame:
+    """Keep a record of each store's customers' months, and say who would be a repeat in ``month``.
+
+    The record follows each month's best history file or dump, so what only a replaced file held is
+    withdrawn. The files are taken in ``batches``, in the order in which they arrived.
+    """
+    record = visit_record(spark, output_root(spark, output_dir))
+    return repeat.month_history(_take_in(record, data_dir, landing_dir, batches), month, rules)

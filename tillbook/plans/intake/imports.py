@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook import storage
 from tillbook.operators.relational import lookup
+from tillbook.operators.running import running_by_order, running_by_position, running_sum
 from tillbook.plans.inputs import Tables
-from tillbook.schemas import TABLES
+from tillbook.schemas import LONG, POSITION, TABLES, TEXT, record
 from tillbook.sinks.reports import quarantine
-from tillbook.sources.exports import read_exports
+from tillbook.sinks.stored_table import append_new, read_appended
+from tillbook.sources.csv_lines import number_records, parse_cells
+from tillbook.sources.exports import CSV_FILES, PREAMBLES, read_exports
+from tillbook.sources.files import existing, scan_text
 from tillbook.sources.tables import table_path
+from tillbook.workspace import materialize, run_together, short_lived_scratch
+
+# Imported name lists also say which file each entry came from, and its place there.
+_IMPORTED_NAMES = StructType([*TABLES["book_masters"], *record(source_file=TEXT, row_no=LONG)])
 
 
 def import_table(
@@ -26,19 +36,119 @@ def import_table(
 ) -> DataFrame:
     """Add a folder of CSV exports to an input table, or start the table with them.
 
-    Tables of exported files gain the files that they lack, and the name lists gain an export whose
-    date they lack, numbered after their last entry. So importing again changes nothing. The other
-    tables are snapshots, and must not exist yet. Malformed lines are added to the data folder's
-    quarantine.
+    Importing a file again doubles nothing. Sales and ledger tables gain the files that they lack.
+    A register sheet or a stock report replaces the rows of the earlier file of its name. A name
+    list is added after the last entry, unless it is the same as when it was last imported; as the
+    lists do not say when they were exported, they need ``exported_on``. The other tables are
+    snapshots, and must not exist yet. Malformed records are added to the data folder's quarantine.
     """
-    spark, path = tables.spark, table_path(tables.data_dir, table)
-    rows, malformed = read_exports(spark, csv_dir, table, exported_on, preamble)
-    unit = next((name for name in ("source_file", "exported_on") if name in rows.columns), None)
-    if unit and storage.exists(spark, path):
-        rows = lookup(rows, tables[table].select(unit).distinct(), [unit], "left_anti")
-        if "entry_no" in rows.columns:
-            last = tables[table].agg(F.max("entry_no")).first()[0] or 0
-            rows = rows.withColumn("entry_no", F.col("entry_no") + last)
-    quarantine(malformed, tables.data_dir, f"{table}_lines/batch={uuid.uuid4().hex}")
-    rows.select(*TABLES[table].names).write.parquet(path, mode="append" if unit else "error")
+    if table == "book_masters" and exported_on is None:
+        raise ValueError("the name lists need the date on which they were exported")
+    spark, path, columns = tables.spark, table_path(tables.data_dir, table), TABLES[table].names
+    with short_lived_scratch(spark):
+        rows, malformed = read_exports(spark, csv_dir, table, preamble)
+        set_aside = f"{tables.data_dir}/quarantine/{table}_lines"
+        append_new(malformed, set_aside, [*POSITION, "line_text"])
+        if table == "book_masters":
+            _add_name_lists(rows.withColumn("exported_on", F.lit(exported_on)), path)
+        elif table in ("voucher_sheets", "batch_stock"):
+            _replace_files(rows, path)
+        elif "source_file" in columns:
+            known = read_appended(spark, path, record(source_file=TEXT)).distinct()
+            fresh = lookup(rows, known, ["source_file"], "left_anti")
+            fresh.select(*columns).write.parquet(path, mode="append")
+        else:
+            rows.select(*columns).write.parquet(path)
     return tables[table]
+
+
+def _replace_files(rows: DataFrame, path: str) -> None:
+    if storage.count_matches(rows.sparkSession, f"{path}/*.parquet"):
+        raise FileExistsError(f"{path} is not divided by file; import into a new data folder")
+    filed = rows.withColumn("file_key", F.md5("source_file"))
+    writer = filed.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy="file_key")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    return running_by_position(rows, ["source_file"], "row_pos", {"row_no": running_sum(F.lit(1))})
+
+
+def _add_name_lists(entries: DataFrame, path: str) -> None:
+    entries = materialize(_numbered(entries), "entries")
+    stored = read_appended(entries.sparkSession, path, _IMPORTED_NAMES)
+    hashes = F.xxhash64(F.to_json(F.struct("row_no", "entry_name", "entry_value")))
+    content = F.sum(hashes.cast("decimal(20,0)")).alias("content")
+    imports = stored.groupBy("source_file", F.expr("entry_no - row_no AS start")).agg(content)
+    latest = imports.groupBy("source_file").agg(F.max_by("content", "start"))
+    changed = entries.groupBy("source_file").agg(content).subtract(latest)
+    fresh = lookup(entries, changed, ["source_file"], "left_semi")
+
+    last = stored.agg(F.max("entry_no")).first()[0] or 0
+    added = running_by_order(fresh, [], POSITION, {"entry_no": running_sum(F.lit(1))})
+    added = added.withColumn("entry_no", F.col("entry_no") + last)
+    added.select(*_IMPORTED_NAMES.names).write.parquet(path, mode="append")
+
+
+def import_back_office(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str,
+    exported_on: date,
+    register_preamble: int = PREAMBLES["voucher_sheets"],
+    stock_preamble: int = PREAMBLES["batch_stock"],
+) -> DataFrame:
+    """Import the accountants' name lists, register sheets and stock reports; return all three.
+
+    They lie at any depth under ``names/<kind>``, ``register`` and ``stock`` in ``csv_dir``, any of
+    which may be absent, and fill ``book_masters``, ``voucher_sheets`` and ``batch_stock``.
+    """
+    tables, csv_dir = Tables(spark, data_dir), existing(spark, csv_dir)
+    kinds = {
+        f"{csv_dir}/names": ("book_masters", 0),
+        f"{csv_dir}/register": ("voucher_sheets", register_preamble),
+        f"{csv_dir}/stock": ("batch_stock", stock_preamble),
+    }
+    imports = (
+        partial(import_table, tables, table, folder, exported_on, preamble)
+        for folder, (table, preamble) in kinds.items()
+        if storage.exists(spark, folder)
+    )
+    run_together(spark, *imports)
+    return read_back_office(spark, data_dir)
+
+
+def read_back_office(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three imported tables as one, by ``file_kind``, ``origin`` and ``row_no``."""
+
+    def stored(table: str, file_kind: str, schema: StructType | None = None) -> DataFrame:
+        rows = read_appended(spark, table_path(data_dir, table), schema or TABLES[table])
+        return rows.select(F.lit(file_kind).alias("file_kind"), "*")
+
+    names = stored("book_masters", "names", _IMPORTED_NAMES).select(
+        "file_kind", F.col("master_kind").alias("origin"), "row_no", "entry_name", "entry_value"
+    )
+    sheets = _numbered(stored("voucher_sheets", "register"))
+    sheets = sheets.withColumnRenamed("source_file", "origin")
+    parts = names, sheets.drop("row_pos", "unnamed_2", "unnamed_3"), stored("batch_stock", "stock")
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+def read_csv_folder(
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str,
+    width: int | None = None,
+    preamble: int = 0,
+    header: Sequence[str] | None = None,
+) -> DataFrame:
+    """Read every CSV file under a folder as numbered records, whose cells may hold line breaks.
+
+    The first ``preamble`` lines of each file are skipped. With ``header``, the next record holds
+    titles, and the cells are those under the listed ones. ``width`` pads or cuts them. A record
+    that does not fit its header or never closes a quote has no cells; its text is quarantined.
+    """
+    records = scan_text(spark, csv_dir, CSV_FILES).records(preamble)
+    csv = parse_cells(records, width, preamble, header)
+    set_aside = partial(quarantine, csv.malformed, output_dir, "records")
+    return run_together(spark, partial(number_records, csv), set_aside)[0]

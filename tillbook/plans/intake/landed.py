@@ -2,6 +2,8 @@
 
 Jobs with a ``landing_dir`` read that folder tree in place. Without one, they first restore the
 files they need from ``landing_files``, the table in which the tree is archived.
+
+A record may span lines inside quotes, and is numbered by its first line.
 """
 
 from __future__ import annotations
@@ -26,32 +28,35 @@ from tillbook.sinks.reports import quarantine
 from tillbook.sources import landing
 from tillbook.sources.archives import unzip
 from tillbook.sources.csv_lines import cell_columns, lines_after, parse_headed, parse_positional
-from tillbook.sources.files import FileSet, list_files, scan_bytes, scan_lines
+from tillbook.sources.files import FileSet, scan_text
+from tillbook.sources.listing import list_files
+from tillbook.sources.records import Text
 from tillbook.workspace import materialize, output_root, run_together, scratch_path
 
 
-def restore_landing(tables: Tables, *file_sets: FileSet) -> str:
-    """Lay out the archived files of these sets in scratch space; return the root."""
+def restore_landing(tables: Tables, *file_sets: FileSet) -> tuple[str, DataFrame]:
+    """Lay out the archived files of these sets in scratch space; return the root and a listing."""
     root = scratch_path(tables.spark, "landing")
     wanted = (files.may_hold(F.col("file_path")) for files in file_sets)
-    restore_files(tables["landing_files"].where(any_of(wanted)), root)
-    return root
+    return root, restore_files(tables["landing_files"].where(any_of(wanted)), root)
 
 
-def landed_files(tables: Tables, root: str | None) -> DataFrame:
-    """The ``file_path``, ``arrived_at`` and ``n_bytes`` of all files in the tree or its archive."""
+def listing_of(tables: Tables, root: str | None, *file_sets: FileSet) -> DataFrame:
+    """The files of these sets, and perhaps a few others, in the tree or as restored."""
     if root:
-        return list_files(tables.spark, root)
-    size = F.length("file_bytes").cast("long").alias("n_bytes")
-    return tables["landing_files"].select("file_path", "arrived_at", size)
+        return list_files(tables.spark, root, *file_sets)
+    return restore_landing(tables, *file_sets)[1]
 
 
-def _whole_files(tables: Tables, root: str | None, files: FileSet) -> DataFrame:
-    return scan_bytes(tables.spark, root, files) if root else tables["landing_files"]
+def landed_files(tables: Tables, root: str | None) -> DataFrame:
+    """All files in the tree, or else in its archive with their bytes in place of a location."""
+    if root:
+        return list_files(tables.spark, root)
+    return tables["landing_files"].withColumn("n_bytes", F.length("file_bytes").cast("long"))
 
 
-def _lines(spark: SparkSession, data_dir: str, root: str | None, files: FileSet) -> DataFrame:
-    return scan_lines(spark, root or restore_landing(Tables(spark, data_dir), files), files)
+def _text(spark: SparkSession, data_dir: str, root: str | None, files: FileSet) -> Text:
+    return scan_text(spark, root or restore_landing(Tables(spark, data_dir), files)[0], files)
 
 
 def scan_report_csv(
@@ -63,8 +68,8 @@ def scan_report_csv(
     preamble: int = landing.SALES_PREAMBLE,
 ) -> DataFrame:
     """All sites' monthly history files as one typed table. Malformed lines are quarantined."""
-    lines = _lines(spark, data_dir, landing_dir, landing.HISTORY)
-    csv = parse_headed(lines, DETAIL_COLUMNS, preamble)
+    records = _text(spark, data_dir, landing_dir, landing.HISTORY).records(preamble)
+    csv = parse_headed(records, DETAIL_COLUMNS, preamble)
     quarantine(csv.malformed, output_root(spark, output_dir), "history_lines")
     return csv.rows
 
@@ -77,7 +82,8 @@ def scan_master_csv(
     output_dir: str | None = None,
 ) -> DataFrame:
     """All sites' stocking policy files as one typed table. Malformed lines are quarantined."""
-    csv = parse_headed(_lines(spark, data_dir, landing_dir, landing.POLICIES), POLICY_COLUMNS)
+    records = _text(spark, data_dir, landing_dir, landing.POLICIES).records()
+    csv = parse_headed(records, POLICY_COLUMNS)
     quarantine(csv.malformed, output_root(spark, output_dir), "policy_lines")
     return csv.rows
 
@@ -87,12 +93,17 @@ def scan_ledger_csv(
     data_dir: str,
     *,
     landing_dir: str | None = None,
+    output_dir: str | None = None,
     width: int = 22,
     skip: int = 0,
 ) -> DataFrame:
-    """All sites' headerless ledger files as text cells by position, with their line numbers."""
-    lines = _lines(spark, data_dir, landing_dir, landing.LEDGERS)
-    return cell_columns(parse_positional(lines, skip), width)
+    """All sites' headerless ledger files as text cells by position, with their line numbers.
+
+    A record whose quote never closes is quarantined.
+    """
+    csv = parse_positional(_text(spark, data_dir, landing_dir, landing.LEDGERS).records(skip))
+    quarantine(csv.malformed, output_root(spark, output_dir), "ledger_lines")
+    return cell_columns(csv.rows, width)
 
 
 def consolidate_exports(
@@ -104,7 +115,7 @@ def consolidate_exports(
     preamble: int = landing.EXPORT_PREAMBLE,
 ) -> DataFrame:
     """Rewrite each register export without its title block and empty lines; return the lines."""
-    lines = lines_after(_lines(spark, data_dir, landing_dir, landing.EXPORTS), preamble)
+    lines = lines_after(_text(spark, data_dir, landing_dir, landing.EXPORTS).lines, preamble)
     written = write_exports(lines, output_root(spark, output_dir), "exports")
     source = F.concat("site", F.lit("/exports/"), "source_stem", F.lit(".csv"))
     return written.select(
@@ -125,18 +136,18 @@ def landed_documents(
     Appends documents and rejects as the other conversions do, and returns one row per document.
     Its ``source_file`` is the file's path with the name of its layout in front.
     """
-    tables = Tables(spark, data_dir)
-    root = landing_dir or restore_landing(tables, landing.LEDGERS, landing.EXPORTS)
+    tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
+    root = landing_dir or restore_landing(tables, landing.LEDGERS, landing.EXPORTS)[0]
 
     def ledger_rows(files: FileSet, layout: str, preamble: int = 0) -> DataFrame:
-        rows = parse_positional(scan_lines(spark, root, files), preamble)
+        rows, malformed = parse_positional(scan_text(spark, root, files).records(preamble))
+        quarantine(malformed, output, f"{layout}_lines")
         return rows.withColumn("source_file", F.concat(F.lit(f"{layout}/"), "source_file"))
 
     purchases = ledger_rows(landing.LEDGERS, landing.LEDGER_LAYOUT)
     credits = ledger_rows(landing.EXPORTS, landing.EXPORT_LAYOUT, landing.EXPORT_PREAMBLE)
     rows = materialize(purchases.union(credits), "ledger-rows")
     checked = check_rows(segment(rows), tables["book_masters"], accounts)
-    output = output_root(spark, output_dir)
     documents = append_documents(materialize(checked, "checked-rows"), rows, output, accounts)
     return document_summaries(documents)
 
@@ -149,16 +160,14 @@ def scan_zipped_dumps(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The rows of every readable dump. Damaged archives and malformed lines are quarantined."""
-    root = landing_dir or restore_landing(Tables(spark, data_dir), landing.DUMPS)
-    unzipped = unzip(landing.identify_dumps(scan_bytes(spark, root, landing.DUMPS)))
-    stamps = landing.identify_dumps(unzipped.archives).select(
-        F.col("file_path").alias("source_file"), "dump_kind", "dump_date"
-    )
-    csv = parse_headed(unzipped.lines, DUMP_COLUMNS, landing.SALES_PREAMBLE)
+    files = listing_of(Tables(spark, data_dir), landing_dir, landing.DUMPS)
+    text, archives = unzip(landing.identify_dumps(files))
+    stamps = archives.select(F.col("file_path").alias("source_file"), "dump_kind", "dump_date")
+    csv = parse_headed(text.records(landing.SALES_PREAMBLE), DUMP_COLUMNS, landing.SALES_PREAMBLE)
     output = output_root(spark, output_dir)
     run_together(
         spark,
-        lambda: quarantine(unzipped.archives.dropna(subset="defect"), output, "dumps"),
+        lambda: quarantine(archives.select("file_path", "defect").dropna(), output, "dumps"),
         lambda: quarantine(csv.malformed, output, "dump_lines"),
     )
     stamped = lookup(csv.rows, stamps, ["source_file"])
@@ -169,21 +178,15 @@ def scan_dated_drop(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, landing_dir: str | None = None
 ) -> DataFrame:
     """Each site's detail and abstract dump for the day, or whether it is missing or unreadable."""
-    tables = Tables(spark, data_dir)
-    files = _whole_files(tables, landing_dir, landing.dumps_of(run_date))
-    return dumps.drop_status(files, landed_files(tables, landing_dir), run_date)
+    return dumps.drop_status(landed_files(Tables(spark, data_dir), landing_dir), run_date)
 
 
 def snapshot_changes(
     spark: SparkSession, data_dir: str, *, landing_dir: str | None = None
 ) -> DataFrame:
     """The bills that were added, changed or removed from each detail dump to the next."""
-    files = _whole_files(Tables(spark, data_dir), landing_dir, landing.DUMPS)
-    archives = landing.identify_dumps(files)
-    details = archives.where(F.col("dump_kind") == landing.DETAIL)
-    unzipped = unzip(details)
-    readable = details.drop("file_bytes").join(
-        unzipped.archives.where(F.col("defect").isNull()), "file_path"
-    )
-    rows = parse_headed(unzipped.lines, DETAIL_COLUMNS, landing.SALES_PREAMBLE).rows
-    return dumps.snapshot_changes(readable, rows)
+    files = listing_of(Tables(spark, data_dir), landing_dir, landing.DUMPS)
+    details = landing.identify_dumps(files).where(F.col("dump_kind") == landing.DETAIL)
+    text, archives = unzip(details)
+    csv = parse_headed(text.records(landing.SALES_PREAMBLE), DETAIL_COLUMNS, landing.SALES_PREAMBLE)
+    return dumps.snapshot_changes(archives.where("chosen"), csv.rows)

@@ -71,6 +71,11 @@ def voucher_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return registers.unbalanced_vouchers(rows)
 
 
+def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each register account's opening balance, debits, credits and closing balance by month."""
+    return registers.trial_balance(Tables(spark, data_dir)["voucher_sheets"])
+
+
 def voucher_wide(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the registers with one wide row per voucher; return those rows with lists for cells."""
     rows = registers.voucher_rows(Tables(spark, data_dir)["voucher_sheets"])

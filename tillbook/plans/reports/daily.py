@@ -6,33 +6,39 @@ import logging
 import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.functions.dates import among
 from tillbook.functions.measures import total_money
-from tillbook.operators.relational import lookup
 from tillbook.operators.sales import hourly, repeat, scorecard
 from tillbook.operators.sales.cleaning import clean_lines, in_period, valid_headers
-from tillbook.operators.sales.dumps import flag_chosen
+from tillbook.operators.sales.dumps import NEWER
+from tillbook.operators.sales.months import masked_months
 from tillbook.periods import Period, history_months, report_month
 from tillbook.plans.inputs import RUN_DATE, Tables
 from tillbook.plans.intake.landed import restore_landing
+from tillbook.plans.intake.site_months import SiteMonths
 from tillbook.rules import RepeatRules, ScorecardRules
 from tillbook.schemas import DETAIL_COLUMNS, DUMP_COLUMNS, LONG, MONEY, POLICY_COLUMNS, TEXT, record
 from tillbook.sinks.reports import publish_month, quarantine
 from tillbook.sources import landing
-from tillbook.sources.archives import archive_defect, unzip
+from tillbook.sources.archives import unzip
 from tillbook.sources.csv_lines import parse_headed
-from tillbook.sources.files import scan_bytes, scan_lines
+from tillbook.sources.files import scan_text
+from tillbook.sources.listing import list_files
+from tillbook.sources.records import Text
 from tillbook.workspace import materialize, output_root, run_together
 
 log = logging.getLogger(__name__)
 
 _OUTCOME = record(report=TEXT, n_rows=LONG, amount=MONEY, error=TEXT)
+# What the repeat reports need to know about a line.
+_VISIT = [*repeat.STORE_CUSTOMER, "month", "billdate", "billseries", "salesmanname", "productcode"]
 
 
 class ReportsFailed(RuntimeError):
@@ -52,19 +58,24 @@ def _once(make: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     return get
 
 
+def _visits_and_masks(lines: DataFrame) -> DataFrame:
+    visits = repeat.visit_lines(lines).select("source_file", *_VISIT, "amount")
+    return visits.unionByName(repeat.visit_masks(lines), allowMissingColumns=True)
+
+
 @dataclass
 class Day:
     """The inputs of one run. Each is read when first needed, so it fails only its own reports.
 
-    ``arrivals`` is a log of ``file_path`` and ``arrived_at``. Without one, a file's modification
-    time says when it arrived, which is not to be trusted if the folder is a copy.
+    ``listing`` holds the dumps and history files of ``input_dir``. Without one, the folder is
+    listed, and a file's modification time says when it arrived; do not trust that in a copy.
     """
 
     run_date: date
     input_dir: str
     output_dir: str
     products: Tables
-    arrivals: DataFrame | None = None
+    listing: DataFrame | None = None
     rules: ScorecardRules = scorecard.RULES
     repeat_rules: RepeatRules = repeat.RULES
 
@@ -72,52 +83,60 @@ class Day:
         self.spark = self.products.spark
         self.month = report_month(self.run_date)
         self.period = Period.months_until(self.month)
+        self.closed_months = history_months(self.run_date, self.repeat_rules.lookback_months)
+        self.files = _once(self._list_files)
         self.dump_rows = _once(self._read_dumps)
         self.lines = _once(self._clean_lines)
         self.month_lines = _once(lambda: in_period(self.lines(), self.period))
-        self.history = _once(self._read_history)
+        self.history = _once(self._update_history)
         self.user_sales = _once(self._user_sales)
 
+    def masks(self) -> DataFrame:
+        """The months in which the history files show each store's customers."""
+        return self.history().dropna(subset="mask")
+
     def lines_with_history(self) -> DataFrame:
-        return clean_lines(self.history()).unionByName(self.lines())
+        earlier = self.history().where(F.isnull("mask")).select(*_VISIT, "amount")
+        return earlier.union(self.lines().select(*earlier.columns))
 
     def policy(self) -> DataFrame:
-        lines = scan_lines(self.spark, self.input_dir, landing.POLICIES)
-        return self._parse(lines, POLICY_COLUMNS, 0, "policy_lines")
+        text = scan_text(self.spark, self.input_dir, landing.POLICIES)
+        return self._parse(text, POLICY_COLUMNS, 0, "policy_lines")
 
     def _set_aside(self, rows: DataFrame, name: str) -> None:
         quarantine(rows, self.output_dir, f"{name}/run_date={self.run_date}")
 
-    def _parse(self, lines: DataFrame, columns: StructType, preamble: int, name: str) -> DataFrame:
-        csv = parse_headed(lines, columns, preamble, store=True)
+    def _parse(self, text: Text, columns: StructType, preamble: int, name: str) -> DataFrame:
+        csv = parse_headed(text.records(preamble), columns, preamble, store=True)
         self._set_aside(csv.malformed, name)
         return csv.rows
 
+    def _list_files(self) -> DataFrame:
+        if self.listing is not None:
+            return self.listing
+        wanted = landing.dumps_of(self.run_date), landing.history_of(self.closed_months)
+        return list_files(self.spark, self.input_dir, *wanted)
+
     def _read_dumps(self) -> DataFrame:
-        """Check the day's candidates, then read and store only those that are chosen."""
-        files = scan_bytes(self.spark, self.input_dir, landing.dumps_of(self.run_date))
-        checked = files.withColumn("defect", archive_defect("file_bytes")).drop("file_bytes")
-        if self.arrivals is not None:
-            logged = self.arrivals.select("file_path", "arrived_at")
-            checked = checked.drop("arrived_at").join(logged, "file_path", "left")
-        checked = materialize(flag_chosen(landing.identify_dumps(checked)), "checked-dumps")
-
-        def read_chosen() -> DataFrame:
-            chosen = checked.where("chosen").select("file_path")
-            lines = unzip(lookup(files, chosen, ["file_path"], "left_semi")).lines
-            return self._parse(lines, DUMP_COLUMNS, landing.SALES_PREAMBLE, "dump_lines")
-
-        damaged = checked.select("file_path", "defect").dropna()
-        return run_together(self.spark, read_chosen, partial(self._set_aside, damaged, "dumps"))[0]
+        """Read each site's last readable dump of each kind, and only check the others."""
+        todays = landing.identify_dumps(self.files()).where(F.col("dump_date") == self.run_date)
+        text, checked = unzip(todays, one_per=["site", "dump_kind"], rank=NEWER)
+        return run_together(
+            self.spark,
+            lambda: self._parse(text, DUMP_COLUMNS, landing.SALES_PREAMBLE, "dump_lines"),
+            lambda: self._set_aside(checked.select("file_path", "defect").dropna(), "dumps"),
+        )[0]
 
     def _clean_lines(self) -> DataFrame:
         rows = self.dump_rows().where(landing.is_from_dump(landing.DETAIL))
         return clean_lines(rows.select("source_file", "row_pos", *DETAIL_COLUMNS.names))
 
-    def _read_history(self) -> DataFrame:
-        files = landing.history_of(history_months(self.run_date, self.repeat_rules.lookback_months))
-        lines = scan_lines(self.spark, self.input_dir, files)
-        return self._parse(lines, DETAIL_COLUMNS, landing.SALES_PREAMBLE, "history_lines")
+    def _update_history(self) -> DataFrame:
+        """A history file is parsed on the first day that needs it, and again only if it changes."""
+        stored = SiteMonths(self.spark, f"{self.output_dir}/closed_months", _visits_and_masks)
+        is_needed = landing.history_of(self.closed_months).may_hold(F.col("file_path"))
+        stored.take_in(self.files().where(is_needed))
+        return stored.read(self.closed_months)
 
     def _user_sales(self) -> DataFrame:
         abstract = self.dump_rows().where(landing.is_from_dump(landing.ABSTRACT))
@@ -143,8 +162,13 @@ def _extract(day: Day) -> DataFrame:
 
 
 def _repeat_customers(day: Day) -> DataFrame:
+    """Months that are only looked back on count by their masks, and their lines stay unread."""
+    seen = masked_months(day.masks(), []).union(repeat.visit_lines(day.lines()).select("month"))
+    complete = repeat.months_with_history(seen, day.repeat_rules.lookback_months)
+    months = [month for (month,) in complete.where(F.year("month") <= MAXYEAR).collect()]
+    lines = day.lines_with_history().where(among("month", months))
     labels = day.products["product_labels"]
-    return repeat.repeat_customers(day.lines_with_history(), labels, day.repeat_rules)
+    return repeat.repeat_customers(lines, labels, day.repeat_rules, day.masks())
 
 
 def _repeat_acute_chronic(day: Day) -> DataFrame:
@@ -210,10 +234,10 @@ def daily_report_run(
     from its ``landing_files`` table. For other rules, pass your own :class:`Day` to
     :func:`publish_day`.
     """
-    tables, arrivals = Tables(spark, data_dir), None
+    tables, listing = Tables(spark, data_dir), None
     if landing_dir is None:
         history = landing.history_of(history_months(run_date, repeat.RULES.lookback_months))
-        landing_dir = restore_landing(tables, landing.dumps_of(run_date), history, landing.POLICIES)
-        arrivals = tables["landing_files"]
-    day = Day(run_date, landing_dir, output_root(spark, output_dir), tables, arrivals)
+        needed = landing.dumps_of(run_date), history, landing.POLICIES
+        landing_dir, listing = restore_landing(tables, *needed)
+    day = Day(run_date, landing_dir, output_root(spark, output_dir), tables, listing)
     return publish_day(day, reports)

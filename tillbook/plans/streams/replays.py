@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators.ledger.documents import document_summaries
 from tillbook.plans.inputs import Tables
 from tillbook.schemas import POSITION
-from tillbook.sources.files import stream_bytes
+from tillbook.sources.files import stream_files
 from tillbook.sources.landing import DUMPS
 from tillbook.streaming import dumps, ledger, sales
 from tillbook.streaming.replay import Replay
@@ -138,7 +138,7 @@ def refresh_on_drop(
     """
     replay = _replay(spark, output_dir, "dump_hours", deliveries)
     if landing_dir:
-        files = stream_bytes(spark, landing_dir, DUMPS)
+        files = stream_files(spark, landing_dir, DUMPS)
     else:
         files = _whole(replay, data_dir, "landing_files", together="file_path")
     report = replay.play(dumps.live_dump_report(files, replay.folder))

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,29 +14,19 @@ from pyspark.sql import functions as F
 from tillbook import storage
 from tillbook.functions.text import BYTE_ORDER_MARK, file_stem, first_folder, unescape_path
 from tillbook.operators.relational import is_first_of_task, lookup
-from tillbook.sources.files import STAND_INS, FileSet, scan_lines
+from tillbook.sources.access import location, open_root
+from tillbook.sources.files import FileSet, safe_path, scan_text
+from tillbook.workspace import materialize
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def open_root(root: str) -> tuple[fs.FileSystem, str]:
-    """A task's way to a qualified path. PyArrow takes credentials from the task's environment."""
-    scheme, _, rest = root.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else root)
-
-
-def _safe_path(path: str) -> str:
-    """A path that Spark can read, and that cannot lead out of its root through ``..``."""
-    return re.sub(r"(?<![^/])[._]|:", lambda found: STAND_INS[found[0]], path)
-
-
-def restore_files(files: DataFrame, root: str) -> None:
+def restore_files(files: DataFrame, root: str) -> DataFrame:
     """Write rows of ``file_path`` and ``file_bytes`` out as a folder tree on shared storage.
 
     Each task writes its own files, and writing one again gives the same bytes, so retries are safe.
+    Returns the rows as a listing, with ``n_bytes`` and ``location`` in place of the bytes.
     """
     root = storage.qualified(files.sparkSession, root)
     storage.make_folder(files.sparkSession, root)
@@ -46,15 +34,16 @@ def restore_files(files: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, top = open_root(root)
         for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                place = f"{top}/{_safe_path(path)}"
+            for path, content in zip(batch["location"].field("path"), batch["file_bytes"]):
+                place = f"{top}/{path.as_py()}"
                 target.create_dir(posixpath.dirname(place))
                 with target.open_output_stream(place, compression=None) as output:
                     output.write(content.as_buffer())
-            yield batch.select(["file_path"])
+            yield batch.drop_columns("file_bytes")
 
-    written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()
+    size = F.length("file_bytes").cast("long").alias("n_bytes")
+    placed = files.select("*", size, location(root, safe_path("file_path")))
+    return materialize(placed.mapInArrow(write, placed.drop("file_bytes").schema), "restored")
 
 
 def write_exports(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -78,7 +67,7 @@ def write_exports(lines: DataFrame, output_dir: str, name: str) -> DataFrame:
     writer = ordered.select(*folders, F.concat_ws("", mark, "line_text")).write.mode("overwrite")
     writer.option("maxRecordsPerFile", 0).partitionBy(folders).text(path, lineSep="\r\n")
 
-    written = scan_lines(lines.sparkSession, path, FileSet("site=*/source_stem=*", "part-*"))
+    written = scan_text(lines.sparkSession, path, FileSet("site=*/source_stem=*", "part-*")).lines
     names = {
         folder: unescape_path(F.regexp_extract("source_file", f"{folder}=([^/]*)", 1))
         for folder in folders

@@ -1,17 +1,25 @@
-"""Reports as headed CSV, written whole or month by month."""
+"""Reports as headed CSV, written whole or published month by month.
+
+A published month is never rewritten. It gets a further numbered version instead, which becomes the
+current one in a single step, and the earlier versions stay readable.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillbook import storage
 from tillbook.functions.csv import as_cell, as_cells
+from tillbook.functions.dates import date_literal, month_of
 from tillbook.operators.relational import is_first_of_task
 from tillbook.schemas import record
+from tillbook.sinks.versions import Draft, Versions
+from tillbook.workspace import materialize, short_lived_scratch
 
 MONTH_FOLDERS = ["report_year", "report_month"]
 
@@ -28,11 +36,14 @@ def _writer(report: DataFrame) -> DataFrameWriter:
     )
 
 
+def _reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
+    return spark.read.options(multiLine=True, nullValue=_UNUSED_SPELLING, **_DIALECT).schema(schema)
+
+
 def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report back exactly, with its spaces, quotes, line breaks and empty strings."""
     storage.make_folder(spark, path)
-    reader = spark.read.options(multiLine=True, nullValue=_UNUSED_SPELLING, **_DIALECT)
-    return reader.schema(schema).csv(path)
+    return _reader(spark, schema).csv(path)
 
 
 def write_report(report: DataFrame, output_dir: str, name: str) -> DataFrame:
@@ -65,44 +76,113 @@ def published_path(output_dir: str, name: str) -> str:
 
 
 def published_months(spark: SparkSession, output_dir: str, name: str) -> list[date]:
-    def numbers(prefix: str) -> list[int]:
-        folders = storage.names_matching(spark, f"{published_path(output_dir, name)}/{prefix}=*")
-        return [int(folder.partition("=")[2]) for folder in folders]
+    return sorted(map(date.fromisoformat, _published(spark, output_dir, name).numbers))
 
-    return [
-        date(year, month, 1)
-        for year in numbers("report_year")
-        for month in numbers(f"report_year={year}/report_month")
-    ]
 
+def _published(spark: SparkSession, output_dir: str, name: str) -> Versions:
+    return Versions.current(spark, published_path(output_dir, name))
 
-def publish_months(report: DataFrame, output_dir: str, name: str, day: Column) -> None:
-    """Publish each row under the year and month of ``day``.
 
-    Only months that have rows are replaced. Spark writes them to a hidden folder and moves each
-    into place when all tasks are done, so a failed run leaves the earlier report as it was.
-    """
-    filed = report.withColumns({"report_year": F.year(day), "report_month": F.month(day)})
-    writer = _writer(filed).option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_FOLDERS)
-    writer.csv(published_path(output_dir, name))
+def _folder(path: str, month: str, version: int) -> str:
+    first = date.fromisoformat(month)
+    return f"{path}/report_year={first.year}/report_month={first.month}/version={version}"
+
+
+def _read(published: Versions, own: StructType, wanted: Iterable[tuple[str, int]]) -> DataFrame:
+    named_by_folders = record(**dict.fromkeys([*MONTH_FOLDERS, "version"], IntegerType()))
+    reader = _reader(published.spark, StructType([*own, *named_by_folders]))
+    folders = [_folder(published.path, month, version) for month, version in wanted]
+    return (reader.option("basePath", published.path) if folders else reader).csv(folders)
+
+
+def _folder_month() -> Column:
+    return F.make_date(*MONTH_FOLDERS, F.lit(1))
 
 
 def read_published(spark: SparkSession, output_dir: str, name: str, own: StructType) -> DataFrame:
-    """All published months of a report: its ``own`` columns, then the year and the month."""
-    folders = record(**dict.fromkeys(MONTH_FOLDERS, IntegerType()))
-    return read_report(spark, published_path(output_dir, name), StructType([*own, *folders]))
+    """The current version of all months: the report's ``own`` columns, the year and the month."""
+    published = _published(spark, output_dir, name)
+    return _read(published, own, published.numbers.items()).drop("version")
+
+
+def read_month(
+    spark: SparkSession,
+    output_dir: str,
+    name: str,
+    own: StructType,
+    month: date,
+    version: int | None = None,
+) -> DataFrame:
+    """One month at its current version, or at an earlier one."""
+    published, part = _published(spark, output_dir, name), month.replace(day=1).isoformat()
+    current = published.numbers.get(part, 0)
+    version = current if version is None else version
+    if not 1 <= version <= current:
+        raise LookupError(f"{name} has {current} published versions of {part}")
+    return _reader(spark, own).csv(_folder(published.path, part, version))
+
+
+def read_versions(spark: SparkSession, output_dir: str, name: str, own: StructType) -> DataFrame:
+    """Every published ``month`` and ``version``, its ``own`` columns, and if it ``is_current``."""
+    published = _published(spark, output_dir, name)
+    current = published.numbers.items()
+    earlier = [(month, version) for month, last in current for version in range(1, last)]
+    shown = _folder_month().alias("month"), "version", *own.names
+    past = _read(published, own, earlier).select(*shown, F.lit(False).alias("is_current"))
+    return past.union(_read(published, own, current).select(*shown, F.lit(True)))
+
+
+def write_draft(draft: Draft, report: DataFrame, day: Column) -> None:
+    """Write each row into the draft's version of the month of ``day``. Each must get some rows."""
+    version = draft.version_of(month_of(day))
+    folders = {"report_year": F.year(day), "report_month": F.month(day), "version": version}
+    writer = _writer(report.where(version.isNotNull()).withColumns(folders))
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*folders).csv(draft.base.path)
+
+
+def _fingerprints(rows: DataFrame, own: StructType, month: Column) -> dict[str, tuple]:
+    """For each month with rows, a value that tells them from any others, whatever their order."""
+    hashes = F.xxhash64(F.to_json(F.struct(*own.names))).cast("decimal(20,0)")
+    months = rows.groupBy(month.cast("string")).agg(F.struct(F.count("*"), F.sum(hashes)))
+    return dict(months.collect())
+
+
+def _changed(published: Versions, own: StructType, new: dict[str, tuple | None]) -> list[str]:
+    rivals = {month: version for month, version in published.numbers.items() if month in new}
+    old = _fingerprints(_read(published, own, rivals.items()), own, _folder_month())
+    return [month for month in new if month not in rivals or new[month] != old.get(month)]
+
+
+def publish_months(report: DataFrame, output_dir: str, name: str, day: Column) -> None:
+    """Publish each row under the month of ``day``, all months together or none.
+
+    A month keeps its version if the report has no rows for it, or the same rows as before.
+    """
+    published = _published(report.sparkSession, output_dir, name)
+    with short_lived_scratch(report.sparkSession):
+        report = materialize(report, "report")
+        new = _fingerprints(report, report.schema, month_of(day))
+        draft = published.draft(_changed(published, report.schema, new))
+        write_draft(draft, report, day)
+    draft.switch()
 
 
 def publish_month(report: DataFrame, output_dir: str, name: str, month: date) -> DataFrame:
-    """Replace one month with the whole report, even an empty one; return that month read back."""
-    spark, path = report.sparkSession, published_path(output_dir, name)
-    folder = f"{path}/report_year={month.year}/report_month={month.month}"
-    # The marker goes when the folder is replaced. If it is still there, the report had no rows.
-    storage.touch(spark, f"{folder}/_superseded")
-    publish_months(report, output_dir, name, F.lit(month))
-    if storage.exists(spark, f"{folder}/_superseded"):
-        _writer(report.limit(0)).csv(folder)
-    return read_report(spark, folder, report.schema)
+    """Make the whole report, even an empty one, a month's current version; return it read back.
+
+    The month keeps its version if that has the same rows.
+    """
+    spark, own, month = report.sparkSession, report.schema, month.replace(day=1)
+    published, months = _published(spark, output_dir, name), [month.isoformat()]
+    if month.isoformat() in published.numbers:
+        report = materialize(report, "report")
+        new = dict.fromkeys(months) | _fingerprints(report, own, date_literal(month))
+        months = _changed(published, own, new)
+    draft = published.draft(months)
+    for part, version in draft.numbers.items():
+        _writer(report).csv(_folder(published.path, part, version))
+    draft.switch()
+    return read_month(spark, output_dir, name, own, month)
 
 
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

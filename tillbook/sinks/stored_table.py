@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook import storage
+from tillbook.functions.text import matches
 from tillbook.operators.relational import lookup
+from tillbook.sinks.versions import Draft, Versions
 
 Step = Callable[[DataFrame], DataFrame]
 Parts = Iterable[str | date] | None
@@ -26,7 +28,11 @@ def _only(rows: DataFrame, parts: Parts) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Rows under ``<path>/rows``, divided by ``part``, a non-null function of the row's key."""
+    """Rows under ``<path>/rows``, divided by ``part``, a non-null function of the row's key.
+
+    Each part has two slots that take turns. Readers are pointed at one while the other is written,
+    so a replacement is all or nothing, and the table never needs more than twice its size.
+    """
 
     spark: SparkSession
     path: str
@@ -36,8 +42,8 @@ class StoredTable:
     @classmethod
     def like(cls, rows: DataFrame, path: str, part: Column) -> StoredTable:
         """Open or create the table for rows such as these, which may be a stream."""
-        storage.make_folder(rows.sparkSession, f"{path}/rows")
-        part = part.cast("string")
+        name = part.cast("string")
+        part = F.when(matches(name, "[0-9A-Za-z_-]+"), name).otherwise(F.sha2(name, 256))
         return cls(rows.sparkSession, path, rows.withColumn(PART, part).schema, part)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
@@ -45,13 +51,26 @@ class StoredTable:
 
     def read(self, parts: Parts = None, without: Iterable[str] = ()) -> DataFrame:
         """The whole table or only the given parts, less those listed in ``without``."""
-        rows = _only(self.spark.read.schema(self.schema).parquet(f"{self.path}/rows"), parts)
-        return rows.where(~F.col(PART).isin(*without)).drop(PART)
-
-    def replace_parts(self, rows: DataFrame) -> None:
+        versions = Versions.current(self.spark, self.path).numbers
+        wanted = versions.keys() & (versions if parts is None else map(str, parts))
+        folders = (
+            f"{self.path}/rows/{PART}={part}/slot={versions[part] % 2}"
+            for part in sorted(wanted.difference(without))
+        )
+        return self.spark.read.schema(self.schema).parquet(*folders).drop(PART)
+
+    def draft_parts(self, rows: DataFrame, parts: Iterable[str]) -> Draft:
+        """Write ``rows`` as the next versions of ``parts``, which must be those they fall in."""
+        draft = Versions.current(self.spark, self.path).draft(parts)
+        slot = F.col(PART).isin(*(part for part, version in draft.numbers.items() if version % 2))
+        filed = rows.withColumn(PART, self.part).withColumn("slot", slot.cast("int"))
+        writer = filed.hint("rebalance", PART).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.path}/rows", mode="overwrite", partitionBy=[PART, "slot"])
+        return draft
+
+    def replace_parts(self, rows: DataFrame, parts: Iterable[str] | None = None) -> None:
         """Replace the parts that ``rows`` fall in, and leave the others as they are."""
-        writer = rows.withColumn(PART, self.part).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.path}/rows", mode="overwrite", partitionBy=PART)
+        self.draft_parts(rows, self.parts_of(rows) if parts is None else parts).switch()
 
 
 @dataclass(frozen=True)
@@ -158,8 +177,8 @@ def first_deliveries(rows: DataFrame, unit: str, folder: str, batch_id: int) ->
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """What :func:`append_new` has stored under ``path``, if anything."""
-    storage.make_folder(spark, path)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(path) if storage.exists(spark, path) else reader.parquet().limit(0)
 
 
 def append_new(rows: DataFrame, path: str, keys: Sequence[str]) -> None:

@@ -1,119 +1,117 @@
 """Zipped CSV files, opened on the executors.
 
-A zip cannot be split, so one task inflates each archive. It streams the text out in blocks of whole
-lines and does nothing else; cutting and parsing the lines is left to the JVM and to other tasks.
+A zip cannot be split, so one task inflates each archive. It seeks to the member and streams the
+text out in blocks of whole lines, in memory that does not grow with the archive. Cutting and
+parsing the lines is left to the JVM and to other tasks.
+
+Archives are rows with a ``file_path``, and a ``location`` from a listing or else ``file_bytes``.
 """
 
 from __future__ import annotations
 
-import io
 import sys
 import zipfile
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from tillbook.functions.text import strip_carriage_return
 from tillbook.operators.relational import lookup, spread_out
-from tillbook.workspace import materialize
+from tillbook.sources.access import Opener, StorageError, source_of
+from tillbook.sources.listing import BLOCK, BLOCK_BYTES, in_batches, text_blocks
+from tillbook.sources.records import Text, store_text
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 64 * 1024
-_BLOCKS_PER_BATCH = 64
-_BLOCK_SCHEMA = pa.schema(
-    {"file_path": pa.string(), "defect": pa.string(), "first_pos": pa.int64(), "text": pa.string()}
-)
+_FOUND = pa.schema({**BLOCK, "archive": pa.int64(), "defect": pa.string(), "chosen": pa.bool_()})
 
 
 class Unzipped(NamedTuple):
-    """The numbered lines of the readable archives, and every archive with its ``defect`` if any."""
+    """The text of the ``chosen`` archives, and every archive with its ``defect`` if any."""
 
-    lines: DataFrame
+    text: Text
     archives: DataFrame
 
 
-def _open_csv(content: bytes):
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    members = [member for member in archive.infolist() if not member.is_dir()]
-    if len(members) != 1 or not members[0].filename.lower().endswith(".csv"):
-        raise zipfile.BadZipFile("expected exactly one CSV file")
-    return archive.open(members[0])
-
-
-def _inflate(content: bytes, block_bytes: int) -> Iterator[tuple[bytes, str | None]]:
-    """Blocks of whole lines, then an empty one with the archive's defect, if it has any.
+def inflate(file: BinaryIO, block_bytes: int = BLOCK_BYTES) -> Iterator[dict]:
+    """Blocks of whole lines, and after them a ``defect`` unless this is an intact zip of one CSV.
 
     The checksum is tested only at the end, and damage shows as many kinds of exception.
     """
     try:
-        with _open_csv(content) as member:
-            while block := member.read(block_bytes) + member.readline():
-                yield block, None
-    except MemoryError:
+        with file, zipfile.ZipFile(file) as archive:
+            members = [member for member in archive.infolist() if not member.is_dir()]
+            if len(members) != 1 or not members[0].filename.lower().endswith(".csv"):
+                raise zipfile.BadZipFile("expected exactly one CSV file")
+            with archive.open(members[0]) as member:
+                yield from text_blocks(member, block_bytes)
+    except (MemoryError, StorageError):
         raise
     except Exception as error:
-        yield b"", f"{type(error).__name__}: {error}"
-    else:
-        yield b"", None
-
-
-def _defect(content: bytes) -> str | None:
-    return next(defect for block, defect in _inflate(content, BLOCK_BYTES) if not block)
+        yield {"defect": f"{type(error).__name__}: {error}"}
 
 
-def _blocks(path: str, content: bytes, block_bytes: int) -> Iterator[dict]:
-    """One row for each block of an archive's lines, then one for the archive itself."""
-    position = 1
-    for block, defect in _inflate(content, block_bytes):
-        if not block:
-            yield {"file_path": path, "defect": defect}
-            return
-        text = block.decode("utf-8-sig" if position == 1 else "utf-8", errors="replace")
-        yield {"file_path": path, "first_pos": position, "text": text.removesuffix("\n")}
-        position += block.count(b"\n")
+def with_defects(archives: DataFrame) -> DataFrame:
+    """Add each archive's ``defect``, which is null if it is readable."""
 
+    def defects(sources: pa.Array) -> pa.Array:
+        files = map(Opener(), (source.as_py() for source in sources))
+        found = ((row["defect"] for row in inflate(file) if "defect" in row) for file in files)
+        return pa.array([next(one, None) for one in found], pa.string())
 
-def archive_defect(content: Column | str) -> Column:
-    """Why the bytes are not an intact zip of one CSV file; null if they are."""
+    check = F.arrow_udf(defects, "string")
+    return spread_out(archives, "file_path").withColumn("defect", check(source_of(archives)))
 
-    def defects(contents: pa.Array) -> pa.Array:
-        return pa.array([_defect(one.as_py()) for one in contents], pa.string())
 
-    return F.arrow_udf(defects, "string")(content)
+def unzip(
+    archives: DataFrame,
+    block_bytes: int = BLOCK_BYTES,
+    *,
+    one_per: Sequence[str] = ("file_path",),
+    rank: Sequence[str] = (),
+    wanted: Column | bool = True,
+) -> Unzipped:
+    """Check every archive, and read the best readable one of each group. Each is inflated once.
 
-
-def unzip(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Unzipped:
-    """Inflate the rows of ``file_path`` and ``file_bytes``. A damaged archive gives no lines."""
-
-    def inflate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for path, content in zip(*batch.columns):
-                for block in _blocks(path.as_py(), content.as_py(), block_bytes):
-                    pending.append(block)
-                    if len(pending) == _BLOCKS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-                        pending = []
-        yield pa.RecordBatch.from_pylist(pending, _BLOCK_SCHEMA)
-
-    blocks = archives.select("file_path", "file_bytes").mapInArrow(
-        inflate, "file_path string, defect string, first_pos long, text string"
-    )
-    blocks = materialize(spread_out(blocks, "file_path", "first_pos"), "unzipped")
-    damaged = blocks.where(F.col("defect").isNotNull()).select("file_path")
-    intact = lookup(blocks, damaged, ["file_path"], "left_anti")
-    cut = intact.select("file_path", "first_pos", F.posexplode(F.split("text", "\n")))
-    return Unzipped(
-        lines=cut.select(
-            F.col("file_path").alias("source_file"),
-            (F.col("first_pos") + F.col("pos")).alias("row_pos"),
-            strip_carriage_return("col").alias("line_text"),
-        ),
-        archives=blocks.where(F.col("first_pos").isNull()).select("file_path", "defect"),
+    The best has the greatest ``rank`` among those that are ``wanted``. By default every archive is
+    a group of its own, so all readable ones are read.
+    """
+    source = source_of(archives)
+    rivals = F.to_json(F.struct(*one_per, F.when(~F.lit(wanted), F.col("file_path"))))
+    grouped = archives.withColumns({"rivals": rivals, "wanted": F.lit(wanted)})
+    in_turn = spread_out(grouped, "rivals").sortWithinPartitions("rivals", *map(F.desc, rank))
+    in_turn = in_turn.select(
+        F.monotonically_increasing_id().alias("archive"),
+        F.struct(*archives.drop(source).columns).alias("about"),
+        "rivals",
+        "wanted",
+        source,
     )
+    schema = from_arrow_schema(_FOUND).add("about", in_turn.schema["about"].dataType).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        open_file, settled = Opener(), None
+        for cells in (cells for batch in batches for cells in zip(*batch.columns)):
+            number, about, group, is_wanted, content = (cell.as_py() for cell in cells)
+            named = {"archive": number, "file_path": about["file_path"]}
+            finding = {"about": about, "chosen": is_wanted and group != settled}
+            for row in inflate(open_file(content), block_bytes):
+                if "defect" in row:
+                    finding |= row | {"chosen": False}
+                elif finding["chosen"]:
+                    yield named | row
+            settled = group if finding["chosen"] else settled
+            yield named | finding
+
+    found = in_turn.mapInArrow(lambda batches: in_batches(rows(batches), arrow_schema), schema)
+    found, has_open_quotes = store_text(spread_out(found, "file_path", "first_pos"), "text")
+    damaged = found.dropna(subset="defect").select("archive")
+    intact = lookup(found, damaged, ["archive"], "left_anti")
+    findings = found.where(F.isnull("first_pos")).select("about.*", "defect", "chosen")
+    return Unzipped(Text.of_blocks(intact, has_open_quotes), findings)

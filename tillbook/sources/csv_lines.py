@@ -1,12 +1,12 @@
-"""Typed tables from numbered CSV lines, for files that Spark's own CSV reader cannot take.
+"""Typed tables from numbered CSV records, for files that Spark's own CSV reader cannot take.
 
-The exports start with title lines, and their columns differ in order from file to file. ``lines``
-has the columns ``source_file``, ``row_pos`` and ``line_text``, with one record per line.
+The exports start with title lines, and their columns differ in order from file to file. ``records``
+are those of ``Text.records``, from which the title lines are already gone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +16,15 @@ from pyspark.sql.types import StructField, StructType
 from tillbook.functions.csv import cell_at, split_cells
 from tillbook.functions.text import ascii_lower, parse_number
 from tillbook.operators.relational import keep_parsed, lookup
+from tillbook.operators.running import running_by_position, running_sum
 from tillbook.schemas import POSITION, TEXT
 from tillbook.workspace import materialize
 
+UNCLOSED_QUOTE, CELL_COUNT = "unclosed_quote", "cell_count"
+
 
 class ParsedCsv(NamedTuple):
-    """The usable rows, and the lines that were set aside for having too many or too few cells."""
+    """The usable rows, and the records that were set aside, with their text and the ``reason``."""
 
     rows: DataFrame
     malformed: DataFrame
@@ -32,64 +35,128 @@ def lines_after(lines: DataFrame, skip: int) -> DataFrame:
     return lines.where((F.col("row_pos") > skip) & (F.col("line_text") != ""))
 
 
-def _typed(cell: Column, field: StructField) -> Column:
-    value = cell if field.dataType == TEXT else parse_number(cell).cast(field.dataType)
-    return value.alias(field.name)
+def complete(records: DataFrame) -> DataFrame:
+    return records.where(F.isnull("open_from")).drop("open_from")
+
+
+def unclosed(records: DataFrame) -> DataFrame:
+    found = records.dropna(subset="open_from")
+    return found.select(*POSITION, "line_text", F.lit(UNCLOSED_QUOTE).alias("reason"))
+
+
+def _title(text: Column | str) -> Column:
+    return ascii_lower(F.replace(text, F.lit(" ")))
+
+
+def _under_headers(records: DataFrame, wanted: Sequence[str], preamble: int) -> DataFrame:
+    """Each record below its header, with the ``wanted`` cells ``in_order`` or else a ``flaw``."""
+
+    def named(title: Column, place: Column) -> Column:
+        return F.when(title == "", F.format_string("unnamed_%s", place)).otherwise(title)
+
+    def place_of(title: Column) -> Column:
+        return (F.array_position("titles", _title(title)) - 1).cast("int")
+
+    records = complete(records)
+    titles = F.transform(split_cells(F.translate(_title("line_text"), "\r\n", "")), named)
+    headers = keep_parsed(records.where(F.col("row_pos") == preamble + 1), titles=titles)
+    places = F.transform(F.lit(list(wanted)), place_of).alias("places")
+    headers = headers.select("source_file", F.size("titles").alias("header_cells"), places)
+    body = lookup(records.where(F.col("row_pos") > preamble + 1), headers, ["source_file"], "inner")
+    body = keep_parsed(body, cells=split_cells("line_text"))
+    fits = F.size("cells") == F.col("header_cells")
+    in_order = F.transform("places", lambda place: cell_at("cells", place))
+    counts = F.size("cells").alias("cells"), "header_cells"
+    flaw = F.when(~fits, F.struct("line_text", F.lit(CELL_COUNT).alias("reason"), *counts))
+    ordered = keep_parsed(body, in_order=F.when(fits, in_order).otherwise(F.array()))
+    return ordered.select(*POSITION, "in_order", flaw.alias("flaw"))
+
+
+def _sorted_out(parsed: DataFrame, records: DataFrame) -> ParsedCsv:
+    flawed = parsed.where(F.col("flaw").isNotNull()).select(*POSITION, "flaw.*")
+    malformed = flawed.unionByName(unclosed(records), allowMissingColumns=True)
+    return ParsedCsv(parsed.where(F.col("flaw").isNull()).drop("flaw"), malformed)
 
 
 def parse_headed(
-    lines: DataFrame,
+    records: DataFrame,
     columns: StructType,
     preamble: int = 0,
     titles: Mapping[str, str] | None = None,
     store: bool = False,
+    number: Callable[[Column], Column] = parse_number,
 ) -> ParsedCsv:
     """Read the declared text and number columns by each file's own header.
 
-    A column is found by its name, or by its entry in ``titles``, whatever the header's case and
-    spaces. Unknown columns are ignored; absent ones, empty cells and junk numbers are null.
-    Fractions in integer columns are cut off. Further columns of ``lines`` are passed through.
+    A column is found by its name, or by its entry in ``titles``, whatever the header's case, spaces
+    and line breaks. One without a title is ``unnamed_`` and its place from 0. Unknown columns are
+    ignored; absent ones, empty cells and what ``number`` takes for junk are null. Fractions in
+    integer columns are cut off.
 
-    With ``store``, each line is parsed once and both results are read from shared storage.
+    With ``store``, each record is parsed once and both results are read from shared storage.
     """
-    wanted = F.lit([(titles or {}).get(name, name) for name in columns.names])
-    places = F.transform(wanted, lambda title: (F.array_position("titles", title) - 1).cast("int"))
-    normalized = split_cells(ascii_lower(F.replace("line_text", F.lit(" "))))
-    headers = keep_parsed(lines.where(F.col("row_pos") == preamble + 1), titles=normalized).select(
-        "source_file", F.size("titles").alias("header_cells"), places.alias("places")
-    )
-    body = lookup(lines_after(lines, preamble + 1), headers, ["source_file"], "inner")
-    body = keep_parsed(body, cells=split_cells("line_text"))
-    fits = F.size("cells") == F.col("header_cells")
-    in_order = F.transform("places", lambda place: cell_at("cells", place))
-    values = [_typed(F.get("in_order", number), field) for number, field in enumerate(columns)]
-    about = lines.drop("line_text").columns
-    flaw = F.when(~fits, F.struct("line_text", F.size("cells").alias("cells"), "header_cells"))
-    parsed = keep_parsed(body, in_order=F.when(fits, in_order).otherwise(F.array()))
-    parsed = parsed.select(*about, *values, flaw.alias("flaw"))
-    if store:
-        parsed = materialize(parsed, "parsed-lines")
-    return ParsedCsv(
-        rows=parsed.where(F.col("flaw").isNull()).drop("flaw"),
-        malformed=parsed.where(F.col("flaw").isNotNull()).select(*POSITION, "flaw.*"),
-    )
 
+    def typed(cell: Column, field: StructField) -> Column:
+        value = cell if field.dataType == TEXT else number(cell).try_cast(field.dataType)
+        return value.alias(field.name)
 
-def count_lines(lines: DataFrame, preamble: int = 0) -> DataFrame:
+    wanted = [(titles or {}).get(name, name) for name in columns.names]
+    values = [typed(F.get("in_order", place), field) for place, field in enumerate(columns)]
+    parsed = _under_headers(records, wanted, preamble).select(*POSITION, *values, "flaw")
+    return _sorted_out(materialize(parsed, "parsed-lines") if store else parsed, records)
+
+
+def count_records(records: DataFrame, preamble: int = 0) -> DataFrame:
     """For each headed file, the ``n_rows`` and ``n_malformed`` that :func:`parse_headed` gives."""
-    width = F.size(split_cells("line_text"))
-    headers = lines.where(F.col("row_pos") == preamble + 1)
-    headers = headers.select("source_file", width.alias("own"))
-    body = lookup(lines_after(lines, preamble + 1), headers, ["source_file"], "inner")
-    fits = body.select("source_file", (width == F.col("own")).alias("fits")).groupBy("source_file")
-    return fits.agg(
+    width, position = F.size(split_cells("line_text")), F.col("row_pos")
+    headers = records.where(position == preamble + 1).select("source_file", width.alias("own"))
+    below = records.where((position > preamble + 1) & (position == F.nvl("open_from", position)))
+    body = lookup(below, headers, ["source_file"], "inner")
+    fits = body.withColumn("fits", (width == F.col("own")) & F.isnull("open_from"))
+    return fits.groupBy("source_file").agg(
         F.count_if("fits").alias("n_rows"), F.count_if(~F.col("fits")).alias("n_malformed")
     )
 
 
-def parse_positional(lines: DataFrame, skip: int = 0) -> DataFrame:
-    """Headerless lines as an array of ``cells``, the form that the ledger operators take."""
-    return lines_after(lines, skip).select(*POSITION, split_cells("line_text").alias("cells"))
+def parse_positional(records: DataFrame) -> ParsedCsv:
+    """Headerless records as an array of ``cells``, the form that the ledger operators take."""
+    rows = complete(records).select(*POSITION, split_cells("line_text").alias("cells"))
+    return ParsedCsv(rows, unclosed(records))
+
+
+def parse_cells(
+    records: DataFrame, width: int | None, preamble: int, header: Sequence[str] | None
+) -> ParsedCsv:
+    """Text ``cells`` by position, or under the titles in ``header``; empty ones are null.
+
+    With a ``width``, every row is padded or cut to that many.
+    """
+    if header is None:
+        csv = parse_positional(records)
+    else:
+        titled = _under_headers(records, header, preamble)
+        csv = _sorted_out(titled.withColumnRenamed("in_order", "cells"), records)
+    places = F.sequence(F.lit(0), F.lit(width or F.size("cells")) - 1)
+    cells = F.transform(places, lambda place: cell_at("cells", place))
+    return csv._replace(rows=keep_parsed(csv.rows, cells=F.col("cells")).withColumn("cells", cells))
+
+
+def number_records(csv: ParsedCsv) -> DataFrame:
+    """All records with their ``record_no``, ``first_line``, ``cells`` and ``record_status``.
+
+    The status is ``ok``, or the reason why the record has no cells.
+    """
+    every = csv.rows.unionByName(csv.malformed.select(*POSITION, "reason"), True)
+    is_open = F.col("reason").eqNullSafe(UNCLOSED_QUOTE)
+    counts = {"record_no": running_sum(F.lit(1)), "open_pieces": running_sum(is_open.cast("int"))}
+    numbered = running_by_position(materialize(every, "cells"), ["source_file"], "row_pos", counts)
+    return numbered.where(F.col("open_pieces") <= 1).select(
+        "source_file",
+        "record_no",
+        F.col("row_pos").alias("first_line"),
+        "cells",
+        F.coalesce("reason", F.lit("ok")).alias("record_status"),
+    )
 
 
 def cell_columns(rows: DataFrame, width: int) -> DataFrame:

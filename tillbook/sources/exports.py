@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillbook.functions.csv import cell_at
+from tillbook.functions.csv import cell_at, split_cells
 from tillbook.functions.dates import parse_date
-from tillbook.functions.text import first_folder
+from tillbook.functions.text import first_folder, matches, parse_number
 from tillbook.operators.ledger.masters import TAX_TYPE
-from tillbook.operators.running import running_by_order, running_sum
+from tillbook.operators.relational import keep_parsed
 from tillbook.schemas import DATE, POSITION, TABLES, TEXT, record
-from tillbook.sources.csv_lines import ParsedCsv, parse_headed, parse_positional
-from tillbook.sources.files import FileSet, scan_lines
+from tillbook.sources.csv_lines import (
+    CELL_COUNT,
+    ParsedCsv,
+    complete,
+    parse_headed,
+    parse_positional,
+    unclosed,
+)
+from tillbook.sources.files import FileSet, scan_text
 from tillbook.sources.landing import SALES_PREAMBLE
 
 # Title lines above the header. The other exports have none.
@@ -29,57 +33,56 @@ PREAMBLES = {
 TITLES = {"productclass": "class", "vch_date": "date", "vch_type": "vchtype", "vch_no": "vchno."}
 
 EXPORTED_TABLES = tuple(name for name in TABLES if name not in ("landing_files", "posting_log"))
+CSV_FILES = FileSet(".", "{*.csv,part-*.txt}", nested=True)
 
 
 def read_exports(
-    spark: SparkSession,
-    folder: str,
-    table: str,
-    exported_on: date | None = None,
-    preamble: int | None = None,
+    spark: SparkSession, folder: str, table: str, preamble: int | None = None
 ) -> ParsedCsv:
-    """All CSV files at any depth under ``folder`` as the rows of an input table.
+    """All CSV files at any depth under ``folder`` as rows for an input table, with their positions.
 
     Ledgers must be in subfolders named for their layouts, and the books' name lists in subfolders
-    named for their kinds. Those lists do not say when they were exported, hence ``exported_on``.
-    Product lists and the stocking policy go by line order, so each should be a single file.
-    A folder that ``consolidate_exports`` wrote counts as one CSV file.
+    named for their kinds. Product lists and the stocking policy go by line order, so each should be
+    a single file. A folder that ``consolidate_exports`` wrote counts as one CSV file.
     """
-    if table == "book_masters" and exported_on is None:
-        raise ValueError("the name lists need the date on which they were exported")
-    lines = scan_lines(spark, folder, FileSet(".", "{*.csv,part-*.txt}", nested=True))
     preamble = PREAMBLES.get(table, 0) if preamble is None else preamble
+    records = scan_text(spark, folder, CSV_FILES).records(preamble)
     if table == "ledger_rows":
-        return ParsedCsv(parse_positional(lines, preamble), malformed=lines.limit(0))
+        return parse_positional(records)
     if table == "book_masters":
-        return _name_lists(parse_positional(lines, preamble), exported_on)
-    return _headed_table(lines, TABLES[table], preamble)
+        return _name_lists(records)
+    return _headed_table(records, table, preamble)
+
 
+def _any_number(cell: Column) -> Column:
+    return F.when(matches(cell, r"-?[0-9]+(?:\.[0-9]{1,2})?"), cell.try_cast("decimal(38,2)"))
 
-def _headed_table(lines: DataFrame, schema: StructType, preamble: int) -> ParsedCsv:
-    kinds = {field.name: field.dataType for field in schema if field.name not in POSITION}
+
+def _headed_table(records: DataFrame, table: str, preamble: int) -> ParsedCsv:
+    """In the tills' exports a very long number is junk. Elsewhere it only has to fit its column."""
+    kinds = {field.name: field.dataType for field in TABLES[table] if field.name not in POSITION}
     dates = {
         name: F.coalesce(F.col(name).try_cast("date"), parse_date(name, "d-MMM-yy"))
         for name, kind in kinds.items()
         if kind == DATE
     }
-    csv = parse_headed(lines, record(**kinds | dict.fromkeys(dates, TEXT)), preamble, TITLES)
-    return csv._replace(rows=csv.rows.withColumns(dates).select(*schema.names))
+    columns = record(**kinds | dict.fromkeys(dates, TEXT))
+    number = parse_number if table in ("sales_detail", "sales_abstract") else _any_number
+    csv = parse_headed(records, columns, preamble, TITLES, number=number)
+    return csv._replace(rows=csv.rows.withColumns(dates))
 
 
-def _name_lists(rows: DataFrame, exported_on: date) -> ParsedCsv:
-    """A line has an id and then a name, except that a tax registration has the name first."""
+def _name_lists(records: DataFrame) -> ParsedCsv:
+    """A record has an id and then a name, except that a tax registration has the name first."""
     kind = first_folder("source_file")
-    is_entry = kind.isNotNull() & (F.size("cells") >= 2)
-    numbered = running_by_order(
-        rows.where(is_entry), [], POSITION, {"entry_no": running_sum(F.lit(1))}
-    )
+    reason = F.when(kind.isNull(), "no_kind").when(F.size("cells") < 2, CELL_COUNT)
+    rows = keep_parsed(complete(records), cells=split_cells("line_text"))
     name_cell = (kind != TAX_TYPE).cast("int")
-    entries = numbered.select(
-        "entry_no",
+    entries = rows.where(reason.isNull()).select(
+        *POSITION,
         kind.alias("master_kind"),
         cell_at("cells", name_cell).alias("entry_name"),
         cell_at("cells", 1 - name_cell).alias("entry_value"),
-        F.lit(exported_on).alias("exported_on"),
     )
-    return ParsedCsv(entries, malformed=rows.where(~is_entry))
+    flawed = rows.where(reason.isNotNull()).select(*POSITION, "line_text", reason)
+    return ParsedCsv(entries, unclosed(records).union(flawed))

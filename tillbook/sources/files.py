@@ -1,9 +1,9 @@
-"""Files of a folder tree, read whole or as numbered lines."""
+"""Whole sets of files in a folder tree, found and read by Spark's own scans."""
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -12,17 +12,18 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillbook import storage
 from tillbook.functions.measures import or_zero
-from tillbook.functions.text import any_of, strip_carriage_return, unescape_path
+from tillbook.functions.text import any_of, unescape_path
 from tillbook.operators.relational import keep_parsed, lookup
+from tillbook.sources.access import location
+from tillbook.sources.records import Text, store_text
 from tillbook.sources.tables import BATCH_BYTES
-from tillbook.workspace import materialize
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # Spark hides names that start with a dot or an underscore, and cannot open one with a colon.
 # Restored files have these private-use characters in their place, and scans turn them back.
-STAND_INS = {".": "\uf02e", "_": "\uf05f", ":": "\uf03a"}
+_STAND_INS = {".": "\uf02e", "_": "\uf05f", ":": "\uf03a"}
 
 
 @dataclass(frozen=True)
@@ -30,13 +31,12 @@ class FileSet:
     """The files matching the glob ``names`` in the folders matching ``folders``, under some root.
 
     ``nested`` takes in subfolders too. As always in Spark, names that start with a dot or an
-    underscore are hidden, and empty files are passed over. See :func:`narrowed` for ``locations``.
+    underscore are hidden, and empty files are passed over.
     """
 
     folders: str
     names: str = "*"
     nested: bool = False
-    locations: tuple[str, ...] | None = None
 
     def may_hold(self, path: Column) -> Column:
         """A quick test that every path of the set passes, though a few others do too."""
@@ -51,7 +51,21 @@ def _without_braces(glob: str) -> list[str]:
     return list(map("".join, product(*choices)))
 
 
-def _existing(spark: SparkSession, root: str) -> str:
+def safe_path(path: Column | str) -> Column:
+    """A path that Spark can read, and that cannot lead out of its root through ``..``."""
+    for character, stand_in in _STAND_INS.items():
+        where = "" if character == ":" else "(?<![^/])"
+        path = F.regexp_replace(path, f"{where}[{character}]", stand_in)
+    return path
+
+
+def true_path(path: Column | str) -> Column:
+    """The reverse of :func:`safe_path`."""
+    return F.translate(path, "".join(_STAND_INS.values()), "".join(_STAND_INS))
+
+
+def existing(spark: SparkSession, root: str) -> str:
+    """The qualified ``root``. A mistyped folder must not pass for an empty one."""
     root = storage.qualified(spark, root)
     if not storage.exists(spark, root):
         raise FileNotFoundError(root)
@@ -62,10 +76,7 @@ def _located(
     reader: DataFrameReader | DataStreamReader, folders: str | list[str], files: FileSet
 ) -> DataFrame:
     contents = reader.options(recursiveFileLookup=True, pathGlobFilter=files.names).load(folders)
-    location = F.col("_metadata.file_path")
-    if files.locations is not None:
-        contents = contents.where(location.isin(*files.locations))
-    return contents.withColumn("location", location)
+    return contents.withColumn("location", F.col("_metadata.file_path"))
 
 
 def _load(spark: SparkSession, reader: DataFrameReader, root: str, files: FileSet) -> DataFrame:
@@ -74,75 +85,53 @@ def _load(spark: SparkSession, reader: DataFrameReader, root: str, files: FileSe
     return _located(reader, [folders] if storage.count_matches(spark, folders) else [], files)
 
 
+def _below(root: str) -> Column:
+    depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")
+    above = rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/"
+    return unescape_path(F.regexp_replace("location", above, ""))
+
+
 def _relative(located: DataFrame, root: str, files: FileSet, name: str) -> DataFrame:
     """Add the path below the root as ``name``, and drop files that lie too deep for the set."""
-    depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")
-    below_root = F.regexp_replace("location", rf"{_SCHEME_AND_HOST}(?:/[^/]+){{{depth}}}/", "")
-    path = F.translate(unescape_path(below_root), "".join(STAND_INS.values()), "".join(STAND_INS))
+    path = true_path(_below(root))
     in_set = F.lit(files.nested) | (F.size(F.split(path, "/")) == files.folders.count("/") + 2)
     return keep_parsed(located, **{name: F.when(in_set, path)})
 
 
-def _whole_files(located: DataFrame, root: str, files: FileSet) -> DataFrame:
-    return _relative(located, root, files, "file_path").select(
-        "file_path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-        F.col("content").alias("file_bytes"),
-    )
-
-
-def scan_bytes(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
-    """One row per file: ``file_path`` below the root, ``arrived_at`` and ``file_bytes``."""
-    root = _existing(spark, root)
-    return _whole_files(_load(spark, spark.read.format("binaryFile"), root, files), root, files)
-
-
-def narrowed(spark: SparkSession, root: str, files: FileSet, chosen: DataFrame) -> FileSet:
-    """Those files of a set whose ``file_path`` is in ``chosen``. Scans do not open the others."""
-    root = _existing(spark, root)
-    located = _load(spark, spark.read.format("binaryFile"), root, files)
-    listed = _relative(located, root, files, "file_path")
-    found = listed.join(chosen, "file_path", "left_semi").select("location").collect()
-    return replace(files, locations=tuple(location for (location,) in found))
-
-
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``file_path``, ``arrived_at`` and ``n_bytes`` of every file, even if hidden or empty."""
-    found = list(storage.walk(spark, _existing(spark, root)))
-    listed = spark.createDataFrame(found, "file_path string, n_bytes long, modified long")
-    arrived_at = F.timestamp_millis("modified").cast("timestamp_ntz")
-    return listed.select("file_path", arrived_at.alias("arrived_at"), "n_bytes")
-
-
-def stream_bytes(
+def stream_files(
     spark: SparkSession, root: str, files: FileSet, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of :func:`scan_bytes` as files appear. Each is read once, so must appear whole."""
-    root = _existing(spark, root)
+    """The ``file_path``, ``arrived_at`` and ``location`` of files as they appear, unopened.
+
+    Each is reported once, so it must appear whole.
+    """
+    root = existing(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return _whole_files(_located(reader, f"{root}/{files.folders}", files), root, files)
+    found = _relative(_located(reader, f"{root}/{files.folders}", files), root, files, "file_path")
+    arrived_at = F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at")
+    return found.select("file_path", arrived_at, location(root, _below(root)))
 
 
-def scan_lines(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
-    """One row per physical line: ``source_file`` below the root, ``row_pos`` and ``line_text``.
+def scan_text(spark: SparkSession, root: str, files: FileSet) -> Text:
+    """The numbered lines of a set of files, each named by its path below the root.
 
     Large files are read in splits by many tasks. Each task counts its own lines, and a line's
     number is its place in its split plus the lines of the splits before. The lines are stored in
     between, so that counting and numbering see the same splits whatever happens to executors.
-    A file's leading byte-order mark and the line ends are removed.
+    A file's leading byte-order mark is removed.
 
     The numbered text parts that Spark wrote into a folder are read as one file of its name.
     """
-    root = _existing(spark, root)
+    root = existing(spark, root)
     reader = spark.read.format("text").option("lineSep", "\n")
     lines = _load(spark, reader, root, files).select(
         "location",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        strip_carriage_return("value").alias("line_text"),
+        F.col("value").alias("line_text"),
     )
-    lines = materialize(lines, "lines")
+    lines, has_open_quotes = store_text(lines, "line_text")
 
     counts = lines.groupBy("location", "split").agg(
         F.count("*").alias("n_lines"), F.min("serial").alias("first_serial")
@@ -156,6 +145,7 @@ def scan_lines(spark: SparkSession, root: str, files: FileSet) -> DataFrame:
     )
     shift = or_zero(F.sum("n_lines").over(earlier)) - F.col("first_serial") + 1
     shifts = splits.select("location", "split", "source_file", shift.alias("shift"))
-    return lookup(lines, shifts, ["location", "split"], "inner").select(
+    numbered = lookup(lines, shifts, ["location", "split"], "inner").select(
         "source_file", (F.col("serial") + F.col("shift")).alias("row_pos"), "line_text"
     )
+    return Text(numbered, has_open_quotes)

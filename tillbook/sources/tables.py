@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     path = table_path(data_dir, name)
     if verify:
         check_schema(name, spark.read.parquet(path).schema)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path).selectExpr(TABLES[name].names)
 
 
 def stream_table(

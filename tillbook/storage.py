@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -78,6 +78,22 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    files, location = _resolve(spark, path)
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
+    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
+    files, location = _resolve(spark, unfinished)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, unfinished, path)
+
+
 def _new_folder(spark: SparkSession, parent: str):
     files, location = _resolve(spark, f"{parent}/tillbook-{uuid.uuid4().hex}")
     files.mkdirs(location)

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.relational import lookup
 from tillbook.operators.sales.cleaning import clean_lines
-from tillbook.operators.sales.dumps import NEWER, SITE_MONTH, superseding
+from tillbook.operators.sales.dumps import NEWER, SITE_MONTH, flag_outranking
 from tillbook.operators.sales.hourly import busy_hours, timed_lines
 from tillbook.schemas import DETAIL_COLUMNS, TABLES
 from tillbook.sinks.reports import quarantine
 from tillbook.sinks.stored_table import StoredTable
-from tillbook.sources.archives import archive_defect, unzip
+from tillbook.sources.access import source_of
+from tillbook.sources.archives import unzip
 from tillbook.sources.csv_lines import parse_headed
 from tillbook.sources.landing import DETAIL, SALES_PREAMBLE, identify_dumps
 from tillbook.streaming.live import LiveTable
-from tillbook.workspace import materialize, run_together
+from tillbook.workspace import run_together
 
 # Takes clean lines and further columns to group them by.
 Report = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -38,7 +39,8 @@ def live_dump_report(files: DataFrame, folder: str, report: Report = hourly_repo
     has one extra row that names its dump, so that a dump without valid lines is remembered too.
     """
     spark = files.sparkSession
-    dumps = identify_dumps(files).where(F.col("dump_kind") == DETAIL).select(*_DUMP, "file_bytes")
+    dumps = identify_dumps(files).where(F.col("dump_kind") == DETAIL)
+    dumps = dumps.select(*_DUMP, source_of(files))
 
     def stored_rows(raw_lines: DataFrame, chosen: DataFrame) -> DataFrame:
         lines = clean_lines(raw_lines).withColumnRenamed("source_file", "file_path")
@@ -51,19 +53,18 @@ def live_dump_report(files: DataFrame, folder: str, report: Report = hourly_repo
     table = StoredTable.like(stored_rows(no_lines, no_dumps), f"{folder}/report", part)
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = batch.select(*_DUMP, archive_defect("file_bytes").alias("defect"))
-        arrived = materialize(arrived, "arrived-dumps")
-        readable = arrived.where(F.col("defect").isNull())
-        current = table.read(table.parts_of(readable)).where("names_dump")
-        chosen = materialize(superseding(readable.select(*_DUMP), current, NEWER), "chosen-dumps")
-        archives = lookup(batch, chosen, _DUMP, "left_semi").dropDuplicates(["file_path"])
-        csv = parse_headed(unzip(archives).lines, DETAIL_COLUMNS, SALES_PREAMBLE, store=True)
+        current = table.read(table.parts_of(batch)).where("names_dump")
+        judged = flag_outranking(batch, current, NEWER)
+        text, arrived = unzip(judged, one_per=SITE_MONTH, rank=NEWER, wanted=F.col("outranks"))
+        csv = parse_headed(text.records(SALES_PREAMBLE), DETAIL_COLUMNS, SALES_PREAMBLE, store=True)
+        damaged = arrived.select(*_DUMP, "defect").dropna(subset="defect")
         run_together(
             spark,
-            lambda: quarantine(arrived.dropna(subset="defect"), folder, f"dumps/batch={number}"),
+            lambda: quarantine(damaged, folder, f"dumps/batch={number}"),
             lambda: quarantine(csv.malformed, folder, f"lines/batch={number}"),
         )
-        table.replace_parts(stored_rows(csv.rows, chosen))
+        chosen = arrived.where("chosen").select(*_DUMP)
+        table.replace_parts(stored_rows(csv.rows, chosen), table.parts_of(chosen))
 
     def read() -> DataFrame:
         return table.read().where(F.col("names_dump").isNull()).drop("names_dump")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import among, at_clock_time, start_of
 from tillbook.functions.measures import total, total_money
+from tillbook.functions.retail import hour_bucket_label
+from tillbook.operators import distinct
 from tillbook.operators.sales import hourly, repeat
 from tillbook.operators.sales.cleaning import BILL, clean_lines, sale_lines, valid_headers
 from tillbook.periods import months_around
@@ -71,17 +73,21 @@ def live_new_customer_bills(
 
 
 def live_hourly_sales(raw_lines: DataFrame, folder: str, span: str = "day") -> LiveTable:
-    """Bills and takings of each busy hour. Bill numbers are kept, so none counts twice."""
+    """Bills and takings of each busy hour. Bills are kept as bitmaps, so none counts twice."""
 
-    def combine(lines: DataFrame) -> DataFrame:
-        numbers = lines.groupBy(*hourly.STORE_HOUR, "billnumber")
-        return numbers.agg(total_money("amount").alias("amount"))
+    def combine(bills: DataFrame) -> DataFrame:
+        return distinct.unite(bills, hourly.STORE_HOUR, total_money("amount").alias("amount"))
 
-    def summarize(numbers: DataFrame) -> DataFrame:
-        return hourly.busy_hours(numbers).drop("cat_order")
+    def summarize(bills: DataFrame) -> DataFrame:
+        hours = bills.groupBy(*hourly.STORE_HOUR).agg(
+            hour_bucket_label("cat_order").alias("cat"),
+            distinct.count().alias("billnumber"),
+            total_money("amount").alias("amount"),
+        )
+        return hours.drop("cat_order")
 
     rows, part = hourly.timed_lines(clean_lines(raw_lines)), start_of("billdate", span)
-    rows = rows.select(*hourly.STORE_HOUR, "billnumber", "amount")
+    rows = rows.select(*hourly.STORE_HOUR, *distinct.coded("billnumber"), "amount")
     return merging(rows, folder, part, combine, summarize)
 
 

@@ -90,13 +90,18 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 
 
 def screen(facts: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
-    """Drop most facts whose key is not listed, without a shuffle. An exact join must follow.
+    """Drop most facts whose key is not listed, without a shuffle. An exact join must follow."""
+    return sift(facts, listed, *keys)[0]
 
-    It broadcasts a Bloom filter of at most 2**20 rows however long the list is, or does nothing if
-    broadcasts are switched off. The keys must have the same types on both sides.
+
+def sift(facts: DataFrame, listed: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The facts whose key may be listed, and those whose key surely is not, without a shuffle.
+
+    It broadcasts a Bloom filter of at most 2**20 rows however long the list is, or rules nothing
+    out if broadcasts are switched off. The keys must have the same types on both sides.
     """
     if _broadcast_limit(facts) <= 0:
-        return facts
+        return facts, facts.limit(0)
     hashed = F.xxhash64(*keys)
 
     def bit(shift: int) -> Column:
@@ -106,7 +111,8 @@ def screen(facts: DataFrame, listed: DataFrame, *keys: str) -> DataFrame:
     word, bits = F.pmod(hashed, F.lit(_FILTER_WORDS)), bit(32).bitwiseOR(bit(48))
     words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     present = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return facts.join(F.broadcast(words), present, "left_semi")
+    likely, others = (facts.join(F.broadcast(words), present, how) for how in ("semi", "anti"))
+    return likely, others
 
 
 def pick(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import math
 import random
+import re
+from dataclasses import astuple
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import values
+from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 from tillbook.llm import jobs, toxicity
+from tillbook.llm.dictionaries import compressor
 
 # These insults are made up for the test.
 INSULTS = ["grumpwit", "zzyfflop", "quorchbag", "snurgly"]
@@ -44,6 +48,48 @@ def test_new_texts_are_told_apart_wherever_the_insults_are(spark, model):
     assert all(0 <= score <= 1 for (score,) in values(found, "score"))
 
 
+def plain_score(model: toxicity.ToxicityModel, text: str | None) -> float:
+    """Compress window after window, and count the flags of every passage."""
+    words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+    rest, windows = b" %b " % b" ".join(word.ljust(4, b"_") for word in words), []
+    while len(rest) > 60:
+        windows, rest = [*windows, rest[:60]], rest[40:]
+    toxic, ordinary = (compressor(one)([*windows, rest]) for one in astuple(model.dictionaries))
+    flags = [long - short >= model.margin for short, long in zip(toxic, ordinary)]
+    worst = [max(sum(flags[n : n + size]) for n in range(len(flags))) for size in (32, 160)]
+    features = map(math.log1p, [min(len(flags), 160) / 32, *worst])
+    return 1 / (1 + math.exp(-math.sumprod(features, model.weights) - model.intercept))
+
+
+def test_scores_equal_a_plain_version_on_odd_rows(spark, model):
+    rows = odd_rows([insulting(1, 9), f"{insulting(2, 300)} {prose(3, 2000)} {insulting(4, 900)}"])
+    found = toxicity.classify(documents(spark, rows), model).drop("predicted")
+    assert_same_rows(found, [(doc_id, plain_score(model, text)) for doc_id, text in rows])
+
+
+def held_out_mistakes(spark, texts: list[str], **bounds) -> int:
+    """Every third text is toxic, and the last twelve are not learnt from."""
+    docs, known = documents(spark, enumerate(texts)), len(texts) - 12
+    marks = labelled(spark, [(n, int(n % 3 == 0)) for n in range(known)])
+    found = values(toxicity.classify(docs, toxicity.train(docs, marks, **bounds)))
+    return sum(predicted != (n % 3 == 0) for n, _, predicted in found[known:])
+
+
+def test_a_full_sample_still_learns_from_the_ends_of_long_texts(spark):
+    texts = [f"{prose(n, 3000)} {(prose if n % 3 else insulting)(-n, 200)}" for n in range(132)]
+    assert held_out_mistakes(spark, texts, sample_bytes=500_000) == 0
+
+
+def test_a_toxic_passage_of_harmless_words_is_learnt(spark):
+    passage, texts = "nobody here wants people like you around".split(), []
+    for n in range(240):
+        chance, words = random.Random(n), prose(n, 80).split()
+        for inserted in passage if n % 3 else [" ".join(passage)]:
+            words.insert(chance.randrange(len(words)), inserted)
+        texts.append(" ".join(words))
+    assert held_out_mistakes(spark, texts) == 0
+
+
 def test_the_filter_keeps_whole_rows_with_repeats_and_null_ids(spark, model):
     clean = odd_rows([prose(1005, 40)])
     docs = documents(spark, [*clean, (0, insulting(1006, 40))])

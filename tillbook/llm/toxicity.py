@@ -1,9 +1,10 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document, which is a word with the breaks on both sides, is compressed with each. A window is
-flagged if the toxic dictionary makes it shorter by a margin of some bytes. A compressor matches
-parts of words too, so it also flags forms that it never saw.
+One zstandard dictionary is trained for toxic text and one for ordinary text. A document is covered
+by overlapping windows of about ten words, and every window is compressed with each dictionary. It
+is flagged if the toxic one makes it shorter by a margin of some bytes. A compressor matches parts
+of words and runs of words alike, so it flags forms that it never saw, and passages whose single
+words are harmless.
 
 A document is judged by its worst passages. The margin, and how many flags make a passage toxic, are
 calibrated on all labelled documents.
@@ -11,61 +12,29 @@ calibrated on all labelled documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import Memo, mix, reduce_lists, release_spare_memory
-from tillbook.llm.frames import per_worker
-from tillbook.llm.texts import (
-    NON_ALPHANUMERIC,
-    corpus_bytes,
-    split_words,
-    text_bytes,
-    text_slices,
-)
+from tillbook.llm import labelled
+from tillbook.llm.arrays import lists, reduce_lists, release_spare_memory
+from tillbook.llm.dictionaries import Dictionaries, compressor, filled_words, fit
+from tillbook.llm.texts import corpus_bytes, text_bytes, text_slices
 from tillbook.operators.relational import screen
 
-MARGINS = (2, 3, 4, 5)
-PASSAGE_WINDOWS = (200, 1000)
+# From 64 bytes on, zstandard also codes single letters by their frequency, which blurs the matches.
+WINDOW_BYTES = 60
+WINDOW_STEP = 40
+MARGINS = (2, 3, 4, 6, 10)
+PASSAGE_WINDOWS = (32, 160)
 
-_EXCERPT_BYTES = 16 << 10
-_DICTIONARY_WINDOWS = 4000
-_LOOKALIKE_WINDOWS = 300
-_STEM_BYTES = (5, 6, 7, 8)
-_LEAST_ENRICHMENT = 8
-_LEAST_LOG_LIKELIHOOD_RATIO = 9
 _RIDGE = 0.05
 
-# zstandard stores very short input as it is, and looks for no match in the last eight bytes.
-_PADDING = bytes(24)
-
-
-@dataclass(frozen=True)
-class Dictionaries:
-    toxic: bytes
-    ordinary: bytes
-
-    def evidence(self, text: Column | str, margins: Sequence[int]) -> Column:
-        """For each margin, logarithms of the length and of the flags in the worst passages."""
-        savings = per_worker(partial(_savings, self.toxic, self.ordinary))
-
-        def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for part in text_slices(texts):
-                    words = split_words(texts[part], NON_ALPHANUMERIC)
-                    saved = savings()(words.vocabulary).to_numpy()[words.codes]
-                    found = [_features(saved >= margin, words.lengths) for margin in margins]
-                    yield pa.array(np.stack(found, axis=1).tolist())
-
-        return F.arrow_udf(measure, "array<array<double>>")(text_bytes(text))
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -76,7 +45,7 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1. Null scores as the empty text does."""
-        features = self.dictionaries.evidence(text, [self.margin])[0]
+        features = _evidence(self.dictionaries, text, [self.margin])[0]
         odds = sum(features[n] * weight for n, weight in enumerate(self.weights)) + self.intercept
         return 1 / (1 + F.exp(-odds))
 
@@ -89,14 +58,14 @@ def train(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks in its column ``toxic``, as 1 or 0.
 
-    The dictionaries are fitted on at most ``sample_documents`` and ``sample_bytes`` of each class.
-    Null labels and ids are ignored, and an id with several labels is toxic if one says so. Without
-    toxic examples the model flags nothing and scores every text below one half.
+    The dictionaries are fitted on at most ``sample_documents`` whole documents of each class, and
+    on no more once they have ``sample_bytes`` of that class. No text is cut, however long. Null
+    labels and ids are ignored, and an id with several labels is toxic if one says so. Without toxic
+    examples the model flags nothing and scores every text below one half.
     """
-    marks = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
-    marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = corpus_bytes(docs)
-    dictionaries = _fit_dictionaries(_sample(texts, marks, sample_documents, sample_bytes))
+    marks, texts = labelled.marks_of(labels, "toxic"), corpus_bytes(docs)
+    sample = labelled.sample(texts, marks, sample_documents, sample_bytes)
+    dictionaries = fit(sample["text"].combine_chunks(), sample["label"].to_numpy().astype(bool))
     release_spare_memory()
     return _calibrate(dictionaries, texts, marks)
 
@@ -112,34 +81,34 @@ def classify(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows that :func:`classify` lets pass, with all their columns."""
+    """The rows that :func:`classify` lets pass, with all their columns and all their repeats."""
     return docs.where(model.score("text") < 0.5)
 
 
-def _window(word: bytes) -> bytes:
-    return b" %b " % word
+def _windows(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
+    """The windows over all words of each text, parted by single blanks, and how many each has."""
+    words, windows, counts = filled_words(texts), [], []
+    for text in pc.binary_join(lists(words.vocabulary.take(words.codes), words.lengths), b" "):
+        spaced = b" %b " % text.as_py()
+        starts = range(0, max(len(spaced) - WINDOW_BYTES + WINDOW_STEP, 1), WINDOW_STEP)
+        windows += [spaced[start : start + WINDOW_BYTES] for start in starts]
+        counts.append(len(starts))
+    return windows, np.array(counts)
 
 
-def _compressor(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
-    """A function that gives the compressed length of each word's window."""
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
-        min_match=4,
-        window_log=17,
-        hash_log=16,
-        chain_log=16,
-        search_log=6,
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    padded = _window(b"%b") + _PADDING
-    return lambda words: np.array([len(compress(padded % word)) for word in words], np.int64)
+def _evidence(dictionaries: Dictionaries, text: Column | str, margins: Sequence[int]) -> Column:
+    """For each margin, logarithms of the length and of the flags in the worst passages."""
 
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        as_toxic, as_ordinary = compressor(dictionaries.toxic), compressor(dictionaries.ordinary)
+        for texts in batches:
+            for part in text_slices(texts):
+                windows, counts = _windows(texts[part])
+                saved = as_ordinary(windows) - as_toxic(windows)
+                found = [_features(saved >= margin, counts) for margin in margins]
+                yield pa.array(np.stack(found, axis=1).tolist())
 
-def _savings(toxic: bytes, ordinary: bytes) -> Memo:
-    """For each word, by how many bytes the toxic dictionary beats the ordinary one."""
-    as_toxic, as_ordinary = _compressor(toxic), _compressor(ordinary)
-    return Memo(lambda words: pa.array(as_ordinary(words) - as_toxic(words)))
+    return F.arrow_udf(measure, "array<array<double>>")(text_bytes(text))
 
 
 def _features(flagged: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -153,100 +122,24 @@ def _features(flagged: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.log1p(np.column_stack(features))
 
 
-def _sample(texts: DataFrame, marks: DataFrame, documents: int, size: int) -> pa.Table:
-    """Excerpts of both classes. Documents take turns, so a huge one cannot fill the sample."""
-    shuffled = F.xxhash64("doc_id")
-    toxic, ordinary = (
-        marks.where(F.col("toxic") == label).orderBy(shuffled).limit(documents)
-        for label in (True, False)
-    )
-    starts = F.sequence(F.lit(1), F.length("text") + 1, F.lit(_EXCERPT_BYTES))
-    in_turn = Window.partitionBy("toxic").orderBy("start", shuffled, "text")
-    return (
-        texts.join(F.broadcast(toxic.union(ordinary)), "doc_id")
-        .withColumn("start", F.explode(starts))
-        .withColumn("text", F.substring("text", F.col("start"), _EXCERPT_BYTES))
-        .distinct()
-        .withColumn("taken", F.sum(F.length("text")).over(in_turn))
-        .where(F.col("taken") <= size)
-        .select("toxic", "text")
-        .toArrow()
-        .sort_by("text")
-    )
-
-
-def _fit_dictionaries(sample: pa.Table) -> Dictionaries:
-    """Fill each dictionary with the windows that best tell its class from the other.
-
-    Most of a toxic document is ordinary language. zstandard's own trainer would fill both
-    dictionaries with that, and the few telling windows would drown in the noise.
-    """
-    words = split_words(sample["text"].combine_chunks(), NON_ALPHANUMERIC)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False)
-    in_toxic = np.repeat(sample["toxic"].to_numpy().astype(bool), words.lengths)
-    fresh = _first_in_context(words.codes)
-    toxic = np.bincount(words.codes[fresh & in_toxic], minlength=len(vocabulary))
-    ordinary = np.bincount(words.codes[fresh & ~in_toxic], minlength=len(vocabulary))
-
-    telling = _enrichment(toxic, ordinary)
-    for size in _STEM_BYTES:
-        stems = pa.array([word[:size] for word in vocabulary], pa.binary())
-        stem = stems.dictionary_encode().indices.to_numpy()
-        # Each form counts at most twice, so that one toxic word does not taint its namesakes.
-        pooled = _enrichment(*(np.bincount(stem, np.minimum(n, 2)) for n in (toxic, ordinary)))
-        telling = np.maximum(telling, pooled[stem] * (toxic > ordinary))
-
-    def best(worth: np.ndarray, count: int) -> bytes:
-        # The end of a dictionary is the cheapest to refer to.
-        chosen = np.argsort(worth, kind="stable")[-count:]
-        return b"".join(map(_window, vocabulary[chosen[worth[chosen] > 0]]))
-
-    toxic_content = best(telling, _DICTIONARY_WINDOWS)
-    harmless = ordinary * (telling == 0)
-    resemblance = _compressor(b"")(vocabulary) - _compressor(toxic_content)(vocabulary)
-    lookalikes = best((harmless - 1) * np.maximum(resemblance - 1, 0) ** 2, _LOOKALIKE_WINDOWS)
-    return Dictionaries(toxic_content, best(harmless, _DICTIONARY_WINDOWS) + lookalikes)
-
-
-def _first_in_context(codes: np.ndarray) -> np.ndarray:
-    """Marks a word the first time it has these neighbours, so that copies add no evidence."""
-    word = codes.astype(np.uint64)
-    context = mix(mix(mix(np.roll(word, 1)) + word) + np.roll(word, -1))
-    first = np.zeros(len(codes), bool)
-    first[np.unique(context, return_index=True)[1]] = True
-    return first
-
-
-def _enrichment(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """The log-likelihood ratio of whatever is clearly far commoner in toxic text, else 0."""
-    share = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
-    both = np.maximum(toxic + ordinary, 1)
-    ratio = sum(
-        count * np.log(np.maximum(count, 1) / (both * expected))
-        for count, expected in ((toxic, share), (ordinary, 1 - share))
-    )
-    commoner = toxic / share >= _LEAST_ENRICHMENT * ordinary / (1 - share)
-    return np.where(commoner & (ratio >= _LEAST_LOG_LIKELIHOOD_RATIO), ratio, 0)
-
-
 def _calibrate(dictionaries: Dictionaries, texts: DataFrame, marks: DataFrame) -> ToxicityModel:
     """Fit the odds for each margin on a histogram of all labelled texts, and keep the best fit.
 
     The features are logarithms in steps of an eighth, which bounds the histogram's size.
     """
-    evidence = dictionaries.evidence("text", MARGINS).alias("evidence")
+    evidence = _evidence(dictionaries, "text", MARGINS).alias("evidence")
     measured = screen(texts, marks, "doc_id").select("doc_id", evidence).join(marks, "doc_id")
     # A plain explode would add a filter on the evidence, which Spark would then compute twice.
     histogram = (
-        measured.select("toxic", F.posexplode_outer("evidence").alias("choice", "features"))
+        measured.select("label", F.posexplode_outer("evidence").alias("choice", "features"))
         .withColumn("features", F.transform("features", lambda value: F.round(value * 8) / 8))
-        .groupBy("choice", "toxic", "features")
+        .groupBy("choice", "label", "features")
         .count()
         .collect()
     )
     fits = []
     for choice, margin in enumerate(MARGINS):
-        cells = [(c.toxic, c["count"], *c.features, 1) for c in histogram if c.choice == choice]
+        cells = [(c.label, c["count"], *c.features, 1) for c in histogram if c.choice == choice]
         # One harmless empty text is always among the examples.
         table = np.array([(False, 1, 0, 0, 0, 1), *sorted(cells)], float)
         fits.append((*_logistic_fit(table[:, 2:], table[:, 0], table[:, 1]), margin))

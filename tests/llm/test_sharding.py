@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+import xxhash
 
 from tests.helpers import values
 from tests.llm.corpus import documents, odd_rows
@@ -43,3 +44,26 @@ def test_every_row_is_stored_in_the_shard_of_its_slot(spark, tmp_path):
 def test_an_empty_table_gives_no_shards(spark, tmp_path):
     assigned = assign_shards(documents(spark, []), equal_shards(3))
     assert write_shards(assigned, f"{tmp_path}/shards").count() == 0
+
+
+def plain_places(keys: list, names: list[str], slots: int) -> list[tuple[int, str]]:
+    """Each key's slot and shard, from a table that is filled one claim at a time."""
+    table, place, step = [None] * slots, {}, {}
+    for name in names:
+        number = xxhash.xxh3_128_intdigest(name.encode())
+        place[name], step[name] = number % slots, number // slots % (slots - 1) + 1
+    for turn in range(slots):
+        name = names[turn % len(names)]
+        while table[place[name]]:
+            place[name] = (place[name] + step[name]) % slots
+        table[place[name]] = name
+    hashes = (xxhash.xxh64_digest(str(key).encode(), seed=42) for key in keys)
+    own_slots = (int.from_bytes(hashed, signed=True) % slots for hashed in hashes)
+    return [(slot, table[slot]) for slot in own_slots]
+
+
+@pytest.mark.parametrize("kind", ["int", "long", "string"])
+def test_placement_equals_a_plain_fill_whatever_the_keys_type(spark, kind):
+    docs = spark.range(-50, 50).selectExpr(f"cast(id AS {kind}) AS doc_id", "id")
+    found = values(assign_shards(docs, equal_shards(5), slots=101), "id", "slot", "shard")
+    assert [row[1:] for row in found] == plain_places(range(-50, 50), [*equal_shards(5)], 101)

@@ -56,12 +56,14 @@ def assign_shards(
 ) -> DataFrame:
     """Every row with its ``slot`` and ``shard``, which replace any columns of those names.
 
-    It takes one hash and one probe per row, and no shuffle. Rows with equal keys share a shard,
-    and so do those with a null key. Nothing else about a row matters, and an empty table stays so.
+    It takes one hash and one probe per row, and no shuffle. The key counts as text, whatever its
+    type. Rows with equal keys share a shard, and so do those with a null key. Nothing else about a
+    row matters, and an empty table stays so.
     """
     owners = pa.table({"slot": range(slots), "shard": lookup_table(shards, slots)})
     table = docs.sparkSession.createDataFrame(owners)
-    slotted = docs.withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots))).drop("shard")
+    slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(slots))
+    slotted = docs.withColumn("slot", slot).drop("shard")
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])
 
 

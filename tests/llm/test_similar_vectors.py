@@ -58,6 +58,18 @@ def test_a_low_audited_recall_widens_the_search(spark):
     assert found[0][-1] == pytest.approx(links.sum() / expected.sum(), abs=0.03)
 
 
+def test_the_exact_way_loses_no_link_across_blocks(spark):
+    points = clumps(5, [150] + [2] * 200, noise=0.21)
+    settings = GraphSettings(part_nodes=100, exact=True)
+    found = similar_vectors(embeddings(spark, enumerate(points.tolist())), settings=settings)
+    assert_same_rows(found.drop("audited_recall"), brute_force(points))
+
+
+def test_recall_is_unknown_if_the_audit_meets_no_link(spark):
+    found = similar_vectors(embeddings(spark, enumerate(np.eye(3).tolist())))
+    assert values(found, "n_links", "audited_recall") == [(0, None)] * 3
+
+
 def test_a_small_sample_gives_many_even_shards_that_keep_neighbours_together():
     points = clumps(4, [1] * 30_000, noise=0)
     centres = Centres.fit(points[:240], 30, 30, threshold=0.95)

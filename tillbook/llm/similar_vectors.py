@@ -6,6 +6,7 @@
 4. Every node searches the united graph of each of its shards, from the medoids and from itself, and
    what it finds is verified in double precision. A pair counts in the first shard that it shares.
 5. Recall is audited against brute force, and the work is done again more widely if it falls short.
+   If that does not help, or on request, all vectors are compared block against block instead.
 
 Tasks return link counts and spanning stars, never the pairs. A shard that is too large is cut into
 parts, which search one another. A mass of near copies would make those parts many; but nodes within
@@ -14,9 +15,8 @@ half the linking angle of one centre, its *core*, all link, so they are counted
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import reduce
 from math import acos, ceil, isqrt
 
 import numpy as np
@@ -50,8 +50,13 @@ _FOUND = "node long, n_links long, one long, other long"
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """``fit_values`` bounds the sample for the centres, in vector components, and
-    ``audit_vectors`` the sample of queries that are checked against all rows."""
+    """How the graph is built and checked.
+
+    ``fit_values`` bounds the sample for the centres, in vector components. The audit compares every
+    id divisible by ``audit_every`` with all rows, and about ``audit_vectors`` others too, so that a
+    small table is measured well. Its cost is quadratic, so raise ``audit_every`` with the table.
+    ``exact`` compares every vector in that way and needs no graph; it loses no link.
+    """
 
     shard_nodes: int = 1500
     part_nodes: int = 4096
@@ -59,8 +64,10 @@ class GraphSettings:
     degree: int = 16
     beam: int = 20
     fit_values: int = 1 << 23
+    audit_every: int = 50
     audit_vectors: int = 1000
     least_recall: float = 0.9
+    exact: bool = False
 
 
 def similar_vectors(
@@ -69,7 +76,8 @@ def similar_vectors(
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is ``threshold`` or more.
 
     Returns for every row its ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
-    (the lowest id reachable), whether it is ``kept`` as that lowest, and the ``audited_recall``.
+    (the lowest id reachable), whether it is ``kept`` as that lowest, and the ``audited_recall``,
+    which is null if the audit met no link.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or
     has no id; nor do vectors of different lengths link. Repeated rows link with each other, and
@@ -80,18 +88,16 @@ def similar_vectors(
     rows = rows.withColumn("digest", F.when(_is_usable(), _digest("vector")))
     with working_space(vectors.sparkSession, "similar-vectors") as keep:
         nodes = rows.dropna(subset="digest").groupBy("digest", "vector")
-        nodes = nodes.agg(F.min("vec_id").alias("lowest"), F.count("*").alias("copies"))
+        nodes = nodes.agg(
+            F.min("vec_id").alias("lowest"),
+            F.count("*").alias("copies"),
+            F.max(F.col("vec_id") % settings.audit_every == 0).alias("audited"),
+        )
         nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-        found, recall = [nodes.select("node", F.lit(0).cast("long").alias("n_links"))], 1.0
-        for length, count in nodes.groupBy(F.size("vector")).count().where("count > 1").collect():
-            alike = nodes.where(F.size("vector") == length)
-            more, audited = _audited_search(alike, length, count, threshold, settings)
-            found, recall = [*found, more], min(recall, audited)
-        found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+        found, recall = _find_links(nodes, threshold, settings)
 
         totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        counted = materialize(nodes.drop("vector").join(totals, "node"), "counted")
+        counted = materialize(nodes.drop("vector").join(totals, "node", "left").fillna(0), "sums")
         own = F.coalesce(F.col("n_links") + F.col("copies") - 1, F.lit(0)).alias("n_links")
         per_row = rows.join(counted, "digest", "left").select("vec_id", own, "lowest")
         per_row = materialize(per_row, "counted-rows")
@@ -100,7 +106,8 @@ def similar_vectors(
         links = copies.unionByName(found, allowMissingColumns=True).where("one != other")
         grouped = with_component(per_row.drop("lowest"), components(links), "vec_id")
         kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-        return keep(grouped.withColumns({"kept": kept, "audited_recall": F.lit(recall)}))
+        measured = F.lit(recall).cast("double")
+        return keep(grouped.withColumns({"kept": kept, "audited_recall": measured}))
 
 
 def _is_usable() -> Column:
@@ -124,50 +131,69 @@ def _sample(nodes: DataFrame, count: int, size: int, by: str) -> DataFrame:
     return nodes.where(F.col(by) / 2.0**64 + 0.5 <= share).orderBy(by).limit(size)
 
 
-def _audited_search(
-    nodes: DataFrame, length: int, count: int, threshold: float, settings: GraphSettings
-) -> tuple[DataFrame, float]:
-    truth = materialize(_true_links(nodes, count, threshold, settings.audit_vectors), "audit")
-    for _ in range(_ATTEMPTS):
-        centres = _fit_centres(nodes, length, count, threshold, settings)
-        members = _members(nodes, centres, threshold, settings)
-        linked = members.join(materialize(_neighbours(members, settings), "graph"), "node", "left")
-        found = _search(linked, threshold, settings).union(_core_links(members))
-        found = materialize(found, "found")
-        if (recall := _recall(found, truth)) >= settings.least_recall:
-            return found, recall
-        settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
-    raise RuntimeError(f"recall stays at {recall:.2f}; raise the graph's degree, beam or overlap")
+def _find_links(
+    nodes: DataFrame, threshold: float, settings: GraphSettings
+) -> tuple[DataFrame, float | None]:
+    """The links among vectors of all lengths, in one plan, and their audited recall."""
+    if not settings.exact:
+        share = settings.audit_vectors / max(nodes.count(), 1)
+        audited = F.col("audited") | (F.col("digest.high") / 2.0**64 + 0.5 <= share)
+        truth = _compare_all(nodes, audited, threshold, settings)
+        lengths = nodes.groupBy(F.size("vector")).count()
+        crowded = lengths.where(F.col("count") > settings.shard_nodes).collect()
+        for _ in range(_ATTEMPTS):
+            centres = {row[0]: _fit_centres(nodes, *row, threshold, settings) for row in crowded}
+            found = _graph_links(_members(nodes, centres, threshold, settings), threshold, settings)
+            if (recall := _recall(found, truth)) is None or recall >= settings.least_recall:
+                return found, recall
+            settings = replace(settings, overlap=2 * settings.overlap, beam=2 * settings.beam)
+    return _compare_all(nodes, F.lit(True), threshold, settings), 1.0
+
+
+def _graph_links(members: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
+    linked = members.join(materialize(_neighbours(members, settings), "graph"), "node", "left")
+    return materialize(_search(linked, threshold, settings).union(_core_links(members)), "found")
 
 
 def _fit_centres(
     nodes: DataFrame, length: int, count: int, threshold: float, settings: GraphSettings
 ) -> Centres:
     wanted = ceil(count * settings.overlap / settings.shard_nodes)
-    wanted = wanted if wanted > settings.overlap else 1
     most = max(settings.fit_values // length // _SAMPLES_PER_CENTRE, 1)
     coarse = min(wanted, max(_PLAIN_CENTRES, isqrt(wanted)), most)
-    sample = _sample(nodes, count, coarse * _SAMPLES_PER_CENTRE, "digest.low").select("vector")
+    alike = nodes.where(F.size("vector") == length)
+    sample = _sample(alike, count, coarse * _SAMPLES_PER_CENTRE, "digest.low").select("vector")
     points = _unit_vectors(sample.toArrow()["vector"]).astype("f4")
     return Centres.fit(points, coarse, min(ceil(wanted / coarse), most), threshold)
 
 
 def _members(
-    nodes: DataFrame, centres: Centres, threshold: float, settings: GraphSettings
+    nodes: DataFrame, centres: Mapping[int, Centres], threshold: float, settings: GraphSettings
 ) -> DataFrame:
-    """A row for each node in each of its shards, with its ``part``; a core's parts are negative."""
+    """A row for each node in each of its shards, with its ``part``; a core's parts are negative.
+
+    A shard's number includes the length of its vectors. A length without ``centres`` is one shard.
+    """
     angle = acos(threshold)
 
+    def place_alike(vectors: pa.Array, length: int) -> pa.Array:
+        shards, core = np.full((len(vectors), 1), length << 32), np.full(len(vectors), NONE)
+        if length in centres:
+            nearest, angles = centres[length].nearest(_unit_vectors(vectors), settings.overlap)
+            shards = shards + nearest
+            core = np.where(angles[:, 0] < angle / 2 - 1e-6, shards[:, 0], NONE)
+            # A centre that much farther away cannot be the nearest of any linked node.
+            shards[angles > angles[:, :1] + 2 * angle] = NONE
+        listed = lists(shards.ravel(), np.full(*shards.shape))
+        return pa.StructArray.from_arrays([listed, core], ["shards", "core"])
+
     def nearest_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                points = _unit_vectors(batch[start : start + _QUERIES_AT_ONCE])
-                shards, angles = centres.nearest(points, settings.overlap)
-                core = np.where(angles[:, 0] < angle / 2 - 1e-6, shards[:, 0], NONE)
-                # A centre that much farther away cannot be the nearest of any linked node.
-                shards[angles > angles[:, :1] + 2 * angle] = NONE
-                listed = lists(shards.ravel(), np.full(*shards.shape))
-                yield pa.StructArray.from_arrays([listed, core], ["shards", "core"])
+                some = batch[start : start + _QUERIES_AT_ONCE]
+                lengths = pc.list_value_length(some).to_numpy()
+                parts = [place_alike(some.filter(lengths == n), int(n)) for n in np.unique(lengths)]
+                yield pa.concat_arrays(parts).take(lengths.argsort(kind="stable").argsort())
 
     place = F.arrow_udf(nearest_shards, "shards array<long>, core long")("vector")
     placed = nodes.withColumn("place", place).select(*nodes.columns, "place.*")
@@ -294,31 +320,51 @@ def _core_links(members: DataFrame) -> DataFrame:
     return lookup(cores, totals, ["shard"]).select("node", others, "lowest", "other")
 
 
-def _true_links(nodes: DataFrame, count: int, threshold: float, size: int) -> DataFrame:
-    """For a sample of nodes, the number of rows that each links with, by brute force."""
-    sample = _sample(nodes, count, size, "digest.high").select("node", "vector").toArrow()
-    ids, queries = sample["node"].to_numpy(), _unit_vectors(sample["vector"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(ids), np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                some = batch.slice(start, _QUERIES_AT_ONCE)
-                close = queries @ _unit_vectors(some["vector"]).T >= threshold
-                close &= ids[:, None] != some["node"].to_numpy()
-                links += close @ some["copies"].to_numpy()
-        yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
-
-    partial = nodes.select("node", "vector", "copies").mapInArrow(compare, "node long, links long")
-    return partial.groupBy("node").agg(F.sum("links").alias("expected"))
+def _compare_all(
+    nodes: DataFrame, asks: Column, threshold: float, settings: GraphSettings
+) -> DataFrame:
+    """The exact links of each node that ``asks``. Each block of them meets each block of nodes."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        points, asking = _unit_vectors(rows["vector"]), rows["asks"].to_numpy()
+        node, copies, lowest = (rows[name].to_numpy() for name in ("node", "copies", "lowest"))
+        queries, hosts = points[asking], points[~asking].T
+        close = node[asking, None] != node[~asking]
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            close[some] &= queries[some] @ hosts >= threshold
+        counts = np.einsum("ij,j->i", close, copies[~asking])
+        counted = pa.table({"node": node[asking], "n_links": counts}).filter(counts > 0)
+        one, other = stars_of_matrix(close, lowest[asking], lowest[~asking])
+        stars = pa.table({"one": one, "other": other})
+        return pa.concat_tables([counted, stars], promote_options="default")
+
+    def blocks(name: str, is_own: bool) -> Column:
+        every = F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+        return (F.pmod("digest.low", name) if is_own else every).alias(name)
+
+    marked = nodes.withColumns({"length": F.size("vector"), "asks": asks})
+    sizes = marked.groupBy("length").agg(
+        F.ceil(F.count_if("asks") / settings.part_nodes).alias("asking"),
+        F.ceil(F.count("*") / settings.part_nodes).alias("hosting"),
+    )
+    marked = lookup(marked, sizes.where("asking > 0"), ["length"], "inner")
+    own = "length", "node", "vector", "copies", "lowest"
+    queries, hosts = (
+        side.select(*own, F.lit(query), blocks("asking", query), blocks("hosting", not query))
+        for side, query in ((marked.where("asks"), True), (marked, False))
+    )
+    met = queries.union(hosts).toDF(*own, "asks", "asking", "hosting")
+    found = _spread_groups(met, "length", "asking", "hosting").applyInArrow(compare, _FOUND)
+    return materialize(found, "compared")
 
 
-def _recall(found: DataFrame, truth: DataFrame) -> float:
+def _recall(found: DataFrame, truth: DataFrame) -> float | None:
     """The lower of the recall over links and the mean recall per node, which large groups cannot
     dominate. Every link found is verified, so counts are enough."""
-    audited = found.join(F.broadcast(truth), "node", "left_semi")
-    counts = dict(audited.groupBy("node").sum("n_links").collect())
-    pairs = np.array([(counts.get(node, 0), expected) for node, expected in truth.collect()])
-    if not len(pairs):
-        return 1.0
-    return float(min(pairs[:, 0].sum() / pairs[:, 1].sum(), (pairs[:, 0] / pairs[:, 1]).mean()))
+    expected, got = (
+        links.dropna(subset="node").groupBy("node").agg(F.sum("n_links").alias(name))
+        for links, name in ((truth, "expected"), (found, "got"))
+    )
+    audited = expected.join(got, "node", "left").fillna(0)
+    return audited.selectExpr("least(sum(got) / sum(expected), avg(got / expected))").first()[0]

@@ -19,6 +19,7 @@ from tests.llm.test_collocations import plain_collocations
 from tests.llm.test_katz import PlainKatz
 from tests.llm.test_near_duplicates import shingles, true_links
 from tests.llm.test_periodic import plain_report
+from tests.llm.test_sharding import plain_places
 from tests.llm.test_tokens import library_ids, library_text
 from tests.test_statements import spark_type
 from tillbook.llm import __main__ as command_line
@@ -94,8 +95,9 @@ def test_near_copies_are_grouped(result, docs):
 
 @on_corpus(jobs.document_shards)
 def test_every_document_is_in_one_shard(result, docs):
-    found = [(row.doc_id, row.n_bytes) for row in result.rows]
-    assert_same_rows(found, [(doc_id, len(text.encode())) for doc_id, text in docs])
+    places = plain_places(dict(docs), [f"shard-{n:05d}" for n in range(64)], 65_537)
+    expected = [(n, *place, len(text.encode())) for (n, text), place in zip(docs, places)]
+    assert_same_rows(result.rows, expected)
 
 
 @on_corpus(jobs.repeated_passages)
@@ -109,7 +111,7 @@ def test_repeated_passages_are_removed(result, docs):
 @on_corpus(jobs.language_model_scores)
 def test_the_model_learns_from_six_sevenths(result, docs):
     assert "held_out boolean, n_tokens, n_known, train_tokens, base_score double" in columns(result)
-    plain = PlainKatz([text for doc_id, text in docs if fold(doc_id, 7) != 2], order=2)
+    plain = PlainKatz([text for doc_id, text in docs if fold(doc_id, 7) != 2], order=3)
     rows = ((doc_id, fold(doc_id, 7) == 2, *plain.row(text)) for doc_id, text in docs)
     trained = plain.followers[()].total()
     assert_same_rows(result.rows, [(*row[:4], trained, *row[4:]) for row in rows])
@@ -123,6 +125,16 @@ def test_embeddings_are_grouped(result, corpus):
     assert_same_rows([row[:4] for row in result.rows], expected)
 
 
+def test_only_embeddings_just_above_the_threshold_link(spark, tmp_path):
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(40, 40)))[0]
+    cosines = 0.95 + np.resize([1e-9, -1e-9], (20, 1))
+    points = np.vstack([axes[:20], cosines * axes[:20] + np.sqrt(1 - cosines**2) * axes[20:]])
+    stored = test_similar_vectors.embeddings(spark, enumerate(points.tolist()))
+    stored.write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = [(n, 1 - n % 2, n if n % 2 else n % 20, n < 20 or n % 2, 1) for n in range(40)]
+    assert_same_rows(jobs.embedding_groups(spark, str(tmp_path)), expected)
+
+
 @on_corpus(jobs.bpe_round_trip)
 def test_texts_are_encoded_and_decoded_as_the_library_does(result, docs):
     assert columns(result) == "doc_id, n_tokens, ids_sha256 string, decoded_sha256 string"

@@ -143,7 +143,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log10 probability under a model learnt from six sevenths of the corpus."""
     corpus = word_ids.encode(read_corpus_table(spark, data_dir, "documents"), ~_in_fold(2, 7))
     model = katz.train(corpus, order)

@@ -19,6 +19,8 @@ PLANTED = {
     204: f"{prose(902, 30)} {LEAK}",
     205: None,
     206: "",
+    207: prose(905, 150_000),
+    208: f"{prose(906, 150_000)} {LEAK}",
     None: "no id",
 }
 
@@ -42,7 +44,7 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, folder):
     found = [(n, decoded.replace(" ", "").replace("</w>", " ").strip()) for n, decoded in rows]
     clean = [(n, text) for n, text in TEXTS.items() if n % 4]
     shortened = [(202, f"{prose(903, 40)} ."), (203, f"{prose(904, 40)} :!"), (205, ""), (206, "")]
-    assert found == [(None, "no id"), *clean, *shortened]
+    assert found == [(None, "no id"), *clean, *shortened, (207, PLANTED[207])]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -51,3 +53,10 @@ def test_a_stage_takes_an_empty_table_and_keeps_its_columns(spark, folder, name,
     result = stage(spark, docs, folder)
     assert result.count() == 0
     assert result.dtypes == docs.dtypes or name == "bpe_encoding"
+
+
+def test_an_empty_corpus_gives_no_tokens(spark, folder, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        empty = spark.read.parquet(f"{folder}/{name}.parquet").limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -129,7 +129,10 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The rows in which no phrase of the benchmark occurs, with all their columns."""
+    """The rows in which no phrase of the benchmark occurs, with all their columns.
+
+    Each row is judged by its own text, so repeated rows all stay or all go.
+    """
     spark = docs.sparkSession
     row_key = F.xxhash64(docs["doc_id"], docs["text"])
     with working_space(spark, "contaminated") as keep:

@@ -38,9 +38,9 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
 
     Of the rules that fit, the highest ``priority`` wins, then the longest pattern, then ``block``
     over ``allow``. If none fits, the pattern is null and the verdict is ``default``. A null URL, or
-    one without ``://``, has an empty host and path. Repeated pages and null ids keep their rows.
-    Rules without a pattern or a verdict are ignored, as are further columns, and no pages give no
-    rows.
+    one without ``://``, has an empty host and path. A very long one is matched whole. Repeated
+    pages and null ids keep their rows. Rules without a pattern or a verdict are ignored, as are
+    further columns, and no pages give no rows.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parsed = pages.select(

@@ -23,7 +23,7 @@ from tillbook.workspace import alternating_store, working_space
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier learnt from the folder's labelled documents finds toxic.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and repeated rows all stay or all go.
     """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
@@ -39,7 +39,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage of 200 bytes that occurs twice, and recount ``n_chars`` where it does.
 
-    A document that loses all of its text goes. Null and empty texts stay.
+    A document that loses all of its text goes, as repeated rows of 200 bytes or more do. Null and
+    empty texts stay.
     """
     return remove_repeats(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
@@ -47,7 +48,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay.
+    Null and empty texts stay, and repeated rows all stay or all go.
     """
     return drop_contaminated(docs, jobs.read_corpus_table(spark, sf_dir, "benchmark"))
 

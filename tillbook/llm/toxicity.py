@@ -33,6 +33,8 @@ WINDOW_STEP = 40
 MARGINS = (2, 3, 4, 6, 10)
 PASSAGE_WINDOWS = (32, 160)
 
+# Windows are many small objects, whose memory a worker never quite gives back.
+_BYTES_AT_ONCE = 512 << 10
 _RIDGE = 0.05
 
 
@@ -102,7 +104,7 @@ def _evidence(dictionaries: Dictionaries, text: Column | str, margins: Sequence[
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         as_toxic, as_ordinary = compressor(dictionaries.toxic), compressor(dictionaries.ordinary)
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, _BYTES_AT_ONCE):
                 windows, counts = _windows(texts[part])
                 saved = as_ordinary(windows) - as_toxic(windows)
                 found = [_features(saved >= margin, counts) for margin in margins]

@@ -85,11 +85,17 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the lowest id of each component, with all its columns.
 
-    Rows that repeat both an id and its text are kept once.
+    Rows that repeat both an id and its text are kept once. Only rows whose id repeats are compared.
     """
-    dropped = sized(near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"))
-    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    judged = near_duplicates(docs, similarity).groupBy("doc_id", "kept").count()
+    unusual = materialize(judged.where("count > 1 OR NOT kept"), "unusual-ids")
+
+    def among(listed: DataFrame, how: str) -> DataFrame:
+        ids = sized(listed.select(F.col("doc_id").alias("listed_id")))
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["listed_id"]), how)
+
+    repeated = among(unusual.where("kept"), "left_semi").dropDuplicates(["doc_id", "text"])
+    return among(unusual, "left_anti").union(repeated)
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:

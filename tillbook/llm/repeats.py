@@ -25,6 +25,7 @@ from tillbook.llm.frames import shuffle_partitions
 from tillbook.llm.suffix_runs import PARTS, RUN_SUFFIXES, Run
 from tillbook.llm.suffixes import SortPlan, anchored
 from tillbook.llm.texts import chunks, end_to_end, text_bytes
+from tillbook.operators.relational import sift
 from tillbook.workspace import materialize, working_space
 
 WINDOW_BYTES = 200
@@ -60,12 +61,11 @@ def repeat_report(
     without an id. Spans are maximal, from ``start`` up to ``stop``. A null text is empty, and a
     long one counts whole. Further columns are ignored, and an empty table gives no rows.
     """
-    joined, spans = _with_spans(docs, window, balance)
-    text = text_bytes(docs["text"])
-    return joined.select(
-        docs["doc_id"],
+    text, spans = text_bytes("row.text"), F.col("spans")
+    return _with_spans(docs.select("doc_id", "text"), window, balance).select(
+        "row.doc_id",
         F.length(text).cast("long").alias("n_bytes"),
-        spans.alias("spans"),
+        spans,
         _cut_out(text, spans, whole_characters=False).alias("kept"),
     )
 
@@ -82,12 +82,11 @@ def remove_repeats(
     dropped; null and empty texts stay as they are. Where a text is shortened, its number of
     characters is written to ``length_column``.
     """
-    joined, spans = _with_spans(docs, window, balance)
-    text = docs["text"]
+    joined, text, spans = _with_spans(docs, window, balance), F.col("row.text"), F.col("spans")
     shortened = _cut_out(F.when(F.size(spans) > 0, text_bytes(text)), spans, whole_characters=True)
     lost = F.when(F.size(spans) == 1, spans[0]["stop"] - spans[0]["start"])
     left = joined.where(text.isNull() | ~lost.eqNullSafe(F.octet_length(text)))
-    trimmed = left.select(F.struct(docs["*"]).alias("row"), shortened.cast("string").alias("rest"))
+    trimmed = left.select("row", shortened.cast("string").alias("rest"))
     row = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     if length_column:
         length = F.coalesce(F.length("rest"), F.col("row")[length_column])
@@ -95,7 +94,8 @@ def remove_repeats(
     return trimmed.select(row.alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, window: int, balance: Balance) -> tuple[DataFrame, Column]:
+def _with_spans(docs: DataFrame, window: int, balance: Balance) -> DataFrame:
+    """Each whole ``row`` with its ``spans``. Most rows without any are not shuffled."""
     if not 1 <= window < 1 << 15:
         raise ValueError("the window must have from 1 to 32,767 bytes")
     text = text_bytes(docs["text"])
@@ -105,8 +105,11 @@ def _with_spans(docs: DataFrame, window: int, balance: Balance) -> tuple[DataFra
         plan = _plan(texts, window, balance)
         parts = _sorted_parts(texts, plan, balance.fan_out)
         found = keep(_spans_by_text(_repeated_spans(parts, plan)))
-    joined = docs.join(found, (doc == found["doc"]) & (digest == found["digest"]), "left")
-    return joined, F.coalesce(found["spans"], F.array())
+    rows = docs.select(F.struct(docs["*"]).alias("row"), doc.alias("doc"), digest.alias("digest"))
+    likely, untouched = sift(rows, found, "doc")
+    both = likely.join(found, ["doc", "digest"], "left").select("row", "spans")
+    both = both.union(untouched.select("row", F.lit(None)))
+    return both.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def _plan(texts: DataFrame, window: int, balance: Balance) -> SortPlan:

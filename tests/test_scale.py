@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, stated, values
 from tests.odd_tables import zipped
 from tillbook import storage, workspace
+from tillbook.learning.recommendations import recommend
 from tillbook.operators.ledger.layouts import PURCHASES
 from tillbook.operators.ledger.segments import segment
 from tillbook.operators.relational import lookup, pick
@@ -184,6 +185,14 @@ def test_bucketed_lines_meet_their_headers_without_an_exchange(
     assert_same_rows(report, stated(odd_data, "new_customer_sales"))
 
 
+def test_product_links_are_never_shuffled_with_purchases(spark, odd_data, written_plans):
+    lines = Tables(spark, odd_data).lines()
+    assert values(recommend(lines, block_links=30)) == values(recommend(lines))
+    scoring = [text for text in written_plans if "companions" in text]
+    assert len(scoring) > 2
+    assert all("Exchange" not in text[: text.index("BroadcastHashJoin")] for text in scoring)
+
+
 def test_lines_are_summed_before_they_meet_the_policy(spark, configure, odd_data):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     text = plan(minmax_sales(spark, odd_data))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.graphs import both_directions
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import batch_number, lookup
 from tillbook.operators.running import running_by_order, running_sum
 from tillbook.operators.sales.baskets import distinct_baskets, shared_pairs
 from tillbook.operators.sales.cleaning import BILL, known_customer_sales
@@ -14,9 +16,11 @@ from tillbook.workspace import materialize
 
 # Buyers added to each product's count, so that a rare product's few companions weigh little.
 _SHRINKAGE = 20
+# About how many links of the model are broadcast at a time.
+BLOCK_LINKS = 1 << 21
 
 
-def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
+def _links(history: DataFrame, products: DataFrame) -> DataFrame:
     """The model: all products linked with each one, weighted by how often they come with it.
 
     The weight is squared, so that one close companion outweighs many chance ones.
@@ -24,11 +28,8 @@ def _companions(history: DataFrame, products: DataFrame) -> DataFrame:
     pairs = shared_pairs(distinct_baskets(history), min_baskets=2).toDF("one", "other", "baskets")
     edges = both_directions(pairs).withColumnRenamed("node", "productcode")
     weight = (F.col("baskets") / (F.col("buyers") + _SHRINKAGE)) ** 2
-    return (
-        lookup(edges, products, ["productcode"])
-        .groupBy("productcode")
-        .agg(F.collect_list(F.struct("neighbour", weight.alias("weight"))).alias("companions"))
-    )
+    weighted = lookup(edges, products, ["productcode"])
+    return weighted.select("productcode", "neighbour", weight.alias("weight"))
 
 
 def _best_sellers(owned: DataFrame, products: DataFrame, picks: int) -> DataFrame:
@@ -38,12 +39,13 @@ def _best_sellers(owned: DataFrame, products: DataFrame, picks: int) -> DataFram
     return lookup(customers.withColumn("popularity", places), products, ["popularity"], "inner")
 
 
-def recommend(lines: DataFrame, picks: int = 5) -> DataFrame:
+def recommend(lines: DataFrame, picks: int = 5, block_links: int = BLOCK_LINKS) -> DataFrame:
     """For each known customer, the best ``picks`` products that they have not bought yet.
 
     An item-to-item neighbour model scores the companions of what the customer bought. Best sellers
     fill any places left, so a customer gets fewer picks only if no other product was ever sold.
-    The work grows with the customers' own histories, not with customers times products.
+    The work grows with the customers' own histories, not with customers times products. Only
+    purchases are shuffled: the model comes to them, one block of suggested products at a time.
     """
     needed = [*BILL, "billseries", "amount", "customercode", "productcode"]
     history = known_customer_sales(lines).dropna(subset="productcode").select(*needed)
@@ -56,14 +58,29 @@ def recommend(lines: DataFrame, picks: int = 5) -> DataFrame:
     )
     products = materialize(products, "popularity")
 
-    linked = lookup(owned, _companions(history, products), ["productcode"])
+    links = materialize(_links(history, products), "links")
     fillers = _best_sellers(owned, products, picks).drop("count", "buyers")
-    # A customer's rows are brought together while still few, and unfolded and added up in place.
-    gathered = linked.withColumn("owned", F.lit(True)).unionByName(fillers, True)
+    blocks, shortlists = links.count() // block_links + 1, []
+    for block in range(blocks):
+        in_block = batch_number("productcode", blocks) == block
+        model = links.where(batch_number("neighbour", blocks) == block)
+        candidates = _candidates(owned, fillers.where(in_block), model)
+        shortlists.append(materialize(_best(candidates, picks), "shortlist"))
+    chosen = _best(reduce(DataFrame.union, shortlists), picks)
+    return chosen.select("customercode", "pick_rank", "productcode")
+
+
+def _candidates(owned: DataFrame, fillers: DataFrame, links: DataFrame) -> DataFrame:
+    """A customer's rows are brought together while still few, then unfolded and added up."""
+    companions = F.collect_list(F.struct("neighbour", "weight")).alias("companions")
+    model = links.groupBy("productcode").agg(companions).withColumn("owned", F.lit(True))
     itself = F.struct(F.col("productcode").alias("neighbour"), F.lit(None).alias("weight"))
     unfolded = F.inline(F.array_append(F.coalesce("companions", F.array()), itself))
     evidence = (
-        gathered.repartition("customercode")
+        owned.withColumn("owned", F.lit(True))
+        .unionByName(fillers, allowMissingColumns=True)
+        .repartition("customercode")
+        .join(F.broadcast(model), ["productcode", "owned"], "left")
         .select("customercode", "owned", "popularity", unfolded.alias("productcode", "weight"))
         .withColumns({n: F.when(F.isnull("weight"), F.col(n)) for n in ("owned", "popularity")})
     )
@@ -72,11 +89,12 @@ def recommend(lines: DataFrame, picks: int = 5) -> DataFrame:
         F.min("popularity").alias("popularity"),
         F.count("owned").alias("owned"),
     )
+    return candidates.where(F.col("owned") == 0)
+
+
+def _best(candidates: DataFrame, picks: int) -> DataFrame:
     best_first = Window.partitionBy("customercode").orderBy(
         F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "productcode"
     )
-    return (
-        candidates.where(F.col("owned") == 0)
-        .select("customercode", F.row_number().over(best_first).alias("pick_rank"), "productcode")
-        .where(F.col("pick_rank") <= picks)
-    )
+    ranked = candidates.withColumn("pick_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("pick_rank") <= picks)

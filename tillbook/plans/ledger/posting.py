@@ -21,12 +21,13 @@ from tillbook.operators.ledger.segments import of_layouts, segment
 from tillbook.operators.ledger.validation import (
     DOCUMENT,
     check_rows,
+    document_totals,
     headers_with_reasons,
     keep_listed,
 )
 from tillbook.operators.relational import key_ranges
 from tillbook.plans.inputs import Tables
-from tillbook.plans.ledger.conversion import ACCOUNTS
+from tillbook.plans.ledger.conversion import ACCOUNTS, checked_rows
 from tillbook.schemas import TEXT, record
 from tillbook.sinks.journal import record_amendments
 from tillbook.sinks.pacing import Pace

@@ -60,6 +60,12 @@ def test_failures_are_recorded_and_stop_nothing(documents, service, tmp_path):
     assert sent() == [key for (key,) in values(outcomes, "request_key")]
 
 
+def test_a_journal_without_document_keys_is_refused(spark, documents, service, tmp_path):
+    spark.sql("SELECT 'earlier' AS request_key").write.parquet(f"{tmp_path}/journal")
+    with pytest.raises(ValueError, match="posted again"):
+        post(documents("201"), service[0], f"{tmp_path}/journal")
+
+
 def test_a_restart_sends_only_what_has_no_outcome(documents, service, tmp_path):
     send, sent = service
     due, journal = documents(*["201", "500"] * 15), str(tmp_path / "journal")

@@ -41,6 +41,11 @@ class Journal:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        has_files = storage.count_matches(self.spark, f"{self.path}/part-*")
+        if has_files and KEY not in self.spark.read.parquet(self.path).columns:
+            raise ValueError(f"{self.path} has no document keys, so all would be posted again")
+
     def entries(self) -> DataFrame:
         """Every stored request. Reading them sends nothing."""
         storage.make_folder(self.spark, self.path)

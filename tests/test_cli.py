@@ -19,6 +19,16 @@ def test_a_job_runs_with_its_options_and_saves_its_result(spark, monkeypatch, od
     assert_same_rows(spark.read.parquet(saved), stated(odd_data, "offer_sales", in_period))
 
 
+def test_csv_folders_are_read_and_imported(spark, monkeypatch, tmp_path, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    (tmp_path / "in/names/item").mkdir(parents=True)
+    (tmp_path / "in/names/item/all.csv").write_text("007,Soap_5")
+    cli.main(["records", f"{tmp_path}/in", "--output-dir", f"{tmp_path}/out"])
+    assert "[007, Soap_5]" in capsys.readouterr().out
+    cli.main(["back_office", f"{tmp_path}/data", f"{tmp_path}/in", "--exported-on", "2023-06-01"])
+    assert spark.read.parquet(f"{tmp_path}/data/book_masters.parquet").first().entry_value == "007"
+
+
 def test_a_job_that_writes_must_be_told_where(capsys):
     with pytest.raises(SystemExit):
         cli.main(["scorecard", "data"])

@@ -47,11 +47,11 @@ def test_union_find_names_the_lowest_of_each_group(links):
 @unhurried
 @given(*[st.lists(st.tuples(*[st.sampled_from([0, 1, 2, 2**35])] * 3))] * 2)
 def test_ngram_tables_find_exactly_what_they_hold(stored, asked):
-    grams, place = ngram_tables.distinct_rows(np.array(stored, np.int64).reshape(-1, 3))
-    table = np.column_stack([grams, np.bincount(place)])
+    grams, place = ngram_tables.distinct(np.array(stored, np.int64).reshape(-1, 3).T)
+    table = np.vstack([grams, np.bincount(place)])
     table, _ = ngram_tables.unpack(ngram_tables.pack(table), 4)
-    found = ngram_tables.look_up(table, np.array(asked, np.int64).reshape(-1, 3))
-    assert found[:, 0].tolist() == [stored.count(gram) for gram in asked]
+    found = ngram_tables.look_up(table, np.array(asked, np.int64).reshape(-1, 3).T)
+    assert found[0].tolist() == [stored.count(gram) for gram in asked]
 
 
 def test_slices_respect_the_limit_and_let_a_large_item_stand_alone():

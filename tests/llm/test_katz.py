@@ -79,6 +79,23 @@ def test_scores_equal_the_definition(spark, order):
     assert_same_rows(found, [(n, is_trained[n], *plain.row(text)) for n, text in rows])
 
 
+def test_relays_change_no_score_of_the_own_corpus_or_another(spark):
+    texts, others = list(map(chatter, range(90))), list(map(chatter, range(70, 130)))
+    plain = PlainKatz(texts[:80], 4)
+    docs = documents(spark, enumerate(texts))
+    corpus = word_ids.encode(docs, F.col("doc_id") < 80, block_bytes=1500, fan_out=3)
+    model = katz.train(corpus, 4, shard_tokens=100, fan_out=3)
+    assert model.vocabulary.shards > 3 and model.layout.shards > 9
+
+    own = [(n, n < 80, *plain.row(text)) for n, text in enumerate(texts)]
+    assert_same_rows(katz.score(corpus, model), own)
+    other = word_ids.encode(documents(spark, enumerate(others)), False, model.vocabulary, 900, 3)
+    expected = [(n, False, *plain.row(text)) for n, text in enumerate(others)]
+    assert_same_rows(katz.score(other, model), expected)
+    with pytest.raises(ValueError, match="own vocabulary"):
+        katz.train(other)
+
+
 def test_every_distribution_of_the_definition_adds_up_to_one():
     plain = PlainKatz([*map(chatter, range(30)), "always together " * 9], 3)
     for context in [(), (b"w1",), (b"always",), ("start", "start"), (b"w1", b"w2"), (b"?", b"w1")]:

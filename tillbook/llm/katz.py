@@ -5,16 +5,16 @@ other gets the probability of the n-gram one word shorter, times its context's b
 weight hands out exactly the mass that discounting freed, so every distribution adds up to one.
 The mass freed by single words is shared by an estimated number of unknown ones. Nothing is pruned.
 
-For each order there is a table of counts and one of contexts, both sharded by a hash of the whole
-key. A block of text asks each shard about its distinct n-grams, so no word or phrase is a hot key,
-and then runs the recursion for each of its tokens.
+The table of counts is sharded by an n-gram's last two words (Brants et al., 2007), so one shard
+knows it and all that it backs off to; a single word's count follows from its id. The table of
+contexts is sharded by the whole context. A block of text asks about its distinct n-grams, and then
+about the contexts of those tokens that the counts leave open. Words are held last to first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,26 +23,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import ngram_tables, varints
-from tillbook.llm.arrays import offsets_of, ranges, reduce_lists, single_rows
+from tillbook.llm.arrays import offsets_of, one_list, ranges, reduce_lists
 from tillbook.llm.frames import LARGE_CELLS, cogroup
-from tillbook.llm.ngram_tables import deal, dealt_parts, distinct_rows
-from tillbook.llm.word_ids import END, START, EncodedCorpus, Vocabulary
+from tillbook.llm.ngram_tables import Tallies, distinct
+from tillbook.llm.routing import FAN_OUT, MESSAGES, Route
+from tillbook.llm.word_ids import END, NO_WORD, START, EncodedCorpus, Vocabulary
 from tillbook.workspace import materialize, working_space
 
 SHARD_TOKENS = 1 << 19
 
-# Counts above this one are trusted as they are.
+# Counts above this one are trusted as they are, and so form one class.
 _MOST_DISCOUNTED = 5
+_CLASSES = _MOST_DISCOUNTED + 2
 
-_PARTS = "shard long, packed binary"
-_TABLES = f"width int, is_context boolean, {_PARTS}"
 _ABOUT = (
-    "word_shards long, shards long, "
+    "word_shards long, documents long, shards long, fan_out long, "
     "orders array<struct<seen_times array<long>, ngrams long, total long>>"
 )
-_SCORES = (
-    "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
-)
+_SCORES = {
+    "doc_id": "long",
+    "trained": "boolean",
+    "n_tokens": "long",
+    "n_known": "long",
+    "base_score": "double",
+    "score": "double",
+}
 
 
 @dataclass(frozen=True)
@@ -53,9 +58,14 @@ class Discounts:
     distinct: int
     total: int
 
+    @classmethod
+    def of(cls, tally: Sequence[int | None]) -> Discounts:
+        *seen_times, ngrams, total = (int(value or 0) for value in tally)
+        return cls(tuple(seen_times), ngrams, total)
+
     def ratios(self) -> np.ndarray:
         """The share that each count keeps; all of it where the estimate is no proper share."""
-        ratios, seen = np.ones(_MOST_DISCOUNTED + 2), self.seen_times
+        ratios, seen = np.ones(_CLASSES), self.seen_times
         trusted = (_MOST_DISCOUNTED + 1) * seen[_MOST_DISCOUNTED + 1] / max(seen[1], 1)
         for count in range(1, _MOST_DISCOUNTED + 1):
             if seen[count] and trusted < 1:
@@ -72,45 +82,87 @@ class Discounts:
         _, once, twice, *_ = self.seen_times
         return max(once * (once - 1) // (2 * twice + 2), self.distinct, 1)
 
-    def word_probabilities(self, counts: np.ndarray) -> np.ndarray:
+    def word_probabilities(self, counts: np.ndarray) -> tuple[np.ndarray, int]:
+        """The probabilities of words with these counts, and the total they are shares of."""
         rare = np.arange(len(self.seen_times))
         total, freed = _with_reserve(self.total, (rare - self.kept(rare)) @ self.seen_times)
-        return np.where(counts > 0, self.kept(counts), freed / self.unseen()) / total
+        return np.where(counts > 0, self.kept(counts), freed / self.unseen()) / total, total
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the tables of a model of this ``order`` are sharded and reached."""
+
+    order: int
+    shards: int
+    fan_out: int
+
+    @property
+    def counted_widths(self) -> range:
+        """The lengths of the n-grams whose counts a shard knows."""
+        return range(min(self.order, 2), self.order + 1)
+
+    @property
+    def context_words(self) -> int:
+        return max(self.order - 1, 1)
+
+    def to_counts(self, sums: int = 0) -> Route:
+        return Route(Tallies(self.order, sums, self.counted_widths[0]), self.shards, self.fan_out)
+
+    def to_contexts(self, more_keys: int = 0, sums: int = 0) -> Route:
+        words = self.context_words
+        return Route(Tallies(words + more_keys, sums, words), self.shards, self.fan_out)
+
+    def context(self, grams: np.ndarray) -> np.ndarray:
+        """The keys of these n-grams' contexts, filled up to the longest."""
+        missing = self.context_words + 1 - len(grams)
+        return np.vstack([grams[1:], np.full((missing, grams.shape[1]), NO_WORD)])
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``tables`` has one row for each shard of each table, ``discounts`` one entry per order."""
+    """``counts`` and ``contexts`` have one row for each shard, ``discounts`` one entry per order.
+
+    The shards answer the blocks of the ``corpus`` that they count, so scoring that one asks nothing
+    again; ``replies`` are those answers.
+    """
 
     vocabulary: Vocabulary
-    tables: DataFrame
-    shards: int
+    layout: Layout
+    counts: DataFrame
+    contexts: DataFrame
     discounts: tuple[Discounts, ...]
+    corpus: EncodedCorpus | None = None
+    replies: DataFrame | None = None
 
     @property
     def train_tokens(self) -> int:
         return self.discounts[0].total
 
 
-def train(corpus: EncodedCorpus, order: int = 2, shard_tokens: int = SHARD_TOKENS) -> KatzModel:
+def train(
+    corpus: EncodedCorpus, order: int = 3, shard_tokens: int = SHARD_TOKENS, fan_out: int = FAN_OUT
+) -> KatzModel:
     """Count all n-grams up to ``order`` in the training documents, and weigh their contexts.
 
     A document's tokens are its words and one end. Without any training document, every token is
-    the one unknown word, with probability one.
+    the one unknown word, with probability one. The counts of single words are the vocabulary's, so
+    the corpus must have made its own.
     """
+    if not corpus.made_vocabulary:
+        raise ValueError("train on a corpus that was encoded with its own vocabulary")
     words = corpus.blocks.select(F.explode("lengths").alias("n")).agg(F.sum(F.col("n") + 1)).first()
-    shards = (words[0] or 0) // shard_tokens + 1
-    tables, discounts, model = [], [], None
-    with working_space(corpus.blocks.sparkSession, "katz") as keep:
-        for width in range(1, order + 1):
-            counts = keep(_count(corpus.blocks, width, shards), LARGE_CELLS)
-            discounts.append(_discounts(counts))
-            tables.append(counts.drop("tally"))
-            if model:
-                tables.append(keep(_weigh_contexts(counts, discounts[-1], model), LARGE_CELLS))
-            stored = reduce(DataFrame.unionByName, tables)
-            model = KatzModel(corpus.vocabulary, stored, shards, tuple(discounts))
-    return model
+    layout = Layout(order, (words[0] or 0) // shard_tokens + 1, fan_out)
+    spark, vocabulary = corpus.blocks.sparkSession, corpus.vocabulary
+    counts, replies = _count(corpus.blocks, layout)
+
+    sums = (F.sum(F.col("tally")[n]) for n in range(len(layout.counted_widths) * (_CLASSES + 2)))
+    longer = np.reshape(counts.select(*sums).first(), (-1, _CLASSES + 2))
+    discounts = tuple(map(Discounts.of, [_tally(*vocabulary.frequencies.value), *longer]))[:order]
+    counts = counts.select("shard", "packed")
+    with working_space(spark, "katz-contexts") as keep:
+        contexts = keep(_weigh_contexts(counts, layout, vocabulary, discounts), LARGE_CELLS)
+    return KatzModel(vocabulary, layout, counts, contexts, discounts, corpus, replies)
 
 
 def score(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
@@ -121,41 +173,31 @@ def score(corpus: EncodedCorpus, model: KatzModel) -> DataFrame:
     add-one smoothed word counts. A null or empty text is its end token alone, and a long one counts
     whole. Repeated rows and null ids count like any other; an empty corpus gives no rows.
     """
-    words, order = model.discounts[0], len(model.discounts)
-
-    def add_up(block: pa.Table, probabilities: np.ndarray, counts: np.ndarray) -> pa.Table:
-        lengths = block["lengths"][0].values.to_numpy() + 1
-        base = np.log10((counts + 1) / (words.total + words.distinct + 1))
-        return pa.table(
-            {
-                "doc_id": block["doc_ids"][0].values,
-                "trained": block["training"][0].values,
-                "n_tokens": lengths,
-                "n_known": reduce_lists(np.add, counts > 0, lengths),
-                "base_score": reduce_lists(np.add, base, lengths),
-                "score": reduce_lists(np.add, np.log10(probabilities), lengths),
-            }
-        )
-
     with working_space(corpus.blocks.sparkSession, "scores") as keep:
-        return keep(_consult(model, corpus.blocks, partial(_ngrams, width=order), add_up, _SCORES))
+        replies = model.replies if corpus is model.corpus else _ask_counts(corpus.blocks, model)
+        begun = _score_by_counts(corpus.blocks, replies, model)
+        return keep(_score_by_contexts(materialize(begun, "begun", options=LARGE_CELLS), model))
 
 
 def save(model: KatzModel, path: str) -> None:
     """Store a model under a new ``path``. Otherwise it lasts only as long as the application."""
-    for name, table in (("ngrams", model.tables), ("vocabulary", model.vocabulary.table)):
+    vocabulary, layout = model.vocabulary, model.layout
+    tables = {"counts": model.counts, "contexts": model.contexts, "vocabulary": vocabulary.table}
+    for name, table in tables.items():
         table.write.options(**LARGE_CELLS).parquet(f"{path}/{name}")
-    about = model.vocabulary.shards, model.shards, list(map(astuple, model.discounts))
-    model.tables.sparkSession.createDataFrame([about], _ABOUT).write.json(f"{path}/about")
+    sizes = vocabulary.shards, vocabulary.documents, layout.shards, layout.fan_out
+    about = [(*sizes, list(map(astuple, model.discounts)))]
+    model.counts.sparkSession.createDataFrame(about, _ABOUT).write.json(f"{path}/about")
 
 
 def load(spark: SparkSession, path: str) -> KatzModel:
-    word_shards, shards, orders = spark.read.schema(_ABOUT).json(f"{path}/about").first()
+    about = spark.read.schema(_ABOUT).json(f"{path}/about").first()
     return KatzModel(
-        Vocabulary(spark.read.parquet(f"{path}/vocabulary"), word_shards),
-        spark.read.parquet(f"{path}/ngrams"),
-        shards,
-        tuple(Discounts(tuple(seen_times), *sums) for seen_times, *sums in orders),
+        Vocabulary.of(spark.read.parquet(f"{path}/vocabulary"), about.word_shards, about.documents),
+        Layout(len(about.orders), about.shards, about.fan_out),
+        spark.read.parquet(f"{path}/counts"),
+        spark.read.parquet(f"{path}/contexts"),
+        tuple(Discounts(tuple(seen_times), *sums) for seen_times, *sums in about.orders),
     )
 
 
@@ -164,163 +206,213 @@ def _with_reserve(total, freed):
     return total + (freed == 0), freed + (freed == 0)
 
 
+def _tally(counts: np.ndarray, ngrams: np.ndarray) -> list[int]:
+    """The numbers of :class:`Discounts`, where so many ``ngrams`` have each of the ``counts``."""
+    ngrams = ngrams * (counts > 0)
+    rare = np.bincount(np.minimum(counts, _CLASSES), ngrams, _CLASSES)[:_CLASSES]
+    return [*map(int, rare), int(ngrams.sum()), int(counts @ ngrams)]
+
+
+def _listed(block: pa.Table, name: str) -> np.ndarray:
+    return block[name][0].values.to_numpy(zero_copy_only=False)
+
+
 def _ngrams(block: pa.Table, width: int) -> np.ndarray:
     """For each token of a block, the n-gram that it ends."""
-    lengths = block["lengths"][0].values.to_numpy()
+    lengths = _listed(block, "lengths")
     firsts = offsets_of(lengths + width)[:-1] + width - 1
     padded = np.full(lengths.sum() + width * len(lengths), START)
     padded[ranges(firsts, lengths)] = varints.unpack(block["ids"])[0]
     padded[firsts + lengths] = END
     tokens = ranges(firsts, lengths + 1)
-    return np.column_stack([padded[tokens - back] for back in reversed(range(width))])
-
-
-def _labelled(parts: DataFrame, width: int, is_context: bool) -> DataFrame:
-    return parts.select(F.lit(width).alias("width"), F.lit(is_context).alias("is_context"), "*")
-
+    return np.stack([padded[tokens - back] for back in range(width)])
 
-def _count(blocks: DataFrame, width: int, shards: int) -> DataFrame:
-    """The table of counts. Each shard's ``tally`` holds its share of :class:`Discounts`."""
 
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in single_rows(batches):
-            training = block["training"][0].values.to_numpy(zero_copy_only=False)
-            in_training = np.repeat(training, block["lengths"][0].values.to_numpy() + 1)
-            grams, place = distinct_rows(_ngrams(block, width).compress(in_training, axis=0))
-            yield dealt_parts(np.column_stack([grams, np.bincount(place)]), width, shards)
+def _suffix_counts(table: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where in a shard each n-gram of this ``width`` begins, and its count at each of its rows."""
+    firsts = np.flatnonzero(ngram_tables.changes(table[:width]))
+    lengths = np.diff(firsts, append=table.shape[1])
+    return firsts, np.diff(offsets_of(table[-1])[offsets_of(lengths)]).repeat(lengths)
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        rows, _ = ngram_tables.unpack(parts["packed"], width + 1)
-        grams, place = distinct_rows(rows[:, :width])
-        counts = np.bincount(place, rows[:, width]).astype(np.int64)
-        rare = np.bincount(counts[counts <= _MOST_DISCOUNTED + 1], minlength=_MOST_DISCOUNTED + 2)
-        packed = ngram_tables.pack(np.column_stack([grams, counts]))
-        tally = [*rare, len(counts), counts.sum()]
-        return pa.table({"shard": parts["shard"][:1], "packed": packed, "tally": [tally]})
 
-    parts = blocks.mapInArrow(count_blocks, _PARTS).groupBy("shard")
-    return _labelled(parts.applyInArrow(add_up, f"{_PARTS}, tally array<long>"), width, False)
+def _count(blocks: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    """The table of counts, with each shard's share of the ``tally``, and the replies to the blocks.
 
-
-def _discounts(counts: DataFrame) -> Discounts:
-    sums = counts.select([F.sum(F.col("tally")[n]) for n in range(_MOST_DISCOUNTED + 4)]).first()
-    *seen_times, distinct, total = (value or 0 for value in sums)
-    return Discounts(tuple(seen_times), distinct, total)
-
-
-def _weigh_contexts(counts: DataFrame, discounts: Discounts, shorter: KatzModel) -> DataFrame:
-    """The table of each context's total and back-off weight; floats are stored as their bits.
-
-    The weight is the mass that discounting frees in the context, over the mass that the
-    ``shorter`` model gives to the words never seen there.
+    N-grams outside training are sent with a count of zero, so that they are answered too.
     """
-    width, shards = len(shorter.discounts), shorter.shards
-
-    def suffixes(shard: pa.Table) -> np.ndarray:
-        return ngram_tables.unpack(shard["packed"], width + 2)[0][:, 1:-1]
-
-    def sum_shard(shard: pa.Table, probabilities: np.ndarray, _: np.ndarray) -> pa.Table:
-        rows = ngram_tables.unpack(shard["packed"], width + 2)[0]
-        count = rows[:, -1]
-        summed = _sums(rows[:, :width], [count, count - discounts.kept(count), probabilities])
-        return pa.table(dealt_parts(summed, width, shards))
-
-    def weigh(parts: pa.Table) -> pa.Table:
-        rows = ngram_tables.unpack(parts["packed"], width + 3)[0]
-        rows = _sums(rows[:, :width], [rows[:, width], *rows.view(float).T[-2:]])
-        freed, taken = rows.view(float).T[-2:]
-        total, freed = _with_reserve(rows[:, width], freed)
-        weight = freed / total / np.maximum(1 - taken, np.finfo(float).eps)
-        table = np.column_stack([rows[:, :width], total, weight.view(np.int64)])
-        return pa.table({"shard": parts["shard"][:1], "packed": ngram_tables.pack(table)})
-
-    blocks = counts.select(F.col("shard").alias("block"), "packed")
-    parts = _consult(shorter, blocks, suffixes, sum_shard, _PARTS)
-    return _labelled(parts.groupBy("shard").applyInArrow(weigh, _PARTS), width, True)
-
-
-def _sums(contexts: np.ndarray, values: Sequence[np.ndarray]) -> np.ndarray:
-    """A matrix of the distinct contexts, with their summed count and the bits of summed masses."""
-    contexts, place = distinct_rows(contexts)
-    total, *masses = (np.bincount(place, value) for value in values)
-    return np.column_stack([contexts, total.astype(np.int64), *(m.view(np.int64) for m in masses)])
-
-
-def _consult(
-    model: KatzModel,
-    blocks: DataFrame,
-    grams_of: Callable[[pa.Table], np.ndarray],
-    finish: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-    schema: str,
+    route = layout.to_counts(sums=1)
+
+    def counted(block: pa.Table) -> np.ndarray:
+        in_training = _listed(block, "training").repeat(_listed(block, "lengths") + 1)
+        return route.cargo.add_up(np.vstack([_ngrams(block, layout.order), in_training]))[0]
+
+    def add_up(messages: pa.Table) -> pa.Table:
+        merged = route.cargo.merge(messages["packed"])
+        widths = [_suffix_counts(merged.rows, width) for width in layout.counted_widths]
+        tally = [_tally(counts[firsts], np.ones_like(firsts)) for firsts, counts in widths]
+        seen = ngram_tables.pack(merged.rows.compress(merged.rows[-1] > 0, axis=1))
+        shard = {"shard": messages["shard"][:1], "packed": seen, "tally": one_list(np.ravel(tally))}
+        replies = merged.reply(messages, np.stack([counts for _, counts in widths]))
+        return pa.concat_tables([replies, pa.table(shard)], promote_options="default")
+
+    with working_space(blocks.sparkSession, "katz-counts") as keep:
+        messages, back = route.send(blocks, counted)
+        both = messages.groupBy("shard").applyInArrow(add_up, f"{MESSAGES}, tally array<long>")
+        both, is_reply = keep(both, LARGE_CELLS), F.col("block").isNotNull()
+        sent = both.where(is_reply).drop("tally")
+        replies = back(sent)
+        return both.where(~is_reply), sent if replies is sent else keep(replies, LARGE_CELLS)
+
+
+def _weigh_contexts(
+    counts: DataFrame, layout: Layout, vocabulary: Vocabulary, discounts: Sequence[Discounts]
 ) -> DataFrame:
-    """Give ``finish`` each block, the probabilities of its n-grams and their last words' counts.
+    """The table of each context's total and back-off weight.
 
-    An answer holds only values, in the order of its question, which the block can work out again.
+    The weight is the mass that discounting *freed* in the context, over the mass of the shorter
+    context that the words seen here have not *taken*. Those two masses are stored, as places in the
+    shard's list of ``masses``, because they repeat far more than their ratio does. They are summed
+    as whole counts, for each pair of discount classes apart, so no rounding depends on the shards.
+    """
+    route, words = layout.to_contexts(more_keys=1, sums=2), layout.context_words
+    frequencies, ratios = vocabulary.frequencies, np.stack([own.ratios() for own in discounts])
+
+    def followers(shard: pa.Table) -> np.ndarray:
+        table = ngram_tables.unpack(shard["packed"], layout.order + 1)[0]
+        rows, shorter = [np.empty((words + 3, 0), np.int64)], frequencies.value.of(table[0])
+        for width in range(2, layout.order + 1):
+            firsts, own = _suffix_counts(table, width)
+            sums = np.stack([own[firsts], shorter[firsts]])
+            own_class, shorter_class = np.minimum(sums, _CLASSES - 1)
+            context = layout.context(table[:width].take(firsts, axis=1))
+            rows.append(np.vstack([context, own_class * _CLASSES + shorter_class, sums]))
+            shorter = own
+        return route.cargo.add_up(np.hstack(rows))[0]
+
+    def weigh(messages: pa.Table) -> pa.Table:
+        rows = route.cargo.merge(messages["packed"]).rows
+        contexts, (classes, own, shorter) = rows[:words], rows[words:]
+        firsts, width = np.flatnonzero(ngram_tables.changes(contexts)), (contexts != NO_WORD).sum(0)
+        freed = np.add.reduceat(own * (1 - ratios[width, classes // _CLASSES]), firsts)
+        taken = np.add.reduceat(shorter * ratios[width - 1, classes % _CLASSES], firsts)
+        total, freed = _with_reserve(np.add.reduceat(own, firsts), freed)
+        # Zero comes first, which is then the mass of a context that the table lacks.
+        masses = pa.array(np.concatenate([[0], freed, taken])).dictionary_encode()
+        places = masses.indices.to_numpy()[1:].reshape(2, -1)
+        packed = ngram_tables.pack(np.vstack([contexts.take(firsts, axis=1), total, places]))
+        shard = messages["shard"][:1]
+        return pa.table({"shard": shard, "packed": packed, "masses": one_list(masses.dictionary)})
+
+    messages = route.send(counts.withColumnRenamed("shard", "block"), followers).messages
+    columns = "shard long, packed array<binary>, masses array<double>"
+    return messages.groupBy("shard").applyInArrow(weigh, columns)
+
+
+def _ask_counts(blocks: DataFrame, model: KatzModel) -> DataFrame:
+    layout, route = model.layout, model.layout.to_counts()
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        merged, found = route.cargo.merge(asked["packed"]), []
+        table = ngram_tables.unpack(stored["packed"], layout.order + 1)[0]
+        for width in layout.counted_widths:
+            firsts, counts = _suffix_counts(table, width)
+            own = np.vstack([table[:width], counts]).take(firsts, axis=1)
+            found.append(ngram_tables.look_up(own, merged.rows[:width]))
+        return merged.reply(asked, np.vstack(found))
+
+    messages, back = route.send(blocks, lambda block: distinct(_ngrams(block, layout.order))[0])
+    replies = cogroup(messages, model.counts, "shard").applyInArrow(answer, MESSAGES)
+    return materialize(back(replies), "counts", options=LARGE_CELLS)
+
+
+def _score_by_counts(blocks: DataFrame, replies: DataFrame, model: KatzModel) -> DataFrame:
+    """Each block's scores so far, and the contexts and counts of the tokens that are still open.
+
+    A discounted n-gram shows that its context has no reserve. That context's total is then simply
+    its count, which came with the token before.
     """
-    shards, discounts = model.shards, model.discounts
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in single_rows(batches):
-            for keys, is_context in _questions(grams_of(block)):
-                parts = dealt_parts(keys, keys.shape[1], shards)
-                labels = block["block"][0], pa.scalar(keys.shape[1], pa.int32()), is_context
-                columns = [*(pa.repeat(label, len(parts)) for label in labels), *parts.columns]
-                yield pa.record_batch(columns, ["block", "width", "is_context", "shard", "packed"])
-
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        answers = [questions.slice(0, 0)]
-        for name in questions.group_by(["width", "is_context"]).aggregate([]).to_pylist():
-            asked, values = _of_table(questions, **name), 1 + name["is_context"]
-            keys, lengths = ngram_tables.unpack(asked["packed"], name["width"])
-            table = ngram_tables.unpack(_of_table(stored, **name)["packed"], name["width"] + values)
-            found = varints.pack(ngram_tables.look_up(table[0], keys).ravel(), lengths * values)
-            answers.append(asked.drop_columns("packed").append_column("packed", found))
-        return pa.concat_tables(answers)
-
-    def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        def look_up(keys: np.ndarray, is_context: bool) -> np.ndarray:
-            packed = _of_table(answers, keys.shape[1], is_context).sort_by("shard")["packed"]
-            values = np.empty((1 + is_context, len(keys)), np.int64)
-            values[:, deal(keys, shards)[0]] = varints.unpack(packed)[0].reshape(len(keys), -1).T
-            return values
-
-        return finish(block, *_probabilities(grams_of(block), look_up, discounts))
-
-    messages = f"block long, {_TABLES}"
-    questions = blocks.mapInArrow(ask, messages)
-    answers = cogroup(questions, model.tables, "shard").applyInArrow(answer, messages)
-    answers = materialize(answers, "answers", options=LARGE_CELLS)
-    return cogroup(blocks, answers, "block").applyInArrow(evaluate, schema)
-
-
-def _of_table(rows: pa.Table, width: int, is_context: bool) -> pa.Table:
-    chosen = pc.and_(pc.equal(rows["width"], width), pc.equal(rows["is_context"], is_context))
-    return rows.filter(chosen)
-
-
-def _questions(grams: np.ndarray) -> Iterator[tuple[np.ndarray, bool]]:
-    """The keys that :func:`_probabilities` will look up, and whether as contexts."""
-    grams, _ = distinct_rows(grams)
-    yield grams, False
-    if grams.shape[1] > 1:
-        yield distinct_rows(grams[:, :-1])[0], True
-        yield from _questions(grams[:, 1:])
+    layout, discounts, frequencies = model.layout, model.discounts, model.vocabulary.frequencies
+
+    def begin(block: pa.Table, answered: pa.Table) -> pa.Table:
+        grams, lengths = _ngrams(block, layout.order), _listed(block, "lengths") + 1
+        asked, places = distinct(grams)
+        counts = layout.to_counts().read(answered, asked, len(layout.counted_widths))
+        counts = np.vstack([frequencies.value.of(asked[0]), counts])[: layout.order]
+        counts = counts.take(places, axis=1)
+
+        is_open, chances = np.ones(len(places), bool), np.ones(len(places))
+        if layout.order > 1:
+            kept = discounts[-1].kept(counts[-1])
+            is_open = (kept == counts[-1]) | (grams[1] == START)
+            np.divide(kept, np.roll(counts[-2], 1), out=chances, where=~is_open)
+        base = (counts[0] + 1) / (discounts[0].total + discounts[0].distinct + 1)
+        summed = {
+            "n_known": counts[0] > 0,
+            "base_score": np.log10(base),
+            "score": np.log10(chances),
+            "n_open": is_open,
+        }
+        return pa.table(
+            {
+                "block": block["block"],
+                "doc_id": block["doc_ids"],
+                "trained": block["training"],
+                "n_tokens": one_list(lengths),
+                **{name: one_list(reduce_lists(np.add, summed[name], lengths)) for name in summed},
+                "contexts": varints.pack_columns(layout.context(grams.compress(is_open, axis=1))),
+                "counts": varints.pack_columns(counts.compress(is_open, axis=1)),
+            }
+        )
+
+    scores = ", ".join(f"{name} array<{kind}>" for name, kind in _SCORES.items())
+    rest = "n_open array<long>, contexts array<binary>, counts array<binary>"
+    return cogroup(blocks, replies, "block").applyInArrow(begin, f"block long, {scores}, {rest}")
+
+
+def _score_by_contexts(begun: DataFrame, model: KatzModel) -> DataFrame:
+    layout, discounts, route = model.layout, model.discounts, model.layout.to_contexts()
+
+    def contexts_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct contexts of all lengths, and the place of each token's, shortest first."""
+        longest = varints.unpack_columns(block["contexts"], layout.context_words)[0]
+        back, widths = np.ogrid[: layout.context_words, 1 : layout.order]
+        contexts = np.where((back < widths)[..., None], longest[:, None], NO_WORD)
+        keys, places = distinct(contexts.reshape(len(longest), -1))
+        return keys, places.reshape(contexts.shape[1:])
+
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        merged = route.cargo.merge(asked["packed"])
+        table = ngram_tables.unpack(stored["packed"], layout.context_words + 3)[0]
+        found = ngram_tables.look_up(table, merged.rows)
+        masses = np.append(pc.list_flatten(stored["masses"]).to_numpy(), 0.0)
+        found[1:] = masses.view(np.int64)[found[1:]]
+        return merged.reply(asked, found)
+
+    def finish(block: pa.Table, answered: pa.Table) -> pa.Table:
+        keys, places = contexts_of(block)
+        found = route.read(answered, keys, 3)
+        counts = varints.unpack_columns(block["counts"], layout.order)[0]
+        chances, _ = _probabilities(counts, [found.take(own, axis=1) for own in places], discounts)
+        rest = reduce_lists(np.add, np.log10(chances), _listed(block, "n_open"))
+        scores = {name: block[name][0].values for name in _SCORES}
+        return pa.table(scores | {"score": _listed(block, "score") + rest})
+
+    messages, back = route.send(begun.select("block", "contexts"), lambda block: contexts_of(block)[0])
+    replies = cogroup(messages, model.contexts, "shard").applyInArrow(answer, MESSAGES)
+    replies = materialize(back(replies), "contexts", options=LARGE_CELLS)
+    columns = ", ".join(f"{name} {kind}" for name, kind in _SCORES.items())
+    return cogroup(begun, replies, "block").applyInArrow(finish, columns)
 
 
 def _probabilities(
-    grams: np.ndarray,
-    look_up: Callable[[np.ndarray, bool], np.ndarray],
-    discounts: Sequence[Discounts],
-) -> tuple[np.ndarray, np.ndarray]:
-    """The probability of each n-gram's last word after the others, and that word's count."""
-    grams, place = distinct_rows(grams)
-    (counts,) = look_up(grams, False)
-    if grams.shape[1] == 1:
-        return discounts[0].word_probabilities(counts)[place], counts[place]
-
-    contexts, context = distinct_rows(grams[:, :-1])
-    total, weight = look_up(contexts, True)
-    weight = np.where(total > 0, weight.view(float), 1.0)
-    backed_off, word_counts = _probabilities(grams[:, 1:], look_up, discounts)
-    seen = discounts[grams.shape[1] - 1].kept(counts) / np.maximum(total, 1)[context]
-    return np.where(counts > 0, seen, weight[context] * backed_off)[place], word_counts[place]
+    counts: np.ndarray, contexts: Sequence[np.ndarray], discounts: Sequence[Discounts]
+) -> tuple[np.ndarray, np.ndarray | int]:
+    """Each token's probability and its context's total, from its n-grams', shortest first."""
+    if len(counts) == 1:
+        return discounts[0].word_probabilities(counts[0])
+    backed_off, shorter_total = _probabilities(counts[:-1], contexts[:-1], discounts)
+    total, (freed, taken) = np.maximum(contexts[-1][0], 1), contexts[-1][1:].view(float)
+    left_over = np.maximum(1 - taken / shorter_total, np.finfo(float).eps)
+    weight = np.where(freed > 0, freed / total / left_over, 1)
+    seen = discounts[len(counts) - 1].kept(counts[-1]) / total
+    return np.where(counts[-1] > 0, seen, weight * backed_off), total

@@ -1,80 +1,96 @@
-"""Tables keyed by n-grams, as integer matrices that are dealt to shards in packed parts.
-
-A matrix has one row per n-gram, sorted: first its word ids, then its values.
-"""
+"""Tables keyed by n-grams, held column by column as integer matrices: first keys, then values."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 
 from tillbook.llm import varints
-from tillbook.llm.arrays import mix, run_starts, sort_order
-
-
-def distinct_rows(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams in order, and the place of each given one among them."""
-    firsts, places = _ranks(_keys(grams))
-    return grams.take(firsts, axis=0), places
-
-
-def _keys(grams: np.ndarray) -> np.ndarray:
-    """One integer for each n-gram, which compare as the n-grams do."""
-    keys = grams[:, 0]
-    for words in grams.T[1:]:
-        radix = int(words.max(initial=0)) + 1
-        if int(keys.max(initial=0)) * radix >> 62:
-            keys = _ranks(keys)[1]
-        keys = keys * radix + words
-    return keys
-
-
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.arange(len(keys)) if (keys[:-1] <= keys[1:]).all() else sort_order(keys)
-    new = run_starts(keys[order])
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(new) - 1
-    return order[new], ranks
-
-
-def look_up(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The values of each n-gram in a table; zeros for those that it lacks."""
-    order = grams.shape[1]
-    if not len(table):
-        return np.zeros((len(grams), table.shape[1] - order), np.int64)
-    stored, wanted = np.split(_keys(np.concatenate([table[:, :order], grams])), [len(table)])
-    place = np.minimum(stored.searchsorted(wanted), len(table) - 1)
-    return table[:, order:].take(place, axis=0) * (stored[place] == wanted)[:, None]
-
-
-def deal(grams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that groups n-grams by their shard, the shards that get any, and how many each."""
-    hashed = np.zeros(len(grams), np.uint64)
-    for words in grams.T:
-        hashed = mix(hashed + words.astype(np.uint64))
-    shard = ((hashed >> 32) * shards >> 32).astype(np.int64)
-    order = sort_order(shard)
-    shard = shard[order]
-    firsts = np.flatnonzero(run_starts(shard))
-    return order, shard[firsts], np.diff(firsts, append=len(shard))
-
-
-def pack(rows: np.ndarray, lengths: np.ndarray | None = None) -> pa.BinaryArray:
-    """One byte string for each part of a matrix. Within a part, the first column must ascend."""
-    lengths = np.array([len(rows)]) if lengths is None else lengths
-    rows = rows.copy()
-    rows[:, 0] = varints.to_gaps(rows[:, 0], lengths)
-    return varints.pack(rows.ravel(), lengths * rows.shape[1])
-
-
-def unpack(packed: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    values, lengths = varints.unpack(packed)
-    rows, lengths = values.reshape(-1, width), lengths // width
-    rows[:, 0] = varints.from_gaps(rows[:, 0], lengths)
+from tillbook.llm.arrays import mix, sort_order
+from tillbook.llm.routing import Merged
+
+
+@dataclass(frozen=True)
+class Tallies:
+    """Sorted rows of so many ``keys`` and ``sums``, sharded by their first ``sharded_by`` keys."""
+
+    keys: int
+    sums: int
+    sharded_by: int
+
+    def hashes(self, rows: np.ndarray) -> np.ndarray:
+        hashed = np.uint64(1)
+        for words in rows[: self.sharded_by]:
+            hashed = mix(hashed + words.view(np.uint64))
+        return hashed
+
+    def pack(self, rows: np.ndarray, order: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        return pack(rows.take(order, axis=1), lengths)
+
+    def merge(self, packed: pa.ChunkedArray) -> Merged:
+        rows, lengths = unpack(packed, self.keys + self.sums)
+        return Merged(*self.add_up(rows), lengths)
+
+    def add_up(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row for each key, and the place of each given row among them."""
+        keys, places = distinct(rows[: self.keys])
+        sums = (np.bincount(places, values).astype(np.int64) for values in rows[self.keys :])
+        return np.vstack([keys, *sums]), places
+
+
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each given one among them."""
+    least, *others = digits = list(_digits(keys))
+    order = sort_order(least)
+    for digit in others:
+        order = order[sort_order(digit[order])]
+    new = changes([digit[order] for digit in digits])
+    places = np.empty(len(order), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return keys.take(order[new], axis=1), places
+
+
+def _digits(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """The columns from last to first, joined into as few integers as can be sorted in one go."""
+    room = 63 - keys.shape[1].bit_length()
+    digit, used = 0, 0
+    for column in keys[::-1]:
+        bits = int(column.max(initial=0)).bit_length()
+        if used and used + bits > room:
+            yield digit
+            digit, used = 0, 0
+        digit, used = column << used | digit, used + bits
+    yield digit
+
+
+def changes(keys: np.ndarray | list[np.ndarray]) -> np.ndarray:
+    """Marks the rows whose keys differ from those of the row before."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for column in keys:
+        new[1:] |= column[1:] != column[:-1]
+    return new
+
+
+def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The values of each key in a table; zeros for those that it lacks."""
+    known, places = distinct(np.hstack([table[: len(keys)], keys]))
+    stored, wanted = np.split(places, [table.shape[1]])
+    values = np.zeros((len(table) - len(keys), known.shape[1]), np.int64)
+    values[:, stored] = table[len(keys) :]
+    return values.take(wanted, axis=1)
+
+
+def pack(rows: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListArray:
+    """One cell for each part of a table. Within a part, the first column must ascend."""
+    lengths = np.array([rows.shape[1]]) if lengths is None else lengths
+    return varints.pack_columns([varints.to_gaps(rows[0], lengths), *rows[1:]], lengths)
+
+
+def unpack(packed: pa.ChunkedArray, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    rows, lengths = varints.unpack_columns(packed, columns)
+    rows[0] = varints.from_gaps(rows[0], lengths)
     return rows, lengths
-
-
-def dealt_parts(rows: np.ndarray, order: int, shards: int) -> pa.RecordBatch:
-    """A sorted matrix of n-grams of this ``order``, as rows of ``shard`` and ``packed``."""
-    by_shard, targets, lengths = deal(rows[:, :order], shards)
-    return pa.record_batch({"shard": targets, "packed": pack(rows.take(by_shard, axis=0), lengths)})

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tillbook.llm.arrays import flat_bytes, offsets_of, strings
+from tillbook.llm.arrays import flat_bytes, lists, offsets_of, strings
 
 _MORE = 0x80
 
@@ -41,6 +44,24 @@ def unpack(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return values, np.diff(np.searchsorted(ends, offsets))
 
 
+def pack_columns(columns: Sequence[np.ndarray], lengths: np.ndarray | None = None) -> pa.ListArray:
+    """For each part of a table, one byte string per column, which compresses better than rows."""
+    return side_by_side([pack(column, lengths) for column in columns])
+
+
+def side_by_side(columns: Sequence[pa.BinaryArray]) -> pa.ListArray:
+    packed = pa.concat_arrays(columns)
+    by_part = np.arange(len(packed)).reshape(len(columns), -1).T
+    return lists(packed.take(by_part.ravel()), np.full(len(by_part), len(columns)))
+
+
+def unpack_columns(packed: pa.ChunkedArray, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns, as a matrix, and the lengths that :func:`pack_columns` was given."""
+    cells = pc.list_flatten(packed)
+    found = [unpack(cells.take(np.arange(n, len(cells), columns))) for n in range(columns)]
+    return np.stack([values for values, _ in found]), found[0][1]
+
+
 def to_gaps(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Ascending lists as the steps from each value to the next, which pack smaller."""
     gaps = np.diff(values, prepend=0)

@@ -9,39 +9,71 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm import varints
-from tillbook.llm.arrays import lists, one_list, single_rows
+from tillbook.llm.arrays import lists, offsets_of, one_list, ranges
 from tillbook.llm.frames import LARGE_CELLS, cogroup
-from tillbook.llm.ngram_tables import deal
+from tillbook.llm.routing import FAN_OUT, MESSAGES, Merged, Route
 from tillbook.llm.texts import WHITE_SPACE, corpus_bytes, hash_words, numbered_chunks, split_words
+from tillbook.operators.running import running_by_order, running_sum
 from tillbook.workspace import materialize, working_space
 
 # The ids that no word has.
-UNKNOWN, START, END = range(3)
+UNKNOWN, NO_WORD, START, END = range(4)
 
 BLOCK_BYTES = 6 << 20
 
 _BLOCKS = (
     "block long, doc_ids array<long>, training array<boolean>, lengths array<long>, ids binary"
 )
+_RANKED = "shard long, words binary, counts array<long>, sizes array<long>"
+
+
+class Frequencies(NamedTuple):
+    """The ids in stretches of equal count: ``sizes`` ids in a row have each of the ``counts``.
+
+    Words are numbered commonest first, so an id alone tells its count. Different counts add up to
+    at most the N tokens of training, so there are fewer than the root of 2 N stretches.
+    """
+
+    counts: np.ndarray
+    sizes: np.ndarray
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[np.cumsum(self.sizes).searchsorted(ids, "right")]
+
+    def first_ids(self, counts: np.ndarray) -> np.ndarray:
+        """The lowest id among the words that have each count."""
+        return offsets_of(self.sizes)[END + 1 + (-self.counts[END + 1 :]).searchsorted(-counts)]
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``table`` has the ``words`` of each ``shard``, commonest first.
+    """``table`` has the ``words`` of each ``shard``, commonest first, and their ``stretches``.
 
-    The shards take turns at giving out ids, so common words get low ones without a global sort.
+    A stretch has a ``count``, a ``size``, and the number of such words in the shards ``before``.
     """
 
     table: DataFrame
     shards: int
+    documents: int
+    frequencies: Broadcast[Frequencies]
+
+    @classmethod
+    def of(cls, table: DataFrame, shards: int, documents: int) -> Vocabulary:
+        stretches = table.select(F.inline("stretches")).groupBy("count").agg(F.sum("size"))
+        counts, sizes = stretches.toArrow().sort_by([("count", "descending")]).columns
+        counts = np.append([0] * END + [documents], counts.to_numpy())
+        frequencies = Frequencies(counts, np.append([1] * (END + 1), sizes.to_numpy()))
+        return cls(table, shards, documents, table.sparkSession.sparkContext.broadcast(frequencies))
 
 
 @dataclass(frozen=True)
@@ -50,6 +82,7 @@ class EncodedCorpus:
 
     vocabulary: Vocabulary
     blocks: DataFrame
+    made_vocabulary: bool
 
 
 def encode(
@@ -57,6 +90,7 @@ def encode(
     training: Column | bool = True,
     vocabulary: Vocabulary | None = None,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> EncodedCorpus:
     """Encode every row, and remember whether ``training`` holds for it.
 
@@ -65,16 +99,49 @@ def encode(
     Further columns matter only to ``training``, where null counts as false.
     """
     marked = corpus_bytes(docs, F.coalesce(F.lit(training), F.lit(False)).alias("training"))
+
+    def recode(block: pa.Table, replies: pa.Table) -> pa.Table:
+        (ids,) = route.read(replies, _counted_words(block), 1)
+        recoded = varints.pack(ids[varints.unpack(block["ids"])[0]])
+        return block.drop_columns(["ids", "words", "counts"]).append_column("ids", recoded)
+
     with working_space(docs.sparkSession, "word-ids") as keep:
         blocks = materialize(_cut(marked, block_bytes), "blocks", options=LARGE_CELLS)
-        shards = vocabulary.shards if vocabulary else max(blocks.count(), 1)
-        parts = _deal_words(blocks, shards)
-        if vocabulary is None:
-            by_shard = parts.drop("codes").groupBy("shard")
-            ranked = by_shard.applyInArrow(_rank, "shard long, words binary")
-            vocabulary = Vocabulary(keep(ranked, LARGE_CELLS), shards)
-        both = cogroup(blocks.drop("words", "counts"), _look_up(parts, vocabulary), "block")
-        return EncodedCorpus(vocabulary, keep(both.applyInArrow(_recode, _BLOCKS), LARGE_CELLS))
+        trained = F.sum(F.size(F.array_remove("training", False)))
+        count, documents = (value or 0 for value in blocks.agg(F.count("*"), trained).first())
+        route = Route(_CountedWords(), vocabulary.shards if vocabulary else max(count, 1), fan_out)
+        messages, back = route.send(blocks.select("block", "words", "counts"), _counted_words)
+        if is_new := vocabulary is None:
+            ranked = messages.groupBy("shard").applyInArrow(_rank, _RANKED)
+            table = _with_stretches(materialize(ranked, "words", options=LARGE_CELLS))
+            vocabulary = Vocabulary.of(keep(table, LARGE_CELLS), route.shards, documents)
+        both = cogroup(blocks, back(_look_up(messages, vocabulary)), "block")
+        encoded = keep(both.applyInArrow(recode, _BLOCKS), LARGE_CELLS)
+        return EncodedCorpus(vocabulary, encoded, is_new)
+
+
+class _CountedWords:
+    """The cargo of tables with a ``word`` and its ``count``."""
+
+    def hashes(self, rows: pa.RecordBatch) -> np.ndarray:
+        return hash_words(rows["word"])
+
+    def pack(self, rows: pa.RecordBatch, order: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+        words, counts = rows.take(order).columns
+        counts = varints.pack(counts.to_numpy(), lengths)
+        return varints.side_by_side([_joined(words, lengths), counts])
+
+    def merge(self, packed: pa.ChunkedArray) -> Merged:
+        words = _parted(pc.list_element(packed, 0)).dictionary_encode()
+        counts, lengths = varints.unpack(pc.list_element(packed, 1))
+        places = words.indices.to_numpy()
+        summed = {"word": words.dictionary, "count": np.bincount(places, counts).astype(np.int64)}
+        return Merged(pa.record_batch(summed), places, lengths)
+
+
+def _counted_words(block: pa.Table) -> pa.RecordBatch:
+    counts = varints.unpack(block["counts"])[0]
+    return pa.record_batch({"word": _parted(block["words"]), "count": counts})
 
 
 def _joined(words: pa.Array, lengths: np.ndarray | None = None) -> pa.Array:
@@ -108,50 +175,34 @@ def _cut(marked: DataFrame, block_bytes: int) -> DataFrame:
     return marked.mapInArrow(cut, f"{_BLOCKS}, words binary, counts binary")
 
 
-def _deal_words(blocks: DataFrame, shards: int) -> DataFrame:
-    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in single_rows(batches):
-            words = _parted(block["words"])
-            codes, targets, lengths = deal(hash_words(words)[:, None], shards)
-            yield pa.record_batch(
-                {
-                    "shard": targets,
-                    "block": pa.repeat(block["block"][0], len(targets)),
-                    "words": _joined(words.take(codes), lengths),
-                    "codes": varints.pack(varints.to_gaps(codes, lengths), lengths),
-                    "counts": varints.pack(varints.unpack(block["counts"])[0][codes], lengths),
-                }
-            )
-
-    columns = "shard long, block long, words binary, codes binary, counts binary"
-    return blocks.select("block", "words", "counts").mapInArrow(deal_out, columns)
-
-
-def _rank(parts: pa.Table) -> pa.Table:
-    words = _parted(parts["words"]).dictionary_encode()
-    counts = np.bincount(words.indices, varints.unpack(parts["counts"])[0])
-    seen = pa.table({"word": words.dictionary, "count": counts}).filter(counts > 0)
-    ranked = seen.sort_by([("count", "descending"), ("word", "ascending")])["word"]
-    return pa.table({"shard": parts["shard"][:1], "words": _joined(ranked.combine_chunks())})
+def _rank(messages: pa.Table) -> pa.Table:
+    seen = _CountedWords().merge(messages["packed"]).rows
+    seen = seen.filter(pc.greater(seen["count"], 0))
+    words, counts = seen.sort_by([("count", "descending"), ("word", "ascending")]).columns
+    counts, sizes = map(one_list, np.unique(counts.to_numpy(), return_counts=True))
+    shard = messages["shard"][:1]
+    return pa.table({"shard": shard, "words": _joined(words), "counts": counts, "sizes": sizes})
 
 
-def _look_up(parts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    shards = vocabulary.shards
+def _with_stretches(ranked: DataFrame) -> DataFrame:
+    own = ranked.select("shard", F.inline(F.arrays_zip("counts", "sizes")).alias("count", "size"))
+    placed = running_by_order(own, ["count"], ["shard"], {"so_far": running_sum(F.col("size"))})
+    stretch = F.struct("count", "size", (F.col("so_far") - F.col("size")).alias("before"))
+    stretches = F.sort_array(F.collect_list(stretch), asc=False).alias("stretches")
+    return ranked.select("shard", "words").join(placed.groupBy("shard").agg(stretches), "shard")
 
-    def answer(key: tuple[pa.Scalar], asked: pa.Table, stored: pa.Table) -> pa.Table:
-        ranks = pc.index_in(_parted(asked["words"]), _parted(stored["words"]))
-        ranks = ranks.fill_null(-1).to_numpy().astype(np.int64)
-        ids = np.where(ranks < 0, UNKNOWN, END + 1 + ranks * shards + key[0].as_py())
-        packed = varints.pack(ids, varints.unpack(asked["codes"])[1])
-        return asked.select(["block", "codes"]).append_column("ids", packed)
 
-    both = cogroup(parts.drop("counts"), vocabulary.table, "shard")
-    return both.applyInArrow(answer, "block long, codes binary, ids binary")
+def _look_up(messages: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    frequencies = vocabulary.frequencies
 
+    def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        if not len(asked):
+            return asked
+        stretches = pc.list_flatten(stored["stretches"]).flatten()
+        counts, sizes, before = (column.to_numpy() for column in stretches)
+        ids = np.append(ranges(frequencies.value.first_ids(counts) + before, sizes), UNKNOWN)
+        merged = _CountedWords().merge(asked["packed"])
+        ranks = pc.index_in(merged.rows["word"], _parted(stored["words"])).fill_null(-1)
+        return merged.reply(asked, ids[None, ranks.to_numpy()])
 
-def _recode(block: pa.Table, answers: pa.Table) -> pa.Table:
-    codes = varints.from_gaps(*varints.unpack(answers["codes"]))
-    ids = np.empty_like(codes)
-    ids[codes] = varints.unpack(answers["ids"])[0]
-    recoded = varints.pack(ids[varints.unpack(block["ids"])[0]])
-    return block.drop_columns("ids").append_column("ids", recoded)
+    return cogroup(messages, vocabulary.table, "shard").applyInArrow(answer, MESSAGES)

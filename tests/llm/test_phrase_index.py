@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tillbook.llm import phrase_index
 from tillbook.llm.phrase_index import contamination, drop_contaminated, search, write_index
 
 
@@ -72,6 +73,24 @@ def test_phrases_and_proximity_equal_brute_force_across_segments_and_blocks(spar
     ]
 
 
+def test_any_number_of_blocks_fetch_lists_twice_and_common_ones_only_for_candidates(
+    spark, tmp_path, monkeypatch
+):
+    fetched, cogroup = [], phrase_index.cogroup
+
+    def watched(asked, rows, *keys):
+        fetched.append([bytes(row.word) for row in rows.collect()])
+        return cogroup(asked, rows, *keys)
+
+    monkeypatch.setattr(phrase_index, "cogroup", watched)
+    texts = ["the the red the fox ran", *["the the ran the red fox"] * 9]
+    index = write_index(documents(spark, enumerate(texts)), f"{tmp_path}/index", segment_bytes=1)
+    items = ["the red the fox ran", *(f"the {prose(n, 4)}" for n in range(40))]
+    found = search(index, benchmark(spark, enumerate(items)), block_bytes=20)
+    assert values(found, "doc_id", "item_id", "start", "stop") == [(0, "0", 1, 6)]
+    assert [words.count(b"the") for words in fetched] == [0, 1]
+
+
 def test_the_filter_drops_only_the_rows_that_are_hit(spark):
     clean, leak = odd_rows([prose(1, 50)]), prose(2, 12)
     docs = documents(spark, [*clean, (0, leak), (None, f"so {leak}")])

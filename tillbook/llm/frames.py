@@ -21,9 +21,9 @@ LARGE_CELLS = {
 }
 
 
-def cogroup(one: DataFrame, other: DataFrame, key: str) -> PandasCogroupedOps:
+def cogroup(one: DataFrame, other: DataFrame, *keys: str) -> PandasCogroupedOps:
     """Pair the groups of two frames that may stem from the same table."""
-    one, other = (df.toDF(*df.columns).groupBy(F.col(key)) for df in (one, other))
+    one, other = (df.toDF(*df.columns).groupBy(*map(F.col, keys)) for df in (one, other))
     return one.cogroup(other)
 
 

@@ -2,9 +2,11 @@
 
 The corpus is cut into segments of a few megabytes, and the index is a table with one row for each
 segment and word, listing the word's positions there. However common a word is, no list outgrows its
-segment. A search fetches only the lists of the words it asks for. In each segment it takes the
-positions of a phrase's rarest word, moves them back by that word's offset in the phrase, and
-intersects them with the other words' lists in order of rarity.
+segment. A search joins each phrase to the segments that hold its rarest word. There it takes that
+word's positions, moves them back by its offset in the phrase, and intersects them with the lists of
+the next rarest words. The lists of common words are fetched only for phrases and segments that are
+still candidates after that. The phrases are a table throughout, and however many there are, the
+index is read once for frequencies, once for the rare words and once for the candidates.
 
 Words are runs of anything but ASCII white space, punctuation and control characters, with A to Z
 in lower case. A null text has none.
@@ -14,32 +16,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import varints
 from tillbook.llm.arrays import lists, offsets_of, owners, ranges, run_starts, slices, sort_order
+from tillbook.llm.frames import cogroup
 from tillbook.llm.texts import (
     CHUNK_BYTES,
     NON_ALPHANUMERIC,
+    chunks,
     corpus_bytes,
     numbered_chunks,
     split_words,
     text_bytes,
 )
-from tillbook.operators.relational import sized
+from tillbook.operators.relational import lookup, pick, sized
 from tillbook.workspace import materialize, scratch_path, working_space
 
 WINDOW_WORDS = 10
 QUERY_BLOCK_BYTES = 4 << 20
 
-# Beside its words' rows, a segment has one row without a word, which lists its documents.
-_INDEX = "segment long, word binary, positions binary, doc_ids array<long>, lengths array<long>"
+# Beside its words' rows, a segment has one row for the empty word, which lists its documents.
+_INDEX = (
+    "segment long, word binary, count long, positions binary, "
+    "doc_ids array<long>, lengths array<long>"
+)
+_DOCUMENTS = b""
+_SHARE = ["segment", "block"]
+_RAREST_WORDS = 3
 _MATCHES = "segment long, place long, doc_id long, item_id string, start long, stop long"
 _PHRASES_AT_ONCE = 1 << 16
 _CANDIDATES_AT_ONCE = 1 << 20
@@ -53,11 +62,10 @@ def write_index(docs: DataFrame, path: str, segment_bytes: int = 2 * CHUNK_BYTES
             words = split_words(chunk["text"], NON_ALPHANUMERIC)
             counts = np.bincount(words.codes)
             positions = varints.pack(varints.to_gaps(sort_order(words.codes), counts), counts)
-            postings = pa.table({"word": words.vocabulary, "positions": positions})
+            postings = pa.table({"word": words.vocabulary, "count": counts, "positions": positions})
             whole = np.array([len(chunk)])
-            documents = pa.table(
-                {"doc_ids": lists(chunk["doc_id"], whole), "lengths": lists(words.lengths, whole)}
-            )
+            ids, lengths = lists(chunk["doc_id"], whole), lists(words.lengths, whole)
+            documents = pa.table({"word": [_DOCUMENTS], "doc_ids": ids, "lengths": lengths})
             rows = pa.concat_tables([postings, documents], promote_options="default")
             yield from rows.add_column(0, "segment", [np.full(len(rows), segment)]).to_batches()
 
@@ -84,15 +92,15 @@ def search(
 
     Returns ``doc_id``, ``item_id`` as text, and the word positions from ``start`` up to ``stop``.
     Overlapping occurrences of one item are joined. ``segment`` and ``place`` tell apart documents
-    that share an id. Items are broadcast in blocks of ``block_bytes``, each with its own pass over
-    the index.
+    that share an id. Items are dealt to blocks of about ``block_bytes``, and a task holds one
+    block's phrases and one segment's lists at a time.
     """
-    spark = index.sparkSession
-    found = [
-        materialize(_search_block(index, _Phrases.of(block, window), slop), "matches")
-        for block in _blocks(items, block_bytes)
-    ]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _MATCHES)
+    words = materialize(_item_words(items, block_bytes), "item-words")
+    held = pick(index.select("segment", "word", "count"), words.select("word").distinct(), ["word"])
+    held = materialize(held, "held-words")
+    phrases = materialize(_phrases(words, held, window), "phrases")
+    candidates = materialize(_candidate_segments(index, held, phrases, slop), "candidates")
+    return materialize(_matches(index, candidates, slop), "matches")
 
 
 def contamination(
@@ -156,62 +164,106 @@ def _covered(matches: Column) -> Column:
     return F.aggregate(matches, state(F.lit(0), F.lit(0)), extend)["covered"]
 
 
-def _blocks(items: DataFrame, limit: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    block, size = [], 0
-    rows = items.select(F.col("item_id").cast("string"), text_bytes())
-    for item_id, text in rows.toLocalIterator():
-        if block and size + len(text) > limit:
-            yield block
-            block, size = [], 0
-        if text:
-            block.append((item_id, bytes(text)))
-            size += len(text)
-    if block:
-        yield block
+def _item_words(items: DataFrame, block_bytes: int) -> DataFrame:
+    """Every ``word`` of every ``item`` with its ``place``, the ``item_id`` and the ``block``."""
+    texts = items.select(F.col("item_id").cast("string"), text_bytes().alias("text"))
+    blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_bytes + 1
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            vocabulary, codes, lengths = split_words(chunk["text"], NON_ALPHANUMERIC)
+            words = lists(vocabulary.take(codes), lengths)
+            yield pa.record_batch({"item_id": chunk["item_id"], "words": words})
+
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).alias("block")
+    return (
+        texts.mapInArrow(split, "item_id string, words array<binary>")
+        .withColumn("item", F.monotonically_increasing_id())
+        .select(block, "item", "item_id", F.posexplode("words").alias("place", "word"))
+    )
+
+
+def _phrases(words: DataFrame, held: DataFrame, window: int) -> DataFrame:
+    """Each item's distinct phrases whose words all occur, with their ``terms`` in order."""
+
+    def numbered(term: Column, offset: Column) -> Column:
+        return F.struct(term.uses.alias("uses"), offset.alias("offset"), term.word.alias("word"))
+
+    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
+    return (
+        lookup(words, held.groupBy("word").agg(F.sum("count").alias("uses")), ["word"])
+        .withColumn("terms", F.collect_list(F.struct("uses", "word")).over(ahead))
+        .where((F.size("terms") == window) | (F.col("place") == 0))
+        .where(F.forall("terms.uses", F.isnotnull))
+        .select("block", "item", "item_id", F.transform("terms", numbered).alias("terms"))
+        .distinct()
+        .withColumn("phrase", F.monotonically_increasing_id())
+    )
+
+
+def _lists_for(index: DataFrame, phrases: DataFrame, words: Column | str) -> DataFrame:
+    """The index's rows for these words of the phrases, once for each block that wants them."""
+    return pick(index, phrases.select("block", F.explode(words).alias("word")).distinct(), ["word"])
+
+
+def _candidate_segments(
+    index: DataFrame, held: DataFrame, phrases: DataFrame, slop: int
+) -> DataFrame:
+    """The phrases with each ``segment`` in which their rarest words lie at the right distances."""
+
+    def intersect(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        probes, possible = _Phrases.of(asked), np.zeros(len(asked), bool)
+        for phrase, _ in _candidates(probes, _Postings(rows, probes.vocabulary), slop):
+            possible[phrase] = True
+        return asked.select(["segment", "phrase"]).filter(possible)
+
+    rarest = F.slice(F.sort_array("terms"), 1, _RAREST_WORDS).alias("terms")
+    probes = phrases.select("block", "phrase", rarest).withColumn("word", F.col("terms")[0].word)
+    asked = held.select("segment", "word").join(sized(probes), "word").drop("word")
+    rows = _lists_for(index.select("segment", "word", "positions"), probes, "terms.word")
+    found = cogroup(asked, rows, *_SHARE).applyInArrow(intersect, "segment long, phrase long")
+    return lookup(found, phrases, ["phrase"], "inner")
 
 
 @dataclass(frozen=True)
 class _Phrases:
-    """The distinct phrases of each item of a block, as stretches of ``codes``."""
+    """Some or all terms of phrases, as stretches of word ``codes`` and their ``offsets``."""
 
-    item_ids: pa.Array
     vocabulary: pa.Array
     codes: np.ndarray
-    item: np.ndarray
+    offsets: np.ndarray
     first: np.ndarray
     length: np.ndarray
 
     @classmethod
-    def of(cls, block: list[tuple[str | None, bytes]], window: int) -> _Phrases:
-        item_ids, texts = zip(*block)
-        vocabulary, codes, lengths = split_words(pa.array(texts), NON_ALPHANUMERIC)
-        counts = np.maximum(lengths - window + 1, lengths > 0)
-        item, first = owners(counts), ranges(offsets_of(lengths)[:-1], counts)
-        length = np.minimum(lengths, window)[item]
-        kinds = item
-        for offset in range(window):
-            word = codes[first + np.minimum(offset, length - 1)]
-            _, kept, kinds = np.unique(kinds * len(vocabulary) + word, True, True)
-        ids = pa.array(item_ids, pa.string())
-        return cls(ids, vocabulary, codes, item[kept], first[kept], length[kept])
-
-    def word(self, phrase: np.ndarray, offset: np.ndarray) -> np.ndarray:
-        return self.codes[self.first[phrase] + offset]
+    def of(cls, rows: pa.Table) -> _Phrases:
+        listed = rows["terms"].combine_chunks()
+        terms, length = listed.flatten(), listed.value_lengths().to_numpy().astype(np.int64)
+        words, offsets = terms.field("word").dictionary_encode(), terms.field("offset").to_numpy()
+        first = offsets_of(length)[:-1]
+        return cls(words.dictionary, words.indices.to_numpy(), offsets, first, length)
+
+    def word(self, phrase: np.ndarray, term: np.ndarray) -> np.ndarray:
+        return self.codes[self.first[phrase] + term]
+
+    def offset(self, phrase: np.ndarray, term: np.ndarray) -> np.ndarray:
+        return self.offsets[self.first[phrase] + term]
 
 
 class _Postings:
     """One segment's position lists, for the words of a block of phrases."""
 
-    def __init__(self, rows: pa.Table, vocabulary_size: int):
-        rows = rows.sort_by("code")
-        codes = rows["code"].to_numpy()
+    def __init__(self, rows: pa.Table, vocabulary: pa.Array):
+        coded = {"code": pc.index_in(rows["word"], vocabulary), "positions": rows["positions"]}
+        rows = pa.table(coded).drop_null().sort_by("code")
+        codes = rows["code"].to_numpy().astype(np.int64)
         gaps, lengths = varints.unpack(rows["positions"])
-        self.counts = np.zeros(vocabulary_size, np.int64)
+        self.counts = np.zeros(len(vocabulary), np.int64)
         self.counts[codes] = lengths
         self._starts = offsets_of(self.counts)
         self._positions = varints.from_gaps(gaps, lengths)
         keys = np.repeat(codes, lengths) << 32 | self._positions
-        self._keys = np.append(keys, vocabulary_size << 32)
+        self._keys = np.append(keys, len(vocabulary) << 32)
 
     def positions(self, words: np.ndarray) -> np.ndarray:
         return self._positions[ranges(self._starts[words], self.counts[words])]
@@ -222,17 +274,19 @@ class _Postings:
         return np.minimum(self._keys[self._keys.searchsorted(base + positions)] - base, 1 << 31)
 
 
-def _search_block(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
-    def search_segment(rows: pa.Table) -> pa.Table:
+def _matches(index: DataFrame, candidates: DataFrame, slop: int) -> DataFrame:
+    def search_segment(asked: pa.Table, rows: pa.Table) -> pa.Table:
         documents = rows.filter(pc.field("doc_ids").is_valid())
         bounds = offsets_of(documents["lengths"][0].values.to_numpy())
-        postings = _Postings(rows.filter(pc.field("code").is_valid()), len(phrases.vocabulary))
+        phrases = _Phrases.of(asked)
+        postings = _Postings(rows, phrases.vocabulary)
+        _, item_rows, items = np.unique(asked["item"].to_numpy(), True, True)
         spans = [np.empty((3, 0), np.int64)]
         for phrase, start in _candidates(phrases, postings, slop):
             stop = _ends(phrases, postings, phrase, start)
             document_end = bounds[bounds.searchsorted(start, "right")]
             whole = stop <= np.minimum(start + phrases.length[phrase] + slop, document_end)
-            spans.append(_join_overlaps(phrases.item[phrase[whole]], start[whole], stop[whole]))
+            spans.append(_join_overlaps(items[phrase[whole]], start[whole], stop[whole]))
         item, start, stop = _join_overlaps(*np.hstack(spans))
         place = bounds.searchsorted(start, "right") - 1
         return pa.table(
@@ -240,16 +294,17 @@ def _search_block(index: DataFrame, phrases: _Phrases, slop: int) -> DataFrame:
                 "segment": pa.repeat(rows["segment"][0], len(place)),
                 "place": place,
                 "doc_id": documents["doc_ids"][0].values.take(place),
-                "item_id": phrases.item_ids.take(item),
+                "item_id": asked["item_id"].take(item_rows[item]),
                 "start": start - bounds[place],
                 "stop": stop - bounds[place],
             }
         )
 
-    coded = pa.table({"word": phrases.vocabulary, "code": np.arange(len(phrases.vocabulary))})
-    fetched = index.join(F.broadcast(index.sparkSession.createDataFrame(coded)), "word", "left")
-    needed = fetched.where(F.col("code").isNotNull() | F.col("word").isNull()).drop("word")
-    return needed.groupBy("segment").applyInArrow(search_segment, _MATCHES)
+    shares = materialize(candidates.select(*_SHARE).distinct(), "shares")
+    segments = pick(index, shares.select("segment").distinct(), ["segment"])
+    rows = _lists_for(segments, candidates, F.array_append("terms.word", _DOCUMENTS))
+    both = cogroup(candidates, pick(rows, shares, _SHARE), *_SHARE)
+    return both.applyInArrow(search_segment, _MATCHES)
 
 
 def _candidates(
@@ -259,21 +314,21 @@ def _candidates(
     for some in slices(np.ones_like(phrases.length), _PHRASES_AT_ONCE):
         numbers = np.arange(some.start, some.stop)
         # A short phrase repeats its last word, so that all have equally many.
-        offsets = np.minimum(np.arange(phrases.length.max()), phrases.length[some, None] - 1)
-        counts = postings.counts[phrases.word(numbers[:, None], offsets)]
+        terms = np.minimum(np.arange(phrases.length.max()), phrases.length[some, None] - 1)
+        counts = postings.counts[phrases.word(numbers[:, None], terms)]
         possible = counts.all(axis=1)
-        numbers, offsets, counts = numbers[possible], offsets[possible], counts[possible]
-        offsets = np.take_along_axis(offsets, counts.argsort(axis=1), axis=1)
-        fewest = counts.min(axis=1)
+        numbers, terms, counts = numbers[possible], terms[possible], counts[possible]
+        terms = np.take_along_axis(terms, counts.argsort(axis=1), axis=1)
+        offsets, fewest = phrases.offset(numbers[:, None], terms), counts.min(axis=1)
         for part in slices(fewest * (slop + 1), _CANDIDATES_AT_ONCE):
             row = part.start + owners(fewest[part])
-            rarest = postings.positions(phrases.word(numbers[part], offsets[part, 0]))
+            rarest = postings.positions(phrases.word(numbers[part], terms[part, 0]))
             starts = np.maximum((rarest - offsets[row, 0])[:, None] - np.arange(slop + 1), 0)
             keys = np.sort((row[:, None] << 32 | starts).ravel())
             row, start = np.divmod(keys[run_starts(keys)], 1 << 32)
-            for column in offsets.T:
-                offset = column[row]
-                found = postings.next(phrases.word(numbers[row], offset), start + offset)
+            for turn in range(terms.shape[1]):
+                offset = offsets[row, turn]
+                found = postings.next(phrases.word(numbers[row], terms[row, turn]), start + offset)
                 near = found <= start + offset + slop * (offset > 0)
                 row, start = row[near], start[near]
             yield numbers[row], start

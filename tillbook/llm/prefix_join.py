@@ -1,8 +1,9 @@
-"""An exact search for similar shingle sets across components, for what bucket stars leave open.
+"""A complete search for similar shingle sets across components, for what bucket stars leave open.
 
 A prefix filter (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) rules
 out documents that merely share boilerplate. Where very many remain alike, they are packed into
-blocks of bounded size and compared block against block, so their pairs are never rows.
+blocks of bounded size and compared block against block, so their pairs are never rows. The full
+sets are compared, but by the 64-bit hashes of their shingles and not by the words.
 """
 
 from __future__ import annotations

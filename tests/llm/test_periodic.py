@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.helpers import assert_same_rows, values
 from tests.llm.corpus import documents, odd_rows, prose
+from tillbook.llm import periodic
 from tillbook.llm.jobs import periodic_run_report
 from tillbook.llm.periodic import RunRules, find_runs, scan
 
@@ -55,6 +56,57 @@ def test_any_seed_finds_exactly_the_runs(unit, turns, least_words, least_turns,
     assert ends == sorted(ends)
 
 
+def scanned(words: list[int], rules: RunRules = RunRules()) -> list[tuple[int, int, int]]:
+    """The runs of words that are numbered from 2, in the order of :func:`plain_runs`."""
+    found = scan(np.array([0, *words, 1]), rules, rules.seed_words)
+    return sorted(((start - 1, *rest) for start, *rest in found), key=lambda run: run[::2])
+
+
+@pytest.mark.parametrize("least_turns", [2, 3, 5])
+@pytest.mark.parametrize("period", [63, 64, 65, 255, 256, 257, 1023, 1024])
+def test_the_shortest_run_is_found_on_both_sides_of_a_bands_edge(period, least_turns):
+    rules, turn = RunRules(24, least_turns), random.Random(period).choices([2, 3], k=period)
+    words = turn * least_turns
+    assert (0, len(words), period) in scanned(words, rules)
+    for text in (words, words[:-1], [*words, 4, *words, *turn[:9]]):
+        assert scanned(text, rules) == plain_runs(text, rules)
+
+
+def fibonacci_words(count: int) -> list[int]:
+    """A text with overlapping runs at every scale."""
+    shorter, longer = [2], [2, 3]
+    while len(longer) < count:
+        shorter, longer = longer, longer + shorter
+    return longer[:count]
+
+
+def test_runs_within_runs_are_found_in_every_band():
+    words = fibonacci_words(9000)
+    found = scanned(words)
+    assert found == plain_runs(words)
+    assert {8, 89, 377, 1597} <= {period for _, _, period in found}
+
+
+@pytest.mark.parametrize(
+    "words",
+    [
+        pytest.param([w for n in range(5000) for w in (*range(2, 22), 30 + n)], id="numbered line"),
+        pytest.param([w for n in range(2000) for w in (*[2] * 50, 3 + n)], id="many short runs"),
+        pytest.param(fibonacci_words(100_000), id="runs at every scale"),
+    ],
+)
+def test_the_diagonals_followed_stay_in_proportion_to_the_text(monkeypatch, words):
+    add, followed = periodic._Occurrences.add, []
+
+    def counting(*arguments):
+        followed.extend(lags := add(*arguments))
+        return lags
+
+    monkeypatch.setattr(periodic._Occurrences, "add", counting)
+    scanned(words)
+    assert 0 < len(followed) < 5 * len(words)
+
+
 def test_reports_equal_a_plain_search_on_odd_rows(spark):
     chance = random.Random(1)
     texts = [

@@ -4,18 +4,27 @@ Each text is read once from left to right, by a dynamic programme over the diago
 matching words. Every earlier occurrence of the current word increments the match length of its lag.
 When the diagonal of a lag ends, it is reported at once as a run if its match was long enough.
 
-Two things keep the work sparse, and neither changes the result. No run has a match shorter than a
-certain *seed*, so only occurrences that end the same seed count as earlier ones. And a length is
-held as the place where its diagonal opened, so reading on increments all active lengths together.
-Only words at which a diagonal opens or ends cost anything: a million equal words take linear time.
+Three things keep the work sparse, and none changes the result.
+
+- A length is held as the place where its diagonal opened, so reading on increments all active
+  lengths together. Only words at which a diagonal opens or ends cost anything.
+- No run has a match shorter than a certain *seed*, so only occurrences that end the same seed count
+  as earlier ones.
+- The longer a lag, the longer the match that it needs. So lags fall into *bands*, each with a seed
+  in proportion to its lags, and an occurrence is forgotten once it is out of the band's reach.
+
+A word opens or ends only a few diagonals of a band on average, whatever the text, and the number of
+bands is logarithmic in the longest passage that a text repeats.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections import defaultdict
+import heapq
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +41,8 @@ _FOUND = (
     "doc_id long, n_words long, runs array<struct<start long, length long, period long>>, "
     "collapsed binary"
 )
+_FIRST_BAND = range(1, 64)
+_BAND_GROWTH = 4
 
 
 @dataclass(frozen=True)
@@ -89,60 +100,106 @@ def scan(symbols: np.ndarray, rules: RunRules, seed: int) -> Iterator[tuple[int,
     The first and last symbols must occur nowhere else. Any ``seed`` from one word up to the rules'
     own finds the same runs.
     """
-    seeds = _number_stretches(symbols, seed)[1:-1]
-    before, after = symbols[: len(seeds)], symbols[seed + 1 :]
-    may_open, may_end = _has_rivals(seeds, before), _has_rivals(seeds, after)
-    places = np.flatnonzero(may_open | may_end)
-    steps = (column[places].tolist() for column in (seeds, before, after, may_open, may_end))
-
-    by_previous, by_next = _Occurrences(), _Occurrences()
-    opened_at = np.zeros(len(symbols), np.int64)
-    for place, own, previous, following, opens, ends in zip((places + 1).tolist(), *steps):
-        if opens and (earlier := by_previous.add(own, previous, place)):
-            opened_at[place - np.frombuffer(earlier, np.int64)] = place
-        if ends and (earlier := by_next.add(own, following, place)):
-            lags = place - np.frombuffer(earlier, np.int64)
-            lengths = lags + (place + seed - opened_at[lags])
-            enough = lengths >= np.maximum(rules.least_turns * lags, rules.least_words)
-            # Multiples of a period end with it and span the same words; the smallest comes last.
-            ended = sorted(zip(lengths[enough].tolist(), lags[enough].tolist()), reverse=True)
-            for length, period in dict(ended).items():
-                yield place + seed - length, length, period
+    bands = (_diagonals(symbols, *band, rules) for band in _bands(symbols, rules, seed))
+    # Multiples of a period end with it and span the same words; the smallest comes first.
+    for (end, length), alike in groupby(heapq.merge(*bands), lambda ended: ended[:2]):
+        yield end - length, length, next(alike)[2]
+
+
+class _Seeds(NamedTuple):
+    """The stretches of ``width`` words that occur more than once, in the order of their places.
+
+    Only equal stretches share their number.
+    """
+
+    width: int
+    places: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def among(cls, width: int, places: np.ndarray, numbers: np.ndarray) -> _Seeds:
+        repeated = np.bincount(numbers)[numbers] > 1
+        return cls(width, places[repeated], numbers[repeated])
+
+    def widened(self, width: int) -> _Seeds:
+        """A stretch repeats only if all its parts do, and is known by its first and last part."""
+        if width <= self.width:
+            return self
+        step = min(self.width, width - self.width)
+        whole = np.flatnonzero(self.places[step:] - self.places[:-step] == step)
+        pairs = self.numbers[whole] * (self.numbers.max(initial=0) + 1) + self.numbers[whole + step]
+        return self.among(self.width + step, self.places[whole], dense_ranks(pairs)).widened(width)
+
+    def have_rivals(self, neighbours: np.ndarray, reach: int) -> np.ndarray:
+        """Marks the seeds that also occur with another neighbour less than ``reach`` words away."""
+        order = np.argsort(self.numbers, kind="stable")
+        places, numbers, neighbours = self.places[order], self.numbers[order], neighbours[order]
+        # The nearest rivals lie just before and just after a streak of equal neighbours.
+        streaks = np.flatnonzero(np.diff(numbers, prepend=-1) | np.diff(neighbours, prepend=-1))
+        sizes = np.diff(streaks, append=len(order))
+        marked = np.zeros(len(order), bool)
+        for beside in (streaks - 1, streaks + sizes):
+            other = beside.repeat(sizes) % len(order)
+            is_rival = (numbers[other] == numbers) & (neighbours[other] != neighbours)
+            marked[order[is_rival & (np.abs(places[other] - places) < reach)]] = True
+        return marked
+
+
+def _bands(symbols: np.ndarray, rules: RunRules, seed: int) -> Iterator[tuple[range, _Seeds]]:
+    """Ever longer lags, with the seeds that their runs must match, for as long as any repeats."""
+    lags, seeds = _FIRST_BAND, _Seeds.among(1, np.arange(len(symbols)), symbols).widened(seed)
+    while len(seeds.places):
+        yield lags, seeds
+        lags = range(lags.stop, lags.stop * _BAND_GROWTH)
+        seeds = seeds.widened((rules.least_turns - 1) * lags.start)
+
+
+def _diagonals(
+    symbols: np.ndarray, lags: range, seeds: _Seeds, rules: RunRules
+) -> Iterator[tuple[int, int, int]]:
+    """The end, length and lag of each of a band's diagonals that is long enough, in that order."""
+    before, after = symbols[seeds.places - 1], symbols[seeds.places + seeds.width]
+    may_open, may_end = (seeds.have_rivals(side, lags.stop) for side in (before, after))
+    columns = seeds.places, seeds.numbers, before, after, may_open, may_end
+    steps = (column[may_open | may_end].tolist() for column in columns)
+
+    by_previous, by_next, opened_at = _Occurrences(lags), _Occurrences(lags), {}
+    for place, seed, previous, following, opens, ends in zip(*steps):
+        if opens:
+            opened_at.update(dict.fromkeys(by_previous.add(seed, previous, place), place))
+        if ends:
+            end, ending = place + seeds.width, by_next.add(seed, following, place)
+            for length, lag in sorted((lag + end - opened_at.pop(lag), lag) for lag in ending):
+                if length >= max(rules.least_turns * lag, rules.least_words):
+                    yield end, length, lag
 
 
 class _Occurrences:
-    """The places of each seed so far, filed under the word on one side of it."""
-
-    def __init__(self) -> None:
-        self._places: dict[int, dict[int, array]] = defaultdict(dict)
-
-    def add(self, seed: int, neighbour: int, place: int) -> array:
-        """File a place, and return the earlier ones whose neighbour is another word."""
-        filed, others = self._places[seed], array("q")
-        for word, places in filed.items():
-            if word != neighbour:
-                others += places
-        filed.setdefault(neighbour, array("q")).append(place)
-        return others
-
-
-def _number_stretches(symbols: np.ndarray, width: int) -> np.ndarray:
-    """For each stretch of ``width`` symbols, a number that only equal stretches share."""
-    numbers, covered = symbols, 1
-    while covered < width:
-        step = min(covered, width - covered)
-        numbers = dense_ranks(numbers[:-step] * (numbers.max(initial=0) + 1) + numbers[step:])
-        covered += step
-    return numbers
-
-
-def _has_rivals(seeds: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-    """Marks the seeds that occur with more than one neighbour."""
-    some_neighbour = np.zeros(seeds.max(initial=0) + 1, np.int64)
-    some_neighbour[seeds] = neighbours
-    mixed = np.zeros(len(some_neighbour), bool)
-    mixed[seeds[neighbours != some_neighbour[seeds]]] = True
-    return mixed[seeds]
+    """The places of each seed within a band's reach, filed under the word on one side of it."""
+
+    def __init__(self, lags: range) -> None:
+        self._lags = lags
+        self._places: dict[int, dict[int, deque[int]]] = defaultdict(dict)
+        self._by_age: deque[tuple[int, int, int]] = deque()
+
+    def add(self, seed: int, neighbour: int, place: int) -> list[int]:
+        """File a place; return the band's lags to earlier ones whose neighbour is another word."""
+        self._forget_up_to(place - self._lags.stop)
+        filed = self._places[seed]
+        filed.setdefault(neighbour, deque()).append(place)
+        self._by_age.append((place, seed, neighbour))
+        rivals = (other for word, places in filed.items() if word != neighbour for other in places)
+        return [place - other for other in rivals if place - other in self._lags]
+
+    def _forget_up_to(self, place: int) -> None:
+        while self._by_age and self._by_age[0][0] <= place:
+            _, seed, neighbour = self._by_age.popleft()
+            filed = self._places[seed]
+            filed[neighbour].popleft()
+            if not filed[neighbour]:
+                del filed[neighbour]
+            if not filed:
+                del self._places[seed]
 
 
 def _describe(words: Words, rules: RunRules) -> dict[str, np.ndarray | pa.Array]:

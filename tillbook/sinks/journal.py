@@ -1,13 +1,16 @@
 """The record of every request made to the accounting service, with its document and its outcome.
 
-Documents go out in waves, and each wave's outcomes are stored before the next begins. A task that
-is lost in the middle of a wave sends its documents again, under the same request keys.
+Documents go out in waves, and each wave's outcomes are stored before the next begins. Until then
+every answer has a receipt. A task that replaces a lost one takes over its receipts, and a run that
+follows a stopped one moves them into the journal. So a loss repeats only the request that was in
+flight on each connection, under the same request key.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -23,7 +26,8 @@ from tillbook.operators.ledger.validation import DOCUMENT
 from tillbook.operators.relational import last_per_key
 from tillbook.schemas import TEXT, record
 from tillbook.sinks.pacing import Pace, paced
-from tillbook.sinks.senders import Request, Sender
+from tillbook.sinks.receipts import Brake, Receipts
+from tillbook.sinks.senders import Request, Sender, rehearse
 from tillbook.sinks.stored_table import append_new
 from tillbook.workspace import materialize
 
@@ -32,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _OUTCOME = record(attempt=IntegerType(), http_status=IntegerType(), response_body=TEXT)
 _ENTRY = StructType([*IDENTITY, *_OUTCOME])
+_RECEIPTS, _BRAKES = "_receipts", "_brakes"
 
 
 @dataclass(frozen=True)
@@ -46,6 +51,21 @@ class Journal:
         if has_files and KEY not in self.spark.read.parquet(self.path).columns:
             raise ValueError(f"{self.path} has no document keys, so all would be posted again")
 
+    @classmethod
+    def resumed(cls, spark: SparkSession, path: str) -> Journal:
+        """The journal for a run that will send, with the receipts of stopped runs taken in.
+
+        This may itself be stopped at any point. The folders stay, marked so that they are read once.
+        """
+        journal = cls(spark, path)
+        for wave in storage.names_matching(spark, f"{path}/{_RECEIPTS}/*"):
+            folder = f"{path}/{_RECEIPTS}/{wave}"
+            if not storage.exists(spark, taken := f"{folder}/_TAKEN"):
+                receipts = spark.read.schema(_ENTRY).parquet(folder, recursiveFileLookup=True)
+                append_new(receipts.hint("rebalance"), path, [*DOCUMENT, KEY, "attempt"])
+                storage.touch(spark, taken)
+        return journal
+
     def entries(self) -> DataFrame:
         """Every stored request. Reading them sends nothing."""
         storage.make_folder(self.spark, self.path)
@@ -71,7 +91,8 @@ class Journal:
         """Send rows of ``IDENTITY`` that have a ``body`` and the number of their ``attempt``.
 
         Documents that agree in ``one_of`` go in the order of their places until one is accepted,
-        and the rest of them are left unsent.
+        and the rest of them are left unsent. A rehearsal reaches no service, so it does without
+        receipts and brake.
         """
         needed = *IDENTITY.names, "attempt", "body", F.col(one_of).alias("rivals")
         outbox = materialize(outbox.select(*needed), "outbox")
@@ -80,36 +101,66 @@ class Journal:
         if waves > 2:
             outbox = materialize(outbox.hint("rebalance", "wave"), "outbox", partition_by="wave")
 
-        connections = pace.connections_on(self.spark.sparkContext.defaultParallelism)
-        for wave in range(waves)[:max_waves]:
-            due = outbox.where(F.col("wave") == wave).drop("wave")
-            due = due.repartition(connections, "rivals").sortWithinPartitions("rivals", *DOCUMENT)
-            _send_all(due, sender, pace, connections).write.parquet(self.path, mode="append")
-
+        def own(make_folder, name: str):
+            is_real = sender is not rehearse
+            return make_folder(self.spark, f"{self.path}/{name}") if is_real else nullcontext()
 
-def _send_all(due: DataFrame, sender: Sender, pace: Pace, connections: int) -> DataFrame:
+        connections = pace.connections_on(self.spark.sparkContext.defaultParallelism)
+        with own(storage.temporary_folder, _BRAKES) as brake_folder:
+            for wave in range(waves)[:max_waves]:
+                due = outbox.where(F.col("wave") == wave).drop("wave")
+                due = due.repartition(connections, "rivals")
+                due = due.sortWithinPartitions("rivals", *DOCUMENT)
+                with own(storage.recovery_folder, _RECEIPTS) as wave_folder:
+                    entries = _send_all(due, sender, pace, connections, wave_folder, brake_folder)
+                    entries.write.parquet(self.path, mode="append")
+
+
+def _send_all(
+    due: DataFrame,
+    sender: Sender,
+    pace: Pace,
+    connections: int,
+    wave_folder: str | None,
+    brake_folder: str | None,
+) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        deliver, settled = paced(sender, pace, TaskContext.get().partitionId(), connections), None
+        connection, settled = TaskContext.get().partitionId(), None
+        receipts = Receipts(wave_folder, connection) if wave_folder else None
+        brake = Brake(brake_folder) if brake_folder else None
+        deliver = paced(sender, pace, connection, connections, brake)
+
+        def answer(request: Request, batch: pa.RecordBatch, row: int) -> tuple[int | None, str]:
+            if not receipts:
+                return deliver(request)
+            if not (answered := receipts.answer_to(request.key)):
+                answered = deliver(request)
+                receipts.keep(request.key, _as_entries(batch, {row: answered}))
+            return answered
+
         for batch in batches:
-            rows, statuses, replies = [], [], []
+            answers = {}
             fields = (batch[name].to_pylist() for name in ("rivals", KEY, "doc_kind", "body"))
             for row, (rivals, *request) in enumerate(zip(*fields)):
                 if rivals != settled:
-                    status, reply = deliver(Request(*request))
+                    status, _ = answers[row] = answer(Request(*request), batch, row)
                     settled = rivals if status in range(200, 300) else None
-                    rows.append(row)
-                    statuses.append(status)
-                    replies.append(reply)
-            yield (
-                batch.drop_columns(["body", "rivals"])
-                .take(pa.array(rows, pa.int32()))
-                .append_column("http_status", pa.array(statuses, pa.int32()))
-                .append_column("response_body", pa.array(replies, pa.string()))
-            )
+            yield _as_entries(batch, answers)
 
     return due.mapInArrow(send, _ENTRY)
 
 
+def _as_entries(due: pa.RecordBatch, answers: dict[int, tuple[int | None, str]]) -> pa.RecordBatch:
+    """The rows that were answered, with their status and reply."""
+    statuses, replies = zip(*answers.values()) if answers else ((), ())
+    return (
+        due.drop_columns(["body", "rivals"])
+        .take(pa.array(list(answers), pa.int32()))
+        .append_column("http_status", pa.array(statuses, pa.int32()))
+        .append_column("response_body", pa.array(replies, pa.string()))
+    )
+
+
 def record_amendments(edited: DataFrame, path: str) -> None:
     """Keep each edit of a document that is in the books, once, with the content before and after.
 

@@ -3,7 +3,8 @@
 The job's token bucket is laid out on the clock: token number n comes at n times the spacing, and is
 good only for a short while. The connections own the tokens in turn, so none can be spent twice, and
 the rate holds over any number of tasks, waves, retried tasks and restarts. It needs no coordinator,
-only executors whose clocks agree.
+only executors whose clocks agree. If the service throttles one connection all the same, a brake on
+shared storage makes the others wait too.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from http import HTTPStatus
 
 from pyspark import cloudpickle
 
+from tillbook.sinks.receipts import Brake
 from tillbook.sinks.senders import Request, Sender
 
 # Executors get this module's functions with the task, so they need not have the package installed.
@@ -103,12 +105,18 @@ class TokenBucket:
 
 
 def paced(
-    sender: Sender, pace: Pace, connection: int, connections: int
+    sender: Sender, pace: Pace, connection: int, connections: int, brake: Brake | None = None
 ) -> Callable[[Request], tuple[int | None, str]]:
-    """``sender`` held to the pace. An error that it raises becomes a reply without a status."""
+    """``sender`` held to the pace. An error that it raises becomes a reply without a status.
+
+    A throttled request pulls the ``brake``, even if it will not be repeated. Every connection then
+    halts, after at most the one request for which it was already awaiting a token.
+    """
     bucket = TokenBucket(pace, connection, connections)
 
     def attempt(request: Request) -> tuple[int | None, str, float]:
+        if brake:
+            brake.wait()
         bucket.take()
         try:
             status, reply, *asked_wait = sender(request)
@@ -117,12 +125,16 @@ def paced(
             return None, f"{type(error).__name__}: {error}", 0
 
     def deliver(request: Request) -> tuple[int | None, str]:
-        status, reply, asked_wait = attempt(request)
-        for repeat in range(1, pace.retries + 1):
-            if status is not None and status != HTTPStatus.TOO_MANY_REQUESTS and status < 500:
-                break
-            time.sleep(max(pace.wait_before(repeat), asked_wait))
+        for tries in range(1, pace.retries + 2):
             status, reply, asked_wait = attempt(request)
+            throttled = status == HTTPStatus.TOO_MANY_REQUESTS
+            if status is not None and status < 500 and not throttled:
+                break
+            wait = max(pace.wait_before(tries), asked_wait)
+            if brake and throttled:
+                brake.pull(wait)
+            if tries <= pace.retries:
+                time.sleep(wait)
         return status, reply
 
     return deliver

@@ -44,8 +44,10 @@ def post(
     total and content as by ``as_created``. ``max_waves`` ends the run early, leaving the rest for
     the next one. ``retry_failed`` also sends the documents whose latest outcome is a failure.
     """
-    journal = Journal(documents.sparkSession, journal_dir)
-    documents, accepted = materialize(documents, "documents"), journal.accepted()
+    journal = Journal.resumed(documents.sparkSession, journal_dir)
+    documents = materialize(documents, "documents")
+    # The finished tasks of a killed run may reach the journal beside their receipts.
+    accepted = journal.accepted().dropDuplicates([KEY])
     originals = as_created(accepted, F.col(KEY).alias("edit_of"))
     edited = materialize(edits(documents, accepted).join(originals, "edit_of"), "edits")
     own = documents.join(edited, KEY, "left_anti").join(journal.outcomes(), KEY, "left")
@@ -70,7 +72,7 @@ def sync(
     ``AMENDED`` by their content, and have the created one's columns as by ``as_created``. A
     document without a number is a voucher of its own.
     """
-    journal = Journal(documents.sparkSession, journal_dir)
+    journal = Journal.resumed(documents.sparkSession, journal_dir)
     documents = materialize(_with_voucher(documents), "documents")
     due = _due(_standing(documents, journal).where(F.isnull("created_pos")), retry_failed)
     # The first few documents nearly always settle a voucher, so one that was exported countless

@@ -115,3 +115,11 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         yield location.toString()
     finally:
         files.delete(location, True)
+
+
+@contextmanager
+def recovery_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like :func:`temporary_folder`, but it stays for the next run if the ``with`` block fails."""
+    files, location = _new_folder(spark, parent)
+    yield location.toString()
+    files.delete(location, True)

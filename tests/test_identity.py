@@ -14,7 +14,12 @@ from tests.test_restarts import Stopped, entry
 from tillbook.operators.ledger.identity import identify
 from tillbook.operators.ledger.layouts import PURCHASES
 from tillbook.operators.ledger.segments import segment
-from tillbook.plans.ledger.posting import ledger_sync, post_documents, post_replay_list
+from tillbook.plans.ledger.posting import (
+    amendment_details,
+    ledger_sync,
+    post_documents,
+    post_replay_list,
+)
 from tillbook.plans.ledger.release import release_held_documents
 from tillbook.sinks import journal
 from tillbook.sinks.documents import read_documents
@@ -106,6 +111,22 @@ def test_an_edit_of_a_posted_bill_is_an_amendment(spark, run, books, tmp_path):
     assert amended_rates(spark, tmp_path) == [("B1", 5, 7)]
 
 
+@pytest.mark.parametrize("job, options", [(post_documents, {}), (ledger_sync, {"batches": 1})])
+def test_a_new_export_shows_what_to_correct_in_the_books(
+    spark, run, books, no_data, tmp_path, job, options
+):
+    options = options | {"sender": books[0]}
+    june = map(bill, ["deleted", "renumbered", "moved", "spoilt", "edited"])
+    run(job, NAMES, options, may=[bill("not exported")], june=[*june, bill("refused", "0")])
+    for _ in range(2):
+        june = [bill("new number"), bill("spoilt", "junk"), bill("edited", "7")]
+        run(job, NAMES, options, june=june, july=[bill("moved")])
+    gone = spark.read.parquet(f"{tmp_path}/withdrawals")
+    assert values(gone, "doc_number", "total") == [("deleted", 5), ("renumbered", 5)]
+    details = amendment_details(spark, no_data, amendments_dir=f"{tmp_path}/amendments")
+    assert values(details, "doc_number", "change", "difference") == [("edited", "rate", 2)]
+
+
 def test_a_rehearsal_leaves_the_real_failures_alone(spark, run, tmp_path):
     run(post_documents, NAMES, {"sender": lambda _: (500, "")}, june=[bill("B1")])
     run(post_documents, june=[bill("B1")])

@@ -62,6 +62,7 @@ _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "landing_dir": {"help": "the folder tree that sites send their files to"},
     "output_dir": {"help": "where the job writes", "required": True},
+    "amendments_dir": {"help": "the amendments that a posting or release job has stored"},
     "run_date": {"help": "the day of the run; it reports on the previous day's month", **_DAY},
     "as_of": {"help": "the day from which days are counted", **_DAY},
     "month": {"type": month, "metavar": "YYYY-MM"},

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType
 
 from tillbook.functions.measures import to_cents, to_money, total
 from tillbook.operators.ledger.segments import is_header, is_priced
@@ -40,6 +41,12 @@ def digest_of(*fields: Column | str) -> Column:
     return F.sha2(F.to_json(F.struct(*fields)), 256)
 
 
+def read_content(content: Column | str) -> Column:
+    """The ``doc_date``, ``adjustment`` and ``lines`` that :func:`identify` wrote as ``content``."""
+    lines = ArrayType(record(item=TEXT, rate=MONEY))
+    return F.from_json(content, record(doc_date=DateType(), adjustment=MONEY, lines=lines))
+
+
 def identify(segments: DataFrame) -> DataFrame:
     """One row of ``IDENTITY`` for each document, whether it is fit to post or not.
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tillbook import storage
 from tillbook.operators.ledger import attempts
+from tillbook.operators.ledger.amendments import AMENDMENT, itemize, withdrawn
 from tillbook.operators.ledger.attempts import NUMBER
 from tillbook.operators.ledger.documents import AS_POSTED, document_bodies
-from tillbook.operators.ledger.identity import difference, identify
+from tillbook.operators.ledger.identity import KEY, difference, identify
 from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
 from tillbook.operators.ledger.segments import of_layouts, segment
 from tillbook.operators.ledger.validation import (
@@ -29,12 +30,13 @@ from tillbook.operators.relational import key_ranges
 from tillbook.plans.inputs import Tables
 from tillbook.plans.ledger.conversion import ACCOUNTS, checked_rows
 from tillbook.schemas import TEXT, record
-from tillbook.sinks.journal import record_amendments
+from tillbook.sinks.journal import Journal, record_amendments
 from tillbook.sinks.pacing import Pace
 from tillbook.sinks.posting import AMENDED, post, sync
 from tillbook.sinks.reports import read_report, write_report
 from tillbook.sinks.senders import Sender, rehearse
-from tillbook.workspace import materialize, output_root, run_together, working_space
+from tillbook.sinks.stored_table import append_new
+from tillbook.workspace import materialize, output_root, run_together, scratch_path, working_space
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +61,16 @@ def _record_amendments(edited: DataFrame, output: str, sender: Sender) -> None:
     record_amendments(edited, f"{output}/{_named_for(sender, 'amendments')}")
 
 
+def _record_withdrawals(
+    rows: DataFrame, layouts: Sequence[Layout], journal: str, output: str, sender: Sender
+) -> None:
+    """Keep, once, each document of earlier runs that the exports of these layouts have lost."""
+    created = Journal.resumed(rows.sparkSession, journal).accepted()
+    if not created.isEmpty():
+        gone = withdrawn(created, of_layouts(rows, layouts), segment(rows, layouts))
+        append_new(gone, f"{output}/{_named_for(sender, 'withdrawals')}", [KEY])
+
+
 def _listed(spark: SparkSession, numbers: Numbers, layouts: Sequence[Layout]) -> DataFrame:
     """The listed kinds and numbers. A bare number stands for every kind that the layouts have."""
     columns = record(doc_kind=TEXT, doc_number=TEXT)
@@ -114,10 +126,12 @@ def post_documents(
 
     ``layouts`` and ``numbers`` narrow the run to some ledgers or documents. A document that was
     edited in its file after the service accepted it is not sent again, but added to ``amendments``.
+    One that was deleted from its file is added to ``withdrawals``.
     """
-    output = output_root(spark, output_dir)
-    documents = _documents(Tables(spark, data_dir), layouts, accounts, numbers)
-    outcomes = post(documents, sender, _journal(output, sender), pace, retry_failed=retry_failed)
+    tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
+    documents, journal = _documents(tables, layouts, accounts, numbers), _journal(output, sender)
+    _record_withdrawals(tables["ledger_rows"], layouts, journal, output, sender)
+    outcomes = post(documents, sender, journal, pace, retry_failed=retry_failed)
     failed = outcomes.where(~F.col("ok")).select(*NUMBER).distinct()
     write_report(failed, output, _named_for(sender, "failed_numbers"))
     _record_amendments(outcomes.dropna(subset="edit_of"), output, sender)
@@ -139,11 +153,13 @@ def ledger_sync(
     """Create each voucher in the books once, however often it is exported, and report its edits.
 
     A voucher is a kind, a party and a number. Its first document that the service accepts creates
-    it, and any later one with another date, adjustment or lines is added to ``amendments``. The
-    files are taken in ``batches``, in the order of their names, each as a run of its own.
+    it, and any later one with another date, adjustment or lines is added to ``amendments``. If
+    the file that created it comes again and no file has the voucher, it is added to ``withdrawals``.
+    The files are taken in ``batches``, in the order of their names, each as a run of its own.
     """
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
     rows, journal = of_layouts(tables["ledger_rows"], layouts), _journal(output, sender)
+    _record_withdrawals(rows, layouts, journal, output, sender)
 
     def run(exports: DataFrame) -> DataFrame:
         with working_space(spark, "synced") as keep:
@@ -157,6 +173,29 @@ def ledger_sync(
     return reduce(DataFrame.union, runs)
 
 
+def amendment_details(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    amendments_dir: str | None = None,
+    layouts: Sequence[Layout] = LAYOUTS,
+    accounts: Accounts = ACCOUNTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write what each amendment changes, line by line, as the corrections to make in the books.
+
+    ``amendments_dir`` is the ``amendments`` folder of any posting or release job. Without one, a
+    :func:`ledger_sync` of the tables is rehearsed, and its amendments are taken. The written report
+    also has a ``digest``, which tells apart successive edits at one place.
+    """
+    if amendments_dir is None:
+        trial = scratch_path(spark, "rehearsal")
+        ledger_sync(spark, data_dir, layouts=layouts, accounts=accounts, output_dir=trial, batches=1)
+        amendments_dir = f"{trial}/{_named_for(rehearse, 'amendments')}"
+    changes = itemize(spark.read.schema(AMENDMENT).parquet(amendments_dir))
+    return write_report(changes, output_root(spark, output_dir), "amendment_details").drop("digest")
+
+
 def resume_posting(
     spark: SparkSession,
     data_dir: str,

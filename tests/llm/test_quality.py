@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import values
 from tests.llm.corpus import documents, odd_rows, prose
-from tillbook.llm import jobs, labelled, quality
+from tillbook.llm import byte_network, jobs, labelled, quality
 from tillbook.llm.byte_network import CHUNK_BYTES, CHUNK_STEP, FILTER_BYTES, PADDING, Network
 from tillbook.llm.texts import corpus_bytes
 
@@ -49,6 +50,35 @@ def test_scores_equal_a_plain_forward_pass_on_odd_rows(spark, network):
         assert predicted == (score >= 0.3)
 
 
+@pytest.mark.parametrize("most", [1, 3, 10])
+def test_scores_do_not_depend_on_where_a_lot_of_chunks_ends(network, monkeypatch, most):
+    monkeypatch.setattr(byte_network, "_CHUNKS_IN_MEMORY", most)
+    texts = ["", prose(1, 300), "short", "", "", prose(2, 150), ""]
+    scores = network.probabilities(pa.array(["left out", *texts], pa.binary())[1:])
+    assert scores == pytest.approx([plain_score(network, text) for text in texts])
+
+
+def test_working_memory_does_not_grow_with_the_text():
+    network, peaks = Network.untrained(np.random.default_rng(1)), []
+    for size in (2 << 20, 12 << 20):
+        texts = pa.array([b"a word. " * (size // 8)])
+        tracemalloc.start()
+        network.probabilities(texts)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_a_saved_model_gives_exactly_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [(1, prose(1, 80)), (2, "$$$ | ###"), (3, prose(3, 50)), (4, None)])
+    model = quality.train(docs, marked(spark, [(1, 1), (2, 0)]), steps=5)
+    quality.save(spark, model, path := f"{tmp_path}/quality.json")
+    scores = values(quality.classify(docs, quality.load(spark, path)))
+    assert scores == values(quality.classify(docs, model)) and scores[0][1] > scores[1][1]
+    with pytest.raises(OSError):
+        quality.save(spark, model, path)
+
+
 def test_the_gradient_matches_finite_differences(network):
     texts = pa.array([prose(2, 90).encode(), b"", b"ab" * 300, b"short"])
     labels, chance = np.array([1, 0, 0, 1]), np.random.default_rng(2)

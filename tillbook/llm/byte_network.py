@@ -11,14 +11,14 @@ A byte is a one-hot vector, so a filter's product with it is a row of a table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillbook.llm.arrays import flat_bytes, offsets_of, ranges
+from tillbook.llm.arrays import flat_bytes, offsets_of
 
 CHUNK_BYTES = 128
 CHUNK_STEP = 112
@@ -30,32 +30,41 @@ _FILTERS = 32
 _TRAITS = 16
 # So many chunks' responses stay in the processor's cache.
 _CHUNKS_AT_ONCE = 24
+# Scoring holds only so many chunks at a time, however long a text is.
+_CHUNKS_IN_MEMORY = 8192
 _TEXTS_PER_CLASS = 8
 _LEARNING_RATE = 0.02
 _WEIGHT_DECAY = 0.05
 
 
 class Chunks(NamedTuple):
-    """The symbols of all chunks, the share of each that is text, and the chunks per text."""
+    """Some chunks' symbols, the share of each that is text, and how many each text has here."""
 
     symbols: np.ndarray
     filled: np.ndarray
+    texts: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Chunks:
-        """The last chunk of a text ends where the text does. An empty text has one chunk too."""
+    def of(cls, texts: pa.Array, most: int | None = None) -> Iterator[Chunks]:
+        """All chunks, ``most`` at a time or else at once. A text may span several lots.
+
+        The last chunk of a text ends where the text does. An empty text has one chunk too.
+        """
         data, offsets = flat_bytes(texts)
         sizes = np.diff(offsets)
         last_starts = np.maximum(sizes - CHUNK_BYTES, 0)
-        counts = -(-last_starts // CHUNK_STEP) + 1
-        starts = ranges(np.zeros_like(counts), counts) * CHUNK_STEP
-        starts = np.minimum(starts, last_starts.repeat(counts)) + offsets[:-1].repeat(counts)
-        windows = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)
-        symbols = windows[starts].astype(np.int16)
-        lengths = np.minimum(sizes, CHUNK_BYTES).repeat(counts)
-        symbols[np.arange(CHUNK_BYTES) >= lengths[:, None]] = PADDING
-        return cls(symbols, lengths / CHUNK_BYTES, counts)
+        firsts = offsets_of(-(-last_starts // CHUNK_STEP) + 1)
+        most = most or max(firsts[-1], 1)
+        for first in range(0, firsts[-1], most):
+            numbers = np.arange(first, min(first + most, firsts[-1]))
+            owner = np.searchsorted(firsts, numbers, "right") - 1
+            within = np.minimum((numbers - firsts[owner]) * CHUNK_STEP, last_starts[owner])
+            starts, lengths = offsets[owner] + within, np.minimum(sizes[owner], CHUNK_BYTES)
+            covered = np.pad(data[starts[0] : starts[-1] + CHUNK_BYTES], (0, CHUNK_BYTES))
+            symbols = sliding_window_view(covered, CHUNK_BYTES)[starts - starts[0]].astype(np.int16)
+            symbols[np.arange(CHUNK_BYTES) >= lengths[:, None]] = PADDING
+            yield cls(symbols, lengths / CHUNK_BYTES, *np.unique(owner, return_counts=True))
 
 
 class Network(NamedTuple):
@@ -76,21 +85,28 @@ class Network(NamedTuple):
         return self._replace(output=np.append(self.output[:-1], self.output[-1] + np.log(factor)))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
-        chunks = Chunks.of(texts)
-        strongest = self._pool(chunks.symbols, np.max)
-        traits = np.tanh(_hidden_input(strongest, chunks) @ self.hidden)
-        return _logistic(_summaries(traits, chunks.counts) @ self.output)
+        """Only the sum and the greatest of each trait pass from one lot of chunks to the next."""
+        sums, counts = np.zeros((len(texts), _TRAITS)), np.zeros(len(texts))
+        greatest = np.full(sums.shape, -np.inf)
+        for chunks in Chunks.of(texts, _CHUNKS_IN_MEMORY):
+            strongest = self._pool(chunks.symbols, np.max)
+            traits = np.tanh(_hidden_input(strongest, chunks) @ self.hidden)
+            own_sums, own_greatest = _per_text(traits, chunks.counts)
+            sums[chunks.texts] += own_sums
+            counts[chunks.texts] += chunks.counts
+            greatest[chunks.texts] = np.maximum(greatest[chunks.texts], own_greatest)
+        return _logistic(_summaries(sums, greatest, counts) @ self.output)
 
     def gradient(self, texts: pa.Array, labels: np.ndarray) -> Network:
         """The slope of the mean cross-entropy along every weight."""
-        chunks = Chunks.of(texts)
+        (chunks,) = Chunks.of(texts)
         # Only the bytes at which a filter responded most had any effect.
         peaks, rows = self._pool(chunks.symbols, np.argmax), np.arange(len(chunks.symbols))[:, None]
         taps = np.arange(FILTER_BYTES)[:, None, None]
         used = taps, chunks.symbols[rows, peaks + taps], np.arange(_FILTERS)
         inputs = _hidden_input(self.filters[used].sum(axis=0), chunks)
         traits = np.tanh(inputs @ self.hidden)
-        summaries = _summaries(traits, chunks.counts)
+        summaries = _summaries(*_per_text(traits, chunks.counts), chunks.counts)
 
         errors = (_logistic(summaries @ self.output) - labels) / len(labels)
         by_mean, by_greatest = np.split(np.outer(errors, self.output[:-1]), 2, axis=1)
@@ -152,10 +168,13 @@ def _hidden_input(strongest: np.ndarray, chunks: Chunks) -> np.ndarray:
     return np.column_stack([strongest, chunks.filled, np.ones(len(strongest))])
 
 
-def _summaries(traits: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _per_text(traits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     firsts = offsets_of(counts)[:-1]
-    means = np.add.reduceat(traits, firsts) / counts[:, None]
-    return np.column_stack([means, np.maximum.reduceat(traits, firsts), np.ones(len(counts))])
+    return np.add.reduceat(traits, firsts), np.maximum.reduceat(traits, firsts)
+
+
+def _summaries(sums: np.ndarray, greatest: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.column_stack([sums / counts[:, None], greatest, np.ones(len(counts))])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:

@@ -7,13 +7,16 @@ and scoring takes no shuffle.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import storage
 from tillbook.llm import byte_network, labelled
 from tillbook.llm.texts import corpus_bytes, text_bytes, text_slices
 
@@ -58,6 +61,19 @@ def train(
     return QualityModel(network.with_odds_times((good + 1) / (poor + 1)))
 
 
+def save(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Store the weights as a new JSON file, so that later corpora are judged alike."""
+    layers = model.network._asdict().items()
+    listed = {name: {"type": layer.dtype.name, "weights": layer.tolist()} for name, layer in layers}
+    storage.write_new(spark, path, json.dumps(listed))
+
+
+def load(spark: SparkSession, path: str) -> QualityModel:
+    listed = json.loads(storage.read_text(spark, path)).items()
+    layers = {name: np.array(layer["weights"], layer["type"]) for name, layer in listed}
+    return QualityModel(byte_network.Network(**layers))
+
+
 def classify(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """For every row, its ``doc_id``, ``score`` and ``predicted``: 1 from ``threshold`` on.
 

@@ -92,6 +92,17 @@ def test_flows_give_all_shorter_counts_and_a_shared_passage_is_one_path(spark, r
     assert values(passages, "words") == [(PASSAGE.split(),)]
 
 
+def test_a_saved_graph_is_ranked_by_any_narrower_rules(spark, rows, tmp_path):
+    de_bruijn.save(de_bruijn.build(in_languages(spark, rows), 4, 3), str(tmp_path))
+    graph = de_bruijn.load(spark, str(tmp_path))
+    for rules in (CollocationRules(4, 12), CollocationRules(3, 3, nested_percent=80)):
+        ranked = rank_phrases(graph, rules).drop("path_words")
+        assert_same_rows(ranked, plain_collocations(rows, rules))
+    for rules in (CollocationRules(5, 3), CollocationRules(4, 2)):
+        with pytest.raises(ValueError, match="lacks phrases"):
+            rank_phrases(graph, rules)
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     n, a, left, right = 10**15 + 7, 10**12 + 1, 3 * 10**13 + 1, 7 * 10**12 + 3
     graph = de_bruijn.PhraseGraph(

@@ -53,8 +53,14 @@ def collocations(docs: DataFrame, rules: CollocationRules = CollocationRules())
 
 
 def rank_phrases(graph: de_bruijn.PhraseGraph, rules: CollocationRules) -> DataFrame:
-    """The rows of :func:`collocations` from a graph that is already built."""
-    phrases = materialize(graph.phrases(), "phrases")
+    """The rows of :func:`collocations` from a graph that is already built.
+
+    The rules may ask for shorter or commoner phrases than the graph was built for, but no others.
+    """
+    if rules.most_words > graph.edge_words or rules.least_count < graph.least_count:
+        raise ValueError("the graph lacks phrases as long or as rare as the rules ask for")
+    wanted = (F.col("size") <= rules.most_words) & (F.col("weight") >= rules.least_count)
+    phrases = materialize(graph.phrases().where(wanted), "phrases")
     candidates = _unnested(phrases.where(F.col("size") > 1), rules.nested_percent)
     scored = _worst_cuts(lookup(candidates, graph.totals, ["lang"]), phrases)
     # Each share of a language keeps its own best first, so no task ranks a whole language.

@@ -13,6 +13,7 @@ All sums are Spark aggregations, reduced within each task, so no phrase or langu
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -21,9 +22,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook import storage
 from tillbook.functions.text import as_column
 from tillbook.llm.arrays import flat_bytes, lists, mix, ranges, strings
 from tillbook.llm.sieve import Sieve, frequent_items
@@ -36,11 +38,12 @@ PHRASE = ["lang", "phrase"]
 # Bytes that end a piece of text, and bytes that part the words within one.
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _BLANKS = b" \t"
+_TABLES = ("paths", "nodes", "totals")
 
 
 @dataclass(frozen=True)
 class PhraseGraph:
-    """The frequent part of the graph.
+    """The part of the graph that occurs ``least_count`` times or more.
 
     Attributes:
         paths: The ``lang``, ``words`` and ``weight`` of each unary path, a chain of edges that text
@@ -53,6 +56,7 @@ class PhraseGraph:
     paths: DataFrame
     nodes: DataFrame
     totals: DataFrame
+    least_count: int = 1
 
     def phrases(self) -> DataFrame:
         """The nodes, and the edges of all paths with the length of their path as ``path_words``."""
@@ -104,9 +108,27 @@ def build(docs: DataFrame, edge_words: int = 5, least_count: int = 100) -> Phras
             paths=keep(_compact(edges, nodes[0], edge_words)),
             nodes=keep(reduce(DataFrame.unionByName, nodes)),
             totals=keep(words.groupBy("lang").agg(F.sum("weight").alias("n"))),
+            least_count=least_count,
         )
 
 
+def save(graph: PhraseGraph, path: str) -> None:
+    """Store a graph under a new ``path``, to be ranked by other rules without reading any text.
+
+    Its settings are written last, so one that was stored only in part cannot be loaded.
+    """
+    for name in _TABLES:
+        getattr(graph, name).write.parquet(f"{path}/{name}")
+    settings = {"edge_words": graph.edge_words, "least_count": graph.least_count}
+    storage.write_new(graph.paths.sparkSession, f"{path}/settings.json", json.dumps(settings))
+
+
+def load(spark: SparkSession, path: str) -> PhraseGraph:
+    settings = json.loads(storage.read_text(spark, f"{path}/settings.json"))
+    tables = {name: spark.read.parquet(f"{path}/{name}") for name in _TABLES}
+    return PhraseGraph(**settings, **tables)
+
+
 class _Text(NamedTuple):
     """A chunk's words; for each, its language, its hash, and whether its piece goes on after it."""
 

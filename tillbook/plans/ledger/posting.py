@@ -154,7 +154,7 @@ def ledger_sync(
 
     A voucher is a kind, a party and a number. Its first document that the service accepts creates
     it, and any later one with another date, adjustment or lines is added to ``amendments``. If
-    the file that created it comes again and no file has the voucher, it is added to ``withdrawals``.
+    the file that created it comes again and no file has the voucher, it goes to ``withdrawals``.
     The files are taken in ``batches``, in the order of their names, each as a run of its own.
     """
     tables, output = Tables(spark, data_dir), output_root(spark, output_dir)
@@ -189,9 +189,9 @@ def amendment_details(
     also has a ``digest``, which tells apart successive edits at one place.
     """
     if amendments_dir is None:
-        trial = scratch_path(spark, "rehearsal")
-        ledger_sync(spark, data_dir, layouts=layouts, accounts=accounts, output_dir=trial, batches=1)
-        amendments_dir = f"{trial}/{_named_for(rehearse, 'amendments')}"
+        dry = scratch_path(spark, "rehearsal")
+        ledger_sync(spark, data_dir, layouts=layouts, accounts=accounts, output_dir=dry, batches=1)
+        amendments_dir = f"{dry}/{_named_for(rehearse, 'amendments')}"
     changes = itemize(spark.read.schema(AMENDMENT).parquet(amendments_dir))
     return write_report(changes, output_root(spark, output_dir), "amendment_details").drop("digest")
 

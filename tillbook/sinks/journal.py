@@ -55,7 +55,7 @@ class Journal:
     def resumed(cls, spark: SparkSession, path: str) -> Journal:
         """The journal for a run that will send, with the receipts of stopped runs taken in.
 
-        This may itself be stopped at any point. The folders stay, marked so that they are read once.
+        This may itself be stopped at any point. The folders stay, with a mark once they are read.
         """
         journal = cls(spark, path)
         for wave in storage.names_matching(spark, f"{path}/{_RECEIPTS}/*"):

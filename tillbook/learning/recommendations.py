@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillbook.learning.shortlists import SHORTLIST, shortlist
 from tillbook.operators.graphs import both_directions
-from tillbook.operators.relational import batch_number, lookup
+from tillbook.operators.relational import batch_number, is_first_of_task, lookup, spread_out
 from tillbook.operators.running import running_by_order, running_sum
 from tillbook.operators.sales.baskets import distinct_baskets, shared_pairs
 from tillbook.operators.sales.cleaning import BILL, known_customer_sales
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, working_space
 
 # Buyers added to each product's count, so that a rare product's few companions weigh little.
 _SHRINKAGE = 20
@@ -29,14 +31,7 @@ def _links(history: DataFrame, products: DataFrame) -> DataFrame:
     edges = both_directions(pairs).withColumnRenamed("node", "productcode")
     weight = (F.col("baskets") / (F.col("buyers") + _SHRINKAGE)) ** 2
     weighted = lookup(edges, products, ["productcode"])
-    return weighted.select("productcode", "neighbour", weight.alias("weight"))
-
-
-def _best_sellers(owned: DataFrame, products: DataFrame, picks: int) -> DataFrame:
-    """For each customer, so many of the most bought products that ``picks`` must be new to them."""
-    customers = owned.groupBy("customercode").count()
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + picks))
-    return lookup(customers.withColumn("popularity", places), products, ["popularity"], "inner")
+    return weighted.select("popularity", "neighbour", weight.alias("weight"))
 
 
 def recommend(lines: DataFrame, picks: int = 5, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -44,57 +39,67 @@ def recommend(lines: DataFrame, picks: int = 5, block_links: int = BLOCK_LINKS)
 
     An item-to-item neighbour model scores the companions of what the customer bought. Best sellers
     fill any places left, so a customer gets fewer picks only if no other product was ever sold.
-    The work grows with the customers' own histories, not with customers times products. Only
-    purchases are shuffled: the model comes to them, one block of suggested products at a time.
+    The model comes to the customers, one block of suggested products at a time. Every link counts,
+    but a task holds the scores of only a few customers at once, and hands on just the best of them.
     """
     needed = [*BILL, "billseries", "amount", "customercode", "productcode"]
     history = known_customer_sales(lines).dropna(subset="productcode").select(*needed)
-    owned = materialize(history.select("customercode", "productcode").distinct(), "owned")
-    products = running_by_order(
-        owned.groupBy("productcode").agg(F.count("*").alias("buyers")),
-        [],
-        [F.desc("buyers"), "productcode"],
-        {"popularity": running_sum(F.lit(1))},
-    )
-    products = materialize(products, "popularity")
-
-    links = materialize(_links(history, products), "links")
-    fillers = _best_sellers(owned, products, picks).drop("count", "buyers")
-    blocks, shortlists = links.count() // block_links + 1, []
-    for block in range(blocks):
-        in_block = batch_number("productcode", blocks) == block
-        model = links.where(batch_number("neighbour", blocks) == block)
-        candidates = _candidates(owned, fillers.where(in_block), model)
-        shortlists.append(materialize(_best(candidates, picks), "shortlist"))
-    chosen = _best(reduce(DataFrame.union, shortlists), picks)
-    return chosen.select("customercode", "pick_rank", "productcode")
-
-
-def _candidates(owned: DataFrame, fillers: DataFrame, links: DataFrame) -> DataFrame:
-    """A customer's rows are brought together while still few, then unfolded and added up."""
-    companions = F.collect_list(F.struct("neighbour", "weight")).alias("companions")
-    model = links.groupBy("productcode").agg(companions).withColumn("owned", F.lit(True))
-    itself = F.struct(F.col("productcode").alias("neighbour"), F.lit(None).alias("weight"))
-    unfolded = F.inline(F.array_append(F.coalesce("companions", F.array()), itself))
-    evidence = (
-        owned.withColumn("owned", F.lit(True))
-        .unionByName(fillers, allowMissingColumns=True)
-        .repartition("customercode")
-        .join(F.broadcast(model), ["productcode", "owned"], "left")
-        .select("customercode", "owned", "popularity", unfolded.alias("productcode", "weight"))
-        .withColumns({n: F.when(F.isnull("weight"), F.col(n)) for n in ("owned", "popularity")})
-    )
-    candidates = evidence.groupBy("customercode", "productcode").agg(
-        F.sum("weight").cast("float").alias("score"),
-        F.min("popularity").alias("popularity"),
-        F.count("owned").alias("owned"),
+    with working_space(lines.sparkSession, "recommendations") as keep:
+        owned = materialize(history.select("customercode", "productcode").distinct(), "owned")
+        products = running_by_order(
+            owned.groupBy("productcode").agg(F.count("*").alias("buyers")),
+            [],
+            [F.desc("buyers"), "productcode"],
+            {"popularity": running_sum(F.lit(1))},
+        )
+        products = products.withColumn("popularity", F.col("popularity").cast("int"))
+        products = materialize(products, "popularity")
+
+        customers = lookup(owned, products, ["productcode"]).groupBy("customercode")
+        customers = customers.agg(F.sort_array(F.collect_list("popularity")).alias("owned"))
+        customers = materialize(spread_out(customers, "customercode"), "customers")
+        links = materialize(_links(history, products), "links")
+        blocks = links.count() // block_links + 1
+        model = _model(links, products).withColumn("block", batch_number("productcode", blocks))
+        shortlists = (
+            materialize(_shortlists(customers, model, block, picks), "shortlist")
+            for block in range(blocks)
+        )
+        best = _best(customers, reduce(DataFrame.union, shortlists), picks)
+        chosen = lookup(best, products, ["popularity"], "inner")
+        return keep(chosen.select("customercode", "pick_rank", "productcode"))
+
+
+def _model(links: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product that can be suggested, with the ``companions`` that speak for it."""
+    companions = F.collect_list(F.struct("popularity", "weight")).alias("companions")
+    gathered = links.groupBy(F.col("neighbour").alias("productcode")).agg(companions)
+    return lookup(gathered, products.drop("buyers"), ["productcode"])
+
+
+def _shortlists(customers: DataFrame, model: DataFrame, block: int, picks: int) -> DataFrame:
+    """Each customer's best products in one block of the model.
+
+    An extra row ahead of each task's first customer fetches the block, so a task gets it only once.
+    """
+    asked = F.when(F.col("is_first"), F.lit([block, None])).otherwise(F.lit([None]))
+    rows = customers.withColumn("is_first", is_first_of_task())
+    rows = rows.withColumn("block", F.explode(asked)).select(
+        "block", *(F.when(F.isnull("block"), F.col(name)).alias(name) for name in customers.columns)
     )
-    return candidates.where(F.col("owned") == 0)
-
-
-def _best(candidates: DataFrame, picks: int) -> DataFrame:
-    best_first = Window.partitionBy("customercode").orderBy(
-        F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), "productcode"
+    rows = rows.join(F.broadcast(model.where(F.col("block") == block)), "block", "left")
+    return rows.mapInArrow(lambda batches: shortlist(batches, picks), from_arrow_schema(SHORTLIST))
+
+
+def _best(customers: DataFrame, shortlists: DataFrame, picks: int) -> DataFrame:
+    """Scored products first, then so many best sellers that ``picks`` must be new."""
+    merit = F.struct(-F.col("score"), "precedence", "productcode", "popularity")
+    in_order = F.sort_array(F.collect_list(merit))["popularity"]
+    scored = shortlists.groupBy("customercode").agg(F.slice(in_order, 1, picks).alias("scored"))
+    best_sellers = F.array_except(F.sequence(F.lit(1), F.size("owned") + picks), "owned")
+    ranked = F.array_distinct(F.concat(F.coalesce("scored", F.array()), best_sellers))
+    return (
+        customers.join(scored, "customercode", "left")
+        .select("customercode", F.posexplode(F.slice(ranked, 1, picks)).alias("at", "popularity"))
+        .withColumn("pick_rank", F.col("at") + 1)
     )
-    ranked = candidates.withColumn("pick_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("pick_rank") <= picks)

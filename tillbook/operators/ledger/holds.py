@@ -6,14 +6,14 @@ with a blank value withdraws a name again, so a document needs a day on which al
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import is_filled
 from tillbook.operators.ledger.layouts import Accounts
 from tillbook.operators.ledger.masters import NAME, used_names, values_by_name
 from tillbook.operators.ledger.validation import DOCUMENT, check_named_rows
-from tillbook.operators.relational import last_per_key, lookup, sized
+from tillbook.operators.relational import keep_parsed, last_per_key, lookup
 from tillbook.workspace import materialize
 
 
@@ -31,15 +31,23 @@ def _changes(masters: DataFrame) -> DataFrame:
 
 
 def release_dates(segments: DataFrame, masters: DataFrame) -> DataFrame:
-    """For each document, the first reload under which every name that it uses can be looked up."""
-    needs = used_names(segments, *DOCUMENT).distinct()
-    # Each need starts out unmet, on a null date that sorts before all reloads.
-    unmet = needs.withColumn("step", F.lit(-1))
-    steps = needs.join(sized(_changes(masters)), NAME).unionByName(unmet, allowMissingColumns=True)
-    balance = F.sum(F.sum("step")).over(Window.partitionBy(*DOCUMENT).orderBy("exported_on"))
-    days = steps.groupBy(*DOCUMENT, "exported_on").agg(balance.alias("balance"))
-    met = days.where(F.col("balance") == 0)
-    return met.groupBy(*DOCUMENT).agg(F.min("exported_on").alias("released_on"))
+    """For each document, the first reload under which every name that it uses can be looked up.
+
+    A name's changes take turns, so it is usable after an odd number of them.
+    """
+    days = F.sort_array(F.collect_list("exported_on")).alias("changes")
+    timelines = _changes(masters).groupBy(*NAME).agg(days)
+    needs = lookup(used_names(segments, *DOCUMENT), timelines, NAME).groupBy(*DOCUMENT)
+    documents = needs.agg(F.collect_set(F.coalesce("changes", F.array())).alias("timelines"))
+
+    def suits_all(day: Column) -> Column:
+        def is_usable(changes: Column) -> Column:
+            return F.size(F.filter(changes, lambda change: change <= day)) % 2 == 1
+
+        return F.forall("timelines", is_usable)
+
+    first = F.array_min(F.filter(F.array_distinct(F.flatten("timelines")), suits_all))
+    return keep_parsed(documents, released_on=first).drop("timelines")
 
 
 def check_at_release(

@@ -16,9 +16,10 @@ from pyspark.sql.types import ArrayType, DateType
 from tillbook.functions.measures import to_cents, to_money, total
 from tillbook.operators.ledger.segments import is_header, is_priced
 from tillbook.operators.ledger.validation import DOCUMENT
-from tillbook.operators.relational import lookup
+from tillbook.operators.relational import lookup, repeat_sieve
 from tillbook.operators.running import running_by_order, running_sum
 from tillbook.schemas import LONG, MONEY, TEXT, record
+from tillbook.workspace import COMPACT, materialize
 
 KEY = "document_key"
 # Documents that agree in these are versions of one entry in the books.
@@ -52,7 +53,7 @@ def identify(segments: DataFrame) -> DataFrame:
 
     ``content`` is the date, the adjustment and the ordered lines as JSON, and ``digest`` stands for
     all of the document's text. Documents with the same text are told apart by how many such come
-    before them, which gives each its own ``document_key``.
+    before them, which gives each its own ``document_key``. Only they are sorted for that.
     """
     header = F.struct("doc_kind", F.col("entry_name").alias("party"), "header.*")
     entry = F.struct(F.when(~F.col("is_service"), F.col("entry_name")).alias("item"), "rate")
@@ -76,7 +77,10 @@ def identify(segments: DataFrame) -> DataFrame:
         "content",
         digest_of(*VOUCHER, "supplier", "reference", "content").alias("digest"),
     )
-    counted = running_by_order(texts, ["digest"], DOCUMENT, {"occurrence": running_sum(F.lit(1))})
+    texts = materialize(texts, "texts", options=COMPACT)
+    copies, single = repeat_sieve("digest", texts)(texts)
+    counted = running_by_order(copies, ["digest"], DOCUMENT, {"occurrence": running_sum(F.lit(1))})
+    counted = counted.unionByName(single.withColumn("occurrence", F.lit(1)))
     return counted.withColumn(KEY, digest_of("digest", "occurrence")).select(*IDENTITY.names)
 
 
@@ -92,11 +96,16 @@ def edits(documents: DataFrame, known: DataFrame, alike: Sequence[str] = VOUCHER
     def only_in(one: DataFrame, other: DataFrame) -> DataFrame:
         return one.select(KEY, "header_pos", *group).join(other.select(KEY), KEY, "left_anti")
 
-    gained, lost = only_in(documents, known), only_in(known, documents)
-    touched = gained.select(*group).intersect(lost.select(*group))
+    def beside(one: DataFrame, other: DataFrame) -> DataFrame:
+        return lookup(one, other.select(*group).distinct(), group, "left_semi")
+
+    lost = materialize(only_in(known, documents), "lost", options=COMPACT)
+    if lost.isEmpty():
+        return lost.select(KEY, F.col(KEY).alias("edit_of"))
+    gained = materialize(only_in(beside(documents, lost), known), "gained", options=COMPACT)
     new, old = (
-        lookup(side, touched, group, "left_semi").select(*group, turn, F.col(KEY).alias(name))
-        for side, name in ((gained, KEY), (lost, "edit_of"))
+        side.select(*group, turn, F.col(KEY).alias(name))
+        for side, name in ((gained, KEY), (beside(lost, gained), "edit_of"))
     )
     return new.join(old, [*group, "turn"]).select(KEY, "edit_of")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -115,6 +115,24 @@ def sift(facts: DataFrame, listed: DataFrame, *keys: str) -> tuple[DataFrame, Da
     return likely, others
 
 
+def repeat_sieve(
+    key: Column | str, *tables: DataFrame
+) -> Callable[[DataFrame], tuple[DataFrame, DataFrame]]:
+    """A function that divides rows by whether their key may repeat in ``tables`` or surely doesn't.
+
+    Only a hash of each key is shuffled, once. Rows with equal keys always fall on the same side.
+    """
+    hashes = reduce(DataFrame.union, (df.select(F.xxhash64(key).alias("_hash")) for df in tables))
+    repeated = hashes.groupBy("_hash").count().where(F.col("count") > 1)
+    repeated = materialize(repeated.select("_hash"), "repeated")
+
+    def divide(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        likely, single = sift(rows.withColumn("_hash", F.xxhash64(key)), repeated, "_hash")
+        return likely.drop("_hash"), single.drop("_hash")
+
+    return divide
+
+
 def pick(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner :func:`lookup` that matches few of many wide facts; it spares the rest a shuffle."""
     table = sized(table)

@@ -23,16 +23,21 @@ from tillbook.operators.ledger.identity import IDENTITY, KEY, as_created, edits,
 from tillbook.operators.ledger.layouts import LAYOUTS, Accounts, Layout
 from tillbook.operators.ledger.segments import segment
 from tillbook.operators.ledger.validation import DOCUMENT, check_rows, rejects
-from tillbook.operators.relational import key_ranges, lookup
+from tillbook.operators.relational import key_ranges, lookup, pick
 from tillbook.plans.inputs import Tables
 from tillbook.plans.ledger.conversion import ACCOUNTS
 from tillbook.schemas import DATE, TABLES, TEXT, record
 from tillbook.sinks.journal import record_amendments
 from tillbook.sinks.stored_table import first_deliveries
-from tillbook.workspace import materialize, output_root, run_together, working_space
+from tillbook.workspace import COMPACT, materialize, output_root, run_together, working_space
 
 _RELEASED = StructType([*IDENTITY, *record(released_on=DATE, party_id=TEXT)])
 
+# Documents of different exports may have the same place, so rows that are handed on to a later run
+# carry their document's key instead of their file's name. This is the name that its rows carry.
+_FILED = "filed_under"
+_PLACE = [_FILED, "header_pos"]
+
 
 @dataclass(frozen=True)
 class _Run:
@@ -52,19 +57,26 @@ class _Run:
         paths = [f"{self.folder}/waiting/{(self.number - 1) % 2}/{name}"] if self.number else []
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def hand_on(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/waiting/{self.number % 2}/{name}", mode="overwrite")
+    def hand_on(self, name: str, rows: DataFrame) -> DataFrame:
+        path = f"{self.folder}/waiting/{self.number % 2}/{name}"
+        rows.write.parquet(path, mode="overwrite", **COMPACT)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def reload_names(
-    segments: DataFrame, entries: DataFrame, folder: str, accounts: Accounts = ACCOUNTS
+    segments: DataFrame,
+    entries: DataFrame,
+    folder: str,
+    accounts: Accounts = ACCOUNTS,
+    identities: DataFrame | None = None,
 ) -> DataFrame:
     """Add whole days' ``entries`` to the name lists, and release the documents they make valid.
 
     Days that were loaded before are passed over. Documents are known by their text, so one that is
     exported again is neither held nor released twice. A held one is replaced by a corrected export
     with its file and number, whereas an edit of a released one only goes to ``amendments``.
-    Returns every document of all runs, released or held.
+    Returns every document of all runs, released or held. Runs over the same ``segments`` can share
+    their stored ``identities``.
     """
     spark = segments.sparkSession
     run = _Run(spark, folder, storage.count_matches(spark, f"{folder}/finished/*"))
@@ -73,15 +85,16 @@ def reload_names(
         fresh.write.parquet(run.own("names"), mode="overwrite")
         masters = run.stored("names", TABLES["book_masters"], with_own=True)
 
-        offered = materialize(identify(segments), "offered")
-        edited = _note_edits(run, offered)
-        documents, rows = _waiting(run, offered.join(edited, KEY, "left_anti"), segments)
-        _release(run, documents, rows, masters, accounts)
+        offered = _identities(segments) if identities is None else identities
+        unreleased, missing, moved = _compare(run, offered)
+        edited = _note_edits(run, unreleased, missing)
+        documents, rows = _waiting(run, unreleased.join(edited, KEY, "left_anti"), segments)
+        left = _release(run, documents, rows, masters, accounts)
         released = run.stored("released", _RELEASED, with_own=True)
-        held = _hold(run, documents.join(released, KEY, "left_anti"), rows, masters, accounts)
+        held = _hold(run, left, rows, masters, accounts)
 
-        now = F.coalesce("edit_of", KEY).alias(KEY), F.struct(*DOCUMENT).alias("now")
-        placed = released.join(offered.join(edited, KEY, "left").select(*now), KEY, "left")
+        now = moved.union(edited.select("edit_of", *DOCUMENT))
+        placed = lookup(released, now.select(KEY, F.struct(*DOCUMENT).alias("now")), [KEY])
         placed = placed.withColumns({name: F.coalesce(f"now.{name}", name) for name in DOCUMENT})
         shown = placed.select(*DOCUMENT, *NUMBER, "released_on", "party_id", "total")
         everything = keep(shown.unionByName(held, allowMissingColumns=True))
@@ -89,69 +102,87 @@ def reload_names(
     return everything
 
 
-def _note_edits(run: _Run, offered: DataFrame) -> DataFrame:
-    """Find the edits of released documents, and record them as amendments."""
-    released = run.stored("released", _RELEASED)
-    not_held = offered.join(run.left_waiting("documents", IDENTITY), KEY, "left_anti")
-    edited = materialize(edits(not_held, released), "edits")
-    originals = as_created(released, F.col(KEY).alias("edit_of"))
-    amended = offered.join(edited, KEY).join(originals, "edit_of")
-    record_amendments(amended, f"{run.folder}/amendments")
-    return edited
+def _identities(segments: DataFrame) -> DataFrame:
+    return materialize(identify(segments), "offered", options=COMPACT)
 
 
-def _waiting(run: _Run, offered: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents that are not released yet, and their rows.
+def _compare(run: _Run, offered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What is offered but not released, what is released but not offered, and what has moved where.
 
-    Documents of different exports may have the same place, so until a document is released, its
-    rows carry its key instead of their file's name.
+    Only keys and places are compared, so a document that is in both never has its text shuffled.
     """
-    arriving = offered.join(run.stored("released", _RELEASED), KEY, "left_anti")
+    released, places = run.stored("released", _RELEASED), offered.select(KEY, *DOCUMENT)
+    if not run.number:
+        return offered, released.limit(0), places.limit(0)
+    both = places.join(released.select(KEY, F.struct(*DOCUMENT).alias("was")), KEY, "full")
+    changes = materialize(both.where(~F.col("was").eqNullSafe(F.struct(*DOCUMENT))), "changes")
+    unreleased = pick(offered, changes.where(F.isnull("was")).select(*DOCUMENT), DOCUMENT)
+    missing = pick(released, changes.where(F.isnull("header_pos")).select(KEY), [KEY])
+    return (
+        materialize(unreleased, "unreleased", options=COMPACT),
+        missing,
+        changes.dropna().select(KEY, *DOCUMENT),
+    )
+
+
+def _note_edits(run: _Run, unreleased: DataFrame, missing: DataFrame) -> DataFrame:
+    """Find the edits of released documents, and record them as amendments."""
+    not_held = unreleased.join(run.left_waiting("documents", IDENTITY), KEY, "left_anti")
+    pairs = materialize(edits(not_held, missing), "edits")
+    edited = materialize(pick(unreleased, pairs, [KEY]), "edited")
+    originals = as_created(run.stored("released", _RELEASED), F.col(KEY).alias("edit_of"))
+    record_amendments(pick(originals, edited, ["edit_of"]), f"{run.folder}/amendments")
+    return edited
+
+
+def _waiting(run: _Run, arriving: DataFrame, segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that are not released yet, and their rows."""
+    arriving = arriving.withColumn(_FILED, F.col("source_file"))
+    if not run.number:
+        return arriving, segments.dropna(subset="header_pos")
     held = run.left_waiting("documents", IDENTITY)
-    replaced = edits(arriving, held, NUMBER).select("edit_of").union(offered.select(KEY))
-    carried = held.join(replaced.toDF(KEY), KEY, "left_anti").withColumn("carried", F.lit(True))
-    documents = materialize(carried.unionByName(arriving, allowMissingColumns=True), "waiting")
+    replaced = edits(arriving, held, NUMBER).select("edit_of").union(arriving.select(KEY))
+    carried = held.join(replaced.toDF(KEY), KEY, "left_anti").withColumn(_FILED, F.col(KEY))
+    documents = materialize(carried.unionByName(arriving), "waiting", options=COMPACT)
 
-    arrived = documents.where(F.isnull("carried")).select(*DOCUMENT, KEY)
-    new_rows = lookup(segments, arrived, DOCUMENT, "inner").withColumn("source_file", F.col(KEY))
-    old_rows = _rows_of(documents.where("carried"), run.left_waiting("rows", segments.schema))
-    rows = materialize(old_rows.unionByName(new_rows.drop(KEY)), "waiting-rows")
-    return documents.select(*IDENTITY.names), rows
+    rows = segments.unionByName(run.left_waiting("rows", segments.schema))
+    return documents, materialize(_rows_of(documents, rows), "waiting-rows")
 
 
-def _rows_of(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    return lookup(rows, documents.select(KEY).toDF("source_file"), ["source_file"], "left_semi")
+def _rows_of(documents: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+    owners = documents.select(*_PLACE, *columns).withColumnRenamed(_FILED, "source_file")
+    return pick(rows, owners, DOCUMENT)
 
 
 def _release(
     run: _Run, documents: DataFrame, rows: DataFrame, masters: DataFrame, accounts: Accounts
-) -> None:
+) -> DataFrame:
+    """Release the documents that some reload makes valid, and return the others."""
     dates = materialize(holds.release_dates(rows, masters), "release-dates")
-    checked = materialize(holds.check_at_release(rows, dates, masters, accounts), "checked")
-    valid = gather_documents(checked).join(dates, DOCUMENT).drop("header_pos")
-    valid = documents.join(valid.withColumnRenamed("source_file", KEY), KEY)
-    fields = *IDENTITY.names, "released_on", "header.party_id", json_body(accounts)
-    valid = materialize(valid.select(*fields), "valid")
+    checked = holds.check_at_release(rows, dates, masters, accounts)
+    valid = gather_documents(materialize(checked, "checked", options=COMPACT)).join(dates, DOCUMENT)
+    valid = documents.join(valid.withColumnRenamed("source_file", _FILED), _PLACE)
+    fields = *IDENTITY.names, "released_on", "header.party_id", _FILED, json_body(accounts)
+    valid = materialize(valid.select(*fields), "valid", options=COMPACT)
+    records = valid.select(*_RELEASED.names)
     run_together(
         run.spark,
-        lambda: valid.drop("body").write.parquet(run.own("released"), mode="overwrite"),
+        lambda: records.write.parquet(run.own("released"), mode="overwrite", **COMPACT),
         lambda: valid.select("body").write.mode("overwrite").text(run.own("documents")),
     )
+    return pick(documents, documents.select(*_PLACE).join(valid, _PLACE, "left_anti"), _PLACE)
 
 
 def _hold(
     run: _Run, documents: DataFrame, rows: DataFrame, masters: DataFrame, accounts: Accounts
 ) -> DataFrame:
     """Hand these documents on to the next run, and list why each is held."""
-    rows = materialize(_rows_of(documents, rows), "held-rows")
+    documents = run.hand_on("documents", documents)
+    rows = _rows_of(documents, rows, KEY).withColumn("source_file", F.col(KEY))
+    rows = run.hand_on("rows", rows.drop(KEY))
     reasons = rejects(check_rows(rows, masters, accounts)).withColumnRenamed("source_file", KEY)
     held = documents.join(reasons, KEY, "left").select(*DOCUMENT, *NUMBER, "reason")
-    run_together(
-        run.spark,
-        lambda: run.hand_on("documents", documents),
-        lambda: run.hand_on("rows", rows),
-        lambda: held.write.parquet(f"{run.folder}/held", mode="overwrite"),
-    )
+    held.write.parquet(f"{run.folder}/held", mode="overwrite")
     return run.spark.read.schema(held.schema).parquet(f"{run.folder}/held")
 
 
@@ -171,6 +202,7 @@ def release_held_documents(
     """
     tables, folder = Tables(spark, data_dir), f"{output_root(spark, output_dir)}/holds"
     segments = materialize(segment(tables["ledger_rows"], layouts), "segments")
-    for in_batch in key_ranges(tables["book_masters"], "exported_on", batches):
-        documents = reload_names(segments, tables["book_masters"].where(in_batch), folder, accounts)
+    masters, identities = tables["book_masters"], _identities(segments)
+    for in_batch in key_ranges(masters, "exported_on", batches):
+        documents = reload_names(segments, masters.where(in_batch), folder, accounts, identities)
     return documents

@@ -23,6 +23,9 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Writer options for rows of digests and JSON, which the default codec leaves about twice as large.
+COMPACT = {"compression": "zstd"}
+
 _application_folders: dict[tuple[str, str], str] = {}
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 _earlier_settings: dict[SparkSession, list[str]] = defaultdict(list)

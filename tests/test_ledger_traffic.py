@@ -11,7 +11,7 @@ from tests.test_identity import RELOADED, bill, ledger_rows
 from tillbook import workspace
 from tillbook.operators.ledger.identity import identify
 from tillbook.operators.ledger.segments import segment
-from tillbook.plans.ledger import release
+from tillbook.plans.ledger import posting, release
 
 BILLS = 20
 
@@ -48,3 +48,10 @@ def test_a_later_reload_copies_no_released_document(spark, tmp_path, copies):
     documents = release.release_held_documents(spark, exports(tmp_path), batches=2)
     assert values(documents, "party_id") == [("eko",)] * BILLS
     assert copies["content"] == 3 * BILLS
+
+
+def test_new_vouchers_go_straight_to_the_outbox(spark, tmp_path, copies):
+    data = exports(tmp_path, may=[bill("B1"), bill("B2", "7"), bill("C1")])
+    actions = Counter(action for (action,) in values(posting.ledger_sync(spark, data), "action"))
+    assert actions == {"created": BILLS + 1, "unchanged": 1, "amended": 1}
+    assert copies["body"] == (BILLS + 3) + (BILLS + 1)

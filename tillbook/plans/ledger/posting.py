@@ -36,7 +36,14 @@ from tillbook.sinks.posting import AMENDED, post, sync
 from tillbook.sinks.reports import read_report, write_report
 from tillbook.sinks.senders import Sender, rehearse
 from tillbook.sinks.stored_table import append_new
-from tillbook.workspace import materialize, output_root, run_together, scratch_path, working_space
+from tillbook.workspace import (
+    COMPACT,
+    materialize,
+    output_root,
+    run_together,
+    scratch_path,
+    working_space,
+)
 
 log = logging.getLogger(__name__)
 
@@ -95,7 +102,8 @@ def _prepare(
     segments = materialize(segment(rows, layouts), "segments")
 
     def check() -> DataFrame:
-        checked = materialize(check_rows(segments, masters, accounts), "checked-rows")
+        checked = check_rows(segments, masters, accounts)
+        checked = materialize(checked, "checked-rows", options=COMPACT)
         return checked if listed is None else materialize(keep_listed(checked, listed), "listed")
 
     checked, identities = run_together(rows.sparkSession, check, lambda: identify(segments))

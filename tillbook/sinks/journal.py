@@ -8,6 +8,7 @@ flight on each connection, under the same request key.
 
 from __future__ import annotations
 
+import posixpath
 import sys
 from collections.abc import Iterator, Sequence
 from contextlib import nullcontext
@@ -23,13 +24,13 @@ from tillbook import storage
 from tillbook.operators.ledger.attempts import is_accepted
 from tillbook.operators.ledger.identity import IDENTITY, KEY, VOUCHER, difference
 from tillbook.operators.ledger.validation import DOCUMENT
-from tillbook.operators.relational import last_per_key
+from tillbook.operators.relational import batch_number, last_per_key
 from tillbook.schemas import TEXT, record
 from tillbook.sinks.pacing import Pace, paced
 from tillbook.sinks.receipts import Brake, Receipts
 from tillbook.sinks.senders import Request, Sender, rehearse
 from tillbook.sinks.stored_table import append_new
-from tillbook.workspace import materialize
+from tillbook.workspace import COMPACT, materialize
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -69,7 +70,16 @@ class Journal:
     def entries(self) -> DataFrame:
         """Every stored request. Reading them sends nothing."""
         storage.make_folder(self.spark, self.path)
-        return self.spark.read.schema(_ENTRY).parquet(self.path).withColumn("ok", is_accepted())
+        return self._read(self.path)
+
+    def entries_since(self, earlier: DataFrame) -> DataFrame:
+        """The requests that were stored after ``earlier`` was taken from :meth:`entries`."""
+        known = {posixpath.basename(file) for file in earlier.inputFiles()}
+        names = storage.names_matching(self.spark, f"{self.path}/part-*")
+        return self._read(*(f"{self.path}/{name}" for name in names if name not in known))
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(_ENTRY).parquet(*paths).withColumn("ok", is_accepted())
 
     def accepted(self) -> DataFrame:
         """The register of the documents that are in the books."""
@@ -77,8 +87,7 @@ class Journal:
 
     def outcomes(self, keys: Sequence[str] = (KEY,)) -> DataFrame:
         """For each key its success, or else its latest failure."""
-        tried = self.entries().select(*keys, "ok", *_OUTCOME.names)
-        return last_per_key(tried, keys, ["ok", "attempt"])
+        return outcomes_among(self.entries(), keys)
 
     def send(
         self,
@@ -95,11 +104,14 @@ class Journal:
         receipts and brake.
         """
         needed = *IDENTITY.names, "attempt", "body", F.col(one_of).alias("rivals")
-        outbox = materialize(outbox.select(*needed), "outbox")
         waves = pace.waves(outbox.count())
-        outbox = outbox.withColumn("wave", F.pmod(F.xxhash64("rivals"), F.lit(max(waves, 1))))
+        if not waves:
+            return
+        outbox = outbox.select(*needed).withColumn("wave", batch_number("rivals", waves))
         if waves > 2:
-            outbox = materialize(outbox.hint("rebalance", "wave"), "outbox", partition_by="wave")
+            outbox = materialize(outbox.hint("rebalance", "wave"), "outbox", "wave", COMPACT)
+        else:
+            outbox = materialize(outbox, "outbox", options=COMPACT)
 
         def own(make_folder, name: str):
             is_real = sender is not rehearse
@@ -113,7 +125,12 @@ class Journal:
                 due = due.sortWithinPartitions("rivals", *DOCUMENT)
                 with own(storage.recovery_folder, _RECEIPTS) as wave_folder:
                     entries = _send_all(due, sender, pace, connections, wave_folder, brake_folder)
-                    entries.write.parquet(self.path, mode="append")
+                    entries.write.parquet(self.path, mode="append", **COMPACT)
+
+
+def outcomes_among(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:meth:`Journal.outcomes` for some of the entries."""
+    return last_per_key(entries.select(*keys, "ok", *_OUTCOME.names), keys, ["ok", "attempt"])
 
 
 def _send_all(

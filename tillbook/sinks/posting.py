@@ -8,17 +8,19 @@ nothing. A run that is started again goes on from the outcomes in its journal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.measures import or_zero
-from tillbook.operators.ledger.identity import KEY, VOUCHER, as_created, digest_of, edits
+from tillbook.operators.ledger.identity import IDENTITY, KEY, VOUCHER, as_created, digest_of, edits
 from tillbook.operators.ledger.validation import DOCUMENT
-from tillbook.operators.relational import first_per_key, lookup
-from tillbook.sinks.journal import Journal
+from tillbook.operators.relational import first_per_key, lookup, repeat_sieve
+from tillbook.sinks.journal import Journal, outcomes_among
 from tillbook.sinks.pacing import Pace
 from tillbook.sinks.senders import Sender
-from tillbook.workspace import materialize
+from tillbook.workspace import COMPACT, materialize
 
 CREATED, REFUSED, UNCHANGED, AMENDED = "created", "refused", "unchanged", "amended"
 
@@ -71,19 +73,23 @@ def sync(
     ``CREATED``. All others, of this run or any later one, are not sent. They are ``UNCHANGED`` or
     ``AMENDED`` by their content, and have the created one's columns as by ``as_created``. A
     document without a number is a voucher of its own.
+
+    Only vouchers with several documents, or with requests in the journal, need to be compared. The
+    only document of a new voucher is simply sent, and its entry in the journal tells all about it.
     """
     journal = Journal.resumed(documents.sparkSession, journal_dir)
-    documents = materialize(_with_voucher(documents), "documents")
-    due = _due(_standing(documents, journal).where(F.isnull("created_pos")), retry_failed)
-    # The first few documents nearly always settle a voucher, so one that was exported countless
-    # times never brings them all to one task.
-    turn = F.row_number().over(Window.partitionBy("voucher").orderBy(*DOCUMENT))
-    turns = _TURNS_GROWTH
-    while not (due := materialize(due, "due")).isEmpty():
-        first = due.withColumn("turn", turn).where(F.col("turn") <= turns)
-        journal.send(first, sender, pace, one_of="voucher")
-        unsettled = lookup(due, _created(journal).select("voucher"), ["voucher"], "left_anti")
-        due, turns = unsettled.join(first, DOCUMENT, "left_anti"), turns * _TURNS_GROWTH
+    documents, earlier = materialize(documents, "documents", options=COMPACT), journal.entries()
+    # The key of a numberless document depends on the copies beside it, whereas its digest does not.
+    divide = repeat_sieve(_voucher_or("digest"), documents, earlier)
+    contested, newcomers = divide(documents)
+    contested = _with_voucher(contested)
+    _send_in_turns(contested, newcomers, journal, divide, sender, pace, retry_failed)
+
+    compared = _standing(contested.drop("body"), divide(journal.entries())[0])
+    answered = _with_voucher(divide(journal.entries_since(earlier))[1])
+    if further := [name for name in documents.drop("body").columns if name not in IDENTITY.names]:
+        answered = answered.join(newcomers.select(KEY, *further), KEY)
+    standing = compared.unionByName(as_created(answered, "*"))
 
     is_refused = F.col("ok").eqNullSafe(False)
     is_first = F.expr("source_file = created_file AND header_pos = created_pos")
@@ -93,24 +99,60 @@ def sync(
         .when(F.col("content") == F.col("created_content"), UNCHANGED)
         .otherwise(AMENDED)
     )
-    judged = _standing(documents.drop("body"), journal).withColumn("action", action)
+    judged = standing.withColumn("action", action)
     shown = {name: ~is_refused for name in judged.columns if name.startswith("created_")}
     shown["http_status"] = F.col("action").isin(CREATED, REFUSED)
     return judged.withColumns({name: F.when(test, F.col(name)) for name, test in shown.items()})
 
 
+def _send_in_turns(
+    contested: DataFrame,
+    newcomers: DataFrame,
+    journal: Journal,
+    divide: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    sender: Sender,
+    pace: Pace,
+    retry_failed: bool,
+) -> None:
+    def unsettled(documents: DataFrame) -> DataFrame:
+        created = _with_voucher(divide(journal.accepted())[0]).select("voucher").distinct()
+        return lookup(documents, created, ["voucher"], "left_anti")
+
+    due = _due(_with_outcome(unsettled(contested), divide(journal.entries())[0]), retry_failed)
+    due = materialize(due, "due", options=COMPACT)
+    alone = newcomers.withColumns({"voucher": F.col(KEY), "attempt": F.lit(1)})
+    # The first few documents nearly always settle a voucher, so one that was exported countless
+    # times never brings them all to one task.
+    turn = F.row_number().over(Window.partitionBy("voucher").orderBy(*DOCUMENT))
+    turns = _TURNS_GROWTH
+    while True:
+        first = due.withColumn("turn", turn).where(F.col("turn") <= turns)
+        outbox = first.unionByName(alone, allowMissingColumns=True)
+        journal.send(outbox, sender, pace, one_of="voucher")
+        due = materialize(unsettled(due.join(first, DOCUMENT, "left_anti")), "due", options=COMPACT)
+        if due.isEmpty():
+            return
+        alone, turns = alone.limit(0), turns * _TURNS_GROWTH
+
+
+def _voucher_or(numberless: str) -> Column:
+    return F.coalesce(F.when(F.col("doc_number").isNotNull(), digest_of(*VOUCHER)), numberless)
+
+
 def _with_voucher(documents: DataFrame) -> DataFrame:
-    numbered = F.when(F.col("doc_number").isNotNull(), digest_of(*VOUCHER))
-    return documents.withColumn("voucher", F.coalesce(numbered, KEY))
+    return documents.withColumn("voucher", _voucher_or(KEY))
 
 
-def _created(journal: Journal) -> DataFrame:
-    originals = as_created(_with_voucher(journal.accepted()), "voucher")
+def _created(entries: DataFrame) -> DataFrame:
+    originals = as_created(_with_voucher(entries.where("ok")), "voucher")
     return first_per_key(originals, ["voucher"], ["created_file", "created_pos"])
 
 
-def _standing(documents: DataFrame, journal: Journal) -> DataFrame:
-    """Each document with its own outcome, if it was sent, and its voucher's created document."""
+def _with_outcome(documents: DataFrame, entries: DataFrame) -> DataFrame:
     itself = [*DOCUMENT, "digest"]
-    tried = documents.join(journal.outcomes(itself), itself, "left")
-    return lookup(tried, _created(journal), ["voucher"])
+    return documents.join(outcomes_among(entries, itself), itself, "left")
+
+
+def _standing(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each document with its own outcome, if it was sent, and its voucher's created document."""
+    return lookup(_with_outcome(documents, entries), _created(entries), ["voucher"])

@@ -55,3 +55,9 @@ def test_new_vouchers_go_straight_to_the_outbox(spark, tmp_path, copies):
     actions = Counter(action for (action,) in values(posting.ledger_sync(spark, data), "action"))
     assert actions == {"created": BILLS + 1, "unchanged": 1, "amended": 1}
     assert copies["body"] == (BILLS + 3) + (BILLS + 1)
+
+
+def test_both_versions_are_stored_only_of_amended_vouchers(spark, tmp_path, copies):
+    changes = posting.amendment_details(spark, exports(tmp_path, may=[bill("B1"), bill("B2", "7")]))
+    assert values(changes, "doc_number", "change", "difference") == [("B2", "rate", 2)]
+    assert copies["created_content"] == 1

@@ -146,6 +146,14 @@ def post_documents(
     return outcomes.select(*DOCUMENT, *NUMBER, "http_status", "ok")
 
 
+def _store_verdicts(judged: DataFrame) -> DataFrame:
+    """What became of each document. Texts are kept only where an amendment has to show them."""
+    texts = "party", "digest", "content", "created_content"
+    amended = (F.when(F.col("action") == AMENDED, F.col(name)).alias(name) for name in texts)
+    outcome = "action", "http_status", "created_file", "created_pos", "created_total"
+    return materialize(judged.select(*DOCUMENT, *NUMBER, "total", *outcome, *amended), "judged")
+
+
 def ledger_sync(
     spark: SparkSession,
     data_dir: str,
@@ -172,7 +180,7 @@ def ledger_sync(
     def run(exports: DataFrame) -> DataFrame:
         with working_space(spark, "synced") as keep:
             documents, _ = _prepare(exports, tables["book_masters"], layouts, accounts)
-            judged = materialize(sync(documents, sender, journal, pace, retry_failed), "judged")
+            judged = _store_verdicts(sync(documents, sender, journal, pace, retry_failed))
             _record_amendments(judged.where(F.col("action") == AMENDED), output, sender)
             outcome = "action", "http_status", "created_file", "created_pos", difference()
             return keep(judged.select(*DOCUMENT, *NUMBER, "total", *outcome))

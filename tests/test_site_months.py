@@ -13,6 +13,7 @@ from tests.test_files import put
 from tests.test_restarts import Stopped, stop
 from tillbook import storage
 from tillbook.operators.sales.repeat import month_history
+from tillbook.plans.intake import site_months
 from tillbook.plans.intake.folders import customer_month_history, monthly_sales_import, visit_record
 from tillbook.plans.reports import daily
 
@@ -76,6 +77,28 @@ def test_a_stopped_import_loses_and_doubles_nothing(spark, no_data, tmp_path, fo
         assert spark.read.parquet(f"{tmp_path}/out/site_sales/quarantine/{name}").count() == 1
 
 
+def test_many_small_sites_share_parts_and_are_replaced_one_by_one(
+    spark, no_data, tmp_path, folders, monkeypatch
+):
+    def run():
+        lines = monthly_sales_import(spark, no_data, batches=1, **folders)
+        return values(lines, "site", "customercode")
+
+    monkeypatch.setattr(site_months, "NEW_PARTS", 2)
+    for customer, site in enumerate("abcdef"):
+        dump = zipped(d=sales((5, customer)))
+        put(tmp_path, f"in/{site}/dump/salesdetailmonthly_20230510.zip", dump)
+    assert run() == list(zip("abcdef", range(6)))
+    first, second = sorted((tmp_path / "out/site_sales/rows").glob("part=*"))
+    untouched = files_under(second)
+
+    put(tmp_path, "in/a/history/WS_May_2023_Detail.csv", sales())
+    put(tmp_path, "in/b/history/WS_May_2023_Detail.csv", sales((5, 8)))
+    put(tmp_path, "in/g/history/WS_May_2023_Detail.csv", sales((5, 9)))
+    assert run() == list(zip("bcdefg", (8, 2, 3, 4, 5, 9)))
+    assert files_under(second) == untouched and len(files_under(first)) == 2
+
+
 def test_the_next_days_run_opens_no_history_file(spark, no_data, tmp_path, folders):
     def run(day: int):
         dump = zipped(d=sales((5, 1), (5, 2), (5, 9)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import among
 from tillbook.operators.relational import lookup
+from tillbook.operators.running import running_by_order, running_sum
 from tillbook.operators.sales import cleaning
 from tillbook.operators.sales.dumps import NEWER, SITE_MONTH, flag_outranking
 from tillbook.schemas import DATE, DETAIL_COLUMNS, LONG, POSITION, TABLES, TEXT, TIMESTAMP, record
@@ -30,6 +32,12 @@ _FILE = record(
     site=TEXT, report_month=DATE, dump_date=DATE, arrived_at=TIMESTAMP, file_path=TEXT, n_bytes=LONG
 ).add("is_closed", "boolean")
 
+# The site that a row's part is named after. Rows that were stored without one are in their own.
+_HOST = "host_site"
+# A run opens about so many new parts, and more only to keep each to about so many landed bytes.
+NEW_PARTS = 64
+PART_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class SiteMonths:
@@ -41,8 +49,9 @@ class SiteMonths:
 
     Attributes:
         summarize: Its rows must keep their ``source_file``.
-        by_site: Store each site's month apart, so that a late file rewrites no other site's rows.
-            That suits a large table; a small one is better off with one part per month.
+        by_site: Divide each month by site, so that a late file rewrites only one small part. If a
+            run brings many small sites, neighbours share a part, because a folder costs more than
+            their rows. That suits a large table; a small one is better off with one part per month.
         keep_dropped: Also quarantine the rows that cleaning drops.
     """
 
@@ -54,7 +63,7 @@ class SiteMonths:
 
     def read(self, months: Iterable[date] | None = None) -> DataFrame:
         """The rows of all files or of these months' files, with ``site`` and ``report_month``."""
-        rows = self._table.read().where(F.isnull("origin")).drop("origin")
+        rows = self._table.read().where(F.isnull("origin")).drop("origin", _HOST)
         return rows if months is None else rows.where(among("report_month", months))
 
     def take_in(self, listed: DataFrame) -> None:
@@ -63,7 +72,8 @@ class SiteMonths:
         No file is opened that an earlier run has seen with the same size and time of arrival.
         """
         with short_lived_scratch(self.spark):
-            fresh = materialize(self._fresh(listed), "fresh-files")
+            stored = self._origins()
+            fresh = materialize(self._fresh(listed, stored.drop(_HOST)), "fresh-files")
             kinds = fresh.agg(F.collect_set("is_closed")).first()[0]
             readers = [self._read_closed if is_closed else self._read_dumps for is_closed in kinds]
             if not readers:
@@ -71,29 +81,53 @@ class SiteMonths:
             texts, chosen = zip(*run_together(self.spark, *(partial(r, fresh) for r in readers)))
             records = reduce(Text.union, texts).records(SALES_PREAMBLE)
             csv = parse_headed(records, DETAIL_COLUMNS, SALES_PREAMBLE, store=True)
-            self._replace(csv, reduce(DataFrame.union, chosen))
+            self._replace(csv, self._with_hosts(reduce(DataFrame.union, chosen), stored))
             if False in kinds:
                 dumps = fresh.where(~F.col("is_closed")).select(*FILE_VERSION)
                 dumps.write.parquet(f"{self.path}/seen_dumps", mode="append")
 
     @cached_property
     def _table(self) -> StoredTable:
-        empty = (self.spark.read.schema(one).parquet() for one in (TABLES["sales_detail"], _FILE))
-        part = F.concat_ws("_", "report_month", *["site"] * self.by_site)
-        return StoredTable.like(self._rows(*empty), self.path, part)
+        schemas = TABLES["sales_detail"], _FILE
+        lines, files = (self.spark.read.schema(schema).parquet() for schema in schemas)
+        rows = self._rows(lines, files.withColumn(_HOST, F.col("site")))
+        part = F.concat_ws("_", "report_month", *[F.coalesce(_HOST, "site")] * self.by_site)
+        return StoredTable.like(rows, self.path, part)
 
     def _rows(self, raw_lines: DataFrame, chosen: DataFrame) -> DataFrame:
-        months = chosen.select(F.col("file_path").alias("source_file"), *SITE_MONTH)
+        months = chosen.select(F.col("file_path").alias("source_file"), *SITE_MONTH, _HOST)
         rows = self.summarize(cleaning.clean_lines(raw_lines))
-        origins = chosen.select(*SITE_MONTH, F.struct(*_RANK).alias("origin"))
+        origins = chosen.select(*SITE_MONTH, _HOST, F.struct(*_RANK).alias("origin"))
         return lookup(rows, months, ["source_file"], "inner").unionByName(origins, True)
 
-    def _fresh(self, listed: DataFrame) -> DataFrame:
+    def _origins(self) -> DataFrame:
+        """The file that each stored month of a site came from, and the host of its rows."""
+        origins = self._table.read().dropna(subset="origin")
+        return origins.select(*SITE_MONTH, "origin.*", F.coalesce(_HOST, "site").alias(_HOST))
+
+    def _with_hosts(self, chosen: DataFrame, stored: DataFrame) -> DataFrame:
+        """A site's month stays in its part for good. New ones are dealt out over new parts."""
+        if not self.by_site:
+            return chosen.withColumn(_HOST, F.lit(None).cast(TEXT))
+        placed = chosen.join(stored.select(*SITE_MONTH, _HOST), SITE_MONTH, "left")
+        placed = materialize(placed, "chosen-files")
+        new = placed.where(F.isnull(_HOST))
+        sharing = math.ceil(new.count() / NEW_PARTS)
+        if sharing <= 1:
+            return placed.withColumn(_HOST, F.coalesce(_HOST, "site"))
+        so_far = {"sites": running_sum(F.lit(1)), "bytes": running_sum("n_bytes")}
+        neighbours = Window.partitionBy(
+            "report_month", F.ceil(F.col("sites") / sharing), F.ceil(F.col("bytes") / PART_BYTES)
+        )
+        new = running_by_order(new, ["report_month"], ["site"], so_far)
+        new = new.withColumn(_HOST, F.min("site").over(neighbours)).drop(*so_far)
+        return materialize(placed.dropna(subset=_HOST).unionByName(new), "hosted-files")
+
+    def _fresh(self, listed: DataFrame, stored: DataFrame) -> DataFrame:
         """The sales files that no run has seen, and whether each ``outranks`` the stored one."""
         files = landing.identify_files(listed).where(F.col("file_kind").isin(DETAIL, CLOSED_MONTH))
         files = files.withColumn("is_closed", F.col("file_kind") == CLOSED_MONTH)
         files = files.dropna(subset="report_month").select(*_FILE.names, "location")
-        stored = self._table.read().dropna(subset="origin").select(*SITE_MONTH, "origin.*")
         known = stored.select(*FILE_VERSION)
         known = known.union(read_appended(self.spark, f"{self.path}/seen_dumps", known.schema))
         return flag_outranking(files.join(known, FILE_VERSION, "left_anti"), stored, _RANK)
@@ -114,7 +148,7 @@ class SiteMonths:
     def _replace(self, csv: ParsedCsv, chosen: DataFrame) -> None:
         def write_draft():
             parts = self._table.parts_of(chosen)
-            shared = self._table.read([] if self.by_site else parts)
+            shared = self._table.read(parts)
             kept = lookup(shared, chosen.select(*SITE_MONTH), SITE_MONTH, "left_anti")
             return self._table.draft_parts(self._rows(csv.rows, chosen).unionByName(kept), parts)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tillbook.functions.dates import fiscal_year, is_clock_time, month_of
 from tillbook.functions.measures import or_zero, to_cents, to_money, total, total_money
 from tillbook.functions.retail import is_known_customer
 from tillbook.functions.text import parse_digits
-from tillbook.operators.relational import as_of_join, keep_parsed, last_per_key, lookup
-from tillbook.operators.running import running_by_order, running_max
+from tillbook.operators.relational import as_of_join, keep_parsed, last_per_key, lookup, screen
+from tillbook.operators.running import BLOCK, BLOCK_ROWS, running_by_order, running_max
 from tillbook.operators.sales.cleaning import (
     BILL,
     first_headers,
@@ -22,20 +24,46 @@ from tillbook.rules import NEW_CUSTOMER, RETURN, SALE, StoreRules
 from tillbook.schemas import MONEY, POSITION
 from tillbook.workspace import materialize
 
+TASK_ROWS = 1 << 19
+
+
+def quality_report(
+    raw_lines: DataFrame, stores: StoreRules = StoreRules(), task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """For each export and verdict: its rows, their amount, bad times and exact repeats.
+
+    Rows are added up where they lie. Only those that share their hash with another are shuffled and
+    compared in full. A task counts about ``task_rows`` different rows however large the input is.
+    """
+    columns = raw_lines.drop("row_pos").columns
+    cores = raw_lines.sparkSession.sparkContext.defaultParallelism
+    tasks = max(raw_lines.count() // task_rows + 1, cores)
+    hashed = raw_lines.withColumn("_hash", F.xxhash64(*columns))
+    shared = materialize(_repeats(hashed, ["_hash"], tasks).select("_hash"), "shared-hashes")
+    repeats = _repeats(screen(hashed, shared, "_hash"), columns, tasks)
 
-def quality_report(raw_lines: DataFrame, stores: StoreRules = StoreRules()) -> DataFrame:
-    """For each export and verdict: its rows, their amount, bad times and exact repeats."""
-    copies = F.col("count")
-    distinct_rows = raw_lines.groupBy(*raw_lines.drop("row_pos").columns).count()
+    is_row = F.isnull("_repeats")
     verdict = F.coalesce(line_fault(stores), F.lit("kept"))
-    return distinct_rows.groupBy("source_file", verdict.alias("verdict")).agg(
-        total(copies).alias("n_rows"),
-        to_money(total(to_cents("amount") * copies)).alias("amount"),
-        total(copies, ~is_clock_time("billtime")).alias("n_bad_times"),
-        total(copies - 1).alias("n_repeats"),
+    stacked = raw_lines.unionByName(repeats, allowMissingColumns=True)
+    return stacked.groupBy("source_file", verdict.alias("verdict")).agg(
+        F.count_if(is_row).alias("n_rows"),
+        to_money(total(to_cents("amount"), is_row)).alias("amount"),
+        F.count_if(is_row & ~is_clock_time("billtime")).alias("n_bad_times"),
+        total("_repeats").alias("n_repeats"),
     )
 
 
+def _repeats(rows: DataFrame, columns: Sequence[str], tasks: int) -> DataFrame:
+    """The values that come more than once, with their number of ``_repeats``.
+
+    They are first counted within blocks of positions, so countless copies never meet in one task.
+    """
+    blocked = rows.withColumn(BLOCK, F.floor(F.col("row_pos") / BLOCK_ROWS))
+    nearby = blocked.repartition(tasks, *columns, BLOCK).groupBy(*columns, BLOCK).count()
+    values = nearby.repartition(tasks, *columns).groupBy(*columns)
+    return values.agg((F.sum("count") - 1).alias("_repeats")).where(F.col("_repeats") > 0)
+
+
 def reconcile_bills(raw_lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Compare each sale bill's lines, of any store and sign, with the amount on its header."""
     numbered = raw_lines.where(

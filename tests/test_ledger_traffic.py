@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date
 
 import pytest
 
-from tests.helpers import frame, values, write_tables
+from tests.helpers import assert_same_rows, frame, values, write_tables
 from tests.test_identity import RELOADED, bill, ledger_rows
 from tillbook import workspace
 from tillbook.operators.ledger.identity import identify
@@ -50,6 +51,30 @@ def test_a_later_reload_copies_no_released_document(spark, tmp_path, copies):
     assert copies["content"] == 3 * BILLS
 
 
+def test_a_later_reload_goes_on_from_what_was_handed_on(spark, tmp_path, copies):
+    data = exports(tmp_path, may=[bill("T1", item="Tea_5"), bill("O1", item="Oil_5")])
+    documents = release.release_held_documents(spark, data, batches=2)
+    late = documents.where("source_file LIKE '%may%'").select("doc_number", "released_on", "reason")
+    assert values(late) == [("O1", None, "unknown_item"), ("T1", date(2023, 6, 2), None)]
+    assert copies["content"] == 2 * (BILLS + 2) + (BILLS + 1)
+
+
+def test_odd_documents_are_handed_from_reload_to_reload(spark, tmp_path):
+    tea, nameless = bill("", item="Tea_5"), bill("N1", item=None)
+    orphan, lineless, unpriced = tea[1:], bill("E1")[:1], bill("J1", "junk", "Tea_5")
+    rows = ledger_rows(may=[orphan, tea, tea, nameless, lineless, unpriced])
+    data = write_tables(tmp_path, ledger_rows=[*rows, rows[2]], book_masters=RELOADED)
+    documents = release.release_held_documents(spark, data, batches=2)
+    expected = [
+        (2, None, date(2023, 6, 2), 10, None),
+        (4, None, date(2023, 6, 2), 5, None),
+        (6, "N1", None, None, "unknown_item"),
+        (8, "E1", date(2023, 6, 1), 0, None),
+        (9, "J1", None, None, "bad_amount"),
+    ]
+    assert_same_rows(documents.drop("source_file", "doc_kind", "party_id"), expected)
+
+
 def test_new_vouchers_go_straight_to_the_outbox(spark, tmp_path, copies):
     data = exports(tmp_path, may=[bill("B1"), bill("B2", "7"), bill("C1")])
     actions = Counter(action for (action,) in values(posting.ledger_sync(spark, data), "action"))

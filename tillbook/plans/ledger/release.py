@@ -69,37 +69,52 @@ def reload_names(
     folder: str,
     accounts: Accounts = ACCOUNTS,
     identities: DataFrame | None = None,
+    batches: int = 1,
 ) -> DataFrame:
     """Add whole days' ``entries`` to the name lists, and release the documents they make valid.
 
     Days that were loaded before are passed over. Documents are known by their text, so one that is
     exported again is neither held nor released twice. A held one is replaced by a corrected export
     with its file and number, whereas an edit of a released one only goes to ``amendments``.
-    Returns every document of all runs, released or held. Runs over the same ``segments`` can share
+    Returns every document of all runs, released or held. Calls over the same ``segments`` can share
     their stored ``identities``.
+
+    The days are taken in ``batches``, each as a run of its own. The exports do not change between
+    them, so a run goes on from the documents and rows that the one before has handed on.
     """
     spark = segments.sparkSession
-    run = _Run(spark, folder, storage.count_matches(spark, f"{folder}/finished/*"))
+    finished, must_compare = storage.count_matches(spark, f"{folder}/finished/*"), True
     with working_space(spark, "holds") as keep:
-        fresh = first_deliveries(entries, "exported_on", f"{folder}/reloads", run.number)
-        fresh.write.parquet(run.own("names"), mode="overwrite")
-        masters = run.stored("names", TABLES["book_masters"], with_own=True)
-
         offered = _identities(segments) if identities is None else identities
-        unreleased, missing, moved = _compare(run, offered)
-        edited = _note_edits(run, unreleased, missing)
-        documents, rows = _waiting(run, unreleased.join(edited, KEY, "left_anti"), segments)
-        left = _release(run, documents, rows, masters, accounts)
-        released = run.stored("released", _RELEASED, with_own=True)
-        held = _hold(run, left, rows, masters, accounts)
+        for number, in_batch in enumerate(key_ranges(entries, "exported_on", batches), finished):
+            run = _Run(spark, folder, number)
+            with working_space(spark, "places") as keep_places:
+                masters = _add_names(run, entries.where(in_batch))
+                if must_compare:
+                    unreleased, missing, moved = _compare(run, offered)
+                    edited = _note_edits(run, unreleased, missing)
+                    arriving = unreleased.join(edited, KEY, "left_anti")
+                    documents, rows = _waiting(run, arriving, segments)
+                    now = keep_places(moved.union(edited.select("edit_of", *DOCUMENT)))
+                    # An edit may pair with another document once this run has released that one.
+                    must_compare = not edited.isEmpty()
+                left = _release(run, documents, rows, masters, accounts)
+                documents, rows = _hand_on(run, left, rows)
+                held = _hold(run, documents, rows, masters, accounts)
+            storage.touch(spark, f"{folder}/finished/{run.number}")
 
-        now = moved.union(edited.select("edit_of", *DOCUMENT))
+        released = run.stored("released", _RELEASED, with_own=True)
         placed = lookup(released, now.select(KEY, F.struct(*DOCUMENT).alias("now")), [KEY])
         placed = placed.withColumns({name: F.coalesce(f"now.{name}", name) for name in DOCUMENT})
         shown = placed.select(*DOCUMENT, *NUMBER, "released_on", "party_id", "total")
-        everything = keep(shown.unionByName(held, allowMissingColumns=True))
-    storage.touch(spark, f"{folder}/finished/{run.number}")
-    return everything
+        return keep(shown.unionByName(held, allowMissingColumns=True))
+
+
+def _add_names(run: _Run, entries: DataFrame) -> DataFrame:
+    """Store the entries of the days that are new, and return those of all runs."""
+    fresh = first_deliveries(entries, "exported_on", f"{run.folder}/reloads", run.number)
+    fresh.write.parquet(run.own("names"), mode="overwrite")
+    return run.stored("names", TABLES["book_masters"], with_own=True)
 
 
 def _identities(segments: DataFrame) -> DataFrame:
@@ -158,11 +173,10 @@ def _release(
     run: _Run, documents: DataFrame, rows: DataFrame, masters: DataFrame, accounts: Accounts
 ) -> DataFrame:
     """Release the documents that some reload makes valid, and return the others."""
-    dates = materialize(holds.release_dates(rows, masters), "release-dates")
-    checked = holds.check_at_release(rows, dates, masters, accounts)
-    valid = gather_documents(materialize(checked, "checked", options=COMPACT)).join(dates, DOCUMENT)
+    checked = holds.check_at_release(rows, holds.release_dates(rows, masters), masters, accounts)
+    valid = gather_documents(materialize(checked, "checked", options=COMPACT))
     valid = documents.join(valid.withColumnRenamed("source_file", _FILED), _PLACE)
-    fields = *IDENTITY.names, "released_on", "header.party_id", _FILED, json_body(accounts)
+    fields = *IDENTITY.names, "header.released_on", "header.party_id", _FILED, json_body(accounts)
     valid = materialize(valid.select(*fields), "valid", options=COMPACT)
     records = valid.select(*_RELEASED.names)
     run_together(
@@ -173,15 +187,21 @@ def _release(
     return pick(documents, documents.select(*_PLACE).join(valid, _PLACE, "left_anti"), _PLACE)
 
 
+def _hand_on(run: _Run, documents: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store these documents and their rows for the next run; return both, filed as they came."""
+    documents = run.hand_on("documents", documents)
+    names = {"source_file": F.col(KEY), _FILED: F.col("source_file")}
+    rows = run.hand_on("rows", _rows_of(documents, rows, KEY).withColumns(names).drop(KEY))
+    return documents, rows.withColumn("source_file", F.col(_FILED)).drop(_FILED)
+
+
 def _hold(
     run: _Run, documents: DataFrame, rows: DataFrame, masters: DataFrame, accounts: Accounts
 ) -> DataFrame:
-    """Hand these documents on to the next run, and list why each is held."""
-    documents = run.hand_on("documents", documents)
-    rows = _rows_of(documents, rows, KEY).withColumn("source_file", F.col(KEY))
-    rows = run.hand_on("rows", rows.drop(KEY))
-    reasons = rejects(check_rows(rows, masters, accounts)).withColumnRenamed("source_file", KEY)
-    held = documents.join(reasons, KEY, "left").select(*DOCUMENT, *NUMBER, "reason")
+    """List why each of these documents is held."""
+    reasons = rejects(check_rows(rows, masters, accounts))
+    reasons = reasons.withColumnsRenamed({"source_file": _FILED, "row_pos": "header_pos"})
+    held = documents.join(reasons, _PLACE, "left").select(*DOCUMENT, *NUMBER, "reason")
     held.write.parquet(f"{run.folder}/held", mode="overwrite")
     return run.spark.read.schema(held.schema).parquet(f"{run.folder}/held")
 
@@ -203,6 +223,4 @@ def release_held_documents(
     tables, folder = Tables(spark, data_dir), f"{output_root(spark, output_dir)}/holds"
     segments = materialize(segment(tables["ledger_rows"], layouts), "segments")
     masters, identities = tables["book_masters"], _identities(segments)
-    for in_batch in key_ranges(masters, "exported_on", batches):
-        documents = reload_names(segments, masters.where(in_batch), folder, accounts, identities)
-    return documents
+    return reload_names(segments, masters, folder, accounts, identities, batches)

@@ -13,9 +13,10 @@ from tests.helpers import values
 from tests.odd_tables import zipped
 from tests.test_files import put
 from tests.test_scale import plan
+from tillbook import workspace
 from tillbook.plans.intake import landed
 from tillbook.plans.intake.imports import read_csv_folder
-from tillbook.sources.csv_lines import parse_positional
+from tillbook.sources.csv_lines import parse_cells, parse_positional
 from tillbook.sources.exports import CSV_FILES
 from tillbook.sources.files import scan_text
 
@@ -83,6 +84,48 @@ def test_headed_reports_are_numbered_and_bad_records_set_aside(spark, tmp_path):
     assert values(set_aside, "source_file", "row_pos", "line_text") == expected
 
 
+def test_lines_are_joined_into_records_once(spark, tmp_path, monkeypatch):
+    put(tmp_path, "in/a.csv", b'1,"x\ny"\n2,z\n3,"cut\noff')
+    steps, store = [], workspace._store
+
+    def noting(df, *arguments, **options):
+        steps.append(plan(df))
+        return store(df, *arguments, **options)
+
+    monkeypatch.setattr(workspace, "_store", noting)
+    records = read_csv_folder(spark, f"{tmp_path}/in", str(tmp_path), 2)
+    assert sum(step.count("functions=[collect_list") for step in [*steps, plan(records)]) == 1
+
+
+@pytest.mark.parametrize("width, header", [(None, None), (3, None), (None, ["a", "b"])])
+def test_a_record_is_split_into_cells_once(spark, tmp_path, width, header):
+    put(tmp_path, "in/a.csv", b"a,b\n1,2\n")
+    records = scan_text(spark, f"{tmp_path}/in", CSV_FILES).records()
+    rows = parse_cells(workspace.materialize(records, "records"), width, 0, header).rows
+    assert plan(rows).count("split(line_text") == 1
+    assert header or "split(" not in plan(rows.select("source_file", "row_pos"))
+
+
+@pytest.mark.parametrize("width", [None, 1, 3])
+def test_blank_repeated_and_uneven_records_are_all_numbered(spark, tmp_path, width):
+    put(tmp_path, "in/a.csv", b',\n,\n\n"",a,"b\r\nc",d\ne\n"cut\noff')
+    put(tmp_path, "in/empty.csv", b"")
+    put(tmp_path, "in/plain.csv", b"e\n")
+    records = read_csv_folder(spark, f"{tmp_path}/in", str(tmp_path), width)
+
+    def ok(*cells: str | None) -> tuple:
+        return [*cells, None, None][: width or len(cells)], "ok"
+
+    assert values(records) == [
+        ("a.csv", 1, 1, *ok(None, None)),
+        ("a.csv", 2, 2, *ok(None, None)),
+        ("a.csv", 3, 4, *ok(None, "a", "b\r\nc", "d")),
+        ("a.csv", 4, 6, *ok("e")),
+        ("a.csv", 5, 7, None, "unclosed_quote"),
+        ("plain.csv", 1, 1, *ok("e")),
+    ]
+
+
 def test_landed_files_may_have_line_breaks_in_their_cells(spark, no_data, tmp_path):
     report = b"\n" * 5 + b'CustomerName,Amount\r\n"Bela\r\nRetail",5\r\nBo,6\r\n'
     put(tmp_path, "in/s/history/WS_May_2023_Detail.csv", report)

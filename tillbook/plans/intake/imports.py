scan_multiline_csv: join lines into records once

Symptom: The good rows, the numbering of bad records and the quarantine each scanned the stored lines and joined them into records for themselves.
Evidence: At 10 times sf0.1, these steps scanned the 1.8 million lines seven times to get 0.6 million records, which was 12.4 of the job's 23.9 million rows read.
Fix: Store the joined records in place of the split cells, and pick out the malformed ones once. Cells are split without an explode, so counting records reads only their positions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 1085 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.01 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4785 -> 4957 s, shuffle 10.52 -> 10.52 GB, spill 3.50 -> 3.90 GB, read 20.57 -> 12.33 GB, longest task 56 -> 55 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1039 -> 1066 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.01 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -148,7 +148,9 @@ def read_csv_folder(
     titles, and the cells are those under the listed ones. ``width`` pads or cuts them. A record
     that does not fit its header or never closes a quote has no cells; its text is quarantined.
     """
-    records = scan_text(spark, csv_dir, CSV_FILES).records(preamble)
+    # Every use of the records would otherwise scan and join their lines again.
+    records = materialize(scan_text(spark, csv_dir, CSV_FILES).records(preamble), "whole-records")
     csv = parse_cells(records, width, preamble, header)
+    csv = csv._replace(malformed=materialize(csv.malformed, "malformed"))
     set_aside = partial(quarantine, csv.malformed, output_dir, "records")
     return run_together(spark, partial(number_records, csv), set_aside)[0]

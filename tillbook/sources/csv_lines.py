@@ -136,20 +136,24 @@ def parse_cells(
     else:
         titled = _under_headers(records, header, preamble)
         csv = _sorted_out(titled.withColumnRenamed("in_order", "cells"), records)
-    places = F.sequence(F.lit(0), F.lit(width or F.size("cells")) - 1)
-    cells = F.transform(places, lambda place: cell_at("cells", place))
-    return csv._replace(rows=keep_parsed(csv.rows, cells=F.col("cells")).withColumn("cells", cells))
+    if width:
+        cells = F.array(*(cell_at("cells", place) for place in range(width)))
+    else:
+        places = F.sequence(F.lit(0), F.size("cells") - 1)
+        cells = F.transform(places, lambda place: cell_at("cells", place))
+    return csv._replace(rows=csv.rows.withColumn("cells", cells))
 
 
 def number_records(csv: ParsedCsv) -> DataFrame:
     """All records with their ``record_no``, ``first_line``, ``cells`` and ``record_status``.
 
-    The status is ``ok``, or the reason why the record has no cells.
+    The status is ``ok``, or the reason why the record has no cells. The records behind ``csv``
+    should be stored, as their positions are read once more to count them.
     """
     every = csv.rows.unionByName(csv.malformed.select(*POSITION, "reason"), True)
     is_open = F.col("reason").eqNullSafe(UNCLOSED_QUOTE)
     counts = {"record_no": running_sum(F.lit(1)), "open_pieces": running_sum(is_open.cast("int"))}
-    numbered = running_by_position(materialize(every, "cells"), ["source_file"], "row_pos", counts)
+    numbered = running_by_position(every, ["source_file"], "row_pos", counts)
     return numbered.where(F.col("open_pieces") <= 1).select(
         "source_file",
         "record_no",

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, values, write_tables
+from tests.helpers import assert_same_rows, files_under, frame, values, write_tables
 from tests.test_identity import RELOADED, bill, ledger_rows
 from tillbook import workspace
 from tillbook.operators.ledger.identity import identify
@@ -82,6 +82,35 @@ def test_new_vouchers_go_straight_to_the_outbox(spark, tmp_path, copies):
     assert copies["body"] == (BILLS + 3) + (BILLS + 1)
 
 
+def test_a_sync_reads_earlier_requests_twice_and_stores_its_verdicts_once(
+    spark, tmp_path, monkeypatch
+):
+    def sync(name: str, **files: list):
+        rows = ledger_rows(**files)
+        data = write_tables(tmp_path / name, ledger_rows=[*rows, rows[0]], book_masters=RELOADED)
+        return posting.ledger_sync(spark, data, output_dir=str(tmp_path), batches=1)
+
+    sync("first", april=[bill("B1"), bill("B2", "0"), bill("")])
+    earlier = {file.as_uri() for file in files_under(tmp_path / "rehearsal_outcomes")}
+    steps, store = [], workspace._store
+
+    def noting(df, *arguments, **options):
+        steps.append(df)
+        return store(df, *arguments, **options)
+
+    monkeypatch.setattr(workspace, "_store", noting)
+    may = [bill("B1", "7"), bill("B2"), bill("B2"), bill(""), bill("B3"), bill("B4", item=None)]
+    assert values(sync("second", may=may), "header_pos", "action", "http_status", "difference") == [
+        (1, "amended", None, 2),
+        (3, "created", 201, 0),
+        (5, "unchanged", None, 0),
+        (7, "refused", 400, None),
+        (9, "created", 201, 0),
+    ]
+    assert sum(not earlier.isdisjoint(step.inputFiles()) for step in steps) == 2
+    assert sum("action" in step.columns for step in steps) == 1
+
+
 def test_both_versions_are_stored_only_of_amended_vouchers(spark, tmp_path, copies):
     changes = posting.amendment_details(spark, exports(tmp_path, may=[bill("B1"), bill("B2", "7")]))
     assert values(changes, "doc_number", "change", "difference") == [("B2", "rate", 2)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import product
@@ -146,12 +146,12 @@ def post_documents(
     return outcomes.select(*DOCUMENT, *NUMBER, "http_status", "ok")
 
 
-def _store_verdicts(judged: DataFrame) -> DataFrame:
+def _store_verdicts(judged: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What became of each document. Texts are kept only where an amendment has to show them."""
     texts = "party", "digest", "content", "created_content"
     amended = (F.when(F.col("action") == AMENDED, F.col(name)).alias(name) for name in texts)
     outcome = "action", "http_status", "created_file", "created_pos", "created_total"
-    return materialize(judged.select(*DOCUMENT, *NUMBER, "total", *outcome, *amended), "judged")
+    return keep(judged.select(*DOCUMENT, *NUMBER, "total", *outcome, *amended))
 
 
 def ledger_sync(
@@ -180,10 +180,10 @@ def ledger_sync(
     def run(exports: DataFrame) -> DataFrame:
         with working_space(spark, "synced") as keep:
             documents, _ = _prepare(exports, tables["book_masters"], layouts, accounts)
-            judged = _store_verdicts(sync(documents, sender, journal, pace, retry_failed))
+            judged = _store_verdicts(sync(documents, sender, journal, pace, retry_failed), keep)
             _record_amendments(judged.where(F.col("action") == AMENDED), output, sender)
             outcome = "action", "http_status", "created_file", "created_pos", difference()
-            return keep(judged.select(*DOCUMENT, *NUMBER, "total", *outcome))
+            return judged.select(*DOCUMENT, *NUMBER, "total", *outcome)
 
     runs = [run(rows.where(in_batch)) for in_batch in key_ranges(rows, "source_file", batches)]
     return reduce(DataFrame.union, runs)

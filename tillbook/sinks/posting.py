@@ -76,6 +76,7 @@ def sync(
 
     Only vouchers with several documents, or with requests in the journal, need to be compared. The
     only document of a new voucher is simply sent, and its entry in the journal tells all about it.
+    The journal only grows, so the entries to compare with are picked out of it once.
     """
     journal = Journal.resumed(documents.sparkSession, journal_dir)
     documents, earlier = materialize(documents, "documents", options=COMPACT), journal.entries()
@@ -83,9 +84,20 @@ def sync(
     divide = repeat_sieve(_voucher_or("digest"), documents, earlier)
     contested, newcomers = divide(documents)
     contested = _with_voucher(contested)
-    _send_in_turns(contested, newcomers, journal, divide, sender, pace, retry_failed)
 
-    compared = _standing(contested.drop("body"), divide(journal.entries())[0])
+    def contested_among(entries: DataFrame) -> DataFrame:
+        if not entries.inputFiles():
+            return entries.limit(0)
+        return materialize(divide(entries)[0], "contested-entries", options=COMPACT)
+
+    def answers() -> DataFrame:
+        return contested_among(journal.entries_since(earlier))
+
+    history = contested_among(earlier)
+    due = _due(_with_outcome(_unsettled(contested, history), history), retry_failed)
+    recent = _send_in_turns(due, newcomers, journal, answers, sender, pace)
+
+    compared = _standing(contested.drop("body"), history.unionByName(recent))
     answered = _with_voucher(divide(journal.entries_since(earlier))[1])
     if further := [name for name in documents.drop("body").columns if name not in IDENTITY.names]:
         answered = answered.join(newcomers.select(KEY, *further), KEY)
@@ -106,19 +118,14 @@ def sync(
 
 
 def _send_in_turns(
-    contested: DataFrame,
+    due: DataFrame,
     newcomers: DataFrame,
     journal: Journal,
-    divide: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    answers: Callable[[], DataFrame],
     sender: Sender,
     pace: Pace,
-    retry_failed: bool,
-) -> None:
-    def unsettled(documents: DataFrame) -> DataFrame:
-        created = _with_voucher(divide(journal.accepted())[0]).select("voucher").distinct()
-        return lookup(documents, created, ["voucher"], "left_anti")
-
-    due = _due(_with_outcome(unsettled(contested), divide(journal.entries())[0]), retry_failed)
+) -> DataFrame:
+    """Send the newcomers, and what is ``due`` until it is settled. Returns the last ``answers``."""
     due = materialize(due, "due", options=COMPACT)
     alone = newcomers.withColumns({"voucher": F.col(KEY), "attempt": F.lit(1)})
     # The first few documents nearly always settle a voucher, so one that was exported countless
@@ -129,12 +136,18 @@ def _send_in_turns(
         first = due.withColumn("turn", turn).where(F.col("turn") <= turns)
         outbox = first.unionByName(alone, allowMissingColumns=True)
         journal.send(outbox, sender, pace, one_of="voucher")
-        due = materialize(unsettled(due.join(first, DOCUMENT, "left_anti")), "due", options=COMPACT)
+        recent, unsent = answers(), due.join(first, DOCUMENT, "left_anti")
+        due = materialize(_unsettled(unsent, recent), "due", options=COMPACT)
         if due.isEmpty():
-            return
+            return recent
         alone, turns = alone.limit(0), turns * _TURNS_GROWTH
 
 
+def _unsettled(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    created = _with_voucher(entries.where("ok")).select("voucher").distinct()
+    return lookup(documents, created, ["voucher"], "left_anti")
+
+
 def _voucher_or(numberless: str) -> Column:
     return F.coalesce(F.when(F.col("doc_number").isNotNull(), digest_of(*VOUCHER)), numberless)
 

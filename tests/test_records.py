@@ -19,6 +19,7 @@ from tillbook.plans.intake.imports import read_csv_folder
 from tillbook.sources.csv_lines import parse_cells, parse_positional
 from tillbook.sources.exports import CSV_FILES
 from tillbook.sources.files import scan_text
+from tillbook.sources.records import Text
 
 
 def plain_records(text: str) -> tuple[list[tuple], int | None]:
@@ -84,17 +85,43 @@ def test_headed_reports_are_numbered_and_bad_records_set_aside(spark, tmp_path):
     assert values(set_aside, "source_file", "row_pos", "line_text") == expected
 
 
-def test_lines_are_joined_into_records_once(spark, tmp_path, monkeypatch):
-    put(tmp_path, "in/a.csv", b'1,"x\ny"\n2,z\n3,"cut\noff')
-    steps, store = [], workspace._store
+@pytest.fixture
+def steps(monkeypatch):
+    """The results that go to scratch space from now on."""
+    stored, store = [], workspace._store
 
     def noting(df, *arguments, **options):
-        steps.append(plan(df))
+        stored.append(df)
         return store(df, *arguments, **options)
 
     monkeypatch.setattr(workspace, "_store", noting)
+    return stored
+
+
+def test_lines_are_joined_into_records_once(spark, tmp_path, steps):
+    put(tmp_path, "in/a.csv", b'1,"x\ny"\n2,z\n3,"cut\noff')
     records = read_csv_folder(spark, f"{tmp_path}/in", str(tmp_path), 2)
-    assert sum(step.count("functions=[collect_list") for step in [*steps, plan(records)]) == 1
+    assert sum(plan(step).count("functions=[collect_list") for step in [*steps, records]) == 1
+
+
+def test_stored_lines_are_read_only_to_count_and_to_join_them(spark, tmp_path, steps):
+    put(tmp_path, "a.csv", b'1,"x\ny"\n2,z\n')
+    records = scan_text(spark, str(tmp_path), CSV_FILES).records()
+    assert sum("/text-" in "".join(step.inputFiles()) for step in [*steps, records]) == 2
+
+
+@pytest.mark.parametrize("is_united", [False, True])
+def test_an_open_quote_in_a_title_joins_no_lines(spark, tmp_path, is_united):
+    put(tmp_path, "in/title.csv", b'"title\na\nb\n')
+    put(tmp_path, "in/both.csv", b'"title\n"a\nb"\n')
+    put(tmp_path, "in/short.csv", b'"title')
+    text = scan_text(spark, f"{tmp_path}/in", CSV_FILES)
+    text = text.union(Text(text.cut.limit(0), False)) if is_united else text
+    assert values(text.records(1), "source_file", "row_pos", "line_text", "open_from") == [
+        ("both.csv", 2, '"a\nb"', None),
+        ("title.csv", 2, "a", None),
+        ("title.csv", 3, "b", None),
+    ]
 
 
 @pytest.mark.parametrize("width, header", [(None, None), (3, None), (None, ["a", "b"])])

scan_multiline_csv: find open quotes while counting lines

Symptom: All stored lines were searched again for open quotes, although each was flagged when it was stored, and read once more for files without any even if there were none.
Evidence: At 10 times sf0.1, each of these passes read 1.8 million lines, the first for a list of about 1,000 files and the second for no row at all.
Fix: The count of each split's lines also notes its last open line, and the files to join follow from that. The pass for plain files is left out when there are none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1084 -> 1085 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.01 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 303 -> 303 MB; at 6 GB of input CPU 4785 -> 4957 s, shuffle 10.52 -> 10.52 GB, spill 3.50 -> 3.90 GB, read 20.57 -> 12.33 GB, longest task 56 -> 55 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1039 -> 1066 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.01 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 303 -> 303 MB.

@@ -17,6 +17,7 @@ from tillbook.operators.relational import keep_parsed, lookup
 from tillbook.sources.access import location
 from tillbook.sources.records import Text, store_text
 from tillbook.sources.tables import BATCH_BYTES
+from tillbook.workspace import materialize
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
@@ -134,7 +135,9 @@ def scan_text(spark: SparkSession, root: str, files: FileSet) -> Text:
     lines, has_open_quotes = store_text(lines, "line_text")
 
     counts = lines.groupBy("location", "split").agg(
-        F.count("*").alias("n_lines"), F.min("serial").alias("first_serial")
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        F.max(F.when(F.col("is_open"), F.col("serial"))).alias("last_open"),
     )
     whole_file = F.regexp_replace("source_file", r"/part-[0-9]+-[^/]*\.txt\z", "")
     splits = _relative(counts, root, files, "source_file").withColumn("source_file", whole_file)
@@ -144,8 +147,12 @@ def scan_text(spark: SparkSession, root: str, files: FileSet) -> Text:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     shift = or_zero(F.sum("n_lines").over(earlier)) - F.col("first_serial") + 1
-    shifts = splits.select("location", "split", "source_file", shift.alias("shift"))
+    splits = splits.select("location", "split", "source_file", shift.alias("shift"), "last_open")
+    splits = splits.withColumn("last_open", F.col("last_open") + F.col("shift"))
+    if has_open_quotes:
+        splits = materialize(splits, "splits")
+    shifts = splits.drop("last_open")
     numbered = lookup(lines, shifts, ["location", "split"], "inner").select(
         "source_file", (F.col("serial") + F.col("shift")).alias("row_pos"), "line_text"
     )
-    return Text(numbered, has_open_quotes)
+    return Text(numbered, has_open_quotes, splits)

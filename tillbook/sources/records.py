@@ -29,11 +29,14 @@ _OUTSIDE, _INSIDE = _STATES = (0, 1)
 class Text:
     """Files cut at their line feeds, as rows of ``source_file``, ``row_pos`` and ``line_text``.
 
-    ``has_open_quotes`` says whether any line, read by itself, ends inside quotes.
+    ``has_open_quotes`` says whether any line, read by itself, ends inside quotes. ``splits``, where
+    known, has a row for each stretch of every ``source_file``, with the position of its last such
+    line as ``last_open``. It spares a search through the lines.
     """
 
     cut: DataFrame
     has_open_quotes: bool
+    splits: DataFrame | None = None
 
     @classmethod
     def of_blocks(cls, blocks: DataFrame, has_open_quotes: bool) -> Text:
@@ -60,19 +63,33 @@ class Text:
         lines = self.cut.where(F.col("row_pos") > skip)
         records = lines.withColumn("open_from", F.lit(None).cast("long"))
         if self.has_open_quotes:
-            affected = lines.where(ends_in_quotes("line_text")).select("source_file").distinct()
-            affected = materialize(affected, "files-with-open-quotes")
+            files = materialize(self._files(skip), "files")
+            affected = files.where("is_affected").select("source_file")
             joined = _joined(lookup(lines, affected, ["source_file"], "left_semi"), block_rows)
+            if files.where("not is_affected").isEmpty():
+                records = records.limit(0)
             records = lookup(records, affected, ["source_file"], "left_anti").unionByName(joined)
         filled = ~F.col("line_text").isin("", "\r") | F.col("open_from").isNotNull()
         return records.where(filled).withColumn("line_text", strip_carriage_return("line_text"))
 
+    def _files(self, skip: int) -> DataFrame:
+        """Every file, and whether it ``is_affected`` by an open quote below its first lines."""
+        splits = self.splits
+        if splits is None:
+            last_open = F.when(ends_in_quotes("line_text"), F.col("row_pos"))
+            splits = self.cut.withColumn("last_open", last_open)
+        is_affected = F.count_if(F.col("last_open") > skip) > 0
+        return splits.groupBy("source_file").agg(is_affected.alias("is_affected"))
+
 
 def store_text(rows: DataFrame, column: str) -> tuple[DataFrame, bool]:
-    """Store rows whose ``column`` holds one line or several, and look for open quotes meanwhile."""
+    """Store rows whose ``column`` holds one line or several, and look for open quotes meanwhile.
+
+    The stored rows have ``is_open``, and the flag says whether any of them is.
+    """
     is_open = F.col(column).contains('"') & F.exists(F.split(column, "\n"), ends_in_quotes)
     stored = materialize(rows.withColumn("is_open", is_open), "text")
-    return stored.drop("is_open"), not stored.where("is_open").isEmpty()
+    return stored, not stored.where("is_open").isEmpty()
 
 
 def _with_states(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
